@@ -22,6 +22,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """A string literal that may hold any character."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def not_null(*names: str) -> Column:
     """Whether all the columns are set. Unlike `dropna`, this filter reaches the Parquet reader."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -90,9 +90,3 @@ def date_text(time: Column | str) -> Column:
 def hour_text(time: Column | str) -> Column:
     """The hour of the day as two digits."""
     return F.lpad(F.hour(time).cast("string"), 2, "0")
-
-
-def completed_years(since: Column, until: Column) -> Column:
-    """Whole years between two dates, as an age is counted."""
-    before_anniversary = F.month(until) * 100 + F.day(until) < F.month(since) * 100 + F.day(since)
-    return (F.year(until) - F.year(since) - before_anniversary.cast("int")).cast("bigint")

@@ -29,12 +29,6 @@ def usable_changes(changes: DataFrame) -> DataFrame:
     return changes.where(change_problem().isNull())
 
 
-def unusable_changes(changes: DataFrame) -> DataFrame:
-    """The data changes to quarantine, with the `problem` of each."""
-    data = changes.where(F.col("op") != SCHEMA_CHANGE)
-    return data.withColumn("problem", change_problem()).where("problem IS NOT NULL")
-
-
 def decode_changelog(changes: DataFrame) -> DataFrame:
     """The retract changelog of row images. A missing before image is taken from the row's previous change."""
     before = F.when(json_object(F.col("before_row")).isNotNull(), F.col("before_row"))

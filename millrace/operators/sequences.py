@@ -126,7 +126,9 @@ def _point_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     next_block = F.expr(f"get(filter(_highs, h -> h.{BLOCK} > {BLOCK} AND h.high > _value), 0).{BLOCK}")
     unanswered = rows.where("_target = 0").drop("_target")
     asks = join_summary(unanswered.select(*block, "_value").distinct(), materialize(highs), keys).select(
-        *block, "_value", F.struct(*keys, next_block.alias(BLOCK)).alias("_in"), F.expr("-_value - 1").alias("_depth")
+        F.struct(*block, "_value").alias("_asker"),
+        F.struct(*keys, next_block.alias(BLOCK)).alias("_in"),
+        F.expr("-_value - 1").alias("_depth"),
     )
     earlier = Window.partitionBy(*block).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     records = (
@@ -137,5 +139,5 @@ def _point_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     answers = as_of_join(
         asks, records, ["_in"], ["_target"], time="_depth", version_time="_depth", tiebreak=None, deleted=None
     )
-    answered = join_on_keys(unanswered, answers.select(*block, "_value", "_target"), [*block, "_value"])
+    answered = join_on_keys(unanswered, answers.select("_asker.*", "_target"), [*block, "_value"])
     return rows.where("_target > 0").unionByName(answered).drop(BLOCK)

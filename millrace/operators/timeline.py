@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -95,15 +95,30 @@ class Timeline:
         """Count each key's rows from 1."""
         return self.running_sum(**{name: F.lit(1)})
 
+    def running(
+        self, aggregate: Callable[[Column], Column], combine: Callable[[Column, Column], Column], /, **values: Value
+    ) -> Timeline:
+        """Aggregate over this row and all earlier ones.
+
+        `aggregate` must accept its own results as input, and `combine` must do the same for two of them.
+        """
+
+        def inside(value: Column, rows: WindowSpec) -> Column:
+            return aggregate(value).over(self._up_to(rows, 0))
+
+        def merge(carried: Column, own: Column) -> Column:
+            return F.coalesce(combine(carried, own), carried, own)
+
+        return self._scan(values, inside, aggregate, aggregate, merge, backwards=False)
+
     def running_sum(self, **values: Value) -> Timeline:
-        """Sum over this row and all earlier ones."""
-        return self._running(values, F.sum, lambda carried, own: F.coalesce(carried + own, carried, own))
+        return self.running(F.sum, add, **values)
 
     def running_max(self, **values: Value) -> Timeline:
-        return self._running(values, F.max, F.greatest)
+        return self.running(F.max, F.greatest, **values)
 
     def running_min(self, **values: Value) -> Timeline:
-        return self._running(values, F.min, F.least)
+        return self.running(F.min, F.least, **values)
 
     def total(self, **values: Value) -> Timeline:
         """Sum over all of the key's rows."""
@@ -158,12 +173,6 @@ class Timeline:
         order = map(F.desc if backwards else F.asc, self.order)
         return rows.orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
 
-    def _running(self, values: Mapping[str, Value], aggregate: Callable, merge: Callable) -> Timeline:
-        def inside(value: Column, rows: WindowSpec) -> Column:
-            return aggregate(value).over(self._up_to(rows, 0))
-
-        return self._scan(values, inside, aggregate, aggregate, merge, backwards=False)
-
     def _nearest(self, values: Mapping[str, Value], inside: Callable, backwards: bool = False) -> Timeline:
         def at_edge(value: Column) -> Column:
             place = F.when(value.isNotNull(), F.struct(*self.order))

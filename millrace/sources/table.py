@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.columns import quoted
 from millrace.sources.storage import Folder
 
 DELETED = "_deleted"
-_BATCH = "table_batch"
+BATCH = "table_batch"
 _COMMITS = "_commits"
 
 
@@ -66,6 +67,12 @@ class Table:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    @property
+    def age_sql(self) -> str:
+        """SQL that numbers the stored rows of a key from its latest, which is 1."""
+        newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*self.sequence, BATCH])
+        return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {newest_first})"
+
     def append(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
@@ -146,7 +153,7 @@ class Table:
         history = base.withColumn("version", F.lit(since).cast("bigint"))
         later = [self._load(version) for version in self.versions() if version > since]
         if folders := [commit.written for commit in later if commit.written]:
-            version = F.substring_index(_BATCH, "-", 1).cast("bigint")
+            version = F.substring_index(BATCH, "-", 1).cast("bigint")
             writes = self._scan(later[-1].schema, folders).withColumn("version", version)
             history = history.unionByName(writes.select(history.columns))
         new = F.when(~F.col(DELETED), F.struct(*columns))
@@ -192,7 +199,7 @@ class Table:
             self.expire(self.retain)
 
     def _write(self, rows: DataFrame, version: int) -> str:
-        name = self._folder.reserve(f"{_BATCH}={version:012d}")
+        name = self._folder.reserve(f"{BATCH}={version:012d}")
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
@@ -220,7 +227,7 @@ class Table:
         return {name for commit in commits for name in [*commit.folders, commit.written] if name}
 
     def _scan(self, schema: dict, folders: Sequence[str]) -> DataFrame:
-        stored = StructType.fromJson(schema).add(DELETED, "boolean").add(_BATCH, "string")
+        stored = StructType.fromJson(schema).add(DELETED, "boolean").add(BATCH, "string")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{name}" for name in folders])
         if self.partition_by:
@@ -231,9 +238,8 @@ class Table:
         rows = self._scan(schema, folders)
         if self.keys and len(folders) > 1:
             # A key has at most one row in each folder, so these groups are small whatever the data.
-            newest_first = Window.partitionBy(*self.keys).orderBy(*map(F.desc, [*self.sequence, _BATCH]))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_age", _BATCH)
+            rows = rows.withColumn("_age", F.expr(self.age_sql)).where("_age = 1")
+        return rows.drop("_age", BATCH)
 
 
 def _commit_file(version: int, kind: str = "json") -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
 
@@ -73,6 +73,10 @@ class Run:
         self.output_dir = self.options.output_dir or work_dir(spark)
         self.checkpoint_dir = self.options.checkpoint_dir or f"{self.output_dir}/_restart"
 
+    def bounded(self) -> Run:
+        """This run for a step that has to end, even if the job goes on to follow its input."""
+        return Run(self.spark, self.input_dir, replace(self.options, output_dir=self.output_dir, follow=False))
+
     def read(self, name: str) -> DataFrame:
         """An input table as it is now."""
         return read_input(self.spark, self.input_dir, name)
@@ -81,6 +85,11 @@ class Run:
         path = input_path(self.input_dir, name)
         return stream_files(self.spark, path, SCHEMAS[name], self.options.files_per_batch)
 
+    def spread(self, name: str, stream: DataFrame) -> DataFrame:
+        """Share out a stream of input `name` before costly work, if its files would leave cores idle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return stream.repartition(cores) if self.read(name).rdd.getNumPartitions() < cores else stream
+
     def watermarked(self, stream: DataFrame, time: str = "event_time") -> DataFrame:
         """Add `event_clock`, the column to window and deduplicate by, with this run's watermark."""
         stream = stream.withColumn(EVENT_CLOCK, to_zoned(time))
