@@ -31,11 +31,12 @@ class Database:
         self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} LOCATION {sql_text(path)}")
         return name
 
-    def add_partitions(self, table: str, partitions: Sequence[Mapping[str, str]]) -> None:
-        clauses = [
-            "PARTITION (" + ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values.items()) + ")"
-            for values in partitions
-        ]
+    def add_partitions(self, table: str, partitions: Mapping[str, Mapping[str, str]]) -> None:
+        """Make folders visible to readers, given as the partition values of each folder's path."""
+        clauses = []
+        for path, values in partitions.items():
+            spec = ", ".join(f"{quoted(name)} = {sql_text(value)}" for name, value in values.items())
+            clauses.append(f"PARTITION ({spec}) LOCATION {sql_text(path)}")
         if clauses:
             self._spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
 
@@ -47,7 +48,7 @@ class Database:
         schema = StructType.fromJson(commit.schema).toNullable()
         batches = [folder.partition("=")[2] for folder in commit.folders]
         files = self.declare(f"{name}_files", table.path, f"{schema.toDDL()}, {DELETED} boolean, {BATCH} string", [BATCH])
-        self.add_partitions(f"{name}_files", [{BATCH: batch} for batch in batches])
+        self.add_partitions(f"{name}_files", {f"{table.path}/{BATCH}={batch}": {BATCH: batch} for batch in batches})
         rows = f"SELECT * FROM {files} WHERE {BATCH} IN ({', '.join(map(sql_text, batches))})"
         if table.keys:
             rows = f"SELECT * FROM (SELECT *, {table.age_sql} AS _age FROM ({rows})) WHERE _age = 1 AND {DELETED} IS NOT TRUE"

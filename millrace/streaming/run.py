@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Any
@@ -72,6 +73,7 @@ class Run:
         self.options = options or RunOptions()
         self.output_dir = self.options.output_dir or work_dir(spark)
         self.checkpoint_dir = self.options.checkpoint_dir or f"{self.output_dir}/_restart"
+        self._upstream: list[StreamingQuery] = []
 
     def bounded(self) -> Run:
         """This run for a step that has to end, even if the job goes on to follow its input."""
@@ -154,6 +156,34 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.options.freshness // MILLISECOND} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
+        return self._launch(writer, name, state_partitions)
+
+    def drain(self, writer: DataStreamWriter, name: str = "main") -> None:
+        """Run a query whose source cannot say in advance where its available input ends."""
+        if self.options.follow:
+            return self.wait(self.start(writer, name))
+        query = self._launch(writer, name)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    @contextmanager
+    def upstream(self, **writers: DataStreamWriter) -> Iterator[None]:
+        """Run queries whose output the block reads: before it, or beside it if the run follows its input."""
+        queries = [self.start(writer, name) for name, writer in writers.items()]
+        try:
+            for query in queries:
+                while not query.awaitTermination(1) and not (self.options.follow and query.lastProgress):
+                    continue
+            self._upstream = queries
+            yield
+        finally:
+            self._upstream = []
+            for query in queries:
+                query.stop()
+
+    def _launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> StreamingQuery:
         defaults = {**STREAM_DEFAULTS, _PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
         settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         if state_partitions:
@@ -167,6 +197,8 @@ class Run:
         try:
             while not ended:
                 ended = query.awaitTermination(1)
+                for error in filter(None, (other.exception() for other in self._upstream)):
+                    raise error
                 for progress in query.recentProgress:
                     if progress.batchId > reported and progress.observedMetrics:
                         reported = progress.batchId
