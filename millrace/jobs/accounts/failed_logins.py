@@ -28,7 +28,7 @@ def is_type(*event_types: str) -> Column:
 def login_timeline(spark: SparkSession, input_dir: str) -> Timeline:
     """Each user's account events, once each and in order."""
     events = read_input(spark, input_dir, "login_events").where(not_null("user_id", "event_time"))
-    return Timeline.of(events.select("user_id", *LOGIN_ORDER, "event_type").distinct(), ["user_id"], LOGIN_ORDER)
+    return Timeline.of(events.select("user_id", *LOGIN_ORDER, "event_type"), ["user_id"], LOGIN_ORDER, distinct=True)
 
 
 def brute_force_blocks(
@@ -47,8 +47,8 @@ def brute_force_blocks(
         return {"fail_end_time": match.last().event_time, "last_login_id": match.last().login_id}
 
     def detect(release: Release) -> None:
-        failures = release.resume(unused, release.rows.distinct())
-        line = Timeline.of(failures, ["user_id"], LOGIN_ORDER)
+        failures = release.resume(unused, release.rows)
+        line = Timeline.of(failures, ["user_id"], LOGIN_ORDER, distinct=True)
         bursts = match_pattern(line, step("failure").times(attempts), last_failure, within=within).rows.selectExpr(
             "login_id AS first_login_id",
             "user_id",

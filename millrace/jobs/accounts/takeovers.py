@@ -44,8 +44,8 @@ def account_takeover_alerts(
         "user_id", "event_time", "false AS is_login", "payment_id AS id", "amount"
     )
     # A payment sorts before the account events of the same instant, since it must come strictly later.
-    events = union_all(new_addresses, union_all(changes, payments).distinct())
-    line = Timeline.of(events, ["user_id"], ["event_time", "is_login", "id"])
+    events = union_all(new_addresses, changes, payments)
+    line = Timeline.of(events, ["user_id"], ["event_time", "is_login", "id"], distinct=True)
     stages = [
         Stage("login", is_type("LOGIN_SUCCESS")),
         Stage("password", is_type("PASSWORD_CHANGE"), password_within),

@@ -25,7 +25,7 @@ def dynamic_gap_sessions(
     """Build user sessions with a longer timeout for the events that a user causes while a VIP."""
     actions = read_input(spark, input_dir, "user_actions").where(not_null("user_id", "event_time"))
     profiles = read_input(spark, input_dir, "profile_versions")
-    events = as_of_join(actions.select("event_id", "user_id", "event_time"), profiles, ["user_id"], ["segment"], fact_id="event_id")
+    events = as_of_join(actions.select("event_id", "user_id", "event_time"), profiles, ["user_id"], ["segment"])
     own_gap = F.when(F.col("segment") == "vip", vip_gap).otherwise(gap)
     return sessions(events, "event_time", ["user_id"], min(gap, vip_gap), own_gap)
 

@@ -33,8 +33,8 @@ def cart_abandonment(
     addition = ["event_id", "user_id", "product_id", F.col("event_time").alias("cart_time")]
 
     def settle(release: Release) -> None:
-        events = release.resume(open_carts, release.rows.distinct())
-        carts = followed_by(Timeline.of(events, ["user_id"], ACTION_ORDER), stages, ["event_id"]).rows
+        events = release.resume(open_carts, release.rows)
+        carts = followed_by(Timeline.of(events, ["user_id"], ACTION_ORDER, distinct=True), stages, ["event_id"]).rows
         unanswered = F.isnull("checkout")
         outputs = {
             abandoned: lambda rows: rows.where(unanswered & release.covers(deadline)).select(*addition, deadline.alias("timeout_time")),
@@ -57,7 +57,7 @@ def browse_cart_idle(
                  WHEN event_type = 'idle' AND idle_seconds > {idle_above_seconds} THEN 'idle' ELSE 'other' END"""
     )
     actions = read_input(spark, input_dir, "user_actions").where(not_null("session_id", "event_time"))
-    line = Timeline.of(actions.select("session_id", *ACTION_ORDER, role.alias("role")).distinct(), ["session_id"], ACTION_ORDER)
+    line = Timeline.of(actions.select("session_id", *ACTION_ORDER, role.alias("role")), ["session_id"], ACTION_ORDER, distinct=True)
 
     # A view counts if its run leads to a cart row and on to an idle row, all in time.
     ahead = line.following(next=F.struct("role", "event_time")).next_known(

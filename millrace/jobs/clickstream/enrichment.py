@@ -9,6 +9,7 @@ from millrace.functions.columns import not_null
 from millrace.functions.times import date_text, hour_text, micros_between
 from millrace.operators.custom import RowExpander, expand_rows
 from millrace.operators.joins import as_of_join
+from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.versions import current_rows
 from millrace.sources.inputs import read_input
@@ -34,14 +35,13 @@ def enriched_actions(spark: SparkSession, input_dir: str, options: RunOptions |
     columns = ["event_id", "user_id", "product_id", "event_time"]
 
     def enrich(actions: DataFrame, batch_id: int) -> None:
-        rows = (
-            as_of_join(actions, run.read("product_versions"), ["product_id"], ["category", "price"], fact_id="row_index")
-            .join(run.read("product_vectors").select("product_id", "product_name"), "product_id", "left")
-            .join(current_rows(run.read("profile_versions"), ["user_id"], ["segment", "home_country"]), "user_id", "left")
-        )
+        profiles = current_rows(run.read("profile_versions"), ["user_id"], ["segment", "home_country"])
+        catalog = run.read("product_vectors").select("product_id", "product_name")
+        current = lookup_join(lookup_join(actions, profiles, ["user_id"], "left"), catalog, ["product_id"], "left")
+        rows = as_of_join(current, run.read("product_versions"), ["product_id"], ["category", "price"])
         enriched.append(rows.select(*columns, "segment", "home_country", "category", "price", "product_name"), batch_id)
 
-    run.consume(run.stream("user_actions").select(*columns, "_metadata.row_index"), enrich)
+    run.consume(run.stream("user_actions").select(columns), enrich)
     return enriched.read()
 
 
@@ -77,7 +77,7 @@ def user_timeline_export(spark: SparkSession, input_dir: str, options: RunOption
         .select(F.lit(stream).alias("stream"), F.col(id_column).alias("source_id"), "user_id", "event_time", *details)
         for stream, (table, id_column, details) in TIMELINE_STREAMS.items()
     ]
-    line = Timeline.of(union_all(*entries).distinct(), ["user_id"], ["event_time", "stream", "source_id"]).number("seq")
+    line = Timeline.of(union_all(*entries), ["user_id"], ["event_time", "stream", "source_id"], distinct=True).number("seq")
     timeline = line.rows.select("stream", "source_id", "user_id", "seq", "event_time", "event_type", "amount")
     # Ranges keep a user's rows together, yet let a very active user run on over consecutive files.
     return run.publish("timelines", timeline.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq"))

@@ -63,7 +63,7 @@ def hourly_partition_commit(
 
     actions = run.stream("user_actions")
     hourly = actions.where(not_null("event_time")).withColumns({"event_date": date_text("event_time"), "event_hour": hour_text("event_time")})
-    balanced = hourly.repartitionByRange(spark.sparkContext.defaultParallelism, "event_time", "event_id")
+    balanced = hourly.hint("rebalance", *HOUR_PARTITION)
     writer = balanced.writeStream.partitionBy(*HOUR_PARTITION).options(compression="zstd", maxRecordsPerFile=rows_per_file)
     untimed = actions.where(F.isnull("event_time")).writeStream.option("path", run.path("untimed_actions"))
     with run.upstream(folders=writer.option("path", folders.path), untimed=untimed):

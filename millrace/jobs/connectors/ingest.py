@@ -7,7 +7,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import named, not_null
+from millrace.functions.columns import not_null
 from millrace.functions.json_fields import json_field, json_fields, with_json_object
 from millrace.functions.times import from_epoch_millis, parse_iso_utc
 from millrace.operators.joins import as_of_join
@@ -129,7 +129,7 @@ def legacy_event_migration(
 
     def with_profiles(events: DataFrame) -> DataFrame:
         readable = events.where(is_readable).drop("body")
-        return as_of_join(readable, run.read("profile_versions"), ["user_id"], ["user_name", "segment"], fact_id="record_id")
+        return as_of_join(readable, run.read("profile_versions"), ["user_id"], ["user_name", "segment"])
 
     def field(number: int) -> Column:
         return F.regexp_extract("line", r"\A[uU](\d+),([^,]*),(\d+)\z", number)

@@ -30,13 +30,8 @@ def card_testing_alerts(
     within: timedelta = 10 * MINUTE,
 ) -> DataFrame:
     """Find large payments that come straight after a run of tiny ones, the way a stolen card is tried out."""
-    payments = (
-        read_input(spark, input_dir, "payments")
-        .where(not_null("user_id", "event_time"))
-        .select("user_id", *PAYMENT_ORDER, "amount")
-        .distinct()
-    )
-    line = Timeline.of(payments, ["user_id"], PAYMENT_ORDER)
+    payments = read_input(spark, input_dir, "payments").where(not_null("user_id", "event_time"))
+    line = Timeline.of(payments.select("user_id", *PAYMENT_ORDER, "amount"), ["user_id"], PAYMENT_ORDER, distinct=True)
     amount = F.col("amount")
     runs = run_before(line, amount < small_below, amount > large_above, [*PAYMENT_ORDER, "amount"], within=within)
     return runs.where(F.col("run_length") >= probes).selectExpr(
@@ -55,7 +50,7 @@ def large_payment_pairs(
     """Pair each large payment with all of the user's very large ones soon after; `is_next` marks the first."""
     amount = F.col("amount")
     large = user_spending(read_input(spark, input_dir, "payments")).where(amount > min(first_above, second_above))
-    line = Timeline.of(large.distinct(), ["user_id"], PAYMENT_ORDER)
+    line = Timeline.of(large, ["user_id"], PAYMENT_ORDER, distinct=True)
     with_next = line.next_known(next_id=F.when(amount > second_above, F.col("payment_id"))).rows
     stages = [Stage("first", amount > first_above), Stage("second", amount > second_above)]
     return followed_by_any(with_next, ["user_id"], PAYMENT_ORDER, stages, within).selectExpr(
@@ -74,7 +69,7 @@ def escalating_payments(
     """Match a sizeable payment with the user's next larger one, if that comes soon. Matches never overlap."""
     payments = user_spending(read_input(spark, input_dir, "payments"))
     # A smaller payment can neither open a match nor exceed a payment that does.
-    line = Timeline.of(payments.where(F.col("amount") > first_above).distinct(), ["user_id"], PAYMENT_ORDER)
+    line = Timeline.of(payments.where(F.col("amount") > first_above), ["user_id"], PAYMENT_ORDER, distinct=True)
     candidates = next_greater(line, F.col("amount") * 100, [*PAYMENT_ORDER, "amount"]).where(
         F.col("greater.event_time") <= F.col("event_time") + within
     )

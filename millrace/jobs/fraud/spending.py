@@ -46,7 +46,7 @@ def velocity_alerts(
     alerts, paused = run.output("alerts"), run.state("paused_users")
 
     def detect(release: Release) -> None:
-        totals = trailing_sum(release.rows.distinct(), ["user_id"], PAYMENT_ORDER, "amount", span, "total_5min")
+        totals = trailing_sum(release.rows, ["user_id"], PAYMENT_ORDER, "amount", span, "total_5min")
         excessive = totals.where(release.covers("event_time") & (F.col("total_5min") > limit))
         if (earlier := paused.before(release.version)) is not None:
             last_alert = earlier.groupBy("user_id").agg(F.max("event_time").alias("last_alert"))
@@ -86,7 +86,7 @@ def rapid_spending_alerts(
     alerts, sprees = run.output("alerts"), run.state("open_sprees")
 
     def detect(release: Release) -> None:
-        line = Timeline.of(release.resume(sprees, release.rows.distinct()), ["user_id"], PAYMENT_ORDER)
+        line = Timeline.of(release.resume(sprees, release.rows), ["user_id"], PAYMENT_ORDER, distinct=True)
         after_pause = F.col("event_time") > F.col("previous_time") + gap
         summed = segment_sum(line.previous(previous_time="event_time"), after_pause, running_total="amount")
         totals = summed.rows.select("payment_id", "user_id", "event_time", money("running_total").alias("running_total"))
@@ -100,6 +100,6 @@ def rapid_spending_alerts(
 
 def amount_jump_alerts(spark: SparkSession, input_dir: str, *, factor: int = 10) -> DataFrame:
     """Flag each payment that is more than `factor` times the same user's previous one."""
-    payments = user_spending(read_input(spark, input_dir, "payments")).distinct()
-    line = Timeline.of(payments, ["user_id"], PAYMENT_ORDER).previous(previous_amount="amount")
+    payments = user_spending(read_input(spark, input_dir, "payments"))
+    line = Timeline.of(payments, ["user_id"], PAYMENT_ORDER, distinct=True).previous(previous_amount="amount")
     return line.rows.where(F.col("amount") > F.col("previous_amount") * factor)

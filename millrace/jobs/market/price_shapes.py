@@ -18,7 +18,7 @@ TICK_ORDER = ["event_time", "tick_id"]
 def _price_moves(spark: SparkSession, input_dir: str, *extra: str) -> Timeline:
     """The priced ticks, each with the tick `before` it and its `move`: DOWN, UP or FLAT."""
     ticks = read_input(spark, input_dir, "stock_ticks").where(not_null("price"))
-    line = Timeline.of(ticks.select("symbol", *TICK_ORDER, "price", *extra).distinct(), ["symbol"], TICK_ORDER)
+    line = Timeline.of(ticks.select("symbol", *TICK_ORDER, "price", *extra), ["symbol"], TICK_ORDER, distinct=True)
     move = F.expr("CASE WHEN price < before.price THEN 'DOWN' WHEN price > before.price THEN 'UP' ELSE 'FLAT' END")
     return line.previous(before=F.struct("tick_id", "price")).assign(move=move)
 

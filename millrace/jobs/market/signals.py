@@ -20,19 +20,18 @@ from millrace.streaming.run import Run, RunOptions
 def momentum_signals(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Score each tick by its distance from the 20-tick average price, weighted by how unusual its volume is."""
     run = Run(spark, input_dir, options)
-    ticks = run.read("stock_ticks").where(not_null("price", "volume")).distinct()
-    volumes = ticks.groupBy("symbol").agg(F.avg("volume").alias("mean"), F.stddev_samp("volume").alias("deviation"))
+    ticks = run.read("stock_ticks").where(not_null("price", "volume"))
 
     def moving_prices(in_order: WindowSpec) -> dict[str, Column]:
         recent = in_order.rowsBetween(-19, 0)
         return {"cents_sum": F.sum("cents").over(recent), "tick_count": F.count("*").over(recent)}
 
     # Whole cents keep the comparison of a price with its average exact.
-    line = Timeline.of(ticks, ["symbol"], TICK_ORDER).assign(cents=F.expr("bigint(price * 100)"))
+    line = Timeline.of(ticks, ["symbol"], TICK_ORDER, distinct=True).assign(cents=F.expr("bigint(price * 100)"))
     signals = (
-        line.nearby(19, 0, moving_prices)
-        .rows.join(volumes, "symbol")
-        .withColumn("volume_z", F.expr("try_divide(volume - mean, deviation)"))
+        line.overall(mean=F.avg("volume"), deviation=F.stddev_samp("volume"))
+        .nearby(19, 0, moving_prices)
+        .rows.withColumn("volume_z", F.expr("try_divide(volume - mean, deviation)"))
         .selectExpr(
             "tick_id",
             "symbol",
@@ -55,8 +54,9 @@ def evicted_window_stats(
     price_move: Decimal = Decimal("0.10"),
 ) -> DataFrame:
     """Average each window's prices three ways: its last ticks, its last minute, and those far from its close."""
-    ticks = read_input(spark, input_dir, "stock_ticks").where(not_null("price")).drop("volume").distinct()
-    tails = with_window_tail(Timeline.of(ticks, ["symbol"], TICK_ORDER), "event_time", size, ["event_time", "price"])
+    ticks = read_input(spark, input_dir, "stock_ticks").where(not_null("price")).drop("volume")
+    line = Timeline.of(ticks, ["symbol"], TICK_ORDER, distinct=True)
+    tails = with_window_tail(line, "event_time", size, ["event_time", "price"])
     keeps = {
         "count": F.col("rows_after") < last_ticks,
         "time": F.col("event_time") + last_period > F.col("last_row.event_time"),

@@ -12,8 +12,9 @@ from millrace.jobs.search.products import similar_products
 from millrace.operators.classifier import Classifier, Features
 from millrace.operators.joins import as_of_join
 from millrace.operators.ranking import top_n
+from millrace.operators.skew import lookup_join
 from millrace.operators.windows import tumble
-from millrace.session import concurrently, materialize
+from millrace.session import concurrently, materialize, spread
 from millrace.streaming.run import Run, RunOptions
 
 _CATEGORY_BUCKETS = 32
@@ -52,7 +53,7 @@ def product_recommendations(
 
     def with_product_features(rows: DataFrame) -> DataFrame:
         versions = run.read("product_versions")
-        return as_of_join(rows, versions, ["product_id"], list(PRODUCT_FEATURES.inputs), fact_id="event_id", how="inner")
+        return as_of_join(rows, versions, ["product_id"], list(PRODUCT_FEATURES.inputs), how="inner")
 
     def learn() -> tuple[DataFrame, Classifier]:
         interactions = materialize(_interactions(run.read("user_actions")))
@@ -66,7 +67,7 @@ def product_recommendations(
         return materialize(similar_products(run, candidates).where(F.col("similarity") > similar_above).drop("rank"))
 
     (views, model), neighbours = concurrently(learn, retrieve)
-    offers = views.join(neighbours, "product_id").drop("product_id").withColumnRenamed("neighbour_id", "product_id")
+    offers = lookup_join(spread(views), neighbours, ["product_id"]).drop("product_id").withColumnRenamed("neighbour_id", "product_id")
     scored = model.score(with_product_features(offers)).selectExpr(
         "event_id", "user_id", "product_id AS recommended_id", "similarity", "score"
     )
@@ -90,5 +91,4 @@ def _interactions(actions: DataFrame) -> DataFrame:
         version_time="window_end",
         tiebreak=None,
         deleted=None,
-        fact_id="event_id",
     )

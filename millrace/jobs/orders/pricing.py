@@ -26,7 +26,7 @@ PRODUCT_COLUMNS = ["product_name", "category", "price"]
 
 def price_orders(orders: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Add the product as of order time and the order's `total`. Orders for unlisted products are left out."""
-    priced = as_of_join(orders, product_versions, ["product_id"], PRODUCT_COLUMNS, fact_id="order_id", how="inner")
+    priced = as_of_join(orders, product_versions, ["product_id"], PRODUCT_COLUMNS, how="inner")
     return priced.withColumn("total", money(F.expr("quantity * price")))
 
 

@@ -50,12 +50,12 @@ def user_risk_scores(
     }
 
     def score(release: Release) -> None:
-        orders = release.rows.distinct().withColumns({"total_orders": F.expr("1L"), "total_gmv": F.col("amount")})
-        line = Timeline.of(with_stored(totals, orders, release.version), ["user_id"], ORDER_SEQUENCE)
+        orders = release.rows.withColumns({"total_orders": F.expr("1L"), "total_gmv": F.col("amount")})
+        line = Timeline.of(with_stored(totals, orders, release.version), ["user_id"], ORDER_SEQUENCE, distinct=True)
         line = line.previous(previous_time="event_time").assign(pause=F.expr("event_time - previous_time"))
         line = segment_sum(line, F.col("pause") > forget_after, total_orders="total_orders", total_gmv="total_gmv")
         with_history = line.rows.where(release.covers("event_time"))
-        at_home = as_of_join(with_history, run.read("profile_versions"), ["user_id"], ["home_country"], fact_id="order_id")
+        at_home = as_of_join(with_history, run.read("profile_versions"), ["user_id"], ["home_country"])
         scored.append(_scores(at_home), release.version)
         fan_out(scored.written(release.version), release.version, derived)
 

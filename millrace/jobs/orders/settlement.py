@@ -12,6 +12,7 @@ from millrace.functions.money import total
 from millrace.functions.times import HOUR, MINUTE
 from millrace.operators.changelog import left_join_changelog
 from millrace.operators.joins import pair_with_timeout
+from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.windows import tumble
 from millrace.sources.inputs import read_input
@@ -36,7 +37,7 @@ def payments_within_hour(
             "payment_id", "order_id", "status", "event_time AS payment_time"
         )
         in_time = F.col("payment_time").between(F.col("order_time"), F.col("order_time") + within)
-        joined = payments.distinct().join(orders.distinct(), "order_id").where(in_time)
+        joined = lookup_join(payments.distinct(), orders.distinct(), ["order_id"]).where(in_time)
         columns = ["payment_id", "order_id", "order_amount", "status", "order_time", "payment_time"]
         prompt.append(joined.select(columns), release.version)
 
@@ -60,9 +61,9 @@ def order_payment_pairing(
     }
 
     def pair(release: Release) -> None:
-        events = release.resume(waiting, release.rows.distinct())
+        events = release.resume(waiting, release.rows)
         # An order has no payment id, which puts it before the payments of the same instant.
-        line = Timeline.of(events, ["order_id"], ["event_time", "payment_id"])
+        line = Timeline.of(events, ["order_id"], ["event_time", "payment_id"], distinct=True)
         waited = pair_with_timeout(line, "kind", "event_time", timeout)
         still_waits = (F.col("fate") == "timeout") & release.is_pending(F.col("event_time") + timeout)
         settled = waited.where(~still_waits).selectExpr(

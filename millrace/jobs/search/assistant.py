@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
+from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
 from millrace.session import spread
@@ -26,7 +27,7 @@ def with_history(turns: DataFrame, length: int) -> DataFrame:
     def earlier_lines(in_order: WindowSpec) -> dict[str, Column]:
         return {"history": F.collect_list(F.concat_ws(": ", "role", "text")).over(in_order.rowsBetween(-length, -1))}
 
-    line = Timeline.of(turns.where(not_null(*TURN_ORDER)).distinct(), ["conv_id"], TURN_ORDER)
+    line = Timeline.of(turns.where(not_null(*TURN_ORDER)), ["conv_id"], TURN_ORDER, distinct=True)
     return line.number("seq").nearby(length, 0, earlier_lines).rows
 
 
@@ -66,10 +67,10 @@ def _retrieve(run: Run, k: int, embedder: BatchModel) -> tuple[DataFrame, DataFr
     documents = run.read("documents").select("doc_id", "text")
     items = predict(spread(documents).withColumnRenamed("doc_id", "item_id"), embedder).where(not_null("vector"))
     found = nearest(predict(texts, embedder).where(not_null("vector")), items, k)
-    ranked = questions.join(found, "query_id").selectExpr(*QUESTION, "rank", "item_id AS doc_id", "score AS similarity")
+    ranked = lookup_join(questions, found, ["query_id"]).selectExpr(*QUESTION, "rank", "item_id AS doc_id", "score AS similarity")
     matches = run.publish("matches", ranked)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
-    contexts = matches.join(documents, "doc_id").groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
+    contexts = lookup_join(matches, documents, ["doc_id"]).groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
     return matches, run.publish("contexts", contexts)
 
 

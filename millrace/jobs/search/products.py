@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import not_null
 from millrace.functions.vectors import vector_problem
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
+from millrace.operators.skew import lookup_join
 from millrace.operators.vector_index import VectorIndex
 from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, search, without_self
 from millrace.operators.versions import latest_versions
@@ -100,7 +101,7 @@ def semantic_product_search(
     def answer(searches: DataFrame, batch_id: int) -> None:
         texts = searches.select("query_id").distinct().withColumn("text", F.col("query_id"))
         found = search(index, predict(texts, embedder).where(not_null("vector")), k, recall)
-        answers = searches.distinct().join(found, "query_id")
+        answers = lookup_join(searches.distinct(), found, ["query_id"])
         results.upsert(answers.selectExpr("event_id", "rank", "item_id AS product_id", "score AS similarity"), batch_id)
 
     typed = run.stream("user_actions").where("event_type = 'search' AND search_text IS NOT NULL")

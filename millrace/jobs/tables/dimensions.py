@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import first_phone_number
 from millrace.operators.ranking import latest_per_key
-from millrace.operators.versions import VERSION_ORDER, rows_as_of, stamp_fields, surviving_fields, validity_intervals
+from millrace.operators.versions import (
+    VERSION_ORDER,
+    rows_as_of,
+    stamp_fields,
+    surviving_fields,
+    validity_intervals,
+)
 from millrace.session import cached
 from millrace.sources.inputs import read_input
 from millrace.streaming.merging import merge_into

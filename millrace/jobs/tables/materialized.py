@@ -60,8 +60,8 @@ def orders_usd_table(spark: SparkSession, input_dir: str, options: RunOptions |
 
     def convert(orders: DataFrame, batch_id: int) -> None:
         profiles, rates = run.read("profile_versions"), run.read("currency_rates")
-        bought = as_of_join(orders.distinct(), profiles, ["user_id"], ["user_name"], fact_id="order_id", how="inner")
-        rated = as_of_join(bought, rates, ["currency"], ["rate"], tiebreak=None, deleted=None, fact_id="order_id", how="inner")
+        bought = as_of_join(orders.distinct(), profiles, ["user_id"], ["user_name"], how="inner")
+        rated = as_of_join(bought, rates, ["currency"], ["rate"], tiebreak=None, deleted=None, how="inner")
         in_dollars = money(F.expr("amount * rate")).alias("amount_usd")
         table.upsert(rated.select("order_id", "user_id", "user_name", "rate", in_dollars), batch_id)
 

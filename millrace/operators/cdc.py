@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.json_fields import json_object
 from millrace.operators.changelog import retract_rows
 from millrace.operators.timeline import Timeline
+from millrace.session import materialize
 
 SNAPSHOT_READ, CREATE, UPDATE, DELETE, SCHEMA_CHANGE = "r", "c", "u", "d", "s"
 
@@ -40,5 +41,5 @@ def decode_changelog(changes: DataFrame) -> DataFrame:
     def row(image: Column) -> Column:
         return F.when(image.isNotNull(), F.struct(image.alias("image")))
 
-    with_previous = Timeline.of(images.distinct(), keys, ["lsn"]).previous(previous="after").rows
+    with_previous = Timeline.of(materialize(images), keys, ["lsn"], distinct=True).previous(previous="after").rows
     return with_previous.select("lsn", *keys, retract_rows(row(old), row(F.col("after"))))

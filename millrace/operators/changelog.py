@@ -11,7 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import not_null
 from millrace.operators.ranking import latest_per_key
+from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 
 INSERT = "+I"
@@ -66,6 +68,7 @@ def left_join_changelog(left: DataFrame, right: DataFrame, keys: Sequence[str],
     """The changes, each with its `change_time`, that an unbounded left join undergoes as rows arrive.
 
     A left row that arrives before any match is emitted padded with nulls and withdrawn at the first one.
+    A key may have any number of right rows, but should have few left ones.
     """
     keys = list(keys)
     left, right = left.withColumnRenamed(arrival, "_left_at"), right.withColumnRenamed(arrival, "_right_at")
@@ -73,7 +76,7 @@ def left_join_changelog(left: DataFrame, right: DataFrame, keys: Sequence[str],
     def change(kind: str, time: str) -> str:
         return f"struct('{kind}' AS row_kind, {time} AS change_time)"
 
-    pairs = left.join(right, keys).selectExpr("*", f"inline(array({change(INSERT, 'greatest(_left_at, _right_at)')}))")
+    pairs = lookup_join(right, left.where(not_null(*keys)), keys).selectExpr("*", f"inline(array({change(INSERT, 'greatest(_left_at, _right_at)')}))")
     padded = (
         left.join(right.groupBy(*keys).agg(F.min("_right_at").alias("_right_at")), keys, "left")
         .where("_right_at IS NULL OR _right_at > _left_at")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.inference import SignatureError, check_inputs
+from millrace.session import materialize
 from millrace.sources.storage import Folder
 
 _MODEL_FILE = "model.json"
@@ -54,7 +55,7 @@ class Classifier:
         rows = prepared.selectExpr(f"double({label}) AS label", f"array({', '.join([*terms, '0D'])}) AS terms")
         # One featureless example of each class is a prior that keeps the fit finite on any input.
         prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", f"array_repeat(0D, {len(terms) + 1})")
-        data = rows.union(prior).hint("rebalance").select("label", array_to_vector(F.col("terms")).alias("features"))
+        data = materialize(rows.union(prior).hint("rebalance")).select("label", array_to_vector(F.col("terms")).alias("features"))
         fitted = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(data)
         return cls(features, output, fitted.coefficients.toArray()[:-1].tolist(), fitted.intercept)
 

@@ -39,7 +39,7 @@ def pick_greedily(line: Timeline, start: Column, until: Column) -> Timeline:
     light = _walk(line.light.withColumn("_held", F.lit(_FREE)), line.keys, line.order)
     heavy = line.heavy
     if heavy is not None:
-        heavy = _walk_blocks(materialize(heavy), line.keys, line.order, line.blocks)
+        heavy = _walk_blocks(heavy, line.keys, line.order, line.blocks)
     walked = replace(line, light=light, heavy=heavy)
     return walked.assign(picked=F.expr("_start > _held")).drop("_start", "_until", "_held")
 
@@ -75,7 +75,7 @@ def _holds_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int) -> DataFrame:
     if blocks == 1:
         return _walk(rows.withColumn("_held", F.lit(_FREE)), keys, order)
-    block = [*keys, BLOCK]
+    rows, block = materialize(rows), [*keys, BLOCK]
     spans = rows.select(*block, "_start", "_until", F.struct(*order).alias("_place"))
     spans = join_summary(spans, _hold_bounds(rows, keys), block)
     crossings = spans.groupBy(*block).applyInArrow(_crossings, spans.schema)
@@ -87,9 +87,9 @@ def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blo
         F.expr(f"int({BLOCK} div {_BLOCKS_MERGED_PER_LEVEL})").alias(BLOCK),
     )
     fewer_blocks = -(-blocks // _BLOCKS_MERGED_PER_LEVEL)
-    solved = _walk_blocks(materialize(coarser), keys, ["_part", "_start"], fewer_blocks)
+    solved = _walk_blocks(coarser, keys, ["_part", "_start"], fewer_blocks)
     entered_with = solved.groupBy(*keys, F.col("_part").alias(BLOCK)).agg(F.min("_held").alias("_held"))
-    return _walk(join_summary(rows, materialize(entered_with), block), block, order)
+    return _walk(join_summary(rows, entered_with, block), block, order)
 
 
 def _hold_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -104,7 +104,7 @@ def _hold_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         "_greatest": F.coalesce(F.max("_greatest").over(earlier), F.lit(_FREE)),
         "_last": F.max("_last").over(whole_key),
     }
-    return materialize(blocks.withColumns(bounds))
+    return blocks.withColumns(bounds)
 
 
 def _crossings(block: pa.Table) -> pa.Table:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import not_null
+from millrace.functions.columns import not_null, quoted
 from millrace.functions.times import MICROSECOND, floor_time
 from millrace.operators.greedy import pick_greedily
-from millrace.operators.timeline import Timeline, join_on_keys
+from millrace.operators.skew import broadcast_if_small, join_on_keys, lookup_join
+from millrace.operators.timeline import Timeline, with_count_at_most
 from millrace.session import materialize
 
+_LEAST_PAGE_SIZE = 1023
+
 
 def as_of_join(
     facts: DataFrame,
@@ -25,32 +29,44 @@ def as_of_join(
     version_time: str = "update_time",
     tiebreak: str | None = "version_id",
     deleted: str | None = "is_deleted",
-    fact_id: str | None = None,
     how: str = "left",
+    page_size: int | None = None,
 ) -> DataFrame:
     """Add `columns` from the version of each fact's key that was in force at the fact's `time`.
 
     That is the version with the greatest `version_time` at or before it, ties going to the greater
-    integer `tiebreak`. A fact without one, or whose version is `deleted`, gets nulls or, in an inner
-    join, is left out. Both sides are merged into one timeline, so the cost is that of a sort however
-    many versions a key has. An integer `fact_id` lets a crowd of facts with one key and time be split.
+    `tiebreak`. A fact without one, or whose version is `deleted`, gets nulls or, in an inner join, is
+    left out. The facts may be a stream.
+
+    A key's versions are packed in order into pages. A fact is equi-joined with one page and finds its
+    version there by binary search, so facts are neither sorted by time nor multiplied. Where a key has
+    several pages, the right one is found first in the same way, from a list of their start times.
     """
     if how not in ("left", "inner"):
         raise ValueError("an as-of join is 'left' or 'inner'")
-    live = ~F.col(deleted) if deleted else F.lit(True)
-    changes = versions.where(not_null(*keys, version_time)).select(
-        *keys,
-        F.col(version_time).alias(time),
-        F.lit(False).alias("_is_fact"),
-        F.expr(f"bigint({tiebreak or 0})").alias("_tie"),
-        F.struct(F.when(live, F.struct(*columns)).alias("row")).alias("_version"),
+    row = F.when(~F.col(deleted) if deleted else F.lit(True), F.struct(*columns))
+    entries = versions.where(not_null(*keys, version_time)).select(
+        *keys, F.col(version_time).alias("_at"), F.expr(tiebreak or "0").alias("_tie"), row.alias("_row")
+    )
+    longest = entries.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+    page_size = page_size or max(_LEAST_PAGE_SIZE, math.isqrt(longest))
+    asking, page = facts, list(keys)
+    if longest > page_size:
+        numbered = Timeline.of(entries, keys, ["_at", "_tie"], distinct=True).number("_page").rows
+        entries = materialize(numbered.withColumn("_page", F.expr(f"int((_page - 1) div {page_size} + 1)")))
+        starts = entries.groupBy(*keys, "_page").agg(F.min("_at").alias("_at"))
+        directory = materialize(starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_starts")))
+        asking = lookup_join(facts, directory, keys, how)
+        asking = with_count_at_most(asking, "_page", "_starts", F.col(time), longest // page_size + 1).drop("_starts")
+        page, longest = [*keys, "_page"], page_size
+    pages = entries.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("_at", "_tie", "_row"))).alias("_all"))
+    asking = lookup_join(asking, pages.selectExpr(*page, "_all._at AS _times", "_all._row AS _rows"), page, how)
+    found = with_count_at_most(asking, "_count", "_times", F.col(time), longest)
+    # A generator drops the facts without a version; a filter would be pushed into every step of the search.
+    unpack = "inline" if how == "inner" else "inline_outer"
+    return found.selectExpr(*map(quoted, facts.columns), "get(_rows, _count - 1) AS _row").selectExpr(
+        *map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))"
     )
-    asked = facts.selectExpr("*", "true AS _is_fact", f"bigint({fact_id or 0}) AS _tie")
-    merged = Timeline.of(asked.unionByName(changes, allowMissingColumns=True), keys, [time, "_is_fact", "_tie"])
-    answered = merged.last_known(_version="_version").rows.where("_is_fact")
-    if how == "inner":
-        answered = answered.where("_version.row IS NOT NULL")
-    return answered.select(*facts.columns, "_version.row.*")
 
 
 def band_join(
@@ -90,11 +106,6 @@ def band_join(
     return left.join(right, on).where(in_band).drop("_slot", "_tile", "_tiles")
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Ask for a broadcast only after counting; a larger table is left to a shuffle join."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
 def match_rules(events: DataFrame, rules: DataFrame, equal_on: Sequence[str], condition: Column) -> DataFrame:
     """Pair each event with every rule that it satisfies.
 

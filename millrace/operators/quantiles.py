@@ -17,7 +17,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **fraction
     `percentile` merges every distinct value of a group into one task's memory; this ranks them in parallel.
     """
     frequencies = rows.where(F.isnotnull(value)).groupBy(*keys, value).count()
-    ranked = Timeline.of(frequencies, keys, [value]).total(value_count="count").running_sum(_through="count")
+    ranked = Timeline.of(frequencies, keys, [value]).overall(value_count=F.sum("count")).running_sum(_through="count")
 
     def quantile(fraction: float) -> Column:
         position = (F.col("value_count") - 1) * float(fraction)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import NO_TIME
 from millrace.operators.joins import as_of_join, band_join
-from millrace.operators.timeline import BLOCK, Timeline, join_on_keys, join_summary
+from millrace.operators.skew import join_on_keys
+from millrace.operators.timeline import BLOCK, Timeline, join_summary
 from millrace.session import materialize, ship_package
 
 
@@ -125,7 +126,7 @@ def _point_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     highs = highs.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(BLOCK, "high"))).alias("_highs"))
     next_block = F.expr(f"get(filter(_highs, h -> h.{BLOCK} > {BLOCK} AND h.high > _value), 0).{BLOCK}")
     unanswered = rows.where("_target = 0").drop("_target")
-    asks = join_summary(unanswered.select(*block, "_value").distinct(), materialize(highs), keys).select(
+    asks = join_summary(unanswered.select(*block, "_value").distinct(), highs, keys).select(
         F.struct(*block, "_value").alias("_asker"),
         F.struct(*keys, next_block.alias(BLOCK)).alias("_in"),
         F.expr("-_value - 1").alias("_depth"),

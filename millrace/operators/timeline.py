@@ -11,24 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import as_column
+from millrace.functions.columns import as_column, named
+from millrace.operators.skew import find_hot_keys, join_on_keys
 from millrace.session import materialize
 
 BLOCK = "_block"
 
-MIN_BLOCK_ROWS = "spark.millrace.timeline.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = 32_768
-_BLOCKS_PER_SHUFFLE_PARTITION = 8
-_SAMPLES_PER_BLOCK = 16
-# Cut points and block summaries are broadcast, so their number is held below this and checked.
-_MAX_BLOCKS = 200_000
-
 Value = Column | str
 
 
@@ -45,27 +38,29 @@ class Timeline:
     light: DataFrame
     heavy: DataFrame | None = None
     blocks: int = 1
-    block_rows: int = _DEFAULT_MIN_BLOCK_ROWS
+    block_rows: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
-        """Plan the blocks for `rows`. This runs one Spark job on a sample, and more only for large keys."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, distinct: bool = False) -> Timeline:
+        """Arrange `rows`. With `distinct`, rows at the same place are copies and count once.
+
+        Unless the input is small, this runs a job on a sample, and another to set the large keys apart.
+        """
         if not keys:
             # A constant that the optimizer cannot fold away, so that joins on it stay hash joins.
             rows, keys = rows.withColumn("_whole", F.xxhash64(*order) * 0), ["_whole"]
         keys, order = tuple(keys), tuple(order)
-        block_rows, largest_key = _size_blocks(rows, keys, order)
-        if largest_key < 2 * block_rows:
-            return cls(keys, order, rows, block_rows=block_rows)
-        cuts = materialize(_cut_points(rows, keys, order, block_rows))
-        most, overall = cuts.agg(F.max(F.size("_cuts")), F.sum(F.size("_cuts"))).first()
-        if not most:
-            return cls(keys, order, rows, block_rows=block_rows)
-        if overall > _MAX_BLOCKS:
-            raise RuntimeError(f"{overall} blocks are too many to broadcast; raise {MIN_BLOCK_ROWS}")
-        light = join_summary(rows, cuts, keys, "left_anti")
-        heavy = materialize(_with_block(join_summary(rows, cuts, keys), most))
-        return cls(keys, order, light, heavy, most + 1, block_rows)
+        hot = find_hot_keys(rows, keys, order, has_copies=distinct)
+        place = F.struct(*order)
+        light = rows if hot is None else hot.attach(rows, "_blocks", "left_anti")
+        if distinct:
+            # Copies are neighbours in the sort that follows anyway, which saves a shuffle of their own.
+            earlier = F.lag(place).over(Window.partitionBy(*keys).orderBy(*order))
+            light = light.withColumn("_is_copy", place.eqNullSafe(earlier)).where("NOT _is_copy").drop("_is_copy")
+        if hot is None:
+            return cls(keys, order, light)
+        heavy = with_count_at_most(hot.attach(rows, "_cuts", "inner"), BLOCK, "_cuts", place, hot.most_blocks).drop("_cuts")
+        return cls(keys, order, light, materialize(heavy.distinct() if distinct else heavy), hot.most_blocks, hot.block_rows)
 
     @property
     def rows(self) -> DataFrame:
@@ -120,15 +115,14 @@ class Timeline:
     def running_min(self, **values: Value) -> Timeline:
         return self.running(F.min, F.least, **values)
 
-    def total(self, **values: Value) -> Timeline:
-        """Sum over all of the key's rows."""
-        sums = {name: F.sum(value) for name, value in values.items()}
+    def overall(self, **aggregates: Column) -> Timeline:
+        """Aggregate over all of the key's rows."""
         whole_key = Window.partitionBy(*self.keys)
-        light = self.light.withColumns({name: value.over(whole_key) for name, value in sums.items()})
+        light = self.light.withColumns({name: value.over(whole_key) for name, value in aggregates.items()})
         if self.heavy is None:
             return replace(self, light=light)
-        totals = self.heavy.groupBy(*self.keys).agg(*[value.alias(name) for name, value in sums.items()])
-        return replace(self, light=light, heavy=join_summary(self.heavy.drop(*sums), materialize(totals), self.keys))
+        totals = self.heavy.groupBy(*self.keys).agg(*named(aggregates))
+        return replace(self, light=light, heavy=join_summary(self.heavy.drop(*aggregates), totals, self.keys))
 
     def last_known(self, **values: Value) -> Timeline:
         """The nearest non-null value on this row or an earlier one."""
@@ -223,64 +217,26 @@ class Timeline:
             name: merge(F.col(carry[name]), inside(value, Window.partitionBy(*block))).cast(types[name])
             for name, value in columns.items()
         }
-        heavy = join_summary(self.heavy, materialize(summaries), block).withColumns(merged)
+        heavy = join_summary(self.heavy, summaries, block).withColumns(merged)
         return replace(self, light=light, heavy=heavy.drop(*carry.values()))
 
 
-def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on columns of the same names, where null is a key value like any other."""
-    twins = {key: f"_other_{key}" for key in keys}
-    same = reduce(and_, [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()])
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a table with at most one row per block; `find_hot_keys` bounds the number of those."""
+    return join_on_keys(rows, F.broadcast(materialize(summary)), keys)
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a table with at most one row per block, whose size `Timeline.of` has checked."""
-    return join_on_keys(rows, F.broadcast(summary), keys, how)
+def with_count_at_most(rows: DataFrame, name: str, sorted_array: str, value: Column, longest: int) -> DataFrame:
+    """Add how many elements of an array, which has at most `longest`, do not exceed `value`.
+
+    This is a binary search, unrolled so that Spark compiles it.
+    """
+    rows = rows.withColumns({name: F.lit(0), "_sought": value})
+    for bit in reversed(range(longest.bit_length())):
+        further = f"{name} + {1 << bit}"
+        rows = rows.withColumn(name, F.expr(f"if(get({sorted_array}, {further} - 1) <= _sought, {further}, {name})"))
+    return rows.drop("_sought")
 
 
 def _last_known(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
-
-
-def _sample(rows: DataFrame, columns: Sequence[str], block_rows: int) -> DataFrame:
-    """A few distinct places from every block's worth of rows, chosen by hash so that retries agree."""
-    threshold = min(2**31, 2**31 * _SAMPLES_PER_BLOCK // block_rows)
-    return rows.select(*columns).where(F.shiftrightunsigned(F.xxhash64(*columns), 33) < threshold).distinct()
-
-
-def _size_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[int, int]:
-    """The rows per block that keep the number of blocks bounded, and the estimated size of the largest key."""
-    settings = rows.sparkSession.conf
-    least = int(settings.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    wanted = min(_BLOCKS_PER_SHUFFLE_PARTITION * partitions, _MAX_BLOCKS // 2)
-    sizes = _sample(rows, [*keys, *order], least).groupBy(*keys).count()
-    sampled, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    rows_per_sample = max(1, least // _SAMPLES_PER_BLOCK)
-    return max(least, (sampled or 0) * rows_per_sample // wanted), (largest or 0) * rows_per_sample
-
-
-def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block_rows: int) -> DataFrame:
-    """For each large key, the sorted places at which a new block begins."""
-    step = min(_SAMPLES_PER_BLOCK, block_rows)
-    whole_key = Window.partitionBy(*keys)
-    return (
-        _sample(rows, [*keys, *order], block_rows)
-        .withColumn("_before", F.row_number().over(whole_key.orderBy(*order)) - 1)
-        .withColumn("_sampled", F.count("*").over(whole_key))
-        .where(f"_sampled >= {2 * step} AND _before > 0 AND _before % {step} = 0")
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
-    )
-
-
-def _with_block(rows: DataFrame, most_cuts: int) -> DataFrame:
-    """Count the cuts at or before each row by a binary search, unrolled so that it is compiled."""
-    place = F.struct(*rows.schema["_cuts"].dataType.elementType.names)
-    rows = rows.withColumn(BLOCK, F.lit(0))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = F.col(BLOCK) + (1 << bit)
-        reached = F.try_element_at("_cuts", further) <= place
-        rows = rows.withColumn(BLOCK, F.when(reached, further).otherwise(F.col(BLOCK)))
-    return rows.drop("_cuts")

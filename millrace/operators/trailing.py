@@ -16,8 +16,9 @@ def trailing_sum(
 ) -> Timeline:
     """Add `name`: the sum of `value` over this row and the earlier ones at most `length` older.
 
-    `order` starts with the time. Each row is entered once and taken out again `length` later, so a
-    running sum gives the answer; a sliding frame would add up all of its rows again for every row.
+    `order` starts with the time, and rows at the same place count once. Each row is entered and then taken
+    out again `length` later, so a running sum gives the answer; a sliding frame would add up all of its
+    rows again for every row.
     """
     time, *ties = order
     leaves = F.col("_leaves")
@@ -25,4 +26,5 @@ def trailing_sum(
         "_at", F.when(leaves, F.col(time) + length).otherwise(F.col(time))
     )
     signed = F.when(leaves, -F.col(value)).otherwise(F.col(value))
-    return Timeline.of(entries, keys, ["_at", "_leaves", *ties]).running_sum(**{name: signed}).where(~leaves)
+    line = Timeline.of(entries, keys, ["_at", "_leaves", *ties], distinct=True)
+    return line.running_sum(**{name: signed}).where(~leaves)

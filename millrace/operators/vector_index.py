@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +85,12 @@ class VectorIndex:
         Table(spark, f"{path}/cells").overwrite(extents.join(listed, "cell"))
         return cls.load(spark, path)
 
+    def restricted_to(self, members: DataFrame) -> VectorIndex:
+        """The same cells with only some of their members."""
+        counts, sizes = members.groupBy("cell").count().toArrow(), np.zeros_like(self.cells.sizes)
+        sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
+        return replace(self, members=members, cells=replace(self.cells, sizes=sizes))
+
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         return bool(Table(spark, f"{path}/cells").versions())

@@ -26,6 +26,8 @@ COSINE, DOT_PRODUCT, L2 = "cosine", "dot_product", "l2"
 _DECIMALS = 6
 # Scores closer than this may be equal once rounded.
 _ROUNDING_SLACK = 2e-6
+_SINGLE_ERROR = float(np.finfo(np.float32).eps)
+_QUERIES_AT_ONCE = 64
 _MOST_BROADCAST_VALUES = 8_000_000
 _TILE_ROWS = 4096
 _CALIBRATION_QUERIES = 256
@@ -51,15 +53,13 @@ def nearest(
     spark = queries.sparkSession
     ship_package(spark)
     asked = queries.select("query_id", "vector", F.explode(F.lit(list(metrics))).alias("metric"))
-    items = materialize(items.select("item_id", "vector"))
+    items = materialize(_contenders(items.select("item_id", "vector"), k))
     count, values = items.agg(F.count("*"), F.sum(F.size("vector"))).first()
     if not count:
         return _ranked(spark.createDataFrame([], _found_schema(asked)), k)
     if values > broadcast_values:
-        # Of the items that share a vector, only the k with the lowest ids can ever rank.
-        contenders = top_n(items, ["vector"], ["item_id"], k)
         cell_count = max(2, min(math.isqrt(count), count // _TILE_ROWS))
-        return _search_exactly(VectorIndex.build(contenders, work_dir(spark), cell_count), asked, k)
+        return _search_exactly(VectorIndex.build(items, work_dir(spark), cell_count), asked, k)
 
     table = items.toArrow()
     shared = spark.sparkContext.broadcast((table["item_id"].to_numpy(), to_matrix(table["vector"])))
@@ -81,6 +81,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.97)
     asked = materialize(queries.select("query_id", "vector", F.lit(COSINE).alias("metric")))
     if not index.cells.sizes.any():
         return _ranked(queries.sparkSession.createDataFrame([], _found_schema(asked)), k)
+    if crowded := np.flatnonzero(index.cells.sizes > _TILE_ROWS).tolist():
+        is_crowded = F.col("cell").isin(crowded)
+        thinned = _contenders(index.members.where(is_crowded), k).unionByName(index.members.where(~is_crowded))
+        index = index.restricted_to(materialize(thinned))
     if recall >= 1:
         return _search_exactly(index, asked, k)
     return _ranked(_visit(index, asked, k, _closest_cells(_calibrate(index, asked, k, recall), k)), k)
@@ -104,35 +108,66 @@ def _best_in(asked: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -
     """The `k` best of these items for each asking row."""
     parts = []
     for metric in asked["metric"].unique().to_pylist():
-        rows = asked.filter(pc.field("metric") == metric)
-        queries = to_matrix(rows["vector"])
-        if queries.shape[1] != items.shape[1]:
-            raise ValueError(f"queries have dimension {queries.shape[1]} but items {items.shape[1]}")
-        queries, others = (unit_rows(queries), unit_rows(items)) if metric == COSINE else (queries, items)
-        for chunk in row_chunks(len(queries), len(others)):
-            asker, rank, item, score = _best(queries[chunk], others, item_ids, k, metric == L2)
-            picked = rows.select(["query_id", "metric"]).take(asker + chunk.start)
-            parts.append(pa.table([*picked.columns, rank, item, score], [*picked.column_names, "rank", "item_id", "score"]))
+        rows = asked.filter(pc.equal(asked["metric"], metric))
+        asker, rank, item, score = _best(to_matrix(rows["vector"]), items, item_ids, k, metric)
+        picked = rows.select(["query_id", "metric"]).take(asker)
+        parts.append(pa.table([*picked.columns, rank, item, score], [*picked.column_names, "rank", "item_id", "score"]))
     return pa.concat_tables(parts).combine_chunks()
 
 
-def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, by_distance: bool) -> tuple[np.ndarray, ...]:
-    """Query position, rank, item id and score of each answer, by dot product or Euclidean distance."""
-    merit = queries @ items.T
-    if by_distance:
-        squares = (queries**2).sum(axis=1)[:, None] + (items**2).sum(axis=1) - 2 * merit
-        merit = -np.sqrt(np.maximum(squares, 0))
-    place = max(0, len(items) - k)
-    bar = np.partition(merit, place, axis=1)[:, place] - _ROUNDING_SLACK
-    asker, item = np.divmod(np.flatnonzero(merit >= bar[:, None]), len(items))
-    exact = np.linalg.norm(queries[asker] - items[item], axis=1) if by_distance else merit[asker, item]
+def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, ...]:
+    """Query position, rank, item id and score of each answer."""
+    if queries.shape[1] != items.shape[1]:
+        raise ValueError(f"queries have dimension {queries.shape[1]} but items {items.shape[1]}")
+    if metric == COSINE:
+        queries, items = unit_rows(queries), unit_rows(items)
+    asker, item = _shortlist(queries, items, k, metric == L2)
+    left, right = queries[asker], items[item]
+    exact = np.linalg.norm(left - right, axis=1) if metric == L2 else np.einsum("ij,ij->i", left, right)
     score = exact.round(_DECIMALS) + 0.0
-    order = np.lexsort((ids[item], score if by_distance else -score, asker))
-    rank = np.arange(1, len(asker) + 1) - np.searchsorted(asker, asker)
+    order = np.lexsort((ids[item], score if metric == L2 else -score, asker))
+    rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
     kept = order[rank <= k]
     return asker[kept], rank[rank <= k], ids[item[kept]], score[kept]
 
 
+def _shortlist(queries: np.ndarray, items: np.ndarray, k: int, by_distance: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Query and item positions of all pairs that could be among a query's best, found in single precision.
+
+    Items are dealt into groups. The k-th best of the groups' best merits is a bar that every answer
+    reaches, so only the few groups that reach it need a second look.
+    """
+    scale = max(np.abs(queries).max(), np.abs(items).max())
+    queries, items = queries / scale, items / scale
+    lengths, squares = np.linalg.norm(queries, axis=1), (items**2).sum(axis=1)
+    reach = lengths + np.sqrt(squares.max())
+    slack = _SINGLE_ERROR * (items.shape[1] + 3) * reach**2 + _ROUNDING_SLACK / scale * (reach if by_distance else 1 / scale)
+    if by_distance:
+        queries, items = np.column_stack([queries, np.ones(len(queries))]), np.column_stack([items, -squares / 2])
+    queries, items = queries.astype(np.float32), items.astype(np.float32)
+
+    groups = min(len(items), max(8 * k, math.isqrt(len(items) * k)))
+    depth = -(-len(items) // groups)
+    merits = np.full((min(len(queries), _QUERIES_AT_ONCE), depth * groups), -np.inf, np.float32)
+    pairs = []
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        chunk = slice(start, start + _QUERIES_AT_ONCE)
+        merit = merits[: len(queries[chunk])]
+        np.matmul(queries[chunk], items.T, out=merit[:, : len(items)])
+        merit = merit.reshape(-1, depth, groups)
+        tops = merit.max(axis=1)
+        bar = np.partition(tops, -min(k, groups), axis=1)[:, -min(k, groups)] - slack[chunk]
+        asker, group = np.nonzero(tops >= bar[:, None])
+        hit, layer = np.nonzero(merit[asker, :, group] >= bar[asker, None])
+        pairs.append(np.stack([start + asker[hit], layer * groups + group[hit]]))
+    return tuple(np.concatenate(pairs, axis=1))
+
+
+def _contenders(items: DataFrame, k: int) -> DataFrame:
+    """Of the items that share a vector, only the `k` with the lowest ids can ever be an answer."""
+    return top_n(items, ["vector"], ["item_id"], k).drop("rank")
+
+
 def _closest_cells(count: int, k: int) -> _Router:
     """Visit the `count` closest cells, and more while those hold fewer than `k` items."""
 
@@ -220,8 +255,7 @@ def _calibrate(index: VectorIndex, asked: DataFrame, k: int, recall: float) -> i
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            items = unit_rows(to_matrix(batch["vector"]))
-            asker, _, cell, score = _best(queries, items, batch["cell"].to_numpy(), k, by_distance=False)
+            asker, _, cell, score = _best(queries, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
             yield pa.record_batch({"asker": asker, "cell": cell, "score": score})
 
     found = index.members.select("vector", "cell").mapInArrow(answer, "asker bigint, cell bigint, score double")

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.joins import broadcast_if_small
-from millrace.operators.timeline import join_on_keys
+from millrace.operators.skew import broadcast_if_small, join_on_keys
 from millrace.session import materialize
 from millrace.sources.storage import Folder
 from millrace.sources.table import Table

@@ -89,5 +89,5 @@ def keyed_messages(
     `sequence` numbers each key's messages in the order in which they must be sent.
     """
     value = F.when(~deleted, F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
-    messages = changes.select(F.col(key).cast("string").alias("key"), value.alias("value"), *order).distinct()
-    return Timeline.of(messages, ["key"], order).number("sequence").rows.select("key", "value", "sequence")
+    messages = changes.select(F.col(key).cast("string").alias("key"), value.alias("value"), *order)
+    return Timeline.of(messages, ["key"], order, distinct=True).number("sequence").rows.select("key", "value", "sequence")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import MICROSECOND, instant
 from millrace.operators.greedy import cooldown
-from millrace.operators.timeline import Timeline, join_on_keys
+from millrace.operators.skew import lookup_join
+from millrace.operators.timeline import Timeline
 from millrace.sources.table import Table
 
 
@@ -29,7 +30,7 @@ class ExpiringDeduplicator:
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Log and return the rows of `batch` that pass."""
-        line = Timeline.of(self._not_remembered(batch.distinct(), batch_id), self._keys, self._order)
+        line = Timeline.of(self._not_remembered(batch, batch_id), self._keys, self._order, distinct=True)
         self._passed.append(cooldown(line, self._order[0], self._ttl - MICROSECOND).rows, batch_id)
         return self._passed.written(batch_id)
 
@@ -40,5 +41,5 @@ class ExpiringDeduplicator:
             return rows
         remembered = earlier.where(time > instant(oldest - self._ttl))
         expiries = remembered.groupBy(*self._keys).agg((F.max(time) + self._ttl).alias("_expires"))
-        checked = join_on_keys(rows, expiries, self._keys, "left")
+        checked = lookup_join(rows, expiries, self._keys, "left")
         return checked.where(F.isnull("_expires") | (time >= F.col("_expires"))).drop("_expires")

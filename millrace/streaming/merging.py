@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.timeline import Timeline, join_on_keys
+from millrace.operators.skew import join_on_keys
+from millrace.operators.timeline import Timeline
 from millrace.sources.table import Table
 
 

@@ -1,6 +1,6 @@
 import pytest
 
-from millrace.operators.timeline import MIN_BLOCK_ROWS
+from millrace.operators.skew import MIN_BLOCK_ROWS
 from millrace.session import build_session, scoped_settings
 
 
