@@ -151,8 +151,8 @@ def cdc_schema_evolution(
 
 def _cells(table: DataFrame, schema: EvolvedSchema) -> DataFrame:
     cells = ", ".join(
-        f"named_struct('name', {sql_text(name)}, 'type', '{data_type}', 'value', string({quoted(name)}))"
-        for name, data_type in table.drop(ROW_ID).dtypes
+        f"named_struct('name', {sql_text(name)}, 'type', '{data_type}', 'value', string({quoted(stored)}))"
+        for name, (stored, data_type) in zip(schema.columns, table.drop(ROW_ID).dtypes)
     )
     return table.selectExpr(
         f"'{schema.policy}' AS policy",

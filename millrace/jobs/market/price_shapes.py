@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.functions.money import money
 from millrace.operators.greedy import pick_greedily
-from millrace.operators.runs import segment_sum
+from millrace.operators.patterns import Condition, Match, Pattern, match_pattern, skip_to_next_row, step
+from millrace.operators.runs import collapse_runs, segment_sum
 from millrace.operators.timeline import Timeline
 from millrace.sources.inputs import read_input
 
@@ -95,3 +96,36 @@ def price_peak_rows(spark: SparkSession, input_dir: str) -> DataFrame:
         "running_volume",
         F.coalesce(at_close, "later").alias("final_volume"),
     )
+
+
+def price_double_bottoms(spark: SparkSession, input_dir: str, *, tolerance_percent: int = 1) -> DataFrame:
+    """Find W shapes: a fall, a rise, a second fall to about the same low, and a rise past the peak between.
+
+    Each steady fall or rise is first collapsed into one row. Shapes may overlap.
+    """
+    runs = collapse_runs(_price_moves(spark, input_dir).drop("before"), "move", ["tick_id"])
+
+    def leg(name: str, move: str, also: Condition = lambda row, match: F.lit(True)) -> Pattern:
+        return step(name, lambda row, match: (row.move == move) & also(row, match))
+
+    def near_first_low(row: Column, match: Match) -> Column:
+        low = match.last("fall").price
+        return F.abs(row.price - low) * 100 <= low * tolerance_percent
+
+    def measures(match: Match) -> dict[str, Column]:
+        return {
+            "first_low": match.last("fall").price,
+            "middle_peak": match.last("rebound").price,
+            "second_low": match.last("retest").price,
+            "end_price": match.last().price,
+            "end_time": match.last().event_time,
+        }
+
+    shape = (
+        leg("fall", "DOWN")
+        .then(leg("rebound", "UP"))
+        .then(leg("retest", "DOWN", near_first_low))
+        .then(leg("breakout", "UP", lambda row, match: row.price > match.last("rebound").price))
+    )
+    found = match_pattern(runs, shape, measures, skip=skip_to_next_row).rows
+    return found.selectExpr("first_row.tick_id AS first_tick_id", "symbol", "first_low", "middle_peak", "second_low", "end_price", "end_time")

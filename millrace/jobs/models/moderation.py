@@ -43,7 +43,7 @@ def telling_words(examples: DataFrame, most: int) -> list[str]:
 def _word_features(lexicon: Sequence[str]) -> Features:
     literals = list(map(sql_text, lexicon))
     found = f"array_intersect({_WORDS}, cast(array({', '.join(literals)}) AS array<string>))"
-    terms = ["ln(1 + octet_length(text))", "size(_found) > 0", *(f"array_contains(_found, {word})" for word in literals)]
+    terms = [f"array_contains(_found, {word})" for word in literals]
     return Features({"text": "string"}, terms, {"_found": found})
 
 
@@ -65,7 +65,7 @@ def content_moderation(
     *,
     block_above: float = 0.7,
     review_above: float = 0.3,
-    lexicon_size: int = 32,
+    lexicon_size: int = 64,
 ) -> DataFrame:
     """Score every document for toxicity and decide to block it, have it reviewed or let it pass."""
     run = Run(spark, input_dir, options)
@@ -84,8 +84,8 @@ def moderation_cascade(
     *,
     unsure_from: float = 0.15,
     unsure_to: float = 0.85,
-    cheap_lexicon_size: int = 12,
-    costly_lexicon_size: int = 64,
+    cheap_lexicon_size: int = 48,
+    costly_lexicon_size: int = 160,
 ) -> DataFrame:
     """Score all documents with a small model, and only those that it is unsure about with a larger one."""
     run = Run(spark, input_dir, options)

@@ -64,7 +64,8 @@ def product_recommendations(
         return interactions.where("NOT is_click"), saved_model(run, "ranking", "score", train)
 
     def retrieve() -> DataFrame:
-        return materialize(similar_products(run, candidates).where(F.col("similarity") > similar_above).drop("rank"))
+        similar = similar_products(run, candidates).selectExpr("product_id", "neighbour_id", "unrounded AS similarity")
+        return materialize(similar.where(F.col("similarity") > similar_above))
 
     (views, model), neighbours = concurrently(learn, retrieve)
     offers = lookup_join(spread(views), neighbours, ["product_id"]).drop("product_id").withColumnRenamed("neighbour_id", "product_id")

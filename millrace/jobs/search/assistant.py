@@ -120,5 +120,6 @@ def support_agent_replies(
     run = Run(spark, input_dir, options)
     _, contexts = _retrieve(run, k, embedder)
     turns = with_history(run.read("conversations"), history_length).where("role = 'user'")
-    prompts = turns.selectExpr("conv_id", "seq", "turn", "text AS question", "history").join(contexts, QUESTION)
-    return run.publish("replies", predict(prompts, responder))
+    prompts = turns.selectExpr("conv_id", "seq", "turn", "text AS question", "history")
+    grounded = prompts.join(contexts, QUESTION, "left").withColumn("documents", F.coalesce("documents", F.array()))
+    return run.publish("replies", predict(grounded, responder))

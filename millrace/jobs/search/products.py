@@ -37,14 +37,15 @@ def similar_products(run: Run, k: int, recall: float = 0.97) -> DataFrame:
     products = _searchable_products(run)
     index = _stored_index(run, "product_index", products)
     found = search(index, products.withColumnRenamed("item_id", "query_id"), k + 1, recall)
-    return without_self(found, k).selectExpr("query_id AS product_id", "rank", "item_id AS neighbour_id", "score AS similarity")
+    return without_self(found, k).withColumnsRenamed({"query_id": "product_id", "item_id": "neighbour_id"})
 
 
 def nearest_products_indexed(
     spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 10, recall: float = 0.97
 ) -> DataFrame:
     """Find each product's most similar ones through a reusable cell index. A lower `recall` visits fewer cells."""
-    return similar_products(Run(spark, input_dir, options), k, recall)
+    found = similar_products(Run(spark, input_dir, options), k, recall)
+    return found.selectExpr("product_id", "rank", "neighbour_id", "score AS similarity")
 
 
 def nearest_replacements_exact(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 5) -> DataFrame:

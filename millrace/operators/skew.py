@@ -82,7 +82,8 @@ def find_hot_keys(
     sizes = np.array([len(places) for places in cuts], np.int32)
     places = sample["place"].take(np.concatenate(cuts)).combine_chunks()
     listed = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), places)
-    table = rows.sparkSession.createDataFrame(pa.table({"_key_hash": hashes[is_hot], "_blocks": sizes + 1, "_cuts": listed}))
+    schema = sampled.selectExpr("hash AS _key_hash", "0 AS _blocks", "array(place) AS _cuts").schema.toNullable()
+    table = rows.sparkSession.createDataFrame(pa.table([hashes[is_hot], sizes + 1, listed], schema.names), schema)
     return HotKeys(tuple(keys), table, round(step / rate), int(sizes.max()) + 1)
 
 

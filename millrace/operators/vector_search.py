@@ -1,8 +1,8 @@
 """The nearest items for each query vector.
 
 Queries are rows of a `query_id` of any type and a `vector`; items have an integer `item_id` and a
-`vector` of the same dimension. Results have `query_id`, `metric`, `rank`, `item_id` and `score`, which
-is rounded to six decimals before ranking. Ties go to the lower item id.
+`vector` of the same dimension. Results have `query_id`, `metric`, `rank`, `item_id`, `unrounded` and
+`score`. Ranks follow the score, which has six decimals, and ties go to the lower item id.
 """
 
 from __future__ import annotations
@@ -96,7 +96,7 @@ def without_self(found: DataFrame, k: int) -> DataFrame:
 
 
 def _found_schema(asked: DataFrame) -> str:
-    return f"query_id {asked.schema['query_id'].dataType.simpleString()}, metric string, rank bigint, item_id bigint, score double"
+    return f"query_id {asked.schema['query_id'].dataType.simpleString()}, metric string, rank bigint, item_id bigint, score double, unrounded double"
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -109,14 +109,13 @@ def _best_in(asked: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -
     parts = []
     for metric in asked["metric"].unique().to_pylist():
         rows = asked.filter(pc.equal(asked["metric"], metric))
-        asker, rank, item, score = _best(to_matrix(rows["vector"]), items, item_ids, k, metric)
-        picked = rows.select(["query_id", "metric"]).take(asker)
-        parts.append(pa.table([*picked.columns, rank, item, score], [*picked.column_names, "rank", "item_id", "score"]))
+        asker, answers = _best(to_matrix(rows["vector"]), items, item_ids, k, metric)
+        parts.append(pa.table({name: rows[name].take(asker) for name in ("query_id", "metric")} | answers))
     return pa.concat_tables(parts).combine_chunks()
 
 
-def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, ...]:
-    """Query position, rank, item id and score of each answer."""
+def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, dict]:
+    """The position of each answer's query, and the answers by column."""
     if queries.shape[1] != items.shape[1]:
         raise ValueError(f"queries have dimension {queries.shape[1]} but items {items.shape[1]}")
     if metric == COSINE:
@@ -128,7 +127,8 @@ def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metri
     order = np.lexsort((ids[item], score if metric == L2 else -score, asker))
     rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
     kept = order[rank <= k]
-    return asker[kept], rank[rank <= k], ids[item[kept]], score[kept]
+    answers = {"rank": rank[rank <= k], "item_id": ids[item[kept]], "score": score[kept], "unrounded": exact[kept]}
+    return asker[kept], answers
 
 
 def _shortlist(queries: np.ndarray, items: np.ndarray, k: int, by_distance: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -255,8 +255,8 @@ def _calibrate(index: VectorIndex, asked: DataFrame, k: int, recall: float) -> i
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asker, _, cell, score = _best(queries, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
-            yield pa.record_batch({"asker": asker, "cell": cell, "score": score})
+            asker, answers = _best(queries, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
+            yield pa.record_batch({"asker": asker, "cell": answers["item_id"], "score": answers["score"]})
 
     found = index.members.select("vector", "cell").mapInArrow(answer, "asker bigint, cell bigint, score double")
     truth = top_n(found, ["asker"], [F.desc("score"), "cell"], k).toArrow()

@@ -96,7 +96,13 @@ class EvolvedSchema:
         return schema
 
     def project(self, image: str, lsn: str) -> dict[str, Column]:
-        return {name: history.value(image, lsn) for name, history in self.columns.items()}
+        """The final columns in order. Spark cannot tell names apart by case, so such twins get underscores."""
+        projected: dict[str, Column] = {}
+        for name, history in self.columns.items():
+            while name.lower() in map(str.lower, projected):
+                name += "_"
+            projected[name] = history.value(image, lsn)
+        return projected
 
     def _apply(self, lsn: int, change: Any) -> bool:
         """Whether the change altered the schema."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import sys
 import tempfile
 import threading
 import uuid
@@ -14,7 +15,7 @@ from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.sources.storage import Folder
@@ -100,8 +101,9 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
 
 def concurrently(*actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that the tail of one does not idle the cluster."""
+    with_job_properties = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(max_workers=8) as pool:
-        futures = [pool.submit(inheritable_thread_target(action)) for action in actions]
+        futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -111,6 +113,11 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def ship_by_value(module_name: str) -> None:
+    """Send a module's classes as code. The processes that plan Python streams do not get shipped packages."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the executors' Python workers, once per application."""
     with _shipping:

@@ -16,6 +16,7 @@ _CSV = {
     **_TIMES,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

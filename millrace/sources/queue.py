@@ -7,7 +7,6 @@ files on the executors and makes a batch visible with one commit file.
 from __future__ import annotations
 
 import json
-import sys
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -17,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -29,6 +27,7 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
+from millrace.session import ship_by_value
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.storage import Folder
 
@@ -36,8 +35,7 @@ QUEUE_FORMAT = "millrace_queue"
 
 
 def register_queue_format(spark: SparkSession) -> None:
-    # The process that plans a Python stream does not receive shipped packages, so it gets the code itself.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    ship_by_value(__name__)
     spark.dataSource.register(QueueDataSource)
 
 

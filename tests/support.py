@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -33,7 +34,7 @@ def duck(sql: str, input_dir: str | Path) -> pa.Table:
         for path in Path(input_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -65,16 +66,34 @@ def assert_rows(actual: DataFrame, expected: DataFrame | pa.Table | Iterable[tup
     assert len(found) == len(wanted), f"{len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, input_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame, job: Job, input_dir: str | Path) -> int:
+    """Compare a job's result with its SQL, and return the number of rows."""
     expected = duck(equivalent_sql(job), input_dir)
     assert result.columns == expected.column_names
     assert_rows(result, expected)
+    return len(expected)
+
+
+def in_arrival_order(rows: pa.Table, pieces: int) -> list[pa.Table]:
+    """Cut a table as it would have arrived; one without a time of arrival is shuffled."""
+    time = next((name for name in ("arrival_time", "record_time") if name in rows.column_names), None)
+    if time:
+        rows = rows.sort_by([(time, "ascending"), (rows.column_names[0], "ascending")])
+    else:
+        rows = rows.take(random.Random(0).sample(range(len(rows)), len(rows)))
+    size = math.ceil(len(rows) / pieces)
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+
+
+def table_of(name: str, rows: list[dict]) -> pa.Table:
+    """Rows in the schema of an input table; columns that they do not mention are null."""
+    return pa.Table.from_pylist(rows, pq.read_schema(Path(data_dir("sf0.001")) / f"{name}.parquet"))
 
 
 def deliver(input_dir: Path, name: str, rows: pa.Table | list[dict]) -> None:
     """Add one file to an input table. Streams take the files in the order in which they were added."""
     if isinstance(rows, list):
-        rows = pa.Table.from_pylist(rows, pq.read_schema(Path(data_dir("sf0.001")) / f"{name}.parquet"))
+        rows = table_of(name, rows)
     folder = input_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
