@@ -1,3 +1,10 @@
 """Event-time analytics over tables and streams, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The little Python that runs on executors travels with its tasks, so they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

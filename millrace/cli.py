@@ -28,7 +28,13 @@ def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
-_FROM_TEXT = {timedelta: duration, datetime: datetime.fromisoformat, date: date.fromisoformat, Decimal: Decimal, str: str}
+_FROM_TEXT = {
+    timedelta: duration,
+    datetime: datetime.fromisoformat,
+    date: date.fromisoformat,
+    Decimal: Decimal,
+    str: str,
+}
 
 
 def _convert(value: Any, wanted: Any) -> Any:

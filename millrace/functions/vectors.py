@@ -46,7 +46,9 @@ def hashed_embedding(texts: pa.Array) -> np.ndarray:
     """
     pieces = pc.split_pattern_regex(pc.ascii_lower(texts), "[^a-z0-9]+")
     words = pc.list_flatten(pieces).dictionary_encode()
-    digests = b"".join(hashlib.md5(word.encode(), usedforsecurity=False).digest() for word in words.dictionary.to_pylist())
+    digests = b"".join(
+        hashlib.md5(word.encode(), usedforsecurity=False).digest() for word in words.dictionary.to_pylist()
+    )
     octets = np.frombuffer(digests, np.uint8)
     digits = np.stack([octets >> 4, octets & 15], axis=1).reshape(-1, HASHED_DIMENSION) - 7.5
     digits[pc.equal(words.dictionary, "").to_numpy(False)] = 0

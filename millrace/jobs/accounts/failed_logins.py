@@ -86,7 +86,9 @@ def failed_login_triples(spark: SparkSession, input_dir: str, *, within: timedel
 
     `contiguity` is strict if nothing lies between them, relaxed if only other kinds of event do, else any.
     """
-    line = login_timeline(spark, input_dir).running_sum(nth_event=F.lit(1), nth_failure=is_type("LOGIN_FAIL").cast("int"))
+    line = login_timeline(spark, input_dir).running_sum(
+        nth_event=F.lit(1), nth_failure=is_type("LOGIN_FAIL").cast("int")
+    )
     failures = materialize(line.rows.where(is_type("LOGIN_FAIL")).drop("event_type"))
     stages = [Stage(name, F.lit(True)) for name in ("first", "second", "third")]
     return followed_by_any(failures, ["user_id"], LOGIN_ORDER, stages, within).selectExpr(

@@ -87,4 +87,6 @@ def credential_change_paths(spark: SparkSession, input_dir: str, *, within: time
         }
 
     matches = match_pattern(login_timeline(spark, input_dir), visit, measures, within=within).rows
-    return matches.selectExpr("login_id AS first_login_id", "last_login_id", "user_id", "path", "middle_count", "row_count")
+    return matches.selectExpr(
+        "login_id AS first_login_id", "last_login_id", "user_id", "path", "middle_count", "row_count"
+    )

@@ -36,7 +36,9 @@ def audit_sequence(records: DataFrame, text: str = "body") -> DataFrame:
     after_gap = Timeline.of(ids, [], ["id"]).previous(earlier="id").rows.where("id > earlier + 1")
 
     def findings(rows: DataFrame, kind: str, first: str, last: str, count: str) -> DataFrame:
-        return rows.selectExpr(f"'{kind}' AS finding", f"{first} AS first_id", f"{last} AS last_id", f"{count} AS record_count")
+        return rows.selectExpr(
+            f"'{kind}' AS finding", f"{first} AS first_id", f"{last} AS last_id", f"{count} AS record_count"
+        )
 
     return union_all(
         findings(ids.where("n > 1"), "duplicate", "id", "id", "n"),
@@ -56,7 +58,9 @@ def delivery_verdict(findings: DataFrame) -> dict[str, int | bool]:
     return totals.selectExpr("*", "delivered > 0 AND duplicates + gaps = 0 AS passed").first().asDict()
 
 
-def delivery_audit(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, strict: bool = False) -> DataFrame:
+def delivery_audit(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, strict: bool = False
+) -> DataFrame:
     """Check the sequence topic for duplicates and gaps and report a verdict. If `strict`, a bad one is an error."""
     run = Run(spark, input_dir, options)
     findings = run.publish("findings", audit_sequence(run.read("topic_records").where("topic = 'sequence-ids'")))
@@ -85,7 +89,13 @@ def payment_quality_checks(
         distinct.groupBy("arrival_date")
         .agg(F.sum("copies").alias("row_count"), per_rule.alias("per_rule"))
         .select("arrival_date", "row_count", F.explode("per_rule").alias("rule", "violations"))
-        .selectExpr("arrival_date", "rule", "row_count", "violations", f"violations * 100 > row_count * {tolerated_percent} AS failed")
+        .selectExpr(
+            "arrival_date",
+            "rule",
+            "row_count",
+            "violations",
+            f"violations * 100 > row_count * {tolerated_percent} AS failed",
+        )
     )
 
 
@@ -119,8 +129,17 @@ def key_skew_profile(
 
 
 def sample_matching_rows(
-    spark: SparkSession, input_dir: str, *, condition: str = "amount > 100 AND currency IN ('USD', 'EUR')", size: int = 100
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    condition: str = "amount > 100 AND currency IN ('USD', 'EUR')",
+    size: int = 100,
 ) -> DataFrame:
     """Draw a repeatable sample of the payments that satisfy a SQL `condition`, and say how many do in all."""
-    matching = read_input(spark, input_dir, "payments").where(condition).select("payment_id", "user_id", "amount", "currency").distinct()
+    matching = (
+        read_input(spark, input_dir, "payments")
+        .where(condition)
+        .select("payment_id", "user_id", "amount", "currency")
+        .distinct()
+    )
     return stable_sample(matching, "payment_id", size).withColumn("matched_count", matching.agg(F.count("*")).scalar())

@@ -9,7 +9,8 @@ from millrace.session import cached
 from millrace.streaming.run import Run, RunOptions
 
 # For example: [trace] ckpt=8 op=ReadOrders task=2/4 phase=SNAPSHOT_END t=1772428931815
-TRACE_PATTERN = r"\[trace\]\s+ckpt=(\d{1,18})\s+op=(\S+)\s+task=(\d{1,18})/(\d{1,18})\s+phase=(\S+)\s+t=(\d{1,18})(?!\d)"
+_NUMBER = r"(\d{1,18})(?!\d)"
+TRACE_PATTERN = rf"\[trace\]\s+ckpt={_NUMBER}\s+op=(\S+)\s+task={_NUMBER}/{_NUMBER}\s+phase=(\S+)\s+t={_NUMBER}"
 TRACE_FIELDS = {"ckpt": "bigint", "op": "string", "task": "bigint", "tasks": "bigint", "phase": "string", "t": "bigint"}
 
 
@@ -40,7 +41,11 @@ def phase_durations(spark: SparkSession, input_dir: str, options: RunOptions | N
         F.min("offset_ms").alias("offset_ms"), F.expr(f"double({duration})").alias("duration")
     )
     steps = tasks.groupBy("ckpt", "total_ms", "op").agg(
-        F.min("offset_ms").alias("first_offset_ms"), F.count("duration").alias("task_count"), F.avg("duration").alias("mean_ms")
+        F.min("offset_ms").alias("first_offset_ms"),
+        F.count("duration").alias("task_count"),
+        F.avg("duration").alias("mean_ms"),
     )
     operators = tasks.groupBy("op").agg(F.avg("duration").alias("op_mean_ms"))
-    return steps.join(operators, "op").select("ckpt", "op", "first_offset_ms", "total_ms", "task_count", "mean_ms", "op_mean_ms")
+    return steps.join(operators, "op").select(
+        "ckpt", "op", "first_offset_ms", "total_ms", "task_count", "mean_ms", "op_mean_ms"
+    )

@@ -59,7 +59,10 @@ def source_progress_report(
     progress = materialize(
         per_partition.agg(F.max("arrival_time").alias("last_arrival"), (F.max("event_time") - delay).alias("watermark"))
     )
-    is_idle = F.isnull("watermark") | (F.col("last_arrival") + idle_after < progress.agg(F.max("last_arrival")).scalar())
+    is_idle = (
+        F.isnull("watermark")
+        | (F.col("last_arrival") + idle_after < progress.agg(F.max("last_arrival")).scalar())
+    )
     combined = progress.where(~is_idle).agg(F.min("watermark")).scalar()
     is_ahead = F.col("watermark") > F.col("combined_watermark") + max_drift
     state = F.when(is_idle, "idle").when(is_ahead, "ahead").otherwise("aligned")

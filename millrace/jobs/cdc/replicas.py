@@ -50,7 +50,8 @@ def warehouse_routes(as_of: date) -> tuple[Route, ...]:
             derived={
                 "amount_dollars": "try_cast(amount * 0.01 AS decimal(18,2))",
                 "order_date": _CREATED_ON,
-                "order_size": "CASE WHEN amount > 100000 THEN 'large' WHEN amount > 10000 THEN 'medium' ELSE 'small' END",
+                "order_size": """CASE WHEN amount > 100000 THEN 'large'
+                    WHEN amount > 10000 THEN 'medium' ELSE 'small' END""",
             },
         ),
         Route(r"public\.order_items", "fact_order_items"),
@@ -100,7 +101,9 @@ def cdc_replicate_tables(
             name: F.col(name) if name in route.columns else json_field("_parsed", name, data_type)
             for name, data_type in {**ORDER_FIELDS, **CUSTOMER_FIELDS, **CREATED_AT}.items()
         }
-        return with_json_object(tables[route.sink].read(), IMAGE, "_parsed").select(*_identity(route.sink), *named(fields))
+        return with_json_object(tables[route.sink].read(), IMAGE, "_parsed").select(
+            *_identity(route.sink), *named(fields)
+        )
 
     return union_all(*map(overview, routes)).withColumn("created_at", from_epoch_millis("created_at"))
 

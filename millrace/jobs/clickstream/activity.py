@@ -41,7 +41,9 @@ def inactivity_alerts(
         fragments = session_fragments(release.rows, "event_time", ["user_id"], timeout)
         spells = merge_sessions(release.resume(pending, fragments), ["user_id"])
         ended = spells.where(release.covers("session_end")).select(
-            "user_id", (F.col("session_end") - timeout).alias("last_event_time"), F.col("session_end").alias("alert_time")
+            "user_id",
+            (F.col("session_end") - timeout).alias("last_event_time"),
+            F.col("session_end").alias("alert_time"),
         )
         alerts.append(ended, release.version)
         release.carry(pending, spells.where(release.is_pending("session_end")))
@@ -98,5 +100,7 @@ def wall_clock_windows(
     run = Run(spark, input_dir, options)
     stamped = run.stream("user_actions").select("event_type", F.current_timestamp().alias("processed_at"))
     # The watermark frees past windows; its margin forgives a clock that is set back.
-    counts = tumble(stamped.withWatermark("processed_at", "1 hour"), "processed_at", size, ["event_type"], event_count=F.count("*"))
+    counts = tumble(
+        stamped.withWatermark("processed_at", "1 hour"), "processed_at", size, ["event_type"], event_count=F.count("*")
+    )
     return run.maintain("event_counts", counts, ["event_type", "window_start"])

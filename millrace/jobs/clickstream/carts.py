@@ -37,13 +37,17 @@ def cart_abandonment(
         carts = followed_by(Timeline.of(events, ["user_id"], ACTION_ORDER, distinct=True), stages, ["event_id"]).rows
         unanswered = F.isnull("checkout")
         outputs = {
-            abandoned: lambda rows: rows.where(unanswered & release.covers(deadline)).select(*addition, deadline.alias("timeout_time")),
+            abandoned: lambda rows: rows.where(unanswered & release.covers(deadline)).select(
+                *addition, deadline.alias("timeout_time")
+            ),
             completed: lambda rows: rows.where(~unanswered).select(*addition, "checkout"),
         }
         fan_out(carts, release.version, outputs)
         release.carry(open_carts, carts.where(unanswered & release.is_pending(deadline)).select(events.columns))
 
-    actions = run.stream("user_actions").where(not_null("user_id") & F.col("event_type").isin("add_to_cart", "checkout"))
+    actions = run.stream("user_actions").where(
+        not_null("user_id") & F.col("event_type").isin("add_to_cart", "checkout")
+    )
     in_event_order(run, actions.select("user_id", *ACTION_ORDER, "event_type", "product_id"), settle)
     return abandoned.read()
 
@@ -57,7 +61,9 @@ def browse_cart_idle(
                  WHEN event_type = 'idle' AND idle_seconds > {idle_above_seconds} THEN 'idle' ELSE 'other' END"""
     )
     actions = read_input(spark, input_dir, "user_actions").where(not_null("session_id", "event_time"))
-    line = Timeline.of(actions.select("session_id", *ACTION_ORDER, role.alias("role")), ["session_id"], ACTION_ORDER, distinct=True)
+    line = Timeline.of(
+        actions.select("session_id", *ACTION_ORDER, role.alias("role")), ["session_id"], ACTION_ORDER, distinct=True
+    )
 
     # A view counts if its run leads to a cart row and on to an idle row, all in time.
     ahead = line.following(next=F.struct("role", "event_time")).next_known(
@@ -81,4 +87,6 @@ def browse_cart_idle(
         "count_if(role = 'idle') AS idle_count",
     ]
     matches = behind.rows.where(matched).groupBy("session_id", "opening.event_id").agg(*map(F.expr, measures))
-    return matches.select("cart_event_id", "session_id", "browse_start", "cart_time", "last_idle_time", "view_count", "idle_count")
+    return matches.select(
+        "cart_event_id", "session_id", "browse_start", "cart_time", "last_idle_time", "view_count", "idle_count"
+    )

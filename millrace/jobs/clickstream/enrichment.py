@@ -62,7 +62,11 @@ def action_attributes(spark: SparkSession, input_dir: str) -> DataFrame:
 def tag_counts(spark: SparkSession, input_dir: str, *, expand: RowExpander | None = None) -> DataFrame:
     """Count the uses and users of each tag. `expand` may turn an action's tag list into other tags first."""
     actions = read_input(spark, input_dir, "user_actions").select("user_id", "tags")
-    uses = actions.withColumn("tag", F.explode("tags")) if expand is None else expand_rows(actions, ["tags"], expand, "tag string")
+    uses = (
+        actions.withColumn("tag", F.explode("tags"))
+        if expand is None
+        else expand_rows(actions, ["tags"], expand, "tag string")
+    )
     return uses.where(not_null("tag")).groupBy("tag").agg(
         F.count("*").alias("use_count"), F.count_distinct("user_id").alias("user_count")
     )
@@ -77,7 +81,11 @@ def user_timeline_export(spark: SparkSession, input_dir: str, options: RunOption
         .select(F.lit(stream).alias("stream"), F.col(id_column).alias("source_id"), "user_id", "event_time", *details)
         for stream, (table, id_column, details) in TIMELINE_STREAMS.items()
     ]
-    line = Timeline.of(union_all(*entries), ["user_id"], ["event_time", "stream", "source_id"], distinct=True).number("seq")
+    line = Timeline.of(
+        union_all(*entries), ["user_id"], ["event_time", "stream", "source_id"], distinct=True
+    ).number("seq")
     timeline = line.rows.select("stream", "source_id", "user_id", "seq", "event_time", "event_type", "amount")
     # Ranges keep a user's rows together, yet let a very active user run on over consecutive files.
-    return run.publish("timelines", timeline.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq"))
+    return run.publish(
+        "timelines", timeline.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq")
+    )

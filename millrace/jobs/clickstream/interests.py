@@ -23,7 +23,11 @@ def user_category_counts(spark: SparkSession, input_dir: str, options: RunOption
     The product history is read when the job starts.
     """
     run = Run(spark, input_dir, options)
-    actions = run.stream("user_actions").where(not_null("user_id", "product_id")).select("user_id", "product_id", "event_time")
+    actions = (
+        run.stream("user_actions")
+        .where(not_null("user_id", "product_id"))
+        .select("user_id", "product_id", "event_time")
+    )
     categorised = as_of_join(actions, run.read("product_versions"), ["product_id"], ["category"], how="inner")
     counters = categorised.groupBy("user_id", "category").agg(F.count("*").alias("action_count"))
     return run.maintain("category_counts", counters, ["user_id", "category"])

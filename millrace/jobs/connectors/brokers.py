@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.ranking import latest_per_key
 from millrace.sources.inputs import read_input
-from millrace.sources.queue import QUEUE_FORMAT, read_committed, register_queue_format
+from millrace.sources.queue import QUEUE_FORMAT, QueueDataSource, read_committed
 from millrace.sources.topics import Subscription, keyed_messages
 from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import Run, RunOptions
@@ -75,7 +75,7 @@ def sequential_id_feed(
 def drain_queue(spark: SparkSession, queue_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Copy a queue through the Python source and committing sink, and total what is committed per split."""
     run = Run(spark, options=options)
-    register_queue_format(spark)
+    spark.dataSource.register(QueueDataSource)
     records = spark.readStream.format(QUEUE_FORMAT).load(queue_dir)
     run.drain(records.writeStream.format(QUEUE_FORMAT).option("path", run.path("records")))
     size = F.expr("bigint(coalesce(octet_length(body), 0)) + coalesce(octet_length(body_bytes), 0)")
@@ -91,9 +91,15 @@ def upsert_topic_publish(spark: SparkSession, input_dir: str, options: RunOption
     """Publish every profile change as a keyed message, and return what remains once the topic is compacted."""
     run = Run(spark, input_dir, options)
     messages = keyed_messages(
-        run.read("profile_versions"), "user_id", PUBLISHED_PROFILE_FIELDS, ["update_time", "version_id"], F.col("is_deleted")
+        run.read("profile_versions"),
+        "user_id",
+        PUBLISHED_PROFILE_FIELDS,
+        ["update_time", "version_id"],
+        F.col("is_deleted"),
+    )
+    topic = run.publish(
+        "messages", messages.repartitionByRange("key", "sequence").sortWithinPartitions("key", "sequence")
     )
-    topic = run.publish("messages", messages.repartitionByRange("key", "sequence").sortWithinPartitions("key", "sequence"))
     profile = F.from_json("value", ", ".join(f"{name} string" for name in PUBLISHED_PROFILE_FIELDS))
     compacted = latest_per_key(topic, ["key"], ["sequence"]).withColumn("profile", profile)
     return compacted.selectExpr("key AS msg_key", "value IS NULL AS is_tombstone", "value AS msg_value", "profile.*")

@@ -57,14 +57,22 @@ def hourly_partition_commit(
         if (marked := committed.before(batch_id)) is not None:
             due = due.exceptAll(marked)
         committed.append(due, batch_id)
-        names = {f"event_date={row.event_date}/event_hour={row.event_hour}": row for row in committed.written(batch_id).collect()}
+        names = {
+            f"event_date={row.event_date}/event_hour={row.event_hour}": row for row in committed.written(
+                batch_id
+            ).collect()
+        }
         concurrently(*[partial(folders.touch, f"{name}/_SUCCESS") for name in names])
         catalog.add_partitions("actions", {f"{folders.path}/{name}": row.asDict() for name, row in names.items()})
 
     actions = run.stream("user_actions")
-    hourly = actions.where(not_null("event_time")).withColumns({"event_date": date_text("event_time"), "event_hour": hour_text("event_time")})
+    hourly = actions.where(not_null("event_time")).withColumns(
+        {"event_date": date_text("event_time"), "event_hour": hour_text("event_time")}
+    )
     balanced = hourly.hint("rebalance", *HOUR_PARTITION)
-    writer = balanced.writeStream.partitionBy(*HOUR_PARTITION).options(compression="zstd", maxRecordsPerFile=rows_per_file)
+    writer = balanced.writeStream.partitionBy(*HOUR_PARTITION).options(
+        compression="zstd", maxRecordsPerFile=rows_per_file
+    )
     untimed = actions.where(F.isnull("event_time")).writeStream.option("path", run.path("untimed_actions"))
     with run.upstream(folders=writer.option("path", folders.path), untimed=untimed):
         written = stream_files(spark, folders.path, schema)
@@ -75,7 +83,9 @@ def hourly_partition_commit(
     return totals.join(committed.read().withColumn("committed", F.lit(True)), HOUR_PARTITION, "left").fillna(False)
 
 
-def consume_partitions(spark: SparkSession, table_dir: str, first_date: date, options: RunOptions | None = None) -> DataFrame:
+def consume_partitions(
+    spark: SparkSession, table_dir: str, first_date: date, options: RunOptions | None = None
+) -> DataFrame:
     """Stream a table of actions partitioned by `event_date` from `first_date` on, and keep totals per date.
 
     Partitions that appear later, also while the job is stopped, are picked up exactly once.
@@ -98,7 +108,11 @@ def compact_actions(folder: PartitionedFolder, min_files: int = 5, target_bytes:
 
 
 def file_format_conversion(
-    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, formats: Sequence[str] = ("orc", "json", "csv")
+    spark: SparkSession,
+    input_dir: str,
+    options: RunOptions | None = None,
+    *,
+    formats: Sequence[str] = ("orc", "json", "csv"),
 ) -> DataFrame:
     """Export profiles as Parquet, convert that to each of `formats`, and read all the copies back."""
     run = Run(spark, input_dir, options)
@@ -112,5 +126,8 @@ def file_format_conversion(
         return read_files(spark, f"{export}/{file_format}", file_format, profiles.schema)
 
     parquet = copy(profiles, "parquet")
-    copies = {"parquet": parquet, **dict(zip(formats, concurrently(*[partial(copy, parquet, name) for name in formats])))}
+    copies = {
+        "parquet": parquet,
+        **dict(zip(formats, concurrently(*[partial(copy, parquet, name) for name in formats]))),
+    }
     return union_all(*[rows.select(F.lit(name).alias("file_format"), "*") for name, rows in copies.items()])

@@ -51,13 +51,19 @@ def decode_json_events(records: DataFrame, strict: bool = False) -> DataFrame:
     """
     millis = json_field("parsed", "event_time", "bigint")
     event_time = F.coalesce(
-        from_epoch_millis(F.when(millis > 0, millis)), parse_iso_utc(json_field("parsed", "event_time", "string")), "record_time"
+        from_epoch_millis(F.when(millis > 0, millis)),
+        parse_iso_utc(json_field("parsed", "event_time", "string")),
+        "record_time",
     )
     fields = with_json_object(records, "body", "parsed").select(
         "record_id", "body", "parsed", *json_fields("parsed", JSON_EVENT), event_time.alias("event_time")
     )
     is_valid = not_null("event_id", "user_id") & F.col("amount").between(0, LARGEST_AMOUNT) & (F.trim("category") != "")
-    unparsed = F.raise_error(F.format_string("record %d is not a JSON object", "record_id")) if strict else "parse_error"
+    unparsed = (
+        F.raise_error(F.format_string("record %d is not a JSON object", "record_id"))
+        if strict
+        else "parse_error"
+    )
     outcome = F.when(F.isnull("parsed"), unparsed).when(is_valid, "ok").otherwise("validation_failed")
     return fields.withColumns({"outcome": outcome, "amount": F.col("amount").try_cast("decimal(10,2)")}).drop("parsed")
 
@@ -89,8 +95,12 @@ def binary_event_conversion(spark: SparkSession, input_dir: str, options: RunOpt
         "events-proto": from_protobuf("body_bytes", PROTOBUF_EVENT),
     }
     records = run.read("topic_records")
-    decoded = union_all(*[records.where(F.col("topic") == topic).withColumn("event", event) for topic, event in decoders.items()])
-    events = run.publish("events", decoded.selectExpr("record_id", "topic", "event", "if(event IS NULL, body_bytes, NULL) AS body_bytes"))
+    decoded = union_all(
+        *[records.where(F.col("topic") == topic).withColumn("event", event) for topic, event in decoders.items()]
+    )
+    events = run.publish(
+        "events", decoded.selectExpr("record_id", "topic", "event", "if(event IS NULL, body_bytes, NULL) AS body_bytes")
+    )
     converted = events.where("topic = 'events-avro' AND event IS NOT NULL").select(
         "record_id", to_protobuf("event", PROTOBUF_EVENT).alias("body_bytes")
     )

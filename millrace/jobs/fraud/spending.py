@@ -89,10 +89,14 @@ def rapid_spending_alerts(
         line = Timeline.of(release.resume(sprees, release.rows), ["user_id"], PAYMENT_ORDER, distinct=True)
         after_pause = F.col("event_time") > F.col("previous_time") + gap
         summed = segment_sum(line.previous(previous_time="event_time"), after_pause, running_total="amount")
-        totals = summed.rows.select("payment_id", "user_id", "event_time", money("running_total").alias("running_total"))
+        totals = summed.rows.select(
+            "payment_id", "user_id", "event_time", money("running_total").alias("running_total")
+        )
         alerts.append(totals.where(release.covers("event_time") & (F.col("running_total") > limit)), release.version)
         recent = totals.where(release.is_pending(F.col("event_time") + gap))
-        release.carry(sprees, latest_per_key(recent, ["user_id"], PAYMENT_ORDER).withColumnRenamed("running_total", "amount"))
+        release.carry(
+            sprees, latest_per_key(recent, ["user_id"], PAYMENT_ORDER).withColumnRenamed("running_total", "amount")
+        )
 
     in_event_order(run, user_spending(run.stream("payments")), detect)
     return alerts.read()

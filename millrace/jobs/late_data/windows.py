@@ -30,7 +30,7 @@ def user_order_windows(
     """Keep each user's order count per window. A late order corrects its row; one too late is archived."""
     run = Run(spark, input_dir, options)
     arrivals = ArrivalLog(run, "order_id")
-    counts, archive = run.output("order_counts", ["user_id", "window_start", "window_end"]), run.output("late_archive")
+    counts, archive = run.output("order_counts", ["window_start", "window_end", "user_id"]), run.output("late_archive")
     too_late = F.col("timeliness") == TOO_LATE
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -45,7 +45,7 @@ def user_order_windows(
 
     timed_orders = run.stream("order_stream").where(not_null("event_time"))
     run.consume(timed_orders.select("order_id", "user_id", "amount", "event_time", "arrival_time"), update)
-    return counts.read()
+    return counts.read().select("user_id", "window_start", "window_end", "order_count")
 
 
 def late_window_firings(
@@ -65,7 +65,10 @@ def late_window_firings(
     run = Run(spark, input_dir, options)
     arrivals = ArrivalLog(run, "payment_id")
     window = ["user_id", "window_start"]
-    firings, latest = run.output("firings", [*window, "firing"]), run.output("latest_results", window)
+    firings, latest = (
+        run.output("firings", [*window, "firing"]),
+        run.output("latest_results", ["window_start", "user_id"]),
+    )
     dropped, drop_counts = run.output("dropped"), run.output("dropped_per_minute", ["window_start", "window_end"])
     too_late = F.col("timeliness") == TOO_LATE
 
@@ -87,7 +90,9 @@ def late_window_firings(
             total_amount=F.col("amount"),
         )
         firing = F.expr("late_count + int(payment_count > late_count)").alias("firing")
-        results = so_far.select(*window, firing, "late_payment_id", "payment_count", money("total_amount").alias("total_amount"))
+        results = so_far.select(
+            *window, firing, "late_payment_id", "payment_count", money("total_amount").alias("total_amount")
+        )
         firings.upsert(results, batch_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -97,7 +102,9 @@ def late_window_firings(
             concurrently(
                 lambda: fire(payments.where(~too_late), batch_id),
                 lambda: dropped.append(lost, batch_id),
-                lambda: add_into(drop_counts, tumble(lost, "arrival_time", MINUTE, dropped_count=F.count("*")), batch_id),
+                lambda: add_into(
+                    drop_counts, tumble(lost, "arrival_time", MINUTE, dropped_count=F.count("*")), batch_id
+                ),
             )
 
     timed_payments = run.stream("payments").where(not_null("event_time"))

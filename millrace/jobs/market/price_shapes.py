@@ -128,4 +128,12 @@ def price_double_bottoms(spark: SparkSession, input_dir: str, *, tolerance_perce
         .then(leg("breakout", "UP", lambda row, match: row.price > match.last("rebound").price))
     )
     found = match_pattern(runs, shape, measures, skip=skip_to_next_row).rows
-    return found.selectExpr("first_row.tick_id AS first_tick_id", "symbol", "first_low", "middle_peak", "second_low", "end_price", "end_time")
+    return found.selectExpr(
+        "first_row.tick_id AS first_tick_id",
+        "symbol",
+        "first_low",
+        "middle_peak",
+        "second_low",
+        "end_price",
+        "end_time",
+    )

@@ -55,4 +55,6 @@ def cold_start_features(spark: SparkSession, input_dir: str, *, cutoff: datetime
     medians = {row.feature: row.median for row in middles.collect()}
     filled = {name: F.coalesce(F.col(name).cast("double"), F.lit(medians.get(name))) for name in names}
     active = actions.where(~is_history).select("user_id").distinct()
-    return active.join(history, "user_id", "left").select("user_id", F.isnull("views").alias("cold_start"), *named(filled))
+    return active.join(history, "user_id", "left").select(
+        "user_id", F.isnull("views").alias("cold_start"), *named(filled)
+    )

@@ -60,7 +60,9 @@ def fraud_model_alerts(
         alerts.upsert(scores.written(batch_id).where("is_alert"), batch_id)
 
     is_alert = (F.col("fraud_score") > alert_above).alias("is_alert")
-    run.consume(model.score(run.stream("payments")).select("payment_id", "user_id", "amount", "fraud_score", is_alert), store)
+    run.consume(
+        model.score(run.stream("payments")).select("payment_id", "user_id", "amount", "fraud_score", is_alert), store
+    )
     return scores.read()
 
 
@@ -70,7 +72,9 @@ def fraud_model_ab_split(
     """Score half of the users by amount alone (arm a) and the others also by hour and location (arm b)."""
     run = Run(spark, input_dir, options)
     arms = {"a": AMOUNT, "b": AMOUNT + CONTEXT}
-    models = concurrently(*[partial(_fraud_model, run, f"fraud_{arm}", features, train_before) for arm, features in arms.items()])
+    models = concurrently(
+        *[partial(_fraud_model, run, f"fraud_{arm}", features, train_before) for arm, features in arms.items()]
+    )
     payments = run.read("payments").select(SCORED_COLUMNS).distinct()
     for arm, model in zip(arms, models):
         payments = model.score(payments).withColumnRenamed("fraud_score", f"score_{arm}")

@@ -23,7 +23,9 @@ def _labelled_documents(run: Run) -> DataFrame:
     """All documents, with `toxic` where it is known and whether they are `held_out`."""
     labels = run.read("labels").where("toxic IN (0, 1)").select("doc_id", "toxic")
     documents = spread(run.read("documents").select("doc_id", "text")).join(labels, "doc_id", "left")
-    return documents.withColumn("held_out", F.expr(f"toxic IS NOT NULL AND pmod(xxhash64(doc_id), {_HELD_OUT_ONE_IN}) = 0"))
+    return documents.withColumn(
+        "held_out", F.expr(f"toxic IS NOT NULL AND pmod(xxhash64(doc_id), {_HELD_OUT_ONE_IN}) = 0")
+    )
 
 
 def telling_words(examples: DataFrame, most: int) -> list[str]:
@@ -53,7 +55,9 @@ def _toxicity_models(run: Run, documents: DataFrame, **lexicon_sizes: int) -> li
         lexicon = cache(partial(telling_words, examples, max(lexicon_sizes.values())))
 
         def train(output: str) -> Classifier:
-            return Classifier.train(examples, "toxic = 1", _word_features(lexicon()[: lexicon_sizes[output]]), output, 0.01)
+            return Classifier.train(
+                examples, "toxic = 1", _word_features(lexicon()[: lexicon_sizes[output]]), output, 0.01
+            )
 
         return [saved_model(run, output, output, train) for output in lexicon_sizes]
 
@@ -93,7 +97,11 @@ def moderation_cascade(
     cheap, costly = _toxicity_models(run, documents, cheap_score=cheap_lexicon_size, costly_score=costly_lexicon_size)
     is_unsure = F.col("cheap_score").between(unsure_from, unsure_to)
     first_pass = cheap.score(documents).select(
-        "doc_id", "held_out", "cheap_score", is_unsure.alias("escalated"), F.when(is_unsure, F.col("text")).alias("text")
+        "doc_id",
+        "held_out",
+        "cheap_score",
+        is_unsure.alias("escalated"),
+        F.when(is_unsure, F.col("text")).alias("text"),
     )
     triaged = run.publish("first_pass", first_pass)
     settled = triaged.where("NOT escalated").withColumn("final_score", F.col("cheap_score"))

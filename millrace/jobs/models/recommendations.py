@@ -59,7 +59,9 @@ def product_recommendations(
         interactions = materialize(_interactions(run.read("user_actions")))
 
         def train(output: str) -> Classifier:
-            return Classifier.train(with_product_features(interactions), "is_click", PRODUCT_FEATURES + USER_FEATURES, output)
+            return Classifier.train(
+                with_product_features(interactions), "is_click", PRODUCT_FEATURES + USER_FEATURES, output
+            )
 
         return interactions.where("NOT is_click"), saved_model(run, "ranking", "score", train)
 
@@ -68,12 +70,18 @@ def product_recommendations(
         return materialize(similar.where(F.col("similarity") > similar_above))
 
     (views, model), neighbours = concurrently(learn, retrieve)
-    offers = lookup_join(spread(views), neighbours, ["product_id"]).drop("product_id").withColumnRenamed("neighbour_id", "product_id")
+    offers = (
+        lookup_join(spread(views), neighbours, ["product_id"])
+        .drop("product_id")
+        .withColumnRenamed("neighbour_id", "product_id")
+    )
     scored = model.score(with_product_features(offers)).selectExpr(
         "event_id", "user_id", "product_id AS recommended_id", "similarity", "score"
     )
     best = top_n(scored, ["event_id"], [F.desc("score"), "recommended_id"], shown)
-    return run.publish("recommendations", best.select("event_id", "rank", "user_id", "recommended_id", "similarity", "score"))
+    return run.publish(
+        "recommendations", best.select("event_id", "rank", "user_id", "recommended_id", "similarity", "score")
+    )
 
 
 def _interactions(actions: DataFrame) -> DataFrame:

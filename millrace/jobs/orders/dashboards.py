@@ -43,7 +43,9 @@ def top_products_dashboard(
         sales.upsert(updates, batch_id)
         current = sales.read(batch_id)
         if batch_id:
-            current = current.join(sales.written(batch_id).select("window_start").distinct(), "window_start", "left_semi")
+            current = current.join(
+                sales.written(batch_id).select("window_start").distinct(), "window_start", "left_semi"
+            )
         overall = current.groupBy("window_start").agg(
             F.sum("order_count").alias("window_orders"), total("gmv").alias("window_gmv")
         )
@@ -52,7 +54,9 @@ def top_products_dashboard(
         dashboard.upsert(ranking.join(overall, "window_start"), batch_id)
 
     orders = _stream_once(run, "order_stream", "order_id", "product_id", "amount")
-    per_product = tumble(orders, EVENT_CLOCK, size, ["product_id"], order_count=F.count("*"), gmv=total_or_zero("amount"))
+    per_product = tumble(
+        orders, EVENT_CLOCK, size, ["product_id"], order_count=F.count("*"), gmv=total_or_zero("amount")
+    )
     run.consume(per_product, rank_changed_windows, mode="update")
     return dashboard.read()
 
@@ -80,7 +84,9 @@ def cumulative_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     minutes = tumble(orders, "event_time", MINUTE, order_count=F.count("*"), revenue=F.sum("amount"))
     sums = {"order_count": F.col("order_count"), "revenue": F.col("revenue")}
     reports = [
-        cumulate(minutes, "window_start", step, length, offset=offset, **sums).select(F.lit(period).alias("period"), "*")
+        cumulate(minutes, "window_start", step, length, offset=offset, **sums).select(
+            F.lit(period).alias("period"), "*"
+        )
         for period, (step, length, offset) in PERIODS.items()
     ]
     return union_all(*reports).withColumn("revenue", money_or_zero("revenue"))

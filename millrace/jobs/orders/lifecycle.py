@@ -56,7 +56,8 @@ def apply_commands(commands: DataFrame, states: DataFrame | None = None) -> Data
         .running_min(placing=F.expr("if(type = 'place', command, NULL)"))
         .running_min(closing=F.expr("if(type <> 'place' AND placing IS NOT NULL, command, NULL)"))
     )
-    status = "CASE coalesce(closing.type, placing.type) WHEN 'place' THEN 'PLACED' WHEN 'pay' THEN 'PAID' WHEN 'cancel' THEN 'CANCELLED' END"
+    status = """CASE coalesce(closing.type, placing.type)
+        WHEN 'place' THEN 'PLACED' WHEN 'pay' THEN 'PAID' WHEN 'cancel' THEN 'CANCELLED' END"""
     return line.rows.where(not_null("record_time")).selectExpr(
         "record_id",
         "order_id",

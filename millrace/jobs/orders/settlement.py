@@ -32,7 +32,9 @@ def payments_within_hour(
     prompt = run.output("prompt_payments")
 
     def join(release: Release) -> None:
-        orders = release.rows.where("payment_id IS NULL").selectExpr("order_id", "order_amount", "event_time AS order_time")
+        orders = release.rows.where("payment_id IS NULL").selectExpr(
+            "order_id", "order_amount", "event_time AS order_time"
+        )
         payments = release.rows.where(not_null("payment_id") & release.covers("event_time")).selectExpr(
             "payment_id", "order_id", "status", "event_time AS payment_time"
         )
@@ -91,13 +93,18 @@ def order_payment_window_join(spark: SparkSession, input_dir: str, *, size: time
         rows = read_input(spark, input_dir, table).select(id_column, "user_id", "event_time", "amount").distinct()
         return tumble(rows, "event_time", size, ["user_id"], **{name: total("amount")})
 
-    ordered, paid = totals("order_stream", "order_id", "total_orders"), totals("payments", "payment_id", "total_payments")
+    ordered, paid = (
+        totals("order_stream", "order_id", "total_orders"),
+        totals("payments", "payment_id", "total_payments"),
+    )
     return ordered.join(paid, ["user_id", "window_start", "window_end"])
 
 
 def order_payment_changelog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how the list of orders with their payments changes: unpaid at first, then corrected on payment."""
-    orders = read_input(spark, input_dir, "order_stream").selectExpr("order_id", "amount AS order_amount", "arrival_time")
+    orders = read_input(spark, input_dir, "order_stream").selectExpr(
+        "order_id", "amount AS order_amount", "arrival_time"
+    )
     payments = read_input(spark, input_dir, "payments").select("order_id", "payment_id", "status", "arrival_time")
     changes = left_join_changelog(orders.distinct(), payments.distinct(), ["order_id"], "arrival_time")
     return changes.select("order_id", "payment_id", "row_kind", "order_amount", "status", "change_time")

@@ -17,7 +17,6 @@ from pyspark.sql.streaming.stateful_processor import (
 
 from millrace.functions.columns import not_null
 from millrace.functions.times import DAY, HOUR, MILLISECOND, from_epoch_millis
-from millrace.session import ship_by_value
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
 
 
@@ -42,7 +41,9 @@ class SilenceDetector(StatefulProcessor):
         self._quiet_since.update((since,))
         self._handle.registerTimer(since + self._silence_ms)
 
-    def handleExpiredTimer(self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo) -> Iterator[Row]:
+    def handleExpiredTimer(
+        self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
+    ) -> Iterator[Row]:
         self._quiet_since.clear()
         yield Row(merchant_id=key[0], silent_since=expiredTimerInfo.getExpiryTimeInMs() - self._silence_ms)
 
@@ -57,7 +58,6 @@ def merchant_silence_alerts(
     """
     options = options or RunOptions()
     run = Run(spark, input_dir, options if options.max_delay is not None else replace(options, max_delay=2 * DAY))
-    ship_by_value(__name__)
     alerts = run.output("alerts")
     silences = (
         run.watermarked(run.stream("payments").where(not_null("merchant_id", "event_time")))
@@ -65,7 +65,9 @@ def merchant_silence_alerts(
         .count()
         .select("merchant_id", F.unix_millis("window.end").alias("hour_end"))
         .groupBy("merchant_id")
-        .transformWithState(SilenceDetector(silent_hours * HOUR), "merchant_id bigint, silent_since bigint", "append", "EventTime")
+        .transformWithState(
+            SilenceDetector(silent_hours * HOUR), "merchant_id bigint, silent_since bigint", "append", "EventTime"
+        )
         .withColumn("silent_since", from_epoch_millis("silent_since"))
     )
     run.consume(silences.withColumn("alert_time", F.col("silent_since") + silent_hours * HOUR), alerts.append)

@@ -58,5 +58,7 @@ def early_window_firings(
     """Show each merchant's window totals as a dashboard would have seen them: partial results, then the final one."""
     payments = read_input(spark, input_dir, "payments").where(not_null("merchant_id"))
     distinct = payments.select("payment_id", "merchant_id", "event_time", "amount").distinct()
-    firings = early_firings(distinct, "event_time", size, every, ["merchant_id"], payment_count=F.lit(1), total_amount=F.col("amount"))
+    firings = early_firings(
+        distinct, "event_time", size, every, ["merchant_id"], payment_count=F.lit(1), total_amount=F.col("amount")
+    )
     return firings.withColumn("total_amount", money_or_zero("total_amount"))

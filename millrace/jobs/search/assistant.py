@@ -31,13 +31,19 @@ def with_history(turns: DataFrame, length: int) -> DataFrame:
     return line.number("seq").nearby(length, 0, earlier_lines).rows
 
 
-def conversation_memory(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, length: int = 10) -> DataFrame:
+def conversation_memory(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, length: int = 10
+) -> DataFrame:
     """Keep every turn of a conversation together with the turns before it. Turns may arrive in any order."""
     run = Run(spark, input_dir, options)
     memory = run.output("memory", ["conv_id", "seq"])
 
     def remember(turns: DataFrame, batch_id: int) -> None:
-        rows = with_history(turns, length) if memory.before(batch_id) is None else _extend(memory, turns, batch_id, length)
+        rows = (
+            with_history(turns, length)
+            if memory.before(batch_id) is None
+            else _extend(memory, turns, batch_id, length)
+        )
         memory.upsert(rows.select("conv_id", "seq", *TURN_ORDER, "history"), batch_id)
 
     run.consume(run.stream("conversations").where(not_null(*TURN_ORDER)), remember)
@@ -62,12 +68,18 @@ def _extend(memory: Table, turns: DataFrame, batch_id: int, length: int) -> Data
 def _retrieve(run: Run, k: int, embedder: BatchModel) -> tuple[DataFrame, DataFrame]:
     """Store and return each question's ranked matches, and each question with its `documents` in that order."""
     asked = run.read("conversations").where("role = 'user' AND text IS NOT NULL")
-    questions = asked.selectExpr("conv_id", "turn", "text AS question").distinct().withColumn("query_id", F.sha2("question", 256))
+    questions = (
+        asked.selectExpr("conv_id", "turn", "text AS question")
+        .distinct()
+        .withColumn("query_id", F.sha2("question", 256))
+    )
     texts = questions.selectExpr("query_id", "question AS text").distinct()
     documents = run.read("documents").select("doc_id", "text")
     items = predict(spread(documents).withColumnRenamed("doc_id", "item_id"), embedder).where(not_null("vector"))
     found = nearest(predict(texts, embedder).where(not_null("vector")), items, k)
-    ranked = lookup_join(questions, found, ["query_id"]).selectExpr(*QUESTION, "rank", "item_id AS doc_id", "score AS similarity")
+    ranked = lookup_join(questions, found, ["query_id"]).selectExpr(
+        *QUESTION, "rank", "item_id AS doc_id", "score AS similarity"
+    )
     matches = run.publish("matches", ranked)
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
     contexts = lookup_join(matches, documents, ["doc_id"]).groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
@@ -75,7 +87,12 @@ def _retrieve(run: Run, k: int, embedder: BatchModel) -> tuple[DataFrame, DataFr
 
 
 def retrieve_context(
-    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 5, embedder: BatchModel = HASHED_EMBEDDER
+    spark: SparkSession,
+    input_dir: str,
+    options: RunOptions | None = None,
+    *,
+    k: int = 5,
+    embedder: BatchModel = HASHED_EMBEDDER,
 ) -> DataFrame:
     """Find exactly the documents most like each user question, and store their texts as its context."""
     matches, _ = _retrieve(Run(spark, input_dir, options), k, embedder)

@@ -10,8 +10,9 @@ from millrace.functions.vectors import vector_problem
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
 from millrace.operators.skew import lookup_join
 from millrace.operators.vector_index import VectorIndex
-from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, search, without_self
+from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, probes_for_recall, search, without_self
 from millrace.operators.versions import latest_versions
+from millrace.session import materialize
 from millrace.streaming.run import Run, RunOptions
 
 EMBEDDING_DIMENSION = 32
@@ -36,7 +37,8 @@ def similar_products(run: Run, k: int, recall: float = 0.97) -> DataFrame:
     """About the `k` other products most similar to each one."""
     products = _searchable_products(run)
     index = _stored_index(run, "product_index", products)
-    found = search(index, products.withColumnRenamed("item_id", "query_id"), k + 1, recall)
+    queries = products.withColumnRenamed("item_id", "query_id")
+    found = search(index, queries, k + 1, probes_for_recall(index, queries, k + 1, recall))
     return without_self(found, k).withColumnsRenamed({"query_id": "product_id", "item_id": "neighbour_id"})
 
 
@@ -48,14 +50,19 @@ def nearest_products_indexed(
     return found.selectExpr("product_id", "rank", "neighbour_id", "score AS similarity")
 
 
-def nearest_replacements_exact(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 5) -> DataFrame:
+def nearest_replacements_exact(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 5
+) -> DataFrame:
     """Find exactly the nearest products on sale for each discontinued one, by three measures.
 
     Products whose vectors cannot be used are listed in the output `rejected_vectors`.
     """
     run = Run(spark, input_dir, options)
     run.publish("rejected_vectors", _checked_catalog(run).where(not_null("problem")))
-    status = latest_versions(run.read("product_versions"), ["product_id"], []).withColumnRenamed("product_id", "item_id")
+    status = (
+        latest_versions(run.read("product_versions"), ["product_id"], [])
+        .withColumnRenamed("product_id", "item_id")
+    )
     products = _searchable_products(run).join(status, "item_id")
     discontinued = products.where("is_deleted").withColumnRenamed("item_id", "query_id")
     found = nearest(discontinued, products.where("NOT is_deleted"), k, [COSINE, DOT_PRODUCT, L2])
@@ -68,7 +75,9 @@ def vector_index_cells(
     """Cluster the product embeddings until the cells settle, store the index, and return each product's cell."""
     run = Run(spark, input_dir, options)
     index = VectorIndex.build(_searchable_products(run), run.path("product_index"), tolerance=tolerance)
-    return index.members.join(index.centroids, "cell").selectExpr("item_id AS product_id", "cell", "centroid", "similarity")
+    return index.members.join(index.centroids, "cell").selectExpr(
+        "item_id AS product_id", "cell", "centroid", "similarity"
+    )
 
 
 def product_text_embeddings(
@@ -101,9 +110,12 @@ def semantic_product_search(
 
     def answer(searches: DataFrame, batch_id: int) -> None:
         texts = searches.select("query_id").distinct().withColumn("text", F.col("query_id"))
-        found = search(index, predict(texts, embedder).where(not_null("vector")), k, recall)
-        answers = lookup_join(searches.distinct(), found, ["query_id"])
-        results.upsert(answers.selectExpr("event_id", "rank", "item_id AS product_id", "score AS similarity"), batch_id)
+        queries = materialize(predict(texts, embedder).where(not_null("vector")))
+        # The first batch settles how far to search, so that the same words always get the same products.
+        notes = results.notes_before(batch_id) or {"probes": probes_for_recall(index, queries, k, recall)}
+        found = lookup_join(searches.distinct(), search(index, queries, k, notes["probes"]), ["query_id"])
+        answers = found.selectExpr("event_id", "rank", "item_id AS product_id", "score AS similarity")
+        results.upsert(answers, batch_id, notes)
 
     typed = run.stream("user_actions").where("event_type = 'search' AND search_text IS NOT NULL")
     run.consume(typed.selectExpr("event_id", "search_text AS query_id"), answer)

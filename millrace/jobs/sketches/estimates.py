@@ -25,7 +25,9 @@ def approx_daily_users(
     sketches = run.publish("daily_sketches", per_day.agg(F.hll_sketch_agg("user_id", register_bits).alias("users")))
     so_far = Timeline.of(sketches, [], ["event_date"]).running(F.hll_union_agg, F.hll_union, to_date="users")
     return so_far.rows.select(
-        "event_date", F.hll_sketch_estimate("users").alias("daily_users"), F.hll_sketch_estimate("to_date").alias("users_to_date")
+        "event_date",
+        F.hll_sketch_estimate("users").alias("daily_users"),
+        F.hll_sketch_estimate("to_date").alias("users_to_date"),
     )
 
 
@@ -44,4 +46,6 @@ def approx_amount_percentiles(spark: SparkSession, input_dir: str, *, accuracy:
     summaries = payments.groupBy("currency").agg(
         F.count("*").alias("payment_count"), F.percentile_approx("amount", [0.5, 0.95, 0.99], accuracy).alias("found")
     )
-    return summaries.selectExpr("currency", "payment_count", "found[0] AS p50_amount", "found[1] AS p95_amount", "found[2] AS p99_amount")
+    return summaries.selectExpr(
+        "currency", "payment_count", "found[0] AS p50_amount", "found[1] AS p95_amount", "found[2] AS p99_amount"
+    )

@@ -25,7 +25,9 @@ def keyed_line_counter(spark: SparkSession, input_dir: str, options: RunOptions
         lines.append(counted.select("record_id", "line_key", "running_count", line), batch_id)
 
     records = run.stream("topic_records").where("topic = 'events-csv' AND body IS NOT NULL")
-    run.consume(records.select("record_id", "record_time", "body", F.substring_index("body", ",", 1).alias("line_key")), count)
+    run.consume(
+        records.select("record_id", "record_time", "body", F.substring_index("body", ",", 1).alias("line_key")), count
+    )
     return lines.read()
 
 
@@ -46,8 +48,12 @@ def key_count_milestones(
         moved = counters.written(batch_id).where(F.col("hit_count") >= every).withColumn("before", F.lit(0))
         if (earlier := stored_for(counters, moved, batch_id)) is not None:
             moved = moved.drop("before").join(earlier.withColumnRenamed("hit_count", "before"), "counter_key", "left")
-        passed = moved.selectExpr("counter_key", f"coalesce(before, 0) div {every} + 1 AS low", f"hit_count div {every} AS high")
-        numbers = passed.where("low <= high").select("counter_key", F.explode(F.sequence("low", "high")).alias("number"))
+        passed = moved.selectExpr(
+            "counter_key", f"coalesce(before, 0) div {every} + 1 AS low", f"hit_count div {every} AS high"
+        )
+        numbers = passed.where("low <= high").select(
+            "counter_key", F.explode(F.sequence("low", "high")).alias("number")
+        )
         milestones.append(numbers.select("counter_key", (F.col("number") * every).alias("milestone")), batch_id)
 
     hits = run.stream("user_actions").where(not_null("user_id"))
@@ -58,7 +64,9 @@ def key_count_milestones(
     return report.select("counter_key", "hit_count", F.coalesce("emitted", F.array()).alias("milestones"))
 
 
-def count_windows(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, size: int = 100) -> DataFrame:
+def count_windows(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, size: int = 100
+) -> DataFrame:
     """Emit a result at every `size`-th event of a user, for those events and for all of the user's so far."""
     run = Run(spark, input_dir, options)
     arrivals = ArrivalLog(run, "event_id")
@@ -94,7 +102,9 @@ def count_windows(spark: SparkSession, input_dir: str, options: RunOptions | Non
     return firings.read()
 
 
-def word_count(spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, sink: str = "table") -> DataFrame:
+def word_count(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, sink: str = "table"
+) -> DataFrame:
     """Count the words in a stream of documents.
 
     Updates go to a stored `table`, are printed (`console`) or are discarded (`noop`). The counts are
@@ -104,7 +114,11 @@ def word_count(spark: SparkSession, input_dir: str, options: RunOptions | None =
         raise ValueError("sink must be table, console or noop")
     run = Run(spark, input_dir, options)
     documents = run.spread("documents", run.stream("documents").select("text"))
-    counts = documents.select(F.explode(words(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("word_count"))
+    counts = (
+        documents.select(F.explode(words(F.col("text"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("word_count"))
+    )
     if sink == "table":
         return run.maintain("word_counts", counts, ["word"])
     run.wait(run.start(counts.writeStream.outputMode("update").format(sink)))

@@ -58,5 +58,7 @@ def approx_dedup_messages(
         entries = bloom.entries(passed.written(batch_id), "message_id")
         merge_into(seen, entries, batch_id, bloom.merge(), notes={"blocks": bloom.blocks})
 
-    run.consume(run.stream("user_actions").where(not_null("message_id")).select("message_id", "event_id", "arrival_time"), admit)
+    run.consume(
+        run.stream("user_actions").where(not_null("message_id")).select("message_id", "event_id", "arrival_time"), admit
+    )
     return passed.read()

@@ -70,7 +70,9 @@ def state_migration(
     is_old = F.col("arrival_time") < instant(cutover)
 
     def migrate() -> DataFrame:
-        old_job = _run_for_its_state(run.bounded(), actions.where(is_old).groupBy(*keys).count(), "counts_v1", old_partitions)
+        old_job = _run_for_its_state(
+            run.bounded(), actions.where(is_old).groupBy(*keys).count(), "counts_v1", old_partitions
+        )
         return read_aggregation_state(spark, old_job, ["event_count"]).withColumn("last_updated", instant(cutover))
 
     migrated = run.output("migrated_state")
@@ -92,7 +94,11 @@ def backfill_then_follow(history: DataFrame, live: DataFrame, options: RunOption
 
     def as_counts(events: DataFrame, is_live: bool) -> DataFrame:
         return events.where(is_counted).selectExpr(
-            "user_id", "1L AS event_count", f"{int(is_live)}L AS live_count", "event_time AS first_time", "event_time AS last_time"
+            "user_id",
+            "1L AS event_count",
+            f"{int(is_live)}L AS live_count",
+            "event_time AS first_time",
+            "event_time AS last_time",
         )
 
     def per_user(counts: DataFrame) -> DataFrame:

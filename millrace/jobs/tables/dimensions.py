@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import first_phone_number
 from millrace.operators.ranking import latest_per_key
-from millrace.operators.versions import (
-    VERSION_ORDER,
-    rows_as_of,
-    stamp_fields,
-    surviving_fields,
-    validity_intervals,
-)
+from millrace.operators.versions import VERSION_ORDER, rows_as_of, stamp_fields, surviving_fields, validity_intervals
 from millrace.session import cached
 from millrace.sources.inputs import read_input
 from millrace.streaming.merging import merge_into
@@ -50,7 +44,9 @@ def snapshot_incremental_read(
     run = Run(spark, input_dir, options)
     products = run.output("products", ["product_id"], fold_at=32, retain=None)
     day = F.greatest(F.datediff(F.col("update_time").cast("date"), F.lit(first_day)) + 1, F.lit(0))
-    versions = run.read("product_versions").select("product_id", *VERSION_ORDER, "price", "is_deleted", day.alias("day"))
+    versions = run.read("product_versions").select(
+        "product_id", *VERSION_ORDER, "price", "is_deleted", day.alias("day")
+    )
     loaded = max(products.versions(), default=-1)
     closing = latest_per_key(versions.where(F.col("day") > loaded), ["day", "product_id"], VERSION_ORDER)
     with cached(closing.repartitionByRange("day", "product_id")) as daily:

@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import MILLISECOND, MINUTE, SECOND
-from millrace.session import ship_package
 
 FOUND, MISSING, TIMEOUT, NO_KEY = "found", "missing", "timeout", "no_key"
 
@@ -58,7 +57,6 @@ def async_lookup(
 ) -> DataFrame:
     """Add each row's `outcome` and the `fields` (as DDL) that the service answers. Every task calls `connect` once."""
     policy = policy or LookupPolicy()
-    ship_package(rows.sparkSession)
     added = StructType.fromDDL(f"outcome string, {fields}")
     arrow_schema = to_arrow_schema(added)
 

@@ -76,7 +76,9 @@ def left_join_changelog(left: DataFrame, right: DataFrame, keys: Sequence[str],
     def change(kind: str, time: str) -> str:
         return f"struct('{kind}' AS row_kind, {time} AS change_time)"
 
-    pairs = lookup_join(right, left.where(not_null(*keys)), keys).selectExpr("*", f"inline(array({change(INSERT, 'greatest(_left_at, _right_at)')}))")
+    pairs = lookup_join(right, left.where(not_null(*keys)), keys).selectExpr(
+        "*", f"inline(array({change(INSERT, 'greatest(_left_at, _right_at)')}))"
+    )
     padded = (
         left.join(right.groupBy(*keys).agg(F.min("_right_at").alias("_right_at")), keys, "left")
         .where("_right_at IS NULL OR _right_at > _left_at")

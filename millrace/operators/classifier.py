@@ -49,20 +49,28 @@ class Classifier:
     intercept: float
 
     @classmethod
-    def train(cls, examples: DataFrame, label: str, features: Features, output: str, penalty: float = 1e-3) -> Classifier:
+    def train(
+        cls, examples: DataFrame, label: str, features: Features, output: str, penalty: float = 1e-3
+    ) -> Classifier:
         """Fit to the boolean SQL expression `label`, with an L2 `penalty`."""
         prepared, terms = features.prepare(examples)
         rows = prepared.selectExpr(f"double({label}) AS label", f"array({', '.join([*terms, '0D'])}) AS terms")
         # One featureless example of each class is a prior that keeps the fit finite on any input.
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", f"array_repeat(0D, {len(terms) + 1})")
-        data = materialize(rows.union(prior).hint("rebalance")).select("label", array_to_vector(F.col("terms")).alias("features"))
+        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr(
+            "double(id)", f"array_repeat(0D, {len(terms) + 1})"
+        )
+        data = materialize(rows.union(prior).hint("rebalance")).select(
+            "label", array_to_vector(F.col("terms")).alias("features")
+        )
         fitted = LogisticRegression(regParam=penalty, maxIter=50, tol=1e-4).fit(data)
         return cls(features, output, fitted.coefficients.toArray()[:-1].tolist(), fitted.intercept)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the output column, a probability that is never null."""
         prepared, terms = self.features.prepare(rows)
-        margin = _balanced_sum([f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for weight, term in zip(self.weights, terms))])
+        margin = _balanced_sum(
+            [f"{self.intercept!r}D", *(f"{weight!r}D * {term}" for weight, term in zip(self.weights, terms))]
+        )
         return prepared.withColumn(self.output, F.expr(f"1 / (1 + exp(-({margin})))")).drop(*self.features.helpers)
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -14,20 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import ship_package
-
 RowExpander = Callable[..., Iterable[tuple]]
 
 
-def register_function(spark: SparkSession, name: str, function: Callable, returns: str, vectorized: bool = False) -> None:
+def register_function(
+    spark: SparkSession, name: str, function: Callable, returns: str, vectorized: bool = False
+) -> None:
     """Make `function` callable by `name` in SQL. If `vectorized`, it maps pandas Series to a Series."""
-    ship_package(spark)
     spark.udf.register(name, F.pandas_udf(function, returns) if vectorized else F.udf(function, returns, useArrow=True))
 
 
 def expand_rows(rows: DataFrame, columns: Sequence[str], expand: RowExpander, schema: str) -> DataFrame:
     """Join each row with the tuples of `schema` that `expand` yields for its values of `columns`."""
-    ship_package(rows.sparkSession)
     listed = F.udf(lambda *values: list(expand(*values)), f"array<struct<{schema}>>", useArrow=True)
     return rows.select("*", F.inline(listed(*columns)))
 
@@ -49,7 +47,6 @@ class Aggregator:
 
 def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregator: Aggregator, name: str) -> DataFrame:
     """Per key, the aggregator's result as column `name`. Only accumulators are shuffled, not rows."""
-    ship_package(rows.sparkSession)
     keys = list(keys)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,7 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from millrace.functions.vectors import HASHED_DIMENSION, from_matrix, hashed_embedding, to_matrix, unit_rows
-from millrace.session import ship_package
 
 
 class SignatureError(ValueError):
@@ -43,7 +42,6 @@ class BatchModel:
 def predict(rows: DataFrame, model: BatchModel) -> DataFrame:
     """Replace the model's input columns by its outputs; all other columns are passed through."""
     check_inputs(rows, model.inputs)
-    ship_package(rows.sparkSession)
     kept = [field for field in rows.schema if field.name not in model.inputs]
     added = StructType([StructField(name, DataType.fromDDL(data_type)) for name, data_type in model.outputs.items()])
     arrow_outputs = to_arrow_schema(added)

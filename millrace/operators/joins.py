@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import not_null, quoted
 from millrace.functions.times import MICROSECOND, floor_time
 from millrace.operators.greedy import pick_greedily
-from millrace.operators.skew import broadcast_if_small, join_on_keys, lookup_join
+from millrace.operators.skew import broadcast_if_small, deal_into_tiles, grid_size, join_on_keys, lookup_join
 from millrace.operators.timeline import Timeline, with_count_at_most
 from millrace.session import materialize
 
 _LEAST_PAGE_SIZE = 1023
+_MOST_TASKS_PER_CORE = 8
 
 
 def as_of_join(
@@ -78,12 +79,12 @@ def band_join(
     right_time: str,
     lower: timedelta,
     upper: timedelta,
-    tile_rows: int = 2_000,
+    tile_rows: int = 1_000,
 ) -> DataFrame:
     """Pairs with equal `keys` whose `right_time - left_time` lies from `lower` to `upper`, both included.
 
     Time slots as wide as the band are part of the join key, so a row only meets its neighbours in
-    time. A slot with more than `tile_rows` right rows is further split into tiles. Apart from the
+    time. A slot with more than `tile_rows` rows on a side is further split into tiles. Apart from the
     keys, the two sides need different column names. Streams are joined by Spark's own interval join,
     which releases state by the watermarks of the two time columns.
     """
@@ -96,14 +97,26 @@ def band_join(
     right = right.withColumn("_slot", floor_time(right_time, width))
     on = [*keys, "_slot"]
     if not (left.isStreaming or right.isStreaming):
-        sizes = right.where(not_null(*on)).groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        crowded = materialize(sizes.where("_tiles > 1"))
-        if not crowded.isEmpty():
-            tiles = F.coalesce("_tiles", F.lit(1))
-            left = left.join(crowded, on, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-            right = right.join(crowded, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
-            on = [*on, "_tile"]
-    return left.join(right, on).where(in_band).drop("_slot", "_tile", "_tiles")
+        left, right, on = _tiled(left.where(not_null(*on)), right.where(not_null(*on)), on, tile_rows)
+    return left.join(right, on).where(in_band).drop("_slot", "_x", "_y")
+
+
+def _tiled(left: DataFrame, right: DataFrame, on: list[str], tile_rows: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The sides and keys of an equivalent join that is divided by the number of pairs, not of input rows."""
+    sides = left.selectExpr(*on, "true AS _is_left").unionByName(right.selectExpr(*on, "false AS _is_left"))
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(_is_left) AS _lefts"), F.expr("count_if(NOT _is_left) AS _rights"))
+    sizes = sizes.where("_lefts > 0 AND _rights > 0")
+    pairs, longest = sizes.selectExpr("sum(double(_lefts) * _rights)", "max(greatest(_lefts, _rights))").first()
+    if (longest or 0) > tile_rows:
+        crowded = sizes.where(F.greatest("_lefts", "_rights") > tile_rows)
+        grid = materialize(crowded.select(*on, *grid_size("_lefts", "_rights", tile_rows)))
+        left, right = deal_into_tiles(left.join(grid, on, "left"), right.join(grid, on, "left"))
+        on = [*on, "_x", "_y"]
+    if (tasks := math.ceil((pairs or 0) / tile_rows**2)) > 1:
+        left = left.repartition(
+            min(tasks, _MOST_TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism), *on
+        )
+    return left, right, on
 
 
 def match_rules(events: DataFrame, rules: DataFrame, equal_on: Sequence[str], condition: Column) -> DataFrame:

@@ -15,7 +15,7 @@ from millrace.functions.times import NO_TIME
 from millrace.operators.joins import as_of_join, band_join
 from millrace.operators.skew import join_on_keys
 from millrace.operators.timeline import BLOCK, Timeline, join_summary
-from millrace.session import materialize, ship_package
+from millrace.session import materialize
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,9 @@ def followed_by(line: Timeline, stages: Sequence[Stage], columns: Sequence[str],
     """
     resolved: list[str] = []
     for stage in reversed(stages[1:]):
-        line = line.next_known(_found=F.when(stage.condition, F.struct(F.struct(time, *columns).alias(stage.name), *resolved)))
+        line = line.next_known(
+            _found=F.when(stage.condition, F.struct(F.struct(time, *columns).alias(stage.name), *resolved))
+        )
         found = F.col("_found")
         if stage.within is not None:
             found = F.when(found[stage.name][time] <= F.col(time) + stage.within, found)
@@ -83,14 +85,15 @@ def next_greater(line: Timeline, value: Column, columns: Sequence[str]) -> DataF
 
     Adds `position`, counted from 1 per key, and `greater`: a struct of that row's `position` and `columns`.
     """
-    ship_package(line.light.sparkSession)
     line = line.assign(_value=value.cast("bigint")).number("position")
     pointed = _point_to_greater(line.light, line.keys)
     if line.heavy is not None:
         in_blocks = materialize(_point_to_greater(line.heavy, [*line.keys, BLOCK]))
         pointed = pointed.unionByName(_point_across_blocks(in_blocks, line.keys))
     pointed = materialize(pointed.drop("_value"))
-    targets = pointed.select(*line.keys, F.col("position").alias("_target"), F.struct("position", *columns).alias("greater"))
+    targets = pointed.select(
+        *line.keys, F.col("position").alias("_target"), F.struct("position", *columns).alias("greater")
+    )
     return join_on_keys(pointed.where("_target > 0"), targets, [*line.keys, "_target"]).drop("_target")
 
 

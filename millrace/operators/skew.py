@@ -12,9 +12,11 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import quoted
+
 MIN_BLOCK_ROWS = "spark.millrace.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_SHUFFLE_PARTITION = 8
@@ -66,8 +68,12 @@ def find_hot_keys(
     place = F.struct(*order) if order else F.lit(0)
     rate = min(1.0, _SAMPLES_PER_BLOCK / block_rows)
     while True:
-        sampled = rows.select(*keys, *order).where(lot < rate).select(F.xxhash64(*keys).alias("hash"), place.alias("place"))
-        sample = sampled.limit(_MOST_SAMPLES + 1).sortWithinPartitions("hash", "place").toArrow()
+        sampled = (
+            rows.select(*keys, *order)
+            .where(lot < rate)
+            .select(F.xxhash64(*keys).alias("hash"), place.alias("place"))
+        )
+        sample = sampled.limit(_MOST_SAMPLES + 1).orderBy("hash", "place").toArrow()
         if len(sample) <= _MOST_SAMPLES:
             break
         rate *= 0.9 * _MOST_SAMPLES / sampled.count()
@@ -107,13 +113,40 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if facts.isStreaming or estimated_bytes(dimension) <= threshold or not (hot := find_hot_keys(facts, keys)):
         return join_on_keys(facts, dimension, keys, how)
     salts = F.coalesce("_blocks", F.lit(1))
-    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type and "variant" not in data_type]
-    salted = hot.attach(facts, "_blocks", "left").withColumn("_salt", F.pmod(F.hash(*hashable), salts))
+    salted = hot.attach(facts, "_blocks", "left").withColumn("_salt", F.pmod(_row_hash(facts), salts))
     alike = dimension.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in keys})
     copied = hot.attach(alike, "_blocks", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted.drop("_blocks"), copied.drop("_blocks"), [*keys, "_salt"], how).drop("_salt")
 
 
+def grid_size(left_rows: str, right_rows: str, tile_rows: int) -> list[Column]:
+    """The `_across` and `_down` of a grid whose tiles have at most `tile_rows` rows of either side."""
+    return [F.ceil(F.col(left_rows) / tile_rows).alias("_across"), F.ceil(F.col(right_rows) / tile_rows).alias("_down")]
+
+
+def deal_into_tiles(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Replace the `grid_size` of each row's group (null: one tile) by the tiles `_x`, `_y` that it goes to.
+
+    A left row fills a column of the grid and a right row a row of it, so every pair meets in exactly one tile.
+    """
+
+    def deal(rows: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
+        (own_axis, own_size), (other_axis, other_size) = own, other
+        return (
+            rows.withColumn(own_axis, F.pmod(_row_hash(rows), F.coalesce(own_size, F.lit(1))))
+            .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.coalesce(other_size, F.lit(1)) - 1)))
+            .drop(own_size, other_size)
+        )
+
+    x, y = ("_x", "_across"), ("_y", "_down")
+    return deal(left, x, y), deal(right, y, x)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """Unlike a random number, this sends a row the same way when a lost task is run again."""
+    return F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Ask for a broadcast only after counting; a larger table is left to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

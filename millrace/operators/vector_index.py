@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import from_matrix, to_matrix, unit_rows
-from millrace.session import cached, ship_package
+from millrace.session import cached
 from millrace.sources.table import Table
 
 # The centroids go to every task, so their size is checked against this.
@@ -56,14 +56,15 @@ class VectorIndex:
     cells: Cells
 
     @classmethod
-    def build(cls, items: DataFrame, path: str, cell_count: int | None = None, tolerance: float | None = None) -> VectorIndex:
+    def build(
+        cls, items: DataFrame, path: str, cell_count: int | None = None, tolerance: float | None = None
+    ) -> VectorIndex:
         """Cluster `items` by spherical k-means, by default into the square root of their number, and store them.
 
         Centroids are first fitted to a bounded sample, which is enough for searching. With a `tolerance`,
         passes over all items follow until one more would raise the mean similarity by less than that.
         """
         spark = items.sparkSession
-        ship_package(spark)
         with cached(items.select("item_id", "vector")) as items:
             count, dimension = items.agg(F.count("*"), F.max(F.size("vector"))).first()
             cell_count = cell_count or math.ceil(math.sqrt(count))
@@ -75,7 +76,9 @@ class VectorIndex:
             members = Table(spark, f"{path}/members")
             members.overwrite(_assign(items, centroids).hint("rebalance", "cell").sortWithinPartitions("cell"))
 
-        listed = spark.createDataFrame(pa.table({"cell": np.arange(len(centroids)), "centroid": from_matrix(centroids)}))
+        listed = spark.createDataFrame(
+            pa.table({"cell": np.arange(len(centroids)), "centroid": from_matrix(centroids)})
+        )
         extents = members.read().groupBy("cell").agg(
             F.count("*").alias("size"),
             F.acos(F.least(F.min("similarity"), F.lit(1.0))).alias("radius"),
@@ -108,7 +111,11 @@ class VectorIndex:
 
         centroids = to_matrix(table["centroid"]) if len(table) else np.empty((0, 1))
         extents = (by_cell(table[name].to_numpy()) for name in ("size", "radius", "shortest", "longest"))
-        return cls(Table(spark, f"{path}/members").read(), stored.select("cell", "centroid"), Cells(by_cell(centroids), *extents))
+        return cls(
+            Table(spark, f"{path}/members").read(),
+            stored.select("cell", "centroid"),
+            Cells(by_cell(centroids), *extents),
+        )
 
 
 def _nearest_cells(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -157,7 +164,13 @@ def _sums_over(items: DataFrame, centroids: np.ndarray) -> np.ndarray:
         places = np.flatnonzero(sums)
         yield pa.record_batch({"place": places, "part": sums.ravel()[places]})
 
-    totals = items.select("vector").mapInArrow(add_up, "place bigint, part double").groupBy("place").sum("part").toArrow()
+    totals = (
+        items.select("vector")
+        .mapInArrow(add_up, "place bigint, part double")
+        .groupBy("place")
+        .sum("part")
+        .toArrow()
+    )
     shared.unpersist()
     sums = np.zeros(centroids.size)
     sums[totals[0].to_numpy()] = totals[1].to_numpy()
@@ -175,4 +188,6 @@ def _assign(items: DataFrame, centroids: np.ndarray) -> DataFrame:
             added = [np.linalg.norm(vectors, axis=1), cells, (directions * shared.value[cells]).sum(axis=1)]
             yield pa.record_batch([*batch.columns, *added], names=[*batch.column_names, "length", "cell", "similarity"])
 
-    return items.mapInArrow(assign, f"{items.schema.toNullable().toDDL()}, length double, cell bigint, similarity double")
+    return items.mapInArrow(
+        assign, f"{items.schema.toNullable().toDDL()}, length double, cell bigint, similarity double"
+    )

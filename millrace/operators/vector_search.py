@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.vectors import to_matrix, unit_rows
 from millrace.operators.ranking import top_n
+from millrace.operators.skew import deal_into_tiles, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
-from millrace.session import materialize, ship_package, spread, work_dir
+from millrace.session import materialize, spread, work_dir
 
 COSINE, DOT_PRODUCT, L2 = "cosine", "dot_product", "l2"
 
@@ -51,12 +52,11 @@ def nearest(
     if unknown := set(metrics) - {COSINE, DOT_PRODUCT, L2}:
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
     spark = queries.sparkSession
-    ship_package(spark)
     asked = queries.select("query_id", "vector", F.explode(F.lit(list(metrics))).alias("metric"))
     items = materialize(_contenders(items.select("item_id", "vector"), k))
     count, values = items.agg(F.count("*"), F.sum(F.size("vector"))).first()
     if not count:
-        return _ranked(spark.createDataFrame([], _found_schema(asked)), k)
+        return spark.createDataFrame([], _found_schema(asked))
     if values > broadcast_values:
         cell_count = max(2, min(math.isqrt(count), count // _TILE_ROWS))
         return _search_exactly(VectorIndex.build(items, work_dir(spark), cell_count), asked, k)
@@ -71,23 +71,43 @@ def nearest(
     return spread(asked).mapInArrow(scan, _found_schema(asked))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, recall: float = 0.97) -> DataFrame:
-    """About the `k` items most similar by cosine, with exact scores. A `recall` of 1 makes the search exact.
-
-    The number of cells to visit is not guessed: a few queries are answered exactly, and it is set so
-    that the share `recall` of their answers would have been found.
-    """
-    ship_package(queries.sparkSession)
-    asked = materialize(queries.select("query_id", "vector", F.lit(COSINE).alias("metric")))
+def search(index: VectorIndex, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
+    """The `k` items most similar by cosine in each query's `probes` closest cells; with None, in all of them."""
+    asked = queries.select("query_id", "vector", F.lit(COSINE).alias("metric"))
     if not index.cells.sizes.any():
-        return _ranked(queries.sparkSession.createDataFrame([], _found_schema(asked)), k)
+        return queries.sparkSession.createDataFrame([], _found_schema(asked))
     if crowded := np.flatnonzero(index.cells.sizes > _TILE_ROWS).tolist():
         is_crowded = F.col("cell").isin(crowded)
         thinned = _contenders(index.members.where(is_crowded), k).unionByName(index.members.where(~is_crowded))
         index = index.restricted_to(materialize(thinned))
-    if recall >= 1:
+    if probes is None:
         return _search_exactly(index, asked, k)
-    return _ranked(_visit(index, asked, k, _closest_cells(_calibrate(index, asked, k, recall), k)), k)
+    return _ranked(_visit(index, asked, k, _closest_cells(probes, k)), k)
+
+
+def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int | None:
+    """How many cells `search` must visit to find the share `recall` of the true answers to such queries.
+
+    That is measured rather than guessed, by answering a bounded sample of distinct queries exactly. The
+    result is None, for an exact search, if `recall` is 1 or there is nothing to measure on.
+    """
+    if recall >= 1 or not index.cells.sizes.any():
+        return None
+    sample = queries.select("vector").distinct().orderBy(F.hash("vector")).limit(_CALIBRATION_QUERIES).toArrow()
+    if not len(sample):
+        return None
+    vectors = to_matrix(sample["vector"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            asker, answers = _best(vectors, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
+            yield pa.record_batch({"asker": asker, "cell": answers["item_id"], "score": answers["score"]})
+
+    found = index.members.select("vector", "cell").mapInArrow(answer, "asker bigint, cell bigint, score double")
+    truth = top_n(found, ["asker"], [F.desc("score"), "cell"], k).toArrow()
+    closeness_rank = np.argsort(np.argsort(-(vectors @ index.cells.centroids.T), axis=1), axis=1) + 1
+    needed = closeness_rank[truth["asker"].to_numpy(), truth["cell"].to_numpy()]
+    return int(np.quantile(needed, recall, method="higher"))
 
 
 def without_self(found: DataFrame, k: int) -> DataFrame:
@@ -96,7 +116,8 @@ def without_self(found: DataFrame, k: int) -> DataFrame:
 
 
 def _found_schema(asked: DataFrame) -> str:
-    return f"query_id {asked.schema['query_id'].dataType.simpleString()}, metric string, rank bigint, item_id bigint, score double, unrounded double"
+    id_type = dict(asked.dtypes)["query_id"]
+    return f"query_id {id_type}, metric string, rank bigint, item_id bigint, score double, unrounded double"
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -141,7 +162,10 @@ def _shortlist(queries: np.ndarray, items: np.ndarray, k: int, by_distance: bool
     queries, items = queries / scale, items / scale
     lengths, squares = np.linalg.norm(queries, axis=1), (items**2).sum(axis=1)
     reach = lengths + np.sqrt(squares.max())
-    slack = _SINGLE_ERROR * (items.shape[1] + 3) * reach**2 + _ROUNDING_SLACK / scale * (reach if by_distance else 1 / scale)
+    slack = (
+        _SINGLE_ERROR * (items.shape[1] + 3) * reach**2
+        + _ROUNDING_SLACK / scale * (reach if by_distance else 1 / scale)
+    )
     if by_distance:
         queries, items = np.column_stack([queries, np.ones(len(queries))]), np.column_stack([items, -squares / 2])
     queries, items = queries.astype(np.float32), items.astype(np.float32)
@@ -175,7 +199,9 @@ def _closest_cells(count: int, k: int) -> _Router:
         order = np.argsort(-(queries @ cells.centroids.T), axis=1)
         sizes = cells.sizes[order]
         wanted = np.empty(order.shape, bool)
-        np.put_along_axis(wanted, order, (np.arange(order.shape[1]) < count) | (sizes.cumsum(axis=1) - sizes < k), axis=1)
+        np.put_along_axis(
+            wanted, order, (np.arange(order.shape[1]) < count) | (sizes.cumsum(axis=1) - sizes < k), axis=1
+        )
         return wanted
 
     return route
@@ -208,10 +234,10 @@ def _visit(index: VectorIndex, asked: DataFrame, k: int, router: _Router) -> Dat
     thousand of either.
     """
     spark = asked.sparkSession
-    shared = spark.sparkContext.broadcast(index.cells)
+    shared = spark.sparkContext.broadcast(vars(index.cells))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = shared.value
+        cells = Cells(**shared.value)
         for batch in batches:
             for chunk in row_chunks(batch.num_rows, len(cells.sizes)):
                 rows = batch[chunk]
@@ -223,42 +249,17 @@ def _visit(index: VectorIndex, asked: DataFrame, k: int, router: _Router) -> Dat
     visits = routed.select("query_id", "metric", "vector", F.explode("cells").alias("cell"))
     sizes = spark.createDataFrame(pa.table({"cell": np.arange(len(index.cells.sizes)), "size": index.cells.sizes}))
     # One row per cell, which the index has checked to be few.
-    tiling = F.broadcast(
-        visits.groupBy("cell").count().join(sizes, "cell").selectExpr(
-            "cell", f"ceil(count / {_TILE_ROWS}) AS across", f"ceil(size / {_TILE_ROWS}) AS down"
-        )
-    )
-    visitors = visits.join(tiling, "cell").selectExpr(
-        "query_id", "metric", "vector", "cell", "pmod(xxhash64(query_id, metric), across) AS x", "explode(sequence(0, down - 1)) AS y"
+    grid = F.broadcast(
+        visits.groupBy("cell").count().join(sizes, "cell").select("cell", *grid_size("count", "size", _TILE_ROWS))
     )
-    members = index.members.join(tiling, "cell").selectExpr(
-        "item_id", "vector", "cell", "explode(sequence(0, across - 1)) AS x", "pmod(xxhash64(item_id), down) AS y"
+    visitors, members = deal_into_tiles(
+        visits.join(grid, "cell"), index.members.select("item_id", "vector", "cell").join(grid, "cell")
     )
-    schema = _found_schema(asked)
 
     def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
         if not len(queries) or not len(items):
             return pa.table({})
         return _best_in(queries, items["item_id"].to_numpy(), to_matrix(items["vector"]), k)
 
-    tile = ["cell", "x", "y"]
-    return visitors.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(compare, schema)
-
-
-def _calibrate(index: VectorIndex, asked: DataFrame, k: int, recall: float) -> int:
-    """How many of its closest cells a query must visit to find the share `recall` of its true answers."""
-    sample = asked.orderBy(F.xxhash64("query_id")).limit(_CALIBRATION_QUERIES).toArrow()
-    if not len(sample):
-        return 1
-    queries = unit_rows(to_matrix(sample["vector"]))
-    cell_order = np.argsort(-(queries @ index.cells.centroids.T), axis=1)
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            asker, answers = _best(queries, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
-            yield pa.record_batch({"asker": asker, "cell": answers["item_id"], "score": answers["score"]})
-
-    found = index.members.select("vector", "cell").mapInArrow(answer, "asker bigint, cell bigint, score double")
-    truth = top_n(found, ["asker"], [F.desc("score"), "cell"], k).toArrow()
-    needed = np.argsort(cell_order, axis=1)[truth["asker"].to_numpy(), truth["cell"].to_numpy()] + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    tile = ["cell", "_x", "_y"]
+    return visitors.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(compare, _found_schema(asked))

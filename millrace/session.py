@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-import io
-import sys
 import tempfile
-import threading
 import uuid
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from pathlib import Path
 from typing import TypeVar
-from weakref import WeakSet
 
-from pyspark import SparkContext, cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.storage import Folder
-
 T = TypeVar("T")
 
 SHARED_DIR = "spark.checkpoint.dir"
@@ -36,9 +28,6 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-_shipped: WeakSet[SparkContext] = WeakSet()
-_shipping = threading.Lock()
-
 
 def build_session(
     name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -111,27 +100,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits for the costly work that follows."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def ship_by_value(module_name: str) -> None:
-    """Send a module's classes as code. The processes that plan Python streams do not get shipped packages."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    with _shipping:
-        if spark.sparkContext in _shipped:
-            return
-        package = Path(__file__).parent
-        # A package that is itself imported from an archive has already been distributed with it.
-        if package.is_dir():
-            archive = io.BytesIO()
-            with zipfile.ZipFile(archive, "w") as bundle:
-                for source in sorted(package.rglob("*.py")):
-                    bundle.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            folder = Folder(spark, work_dir(spark))
-            name = f"millrace-{uuid.uuid4().hex}.zip"
-            folder.publish(name, archive.getvalue())
-            spark.sparkContext.addPyFile(f"{folder.path}/{name}")
-        _shipped.add(spark.sparkContext)

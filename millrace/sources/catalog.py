@@ -28,7 +28,9 @@ class Database:
         """Name the Parquet files at `path`. Readers see a partition only once it has been added."""
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         name = self.qualified(table)
-        self._spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} LOCATION {sql_text(path)}")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet {partitioning} LOCATION {sql_text(path)}"
+        )
         return name
 
     def add_partitions(self, table: str, partitions: Mapping[str, Mapping[str, str]]) -> None:
@@ -47,11 +49,14 @@ class Database:
         commit = table.commit()
         schema = StructType.fromJson(commit.schema).toNullable()
         batches = [folder.partition("=")[2] for folder in commit.folders]
-        files = self.declare(f"{name}_files", table.path, f"{schema.toDDL()}, {DELETED} boolean, {BATCH} string", [BATCH])
+        files = self.declare(
+            f"{name}_files", table.path, f"{schema.toDDL()}, {DELETED} boolean, {BATCH} string", [BATCH]
+        )
         self.add_partitions(f"{name}_files", {f"{table.path}/{BATCH}={batch}": {BATCH: batch} for batch in batches})
         rows = f"SELECT * FROM {files} WHERE {BATCH} IN ({', '.join(map(sql_text, batches))})"
         if table.keys:
-            rows = f"SELECT * FROM (SELECT *, {table.age_sql} AS _age FROM ({rows})) WHERE _age = 1 AND {DELETED} IS NOT TRUE"
+            aged = f"SELECT *, {table.age_sql} AS _age FROM ({rows})"
+            rows = f"SELECT * FROM ({aged}) WHERE _age = 1 AND {DELETED} IS NOT TRUE"
         columns = ", ".join(map(quoted, schema.names))
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {columns} FROM ({rows})")
         return self.qualified(name)

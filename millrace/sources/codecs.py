@@ -8,17 +8,15 @@ from __future__ import annotations
 import io
 import struct
 from collections.abc import Callable, Mapping
-from functools import cache, partial
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from millrace.session import ship_package
-
 # Spark's types for Avro's primitive types.
 _AVRO_TYPES = {
     "boolean": "boolean",
@@ -47,23 +45,23 @@ MessageFields = Mapping[int, tuple[str, str]]
 
 def from_avro(payload: Column | str, schema: Any) -> Column:
     """Decode bare Avro values that were written with `schema`, given as parsed JSON."""
-    return _per_value(partial(decode_avro, schema), _spark_type(schema))(payload)
+    return _per_value(lambda: partial(decode_avro, schema), _spark_type(schema))(payload)
 
 
 def from_protobuf(payload: Column | str, fields: MessageFields) -> Column:
     columns = ", ".join(f"{name} {data_type}" for name, data_type in fields.values())
-    return _per_value(partial(decode_protobuf, tuple(fields.items())), f"struct<{columns}>")(payload)
+    return _per_value(lambda: ProtobufCodec(fields).decode, f"struct<{columns}>")(payload)
 
 
 def to_protobuf(row: Column | str, fields: MessageFields) -> Column:
-    return _per_value(partial(encode_protobuf, tuple(fields.items())), "binary")(row)
+    return _per_value(lambda: ProtobufCodec(fields).encode, "binary")(row)
 
 
-def _per_value(convert: Callable[[Any], Any], returns: str) -> Callable[[Column | str], Column]:
-    ship_package(SparkSession.active())
+def _per_value(make_converter: Callable[[], Callable], returns: str) -> Callable[[Column | str], Column]:
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     def convert_batch(values: pa.Array) -> pa.Array:
+        convert = make_converter()
         return pa.array([None if value is None else convert(value) for value in values.to_pylist()], arrow_type)
 
     return F.arrow_udf(convert_batch, returns)
@@ -155,36 +153,40 @@ def _read(source: io.BytesIO, schema: Any) -> Any:
             return dict(_items(source, lambda: (_read(source, "string"), _read(source, values))))
 
 
-def decode_protobuf(fields: tuple, payload: bytes) -> dict | None:
-    message_class, decode_error = _message_class(fields)
-    try:
-        message = message_class.FromString(payload)
-    except (decode_error, UnicodeDecodeError):
-        return None
-    values = {name: getattr(message, name) for _, (name, _) in fields}
-    return values | {name: dict(values[name]) for _, (name, data_type) in fields if data_type == _STRING_MAP}
-
-
-def encode_protobuf(fields: tuple, row: dict) -> bytes:
-    maps = {name: dict(row[name] or ()) for _, (name, data_type) in fields if data_type == _STRING_MAP}
-    return _message_class(fields)[0](**(row | maps)).SerializeToString(deterministic=True)
+class ProtobufCodec:
+    """Converts between payloads and dicts, with a message type built from `fields`."""
+
+    def __init__(self, fields: MessageFields):
+        try:
+            from google.protobuf import descriptor_pb2, message, message_factory
+        except ImportError as error:
+            raise ImportError("Protobuf payloads need the package 'protobuf' on every executor") from error
+
+        file = descriptor_pb2.FileDescriptorProto(name="payload.proto", syntax="proto3")
+        payload = file.message_type.add(name="Payload")
+        for number, (name, data_type) in fields.items():
+            if data_type != _STRING_MAP:
+                payload.field.add(name=name, number=number, type=_PROTOBUF_TYPES[data_type])
+                continue
+            pair = payload.nested_type.add(name=name.title().replace("_", "") + "Entry", options={"map_entry": True})
+            pair.field.add(name="key", number=1, type="TYPE_STRING")
+            pair.field.add(name="value", number=2, type="TYPE_STRING")
+            payload.field.add(
+                name=name, number=number, type="TYPE_MESSAGE", label="LABEL_REPEATED", type_name=pair.name
+            )
+        self._message = message_factory.GetMessages([file])["Payload"]
+        self._errors = (message.DecodeError, UnicodeDecodeError)
+        self._types = dict(fields.values())
+
+    def decode(self, payload: bytes) -> dict | None:
+        try:
+            message = self._message.FromString(payload)
+        except self._errors:
+            return None
+        return self._with_plain_maps({name: getattr(message, name) for name in self._types})
 
+    def encode(self, row: dict) -> bytes:
+        return self._message(**self._with_plain_maps(row)).SerializeToString(deterministic=True)
 
-@cache
-def _message_class(fields: tuple) -> tuple[type, type[Exception]]:
-    try:
-        from google.protobuf import descriptor_pb2, message, message_factory
-    except ImportError as error:
-        raise ImportError("Protobuf payloads need the package 'protobuf' on every executor") from error
-
-    file = descriptor_pb2.FileDescriptorProto(name="payload.proto", syntax="proto3")
-    payload = file.message_type.add(name="Payload")
-    for number, (name, data_type) in fields:
-        if data_type != _STRING_MAP:
-            payload.field.add(name=name, number=number, type=_PROTOBUF_TYPES[data_type])
-            continue
-        entry = payload.nested_type.add(name=name.title().replace("_", "") + "Entry", options={"map_entry": True})
-        entry.field.add(name="key", number=1, type="TYPE_STRING")
-        entry.field.add(name="value", number=2, type="TYPE_STRING")
-        payload.field.add(name=name, number=number, type="TYPE_MESSAGE", label="LABEL_REPEATED", type_name=entry.name)
-    return message_factory.GetMessages([file])["Payload"], message.DecodeError
+    def _with_plain_maps(self, row: dict) -> dict:
+        return {name: dict(value or ()) if self._types[name] == _STRING_MAP else value for name, value in row.items()}

@@ -62,8 +62,11 @@ class PartitionedFolder:
         chosen = plan.where("compacted").select(self.partition, "_pieces")
         if pieces := chosen.agg(F.sum("_pieces")).first()[0]:
             small = join_on_keys(files.where(is_small), chosen, [self.partition], "left_semi")
-            rows = join_on_keys(self._read(small, "_metadata.row_index AS _row"), broadcast_if_small(chosen), [self.partition])
-            merged = rows.repartition(pieces, self.partition, F.pmod("_row", "_pieces")).select(self.schema.names)
+            rows = join_on_keys(
+                self._read(small, "_metadata.row_index AS _row"), broadcast_if_small(chosen), [self.partition]
+            )
+            # Spare tasks make it rare for two pieces to share one.
+            merged = rows.repartition(4 * pieces, self.partition, F.pmod("_row", "_pieces")).select(self.schema.names)
             folder = Folder(self.spark, f"{self.path}/_compaction")
             successor = f"{folder.path}/{folder.reserve('merged')}"
             merged.write.partitionBy(self.partition).parquet(successor)

@@ -1,0 +1,37 @@
+"""Publishing a job's keyed output to a catalog table that supports MERGE, such as an Iceberg or Delta table."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from millrace.functions.columns import quoted
+from millrace.sources.table import DELETED, Table
+
+
+def merge_statement(target: str, source: str, columns: Sequence[str], keys: Sequence[str]) -> str:
+    """SQL that applies `source`, which has one row per key with a `_deleted` flag. Repeating it changes nothing."""
+    names = list(map(quoted, columns))
+    same_key = " AND ".join(f"t.{key} IS NOT DISTINCT FROM s.{key}" for key in map(quoted, keys))
+    updates = ", ".join(f"{name} = s.{name}" for name in names)
+    values = ", ".join(f"s.{name}" for name in names)
+    return f"""
+        MERGE INTO {target} t USING {source} s ON {same_key}
+        WHEN MATCHED AND s.{DELETED} THEN DELETE
+        WHEN MATCHED THEN UPDATE SET {updates}
+        WHEN NOT MATCHED AND NOT s.{DELETED} THEN INSERT ({", ".join(names)}) VALUES ({values})"""
+
+
+def mirror_into(target: str, output: Table) -> Callable[[int], None]:
+    """An `after_batch` hook that merges each batch of `output` into the existing catalog table `target`.
+
+    The session needs that table format's own connector.
+    """
+    if not output.keys or output.sequence:
+        raise ValueError("only a keyed output in which the last write wins can be mirrored")
+
+    def merge(batch_id: int) -> None:
+        changes = output.written(batch_id)
+        statement = merge_statement(target, "{changes}", changes.drop(DELETED).columns, output.keys)
+        output.spark.sql(statement, changes=changes)
+
+    return merge

@@ -27,23 +27,21 @@ from pyspark.sql.datasource import (
 )
 from pyspark.sql.types import StructType
 
-from millrace.session import ship_by_value
 from millrace.sources.schemas import SCHEMAS
 from millrace.sources.storage import Folder
 
 QUEUE_FORMAT = "millrace_queue"
 
 
-def register_queue_format(spark: SparkSession) -> None:
-    ship_by_value(__name__)
-    spark.dataSource.register(QueueDataSource)
-
-
 def enqueue(records: DataFrame, queue_dir: str) -> None:
     """Add broker records to a queue. Within a split, their offsets must exceed those already there."""
     queue = Folder(records.sparkSession, queue_dir)
     split = F.concat_ws("-", F.md5("topic"), "partition_no").alias("split")
-    in_order = records.select("*", split).repartitionByRange("split", "log_offset").sortWithinPartitions("split", "log_offset")
+    in_order = (
+        records.select("*", split)
+        .repartitionByRange("split", "log_offset")
+        .sortWithinPartitions("split", "log_offset")
+    )
     in_order.write.partitionBy("split").parquet(f"{queue.path}/{queue.reserve('segments')}")
 
 
@@ -93,7 +91,9 @@ class QueueReader(DataSourceStreamReader):
         return {}
 
     def latestOffset(self) -> dict:
-        return {chunk.split: chunk.last for chunk in sorted(self._chunks(), key=lambda chunk: (chunk.split, chunk.last))}
+        return {
+            chunk.split: chunk.last for chunk in sorted(self._chunks(), key=lambda chunk: (chunk.split, chunk.last))
+        }
 
     def partitions(self, start: dict, end: dict) -> list[Chunk]:
         wanted = []

@@ -212,8 +212,10 @@ class Table:
         merged = self._latest(schema, newest)
         if self.keys and not self.sequence and len(newest) == len(folders):
             merged = merged.where(~F.col(DELETED))
+        # Files in key order let a filter on the first key skip most of them.
+        merged = merged.orderBy(*self.keys) if self.keys else merged.hint("rebalance")
         weight = sum(folders.pop(name) for name in newest)
-        return self._fold({**folders, self._write(merged.hint("rebalance"), version): weight}, schema, version)
+        return self._fold({**folders, self._write(merged, version): weight}, schema, version)
 
     def _publish(self, commit: Commit) -> None:
         stamped = replace(commit, committed_at=datetime.now(UTC).isoformat())

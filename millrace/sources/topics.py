@@ -90,4 +90,8 @@ def keyed_messages(
     """
     value = F.when(~deleted, F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
     messages = changes.select(F.col(key).cast("string").alias("key"), value.alias("value"), *order)
-    return Timeline.of(messages, ["key"], order, distinct=True).number("sequence").rows.select("key", "value", "sequence")
+    return (
+        Timeline.of(messages, ["key"], order, distinct=True)
+        .number("sequence")
+        .rows.select("key", "value", "sequence")
+    )

@@ -10,16 +10,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import instant
 from millrace.operators.skew import join_on_keys
 from millrace.operators.timeline import Timeline
+from millrace.session import materialize
 from millrace.sources.table import Table
 
 
 def stored_for(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame | None:
-    """The stored rows that share `keys` (by default the table's) with `rows`; None before the first batch."""
+    """The stored rows that share `keys` (by default the table's) with `rows`; None before the first batch.
+
+    The range of the first key is pushed into the scan, so a table keyed by time is read only near its end.
+    """
     keys = keys or table.keys
-    stored = table.before(batch_id)
-    return None if stored is None else join_on_keys(stored, rows.select(*keys).distinct(), keys, "left_semi")
+    if (stored := table.before(batch_id)) is None:
+        return None
+    touched = materialize(rows.select(*keys).distinct())
+    leading = F.col(keys[0])
+    low, high = touched.agg(F.min(leading), F.max(leading)).first()
+    literal = instant if low is not None and dict(touched.dtypes)[keys[0]] == "timestamp_ntz" else F.lit
+    in_range = stored.where(leading.isNull() | leading.between(literal(low), literal(high)))
+    return join_on_keys(in_range, touched, keys, "left_semi")
 
 
 def with_stored(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -41,7 +52,9 @@ def merge_into(
 
     Every column keeps the type that it has in `rows`, so the schema is the same after each batch.
     """
-    merged = [aggregate.cast(rows.schema[name].dataType.simpleString()).alias(name) for name, aggregate in aggregates.items()]
+    merged = [
+        aggregate.cast(rows.schema[name].dataType.simpleString()).alias(name) for name, aggregate in aggregates.items()
+    ]
     combined = with_stored(table, rows, batch_id).groupBy(*table.keys).agg(*merged)
     table.upsert(combined, batch_id, notes, delete_where=delete_where)
 

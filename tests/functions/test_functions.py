@@ -32,7 +32,18 @@ def test_only_one_whole_object_is_json(spark):
 @pytest.mark.parametrize(
     ("data_type", "expected"),
     [
-        ("bigint", {"-7": -7, "7.0": None, "7e0": None, '"7"': None, "true": None, str(2**63 - 1): 2**63 - 1, str(2**63): None}),
+        (
+            "bigint",
+            {
+                "-7": -7,
+                "7.0": None,
+                "7e0": None,
+                '"7"': None,
+                "true": None,
+                str(2**63 - 1): 2**63 - 1,
+                str(2**63): None,
+            },
+        ),
         ("int", {str(2**31 - 1): 2**31 - 1, str(2**31): None}),
         ("string", {'"\\u00e9"': "é", '""': "", "7": None, "{}": None, "null": None}),
         ("decimal(10,2)", {"1.005": Decimal("1.01"), "2": Decimal(2), "1e2": Decimal(100), '"1"': None, "1e30": None}),
@@ -48,14 +59,26 @@ def test_a_null_field_is_not_a_missing_one(spark):
 
 
 def test_iso_times(spark):
-    invalid = ["2026-02-30T00:00:00Z", "2026-03-08T24:00:00Z", "2026-03-08 02:00:00", "2026-03-08T02:00:00Z\n", "soon", None]
+    invalid = [
+        "2026-02-30T00:00:00Z",
+        "2026-03-08T24:00:00Z",
+        "2026-03-08 02:00:00",
+        "2026-03-08T02:00:00Z\n",
+        "soon",
+        None,
+    ]
     valid = {"2026-03-08T02:00:00Z": at(0), "2026-03-08T02:00:00.25Z": at(0.25)}
     check(spark, parse_iso_utc(F.col("v")), "string", valid | dict.fromkeys(invalid))
 
 
 def test_time_arithmetic_ignores_the_session_zone(spark):
     check(spark, from_zoned(to_zoned("v")), "timestamp_ntz", {at(1800.000001): at(1800.000001), None: None})
-    check(spark, floor_time("v", HOUR), "timestamp_ntz", {at(3599): at(0), datetime(1969, 1, 1, 0, 1): datetime(1969, 1, 1)})
+    check(
+        spark,
+        floor_time("v", HOUR),
+        "timestamp_ntz",
+        {at(3599): at(0), datetime(1969, 1, 1, 0, 1): datetime(1969, 1, 1)},
+    )
     check(spark, from_epoch_millis("v"), "bigint", {1772935200001: at(0.001), 2**63 - 1: None, -(2**63): None})
 
 

@@ -43,7 +43,12 @@ def dense_tables(seed: int = 0, rows: int = 600) -> dict[str, pa.Table]:
         "order_stream",
         "order_id",
         [0, 0, 1, 5, 30, 60, 300],
-        lambda _: {"product_id": 200007, "quantity": pick([None, 1, 2]), "amount": amount(), "shipping_country": pick([None, "DE"])},
+        lambda _: {
+            "product_id": 200007,
+            "quantity": pick([None, 1, 2]),
+            "amount": amount(),
+            "shipping_country": pick([None, "DE"]),
+        },
     )
     order_ids = orders["order_id"].to_pylist()
     payments = stream(
@@ -57,9 +62,16 @@ def dense_tables(seed: int = 0, rows: int = 600) -> dict[str, pa.Table]:
             "geo": pick([None, {"lat": 0.0, "lon": 999.0}, *_PLACES * 3]),
         },
     )
-    login_types = ["LOGIN_FAIL"] * 8 + ["LOGIN_SUCCESS"] * 3 + ["LOGIN_RECOVERY", "PASSWORD_CHANGE", "EMAIL_CHANGE", "PHONE_CHANGE", "LOGOUT", None]
+    login_types = (
+        ["LOGIN_FAIL"] * 8
+        + ["LOGIN_SUCCESS"] * 3
+        + ["LOGIN_RECOVERY", "PASSWORD_CHANGE", "EMAIL_CHANGE", "PHONE_CHANGE", "LOGOUT", None]
+    )
     logins = stream(
-        "login_events", "login_id", [0, 0, 10, 20, 30], lambda _: {"event_type": pick(login_types), "ip": pick([None, *"abcdefgh"])}
+        "login_events",
+        "login_id",
+        [0, 0, 10, 20, 30],
+        lambda _: {"event_type": pick(login_types), "ip": pick([None, *"abcdefgh"])},
     )
     action_types = ["view"] * 4 + ["add_to_cart"] * 4 + ["idle"] * 5 + ["checkout", None]
     actions = stream(
@@ -73,7 +85,16 @@ def dense_tables(seed: int = 0, rows: int = 600) -> dict[str, pa.Table]:
             "amount": amount(),
         },
     )
-    profiles = [{"version_id": 1, "user_id": 1, "home_country": "DE", "segment": "vip", "is_deleted": False, "update_time": at(9000)}]
+    profiles = [
+        {
+            "version_id": 1,
+            "user_id": 1,
+            "home_country": "DE",
+            "segment": "vip",
+            "is_deleted": False,
+            "update_time": at(9000),
+        }
+    ]
     return {
         "order_stream": orders,
         "payments": payments,

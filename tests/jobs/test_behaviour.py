@@ -54,17 +54,36 @@ def records(topic, bodies, first=0, step=1):
 
 
 def action(event_id, second, **fields):
-    return {"event_id": event_id, "user_id": 1, "event_time": at(second), "arrival_time": at(second), "source_partition": 0, **fields}
+    return {
+        "event_id": event_id,
+        "user_id": 1,
+        "event_time": at(second),
+        "arrival_time": at(second),
+        "source_partition": 0,
+        **fields,
+    }
 
 
 def payment(payment_id, second, amount):
-    return {"payment_id": payment_id, "user_id": 1, "amount": amount, "event_time": at(second), "arrival_time": at(second)}
+    return {
+        "payment_id": payment_id,
+        "user_id": 1,
+        "amount": amount,
+        "event_time": at(second),
+        "arrival_time": at(second),
+    }
 
 
 def test_json_validation_and_strict_mode(spark, tmp_path):
     # All but the first of these made-up events are deliberately flawed.
     event = '{"event_id": %s, "user_id": 2, "amount": %s, "category": "%s", "event_time": 0}'
-    bodies = [event % ("1", "0.005", "a"), event % ("1.0", "1", "a"), event % ("1", "99999999.991", "a"), event % ("1", "1", "  "), "{"]
+    bodies = [
+        event % ("1", "0.005", "a"),
+        event % ("1.0", "1", "a"),
+        event % ("1", "99999999.991", "a"),
+        event % ("1", "1", "  "),
+        "{",
+    ]
     deliver(tmp_path, "topic_records", records("events-json", bodies))
     result = json_ingest_dead_letters(spark, str(tmp_path)).selectExpr("outcome", "string(amount)", "event_time")
     assert_rows(result, [("ok", "0.01", at(0)), *[("validation_failed", None, None)] * 3, ("parse_error", None, None)])
@@ -87,20 +106,38 @@ def test_binary_events_decode_convert_and_are_set_aside(spark, tmp_path, run):
 
 
 def test_order_states_equal_a_replay_and_retries_expire_after_a_day(spark, tmp_path, run):
-    command = '{"order_id": 1, "type": "%s", "request_id": "%s", "items": [{"price": 1.004}, {"price": 2.001}, {"price": "9"}, 5]}'
+    command = """{"order_id": 1, "type": "%s", "request_id": "%s",
+        "items": [{"price": 1.004}, {"price": 2.001}, {"price": "9"}, 5]}"""
     steps = [("pay", "p"), ("place", "o"), ("pay", "p"), ("pay", "p"), ("cancel", "c"), ("place", "x")]
     sent = records("order-commands", [command % step for step in steps], step=8 * 3600)
     for batch in (sent[:2], sent[2:4], sent[4:]):
         deliver(tmp_path, "topic_records", batch)
     events = order_lifecycle_events(spark, run.input_dir, run.options).selectExpr("record_id", "event", "string(total)")
-    assert_rows(events, [(0, "REJECTED", None), (1, "PLACED", "3.01"), (3, "PAID", "3.01"), (4, "REJECTED", "3.01"), (5, "REJECTED", "3.01")])
+    assert_rows(
+        events,
+        [
+            (0, "REJECTED", None),
+            (1, "PLACED", "3.01"),
+            (3, "PAID", "3.01"),
+            (4, "REJECTED", "3.01"),
+            (5, "REJECTED", "3.01"),
+        ],
+    )
     assert_rows(replay_events(run.output("order_events").read()), run.output("order_states", ["order_id"]).read())
 
 
 def test_a_message_passes_again_exactly_when_its_id_expires(spark, tmp_path, run):
     week = WEEK.total_seconds()
     first = [action(1, 0, message_id="m"), action(2, 5, message_id="m"), action(3, 5), action(4, 5)]
-    for batch in (first, [*first, action(5, week - 0.001, message_id="m"), action(6, week, message_id="m"), action(7, week + 5, message_id="m")]):
+    for batch in (
+        first,
+        [
+            *first,
+            action(5, week - 0.001, message_id="m"),
+            action(6, week, message_id="m"),
+            action(7, week + 5, message_id="m"),
+        ],
+    ):
         deliver(tmp_path, "user_actions", batch)
     assert_rows(dedup_messages_ttl(spark, run.input_dir, run.options).select("event_id"), [(1,), (3,), (4,), (6,)])
 
@@ -141,7 +178,10 @@ def test_a_backfill_skips_the_overlap_and_never_rereads_the_history(spark, tmp_p
     backfill_then_follow(history, run.stream("user_actions"), run.options)
     deliver(tmp_path, "user_actions", [action(3, 12)])
     unreadable = history.where(F.raise_error("read again").isNull())
-    assert_rows(backfill_then_follow(unreadable, run.stream("user_actions"), run.options), [(1, 3, 2, at(0), at(12)), (2, 1, 0, at(10), at(10))])
+    assert_rows(
+        backfill_then_follow(unreadable, run.stream("user_actions"), run.options),
+        [(1, 3, 2, at(0), at(12)), (2, 1, 0, at(10), at(10))],
+    )
 
 
 def test_partitions_are_consumed_once_from_the_start_date(spark, tmp_path, run):
@@ -159,7 +199,13 @@ def test_unknown_segments_are_explained(spark):
     payments = spark.createDataFrame([(7, 1), (7, 1), (8, 2), (9, 3), (10, None)], "payment_id int, user_id int")
     assert_rows(
         lookup_segments(payments, lambda: request).drop("user_id"),
-        [(7, "found", "vip"), (7, "found", "vip"), (8, "found", None), (9, "missing", "unknown"), (10, "no_key", "unknown")],
+        [
+            (7, "found", "vip"),
+            (7, "found", "vip"),
+            (8, "found", None),
+            (9, "missing", "unknown"),
+            (10, "no_key", "unknown"),
+        ],
     )
 
 
@@ -171,8 +217,12 @@ def test_a_flawed_delivery_fails_the_strict_audit(spark, tmp_path, bodies):
 
 
 def test_a_clean_delivery_passes_and_logs_without_traces_do_not(spark, tmp_path):
-    deliver(tmp_path, "topic_records", records("sequence-ids", ["2", "1", "ping"]) + records("task-logs", ["started"], 3))
-    assert_rows(delivery_audit(spark, str(tmp_path), strict=True), [("delivered", 1, 2, 2), ("unreadable", None, None, 1)])
+    deliver(
+        tmp_path, "topic_records", records("sequence-ids", ["2", "1", "ping"]) + records("task-logs", ["started"], 3)
+    )
+    assert_rows(
+        delivery_audit(spark, str(tmp_path), strict=True), [("delivered", 1, 2, 2), ("unreadable", None, None, 1)]
+    )
     with pytest.raises(ValueError, match="no line"):
         phase_durations(spark, str(tmp_path))
 
@@ -180,7 +230,11 @@ def test_a_clean_delivery_passes_and_logs_without_traces_do_not(spark, tmp_path)
 def test_users_own_functions(spark, tmp_path):
     register_function(spark, "initial", lambda name: name and name[0], "string")
     register_function(spark, "unpipe", lambda lines: lines.str.replace("|", ","), "string", vectorized=True)
-    deliver(tmp_path, "profile_versions", [{"version_id": 1, "user_id": 1, "user_name": "straße", "is_deleted": False, "update_time": at(0)}])
+    deliver(
+        tmp_path,
+        "profile_versions",
+        [{"version_id": 1, "user_id": 1, "user_name": "straße", "is_deleted": False, "update_time": at(0)}],
+    )
     deliver(tmp_path, "topic_records", records("events-csv", ["u1|tap|1772935200000", "heartbeat"]))
     deliver(tmp_path, "user_actions", [action(1, 0, tags=["a b", "a"]), action(2, 0)])
     deliver(tmp_path, "payments", [payment(n, n * 1000, n) for n in range(6)])
@@ -188,10 +242,14 @@ def test_users_own_functions(spark, tmp_path):
     assert profile_contact_fields(spark, str(tmp_path)).first().name_upper == "STRASSE"
     assert profile_contact_fields(spark, str(tmp_path), name_function="initial").first().name_upper == "s"
     assert_rows(legacy_event_migration(spark, str(tmp_path), parser="unpipe"), [(0, 1, "tap", at(0), "straße", None)])
-    split = tag_counts(spark, str(tmp_path), expand=lambda tags: ((word,) for tag in tags or () for word in tag.split()))
+    split = tag_counts(
+        spark, str(tmp_path), expand=lambda tags: ((word,) for tag in tags or () for word in tag.split())
+    )
     assert_rows(split, [("a", 2, 1), ("b", 1, 1)])
     squares = Aggregator(lambda rows: sum(rows.amount**2), add, float, "double")
-    assert_rows(hourly_amount_stats(spark, str(tmp_path), custom={"squares": squares}).select("squares"), [(14.0,), (41.0,)])
+    assert_rows(
+        hourly_amount_stats(spark, str(tmp_path), custom={"squares": squares}).select("squares"), [(14.0,), (41.0,)]
+    )
 
 
 def test_word_counts_survive_being_discarded(spark, tmp_path):
@@ -215,5 +273,7 @@ def test_products_as_of_a_time(spark, tmp_path):
 
 def test_timeline_files_hold_each_users_rows_together_and_in_order(spark):
     stored = spark.read.parquet(*user_timeline_export(spark, data_dir("sf0.01")).inputFiles())
-    in_file_order = [row[2:] for row in sorted(tuples(stored.select("_metadata.file_name", "_metadata.row_index", "user_id", "seq")))]
+    in_file_order = [
+        row[2:] for row in sorted(tuples(stored.select("_metadata.file_name", "_metadata.row_index", "user_id", "seq")))
+    ]
     assert in_file_order == sorted(in_file_order)

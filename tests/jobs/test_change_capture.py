@@ -16,7 +16,15 @@ CREATE = {"change": "create", "columns": {"name": "string", "points": "int"}}
 
 def change(lsn, op, row_id=None, image=None, table="public.customers"):
     text = json.dumps(image) if isinstance(image, dict) else image
-    return {"lsn": lsn, "source_table": table, "op": op, "row_id": row_id, "after_row": text, "commit_time": at(lsn), "arrival_time": at(lsn)}
+    return {
+        "lsn": lsn,
+        "source_table": table,
+        "op": op,
+        "row_id": row_id,
+        "after_row": text,
+        "commit_time": at(lsn),
+        "arrival_time": at(lsn),
+    }
 
 
 def fit(value, data_type):
@@ -91,7 +99,11 @@ def test_schema_evolution_under_arbitrary_changes(spark, tmp_path, seed):
 
 
 def test_strict_and_forgiving_policies(caplog):
-    announced = [(1, json.dumps(CREATE)), (2, '{"change": "drop", "column": "fax"}'), (3, '{"change": "drop", "column": "name"}')]
+    announced = [
+        (1, json.dumps(CREATE)),
+        (2, '{"change": "drop", "column": "fax"}'),
+        (3, '{"change": "drop", "column": "name"}'),
+    ]
     with pytest.raises(SchemaChangeError):
         EvolvedSchema.replay(announced, "exception")
     with caplog.at_level(logging.WARNING):
@@ -100,7 +112,12 @@ def test_strict_and_forgiving_policies(caplog):
 
 
 def test_a_replica_gains_late_announced_columns_and_quarantines_bad_changes(spark, tmp_path):
-    first = [change(1, "s", image=CREATE), change(2, "r", 1, {"name": "a"}), change(6, "c", 2, {"name": "b", "locale": "fr"}), change(9, "d", 3)]
+    first = [
+        change(1, "s", image=CREATE),
+        change(2, "r", 1, {"name": "a"}),
+        change(6, "c", 2, {"name": "b", "locale": "fr"}),
+        change(9, "d", 3),
+    ]
     addition = {"change": "add", "column": "locale", "type": "string", "default": "en"}
     # The image that is cut short is made up.
     second = [change(5, "s", image=addition), change(7, "c", 3, {"name": "gone"}), change(8, "u", 1, '{"name": "')]
@@ -109,7 +126,9 @@ def test_a_replica_gains_late_announced_columns_and_quarantines_bad_changes(spar
     cdc_replicate_tables(spark, str(tmp_path), RunOptions(str(tmp_path / "lake"), files_per_batch=1))
     customers = Table(spark, str(tmp_path / "lake" / "customers"), ["_row_id"], sequence=["_lsn"]).read()
     assert_rows(customers.select("name", "locale"), [("a", "en"), ("b", "fr")])
-    assert_rows(Table(spark, str(tmp_path / "lake" / "quarantine")).read().select("lsn", "problem"), [(8, "unreadable_image")])
+    assert_rows(
+        Table(spark, str(tmp_path / "lake" / "quarantine")).read().select("lsn", "problem"), [(8, "unreadable_image")]
+    )
 
 
 def test_a_customer_whose_last_open_order_moves_away_is_deleted(spark, tmp_path):

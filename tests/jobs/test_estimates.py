@@ -5,11 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pyarrow.parquet as pq
 
-from millrace.jobs.sketches.estimates import (
-    approx_amount_percentiles,
-    approx_daily_users,
-    approx_product_frequency,
-)
+from millrace.jobs.sketches.estimates import approx_amount_percentiles, approx_daily_users, approx_product_frequency
 from millrace.jobs.state.messages import approx_dedup_messages
 from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
@@ -21,7 +17,8 @@ def exact(sql: str) -> list[tuple]:
 
 
 def test_daily_users(spark):
-    visits = exact("SELECT DISTINCT event_time::DATE, user_id FROM user_actions WHERE user_id IS NOT NULL AND event_time IS NOT NULL")
+    visits = exact("SELECT DISTINCT event_time::DATE, user_id FROM user_actions")
+    visits = [visit for visit in visits if None not in visit]
     estimates = tuples(approx_daily_users(spark, data_dir("sf0.1")))
     assert {day for day, *_ in estimates} == {day for day, _ in visits}
     for day, daily, to_date in estimates:
@@ -39,7 +36,9 @@ def test_product_frequency(spark):
 
 
 def test_amount_percentiles(spark):
-    amounts = dict(exact("SELECT currency, list(amount ORDER BY amount) FROM payments WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY 1"))
+    sorted_amounts = """SELECT currency, list(amount ORDER BY amount) FROM payments
+        WHERE amount IS NOT NULL AND currency IS NOT NULL GROUP BY currency"""
+    amounts = dict(exact(sorted_amounts))
     for currency, count, *estimates in tuples(approx_amount_percentiles(spark, data_dir("sf0.1"))):
         ascending = amounts.pop(currency)
         assert count == len(ascending)
@@ -56,7 +55,9 @@ def test_bloom_deduplication_passes_no_repeat_and_loses_few_across_a_crash(spark
         """SELECT message_id, event_id, arrival_time FROM user_actions WHERE message_id IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY arrival_time, event_id) = 1"""
     )
-    result = with_crash_drill(spark, lambda options: approx_dedup_messages(spark, str(tmp_path), options), RunOptions(files_per_batch=1), 2)
+    result = with_crash_drill(
+        spark, lambda options: approx_dedup_messages(spark, str(tmp_path), options), RunOptions(files_per_batch=1), 2
+    )
     passed = tuples(result)
     assert len(passed) == len(set(passed)) and set(passed) <= set(firsts)
     assert len(passed) >= 0.999 * len(firsts)

@@ -13,7 +13,8 @@ from millrace.sources.table import Table
 from millrace.streaming.run import RunOptions
 from tests.support import assert_rows, data_dir, deliver, duck, tuples
 
-UNSEEN_PAYMENTS = "SELECT DISTINCT payment_id, is_fraud AS label FROM payments WHERE is_fraud IS NOT NULL AND arrival_time >= '2026-03-09'"
+UNSEEN_PAYMENTS = """SELECT DISTINCT payment_id, is_fraud AS label FROM payments
+    WHERE is_fraud IS NOT NULL AND arrival_time >= '2026-03-09'"""
 LABELS = "SELECT doc_id, toxic = 1 AS label FROM labels"
 
 
@@ -28,12 +29,17 @@ def test_fraud_model(spark, tmp_path):
     scored = fraud_model_alerts(spark, data_dir("sf0.1"), RunOptions(str(tmp_path))).toPandas()
     assert scored.payment_id.is_unique and scored.fraud_score.between(0, 1).all()
     assert area_under_curve(scored, "fraud_score", UNSEEN_PAYMENTS) > 0.85
-    assert 0 < scored.is_alert.sum() == (scored.fraud_score > 0.8).sum() == Table(spark, str(tmp_path / "alerts")).read().count()
+    assert 0 < scored.is_alert.sum() == (scored.fraud_score > 0.8).sum() == Table(
+        spark, str(tmp_path / "alerts")
+    ).read().count()
 
 
 def test_each_arm_has_its_own_users_and_model(spark):
     scored = fraud_model_ab_split(spark, data_dir("sf0.1")).toPandas()
-    arms = duck("SELECT DISTINCT payment_id, amount, if(md5(user_id::VARCHAR) >= '8', 'b', 'a') AS arm FROM payments", data_dir("sf0.1"))
+    arms = duck(
+        "SELECT DISTINCT payment_id, amount, if(md5(user_id::VARCHAR) >= '8', 'b', 'a') AS arm FROM payments",
+        data_dir("sf0.1"),
+    )
     matched = scored.merge(arms.to_pandas())
     assert len(matched) == len(scored) == len(arms)
     assert matched[matched.arm == "a"].groupby("amount").fraud_score.nunique().max() == 1
@@ -75,7 +81,8 @@ SELECT event_id, other, similarity
 FROM user_actions JOIN neighbours USING (product_id)
 JOIN product_versions v ON v.product_id = other AND update_time <= event_time
 WHERE event_type = 'view' AND user_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY event_id, other ORDER BY update_time DESC, version_id DESC) = 1 AND NOT is_deleted
+QUALIFY row_number() OVER (PARTITION BY event_id, other ORDER BY update_time DESC, version_id DESC) = 1
+    AND NOT is_deleted
 """
 
 

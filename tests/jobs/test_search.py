@@ -65,13 +65,17 @@ def test_cells_have_settled(spark):
     cells, own, similarity = (np.array([row[column] for row in rows]) for column in (1, 2, 3))
     centroids = np.unique(own, axis=0)
     assert math.sqrt(len(rows)) / 2 <= len(centroids) == len(set(cells)) <= math.ceil(math.sqrt(len(rows)))
-    assert similarity == pytest.approx((points * own).sum(axis=1)) and similarity == pytest.approx((points @ centroids.T).max(axis=1))
+    assert similarity == pytest.approx((points * own).sum(axis=1)) and similarity == pytest.approx(
+        (points @ centroids.T).max(axis=1)
+    )
     recentred = sum(np.linalg.norm(points[cells == cell].sum(axis=0)) for cell in set(cells)) / len(rows)
     assert recentred - similarity.mean() < 0.001
 
 
 def test_unusable_vectors_are_reported(spark, tmp_path):
-    deliver(tmp_path, "product_vectors", [{"product_id": 1, "embedding": [1.0]}, {"product_id": 2, "embedding": [0.0] * 32}])
+    deliver(
+        tmp_path, "product_vectors", [{"product_id": 1, "embedding": [1.0]}, {"product_id": 2, "embedding": [0.0] * 32}]
+    )
     deliver(tmp_path, "product_versions", [])
     assert nearest_replacements_exact(spark, str(tmp_path), RunOptions(str(tmp_path / "output"))).isEmpty()
     rejected = Table(spark, str(tmp_path / "output" / "rejected_vectors")).read()
@@ -83,7 +87,11 @@ def test_the_responder_gets_documents_and_history(spark, tmp_path):
     # These chat turns and help texts are made up for the test.
     turns = [("user", "hello"), ("assistant", "hi"), ("user", "How long do refunds take?"), ("user", "???")]
     texts = ["We are open daily. Refunds take a week, long refunds take two.", "Parcels ship by air.", None]
-    deliver(tmp_path, "conversations", [{"conv_id": 1, "turn": n, "role": role, "text": text} for n, (role, text) in enumerate(turns)])
+    deliver(
+        tmp_path,
+        "conversations",
+        [{"conv_id": 1, "turn": n, "role": role, "text": text} for n, (role, text) in enumerate(turns)],
+    )
     deliver(tmp_path, "documents", [{"doc_id": n, "text": text} for n, text in enumerate(texts)])
     replies = dict(tuples(support_agent_replies(spark, str(tmp_path)).select("turn", "reply")))
     assert replies.keys() == {0, 2, 3} and replies[2] == "Refunds take a week, long refunds take two."

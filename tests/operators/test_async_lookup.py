@@ -59,7 +59,9 @@ def test_outcomes_and_timeout_policies(spark):
 
     def enrich(on_timeout):
         rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "key int").coalesce(1)
-        return async_lookup(rows, "key", lambda: request, "name string", LookupPolicy(timeout=300 * MILLISECOND, on_timeout=on_timeout))
+        return async_lookup(
+            rows, "key", lambda: request, "name string", LookupPolicy(timeout=300 * MILLISECOND, on_timeout=on_timeout)
+        )
 
     answered = [(1, "found", "one"), (1, "found", "one"), (2, "missing", None), (None, "no_key", None)]
     assert_rows(enrich("fallback"), [*answered, (3, "timeout", None)])

@@ -1,24 +1,32 @@
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.operators.changelog import (
-    signed_sums,
-    to_append_form,
-    to_retract_form,
-    to_table,
-    to_upsert_form,
-)
+from millrace.operators.changelog import signed_sums, to_append_form, to_retract_form, to_table, to_upsert_form
 from tests.support import assert_rows
 
 SCHEMA = "seq int, row_kind string, key string, v int"
-UPSERTS = [(1, "+I", "a", 100), (2, "+I", "b", 200), (3, "+U", "a", 50), (4, "-D", "b", None), (5, "+I", "b", None), (6, "-D", "c", None)]
+UPSERTS = [
+    (1, "+I", "a", 100),
+    (2, "+I", "b", 200),
+    (3, "+U", "a", 50),
+    (4, "-D", "b", None),
+    (5, "+I", "b", None),
+    (6, "-D", "c", None),
+]
 
 
 def test_retract_form_restores_the_old_rows(spark):
     retract = to_retract_form(spark.createDataFrame(UPSERTS, SCHEMA), ["key"], "seq")
     assert_rows(
         retract,
-        [(1, "+I", "a", 100), (2, "+I", "b", 200), (3, "-U", "a", 100), (3, "+U", "a", 50), (4, "-D", "b", 200), (5, "+I", "b", None)],
+        [
+            (1, "+I", "a", 100),
+            (2, "+I", "b", 200),
+            (3, "-U", "a", 100),
+            (3, "+U", "a", 50),
+            (4, "-D", "b", 200),
+            (5, "+I", "b", None),
+        ],
     )
     assert to_upsert_form(retract).count() == 5
 

@@ -5,20 +5,15 @@ import numpy as np
 import pytest
 
 from millrace.operators.classifier import Classifier, Features
-from millrace.operators.inference import (
-    HASHED_EMBEDDER,
-    BatchModel,
-    SignatureError,
-    onnx_model,
-    predict,
-    text_embedder,
-)
+from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, SignatureError, onnx_model, predict, text_embedder
 from tests.support import assert_rows
 
 
 def test_embeddings_ignore_case_order_and_punctuation(spark):
     texts = ["Red shoes, size 9", "9 SIZE shoes... red", "", None, "é ü"]
-    vectors = dict(predict(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), HASHED_EMBEDDER).collect())
+    vectors = dict(
+        predict(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), HASHED_EMBEDDER).collect()
+    )
     assert vectors[0] == vectors[1] and math.isclose(np.linalg.norm(vectors[0]), 1)
     assert vectors[2] is vectors[3] is vectors[4] is None
 
@@ -30,19 +25,27 @@ def test_a_models_inputs_and_outputs_are_checked(spark):
     with pytest.raises(Exception, match="dimension 4"):
         predict(texts, text_embedder(lambda: lambda batch: np.ones((len(batch), 3)), 4)).collect()
     with pytest.raises(Exception, match="one value per row"):
-        predict(texts, BatchModel({"text": "string"}, {"score": "double"}, lambda: lambda text: {"score": []})).collect()
+        predict(
+            texts, BatchModel({"text": "string"}, {"score": "double"}, lambda: lambda text: {"score": []})
+        ).collect()
 
 
 def test_an_onnx_model_scores_batches(spark):
     examples = pytest.importorskip("onnxruntime.datasets")
     # This sample model multiplies a 3 x 2 input by the numbers 1 to 6.
-    model = onnx_model(Path(examples.get_example("mul_1.onnx")).read_bytes(), {"X": "array<float>"}, {"Y": "array<float>"})
+    model = onnx_model(
+        Path(examples.get_example("mul_1.onnx")).read_bytes(), {"X": "array<float>"}, {"Y": "array<float>"}
+    )
     rows = spark.range(3, numPartitions=1).selectExpr("id", "array(1F, 10F) AS X")
     assert_rows(predict(rows, model), [(0, [1.0, 20.0]), (1, [3.0, 40.0]), (2, [5.0, 60.0])])
 
 
 def test_a_saved_classifier_recovers_the_true_probabilities(spark, tmp_path):
-    rows = spark.range(20_000).selectExpr("id % 41 / 10 - 2 AS x").selectExpr("x", "rand(1) < 1 / (1 + exp(1 - 2 * x)) AS hit")
+    rows = (
+        spark.range(20_000)
+        .selectExpr("id % 41 / 10 - 2 AS x")
+        .selectExpr("x", "rand(1) < 1 / (1 + exp(1 - 2 * x)) AS hit")
+    )
     Classifier.train(rows, "hit", Features({"x": "double"}, ["x"]), "p", penalty=0).save(spark, str(tmp_path))
     model = Classifier.load(spark, str(tmp_path), "p")
     scores = dict(model.score(spark.createDataFrame([(0.5,), (None,)], "x double")).collect())

@@ -16,7 +16,13 @@ from tests.support import assert_rows, at
 def test_as_of_join_matches_a_search_of_all_versions(spark, how, page_size):
     pick = random.Random(0).choice
     versions = [
-        (pick([1, 1, 1, 2, None]), n, at(pick(range(0, 100, 5))), pick([False, False, False, True]), pick([None, "a", "b"]))
+        (
+            pick([1, 1, 1, 2, None]),
+            n,
+            at(pick(range(0, 100, 5))),
+            pick([False, False, False, True]),
+            pick([None, "a", "b"]),
+        )
         for n in range(80)
     ]
     facts = [(n, pick([1, 1, 2, 3, None]), pick([None, *map(at, range(-10, 110))])) for n in range(200)] * 2
@@ -24,13 +30,17 @@ def test_as_of_join_matches_a_search_of_all_versions(spark, how, page_size):
     expected = []
     for fact in facts:
         _, key, time = fact
-        earlier = [(v[2], v[1], v[3], v[4]) for v in versions if key is not None and v[0] == key and time and v[2] <= time]
+        earlier = [
+            (v[2], v[1], v[3], v[4]) for v in versions if key is not None and v[0] == key and time and v[2] <= time
+        ]
         *_, is_deleted, value = max(earlier, default=(True, None))
         if how == "left" or not is_deleted:
             expected.append((*fact, None if is_deleted else value))
     joined = as_of_join(
         spark.createDataFrame(facts, "id int, key int, event_time timestamp_ntz"),
-        spark.createDataFrame(versions * 2, "key int, version_id int, update_time timestamp_ntz, is_deleted boolean, v string"),
+        spark.createDataFrame(
+            versions * 2, "key int, version_id int, update_time timestamp_ntz, is_deleted boolean, v string"
+        ),
         ["key"],
         ["v"],
         how=how,
@@ -70,9 +80,17 @@ def test_lookup_join_salts_hot_keys_without_changing_rows(spark, small_blocks, h
 
 
 def test_a_null_rule_field_means_any_and_a_null_event_field_fails_a_set_one(spark):
-    events = spark.createDataFrame([(1, "EUR", "DE"), (2, None, "DE"), (3, "eur", None)], "id int, currency string, country string")
+    events = spark.createDataFrame(
+        [(1, "EUR", "DE"), (2, None, "DE"), (3, "eur", None)], "id int, currency string, country string"
+    )
     rules = spark.createDataFrame(
-        [("all", None, None), ("euro", "EUR", None), ("german", None, "DE"), ("both", "EUR", "DE"), ("off", None, None)],
+        [
+            ("all", None, None),
+            ("euro", "EUR", None),
+            ("german", None, "DE"),
+            ("both", "EUR", "DE"),
+            ("off", None, None),
+        ],
         "rule string, currency string, country string",
     )
     matches = match_rules(events, rules, ["currency", "country"], F.col("rule") != "off").select("id", "rule")
@@ -80,10 +98,31 @@ def test_a_null_rule_field_means_any_and_a_null_event_field_fails_a_set_one(spar
 
 
 def test_pairing_consumes_both_rows_and_includes_the_bound(spark, any_blocks):
-    arrivals = [("L", 0), ("R", 10), ("L", 15), ("L", 20), ("R", 31), ("R", 35), ("L", 36), ("R", 37), ("L", 38), ("R", 39)]
-    rows = spark.createDataFrame([(1, side, at(t), t) for side, t in arrivals], "key int, side string, t timestamp_ntz, n int")
+    arrivals = [
+        ("L", 0),
+        ("R", 10),
+        ("L", 15),
+        ("L", 20),
+        ("R", 31),
+        ("R", 35),
+        ("L", 36),
+        ("R", 37),
+        ("L", 38),
+        ("R", 39),
+    ]
+    rows = spark.createDataFrame(
+        [(1, side, at(t), t) for side, t in arrivals], "key int, side string, t timestamp_ntz, n int"
+    )
     paired = pair_with_timeout(Timeline.of(rows, ["key"], ["t"]), "side", "t", 10 * SECOND)
     assert_rows(
         paired.select("n", "fate", "partner.n"),
-        [(0, "matched", 10), (15, "replaced", None), (20, "timeout", None), (31, "replaced", None), (35, "matched", 36), (37, "matched", 38), (39, "timeout", None)],
+        [
+            (0, "matched", 10),
+            (15, "replaced", None),
+            (20, "timeout", None),
+            (31, "replaced", None),
+            (35, "matched", 36),
+            (37, "matched", 38),
+            (39, "timeout", None),
+        ],
     )

@@ -23,7 +23,11 @@ def events(spark, values) -> Timeline:
     """One key's values, a second apart and numbered from 0."""
     data_type = "string" if isinstance(values, str) else "int"
     rows = [(1, n, at(n), value) for n, value in enumerate(values)]
-    return Timeline.of(spark.createDataFrame(rows, f"key int, n int, event_time timestamp_ntz, v {data_type}"), ["key"], ["event_time", "n"])
+    return Timeline.of(
+        spark.createDataFrame(rows, f"key int, n int, event_time timestamp_ntz, v {data_type}"),
+        ["key"],
+        ["event_time", "n"],
+    )
 
 
 def letter(name: str):
@@ -50,7 +54,9 @@ def test_matches_are_those_of_the_regular_expression(spark, expression, pattern)
 
 
 def test_within_falls_back_to_a_less_preferred_form(spark):
-    found = match_pattern(events(spark, "abbbb"), A.then(B.times(1, 4)), lambda match: {"end": match.last().n}, within=2 * SECOND)
+    found = match_pattern(
+        events(spark, "abbbb"), A.then(B.times(1, 4)), lambda match: {"end": match.last().n}, within=2 * SECOND
+    )
     assert_rows(found.rows.select("n", "end"), [(0, 2)])
 
 
@@ -111,14 +117,18 @@ def test_followed_by_any_gives_all_combinations_in_time(spark):
     stages = [stage("a1"), stage("a2", 2), stage("c")]
     found = followed_by_any(events(spark, TEXT[:60]).rows, ["key"], ["event_time", "n"], stages, 6 * SECOND)
     expected = [
-        (x, y, z) for x, y, z in combinations(range(60), 3) if TEXT[x] + TEXT[y] + TEXT[z] == "aac" and y - x <= 2 and z - x <= 6
+        (x, y, z)
+        for x, y, z in combinations(range(60), 3)
+        if TEXT[x] + TEXT[y] + TEXT[z] == "aac" and y - x <= 2 and z - x <= 6
     ]
     assert expected
     assert_rows(found.select("a1.n", "a2.n", "c.n"), expected)
 
 
 @pytest.mark.parametrize(
-    "values", [random.Random(3).choices(range(-20, 20), k=120), [*range(60, 0, -1), *[30] * 30, *range(70)]], ids=["random", "valley"]
+    "values",
+    [random.Random(3).choices(range(-20, 20), k=120), [*range(60, 0, -1), *[30] * 30, *range(70)]],
+    ids=["random", "valley"],
 )
 def test_next_greater(spark, any_blocks, values):
     later = {n: next((m for m in range(n, len(values)) if values[m] > value), None) for n, value in enumerate(values)}

@@ -49,7 +49,14 @@ def test_neighbours_and_nearest_known_values(spark, any_blocks):
     data = sequences()
     line = timeline_of(spark, data).previous(p="v").following(f="v").last_known(l="v").next_known(x="v")
     expected = [
-        (key, n, [None, *values][n], [*values, None][n + 1], [None, *known(values[: n + 1])][-1], [*known(values[n + 1 :]), None][0])
+        (
+            key,
+            n,
+            [None, *values][n],
+            [*values, None][n + 1],
+            [None, *known(values[: n + 1])][-1],
+            [*known(values[n + 1 :]), None][0],
+        )
         for key, values in data.items()
         for n in range(len(values))
     ]
@@ -60,7 +67,9 @@ def test_frames_reach_across_blocks_that_a_filter_has_emptied(spark, any_blocks)
     data = sequences()
     line = timeline_of(spark, data).where("v IS NOT NULL")
     framed = line.nearby(9, 2, lambda rows: {"frame": F.collect_list("v").over(rows.rowsBetween(-9, 2))})
-    expected = [(key, known(values)[max(0, n - 9) : n + 3]) for key, values in data.items() for n in range(len(known(values)))]
+    expected = [
+        (key, known(values)[max(0, n - 9) : n + 3]) for key, values in data.items() for n in range(len(known(values)))
+    ]
     assert_rows(framed.rows.select("key", "frame"), expected)
 
 
@@ -93,7 +102,9 @@ def test_greedy_picks_match_a_plain_loop(spark, any_blocks, monkeypatch, holds):
 
 
 def test_exact_quantiles_equal_sparks_percentile(spark, any_blocks):
-    rows = spark.range(400).selectExpr("if(id % 4 = 0, NULL, id % 2) AS key", "if(id % 9 = 0, NULL, id * id % 131) AS v")
+    rows = spark.range(400).selectExpr(
+        "if(id % 4 = 0, NULL, id % 2) AS key", "if(id % 9 = 0, NULL, id * id % 131) AS v"
+    )
     expected = rows.groupBy("key").agg(F.count("v"), *[F.percentile("v", p) for p in (0.0, 0.5, 0.99, 1.0)])
     assert_rows(exact_quantiles(rows, ["key"], "v", least=0, median=0.5, tail=0.99, most=1), expected)
 

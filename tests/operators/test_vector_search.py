@@ -3,7 +3,7 @@ import pytest
 
 from millrace.operators import vector_search
 from millrace.operators.vector_index import VectorIndex
-from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, search
+from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, probes_for_recall, search
 from tests.support import assert_rows, tuples
 
 METRICS = [COSINE, DOT_PRODUCT, L2]
@@ -13,7 +13,9 @@ def clustered(count: int, seed: int) -> np.ndarray:
     """Vectors of very different lengths around a few directions, a third of them the very same."""
     chance = np.random.default_rng(seed)
     centres = np.random.default_rng(0).normal(size=(6, 8))
-    vectors = (centres[chance.integers(6, size=count)] + 0.3 * chance.normal(size=(count, 8))) * chance.uniform(0.1, 9, (count, 1))
+    vectors = (
+        centres[chance.integers(6, size=count)] + 0.3 * chance.normal(size=(count, 8))
+    ) * chance.uniform(0.1, 9, (count, 1))
     vectors[::3] = centres[0]
     return vectors
 
@@ -53,7 +55,9 @@ def test_recall_follows_the_setting_even_without_clusters(spark, tmp_path):
     truth = {(query, item) for query, _, _, item, _ in brute_force(queries, items, 10, [COSINE])}
 
     def recall_at(setting: float) -> float:
-        found = tuples(search(index, frame(spark, queries, "query_id"), 10, setting).select("query_id", "item_id"))
+        asked = frame(spark, queries, "query_id")
+        probes = probes_for_recall(index, asked, 10, setting)
+        found = tuples(search(index, asked, 10, probes).select("query_id", "item_id"))
         assert len(found) == len(truth)
         return len(truth.intersection(found)) / len(truth)
 
@@ -65,4 +69,6 @@ def test_a_crowded_cell_is_thinned_without_losing_answers(spark, tmp_path, monke
     monkeypatch.setattr(vector_search, "_TILE_ROWS", 25)
     queries, items = clustered(90, 3), clustered(300, 4)
     index = VectorIndex.build(frame(spark, items, "item_id"), str(tmp_path))
-    assert_rows(search(index, frame(spark, queries, "query_id"), 7, recall=1), brute_force(queries, items, 7, [COSINE]))
+    assert_rows(
+        search(index, frame(spark, queries, "query_id"), 7, probes=None), brute_force(queries, items, 7, [COSINE])
+    )

@@ -28,25 +28,35 @@ def test_weeks_start_on_monday_with_the_offset_also_before_the_epoch(spark):
 
 def test_cumulative_windows_repeat_their_totals_and_restart(spark):
     grown = cumulate(readings(spark, (30, 5), (130, 7), (299, 1)), "t", MINUTE, 3 * MINUTE, total=F.col("v"))
-    assert_rows(grown.select("window_end", "total"), [(at(60), 5), (at(120), 5), (at(180), 12), (at(300), 1), (at(360), 1)])
+    assert_rows(
+        grown.select("window_end", "total"), [(at(60), 5), (at(120), 5), (at(180), 12), (at(300), 1), (at(360), 1)]
+    )
     with pytest.raises(ValueError, match="multiple"):
         cumulate(readings(spark), "t", 2 * MINUTE, 3 * MINUTE, total=F.col("v"))
 
 
 def test_a_window_fires_early_only_after_slices_with_rows(spark):
     firings = early_firings(readings(spark, (0, 1), (60, 2), (239, 4)), "t", 2 * MINUTE, 30 * SECOND, total=F.col("v"))
-    assert_rows(firings.drop("window_start"), [(at(30), False, 1), (at(90), False, 3), (at(120), True, 3), (at(240), True, 4)])
+    assert_rows(
+        firings.drop("window_start"), [(at(30), False, 1), (at(90), False, 3), (at(120), True, 3), (at(240), True, 4)]
+    )
 
 
 def test_sessions_equal_sparks_own_with_a_gap_per_event(spark):
     rows = readings(spark, *[(n * n % 977, 10 if n % 7 else 45) for n in range(90)])
     gap = F.make_dt_interval(secs=F.col("v"))
-    own = rows.groupBy("key", F.session_window("t", F.expr("concat(v, ' seconds')"))).count().select("key", "session_window.*", "count")
+    own = (
+        rows.groupBy("key", F.session_window("t", F.expr("concat(v, ' seconds')")))
+        .count()
+        .select("key", "session_window.*", "count")
+    )
     assert_rows(sessions(rows, "t", ["key"], 10 * SECOND, gap), own)
 
 
 def test_trailing_sum_includes_the_bound_and_only_earlier_ties(spark):
-    totals = trailing_sum(readings(spark, (0, 1), (10, 2), (10, 4), (11, 8), (50, 16)), ["key"], ["t", "n"], "v", 10 * SECOND, "s")
+    totals = trailing_sum(
+        readings(spark, (0, 1), (10, 2), (10, 4), (11, 8), (50, 16)), ["key"], ["t", "n"], "v", 10 * SECOND, "s"
+    )
     assert_rows(totals.rows.select("n", "s"), [(0, 1), (1, 3), (2, 7), (3, 14), (4, 16)])
 
 

@@ -5,9 +5,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.jobs.connectors.ingest import AVRO_EVENT, PROTOBUF_EVENT
-from millrace.sources.codecs import decode_avro, decode_protobuf, encode_protobuf
+from millrace.sources.codecs import ProtobufCodec, decode_avro
 
-FIELDS = tuple(PROTOBUF_EVENT.items())
+PROTOBUF = ProtobufCodec(PROTOBUF_EVENT)
 LONGS = st.integers(-(2**63), 2**63 - 1)
 PROPERTIES = st.dictionaries(st.text(), st.text(), max_size=3)
 
@@ -30,7 +30,12 @@ def test_avro_events_decode_and_no_longer_or_shorter_payload_does(user, kind, ti
     blocks = [(long(-1) + long(len(entry)) if sized_blocks else long(1)) + entry for entry in entries]
     payload = b"".join([long(user), long(kind), long(time), long(1), *blocks, long(0)])
     event_type = ["CLICK", "VIEW", "PURCHASE"][kind]
-    assert decode_avro(AVRO_EVENT, payload) == {"userId": user, "eventType": event_type, "timestamp": time, "properties": properties}
+    assert decode_avro(AVRO_EVENT, payload) == {
+        "userId": user,
+        "eventType": event_type,
+        "timestamp": time,
+        "properties": properties,
+    }
     assert decode_avro(AVRO_EVENT, payload[:-1]) is None
     assert decode_avro(AVRO_EVENT, payload + b"\0") is None
 
@@ -38,7 +43,15 @@ def test_avro_events_decode_and_no_longer_or_shorter_payload_does(user, kind, ti
 # These corrupt payloads are made up: empty, unknown symbols and branch, an endless integer, bad UTF-8, a huge count.
 @pytest.mark.parametrize(
     "payload",
-    [b"", b"\2\6\2\0", b"\2\1\2\0", b"\2\0\2\4", b"\xff" * 11 + b"\0\2\0", b"\2\0\2\2\2\2\xff\0\0", b"\2\0\2\2" + long(2**62)],
+    [
+        b"",
+        b"\2\6\2\0",
+        b"\2\1\2\0",
+        b"\2\0\2\4",
+        b"\xff" * 11 + b"\0\2\0",
+        b"\2\0\2\2\2\2\xff\0\0",
+        b"\2\0\2\2" + long(2**62),
+    ],
 )
 def test_corrupt_avro_is_null(payload):
     assert decode_avro(AVRO_EVENT, payload) is None
@@ -52,14 +65,16 @@ def test_other_avro_types():
 
 
 @settings(database=None, deadline=None)
-@given(st.fixed_dictionaries({"user_id": LONGS, "event_type": st.text(), "timestamp_ms": LONGS, "properties": PROPERTIES}))
+@given(
+    st.fixed_dictionaries({"user_id": LONGS, "event_type": st.text(), "timestamp_ms": LONGS, "properties": PROPERTIES})
+)
 def test_protobuf_round_trip(event):
-    assert decode_protobuf(FIELDS, encode_protobuf(FIELDS, event)) == event
+    assert PROTOBUF.decode(PROTOBUF.encode(event)) == event
 
 
 def test_protobuf_defaults_unknown_fields_and_corruption():
     blank = {"user_id": 0, "event_type": "", "timestamp_ms": 0, "properties": {}}
-    assert decode_protobuf(FIELDS, b"") == blank
-    assert decode_protobuf(FIELDS, b"\x08\x96\x01\x48\x01") == blank | {"user_id": 150}
+    assert PROTOBUF.decode(b"") == blank
+    assert PROTOBUF.decode(b"\x08\x96\x01\x48\x01") == blank | {"user_id": 150}
     # Made-up corrupt messages: one cut short, and one whose text is not UTF-8.
-    assert decode_protobuf(FIELDS, b"\x12\x05ab") is decode_protobuf(FIELDS, b"\x12\x01\xff") is None
+    assert PROTOBUF.decode(b"\x12\x05ab") is PROTOBUF.decode(b"\x12\x01\xff") is None

@@ -24,7 +24,14 @@ from tests.support import assert_rows, at
 def test_awkward_values_survive_every_format(spark, tmp_path, file_format):
     # Made-up text: every short combination of the characters that trouble text formats.
     pieces = ["", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "x", "\0"]
-    texts = [None, "null", "\\N", "﻿é😀 ", "long " * 30_000, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
+    texts = [
+        None,
+        "null",
+        "\\N",
+        "﻿é😀 ",
+        "long " * 30_000,
+        *sorted({"".join(parts) for parts in product(pieces, repeat=3)}),
+    ]
     rows = [(text, n, at(n + 0.000001) if n else None, text) for n, text in enumerate(texts)]
     written = spark.createDataFrame(rows, "first string, n int, t timestamp_ntz, last string")
     write_files(written, str(tmp_path / "copy"), file_format)
@@ -62,7 +69,10 @@ def test_a_failed_database_load_is_tried_again(spark, monkeypatch):
 
 
 def records(spark, *places):
-    rows = [(n, topic, partition, offset, at(offset), None, "é", None) for n, (topic, partition, offset) in enumerate(places)]
+    rows = [
+        (n, topic, partition, offset, at(offset), None, "é", None)
+        for n, (topic, partition, offset) in enumerate(places)
+    ]
     return spark.createDataFrame(rows, SCHEMAS["topic_records"])
 
 
@@ -83,7 +93,10 @@ def test_subscriptions(spark, subscription, expected):
 
 def test_kafka_options_and_columns(spark):
     assert Subscription(pattern="e.*").kafka_options() == {"subscribePattern": "e.*", "startingOffsets": "earliest"}
-    assert Subscription(["a", "b"], start=at(0)).kafka_options() == {"subscribe": "a,b", "startingTimestamp": "1772935200000"}
+    assert Subscription(["a", "b"], start=at(0)).kafka_options() == {
+        "subscribe": "a,b",
+        "startingTimestamp": "1772935200000",
+    }
     assert json.loads(Subscription(start={"a": {0: 5}}).kafka_options()["startingOffsets"]) == {"a": {"0": 5}}
     kafka = spark.sql(
         "SELECT 'a' topic, 1 partition, 2L offset, timestamp_millis(1772935200000) timestamp, X'6b' key, X'ff' value"
@@ -96,7 +109,9 @@ def test_the_queue_source_resumes_each_split_and_finds_new_ones(spark, tmp_path)
     enqueue(records(spark, ("a/é", 0, -5), ("a/é", 0, 70), ("a/é", 0, 70), ("", 1, 0)), queue)
     drain_queue(spark, queue, options)
     enqueue(records(spark, ("a/é", 0, 71), ("new", 3, 9)), queue)
-    assert_rows(drain_queue(spark, queue, options), [("a/é", 0, 4, -5, 71, 8), ("", 1, 1, 0, 0, 2), ("new", 3, 1, 9, 9, 2)])
+    assert_rows(
+        drain_queue(spark, queue, options), [("a/é", 0, 4, -5, 71, 8), ("", 1, 1, 0, 0, 2), ("new", 3, 1, 9, 9, 2)]
+    )
 
 
 def test_the_queue_sink_shows_a_batch_once_and_an_aborted_one_never(spark, tmp_path):

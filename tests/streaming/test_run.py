@@ -49,13 +49,18 @@ def test_an_open_ended_run_needs_a_bound_on_delay(spark, tmp_path):
 
 def test_quiet_users_leave_the_state_and_a_second_final_run_adds_nothing(spark, tmp_path):
     spending = [(1, 1, 0), (2, 2, 1000), (3, 2, 1200)]
-    rows = [{"payment_id": n, "user_id": user, "amount": 6000, "event_time": at(t), "arrival_time": at(t)} for n, user, t in spending]
+    rows = [
+        {"payment_id": n, "user_id": user, "amount": 6000, "event_time": at(t), "arrival_time": at(t)}
+        for n, user, t in spending
+    ]
     deliver(tmp_path, "payments", rows)
     options = RunOptions(str(tmp_path / "output"), max_delay=NO_TIME)
     assert rapid_spending_alerts(spark, str(tmp_path), options).isEmpty()
     assert_rows(Run(spark, options=options).state("open_sprees").read().select("user_id"), [(2,)])
     for _ in range(2):
-        assert_rows(rapid_spending_alerts(spark, str(tmp_path), replace(options, final=True)), [(3, 2, at(1200), 12000)])
+        assert_rows(
+            rapid_spending_alerts(spark, str(tmp_path), replace(options, final=True)), [(3, 2, at(1200), 12000)]
+        )
 
 
 def test_a_watermark_frees_window_state_and_leaves_the_session_as_it_was(spark, tmp_path):
@@ -71,14 +76,18 @@ def test_a_band_join_of_two_streams(spark, tmp_path):
         deliver(tmp_path, "user_actions", actions(*batch))
     run = Run(spark, str(tmp_path), RunOptions(files_per_batch=1, max_delay=MINUTE))
     left, right = (
-        run.watermarked(run.stream("user_actions")).select("user_id", F.col("event_id").alias(name), F.col(EVENT_CLOCK).alias(f"{name}_at"))
+        run.watermarked(run.stream("user_actions")).select(
+            "user_id", F.col("event_id").alias(name), F.col(EVENT_CLOCK).alias(f"{name}_at")
+        )
         for name in "ab"
     )
     pairs = run.output("pairs")
     joined = band_join(left, right, ["user_id"], left_time="a_at", right_time="b_at", lower=SECOND, upper=10 * SECOND)
     run.consume(joined, pairs.append, state_partitions=1)
     assert_rows(pairs.read().select("a", "b"), [(0, 10), (10, 20), (20, 21), (21, 31)])
-    assert spark.read.format("statestore").option("joinSide", "left").load(run.query_checkpoint()).where("value.a < 500").isEmpty()
+    assert spark.read.format("statestore").option("joinSide", "left").load(
+        run.query_checkpoint()
+    ).where("value.a < 500").isEmpty()
 
 
 def test_a_following_job_commits_partitions_as_files_appear(spark, tmp_path):
@@ -97,14 +106,24 @@ def test_a_following_job_commits_partitions_as_files_appear(spark, tmp_path):
         try:
             wait_for_batch(0)
             assert committed.read().isEmpty()
-            deliver(tmp_path, "user_actions", [*actions(7206, -3600), {"event_id": 9, "arrival_time": at(0), "source_partition": 0}])
+            deliver(
+                tmp_path,
+                "user_actions",
+                [*actions(7206, -3600), {"event_id": 9, "arrival_time": at(0), "source_partition": 0}],
+            )
             wait_for_batch(1)
             for query in spark.streams.active:
                 query.processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
-    assert_rows(job.result().select("event_hour", "row_count", "committed"), [("01", 1, True), ("02", 1, True), ("04", 2, False)])
+    assert_rows(
+        job.result().select("event_hour", "row_count", "committed"),
+        [("01", 1, True), ("02", 1, True), ("04", 2, False)],
+    )
     assert_rows(spark.table("following.actions").select("event_id"), [(0,), (-3600,)])
-    assert sorted(marker.parent.name for marker in tmp_path.glob("output/actions/*/*/_SUCCESS")) == ["event_hour=01", "event_hour=02"]
+    assert sorted(marker.parent.name for marker in tmp_path.glob("output/actions/*/*/_SUCCESS")) == [
+        "event_hour=01",
+        "event_hour=02",
+    ]
     assert spark.read.parquet(str(tmp_path / "output" / "untimed_actions")).count() == 1

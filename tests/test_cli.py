@@ -18,17 +18,21 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_settings_take_the_types_that_the_job_declares():
-    assert cli.job_settings(JOBS["velocity_alerts"], ["limit=5", "span=90s"]) == {"limit": 5, "span": timedelta(seconds=90)}
-    assert cli.job_settings(JOBS["cdc_warehouse_load"], ['routes=[{"source": "a.*", "sink": "b"}]', "as_of=2026-01-02"]) == {
-        "routes": [Route("a.*", "b")],
-        "as_of": date(2026, 1, 2),
-    }
-    assert cli.job_settings(JOBS["exactly_once_relay"], ['subscription={"start": "2026-03-04", "end": {"a": {"0": 5}}}']) == {
-        "subscription": Subscription(start=datetime(2026, 3, 4), end={"a": {"0": 5}})
-    }
+    def setting(job, assignment):
+        (value,) = cli.job_settings(JOBS[job], [assignment]).values()
+        return value
 
+    assert setting("velocity_alerts", "limit=5") == 5
+    assert setting("velocity_alerts", "span=90s") == timedelta(seconds=90)
+    assert setting("cdc_warehouse_load", "as_of=2026-01-02") == date(2026, 1, 2)
+    assert setting("cdc_warehouse_load", 'routes=[{"source": "a.*", "sink": "b"}]') == [Route("a.*", "b")]
+    subscription = setting("exactly_once_relay", 'subscription={"start": "2026-03-04", "end": {"a": {"0": 5}}}')
+    assert subscription == Subscription(start=datetime(2026, 3, 4), end={"a": {"0": 5}})
 
-@pytest.mark.parametrize("arguments", [["nonesuch"], ["velocity_alerts", "--set", "speed=1"], ["velocity_alerts", "--set", "span=5"]])
+
+@pytest.mark.parametrize(
+    "arguments", [["nonesuch"], ["velocity_alerts", "--set", "speed=1"], ["velocity_alerts", "--set", "span=5"]]
+)
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--input", "anywhere"])
@@ -36,6 +40,8 @@ def test_mistakes_are_reported_before_spark_starts(arguments):
 
 def test_a_report_is_stored_and_shown(spark, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    cli.main(["run", "sample_matching_rows", "--input", data_dir("sf0.001"), "--output", str(tmp_path), "--set", "size=3"])
+    cli.main(
+        ["run", "sample_matching_rows", "--input", data_dir("sf0.001"), "--output", str(tmp_path), "--set", "size=3"]
+    )
     assert Table(spark, str(tmp_path / "sample_matching_rows")).read().count() == 3
     assert "matched_count" in capsys.readouterr().out
