@@ -15,20 +15,26 @@ from pyspark.sql import functions as F
 _END_MARK = "end of millrace document"
 
 
-def json_object(text: Column) -> Column:
-    """The parsed object, or null unless `text` is exactly one JSON object."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(wrapped, "$[0]", "variant"))
+def is_json_object(text: str) -> Column:
+    """Whether a text column holds exactly one JSON object."""
+    return _is_whole_object(text, _parse_with_end_mark(text))
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the parsed object as column `name`.
+    """Add the parsed object as column `name`, which is null unless `text` is exactly one JSON object.
 
-    It comes out of a generator so that filters on its fields cannot be pushed below the parse, where
-    each of them would parse the text again.
+    It comes out of a generator so that Spark cannot copy the parse into each expression that uses a field.
     """
-    return rows.withColumn(name, F.explode(F.array(json_object(F.col(text)))))
+    parsed = rows.withColumn(name, F.explode(F.array(_parse_with_end_mark(text))))
+    return parsed.withColumn(name, F.when(_is_whole_object(text, name), F.try_variant_get(name, "$[0]", "variant")))
+
+
+def _parse_with_end_mark(text: str) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+
+
+def _is_whole_object(text: str, parsed: Column | str) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & F.col(text).rlike(r"\A\s*\{")
 
 
 def _path(name: str) -> str:

@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HASHED_DIMENSION = 32
+# Lower-cases ASCII letters, keeps digits and turns every other byte into a space.
+_WORD_BYTES = bytes(byte if bytes([byte]).isalnum() else ord(" ") for byte in range(256)).lower()
 
 
 def vector_problem(vector: str, dimension: int) -> Column:
@@ -44,7 +46,11 @@ def hashed_embedding(texts: pa.Array) -> np.ndarray:
 
     Words are runs of ASCII letters and digits, in lower case. Texts that share words get similar vectors.
     """
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), "[^a-z0-9]+")
+    validity, offsets, data = texts.buffers()
+    spaced = pa.py_buffer(bytes(data or b"").translate(_WORD_BYTES))
+    pieces = pc.ascii_split_whitespace(
+        pa.Array.from_buffers(texts.type, len(texts), [validity, offsets, spaced], offset=texts.offset)
+    )
     words = pc.list_flatten(pieces).dictionary_encode()
     digests = b"".join(
         hashlib.md5(word.encode(), usedforsecurity=False).digest() for word in words.dictionary.to_pylist()

@@ -84,8 +84,5 @@ def user_timeline_export(spark: SparkSession, input_dir: str, options: RunOption
     line = Timeline.of(
         union_all(*entries), ["user_id"], ["event_time", "stream", "source_id"], distinct=True
     ).number("seq")
-    timeline = line.rows.select("stream", "source_id", "user_id", "seq", "event_time", "event_type", "amount")
-    # Ranges keep a user's rows together, yet let a very active user run on over consecutive files.
-    return run.publish(
-        "timelines", timeline.repartitionByRange("user_id", "seq").sortWithinPartitions("user_id", "seq")
-    )
+    columns = ["stream", "source_id", "user_id", "seq", "event_time", "event_type", "amount"]
+    return run.publish("timelines", line.sorted_rows().select(columns))

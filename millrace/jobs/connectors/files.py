@@ -80,7 +80,8 @@ def hourly_partition_commit(
 
     contents = spark.read.schema(schema).parquet(folders.path).groupBy(*HOUR_PARTITION)
     totals = contents.agg(F.count("*").alias("row_count"), total_or_zero("amount").alias("total_amount"))
-    return totals.join(committed.read().withColumn("committed", F.lit(True)), HOUR_PARTITION, "left").fillna(False)
+    marked = committed.read_or_empty(totals.select(HOUR_PARTITION).schema)
+    return totals.join(marked.withColumn("committed", F.lit(True)), HOUR_PARTITION, "left").fillna(False)
 
 
 def consume_partitions(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import sql_text
 from millrace.jobs.models.store import saved_model
 from millrace.operators.classifier import Classifier, Features
-from millrace.session import cached, spread
+from millrace.operators.skew import spread
+from millrace.session import cached
 from millrace.streaming.run import Run, RunOptions
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+', 0)"
@@ -44,7 +45,7 @@ def telling_words(examples: DataFrame, most: int) -> list[str]:
 
 def _word_features(lexicon: Sequence[str]) -> Features:
     literals = list(map(sql_text, lexicon))
-    found = f"array_intersect({_WORDS}, cast(array({', '.join(literals)}) AS array<string>))"
+    found = f"filter({_WORDS}, word -> word IN ({', '.join(literals) or 'NULL'}))"
     terms = [f"array_contains(_found, {word})" for word in literals]
     return Features({"text": "string"}, terms, {"_found": found})
 

@@ -12,9 +12,9 @@ from millrace.jobs.search.products import similar_products
 from millrace.operators.classifier import Classifier, Features
 from millrace.operators.joins import as_of_join
 from millrace.operators.ranking import top_n
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import lookup_join, spread
 from millrace.operators.windows import tumble
-from millrace.session import concurrently, materialize, spread
+from millrace.session import concurrently
 from millrace.streaming.run import Run, RunOptions
 
 _CATEGORY_BUCKETS = 32
@@ -56,7 +56,7 @@ def product_recommendations(
         return as_of_join(rows, versions, ["product_id"], list(PRODUCT_FEATURES.inputs), how="inner")
 
     def learn() -> tuple[DataFrame, Classifier]:
-        interactions = materialize(_interactions(run.read("user_actions")))
+        interactions = run.publish("interactions", _interactions(run.read("user_actions")))
 
         def train(output: str) -> Classifier:
             return Classifier.train(
@@ -66,8 +66,9 @@ def product_recommendations(
         return interactions.where("NOT is_click"), saved_model(run, "ranking", "score", train)
 
     def retrieve() -> DataFrame:
-        similar = similar_products(run, candidates).selectExpr("product_id", "neighbour_id", "unrounded AS similarity")
-        return materialize(similar.where(F.col("similarity") > similar_above))
+        similar = similar_products(run, candidates, least_score=similar_above)
+        similar = similar.selectExpr("product_id", "neighbour_id", "unrounded AS similarity")
+        return run.publish("candidates", similar.where(F.col("similarity") > similar_above))
 
     (views, model), neighbours = concurrently(learn, retrieve)
     offers = (

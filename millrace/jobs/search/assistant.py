@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import lookup_join, spread
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
-from millrace.session import spread
 from millrace.sources.table import Table
 from millrace.streaming.run import Run, RunOptions
 

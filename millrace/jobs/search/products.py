@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,8 @@ from millrace.functions.vectors import vector_problem
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
 from millrace.operators.skew import lookup_join
 from millrace.operators.vector_index import VectorIndex
-from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, probes_for_recall, search, without_self
+from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2
+from millrace.operators.vector_search import nearest, probes_for_recall, search, without_self
 from millrace.operators.versions import latest_versions
 from millrace.session import materialize
 from millrace.streaming.run import Run, RunOptions
@@ -33,12 +36,12 @@ def _stored_index(run: Run, name: str, items: DataFrame) -> VectorIndex:
     return VectorIndex.load(run.spark, path) if VectorIndex.exists(run.spark, path) else VectorIndex.build(items, path)
 
 
-def similar_products(run: Run, k: int, recall: float = 0.97) -> DataFrame:
+def similar_products(run: Run, k: int, recall: float = 0.97, least_score: float = math.nan) -> DataFrame:
     """About the `k` other products most similar to each one."""
     products = _searchable_products(run)
     index = _stored_index(run, "product_index", products)
     queries = products.withColumnRenamed("item_id", "query_id")
-    found = search(index, queries, k + 1, probes_for_recall(index, queries, k + 1, recall))
+    found = search(index, queries, k + 1, probes_for_recall(index, queries, k + 1, recall), least_score)
     return without_self(found, k).withColumnsRenamed({"query_id": "product_id", "item_id": "neighbour_id"})
 
 

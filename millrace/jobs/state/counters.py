@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import not_null
 from millrace.functions.money import money, money_or_zero, total
 from millrace.functions.text import words
+from millrace.operators.skew import spread
 from millrace.streaming.arrivals import ArrivalLog
 from millrace.streaming.merging import continue_sums, merge_into, stored_for
 from millrace.streaming.run import Run, RunOptions
@@ -113,7 +114,7 @@ def word_count(
     if sink not in ("table", "console", "noop"):
         raise ValueError("sink must be table, console or noop")
     run = Run(spark, input_dir, options)
-    documents = run.spread("documents", run.stream("documents").select("text"))
+    documents = spread(run.stream("documents").select("text"), like=run.read("documents"))
     counts = (
         documents.select(F.explode(words(F.col("text"))).alias("word"))
         .groupBy("word")

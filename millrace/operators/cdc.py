@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.json_fields import json_object
+from millrace.functions.json_fields import is_json_object
 from millrace.operators.changelog import retract_rows
 from millrace.operators.timeline import Timeline
 from millrace.session import materialize
@@ -22,17 +22,17 @@ def change_problem() -> Column:
     return (
         F.when(~F.col("op").isin(SNAPSHOT_READ, CREATE, UPDATE, DELETE), "unknown_op")
         .when(F.isnull("row_id"), "no_key")
-        .when(~is_delete() & json_object(F.col("after_row")).isNull(), "unreadable_image")
+        .when(~is_delete() & ~is_json_object("after_row"), "unreadable_image")
     )
 
 
 def usable_changes(changes: DataFrame) -> DataFrame:
-    return changes.where(change_problem().isNull())
+    return changes.where(F.isnull(change_problem()))
 
 
 def decode_changelog(changes: DataFrame) -> DataFrame:
     """The retract changelog of row images. A missing before image is taken from the row's previous change."""
-    before = F.when(json_object(F.col("before_row")).isNotNull(), F.col("before_row"))
+    before = F.when(is_json_object("before_row"), F.col("before_row"))
     after = F.when(~is_delete(), F.col("after_row"))
     keys = ["source_table", "row_id"]
     images = usable_changes(changes).select(*keys, "lsn", "op", before.alias("before"), after.alias("after"))

@@ -26,6 +26,7 @@ _SAMPLES_PER_BLOCK = 16
 _MOST_SAMPLES = 200_000
 # Compressed rows are assumed to take at least this much when judging an input too small to look at.
 _LEAST_BYTES_PER_ROW = 8
+_SMALL_SPLIT_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,11 @@ class HotKeys:
     """Keys to be divided into blocks of about `block_rows` rows, no key into more than `most_blocks`.
 
     `table` has a row per key with its `_key_hash`, its number of `_blocks`, and the sorted `_cuts`:
-    the places in the order at which its second and later blocks begin. Its size is bounded.
+    the values of `place` at which its second and later blocks begin. Its size is bounded.
     """
 
     keys: tuple[str, ...]
+    place: Column
     table: DataFrame
     block_rows: int
     most_blocks: int
@@ -87,10 +89,14 @@ def find_hot_keys(
     cuts = [np.arange(start + step, start + count, step) for start, count in zip(starts[is_hot], counts[is_hot])]
     sizes = np.array([len(places) for places in cuts], np.int32)
     places = sample["place"].take(np.concatenate(cuts)).combine_chunks()
+    typed = sampled.select("place")
+    if order and places.field(0).null_count == 0 and len(places.field(0).unique()) == len(places):
+        # The first column alone, usually a time, tells all cuts apart and is much cheaper to compare.
+        place, places, typed = F.col(order[0]), places.field(0), rows.select(F.col(order[0]).alias("place"))
     listed = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), places)
-    schema = sampled.selectExpr("hash AS _key_hash", "0 AS _blocks", "array(place) AS _cuts").schema.toNullable()
+    schema = typed.selectExpr("0L AS _key_hash", "0 AS _blocks", "array(place) AS _cuts").schema.toNullable()
     table = rows.sparkSession.createDataFrame(pa.table([hashes[is_hot], sizes + 1, listed], schema.names), schema)
-    return HotKeys(tuple(keys), table, round(step / rate), int(sizes.max()) + 1)
+    return HotKeys(tuple(keys), place, table, round(step / rate), int(sizes.max()) + 1)
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -147,6 +153,16 @@ def _row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])
 
 
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Before costly work on each row, share out a scan that is too small to give every core a split.
+
+    A stream has no size of its own, so it is judged by the table `like`.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows if like is None else like) < cores * _SMALL_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Ask for a broadcast only after counting; a larger table is left to a shuffle join."""
     return F.broadcast(rows) if rows.count() <= max_rows else rows

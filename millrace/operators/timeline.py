@@ -60,7 +60,7 @@ class Timeline:
         if hot is None:
             return cls(keys, order, light)
         heavy = with_count_at_most(
-            hot.attach(rows, "_cuts", "inner"), BLOCK, "_cuts", place, hot.most_blocks
+            hot.attach(rows, "_cuts", "inner"), BLOCK, "_cuts", hot.place, hot.most_blocks
         ).drop("_cuts")
         return cls(
             keys, order, light, materialize(heavy.distinct() if distinct else heavy), hot.most_blocks, hot.block_rows
@@ -71,6 +71,15 @@ class Timeline:
         rows = self.light if self.heavy is None else self.light.unionByName(self.heavy.drop(BLOCK))
         return rows.drop("_whole")
 
+    def sorted_rows(self) -> DataFrame:
+        """The rows with each key's together and in order; a large key runs on over consecutive partitions."""
+        place = [*self.keys, *self.order]
+        # The window asks for the partitioning by key without forcing a shuffle where it already holds.
+        by_key = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
+        light = self.light.withColumn("_nth", by_key).where("_nth > 0").drop("_nth")
+        heavy = None if self.heavy is None else self.heavy.repartitionByRange(*place)
+        return replace(self, light=light, heavy=heavy).apply(lambda rows: rows.sortWithinPartitions(*place)).rows
+
     def apply(self, row_wise: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a transformation that looks at one row at a time and keeps the columns it does not know."""
         heavy = None if self.heavy is None else row_wise(self.heavy)

@@ -1,88 +1,81 @@
 """The nearest items for each query vector.
 
 Queries are rows of a `query_id` of any type and a `vector`; items have an integer `item_id` and a
-`vector` of the same dimension. Results have `query_id`, `metric`, `rank`, `item_id`, `unrounded` and
-`score`. Ranks follow the score, which has six decimals, and ties go to the lower item id.
+`vector` of the same dimension. Results have `query_id`, `metric`, `rank`, `item_id`, `score` and
+`unrounded`. Ranks follow the score, which has six decimals, and ties go to the lower item id.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.vectors import to_matrix, unit_rows
+from millrace.functions.vectors import to_matrix
 from millrace.operators.ranking import top_n
 from millrace.operators.skew import deal_into_tiles, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
-from millrace.session import materialize, spread, work_dir
+from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2, ROUNDING_SLACK, best_items, with_bars
+from millrace.session import materialize, work_dir
 
-COSINE, DOT_PRODUCT, L2 = "cosine", "dot_product", "l2"
-
-_DECIMALS = 6
-# Scores closer than this may be equal once rounded.
-_ROUNDING_SLACK = 2e-6
-_SINGLE_ERROR = float(np.finfo(np.float32).eps)
-_QUERIES_AT_ONCE = 64
+# Items that are counted to hold at most this many numbers (64 MB) travel to the queries instead of being joined.
 _MOST_BROADCAST_VALUES = 8_000_000
 _TILE_ROWS = 4096
 _CALIBRATION_QUERIES = 256
+_ANSWER = "metric string, rank bigint, item_id bigint, score double, unrounded double"
 
-# Given the cells, some query vectors and their rows, says which cells each of those queries must visit.
-_Router = Callable[[Cells, np.ndarray, pa.RecordBatch], np.ndarray]
+# For some asking rows, a matrix that says which cells each must visit.
+_Router = Callable[[Cells, pa.Table], np.ndarray]
 
 
-def nearest(
-    queries: DataFrame,
-    items: DataFrame,
-    k: int,
-    metrics: Sequence[str] = (COSINE,),
-    broadcast_values: int = _MOST_BROADCAST_VALUES,
-) -> DataFrame:
+def nearest(queries: DataFrame, items: DataFrame, k: int, metrics: Sequence[str] = (COSINE,)) -> DataFrame:
     """Exactly the `k` nearest items by each metric.
 
-    Items that are counted to hold at most `broadcast_values` numbers are sent to the queries. Any more
-    are put in a cell index, and each query goes only to the cells that could hold one of its answers.
+    Items too many to broadcast are put in a cell index, and each query goes only to the cells that could
+    hold one of its answers.
     """
     if unknown := set(metrics) - {COSINE, DOT_PRODUCT, L2}:
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
-    spark = queries.sparkSession
-    asked = queries.select("query_id", "vector", F.explode(F.lit(list(metrics))).alias("metric"))
+    spark, asked = queries.sparkSession, _asking(queries, metrics)
     items = materialize(_contenders(items.select("item_id", "vector"), k))
     count, values = items.agg(F.count("*"), F.sum(F.size("vector"))).first()
     if not count:
         return spark.createDataFrame([], _found_schema(asked))
-    if values > broadcast_values:
-        cell_count = max(2, min(math.isqrt(count), count // _TILE_ROWS))
-        return _search_exactly(VectorIndex.build(items, work_dir(spark), cell_count), asked, k)
+    if values > _MOST_BROADCAST_VALUES:
+        index = VectorIndex.build(items, work_dir(spark), max(2, min(math.isqrt(count), count // _TILE_ROWS)))
+        return _ranked(_search_by_joins(index, asked, k, probes=None), k)
 
     table = items.toArrow()
     shared = spark.sparkContext.broadcast((table["item_id"].to_numpy(), to_matrix(table["vector"])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _best_in(pa.table(batch), *shared.value, k).to_batches()
+            yield from best_items(pa.table(batch), *shared.value, k).to_batches()
 
-    return spread(asked).mapInArrow(scan, _found_schema(asked))
+    return asked.mapInArrow(scan, _found_schema(asked))
 
 
-def search(index: VectorIndex, queries: DataFrame, k: int, probes: int | None) -> DataFrame:
-    """The `k` items most similar by cosine in each query's `probes` closest cells; with None, in all of them."""
-    asked = queries.select("query_id", "vector", F.lit(COSINE).alias("metric"))
+def search(
+    index: VectorIndex, queries: DataFrame, k: int, probes: int | None, least_score: float = math.nan
+) -> DataFrame:
+    """The `k` items most similar by cosine in each query's `probes` closest cells; with None, in all of them.
+
+    Items clearly below `least_score` may be left out, which saves visiting their cells.
+    """
+    asked = _asking(queries, [COSINE], least_score)
     if not index.cells.sizes.any():
         return queries.sparkSession.createDataFrame([], _found_schema(asked))
     if crowded := np.flatnonzero(index.cells.sizes > _TILE_ROWS).tolist():
         is_crowded = F.col("cell").isin(crowded)
         thinned = _contenders(index.members.where(is_crowded), k).unionByName(index.members.where(~is_crowded))
         index = index.restricted_to(materialize(thinned))
-    if probes is None:
-        return _search_exactly(index, asked, k)
-    return _ranked(_visit(index, asked, k, _closest_cells(probes, k)), k)
+    is_small = index.cells.sizes.sum() * index.cells.centroids.shape[1] <= _MOST_BROADCAST_VALUES
+    return _ranked((_search_by_broadcast if is_small else _search_by_joins)(index, asked, k, probes), k)
 
 
 def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int | None:
@@ -93,20 +86,20 @@ def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: fl
     """
     if recall >= 1 or not index.cells.sizes.any():
         return None
-    sample = queries.select("vector").distinct().orderBy(F.hash("vector")).limit(_CALIBRATION_QUERIES).toArrow()
+    chosen = queries.select("vector").distinct().orderBy(F.hash("vector")).limit(_CALIBRATION_QUERIES)
+    sample = chosen.withColumns({"metric": F.lit(COSINE), "bar": F.lit(math.nan)}).toArrow()
     if not len(sample):
         return None
-    vectors = to_matrix(sample["vector"])
+    sample = sample.append_column("query_id", pa.array(np.arange(len(sample))))
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer_with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            asker, answers = _best(vectors, to_matrix(batch["vector"]), batch["cell"].to_numpy(), k, COSINE)
-            yield pa.record_batch({"asker": asker, "cell": answers["item_id"], "score": answers["score"]})
+            yield from best_items(sample, batch["cell"].to_numpy(), to_matrix(batch["vector"]), k).to_batches()
 
-    found = index.members.select("vector", "cell").mapInArrow(answer, "asker bigint, cell bigint, score double")
-    truth = top_n(found, ["asker"], [F.desc("score"), "cell"], k).toArrow()
-    closeness_rank = np.argsort(np.argsort(-(vectors @ index.cells.centroids.T), axis=1), axis=1) + 1
-    needed = closeness_rank[truth["asker"].to_numpy(), truth["cell"].to_numpy()]
+    found = index.members.select("vector", "cell").mapInArrow(answer_with_cells, f"query_id bigint, {_ANSWER}")
+    truth = _ranked(found, k).toArrow()
+    closeness_rank = np.argsort(_by_closeness(index.cells, sample), axis=1) + 1
+    needed = closeness_rank[truth["query_id"].to_numpy(), truth["item_id"].to_numpy()]
     return int(np.quantile(needed, recall, method="higher"))
 
 
@@ -115,76 +108,19 @@ def without_self(found: DataFrame, k: int) -> DataFrame:
     return _ranked(found.where("item_id <> query_id"), k)
 
 
+def _asking(queries: DataFrame, metrics: Sequence[str], bar: float = math.nan) -> DataFrame:
+    metric = F.explode(F.lit(list(metrics))).alias("metric")
+    asked = queries.select("query_id", "vector", metric, F.lit(float(bar)).alias("bar"))
+    # A query costs far more than its size suggests, so the usual sizing would leave cores idle.
+    return asked.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query_id", "metric")
+
+
 def _found_schema(asked: DataFrame) -> str:
-    id_type = dict(asked.dtypes)["query_id"]
-    return f"query_id {id_type}, metric string, rank bigint, item_id bigint, score double, unrounded double"
+    return f"query_id {dict(asked.dtypes)['query_id']}, {_ANSWER}"
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
-    best_first = [F.expr(f"if(metric = '{L2}', score, -score)"), "item_id"]
-    return top_n(found, ["query_id", "metric"], best_first, k)
-
-
-def _best_in(asked: pa.Table, item_ids: np.ndarray, items: np.ndarray, k: int) -> pa.Table:
-    """The `k` best of these items for each asking row."""
-    parts = []
-    for metric in asked["metric"].unique().to_pylist():
-        rows = asked.filter(pc.equal(asked["metric"], metric))
-        asker, answers = _best(to_matrix(rows["vector"]), items, item_ids, k, metric)
-        parts.append(pa.table({name: rows[name].take(asker) for name in ("query_id", "metric")} | answers))
-    return pa.concat_tables(parts).combine_chunks()
-
-
-def _best(queries: np.ndarray, items: np.ndarray, ids: np.ndarray, k: int, metric: str) -> tuple[np.ndarray, dict]:
-    """The position of each answer's query, and the answers by column."""
-    if queries.shape[1] != items.shape[1]:
-        raise ValueError(f"queries have dimension {queries.shape[1]} but items {items.shape[1]}")
-    if metric == COSINE:
-        queries, items = unit_rows(queries), unit_rows(items)
-    asker, item = _shortlist(queries, items, k, metric == L2)
-    left, right = queries[asker], items[item]
-    exact = np.linalg.norm(left - right, axis=1) if metric == L2 else np.einsum("ij,ij->i", left, right)
-    score = exact.round(_DECIMALS) + 0.0
-    order = np.lexsort((ids[item], score if metric == L2 else -score, asker))
-    rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
-    kept = order[rank <= k]
-    answers = {"rank": rank[rank <= k], "item_id": ids[item[kept]], "score": score[kept], "unrounded": exact[kept]}
-    return asker[kept], answers
-
-
-def _shortlist(queries: np.ndarray, items: np.ndarray, k: int, by_distance: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Query and item positions of all pairs that could be among a query's best, found in single precision.
-
-    Items are dealt into groups. The k-th best of the groups' best merits is a bar that every answer
-    reaches, so only the few groups that reach it need a second look.
-    """
-    scale = max(np.abs(queries).max(), np.abs(items).max())
-    queries, items = queries / scale, items / scale
-    lengths, squares = np.linalg.norm(queries, axis=1), (items**2).sum(axis=1)
-    reach = lengths + np.sqrt(squares.max())
-    slack = (
-        _SINGLE_ERROR * (items.shape[1] + 3) * reach**2
-        + _ROUNDING_SLACK / scale * (reach if by_distance else 1 / scale)
-    )
-    if by_distance:
-        queries, items = np.column_stack([queries, np.ones(len(queries))]), np.column_stack([items, -squares / 2])
-    queries, items = queries.astype(np.float32), items.astype(np.float32)
-
-    groups = min(len(items), max(8 * k, math.isqrt(len(items) * k)))
-    depth = -(-len(items) // groups)
-    merits = np.full((min(len(queries), _QUERIES_AT_ONCE), depth * groups), -np.inf, np.float32)
-    pairs = []
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        chunk = slice(start, start + _QUERIES_AT_ONCE)
-        merit = merits[: len(queries[chunk])]
-        np.matmul(queries[chunk], items.T, out=merit[:, : len(items)])
-        merit = merit.reshape(-1, depth, groups)
-        tops = merit.max(axis=1)
-        bar = np.partition(tops, -min(k, groups), axis=1)[:, -min(k, groups)] - slack[chunk]
-        asker, group = np.nonzero(tops >= bar[:, None])
-        hit, layer = np.nonzero(merit[asker, :, group] >= bar[asker, None])
-        pairs.append(np.stack([start + asker[hit], layer * groups + group[hit]]))
-    return tuple(np.concatenate(pairs, axis=1))
+    return top_n(found, ["query_id", "metric"], [F.expr(f"if(metric = '{L2}', score, -score)"), "item_id"], k)
 
 
 def _contenders(items: DataFrame, k: int) -> DataFrame:
@@ -192,43 +128,79 @@ def _contenders(items: DataFrame, k: int) -> DataFrame:
     return top_n(items, ["vector"], ["item_id"], k).drop("rank")
 
 
-def _closest_cells(count: int, k: int) -> _Router:
-    """Visit the `count` closest cells, and more while those hold fewer than `k` items."""
+def _by_closeness(cells: Cells, asked: pa.Table) -> np.ndarray:
+    return np.argsort(-(to_matrix(asked["vector"]) @ cells.centroids.T), axis=1)
 
-    def route(cells: Cells, queries: np.ndarray, _: pa.RecordBatch) -> np.ndarray:
-        order = np.argsort(-(queries @ cells.centroids.T), axis=1)
-        sizes = cells.sizes[order]
-        wanted = np.empty(order.shape, bool)
-        np.put_along_axis(
-            wanted, order, (np.arange(order.shape[1]) < count) | (sizes.cumsum(axis=1) - sizes < k), axis=1
-        )
-        return wanted
 
-    return route
+def _home_cell(cells: Cells, asked: pa.Table, k: int) -> np.ndarray:
+    """The closest cell with enough items to set a bar."""
+    is_large = cells.sizes >= min(k, cells.sizes.max())
+    closeness = np.where(is_large, to_matrix(asked["vector"]) @ cells.centroids.T, -np.inf)
+    return np.arange(len(is_large)) == closeness.argmax(axis=1, keepdims=True)
 
 
-def _promising_cells(cells: Cells, queries: np.ndarray, rows: pa.RecordBatch) -> np.ndarray:
-    """Visit each cell in which, by the triangle inequality, an item could reach the query's `bar`."""
+def _promising_cells(cells: Cells, asked: pa.Table, k: int, probes: int | None) -> np.ndarray:
+    """Those of the `probes` closest cells in which, by the triangle inequality, an item could reach the bar."""
+    queries, metric, bar = (
+        to_matrix(asked["vector"]),
+        asked["metric"].to_numpy()[:, None],
+        asked["bar"].to_numpy()[:, None],
+    )
     lengths = np.linalg.norm(queries, axis=1, keepdims=True)
     angles = np.arccos(np.clip(queries / lengths @ cells.centroids.T, -1, 1))
-    cosine = np.cos(np.maximum(angles - cells.radii - _ROUNDING_SLACK, 0))
+    cosine = np.cos(np.maximum(angles - cells.radii - ROUNDING_SLACK, 0))
     product = lengths * cosine * np.where(cosine > 0, cells.longest, cells.shortest)
     closest = np.clip(lengths * cosine, cells.shortest, cells.longest)
     distance = np.sqrt(np.maximum(lengths**2 + closest**2 - 2 * lengths * closest * cosine, 0))
-    metric, bar = rows["metric"].to_numpy(False)[:, None], rows["bar"].to_numpy()[:, None]
-    margin = np.select([metric == COSINE, metric == DOT_PRODUCT], [cosine - bar, product - bar], bar - distance)
-    return margin >= -_ROUNDING_SLACK
+    shortfall = np.select([metric == COSINE, metric == DOT_PRODUCT], [bar - cosine, bar - product], distance - bar)
+    wanted = ~(shortfall > ROUNDING_SLACK * (1 + np.abs(bar))) & (cells.sizes > 0)
+    if probes is None:
+        return wanted
+    order = _by_closeness(cells, asked)
+    sizes, is_close = cells.sizes[order], np.empty(order.shape, bool)
+    too_few_yet = sizes.cumsum(axis=1) - sizes < k
+    np.put_along_axis(is_close, order, (np.arange(order.shape[1]) < probes) | too_few_yet, axis=1)
+    return wanted & (is_close | _home_cell(cells, asked, k))
+
+
+def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: int | None) -> DataFrame:
+    """Candidate answers, from each query's home cell, which sets its bar, and then its promising cells."""
+    table = index.members.select("cell", "item_id", "vector").toArrow().sort_by("cell")
+    shared = asked.sparkSession.sparkContext.broadcast(
+        (vars(index.cells), table["item_id"].to_numpy(), to_matrix(table["vector"]))
+    )
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, (ids, vectors) = Cells(**shared.value[0]), shared.value[1:]
+        ends = cells.sizes.cumsum()
+
+        def visit(rows: pa.Table, wanted: np.ndarray, compare: Callable) -> Iterator[pa.Table]:
+            for cell in np.flatnonzero(wanted.any(axis=0)):
+                members = slice(ends[cell] - cells.sizes[cell], ends[cell])
+                yield compare(rows.take(np.flatnonzero(wanted[:, cell])), ids[members], vectors[members], k)
+
+        for batch in batches:
+            for chunk in row_chunks(batch.num_rows, len(ends)):
+                rows = pa.table(batch[chunk])
+                rows = pa.concat_tables(visit(rows, _home_cell(cells, rows, k), with_bars)).combine_chunks()
+                for found in visit(rows, _promising_cells(cells, rows, k, probes), best_items):
+                    yield from found.to_batches()
 
+    return asked.mapInArrow(look_up, _found_schema(asked))
 
-def _search_exactly(index: VectorIndex, asked: DataFrame, k: int) -> DataFrame:
-    """A look at the closest cells sets a bar for the k-th answer; then all cells that could reach it are visited."""
-    first = _ranked(_visit(index, asked, k, _closest_cells(2, k)), k)
-    bars = first.groupBy("query_id", "metric").agg(F.max_by("score", "rank").alias("bar"))
-    return _ranked(_visit(index, asked.join(bars, ["query_id", "metric"]), k, _promising_cells), k)
 
+def _search_by_joins(index: VectorIndex, asked: DataFrame, k: int, probes: int | None) -> DataFrame:
+    """The same candidates for an index of any size, by bringing queries and items together per cell."""
+    bar_schema = asked.schema.toNullable().toDDL()
+    barred = _visit(index, asked, partial(_home_cell, k=k), partial(with_bars, k=k), bar_schema, one_tile=True)
+    router = partial(_promising_cells, k=k, probes=probes)
+    return _visit(index, barred, router, partial(best_items, k=k), _found_schema(asked))
 
-def _visit(index: VectorIndex, asked: DataFrame, k: int, router: _Router) -> DataFrame:
-    """The best `k` items for each query in each cell that it is routed to.
+
+def _visit(
+    index: VectorIndex, asked: DataFrame, router: _Router, compare: Callable, schema: str, one_tile: bool = False
+) -> DataFrame:
+    """`compare` each asking row with the items of the cells that it is routed to, or with `one_tile` of each.
 
     A cell with many members or many visitors is cut into tiles, so no task holds more than a few
     thousand of either.
@@ -240,26 +212,28 @@ def _visit(index: VectorIndex, asked: DataFrame, k: int, router: _Router) -> Dat
         cells = Cells(**shared.value)
         for batch in batches:
             for chunk in row_chunks(batch.num_rows, len(cells.sizes)):
-                rows = batch[chunk]
-                wanted = router(cells, to_matrix(rows["vector"]), rows) & (cells.sizes > 0)
+                wanted = router(cells, pa.table(batch[chunk]))
                 offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-                yield rows.append_column("cells", pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1].copy()))
+                yield batch[chunk].append_column(
+                    "cells", pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1].copy())
+                )
+
+    def compare_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
+        if not len(visitors) or not len(members):
+            return visitors.select(columns) if one_tile else pa.table({})
+        return compare(visitors.select(columns), members["item_id"].to_numpy(), to_matrix(members["vector"]))
 
+    columns = asked.columns
     routed = materialize(asked.mapInArrow(route, f"{asked.schema.toNullable().toDDL()}, cells array<bigint>"))
-    visits = routed.select("query_id", "metric", "vector", F.explode("cells").alias("cell"))
+    visits = routed.select(*columns, F.explode("cells").alias("cell"))
     sizes = spark.createDataFrame(pa.table({"cell": np.arange(len(index.cells.sizes)), "size": index.cells.sizes}))
+    demand = visits.groupBy("cell").count().join(sizes, "cell")
     # One row per cell, which the index has checked to be few.
-    grid = F.broadcast(
-        visits.groupBy("cell").count().join(sizes, "cell").select("cell", *grid_size("count", "size", _TILE_ROWS))
-    )
-    visitors, members = deal_into_tiles(
+    grid = F.broadcast(demand.select("cell", *grid_size("count", "size", _TILE_ROWS)))
+    left, right = deal_into_tiles(
         visits.join(grid, "cell"), index.members.select("item_id", "vector", "cell").join(grid, "cell")
     )
-
-    def compare(queries: pa.Table, items: pa.Table) -> pa.Table:
-        if not len(queries) or not len(items):
-            return pa.table({})
-        return _best_in(queries, items["item_id"].to_numpy(), to_matrix(items["vector"]), k)
-
+    if one_tile:
+        left, right = left.where("_y = 0"), right.where("_y = 0")
     tile = ["cell", "_x", "_y"]
-    return visitors.groupBy(*tile).cogroup(members.groupBy(*tile)).applyInArrow(compare, _found_schema(asked))
+    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare_tile, schema)

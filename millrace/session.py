@@ -94,9 +94,3 @@ def concurrently(*actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits for the costly work that follows."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

@@ -78,7 +78,10 @@ class PartitionedFolder:
 
     def _list(self, root: str) -> DataFrame:
         schema = StructType.fromDDL(_LISTING).add(self.schema[self.partition])
-        listing = self.spark.read.format("binaryFile").schema(schema).load(root)
+        if any(name.startswith(f"{self.partition}=") for name in Folder(self.spark, root).names()):
+            listing = self.spark.read.format("binaryFile").schema(schema).load(root)
+        else:
+            listing = self.spark.createDataFrame([], schema)
         return listing.select(self.partition, "path", "length", F.lit(root).alias("root"))
 
     def _read(self, files: DataFrame, *extra: str) -> DataFrame:

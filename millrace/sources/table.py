@@ -131,6 +131,10 @@ class Table:
         rows = self._latest(commit.schema, list(commit.folders))
         return rows if with_deleted or not self.keys else rows.where(~F.col(DELETED)).drop(DELETED)
 
+    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The latest rows, or none of `schema` if the stream that feeds the table has had no input yet."""
+        return self.read() if self.versions() else self.spark.createDataFrame([], schema)
+
     def before(self, version: int, *, with_deleted: bool = False) -> DataFrame | None:
         """The rows as batch `version` first found them, also when it is replayed; None at the start."""
         return self.read(version - 1, with_deleted=with_deleted) if self.commit(version - 1) else None

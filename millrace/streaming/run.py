@@ -87,11 +87,6 @@ class Run:
         path = input_path(self.input_dir, name)
         return stream_files(self.spark, path, SCHEMAS[name], self.options.files_per_batch)
 
-    def spread(self, name: str, stream: DataFrame) -> DataFrame:
-        """Share out a stream of input `name` before costly work, if its files would leave cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return stream.repartition(cores) if self.read(name).rdd.getNumPartitions() < cores else stream
-
     def watermarked(self, stream: DataFrame, time: str = "event_time") -> DataFrame:
         """Add `event_clock`, the column to window and deduplicate by, with this run's watermark."""
         stream = stream.withColumn(EVENT_CLOCK, to_zoned(time))
@@ -146,7 +141,7 @@ class Run:
         """Keep an output table equal to a streaming aggregate, and return its rows."""
         table = self.output(name, keys)
         self.consume(aggregate, table.upsert, mode="update")
-        return table.read()
+        return table.read_or_empty(aggregate.schema)
 
     def start(
         self, writer: DataStreamWriter, name: str = "main", state_partitions: int | None = None

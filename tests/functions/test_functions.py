@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import sql_text
 from millrace.functions.geo import great_circle_km
-from millrace.functions.json_fields import has_field, json_field, json_object
+from millrace.functions.json_fields import has_field, is_json_object, json_field, with_json_object
 from millrace.functions.text import folder_name
 from millrace.functions.times import HOUR, floor_time, from_epoch_millis, from_zoned, parse_iso_utc, to_zoned
 from millrace.functions.vectors import vector_problem
@@ -15,6 +15,8 @@ from tests.support import at
 
 def evaluate(spark, expression, data_type: str, values) -> list:
     rows = spark.createDataFrame(list(enumerate(values)), f"n int, v {data_type}")
+    if data_type == "string":
+        rows = with_json_object(rows, "v", "document")
     return [result for _, result in sorted(rows.select("n", expression).collect(), key=lambda row: row.n)]
 
 
@@ -26,7 +28,8 @@ def test_only_one_whole_object_is_json(spark):
     # The broken documents are made up for this test.
     whole = ["{}", ' {"a": [1]}\n']
     broken = [None, "", "[]", "7", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
-    check(spark, json_object(F.col("v")).isNotNull(), "string", {text: text in whole for text in whole + broken})
+    for is_object in (is_json_object("v"), F.isnotnull("document")):
+        check(spark, is_object, "string", {text: text in whole for text in whole + broken})
 
 
 @pytest.mark.parametrize(
@@ -50,12 +53,12 @@ def test_only_one_whole_object_is_json(spark):
     ],
 )
 def test_a_field_of_another_type_is_null(spark, data_type, expected):
-    document = json_object(F.format_string('{"a.b": %s}', "v"))
-    check(spark, json_field(document, "a.b", data_type), "string", expected)
+    documents = {f'{{"a.b": {text}}}': value for text, value in expected.items()}
+    check(spark, json_field("document", "a.b", data_type), "string", documents)
 
 
 def test_a_null_field_is_not_a_missing_one(spark):
-    check(spark, has_field(json_object(F.col("v")), "a"), "string", {'{"a": null}': True, '{"A": 1}': False})
+    check(spark, has_field("document", "a"), "string", {'{"a": null}': True, '{"A": 1}': False})
 
 
 def test_iso_times(spark):

@@ -3,7 +3,8 @@ import pytest
 
 from millrace.operators import vector_search
 from millrace.operators.vector_index import VectorIndex
-from millrace.operators.vector_search import COSINE, DOT_PRODUCT, L2, nearest, probes_for_recall, search
+from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2
+from millrace.operators.vector_search import nearest, probes_for_recall, search
 from tests.support import assert_rows, tuples
 
 METRICS = [COSINE, DOT_PRODUCT, L2]
@@ -35,16 +36,23 @@ def brute_force(queries: np.ndarray, items: np.ndarray, k: int, metrics) -> list
         for metric in metrics:
             score = scores[metric].round(6)
             best = np.argsort(score if metric == L2 else -score, kind="stable")[:k]
-            rows += [(number, metric, rank, int(item), float(score[item])) for rank, item in enumerate(best, 1)]
+            rows += [
+                (number, metric, rank, int(item), float(score[item]), scores[metric][item].item())
+                for rank, item in enumerate(best, 1)
+            ]
     return rows
 
 
-@pytest.mark.parametrize("broadcast_values", [10**6, 0], ids=["broadcast", "indexed"])
+@pytest.fixture(params=[10**6, 0], ids=["broadcast", "joined"], autouse=True)
+def either_strategy(request, monkeypatch):
+    monkeypatch.setattr(vector_search, "_MOST_BROADCAST_VALUES", request.param)
+
+
 @pytest.mark.parametrize("count", [400, 3, 0])
-def test_exact_search_equals_brute_force(spark, monkeypatch, broadcast_values, count):
+def test_exact_search_equals_brute_force(spark, monkeypatch, count):
     monkeypatch.setattr(vector_search, "_TILE_ROWS", 25)
     queries, items = clustered(40, 1), clustered(count, 2)
-    found = nearest(frame(spark, queries, "query_id"), frame(spark, items, "item_id"), 5, METRICS, broadcast_values)
+    found = nearest(frame(spark, queries, "query_id"), frame(spark, items, "item_id"), 5, METRICS)
     assert_rows(found, brute_force(queries, items, 5, METRICS))
 
 
@@ -52,7 +60,7 @@ def test_recall_follows_the_setting_even_without_clusters(spark, tmp_path):
     queries, items = (np.random.default_rng(seed).normal(size=(count, 16)) for seed, count in [(1, 400), (2, 2500)])
     VectorIndex.build(frame(spark, items, "item_id"), str(tmp_path))
     index = VectorIndex.load(spark, str(tmp_path))
-    truth = {(query, item) for query, _, _, item, _ in brute_force(queries, items, 10, [COSINE])}
+    truth = {(query, item) for query, _, _, item, *_ in brute_force(queries, items, 10, [COSINE])}
 
     def recall_at(setting: float) -> float:
         asked = frame(spark, queries, "query_id")
