@@ -83,6 +83,6 @@ def user_timeline_export(spark: SparkSession, input_dir: str, options: RunOption
     ]
     line = Timeline.of(
         union_all(*entries), ["user_id"], ["event_time", "stream", "source_id"], distinct=True
-    ).number("seq")
+    )
     columns = ["stream", "source_id", "user_id", "seq", "event_time", "event_type", "amount"]
-    return run.publish("timelines", line.sorted_rows().select(columns))
+    return run.publish("timelines", line.numbered_for_export("seq").select(columns))

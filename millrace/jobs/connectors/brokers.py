@@ -97,9 +97,7 @@ def upsert_topic_publish(spark: SparkSession, input_dir: str, options: RunOption
         ["update_time", "version_id"],
         F.col("is_deleted"),
     )
-    topic = run.publish(
-        "messages", messages.repartitionByRange("key", "sequence").sortWithinPartitions("key", "sequence")
-    )
+    topic = run.publish("messages", messages)
     profile = F.from_json("value", ", ".join(f"{name} string" for name in PUBLISHED_PROFILE_FIELDS))
     compacted = latest_per_key(topic, ["key"], ["sequence"]).withColumn("profile", profile)
     return compacted.selectExpr("key AS msg_key", "value IS NULL AS is_tombstone", "value AS msg_value", "profile.*")

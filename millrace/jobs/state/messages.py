@@ -24,11 +24,13 @@ def dedup_messages_ttl(
     """Drop resent messages, remembering each id for `ttl`. Rows without an id only lose their exact copies."""
     run = Run(spark, input_dir, options)
     passed = run.output("messages")
-    deduplicator = ExpiringDeduplicator(passed, ["message_id", "anonymous_id"], ARRIVAL_ORDER, ttl)
+    recent = ExpiringDeduplicator(run.state("recent_ids"), ["message_id", "anonymous_id"], ARRIVAL_ORDER, ttl)
     anonymous_id = F.when(F.isnull("message_id"), F.col("event_id")).alias("anonymous_id")
     actions = run.stream("user_actions").select("event_id", "message_id", "user_id", "arrival_time", anonymous_id)
-    run.consume(actions, deduplicator.admit)
-    return passed.read().drop("anonymous_id")
+    run.consume(
+        actions, lambda batch, batch_id: passed.append(recent.admit(batch, batch_id).drop("anonymous_id"), batch_id)
+    )
+    return passed.read()
 
 
 def approx_dedup_messages(

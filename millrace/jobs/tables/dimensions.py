@@ -50,7 +50,8 @@ def snapshot_incremental_read(
     loaded = max(products.versions(), default=-1)
     closing = latest_per_key(versions.where(F.col("day") > loaded), ["day", "product_id"], VERSION_ORDER)
     with cached(closing.repartitionByRange("day", "product_id")) as daily:
-        for number in sorted({0, *(row.day for row in daily.select("day").distinct().collect())}):
+        days = {row.day for row in daily.select("day").distinct().collect()}
+        for number in sorted(days if loaded >= 0 else days | {0}):
             rows = daily.where(F.col("day") == number).drop("day")
             products.upsert(rows, number, delete_where=F.col("is_deleted"))
     if keep_snapshots:

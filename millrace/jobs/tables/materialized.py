@@ -14,7 +14,7 @@ from millrace.operators.joins import as_of_join
 from millrace.operators.windows import merge_sessions, session_fragments, tumble
 from millrace.session import cached, concurrently
 from millrace.sources.catalog import Database
-from millrace.sources.inputs import input_path
+from millrace.sources.inputs import input_path, streamable_path
 from millrace.sources.schemas import SCHEMAS
 from millrace.streaming.merging import add_into, merge_into
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
@@ -116,7 +116,7 @@ def user_daily_summary(
     """
     run = Run(spark, input_dir, options)
     catalog = Database(spark, run.output_dir, database)
-    catalog.declare("payments", input_path(input_dir, "payments"), SCHEMAS["payments"])
+    catalog.declare("payments", streamable_path(spark, input_path(input_dir, "payments")), SCHEMAS["payments"])
     tables = {
         "user_daily_totals": run.output("user_daily_totals", ["user_id", "event_date"]),
         "user_totals": run.output("user_totals", ["user_id"]),
@@ -131,7 +131,8 @@ def user_daily_summary(
                 add_into(table, per_day.select(*table.keys, "total_amount", "tx_count"), batch_id)
                 catalog.expose(name, table)
 
-    in_dollars = run.stream("payments").where(not_null("user_id", "event_time") & (F.col("currency") == "USD"))
+    payments = catalog.stream("payments", run.options.files_per_batch)
+    in_dollars = payments.where(not_null("user_id", "event_time") & (F.col("currency") == "USD"))
     run.consume(in_dollars.selectExpr("user_id", "date(event_time) AS event_date", "amount"), update)
     if not spark.catalog.tableExists(catalog.qualified("user_daily_totals")):
         # A session-only catalog forgets its names, and a resumed run may have had no batch to restore them.

@@ -71,15 +71,6 @@ class Timeline:
         rows = self.light if self.heavy is None else self.light.unionByName(self.heavy.drop(BLOCK))
         return rows.drop("_whole")
 
-    def sorted_rows(self) -> DataFrame:
-        """The rows with each key's together and in order; a large key runs on over consecutive partitions."""
-        place = [*self.keys, *self.order]
-        # The window asks for the partitioning by key without forcing a shuffle where it already holds.
-        by_key = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order))
-        light = self.light.withColumn("_nth", by_key).where("_nth > 0").drop("_nth")
-        heavy = None if self.heavy is None else self.heavy.repartitionByRange(*place)
-        return replace(self, light=light, heavy=heavy).apply(lambda rows: rows.sortWithinPartitions(*place)).rows
-
     def apply(self, row_wise: Callable[[DataFrame], DataFrame]) -> Timeline:
         """Apply a transformation that looks at one row at a time and keeps the columns it does not know."""
         heavy = None if self.heavy is None else row_wise(self.heavy)
@@ -103,6 +94,13 @@ class Timeline:
         """Count each key's rows from 1."""
         return self.running_sum(**{name: F.lit(1)})
 
+    def numbered_for_export(self, name: str) -> DataFrame:
+        """The numbered rows with each key's together and in order. A large key spans consecutive partitions."""
+        line = self.number(name)
+        if line.heavy is not None:
+            line = replace(line, heavy=line.heavy.repartitionByRange(*self.keys, name))
+        return line.apply(lambda rows: rows.sortWithinPartitions(*self.keys, *self.order)).rows
+
     def running(
         self, aggregate: Callable[[Column], Column], combine: Callable[[Column, Column], Column], /, **values: Value
     ) -> Timeline:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted, sql_text
@@ -33,6 +33,13 @@ class Database:
         )
         return name
 
+    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
+        reader = self._spark.readStream
+        return (
+            (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader)
+            .table(self.qualified(table))
+        )
+
     def add_partitions(self, table: str, partitions: Mapping[str, Mapping[str, str]]) -> None:
         """Make folders visible to readers, given as the partition values of each folder's path."""
         clauses = []

@@ -24,8 +24,10 @@ def stream_files(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Folder(spark, path).is_file():
-        # The file source takes folders and patterns only, so name the file by a pattern.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return reader.parquet(path)
+    return reader.parquet(streamable_path(spark, path))
+
+
+def streamable_path(spark: SparkSession, path: str) -> str:
+    """Spark streams folders and patterns only, so a single file is named by a pattern."""
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}" if Folder(spark, path).is_file() else path

@@ -25,10 +25,6 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._fs.isFile(self._at(name))
 
-    def size(self, name: str = "") -> int:
-        """Bytes in a file, or in all the files below a folder."""
-        return self._fs.getContentSummary(self._at(name)).getLength()
-
     def names(self, name: str = "") -> list[str]:
         """Sorted entries of a sub-folder; none if it does not exist."""
         if not self.exists(name):

@@ -73,10 +73,13 @@ class Table:
         newest_first = ", ".join(f"{quoted(name)} DESC" for name in [*self.sequence, BATCH])
         return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY {newest_first})"
 
-    def append(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
+    def append(
+        self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None, *, forget: Column | None = None
+    ) -> None:
+        """Add `rows`. Stored rows that satisfy `forget` are no longer needed, and go when their folder is merged."""
         if self.keys:
             raise ValueError(f"{self.path} has keys; use upsert")
-        self._commit(rows, version, notes, keep_earlier=True)
+        self._commit(rows, version, notes, keep_earlier=True, forget=forget)
 
     def upsert(
         self,
@@ -186,18 +189,29 @@ class Table:
             self._folder.discard(name)
         return [f"{self.path}/{name}" for name in sorted(unused) if not self._folder.discard(name)]
 
-    def _commit(self, rows: DataFrame, version: int | None, notes: Mapping | None, keep_earlier: bool) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        version: int | None,
+        notes: Mapping | None,
+        keep_earlier: bool,
+        forget: Column | None = None,
+    ) -> None:
         versions = self.versions()
         if version is None:
             version = versions[-1] + 1 if versions else 0
-        elif versions and version <= versions[-1]:
+        elif versions and version < versions[-1]:
+            raise ValueError(f"{self.path} is at version {versions[-1]}, so it cannot take version {version}")
+        elif version in versions:
             # The replayed batch must still run, because that is what saves the state of the stream above it.
             rows.write.format("noop").mode("append").save()
             return
         schema = rows.drop(DELETED).schema.jsonValue()
         written = self._write(rows, version)
         earlier = self._load(versions[-1]).folders if versions and keep_earlier else {}
-        folders = self._fold({**earlier, written: 1}, schema, version)
+        folders = {**earlier, written: 1}
+        while self._is_due_to_fold(folders):
+            folders = self._fold(folders, schema, version, forget)
         self._publish(Commit(version, schema, folders, written, dict(notes or {})))
         if self.retain and len(versions) >= 2 * self.retain:
             self.expire(self.retain)
@@ -209,17 +223,22 @@ class Table:
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
         return name
 
-    def _fold(self, folders: dict[str, int], schema: dict, version: int) -> dict[str, int]:
+    def _is_due_to_fold(self, folders: dict[str, int]) -> bool:
+        weights = list(folders.values())
+        return len(weights) >= self.fold_at and weights[-self.fold_at] == weights[-1]
+
+    def _fold(self, folders: dict[str, int], schema: dict, version: int, forget: Column | None) -> dict[str, int]:
         newest = list(folders)[-self.fold_at :]
-        if len(newest) < self.fold_at or folders[newest[0]] != folders[newest[-1]]:
-            return folders
         merged = self._latest(schema, newest)
+        if forget is not None:
+            merged = merged.where(~forget.eqNullSafe(True))
         if self.keys and not self.sequence and len(newest) == len(folders):
+            # No older folder is left in which a delete would have to hide a row.
             merged = merged.where(~F.col(DELETED))
         # Files in key order let a filter on the first key skip most of them.
         merged = merged.orderBy(*self.keys) if self.keys else merged.hint("rebalance")
         weight = sum(folders.pop(name) for name in newest)
-        return self._fold({**folders, self._write(merged, version): weight}, schema, version)
+        return {**folders, self._write(merged, version): weight}
 
     def _publish(self, commit: Commit) -> None:
         stamped = replace(commit, committed_at=datetime.now(UTC).isoformat())

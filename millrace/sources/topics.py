@@ -86,12 +86,9 @@ def keyed_messages(
 ) -> DataFrame:
     """Changes as the `key` and JSON `value` of a compacted topic, where a null value is a tombstone.
 
-    `sequence` numbers each key's messages in the order in which they must be sent.
+    `sequence` numbers each key's messages in the order in which they must be sent, and they come in that order.
     """
     value = F.when(~deleted, F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
     messages = changes.select(F.col(key).cast("string").alias("key"), value.alias("value"), *order)
-    return (
-        Timeline.of(messages, ["key"], order, distinct=True)
-        .number("sequence")
-        .rows.select("key", "value", "sequence")
-    )
+    line = Timeline.of(messages, ["key"], order, distinct=True)
+    return line.numbered_for_export("sequence").select("key", "value", "sequence")

@@ -16,45 +16,47 @@ class ArrivalLog:
     """Lets each row of a stream through once, however often and however late it is delivered again.
 
     A repeated row has the arrival time of the original, so only the part of the log from a batch's
-    earliest arrival on is read. New rows are expected to reach the job in order of arrival.
+    earliest arrival on is read. New rows are expected to reach the job in order of arrival. A run
+    with a `max_delay` forgets the rows that arrived more than that before the current batch.
     """
 
     def __init__(self, run: Run, id_column: str, arrival: str = "arrival_time"):
         self._log = run.state("arrivals")
         self._id = id_column
         self._arrival = arrival
+        self._memory = run.options.max_delay
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The rows of `batch` that have not been seen before."""
-        _, overlapping = self._split_log(batch, batch_id)
-        return self._record(batch, batch_id, overlapping)
+        return self._record(batch, batch_id, self._earliest(batch, batch_id), {})
 
     def admit_with_high_water(self, batch: DataFrame, batch_id: int, time: str = "event_time") -> DataFrame:
-        """As `admit`, with the `high_water` that each row has in the whole stream, whatever the batching."""
-        older, overlapping = self._split_log(batch, batch_id)
-        if older is None:
-            return with_high_water(self._record(batch, batch_id, None), time, self._arrival)
-        mark = datetime.fromisoformat(self._log.notes_before(batch_id).get("mark", datetime.min.isoformat()))
-        mark = older.where(F.col(time) > instant(mark)).agg(F.max(time)).first()[0] or mark
-        new = self._record(batch, batch_id, overlapping, {"mark": mark.isoformat()})
-        in_context = new.unionByName(overlapping.select(self._arrival, time), allowMissingColumns=True)
+        """As `admit`, with the `high_water` that each row has in the whole stream, whatever the batching.
+
+        Logged rows that arrived before the whole batch act through one saved mark, their greatest event
+        time. The others, which may tie with its rows, are taken along one by one.
+        """
+        earliest, notes = self._earliest(batch, batch_id), self._log.notes_before(batch_id)
+        if earliest is None:
+            return with_high_water(self._record(batch, batch_id, None, notes), time, self._arrival)
+        logged, is_older = self._log.before(batch_id), F.col(self._arrival) < instant(earliest)
+        mark = datetime.fromisoformat(notes["mark"]) if notes else datetime.min
+        mark = logged.where(is_older & (F.col(time) > instant(mark))).agg(F.max(time)).first()[0] or mark
+        new = self._record(batch, batch_id, earliest, {"mark": mark.isoformat()})
+        in_context = new.unionByName(logged.where(~is_older).select(self._arrival, time), allowMissingColumns=True)
         marked = with_high_water(in_context, time, self._arrival).where(F.isnotnull(self._id))
         return marked.withColumn("high_water", F.greatest("high_water", instant(mark)))
 
-    def _split_log(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
-        """The logged rows that arrived before all of `batch`, and the others."""
-        logged = self._log.before(batch_id)
-        if logged is None:
-            return None, None
-        earliest = batch.agg(F.min(self._arrival)).first()[0]
-        if earliest is None:
-            return logged.limit(0), logged.limit(0)
-        is_older = F.col(self._arrival) < instant(earliest)
-        return logged.where(is_older), logged.where(~is_older)
+    def _earliest(self, batch: DataFrame, batch_id: int) -> datetime | None:
+        """The batch's first arrival; None if it or the log is empty, so that there is nothing to compare."""
+        return batch.agg(F.min(self._arrival)).first()[0] if self._log.commit(batch_id - 1) else None
 
-    def _record(self, batch: DataFrame, batch_id: int, seen: DataFrame | None, notes: dict | None = None) -> DataFrame:
-        new = batch.distinct()
-        if seen is not None:
+    def _record(self, batch: DataFrame, batch_id: int, earliest: datetime | None, notes: dict) -> DataFrame:
+        new, forget, arrival = batch.distinct(), None, F.col(self._arrival)
+        if earliest is not None:
+            seen = self._log.before(batch_id).where(arrival >= instant(earliest))
             new = new.join(seen.select(self._id), self._id, "left_anti")
-        self._log.append(new, batch_id, notes)
+            if self._memory is not None:
+                forget = arrival < instant(earliest - self._memory)
+        self._log.append(new, batch_id, notes, forget=forget)
         return self._log.written(batch_id)

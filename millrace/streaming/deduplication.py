@@ -18,28 +18,25 @@ from millrace.sources.table import Table
 class ExpiringDeduplicator:
     """Passes a key's first row, and another only once `ttl` has elapsed since the last one that passed.
 
-    `order` starts with the time, in which the stream is expected to arrive. The log of passed rows is
-    the memory: only its last `ttl` is ever consulted, so older keys are forgotten.
+    `order` starts with the time, in which the stream is expected to arrive. The passed rows are kept in
+    the table `memory` until they expire.
     """
 
-    def __init__(self, passed: Table, keys: Sequence[str], order: Sequence[str], ttl: timedelta):
-        self._passed = passed
+    def __init__(self, memory: Table, keys: Sequence[str], order: Sequence[str], ttl: timedelta):
+        self._memory = memory
         self._keys = keys
         self._order = order
         self._ttl = ttl
 
     def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log and return the rows of `batch` that pass."""
-        line = Timeline.of(self._not_remembered(batch, batch_id), self._keys, self._order, distinct=True)
-        self._passed.append(cooldown(line, self._order[0], self._ttl - MICROSECOND).rows, batch_id)
-        return self._passed.written(batch_id)
-
-    def _not_remembered(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        time = F.col(self._order[0])
-        earlier = self._passed.before(batch_id)
-        if earlier is None or (oldest := rows.agg(F.min(time)).first()[0]) is None:
-            return rows
-        remembered = earlier.where(time > instant(oldest - self._ttl))
-        expiries = remembered.groupBy(*self._keys).agg((F.max(time) + self._ttl).alias("_expires"))
-        checked = lookup_join(rows, expiries, self._keys, "left")
-        return checked.where(F.isnull("_expires") | (time >= F.col("_expires"))).drop("_expires")
+        """The rows of `batch` that pass."""
+        time, has_expired = F.col(self._order[0]), None
+        remembered = self._memory.before(batch_id)
+        if remembered is not None and (oldest := batch.agg(F.min(time)).first()[0]):
+            has_expired = time <= instant(oldest - self._ttl)
+            holds = remembered.where(~has_expired).groupBy(*self._keys).agg((F.max(time) + self._ttl).alias("_expires"))
+            checked = lookup_join(batch, holds, self._keys, "left")
+            batch = checked.where(F.isnull("_expires") | (time >= F.col("_expires"))).drop("_expires")
+        line = Timeline.of(batch, self._keys, self._order, distinct=True)
+        self._memory.append(cooldown(line, self._order[0], self._ttl - MICROSECOND).rows, batch_id, forget=has_expired)
+        return self._memory.written(batch_id)

@@ -70,27 +70,24 @@ def in_event_order(
         raise ValueError("a run that does not reach the end of its input needs a max_delay to release rows")
     buffer, late_rows = run.state("buffer"), run.output("late_rows")
 
-    def still_needed(rows: DataFrame, watermark: datetime | None) -> DataFrame:
-        return rows if watermark is None else rows.where(F.col(time) >= instant(watermark - lookback))
+    def is_before(moment: datetime | None) -> Column:
+        return F.lit(False) if moment is None else F.col(time) < instant(moment)
+
+    def is_spent(since: datetime | None) -> Column:
+        return is_before(since and since - lookback)
 
     def admit(batch: DataFrame, batch_id: int) -> None:
-        latest = buffer.commit()
-        if latest and latest.notes.get("closed"):
+        if (latest := buffer.commit()) and latest.notes.get("closed"):
             raise RuntimeError("new rows arrived after a final run had settled all results; start the job afresh")
-        notes = buffer.notes_before(batch_id)
-        since = _watermark(notes)
+        since = until = _watermark(buffer.notes_before(batch_id))
         if since is not None:
-            late_rows.append(batch.where(F.col(time) < instant(since)), batch_id)
-            batch = batch.where(F.col(time) >= instant(since))
-        if delay is None:
-            buffer.append(batch, batch_id, notes)
-            return
-        newest = batch.agg(F.max(time)).first()[0]
-        until = max(since or datetime.min + lookback, newest - delay if newest else datetime.min)
-        if (held := buffer.before(batch_id)) is not None:
-            batch = batch.unionByName(still_needed(held, since)).hint("rebalance")
-        buffer.overwrite(batch, batch_id, {"watermark": until.isoformat()})
-        step(Release(batch_id, buffer.read(batch_id).where(F.col(time) < instant(until)), since, until))
+            late_rows.append(batch.where(is_before(since)), batch_id)
+        if delay is not None and (newest := batch.agg(F.max(time)).first()[0]):
+            until = max(newest - delay, since or datetime.min)
+        notes = {"watermark": until.isoformat()} if until else {}
+        buffer.append(batch.where(~is_before(since)), batch_id, notes, forget=is_spent(since))
+        if until is not None:
+            step(Release(batch_id, buffer.read(batch_id).where(~is_spent(since) & is_before(until)), since, until))
 
     run.consume(stream.where(F.isnotnull(time)), admit)
 
@@ -99,7 +96,7 @@ def in_event_order(
         if not last.notes.get("closed"):
             buffer.annotate(last.version + 1, {**last.notes, "closed": True})
         since = _watermark(last.notes)
-        step(Release(buffer.commit().version, still_needed(buffer.read(), since), since, None))
+        step(Release(buffer.commit().version, buffer.read().where(~is_spent(since)), since, None))
 
 
 def _watermark(notes: dict) -> datetime | None:

@@ -11,11 +11,13 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.functions.times import MILLISECOND, SECOND, to_zoned
 from millrace.session import scoped_settings, work_dir
 from millrace.sources.inputs import input_path, read_input, stream_files
 from millrace.sources.schemas import SCHEMAS
+from millrace.sources.storage import Folder
 from millrace.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -183,8 +185,14 @@ class Run:
         settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         if state_partitions:
             settings[_PARTITIONS] = str(state_partitions)
+        checkpoint, started = self.query_checkpoint(name), Folder(self.spark, self.path("_started"))
+        if started.exists(name) and not Folder(self.spark, checkpoint).exists():
+            # Batch ids would begin again at 0, and the outputs would take the new batches for replays.
+            raise RuntimeError(f"{self.output_dir} was written from a checkpoint that is not at {checkpoint}")
         with scoped_settings(self.spark, settings):
-            return writer.option("checkpointLocation", self.query_checkpoint(name)).start()
+            query = writer.option("checkpointLocation", checkpoint).start()
+        started.touch(name)
+        return query
 
     def wait(self, query: StreamingQuery) -> None:
         """Block until the query ends, reporting the metrics that it observes along the way."""
@@ -195,9 +203,14 @@ class Run:
                 for error in filter(None, (other.exception() for other in self._upstream)):
                     raise error
                 for progress in query.recentProgress:
-                    if progress.batchId > reported and progress.observedMetrics:
+                    if progress.batchId > reported and "addBatch" in progress.durationMs:
                         reported = progress.batchId
-                        for name, values in progress.observedMetrics.items():
-                            self.report(name, {"batch_id": reported, **values.asDict()})
+                        self._report_progress(progress)
         finally:
             query.stop()
+
+    def _report_progress(self, progress: StreamingQueryProgress) -> None:
+        for name, values in progress.observedMetrics.items():
+            self.report(name, {"batch_id": progress.batchId, **values.asDict()})
+        if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
+            self.report("dropped_as_late", {"batch_id": progress.batchId, "rows": dropped})

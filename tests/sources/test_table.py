@@ -38,6 +38,16 @@ def test_a_replayed_version_writes_nothing(spark, tmp_path):
     restarted.append(rows(spark, (1, 1)), 0)
     assert_rows(restarted.read(), [(1, 1)])
     assert restarted.before(0) is None
+    restarted.append(rows(spark), 1)
+    with pytest.raises(ValueError, match="at version 1"):
+        restarted.append(rows(spark), 0)
+
+
+def test_rows_to_forget_go_at_the_next_fold(spark, tmp_path):
+    table = Table(spark, str(tmp_path), fold_at=3)
+    for value in (1, None, 3):
+        table.append(rows(spark, (0, value)), forget=F.col("v") < 2)
+    assert_rows(table.read(), [(0, None), (0, 3)])
 
 
 def test_a_failed_overwrite_leaves_the_old_rows(spark, tmp_path):
