@@ -56,8 +56,9 @@ def hashed_embedding(texts: pa.Array) -> np.ndarray:
         hashlib.md5(word.encode(), usedforsecurity=False).digest() for word in words.dictionary.to_pylist()
     )
     octets = np.frombuffer(digests, np.uint8)
-    digits = np.stack([octets >> 4, octets & 15], axis=1).reshape(-1, HASHED_DIMENSION) - 7.5
-    digits[pc.equal(words.dictionary, "").to_numpy(False)] = 0
-    owners, occurrences = pc.list_parent_indices(pieces).to_numpy(), words.indices.to_numpy()
-    sums = [np.bincount(owners, component[occurrences], len(texts)) for component in np.ascontiguousarray(digits.T)]
-    return np.stack(sums, axis=1)
+    # Doubled, the centred digits are small integers, which are much faster to gather and add.
+    doubled = np.stack([octets >> 4, octets & 15], axis=1).reshape(-1, HASHED_DIMENSION).astype(np.int8) * 2 - 15
+    doubled[pc.equal(words.dictionary, "").to_numpy(False)] = 0
+    counts = pc.list_value_length(pieces).fill_null(0).to_numpy()
+    per_text = np.split(words.indices.to_numpy(), counts.cumsum()[:-1])
+    return np.array([doubled.take(occurrences, axis=0).sum(axis=0) for occurrences in per_text]) / 2

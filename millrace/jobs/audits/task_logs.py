@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import lookup_join
 from millrace.session import cached
 from millrace.streaming.run import Run, RunOptions
 
@@ -34,7 +35,8 @@ def phase_durations(spark: SparkSession, input_dir: str, options: RunOptions | N
         if traces.isEmpty():
             raise ValueError("no line of the task logs holds a trace")
         spans = traces.groupBy("ckpt").agg(F.min("t").alias("began"), (F.max("t") - F.min("t")).alias("total_ms"))
-        timeline = run.publish("timeline", traces.join(spans, "ckpt").selectExpr("*", "t - began AS offset_ms"))
+        timeline = lookup_join(traces, spans, ["ckpt"]).selectExpr("*", "t - began AS offset_ms")
+        timeline = run.publish("timeline", timeline)
 
     duration = "max(t) FILTER (WHERE phase = 'SNAPSHOT_END') - min(t) FILTER (WHERE phase = 'SNAPSHOT_START')"
     tasks = timeline.groupBy("ckpt", "total_ms", "op", "task", "tasks").agg(

@@ -13,6 +13,7 @@ from millrace.functions.times import MINUTE
 from millrace.operators.greedy import cooldown
 from millrace.operators.ranking import latest_per_key
 from millrace.operators.runs import segment_sum
+from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.trailing import trailing_sum
 from millrace.sources.inputs import read_input
@@ -51,7 +52,7 @@ def velocity_alerts(
         if (earlier := paused.before(release.version)) is not None:
             last_alert = earlier.groupBy("user_id").agg(F.max("event_time").alias("last_alert"))
             rested = F.isnull("last_alert") | (F.col("event_time") > F.col("last_alert") + pause)
-            excessive = excessive.apply(lambda rows: rows.join(last_alert, "user_id", "left").where(rested))
+            excessive = excessive.apply(lambda rows: lookup_join(rows, last_alert, ["user_id"], "left").where(rested))
         raised = cooldown(excessive, "event_time", pause).rows.select(
             "payment_id",
             "user_id",
@@ -94,9 +95,9 @@ def rapid_spending_alerts(
         )
         alerts.append(totals.where(release.covers("event_time") & (F.col("running_total") > limit)), release.version)
         recent = totals.where(release.is_pending(F.col("event_time") + gap))
-        release.carry(
-            sprees, latest_per_key(recent, ["user_id"], PAYMENT_ORDER).withColumnRenamed("running_total", "amount")
-        )
+        # An open spree goes on as a single payment of its whole total, at the time of its last one.
+        as_payments = latest_per_key(recent, ["user_id"], PAYMENT_ORDER).withColumnRenamed("running_total", "amount")
+        release.carry(sprees, as_payments)
 
     in_event_order(run, user_spending(run.stream("payments")), detect)
     return alerts.read()

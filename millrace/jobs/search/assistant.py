@@ -13,7 +13,7 @@ from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
 from millrace.operators.skew import lookup_join, spread
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
-from millrace.sources.table import Table
+from millrace.session import materialize
 from millrace.streaming.run import Run, RunOptions
 
 TURN_ORDER = ["turn", "role", "text"]
@@ -38,27 +38,24 @@ def conversation_memory(
     memory = run.output("memory", ["conv_id", "seq"])
 
     def remember(turns: DataFrame, batch_id: int) -> None:
-        rows = (
-            with_history(turns, length)
-            if memory.before(batch_id) is None
-            else _extend(memory, turns, batch_id, length)
-        )
+        stored = memory.before(batch_id)
+        rows = with_history(turns, length) if stored is None else _extend(stored, turns, length)
         memory.upsert(rows.select("conv_id", "seq", *TURN_ORDER, "history"), batch_id)
 
     run.consume(run.stream("conversations").where(not_null(*TURN_ORDER)), remember)
     return memory.read().drop("text")
 
 
-def _extend(memory: Table, turns: DataFrame, batch_id: int, length: int) -> DataFrame:
+def _extend(memory: DataFrame, turns: DataFrame, length: int) -> DataFrame:
     """Each touched conversation from its earliest new turn on, worked out with `length` stored turns before that."""
     place = F.struct(*TURN_ORDER)
     earliest = turns.groupBy("conv_id").agg(F.min(place).alias("earliest"))
-    stored = memory.before(batch_id).join(earliest, "conv_id")
-    intact = stored.groupBy("conv_id").agg(F.count_if(place < F.col("earliest")).alias("intact"))
-    needed = stored.join(intact, "conv_id").where(F.col("seq") > F.col("intact") - length).select(turns.columns)
+    stored = lookup_join(memory, earliest, ["conv_id"])
+    intact = materialize(stored.groupBy("conv_id").agg(F.count_if(place < F.col("earliest")).alias("intact")))
+    needed = lookup_join(memory, intact, ["conv_id"]).where(F.col("seq") > F.col("intact") - length)
+    renumbered = with_history(turns.unionByName(needed.select(turns.columns)), length)
     return (
-        with_history(turns.unionByName(needed), length)
-        .join(intact, "conv_id", "left")
+        lookup_join(renumbered, intact, ["conv_id"], "left")
         .withColumn("seq", F.col("seq") + F.greatest(F.col("intact") - length, F.lit(0)))
         .where("intact IS NULL OR seq > intact")
     )

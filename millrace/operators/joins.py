@@ -65,9 +65,8 @@ def as_of_join(
     found = with_count_at_most(asking, "_count", "_times", F.col(time), longest)
     # A generator drops the facts without a version; a filter would be pushed into every step of the search.
     unpack = "inline" if how == "inner" else "inline_outer"
-    return found.selectExpr(*map(quoted, facts.columns), "get(_rows, _count - 1) AS _row").selectExpr(
-        *map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))"
-    )
+    in_force = found.withColumn("_row", F.expr("get(_rows, _count - 1)"))
+    return in_force.selectExpr(*map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))")
 
 
 def band_join(
@@ -113,9 +112,8 @@ def _tiled(left: DataFrame, right: DataFrame, on: list[str], tile_rows: int) ->
         left, right = deal_into_tiles(left.join(grid, on, "left"), right.join(grid, on, "left"))
         on = [*on, "_x", "_y"]
     if (tasks := math.ceil((pairs or 0) / tile_rows**2)) > 1:
-        left = left.repartition(
-            min(tasks, _MOST_TASKS_PER_CORE * left.sparkSession.sparkContext.defaultParallelism), *on
-        )
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        left = left.repartition(min(tasks, _MOST_TASKS_PER_CORE * cores), *on)
     return left, right, on
 
 

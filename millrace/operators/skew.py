@@ -57,46 +57,50 @@ def estimated_bytes(rows: DataFrame) -> int:
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), *, has_copies: bool = True
 ) -> HotKeys | None:
-    """The keys with a large part of one shuffle partition's fair share of `rows`, if there are any.
-
-    Unless the rows have copies, they are sampled by hash, which Spark pushes down towards the scan.
-    """
-    settings = rows.sparkSession.conf
-    block_rows = int(settings.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    if estimated_bytes(rows) < _BLOCKS_THAT_MAKE_A_KEY_HOT * block_rows * _LEAST_BYTES_PER_ROW:
+    """The keys with a large part of one shuffle partition's fair share of `rows`, if there are any."""
+    spark = rows.sparkSession
+    least_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
+    if estimated_bytes(rows) < _BLOCKS_THAT_MAKE_A_KEY_HOT * least_block_rows * _LEAST_BYTES_PER_ROW:
         return None
 
-    lot = F.rand(0) if has_copies else F.shiftrightunsigned(F.xxhash64(*keys, *order), 11) / 2**53
+    least_step = min(_SAMPLES_PER_BLOCK, least_block_rows)
     place = F.struct(*order) if order else F.lit(0)
-    rate = min(1.0, _SAMPLES_PER_BLOCK / block_rows)
-    while True:
-        sampled = (
-            rows.select(*keys, *order)
-            .where(lot < rate)
-            .select(F.xxhash64(*keys).alias("hash"), place.alias("place"))
-        )
-        sample = sampled.limit(_MOST_SAMPLES + 1).orderBy("hash", "place").toArrow()
-        if len(sample) <= _MOST_SAMPLES:
-            break
-        rate *= 0.9 * _MOST_SAMPLES / sampled.count()
-
-    wanted_blocks = _BLOCKS_PER_SHUFFLE_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    step = max(min(_SAMPLES_PER_BLOCK, block_rows), len(sample) // wanted_blocks)
+    sample, rate = _sorted_sample(rows, keys, place, least_step / least_block_rows, has_copies)
+    wanted_blocks = _BLOCKS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    step = max(least_step, len(sample) // wanted_blocks)
     hashes, starts, counts = np.unique(sample["hash"].to_numpy(), return_index=True, return_counts=True)
     is_hot = counts >= _BLOCKS_THAT_MAKE_A_KEY_HOT * step
     if not is_hot.any():
         return None
-    cuts = [np.arange(start + step, start + count, step) for start, count in zip(starts[is_hot], counts[is_hot])]
-    sizes = np.array([len(places) for places in cuts], np.int32)
-    places = sample["place"].take(np.concatenate(cuts)).combine_chunks()
-    typed = sampled.select("place")
-    if order and places.field(0).null_count == 0 and len(places.field(0).unique()) == len(places):
+
+    picks = [np.arange(start + step, start + count, step) for start, count in zip(starts[is_hot], counts[is_hot])]
+    cuts = sample["place"].take(np.concatenate(picks)).combine_chunks()
+    if order and len(cuts.field(0).drop_null().unique()) == len(cuts):
         # The first column alone, usually a time, tells all cuts apart and is much cheaper to compare.
-        place, places, typed = F.col(order[0]), places.field(0), rows.select(F.col(order[0]).alias("place"))
-    listed = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()).astype(np.int32), places)
-    schema = typed.selectExpr("0L AS _key_hash", "0 AS _blocks", "array(place) AS _cuts").schema.toNullable()
-    table = rows.sparkSession.createDataFrame(pa.table([hashes[is_hot], sizes + 1, listed], schema.names), schema)
-    return HotKeys(tuple(keys), place, table, round(step / rate), int(sizes.max()) + 1)
+        place, cuts = F.col(order[0]), cuts.field(0)
+    offsets = np.cumsum([0, *map(len, picks)], dtype=np.int32)
+    blocks = np.diff(offsets) + 1
+    columns = {"_key_hash": hashes[is_hot], "_blocks": blocks, "_cuts": pa.ListArray.from_arrays(offsets, cuts)}
+    schema = f"_key_hash bigint, _blocks int, _cuts array<{rows.select(place).dtypes[0][1]}>"
+    table = spark.createDataFrame(pa.table(columns), schema)
+    return HotKeys(tuple(keys), place, table, round(step / rate), int(blocks.max()))
+
+
+def _sorted_sample(
+    rows: DataFrame, keys: Sequence[str], place: Column, rate: float, has_copies: bool
+) -> tuple[pa.Table, float]:
+    """The key `hash` and `place` of sampled rows, and the rate, which is lowered until the sample is small.
+
+    Without copies, rows are chosen by hash, a filter that Spark pushes through aggregates towards the scan.
+    """
+    lot = F.rand(0) if has_copies else F.shiftrightunsigned(F.xxhash64(*keys, place), 11) / 2**53
+    described = rows.select(F.xxhash64(*keys).alias("hash"), place.alias("place"), lot.alias("lot"))
+    while True:
+        sampled = described.where(F.col("lot") < rate)
+        sample = sampled.limit(_MOST_SAMPLES + 1).orderBy("hash", "place").toArrow()
+        if len(sample) <= _MOST_SAMPLES:
+            return sample, rate
+        rate *= 0.9 * _MOST_SAMPLES / sampled.count()
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -59,12 +59,10 @@ class Timeline:
             light = light.withColumn("_is_copy", place.eqNullSafe(earlier)).where("NOT _is_copy").drop("_is_copy")
         if hot is None:
             return cls(keys, order, light)
-        heavy = with_count_at_most(
-            hot.attach(rows, "_cuts", "inner"), BLOCK, "_cuts", hot.place, hot.most_blocks
-        ).drop("_cuts")
-        return cls(
-            keys, order, light, materialize(heavy.distinct() if distinct else heavy), hot.most_blocks, hot.block_rows
-        )
+        heavy = hot.attach(rows, "_cuts", "inner")
+        heavy = with_count_at_most(heavy, BLOCK, "_cuts", hot.place, hot.most_blocks).drop("_cuts")
+        heavy = materialize(heavy.distinct() if distinct else heavy)
+        return cls(keys, order, light, heavy, hot.most_blocks, hot.block_rows)
 
     @property
     def rows(self) -> DataFrame:

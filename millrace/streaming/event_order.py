@@ -7,6 +7,7 @@ step as a DataFrame. Unlike per-key stateful functions, a step can split a large
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import as_column
 from millrace.functions.times import NO_TIME, instant
+from millrace.session import cached
 from millrace.sources.table import Table
 from millrace.streaming.run import Run
 
@@ -80,12 +82,13 @@ def in_event_order(
         if (latest := buffer.commit()) and latest.notes.get("closed"):
             raise RuntimeError("new rows arrived after a final run had settled all results; start the job afresh")
         since = until = _watermark(buffer.notes_before(batch_id))
-        if since is not None:
-            late_rows.append(batch.where(is_before(since)), batch_id)
-        if delay is not None and (newest := batch.agg(F.max(time)).first()[0]):
-            until = max(newest - delay, since or datetime.min)
-        notes = {"watermark": until.isoformat()} if until else {}
-        buffer.append(batch.where(~is_before(since)), batch_id, notes, forget=is_spent(since))
+        with nullcontext() if since is None and delay is None else cached(batch):
+            if delay is not None and (newest := batch.agg(F.max(time)).first()[0]):
+                until = max(newest - delay, since or datetime.min)
+            if since is not None:
+                late_rows.append(batch.where(is_before(since)), batch_id)
+            notes = {"watermark": until.isoformat()} if until else {}
+            buffer.append(batch.where(~is_before(since)), batch_id, notes, forget=is_spent(since))
         if until is not None:
             step(Release(batch_id, buffer.read(batch_id).where(~is_spent(since) & is_before(until)), since, until))
 

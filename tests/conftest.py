@@ -8,8 +8,6 @@ from millrace.session import build_session, scoped_settings
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Hundreds of tiny queries never run long enough to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving time, because no result may depend on it.
         "spark.sql.session.timeZone": "America/Los_Angeles",

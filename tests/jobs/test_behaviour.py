@@ -156,10 +156,11 @@ def test_rules_change_while_the_job_runs(spark, tmp_path):
     assert_rows(alerts.select("payment_id", "rule_id"), [(1, "old"), (2, "new")])
 
 
-def test_velocity_metrics(spark, tmp_path):
+@pytest.mark.parametrize("max_delay", [None, WEEK])
+def test_velocity_metrics(spark, tmp_path, max_delay):
     deliver(tmp_path, "payments", [payment(1, 0, 5), payment(2, 1, 2000), payment(3, 2, 2000)])
     reported = {}
-    velocity_alerts(spark, str(tmp_path), RunOptions(on_metrics=reported.__setitem__))
+    velocity_alerts(spark, str(tmp_path), RunOptions(max_delay=max_delay, final=True, on_metrics=reported.__setitem__))
     assert reported == {"amounts": {"batch_id": 0, "histogram": [1, 0, 0, 2, 0]}, "alerts": {"alert_count": 1}}
 
 
