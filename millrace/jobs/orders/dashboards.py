@@ -103,9 +103,9 @@ def order_anomaly_alerts(
     counts = run.output("minute_counts", ["minute_start"])
     alerts = run.output("alerts", ["minute_start", "alert_type"])
 
-    def judge(updates: DataFrame, batch_id: int) -> None:
+    def raise_alerts(updates: DataFrame, batch_id: int) -> None:
         counts.upsert(updates, batch_id)
-        # The counts have one row per minute, so judging them all again is cheap at any volume.
+        # The counts have one row per minute, so checking them all again is cheap at any volume.
         alerts.overwrite(_anomalies(counts.read(batch_id), error_percent), batch_id)
 
     orders = _stream_once(run, "order_stream", "order_id")
@@ -118,7 +118,9 @@ def order_anomaly_alerts(
         payments=F.count("payment_id"),
         errors=F.count_if(F.col("status") == "error"),
     )
-    run.consume(per_minute.withColumnRenamed("window_start", "minute_start").drop("window_end"), judge, mode="update")
+    run.consume(
+        per_minute.withColumnRenamed("window_start", "minute_start").drop("window_end"), raise_alerts, mode="update"
+    )
     return alerts.read()
 
 

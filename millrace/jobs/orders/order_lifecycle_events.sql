@@ -20,8 +20,9 @@ WITH RECURSIVE parsed AS (
     FROM commands
     UNION ALL
     SELECT c.order_id, c.n, c.record_id, c.request_id,
-        CASE WHEN len([p FOR p IN s.processed IF p.request = c.request_id AND p.seen + INTERVAL 24 HOUR > c.record_time]) > 0
-                THEN NULL
+        CASE WHEN len([
+                p FOR p IN s.processed IF p.request = c.request_id AND p.seen + INTERVAL 24 HOUR > c.record_time
+            ]) > 0 THEN NULL
             WHEN c.kind = 'place' AND s.status IS NULL THEN 'PLACED'
             WHEN c.kind = 'pay' AND s.status = 'PLACED' THEN 'PAID'
             WHEN c.kind = 'cancel' AND s.status = 'PLACED' THEN 'CANCELLED'

@@ -39,6 +39,8 @@ def hourly_amount_stats(
     hours = moments.join(exact_quantiles(payments, keys, "amount", median_amount=0.5, p99_amount=0.99), keys)
     for name, aggregator in (custom or {}).items():
         hours = hours.join(aggregate_with(payments, keys, aggregator, name), keys)
+    # A user has at most one row per hour here, so this window is small however many payments they make.
+    so_far = Window.partitionBy("user_id").orderBy("window_start")
     return hours.select(
         *keys,
         "payment_count",
@@ -47,7 +49,7 @@ def hourly_amount_stats(
         "median_amount",
         "p99_amount",
         "decayed_mean",
-        money(F.sum("spent").over(Window.partitionBy("user_id").orderBy("window_start"))).alias("running_total"),
+        money(F.sum("spent").over(so_far)).alias("running_total"),
         *(custom or {}),
     )
 

@@ -12,11 +12,19 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import not_null, quoted
 from millrace.functions.times import MICROSECOND, floor_time
 from millrace.operators.greedy import pick_greedily
-from millrace.operators.skew import broadcast_if_small, deal_into_tiles, grid_size, join_on_keys, lookup_join
+from millrace.operators.skew import (
+    broadcast_if_small,
+    deal_into_tiles,
+    estimated_bytes,
+    grid_size,
+    join_on_keys,
+    lookup_join,
+)
 from millrace.operators.timeline import Timeline, with_count_at_most
 from millrace.session import materialize
 
 _LEAST_PAGE_SIZE = 1023
+_FAR_LARGER = 10
 _MOST_TASKS_PER_CORE = 8
 
 
@@ -49,6 +57,9 @@ def as_of_join(
     entries = versions.where(not_null(*keys, version_time)).select(
         *keys, F.col(version_time).alias("_at"), F.expr(tiebreak or "0").alias("_tie"), row.alias("_row")
     )
+    if not facts.isStreaming and estimated_bytes(entries) > _FAR_LARGER * estimated_bytes(facts):
+        # A micro-batch needs few of a large dimension's keys, so the others are not packed at all.
+        entries = entries.join(facts.select(*keys).distinct(), list(keys), "left_semi")
     longest = entries.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
     page_size = page_size or max(_LEAST_PAGE_SIZE, math.isqrt(longest))
     asking, page = facts, list(keys)

@@ -65,7 +65,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached inside the block. Lineage stays, so lost partitions are recomputed."""
-    rows.persist()
+    # Otherwise even a few cached rows keep every shuffle partition, and are later written as that many files.
+    with scoped_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

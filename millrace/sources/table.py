@@ -30,6 +30,7 @@ class Commit:
     """One snapshot. `folders` maps each live folder, oldest first, to the number of writes it holds."""
 
     version: int
+    layout: dict[str, list[str]]
     schema: dict
     folders: dict[str, int]
     written: str | None = None
@@ -54,7 +55,7 @@ class Table:
         sequence: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         fold_at: int = 5,
-        retain: int | None = 100,
+        retain: int | None = 30,
     ):
         if fold_at < 2:
             raise ValueError("fold_at must be at least 2")
@@ -62,11 +63,19 @@ class Table:
         self.keys = list(keys)
         self.sequence = list(sequence)
         self.partition_by = list(partition_by)
+        self._layout = {"keys": self.keys, "sequence": self.sequence, "partition_by": self.partition_by}
         self.fold_at = fold_at
         self.retain = retain
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, with the keys, sequence and partitions that it was written with."""
+        if (commit := cls(spark, path).commit()) is None:
+            raise LookupError(f"there is no table at {path}")
+        return cls(spark, path, **commit.layout)
+
     @property
     def age_sql(self) -> str:
         """SQL that numbers the stored rows of a key from its latest, which is 1."""
@@ -131,6 +140,7 @@ class Table:
         commit = self.commit(as_of)
         if commit is None:
             raise LookupError(f"{self.path} has no snapshot" + ("" if as_of is None else f" as of {as_of}"))
+        self._check_layout(commit)
         rows = self._latest(commit.schema, list(commit.folders))
         return rows if with_deleted or not self.keys else rows.where(~F.col(DELETED)).drop(DELETED)
 
@@ -206,16 +216,21 @@ class Table:
             # The replayed batch must still run, because that is what saves the state of the stream above it.
             rows.write.format("noop").mode("append").save()
             return
+        earlier = self._check_layout(self._load(versions[-1])).folders if versions and keep_earlier else {}
         schema = rows.drop(DELETED).schema.jsonValue()
         written = self._write(rows, version)
-        earlier = self._load(versions[-1]).folders if versions and keep_earlier else {}
         folders = {**earlier, written: 1}
         while self._is_due_to_fold(folders):
             folders = self._fold(folders, schema, version, forget)
-        self._publish(Commit(version, schema, folders, written, dict(notes or {})))
+        self._publish(Commit(version, self._layout, schema, folders, written, dict(notes or {})))
         if self.retain and len(versions) >= 2 * self.retain:
             self.expire(self.retain)
 
+    def _check_layout(self, commit: Commit) -> Commit:
+        if commit.layout != self._layout:
+            raise ValueError(f"{self.path} was written with {commit.layout}; use Table.open")
+        return commit
+
     def _write(self, rows: DataFrame, version: int) -> str:
         name = self._folder.reserve(f"{BATCH}={version:012d}")
         if self.partition_by:

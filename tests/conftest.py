@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.operators.skew import MIN_BLOCK_ROWS
@@ -17,6 +19,13 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="module")
+def pool():
+    threads = ThreadPoolExecutor(4)
+    yield threads
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def small_blocks(spark):
     """Treat keys of a few rows as too large for one task."""

@@ -1,10 +1,8 @@
 """Every job whose result SQL can state gives that result, with whole keys and with split ones."""
 
-import pytest
-
 from millrace.jobs.catalog import all_jobs, equivalent_sql
-from millrace.session import scoped_settings
-from tests.support import assert_matches_sql, data_dir
+from millrace.operators.skew import MIN_BLOCK_ROWS
+from tests.support import assert_matches_sql, data_dir, for_each_job
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
@@ -32,15 +30,17 @@ ORDER_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, name):
+@for_each_job(JOBS)
+def test_job_matches_its_sql(spark, tmp_path, name):
     result = JOBS[name](spark, data_dir("sf0.01"))
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "BatchEvalPython" not in plan
     assert assert_matches_sql(result, JOBS[name], data_dir("sf0.01")) > 0
 
 
-@pytest.mark.parametrize("name", ORDER_DEPENDENT)
-def test_splitting_large_keys_changes_nothing(spark, small_blocks, name):
-    with scoped_settings(spark, {"spark.sql.shuffle.partitions": "24", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_matches_sql(JOBS[name](spark, data_dir("sf0.01")), JOBS[name], data_dir("sf0.01"))
+@for_each_job(ORDER_DEPENDENT)
+def test_splitting_large_keys_changes_nothing(spark, tmp_path, name):
+    spark.conf.set(MIN_BLOCK_ROWS, "3")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert_matches_sql(JOBS[name](spark, data_dir("sf0.01")), JOBS[name], data_dir("sf0.01"))

@@ -1,6 +1,7 @@
 """What jobs do besides their main result: side outputs, metrics, strict modes and user functions."""
 
 from datetime import date
+from functools import partial
 from operator import add
 
 import pytest
@@ -11,6 +12,7 @@ from millrace.jobs.audits.quality import DeliveryError, delivery_audit
 from millrace.jobs.audits.task_logs import phase_durations
 from millrace.jobs.clickstream.activity import wall_clock_windows
 from millrace.jobs.clickstream.enrichment import tag_counts, user_timeline_export
+from millrace.jobs.connectors.brokers import produce_ids
 from millrace.jobs.connectors.files import consume_partitions
 from millrace.jobs.connectors.ingest import (
     PROTOBUF_EVENT,
@@ -26,9 +28,11 @@ from millrace.jobs.payments.statistics import hourly_amount_stats
 from millrace.jobs.state.counters import word_count
 from millrace.jobs.state.messages import dedup_messages_ttl
 from millrace.jobs.state.saved import backfill_then_follow, state_bootstrap, state_inspection, state_migration
-from millrace.jobs.tables.dimensions import product_history, profile_contact_fields
+from millrace.jobs.tables.dimensions import product_history, profile_contact_fields, snapshot_incremental_read
+from millrace.jobs.tables.materialized import daily_revenue_refresh
 from millrace.operators.custom import Aggregator, register_function
 from millrace.sources.codecs import from_protobuf
+from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import Run, RunOptions
 from tests.support import assert_matches_sql, assert_rows, at, data_dir, deliver, tuples
 
@@ -265,6 +269,28 @@ def test_processing_time_windows_count_every_event(spark, tmp_path, run):
     assert_rows(totals, [("view", 2), (None, 1)])
 
 
+@pytest.mark.parametrize(("count", "crash_at"), [(0, 0), (6, 1), (7, 2)])
+def test_ids_are_gapless_wherever_the_crash_falls(spark, count, crash_at):
+    produced = with_crash_drill(spark, partial(produce_ids, spark, count, 3), batch_id=crash_at)
+    assert_rows(produced, [(n, str(n)) for n in range(1, count + 1)])
+
+
+def test_daily_snapshots_continue_and_expire(spark, tmp_path, run):
+    for days in ([0, 1], [2, 3]):
+        rows = [
+            {"version_id": day, "product_id": 1, "update_time": at(day * 86400), "is_deleted": day == 3} for day in days
+        ]
+        deliver(tmp_path, "product_versions", rows)
+        changes = snapshot_incremental_read(spark, run.input_dir, run.options, keep_snapshots=3)
+    assert_rows(changes.drop("price"), [(date(2026, 3, 10), 1, "update", 2), (date(2026, 3, 11), 1, "delete", 2)])
+
+
+def test_a_full_refresh_drops_dates_that_left_the_input(spark, tmp_path, run):
+    daily_revenue_refresh(spark, data_dir("sf0.001"), run.options)
+    deliver(tmp_path, "order_stream", [{"order_id": 1, "event_time": at(0), "arrival_time": at(0)}] * 2)
+    assert_rows(daily_revenue_refresh(spark, run.input_dir, run.options), [(date(2026, 3, 8), 1, None)])
+
+
 def test_products_as_of_a_time(spark, tmp_path):
     versions = [(1, 1, 0, False), (2, 1, 10, False), (3, 2, 0, False), (4, 2, 10, True), (5, 3, 11, False)]
     rows = [{"version_id": v, "product_id": p, "update_time": at(t), "is_deleted": gone} for v, p, t, gone in versions]

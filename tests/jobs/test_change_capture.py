@@ -124,10 +124,11 @@ def test_a_replica_gains_late_announced_columns_and_quarantines_bad_changes(spar
     for batch in (first, second):
         deliver(tmp_path, "db_changes", batch)
     cdc_replicate_tables(spark, str(tmp_path), RunOptions(str(tmp_path / "lake"), files_per_batch=1))
-    customers = Table(spark, str(tmp_path / "lake" / "customers"), ["_row_id"], sequence=["_lsn"]).read()
+    customers = Table.open(spark, str(tmp_path / "lake" / "customers")).read()
     assert_rows(customers.select("name", "locale"), [("a", "en"), ("b", "fr")])
     assert_rows(
-        Table(spark, str(tmp_path / "lake" / "quarantine")).read().select("lsn", "problem"), [(8, "unreadable_image")]
+        Table.open(spark, str(tmp_path / "lake" / "quarantine")).read().select("lsn", "problem"),
+        [(8, "unreadable_image")],
     )
 
 

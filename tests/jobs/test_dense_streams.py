@@ -3,13 +3,12 @@
 from dataclasses import replace
 
 import pyarrow.compute as pc
-import pytest
 
 from millrace.jobs.catalog import all_jobs
 from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
 from tests.jobs.dense_inputs import MAX_DELAY, dense_tables
-from tests.support import assert_matches_sql, deliver, in_arrival_order
+from tests.support import assert_matches_sql, deliver, for_each_job, in_arrival_order
 
 JOBS = all_jobs()
 TABLES = dense_tables()
@@ -46,14 +45,14 @@ BATCH_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
+@for_each_job(BATCH_JOBS)
 def test_batch_job(spark, tmp_path, name):
     for table, rows in TABLES.items():
         deliver(tmp_path, table, rows)
     assert assert_matches_sql(JOBS[name](spark, str(tmp_path)), JOBS[name], tmp_path) > 0
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@for_each_job(STREAMS)
 def test_stream_emits_as_it_goes_and_survives_a_stop_and_a_crash(spark, tmp_path, name):
     leading, *others = STREAMS[name]
     pieces = {leading: in_arrival_order(TABLES[leading], 3)}

@@ -29,9 +29,8 @@ def test_fraud_model(spark, tmp_path):
     scored = fraud_model_alerts(spark, data_dir("sf0.1"), RunOptions(str(tmp_path))).toPandas()
     assert scored.payment_id.is_unique and scored.fraud_score.between(0, 1).all()
     assert area_under_curve(scored, "fraud_score", UNSEEN_PAYMENTS) > 0.85
-    assert 0 < scored.is_alert.sum() == (scored.fraud_score > 0.8).sum() == Table(
-        spark, str(tmp_path / "alerts")
-    ).read().count()
+    alerts = Table.open(spark, str(tmp_path / "alerts")).read()
+    assert 0 < scored.is_alert.sum() == (scored.fraud_score > 0.8).sum() == alerts.count()
 
 
 def test_each_arm_has_its_own_users_and_model(spark):

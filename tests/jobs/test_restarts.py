@@ -4,12 +4,11 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
-import pytest
 
 from millrace.jobs.catalog import all_jobs
 from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
-from tests.support import assert_matches_sql, data_dir, deliver, in_arrival_order, tuples
+from tests.support import assert_matches_sql, data_dir, deliver, for_each_job, in_arrival_order, tuples
 
 JOBS = all_jobs()
 
@@ -32,6 +31,8 @@ STREAMS = {
     "json_ingest_dead_letters": ["topic_records"],
     "key_count_milestones": ["user_actions"],
     "keyed_line_counter": ["topic_records"],
+    "legacy_event_migration": ["topic_records"],
+    "merchant_silence_alerts": ["payments"],
     "merchant_totals_merge": ["payments"],
     "order_anomaly_alerts": ["order_stream", "payments"],
     "order_lifecycle_events": ["topic_records"],
@@ -74,7 +75,7 @@ def run_in_pieces(spark, folder: Path, name: str, streams: list[str], options: R
     return early
 
 
-@pytest.mark.parametrize("name", STREAMS)
+@for_each_job(STREAMS)
 def test_job_resumes_without_loss_or_duplicates(spark, tmp_path, name):
     options = RunOptions(str(tmp_path / "output"), files_per_batch=1)
     assert run_in_pieces(spark, tmp_path, name, STREAMS[name], options)

@@ -2,6 +2,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pytest
@@ -15,8 +16,9 @@ from millrace.jobs.search.products import (
 )
 from millrace.operators.inference import BatchModel
 from millrace.sources.table import Table
+from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
-from tests.support import assert_rows, data_dir, deliver, duck, tuples
+from tests.support import assert_rows, at, data_dir, deliver, duck, tuples
 
 
 def directions(pairs) -> dict:
@@ -58,6 +60,18 @@ def test_semantic_search(spark):
     assert share_among_the_best_ten(semantic_product_search(spark, data_dir("sf0.1")), searches, products) > 0.95
 
 
+def test_the_same_words_get_the_same_products_after_a_crash(spark, tmp_path):
+    (tmp_path / "product_vectors.parquet").symlink_to(f"{data_dir('sf0.01')}/product_vectors.parquet")
+    for batch in ([(1, "red shoes")], [(1, "red shoes"), (2, " SHOES, red"), (3, "?")]):
+        search = {"event_type": "search", "arrival_time": at(0), "source_partition": 0}
+        deliver(tmp_path, "user_actions", [{**search, "event_id": n, "search_text": text} for n, text in batch])
+    found = with_crash_drill(
+        spark, partial(semantic_product_search, spark, str(tmp_path)), RunOptions(files_per_batch=1), 1
+    )
+    assert found.count() == 20
+    assert_rows(*[found.where(f"event_id = {n}").drop("event_id") for n in (1, 2)])
+
+
 def test_cells_have_settled(spark):
     vectors, rows = stored_vectors(), tuples(vector_index_cells(spark, data_dir("sf0.1")))
     assert sorted(row[0] for row in rows) == sorted(vectors)
@@ -78,7 +92,7 @@ def test_unusable_vectors_are_reported(spark, tmp_path):
     )
     deliver(tmp_path, "product_versions", [])
     assert nearest_replacements_exact(spark, str(tmp_path), RunOptions(str(tmp_path / "output"))).isEmpty()
-    rejected = Table(spark, str(tmp_path / "output" / "rejected_vectors")).read()
+    rejected = Table.open(spark, str(tmp_path / "output" / "rejected_vectors")).read()
     assert_rows(rejected.select("product_id", "problem"), [(1, "wrong_dimension"), (2, "all_zero")])
     assert nearest_products_indexed(spark, str(tmp_path)).isEmpty()
 

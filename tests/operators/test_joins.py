@@ -49,6 +49,13 @@ def test_as_of_join_matches_a_search_of_all_versions(spark, how, page_size):
     assert_rows(joined, expected)
 
 
+def test_a_few_facts_against_a_large_history(spark):
+    versions = spark.range(20_000).selectExpr("id % 5000 AS key", "id AS update_time", "id AS v")
+    facts = spark.range(3).selectExpr("id AS key", "id * 4000 - 1 AS event_time")
+    joined = as_of_join(facts, versions, ["key"], ["v"], tiebreak=None, deleted=None)
+    assert_rows(joined, [(0, -1, None), (1, 3999, 1), (2, 7999, 5002)])
+
+
 @pytest.mark.parametrize(("lower", "upper", "tile_rows"), [(0, 10, 2000), (-7, 3, 2), (5, 5, 2000)])
 def test_band_join_includes_both_bounds(spark, lower, upper, tile_rows):
     pick = random.Random(1).choice

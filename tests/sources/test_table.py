@@ -65,7 +65,9 @@ def test_an_old_change_does_not_revive_a_deleted_key_even_after_a_fold(spark, tm
     table.upsert(rows(spark, (1, 5), (2, 5)))
     table.upsert(rows(spark, (1, 9)), delete_where=F.lit(True))
     table.upsert(rows(spark, (1, 7), (2, 3)))
-    assert_rows(table.read(), [(2, 5)])
+    assert_rows(Table.open(spark, str(tmp_path)).read(), [(2, 5)])
+    with pytest.raises(ValueError, match="was written with"):
+        Table(spark, str(tmp_path)).read()
 
 
 def test_five_writes_to_a_partition_become_one_file(spark, tmp_path):

@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from millrace.jobs.catalog import Job, equivalent_sql
@@ -23,6 +24,29 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def for_each_job(names: Iterable[str]):
+    """Make one test per name from `check(spark, tmp_path, name)`.
+
+    A job on small tables leaves most cores idle, so the first of these tests starts all the selected ones
+    side by side, each in a session of its own.
+    """
+
+    def decorate(check):
+        started = {}
+
+        @pytest.mark.parametrize("name", list(names))
+        def test(spark, pool, tmp_path_factory, request, name):
+            if not started:
+                selected = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+                for other in selected:
+                    started[other] = pool.submit(check, spark.newSession(), tmp_path_factory.mktemp(other), other)
+            started[name].result()
+
+        return test
+
+    return decorate
+
+
 def at(seconds: float) -> datetime:
     """A time in an hour that the test session's time zone skips, so that a stray conversion shows."""
     return START + timedelta(seconds=seconds)

@@ -43,5 +43,5 @@ def test_a_report_is_stored_and_shown(spark, tmp_path, capsys, monkeypatch):
     cli.main(
         ["run", "sample_matching_rows", "--input", data_dir("sf0.001"), "--output", str(tmp_path), "--set", "size=3"]
     )
-    assert Table(spark, str(tmp_path / "sample_matching_rows")).read().count() == 3
+    assert Table.open(spark, str(tmp_path / "sample_matching_rows")).read().count() == 3
     assert "matched_count" in capsys.readouterr().out
