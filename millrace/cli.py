@@ -52,9 +52,19 @@ def _convert(value: Any, wanted: Any) -> Any:
     return _FROM_TEXT[wanted](str(value)) if wanted in _FROM_TEXT and not isinstance(value, dict) else value
 
 
+def _defaults(job: Job) -> dict[str, Any]:
+    parameters = inspect.signature(job).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY}
+
+
+def describe(job: Job) -> str:
+    settings = [f"  {name} = {default}" for name, default in _defaults(job).items()] or ["  none"]
+    return "\n".join([f"{job.__module__}.{job.__name__}", "", inspect.getdoc(job), "", "Settings:", *settings])
+
+
 def job_settings(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     """The job's keyword arguments from `name=value` texts, where a value is JSON or plain text."""
-    known = [p.name for p in inspect.signature(job).parameters.values() if p.kind is p.KEYWORD_ONLY]
+    known = _defaults(job)
     hints, settings = typing.get_type_hints(job), {}
     for assignment in assignments:
         name, _, text = assignment.partition("=")
@@ -72,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job and what it does")
+    commands.add_parser("describe", help="explain one job and its settings").add_argument("job")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--input", required=True, help="folder with the input tables as <name>.parquet")
@@ -97,6 +108,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if given.job not in jobs:
         parser.error(f"there is no job {given.job}; see 'millrace list'")
     job = jobs[given.job]
+    if given.command == "describe":
+        print(describe(job))
+        return
     try:
         settings = job_settings(job, given.set)
     except ValueError as error:

@@ -9,7 +9,7 @@ from millrace.functions.columns import not_null
 from millrace.functions.money import money
 from millrace.operators.greedy import pick_greedily
 from millrace.operators.patterns import Condition, Match, Pattern, match_pattern, skip_to_next_row, step
-from millrace.operators.runs import collapse_runs, segment_sum
+from millrace.operators.runs import Repeat, collapse_runs, match_runs, segment_sum
 from millrace.operators.timeline import Timeline
 from millrace.sources.inputs import read_input
 
@@ -24,26 +24,19 @@ def _price_moves(spark: SparkSession, input_dir: str, *extra: str) -> Timeline:
     return line.previous(before=F.struct("tick_id", "price")).assign(move=move)
 
 
-def _falls_into_rise(moves: Timeline) -> Timeline:
-    """The down ticks whose fall ends in an up tick, the `turn`. The tick before each could open a dip."""
-    turn = F.expr("CASE WHEN move <> 'DOWN' THEN struct(move, position, price, before.price AS bottom) END")
-    return moves.next_known(turn=turn).where("move = 'DOWN' AND turn.move = 'UP'")
-
-
 def price_v_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find V shapes: any tick, a steady fall and then as long a rise as there is. They share no tick."""
-    moves = _price_moves(spark, input_dir).number("position").following(next_move="move")
-    crest = F.expr("CASE WHEN move = 'UP' AND NOT next_move <=> 'UP' THEN struct(position, price, event_time) END")
-    candidates = _falls_into_rise(moves.next_known(crest=crest))
-    shapes = pick_greedily(candidates, F.col("position") - 1, F.col("crest.position")).rows.where("picked")
+    parts = [Repeat("fall", F.col("move") == "DOWN"), Repeat("rise", F.col("move") == "UP")]
+    candidates = match_runs(_price_moves(spark, input_dir), parts, ["price", "event_time"])
+    shapes = pick_greedily(candidates, F.col("position") - 1, F.col("rise.last.position")).rows.where("picked")
     return shapes.selectExpr(
         "before.tick_id AS opening_tick_id",
         "symbol",
-        "price AS start_price",
-        "turn.bottom AS bottom_price",
-        "crest.price AS end_price",
-        "event_time AS start_time",
-        "crest.event_time AS end_time",
+        "fall.first.price AS start_price",
+        "fall.last.price AS bottom_price",
+        "rise.last.price AS end_price",
+        "fall.first.event_time AS start_time",
+        "rise.last.event_time AS end_time",
     ).withColumn("recovery_amount", money(F.expr("end_price - bottom_price")))
 
 
@@ -55,12 +48,13 @@ def price_dips_by_skip_rule(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     opening = F.col("position") - 1
     last_used = {
-        "past_last": F.col("turn.position"),
-        "to_last_down": F.col("turn.position") - 2,
+        "past_last": F.col("turn.last.position"),
+        "to_last_down": F.col("fall.last.position") - 1,
         "to_next": opening,
     }
     until = F.coalesce(*[F.when(F.col("skip_rule") == rule, position) for rule, position in last_used.items()])
-    candidates = _falls_into_rise(_price_moves(spark, input_dir).number("position"))
+    parts = [Repeat("fall", F.col("move") == "DOWN"), Repeat("turn", F.col("move") == "UP", single=True)]
+    candidates = match_runs(_price_moves(spark, input_dir), parts, ["price"])
     dips = pick_greedily(candidates.for_each("skip_rule", list(last_used)), opening, until).where("picked")
     return dips.number("match_number").rows.selectExpr(
         "skip_rule",
@@ -68,8 +62,8 @@ def price_dips_by_skip_rule(spark: SparkSession, input_dir: str) -> DataFrame:
         "symbol",
         "match_number",
         "before.price AS start_price",
-        "turn.bottom AS bottom_price",
-        "turn.price AS end_price",
+        "fall.last.price AS bottom_price",
+        "turn.last.price AS end_price",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,47 @@ from millrace.functions.columns import as_column
 from millrace.operators.timeline import Timeline, Value
 
 
+@dataclass(frozen=True)
+class Repeat:
+    """All the adjacent rows that satisfy `condition`, at `least` so many of them; if `single`, just one."""
+
+    name: str
+    condition: Column
+    least: int = 1
+    single: bool = False
+
+
+def match_runs(line: Timeline, parts: Sequence[Repeat], columns: Sequence[str]) -> Timeline:
+    """Every row at which the `parts` match one directly after the other. A part never gives rows back.
+
+    Adds each row's `position` and, under each part's name, a struct of its `count` and of the `first` and
+    `last` of its rows (their position and `columns`). Matches overlap; `pick_greedily` applies a skip rule.
+    Parts are resolved from the last to the first, each row learning how the rest of the pattern fares
+    after the end of its run.
+    """
+    if not parts or min(part.least for part in parts) < 1:
+        raise ValueError("every part must match at least one row")
+    row, later = F.struct("position", *columns), []
+    line = line.number("position")
+    for part in reversed(parts):
+        line = line.assign(_holds=part.condition.eqNullSafe(True), _next=F.lit(None))
+        if later or not part.single:
+            line = line.next_known(_next=F.struct("_holds", *later))
+        end = F.struct(row.alias("last"), "_next")
+        if not part.single:
+            ends_here = F.when(F.expr("_next._holds IS NOT TRUE"), end)
+            line, end = line.next_known(_end=ends_here), F.coalesce(ends_here, "_end")
+        line = line.assign(_end=end)
+        count = F.expr("_end.last.position - position + 1")
+        matches = F.col("_holds") & (count >= part.least)
+        if later:
+            matches &= F.col("_end._next")[later[0]].isNotNull()
+        found = F.when(matches, F.struct(count.alias("count"), row.alias("first"), F.col("_end.last").alias("last")))
+        line = line.assign(**{part.name: found}, **{name: F.col("_end._next")[name] for name in later})
+        later.insert(0, part.name)
+    return line.where(F.isnotnull(later[0])).drop("_holds", "_next", "_end")
+
+
 def run_before(
     line: Timeline,
     member: Column,

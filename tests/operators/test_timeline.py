@@ -130,6 +130,15 @@ def test_copies_of_one_row_are_merged_before_they_meet_in_a_task(spark):
     assert line.rows.count() == 60_001
 
 
+def test_a_result_survives_the_loss_of_all_shuffle_files(spark, small_blocks):
+    line = timeline_of(spark, sequences(), copies=2).number("i")
+    picks = pick_greedily(line, F.col("i"), F.col("i") + 3).rows
+    before = picks.toArrow()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows(picks, before)
+
+
 def test_no_rows(spark, any_blocks):
     line = Timeline.of(spark.createDataFrame([], "key int, t bigint"), ["key"], ["t"]).number("n")
     assert_rows(pick_greedily(line, F.col("t"), F.col("t")).rows, [])

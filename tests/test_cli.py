@@ -17,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [line.partition(":")[0] for line in capsys.readouterr().out.splitlines()] == sorted(JOBS)
 
 
+def test_a_job_is_described_with_its_settings(capsys):
+    cli.main(["describe", "velocity_alerts"])
+    assert "limit = 1000" in capsys.readouterr().out
+
+
 def test_settings_take_the_types_that_the_job_declares():
     def setting(job, assignment):
         (value,) = cli.job_settings(JOBS[job], [assignment]).values()
