@@ -35,23 +35,24 @@ def match_runs(line: Timeline, parts: Sequence[Repeat], columns: Sequence[str])
         raise ValueError("every part must match at least one row")
     row, later = F.struct("position", *columns), []
     line = line.number("position")
+    if any(not part.single for part in parts[:-1]):
+        line = line.previous(_before=F.struct(*columns))
     for part in reversed(parts):
-        line = line.assign(_holds=part.condition.eqNullSafe(True), _next=F.lit(None))
-        if later or not part.single:
-            line = line.next_known(_next=F.struct("_holds", *later))
-        end = F.struct(row.alias("last"), "_next")
-        if not part.single:
-            ends_here = F.when(F.expr("_next._holds IS NOT TRUE"), end)
-            line, end = line.next_known(_end=ends_here), F.coalesce(ends_here, "_end")
-        line = line.assign(_end=end)
-        count = F.expr("_end.last.position - position + 1")
-        matches = F.col("_holds") & (count >= part.least)
-        if later:
-            matches &= F.col("_end._next")[later[0]].isNotNull()
-        found = F.when(matches, F.struct(count.alias("count"), row.alias("first"), F.col("_end.last").alias("last")))
-        line = line.assign(**{part.name: found}, **{name: F.col("_end._next")[name] for name in later})
-        later.insert(0, part.name)
-    return line.where(F.isnotnull(later[0])).drop("_holds", "_next", "_end")
+        holds, last = part.condition.eqNullSafe(True), row
+        if later and part.single:
+            line = line.next_known(_rest=F.struct(*later))
+        elif later:
+            before = F.struct((F.col("position") - 1).alias("position"), "_before.*").alias("_last")
+            line, last = line.next_known(_rest=F.when(~holds, F.struct(before, *later))), F.col("_rest._last")
+        elif not part.single:
+            if_last = F.when(F.expr("_goes_on IS NOT TRUE"), row)
+            line, last = line.following(_goes_on=holds).next_known(_last=if_last), F.coalesce(if_last, "_last")
+        count = last["position"] - F.col("position") + 1
+        rest = {name: F.col("_rest")[name] for name in later}
+        matches = holds & (count >= part.least) & (rest[later[0]].isNotNull() if later else F.lit(True))
+        found = F.when(matches, F.struct(count.alias("count"), row.alias("first"), last.alias("last")))
+        line, later = line.assign(**{part.name: found}, **rest), [part.name, *later]
+    return line.where(F.isnotnull(later[0])).drop("_before", "_rest", "_goes_on", "_last")
 
 
 def run_before(
