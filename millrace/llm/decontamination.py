@@ -9,26 +9,25 @@ to broadcast is taken in parts.
 from __future__ import annotations
 
 import math
-import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import Memo, mix, offsets_of, per_worker, ranges, slices, split_words, text_or_empty, text_slices
-from millrace.llm.tables import at_addresses, row_address, union_all
+from millrace.llm.batches import lists_of, map_texts, offsets_of, per_worker, ranges, slices, text_or_empty, text_slices
+from millrace.llm.folded_words import FoldedWords
 from millrace.session import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# A run of letters and digits, or one character of a script that is written without spaces.
-_WORD = r"(?V1)[\p{Han}\p{Hiragana}\p{Katakana}]|[[\p{L}\p{M}\p{N}]--[\p{Han}\p{Hiragana}\p{Katakana}]]+"
+_GRAM_BASE = 0x2545F4914F6CDD1D
 _WORDS_ALIGNED_AT_ONCE = 200_000
-_LEAKS = "item_id long, score long, similarity double, start_word long, end_word long"
+_LEAKS = "array<struct<score: long, similarity: double, item_id: long, start_word: long, end_word: long>>"
+
+_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -57,48 +56,42 @@ class LeakRule:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), part_bytes: int = 8 << 20
 ) -> DataFrame:
-    """A row for each document and each item (`item_id`, `text`) that it leaks, with their best alignment.
+    """Add `leaks`: the best alignment of the whole `text` with each item (`item_id`, `text`) that it leaks.
 
-    The columns are doc_id, item_id, score, similarity (the score as a share of a perfect one), start_word and
-    end_word of the passage, and the document's `address`. Words are compared without case, punctuation or
-    Unicode variants. A null or empty text has no words; an item with fewer words than a seed is no evidence.
-    Null ids are carried like others. A repeated item counts once, and a repeated document is reported once.
-    Other columns are ignored. Each `part_bytes` of benchmark text cost two scans of the documents.
+    A leak has a score, a similarity (the score as a share of a perfect one), the item_id, and the start_word and
+    end_word of the passage. Words are compared without case, punctuation or Unicode variants. A null or empty
+    text has no words and no leaks; an item with fewer words than a seed is no evidence. A repeated item counts
+    once, and a null item_id is carried like another. Every row stays, repeated ones too, and a column `leaks` is
+    replaced. Each `part_bytes` of benchmark text cost two scans of the documents, and all but the first a copy.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / part_bytes)
-    texts = docs.select(row_address().alias("address"), text_or_empty("text").alias("text"))
-    part_of_item = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    leaks = [_leaks_of(items.where(part_of_item == part).toArrow(), texts, rule) for part in range(parts)]
-    return union_all(leaks).select("address.doc_id", "*")
+
+    def leaks_of(part: int) -> Column:
+        return _leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), docs, rule)
+
+    found = docs.withColumn("leaks", leaks_of(0))
+    for part in range(1, parts):
+        found = materialize(found).withColumn("leaks", F.concat("leaks", leaks_of(part)))
+    return found
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_leaks` finds nothing. Null and empty texts stay."""
-    return at_addresses(docs, find_leaks(docs, benchmark, rule), "left_anti")
+    judged = find_leaks(docs.select(F.struct("*").alias("row"), "text"), benchmark, rule)
+    return judged.where("size(leaks) = 0").select("row.*")
 
 
-def _leaks_of(items: pa.Table, texts: DataFrame, rule: LeakRule) -> DataFrame:
-    spark = texts.sparkSession
-    item_texts = items["text"].to_pylist()
+def _leaks_of(items: pa.Table, docs: DataFrame, rule: LeakRule) -> Column:
+    spark, item_texts = docs.sparkSession, items["text"].to_pylist()
     index = per_worker(spark, _ItemIndex, item_texts, rule.seed_words)
     own_index = _ItemIndex(item_texts, rule.seed_words)
-    frequencies, documents = _document_frequencies(texts, index, len(own_index.grams))
+    frequencies, documents = _document_frequencies(docs, index, len(own_index.grams))
     shared = spark.sparkContext.broadcast((own_index.seeds(frequencies, documents, rule), items["item_id"].to_pylist()))
+    return map_texts("text", lambda texts: index().leaks(texts, *shared.value, rule), _LEAKS)
 
-    def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seeds, item_ids = shared.value[0], pa.array(shared.value[1], pa.int64())
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                rows, numbers, described = index().leaks(batch["text"][part], seeds, rule)
-                found = {"address": batch["address"][part].take(rows), "item_id": item_ids.take(numbers)}
-                yield pa.record_batch(found | described)
-
-    address = texts.schema["address"].dataType.simpleString()
-    return materialize(texts.mapInArrow(align, f"address {address}, {_LEAKS}").distinct())
 
-
-def _document_frequencies(texts: DataFrame, index: Callable[[], _ItemIndex], grams: int) -> tuple[np.ndarray, int]:
+def _document_frequencies(docs: DataFrame, index: Callable[[], _ItemIndex], grams: int) -> tuple[np.ndarray, int]:
     """In how many documents each n-gram of the items occurs, and the number of documents."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +103,7 @@ def _document_frequencies(texts: DataFrame, index: Callable[[], _ItemIndex], gra
                 np.add.at(counts, np.unique(rows * len(counts) + found) % len(counts), 1)
         yield pa.record_batch({"gram": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
-    partial = texts.select("text").mapInArrow(count, "gram long, documents long")
+    partial = docs.select(text_or_empty("text").alias("text")).mapInArrow(count, "gram long, documents long")
     summed = partial.groupBy("gram").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(grams + 1, np.int64)
     counts[summed["gram"].to_numpy()] = summed["documents"].to_numpy()
@@ -118,48 +111,32 @@ def _document_frequencies(texts: DataFrame, index: Callable[[], _ItemIndex], gra
 
 
 class _ItemIndex:
-    """The items as numbered words, laid end to end, and their n-grams. Any other word has the number 0."""
+    """The items as hashed words, laid end to end, and their n-grams."""
 
     def __init__(self, texts: list[str], width: int):
-        self._find_words, self._width = regex.compile(_WORD).findall, width
-        self._numbers: dict[str, int] = {}
-        items = [[self._numbers.setdefault(word, len(self._numbers) + 1) for word in self._split(text)] for text in texts]
-        self._words = np.array([word for item in items for word in item], np.int32)
-        self._offsets = offsets_of([len(item) for item in items])
-        self._items, self._places, hashes = self._hashed_grams(self._words, self._offsets)
+        self.encode, self._width = FoldedWords(), width
+        self._words, self._offsets = self.encode(pa.array(texts, pa.string()))
+        self._items, _, hashes = self._hashed_grams(self._words, self._offsets)
         self.grams, self._gram_at = np.unique(hashes, return_inverse=True)
-        self._may_be_gram = np.zeros(16 * len(self.grams) + 1, bool)
-        self._may_be_gram[self.grams % np.uint64(len(self._may_be_gram))] = True
-        self._runs = Memo(self._number_runs)
-
-    def _split(self, text: str) -> list[str]:
-        return self._find_words(unicodedata.normalize("NFKC", text).casefold())
-
-    def _number_runs(self, runs: pa.Array) -> pa.Array:
-        numbered = [[self._numbers.get(word, 0) for word in self._split(run)] for run in runs.to_pylist()]
-        return pa.array(numbered, pa.list_(pa.int32()))
+        self._sieve = np.zeros(32 << len(self.grams).bit_length(), bool)
+        self._sieve[self.grams & len(self._sieve) - 1] = True
 
-    def _hashed_grams(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, place and hash of each n-gram that consists of numbered words."""
-        is_known = np.append(words > 0, np.zeros(self._width, bool))
-        places = np.flatnonzero(np.all([is_known[step : step + len(words)] for step in range(self._width)], axis=0))
+    def _hashed_grams(self, words: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = None) -> _Hits:
+        """The text, place and hash of each n-gram, or of those whose low bits are marked in `sieve`."""
+        hashes = np.zeros(max(len(words) - self._width + 1, 0), np.int64)
+        for step in range(self._width):
+            hashes = hashes * _GRAM_BASE + words[step : step + len(hashes)]
+        places = np.arange(len(hashes)) if sieve is None else np.flatnonzero(sieve[hashes & len(sieve) - 1])
         rows = np.searchsorted(offsets, places, "right") - 1
         fits = places + self._width <= offsets[rows + 1]
-        rows, places, hashes = rows[fits], places[fits], np.zeros(fits.sum(), np.uint64)
-        for step in range(self._width):
-            hashes = mix(hashes + words[places + step].astype(np.uint64))
-        return rows, places, hashes
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return self._runs.joined(*split_words(texts))
+        return rows[fits], places[fits], hashes[places[fits]]
 
-    def occurrences(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def occurrences(self, words: np.ndarray, offsets: np.ndarray) -> _Hits:
         """The text, place and number of each n-gram that the texts share with the items."""
-        rows, places, hashes = self._hashed_grams(words, offsets)
-        likely = np.flatnonzero(self._may_be_gram[hashes % np.uint64(len(self._may_be_gram))])
-        grams = np.searchsorted(self.grams, hashes[likely]).clip(max=len(self.grams) - 1)
-        is_gram = self.grams[grams] == hashes[likely]
-        return rows[likely[is_gram]], places[likely[is_gram]], grams[is_gram]
+        rows, places, hashes = self._hashed_grams(words, offsets, self._sieve)
+        grams = np.searchsorted(self.grams, hashes).clip(max=len(self.grams) - 1)
+        is_gram = self.grams[grams] == hashes
+        return rows[is_gram], places[is_gram], grams[is_gram]
 
     def seeds(self, frequencies: np.ndarray, documents: int, rule: LeakRule) -> np.ndarray:
         """Two rows, sorted by the first: the n-gram and the item of each seed."""
@@ -171,8 +148,8 @@ class _ItemIndex:
             is_seed[start + np.arange(len(windows)) + windows.argmin(axis=1)] = True
         return np.ascontiguousarray(np.unique(np.stack([self._gram_at[is_seed], self._items[is_seed]]), axis=1))
 
-    def leaks(self, texts: pa.Array, seeds: np.ndarray, rule: LeakRule) -> tuple[np.ndarray, np.ndarray, dict]:
-        """The text and the item of each leak, and the columns that describe its best alignment."""
+    def leaks(self, texts: pa.Array, seeds: np.ndarray, item_ids: list[int | None], rule: LeakRule) -> pa.Array:
+        """For each text, a list with its best alignment to each item that it leaks."""
         words, offsets = self.encode(texts)
         rows, items, starts, ends = self._passages(words, offsets, seeds)
         sizes = np.diff(self._offsets)[items]
@@ -187,10 +164,11 @@ class _ItemIndex:
         described = {
             "score": scores[best],
             "similarity": scores[best] / (MATCH * sizes[best]),
+            "item_id": pa.array([item_ids[item] for item in items[best]], pa.int64()),
             "start_word": firsts[best] - offsets[rows[best]],
             "end_word": lasts[best] - offsets[rows[best]],
         }
-        return rows[best], items[best], described
+        return lists_of(pa.record_batch(described).to_struct_array(), rows[best].searchsorted(np.arange(len(offsets))))
 
     def _passages(self, words: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
         """The text, item, start and end of each stretch that could hold an alignment through a seed."""
@@ -208,7 +186,12 @@ class _ItemIndex:
 
 
 def smith_waterman(
-    words: np.ndarray, starts: np.ndarray, ends: np.ndarray, items: np.ndarray, item_starts: np.ndarray, sizes: np.ndarray
+    words: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    items: np.ndarray,
+    item_starts: np.ndarray,
+    sizes: np.ndarray,
 ) -> np.ndarray:
     """Three rows: the score, start and end in `words` of the best local alignment of each passage with its item.
 

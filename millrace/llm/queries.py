@@ -12,7 +12,6 @@ from millrace.llm.html_extraction import extract_main_text, fit_block_labeller
 from millrace.llm.language_id import fit_languages, predict_languages
 from millrace.llm.near_dedup import group_near_duplicates
 from millrace.llm.secret_scan import BASE_RULES, find_secrets
-from millrace.llm.tables import row_address
 from millrace.llm.token_shards import read_token_shards, write_token_shards
 from millrace.llm.url_filter import build_url_index, judge_urls
 from millrace.llm.vocabulary import MULTILINGUAL_RANKS, tokenizer_file
@@ -58,14 +57,9 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each document, whether it holds an item of the benchmark, how many, and the best-aligned one."""
-    docs = read_table(spark, input_dir, "documents")
-    leaks = find_leaks(docs, read_table(spark, input_dir, "benchmark"))
-    best = F.max(F.struct("score", "similarity", "item_id", "start_word", "end_word")).alias("best")
-    leaks = leaks.groupBy("address").agg(F.count("*").alias("n_items"), best)
-    judged = docs.select(row_address().alias("address")).join(leaks, "address", "left")
-    return judged.selectExpr(
-        "address.doc_id", "n_items IS NOT NULL AS contaminated", "coalesce(n_items, 0) AS n_items", "best.*"
-    )
+    judged = find_leaks(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
+    counted = judged.selectExpr("doc_id", "bigint(size(leaks)) AS n_items", "array_max(leaks) AS best")
+    return counted.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "best.*")
 
 
 def with_token_ids(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
