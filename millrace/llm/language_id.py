@@ -7,7 +7,7 @@ Training is expectation-maximisation over the word counts of all labelled docume
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -34,7 +34,10 @@ from millrace.llm.vocabulary import read_ranks
 UNDETERMINED = "und"
 # Longer runs of letters, as in scripts without spaces, are read as several words.
 _WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
-_SMOOTHING = 0.05
+# Smoothing weighs as much as this many pieces, or this share of a language's own if that is more.
+_SMOOTHING_PIECES, _SMOOTHING_SHARE = 2500, 0.02
+_RAREST_BYTE = 1e-4
+_PRIOR_OF_NO_LANGUAGE = 0.001
 _LATTICE_CELLS = 1 << 20
 _MOST_PENDING_COUNTS = 1_000_000
 
@@ -49,7 +52,9 @@ class LanguageModel:
     log_pieces: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, ranks_path: str | Path, passes: int = 3, max_languages: int = 256) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, ranks_path: str | Path, passes: int = 3, max_languages: int = 256
+) -> LanguageModel:
     """Learn from the whole `text` of every row that has a `lang`, over the pieces of a `.tiktoken` file.
 
     A repeated row counts each time. `max_languages` bounds the model's size; more labels than that are an error.
@@ -70,13 +75,16 @@ def fit_languages(labelled: DataFrame, ranks_path: str | Path, passes: int = 3,
         with Scratch(spark) as scratch:
             counts = scratch.save(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
             for _ in range(passes):
-                log_pieces = _reestimate(counts, trie, log_pieces)
+                log_pieces = _smoothed(_expected_uses(counts, trie, log_pieces), pieces)
     return LanguageModel(pieces, languages, np.log(documents / documents.sum()), log_pieces)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred`, the likeliest language of the whole `text`, and `score`, its posterior probability.
 
+    The languages compete with a model in which all pieces are equally likely, so a text in an unknown script, or
+    of random letters, scores near 0.
+
     Only letters are evidence, in any case. A text that is null or has no letter gets `und` and 0, as do all
     texts if the model knows no language. A tie goes to the first language by name. Rows are judged alone
     and none is dropped; columns with the names of the new ones are replaced.
@@ -131,7 +139,9 @@ class PieceTrie:
 class Lattice:
     """All segmentations of some words: a vertex at each byte boundary, and an edge for each piece that fits."""
 
-    def __init__(self, offsets: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: np.ndarray):
+    def __init__(
+        self, offsets: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: np.ndarray
+    ):
         vertices = offsets + np.arange(len(offsets))
         self._firsts, self._lasts, self._vertices = vertices[:-1], vertices[1:] - 1, vertices[-1]
         # Edges of one size at one place of different words share no vertex, so they can be taken in one step.
@@ -198,8 +208,8 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from totals(pending)
 
 
-def _reestimate(counts: DataFrame, trie, log_pieces: np.ndarray) -> np.ndarray:
-    """One pass of expectation-maximisation. What comes back from the tasks is no larger than the model."""
+def _expected_uses(counts: DataFrame, trie: Callable[[], PieceTrie], log_pieces: np.ndarray) -> np.ndarray:
+    """How often each language is expected to use each piece. What the tasks return is no larger than the model."""
     current = counts.sparkSession.sparkContext.broadcast(log_pieces)
 
     def expect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,11 +222,25 @@ def _reestimate(counts: DataFrame, trie, log_pieces: np.ndarray) -> np.ndarray:
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
-    summed = counts.mapInArrow(expect, "cell long, uses double").groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
+    partial = counts.mapInArrow(expect, "cell long, uses double")
+    summed = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     current.unpersist()
-    uses = np.full(log_pieces.shape, _SMOOTHING)
-    uses.ravel()[summed["cell"].to_numpy()] += summed["uses"].to_numpy()
-    return np.log(uses / uses.sum(axis=0)).astype(np.float32)
+    uses = np.zeros(log_pieces.shape)
+    uses.ravel()[summed["cell"].to_numpy()] = summed["uses"].to_numpy()
+    return uses
+
+
+def _smoothed(uses: np.ndarray, pieces: list[bytes]) -> np.ndarray:
+    """Log probabilities in which a piece that was never used is the likelier the commoner its bytes are."""
+    data, offsets = bytes_of(pa.array(pieces))
+    sizes, log_pieces = np.diff(offsets), np.empty(uses.shape, np.float32)
+    for language, used in enumerate(uses.T):
+        byte_counts = np.bincount(data, np.repeat(used, sizes), 256)
+        log_bytes = np.log(byte_counts / max(byte_counts.sum(), 1) + _RAREST_BYTE)
+        likeness = np.exp(np.add.reduceat(log_bytes[data], offsets[:-1]) / sizes)
+        used = used + likeness / likeness.sum() * max(_SMOOTHING_PIECES, _SMOOTHING_SHARE * used.sum())
+        log_pieces[:, language] = np.log(used / used.sum())
+    return log_pieces
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
@@ -228,12 +252,13 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
 class _Scorer:
     def __init__(self, pieces: list[bytes], languages: list[str], log_priors: np.ndarray, log_pieces: np.ndarray):
-        self._trie, self._log_priors, self._log_pieces = PieceTrie(pieces), log_priors, log_pieces
+        self._trie, self._log_priors = PieceTrie(pieces), np.append(log_priors, np.log(_PRIOR_OF_NO_LANGUAGE))
+        self._log_pieces = np.insert(log_pieces, len(languages), -np.log(len(pieces)), axis=1)
         self._answers = pa.array([*languages, UNDETERMINED])
         self._runs = Memo(self._score_runs)
 
     def _score_runs(self, runs: pa.Array) -> pa.Array:
-        """For each run between spaces: its log probability in each language, and then its number of words."""
+        """For each run between spaces: its log probability under each model, and then its number of words."""
         languages = len(self._log_priors)
         words, owners = _letter_words(runs)
         scores = np.zeros((len(runs), languages + 1), np.float32)
@@ -249,6 +274,7 @@ class _Scorer:
         owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
         *likelihoods, words = [np.bincount(owners, column[rows], len(texts)) for column in columns]
         joint = np.column_stack(likelihoods) + self._log_priors
-        posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(words > 0, joint.argmax(axis=1), len(likelihoods))
-        return pa.record_batch({"language": self._answers.take(best), "score": posterior * (words > 0)}).to_struct_array()
+        learned = joint[:, :-1]
+        score = np.exp(learned.max(axis=1) - np.logaddexp.reduce(joint, axis=1)) * (words > 0)
+        best = np.where(words > 0, learned.argmax(axis=1), learned.shape[1])
+        return pa.record_batch({"language": self._answers.take(best), "score": score}).to_struct_array()
