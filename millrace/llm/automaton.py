@@ -6,7 +6,6 @@ meaning. Anchors, look-around and back-references have no such automaton and are
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from re import _compiler, _parser

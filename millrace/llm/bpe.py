@@ -176,7 +176,8 @@ def _tokens_by_rank(ranks: dict[bytes, int]) -> pa.Array:
 
 def _decode(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     ids, offsets = flatten(lists)
-    spelled = tokens.take(ids)
+    numbers = ids.fill_null(-1).to_numpy()
+    spelled = tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(tokens))))
     if spelled.null_count:
         raise ValueError("a token id is null or not in the vocabulary")
     data, token_offsets = bytes_of(spelled)

@@ -106,7 +106,7 @@ def fit(vectors: np.ndarray, offsets: np.ndarray, labels: np.ndarray, updates: i
         chosen = random.integers(len(offsets) - 1, size=48)
         sizes = np.diff(offsets)[chosen]
         _, rows = ranges(offsets[chosen], sizes)
-        slopes = gradients(weights, vectors[rows].astype(np.float32), offsets_of(sizes), labels[rows].astype(np.float32))
+        slopes = gradients(weights, np.float32(vectors[rows]), offsets_of(sizes), np.float32(labels[rows]))
         rate = 0.02 * (1 - update / (updates + 1))
         for name, slope in slopes.items():
             means[name] = 0.9 * means[name] + 0.1 * slope

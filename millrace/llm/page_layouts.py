@@ -153,4 +153,5 @@ class PageComposer:
         title = marked("h1 h1 h1 h1 h2", 12) * self._chance(0.9) + self._some(0.25, "details")
         title = self._box("header", title) if self._chance(0.2) else title
         inner = title + body + self._some(0.08, "details footer sidebar comments")
-        return self._tag("article article main" if self._chance(self._semantic) else "div", inner, self._content_name(0.7))
+        tags = "article article main" if self._chance(self._semantic) else "div"
+        return self._tag(tags, inner, self._content_name(0.7))

@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.batches import digests, flatten, map_texts, per_worker, ranges, text_or_empty
+from millrace.llm.batches import digests, map_texts, per_worker, ranges, text_or_empty
 from millrace.session import work_dir
 from millrace.sources.storage import Folder
 
