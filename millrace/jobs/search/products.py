@@ -13,7 +13,7 @@ from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
 from millrace.operators.skew import lookup_join
 from millrace.operators.vector_index import VectorIndex
 from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2
-from millrace.operators.vector_search import nearest, probes_for_recall, search, without_self
+from millrace.operators.vector_search import nearest, search, without_self
 from millrace.operators.versions import latest_versions
 from millrace.session import materialize
 from millrace.streaming.run import Run, RunOptions
@@ -30,26 +30,22 @@ def _searchable_products(run: Run) -> DataFrame:
     return _checked_catalog(run).where("problem IS NULL").selectExpr("product_id AS item_id", "embedding AS vector")
 
 
-def _stored_index(run: Run, name: str, items: DataFrame) -> VectorIndex:
-    """The index that an earlier run with the same output folder built, or else a new one of `items`."""
-    path = run.path(name)
-    return VectorIndex.load(run.spark, path) if VectorIndex.exists(run.spark, path) else VectorIndex.build(items, path)
-
-
-def similar_products(run: Run, k: int, recall: float = 0.97, least_score: float = math.nan) -> DataFrame:
+def similar_products(run: Run, k: int, probes: int | None = None, least_score: float = math.nan) -> DataFrame:
     """About the `k` other products most similar to each one."""
     products = _searchable_products(run)
-    index = _stored_index(run, "product_index", products)
-    queries = products.withColumnRenamed("item_id", "query_id")
-    found = search(index, queries, k + 1, probes_for_recall(index, queries, k + 1, recall), least_score)
+    index = VectorIndex.of(products, run.path("product_index"), probes)
+    found = search(index, products.withColumnRenamed("item_id", "query_id"), k + 1, index.probes, least_score)
     return without_self(found, k).withColumnsRenamed({"query_id": "product_id", "item_id": "neighbour_id"})
 
 
 def nearest_products_indexed(
-    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 10, recall: float = 0.97
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, k: int = 10, probes: int | None = None
 ) -> DataFrame:
-    """Find each product's most similar ones through a reusable cell index. A lower `recall` visits fewer cells."""
-    found = similar_products(Run(spark, input_dir, options), k, recall)
+    """Find each product's most similar ones through a cell index, which is reused until the catalog changes.
+
+    `probes`, the number of cells that a search visits, trades recall for speed. It is stored with the index.
+    """
+    found = similar_products(Run(spark, input_dir, options), k, probes)
     return found.selectExpr("product_id", "rank", "neighbour_id", "score AS similarity")
 
 
@@ -99,26 +95,26 @@ def semantic_product_search(
     options: RunOptions | None = None,
     *,
     k: int = 10,
-    recall: float = 0.98,
+    probes: int | None = None,
     embedder: BatchModel = HASHED_EMBEDDER,
 ) -> DataFrame:
     """Answer each search in the click stream with the products whose descriptions are most like its text.
 
-    A batch embeds and looks up each distinct text once, however many users typed it.
+    A batch embeds and looks up each distinct text once, however many users typed it. It visits `probes` cells
+    of an index that is brought up to date with the catalog whenever the job starts.
     """
     run = Run(spark, input_dir, options)
     descriptions = run.read("product_vectors").selectExpr("product_id AS item_id", "description AS text")
-    index = _stored_index(run, "description_index", predict(descriptions, embedder).where(not_null("vector")))
+    embedded = predict(descriptions, embedder).where(not_null("vector"))
+    index = VectorIndex.of(embedded, run.path("description_index"), probes)
     results = run.output("search_results", ["event_id", "rank"])
 
     def answer(searches: DataFrame, batch_id: int) -> None:
         texts = searches.select("query_id").distinct().withColumn("text", F.col("query_id"))
         queries = materialize(predict(texts, embedder).where(not_null("vector")))
-        # The first batch settles how far to search, so that the same words always get the same products.
-        notes = results.notes_before(batch_id) or {"probes": probes_for_recall(index, queries, k, recall)}
-        found = lookup_join(searches.distinct(), search(index, queries, k, notes["probes"]), ["query_id"])
+        found = lookup_join(searches.distinct(), search(index, queries, k, index.probes), ["query_id"])
         answers = found.selectExpr("event_id", "rank", "item_id AS product_id", "score AS similarity")
-        results.upsert(answers, batch_id, notes)
+        results.upsert(answers, batch_id)
 
     typed = run.stream("user_actions").where("event_type = 'search' AND search_text IS NOT NULL")
     run.consume(typed.selectExpr("event_id", "search_text AS query_id"), answer)

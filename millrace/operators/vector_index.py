@@ -21,9 +21,6 @@ from millrace.sources.table import Table
 # The centroids go to every task, so their size is checked against this.
 _MOST_CENTROID_VALUES = 32_000_000
 _MOST_SCORES_AT_ONCE = 2_000_000
-_SAMPLES_PER_CELL = 24
-_MOST_SAMPLE_SCORES = 50_000_000
-_SAMPLE_PASSES = 12
 _MOST_PASSES = 100
 
 
@@ -49,30 +46,36 @@ class VectorIndex:
     """`members` has each item's `vector`, `length`, `cell` and `similarity` to that cell's centroid.
 
     `centroids` has each occupied cell's `centroid`, and `cells` is the same in memory, indexed by cell.
+    `probes` is the number of cells that a search is meant to visit.
     """
 
     members: DataFrame
     centroids: DataFrame
     cells: Cells
+    probes: int
 
     @classmethod
     def build(
-        cls, items: DataFrame, path: str, cell_count: int | None = None, tolerance: float | None = None
+        cls,
+        items: DataFrame,
+        path: str,
+        cell_count: int | None = None,
+        tolerance: float = 0.02,
+        probes: int | None = None,
     ) -> VectorIndex:
         """Cluster `items` by spherical k-means, by default into the square root of their number, and store them.
 
-        Centroids are first fitted to a bounded sample, which is enough for searching. With a `tolerance`,
-        passes over all items follow until one more would raise the mean similarity by less than that.
+        Passes over all items go on until one more would raise the mean similarity by less than `tolerance`. By
+        default, `probes` is four times the square root of the number of cells, which finds about 95% of the true
+        neighbours even among a million vectors of 32 numbers without any clusters.
         """
         spark = items.sparkSession
         with cached(items.select("item_id", "vector")) as items:
-            count, dimension = items.agg(F.count("*"), F.max(F.size("vector"))).first()
+            count, dimension, fingerprint = _measure(items)
             cell_count = cell_count or math.ceil(math.sqrt(count))
-            if cell_count * (dimension or 0) > _MOST_CENTROID_VALUES:
+            if cell_count * dimension > _MOST_CENTROID_VALUES:
                 raise ValueError(f"{cell_count} centroids are too many to broadcast; ask for fewer cells")
-            centroids = _fit_to_sample(items, cell_count) if count else np.empty((0, 1))
-            if count and tolerance:
-                centroids = _settle(items, centroids, tolerance)
+            centroids = _settle(items, _seeds(items, cell_count), tolerance * count) if count else np.empty((0, 1))
             members = Table(spark, f"{path}/members")
             members.overwrite(_assign(items, centroids).hint("rebalance", "cell").sortWithinPartitions("cell"))
 
@@ -85,22 +88,30 @@ class VectorIndex:
             F.min("length").alias("shortest"),
             F.max("length").alias("longest"),
         )
-        Table(spark, f"{path}/cells").overwrite(extents.join(listed, "cell"))
+        probes = probes or math.ceil(4 * math.sqrt(len(centroids)))
+        notes = {"members": members.commit().version, "fingerprint": fingerprint, "probes": probes}
+        Table(spark, f"{path}/cells").overwrite(extents.join(listed, "cell"), notes=notes)
         return cls.load(spark, path)
 
+    @classmethod
+    def of(cls, items: DataFrame, path: str, probes: int | None = None) -> VectorIndex:
+        """The index stored at `path` if it holds exactly these `items`, and otherwise a new one in its place."""
+        stored = Table(items.sparkSession, f"{path}/cells").commit()
+        if stored is None or stored.notes["fingerprint"] != _measure(items)[2]:
+            return cls.build(items, path, probes=probes)
+        index = cls.load(items.sparkSession, path)
+        return replace(index, probes=probes or index.probes)
+
     def restricted_to(self, members: DataFrame) -> VectorIndex:
         """The same cells with only some of their members."""
         counts, sizes = members.groupBy("cell").count().toArrow(), np.zeros_like(self.cells.sizes)
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return replace(self, members=members, cells=replace(self.cells, sizes=sizes))
 
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        return bool(Table(spark, f"{path}/cells").versions())
-
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
-        stored = Table(spark, f"{path}/cells").read()
+        cells = Table(spark, f"{path}/cells")
+        stored, notes = cells.read(), cells.commit().notes
         table = stored.toArrow()
         numbers = table["cell"].to_numpy()
 
@@ -112,9 +123,10 @@ class VectorIndex:
         centroids = to_matrix(table["centroid"]) if len(table) else np.empty((0, 1))
         extents = (by_cell(table[name].to_numpy()) for name in ("size", "radius", "shortest", "longest"))
         return cls(
-            Table(spark, f"{path}/members").read(),
+            Table(spark, f"{path}/members").read(notes["members"]),
             stored.select("cell", "centroid"),
             Cells(by_cell(centroids), *extents),
+            notes["probes"],
         )
 
 
@@ -132,22 +144,23 @@ def _moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
 
 
-def _fit_to_sample(items: DataFrame, cell_count: int) -> np.ndarray:
-    size = max(cell_count, min(_SAMPLES_PER_CELL * cell_count, _MOST_SAMPLE_SCORES // cell_count))
-    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(size).toArrow()
-    directions = unit_rows(to_matrix(sample["vector"]))
-    centroids = directions[:cell_count]
-    for _ in range(_SAMPLE_PASSES if len(directions) > cell_count else 0):
-        centroids = _moved(centroids, _cell_sums(directions, centroids))
-    return centroids
+def _seeds(items: DataFrame, cell_count: int) -> np.ndarray:
+    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cell_count).toArrow()
+    return unit_rows(to_matrix(sample["vector"]))
+
+
+def _measure(items: DataFrame) -> tuple[int, int, str]:
+    """The number of items, their dimension, and a fingerprint that any added, changed or removed one alters."""
+    hashes = F.sum(F.xxhash64("item_id", "vector").cast("decimal(28,0)"))
+    count, dimension, fingerprint = items.agg(F.count("*"), F.max(F.size("vector")), hashes).first()
+    return count, dimension or 0, f"{count}:{fingerprint}"
 
 
-def _settle(items: DataFrame, centroids: np.ndarray, tolerance: float) -> np.ndarray:
-    count = items.count()
+def _settle(items: DataFrame, centroids: np.ndarray, least_gain: float) -> np.ndarray:
     for _ in range(_MOST_PASSES):
         sums = _sums_over(items, centroids)
         moved = _moved(centroids, sums)
-        if (sums * (moved - centroids)).sum() / count < tolerance:
+        if (sums * (moved - centroids)).sum() < least_gain:
             return centroids
         centroids = moved
     raise RuntimeError(f"the cells did not settle in {_MOST_PASSES} passes")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.vectors import to_matrix
 from millrace.operators.ranking import top_n
-from millrace.operators.skew import deal_into_tiles, grid_size
+from millrace.operators.skew import deal_into_tiles, estimated_bytes, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
 from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2, ROUNDING_SLACK, best_items, with_bars
 from millrace.session import materialize, work_dir
@@ -26,7 +26,8 @@ from millrace.session import materialize, work_dir
 # Items that are counted to hold at most this many numbers (64 MB) travel to the queries instead of being joined.
 _MOST_BROADCAST_VALUES = 8_000_000
 _TILE_ROWS = 4096
-_CALIBRATION_QUERIES = 256
+_QUERY_BYTES_PER_TASK = 4 << 20
+_MOST_WAVES = 16
 _ANSWER = "metric string, rank bigint, item_id bigint, score double, unrounded double"
 
 # For some asking rows, a matrix that says which cells each must visit.
@@ -78,15 +79,17 @@ def search(
     return _ranked((_search_by_broadcast if is_small else _search_by_joins)(index, asked, k, probes), k)
 
 
-def probes_for_recall(index: VectorIndex, queries: DataFrame, k: int, recall: float) -> int | None:
-    """How many cells `search` must visit to find the share `recall` of the true answers to such queries.
+def probes_for_recall(
+    index: VectorIndex, queries: DataFrame, k: int, recall: float, trial_queries: int = 256
+) -> int | None:
+    """An aid to choosing `probes`: how many it takes to find the share `recall` of the answers to such queries.
 
-    That is measured rather than guessed, by answering a bounded sample of distinct queries exactly. The
-    result is None, for an exact search, if `recall` is 1 or there is nothing to measure on.
+    That is measured by answering `trial_queries` distinct queries exactly. The result is None, for an exact
+    search, if `recall` is 1 or there is nothing to measure on.
     """
     if recall >= 1 or not index.cells.sizes.any():
         return None
-    chosen = queries.select("vector").distinct().orderBy(F.hash("vector")).limit(_CALIBRATION_QUERIES)
+    chosen = queries.select("vector").distinct().orderBy(F.hash("vector")).limit(trial_queries)
     sample = chosen.withColumns({"metric": F.lit(COSINE), "bar": F.lit(math.nan)}).toArrow()
     if not len(sample):
         return None
@@ -112,7 +115,9 @@ def _asking(queries: DataFrame, metrics: Sequence[str], bar: float = math.nan) -
     metric = F.explode(F.lit(list(metrics))).alias("metric")
     asked = queries.select("query_id", "vector", metric, F.lit(float(bar)).alias("bar"))
     # A query costs far more than its size suggests, so the usual sizing would leave cores idle.
-    return asked.repartition(queries.sparkSession.sparkContext.defaultParallelism, "query_id", "metric")
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    waves = min(_MOST_WAVES, estimated_bytes(queries) // (cores * _QUERY_BYTES_PER_TASK) + 1)
+    return asked.repartition(cores * waves, "query_id", "metric")
 
 
 def _found_schema(asked: DataFrame) -> str:
