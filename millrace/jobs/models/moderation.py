@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import sql_text
 from millrace.jobs.models.store import saved_model
-from millrace.operators.classifier import Classifier, Features
 from millrace.operators.skew import spread
-from millrace.session import cached
+from millrace.operators.text_classifier import TextClassifier
+from millrace.session import concurrently
 from millrace.streaming.run import Run, RunOptions
 
-_WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+', 0)"
 # One labelled document in this many is kept out of training.
 _HELD_OUT_ONE_IN = 5
 
@@ -29,38 +26,10 @@ def _labelled_documents(run: Run) -> DataFrame:
     )
 
 
-def telling_words(examples: DataFrame, most: int) -> list[str]:
-    """The words whose presence says most strongly that a text is toxic, by their log-likelihood ratio."""
-    base_rate = examples.agg((F.sum("toxic") + 1) / (F.count("*") + 2)).scalar()
-    counts = (
-        examples.selectExpr("toxic", f"explode(array_distinct({_WORDS})) AS word")
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("bad"), F.count("*").alias("seen"))
-        .withColumn("rate", base_rate)
-    )
-    evidence = F.expr("bad * ln(bad / seen / rate) + coalesce((seen - bad) * ln((1 - bad / seen) / (1 - rate)), 0)")
-    strongest = counts.where("bad > 1 AND bad > seen * rate").orderBy(evidence.desc(), "word").limit(most)
-    return [row.word for row in strongest.collect()]
-
-
-def _word_features(lexicon: Sequence[str]) -> Features:
-    literals = list(map(sql_text, lexicon))
-    found = f"filter({_WORDS}, word -> word IN ({', '.join(literals) or 'NULL'}))"
-    terms = [f"array_contains(_found, {word})" for word in literals]
-    return Features({"text": "string"}, terms, {"_found": found})
-
-
-def _toxicity_models(run: Run, documents: DataFrame, **lexicon_sizes: int) -> list[Classifier]:
-    """For each output column, a model that knows that many of the most telling words."""
-    with cached(documents.where("toxic IS NOT NULL AND NOT held_out")) as examples:
-        lexicon = cache(partial(telling_words, examples, max(lexicon_sizes.values())))
-
-        def train(output: str) -> Classifier:
-            return Classifier.train(
-                examples, "toxic = 1", _word_features(lexicon()[: lexicon_sizes[output]]), output, 0.01
-            )
-
-        return [saved_model(run, output, output, train) for output in lexicon_sizes]
+def _toxicity_model(run: Run, documents: DataFrame, output: str, word_pairs: bool = False) -> TextClassifier:
+    examples = documents.where("toxic IS NOT NULL AND NOT held_out")
+    train = partial(TextClassifier.train, examples, "toxic = 1", word_pairs=word_pairs)
+    return saved_model(run, output, output, train, TextClassifier)
 
 
 def content_moderation(
@@ -70,12 +39,11 @@ def content_moderation(
     *,
     block_above: float = 0.7,
     review_above: float = 0.3,
-    lexicon_size: int = 64,
 ) -> DataFrame:
     """Score every document for toxicity and decide to block it, have it reviewed or let it pass."""
     run = Run(spark, input_dir, options)
     documents = _labelled_documents(run)
-    (model,) = _toxicity_models(run, documents, toxic_score=lexicon_size)
+    model = _toxicity_model(run, documents, "toxic_score")
     scored = model.score(documents).selectExpr("doc_id", "held_out", "if(text <> '', toxic_score, 0D) AS toxic_score")
     score = F.col("toxic_score")
     decision = F.when(score > block_above, "BLOCK").when(score > review_above, "REVIEW").otherwise("OK")
@@ -89,13 +57,14 @@ def moderation_cascade(
     *,
     unsure_from: float = 0.15,
     unsure_to: float = 0.85,
-    cheap_lexicon_size: int = 48,
-    costly_lexicon_size: int = 160,
 ) -> DataFrame:
-    """Score all documents with a small model, and only those that it is unsure about with a larger one."""
+    """Score all documents by their words, and only the doubtful ones with a model that also reads word pairs."""
     run = Run(spark, input_dir, options)
     documents = _labelled_documents(run)
-    cheap, costly = _toxicity_models(run, documents, cheap_score=cheap_lexicon_size, costly_score=costly_lexicon_size)
+    cheap, costly = concurrently(
+        partial(_toxicity_model, run, documents, "cheap_score"),
+        partial(_toxicity_model, run, documents, "costly_score", word_pairs=True),
+    )
     is_unsure = F.col("cheap_score").between(unsure_from, unsure_to)
     first_pass = cheap.score(documents).select(
         "doc_id",

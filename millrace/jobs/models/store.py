@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypeVar
 
 from millrace.operators.classifier import Classifier
 from millrace.streaming.run import Run
 
+Model = TypeVar("Model")
 
-def saved_model(run: Run, name: str, output: str, train: Callable[[str], Classifier]) -> Classifier:
+
+def saved_model(
+    run: Run, name: str, output: str, train: Callable[[str], Model], kind: type[Model] = Classifier
+) -> Model:
     """Load the model for the column `output`, training and saving it first unless an earlier run has.
 
     A resumed job therefore goes on scoring with the very same model.
     """
     path = run.path(f"models/{name}")
-    if not Classifier.is_saved(run.spark, path):
+    if not kind.is_saved(run.spark, path):
         train(output).save(run.spark, path)
-    return Classifier.load(run.spark, path, output)
+    return kind.load(run.spark, path, output)
