@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -15,9 +14,9 @@ from pyspark.sql.streaming.stateful_processor import (
     TimerValues,
 )
 
-from millrace.functions.columns import not_null
-from millrace.functions.times import DAY, HOUR, MILLISECOND, from_epoch_millis
+from millrace.functions.times import HOUR, MILLISECOND
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
+from millrace.streaming.timers import from_timer_millis, timed_stream
 
 
 class SilenceDetector(StatefulProcessor):
@@ -51,16 +50,16 @@ class SilenceDetector(StatefulProcessor):
 def merchant_silence_alerts(
     spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, silent_hours: int = 12
 ) -> DataFrame:
-    """Alert once when a merchant has had no payment for `silent_hours` whole hours, as of the watermark.
+    """Alert once when a merchant has had no payment for `silent_hours` whole hours.
 
+    An alert comes when the watermark reaches it, and a final run gives all that are due by the newest payment.
     Payments are reduced to one row per merchant and hour before they reach Python, so a busy merchant
-    costs no more there than a quiet one. Without a `max_delay`, the watermark trails by two days.
+    costs no more there than a quiet one.
     """
-    options = options or RunOptions()
-    run = Run(spark, input_dir, options if options.max_delay is not None else replace(options, max_delay=2 * DAY))
+    run = Run(spark, input_dir, options)
     alerts = run.output("alerts")
     silences = (
-        run.watermarked(run.stream("payments").where(not_null("merchant_id", "event_time")))
+        timed_stream(run, "payments", "merchant_id")
         .groupBy("merchant_id", F.window(EVENT_CLOCK, "1 hour"))
         .count()
         .select("merchant_id", F.unix_millis("window.end").alias("hour_end"))
@@ -68,7 +67,8 @@ def merchant_silence_alerts(
         .transformWithState(
             SilenceDetector(silent_hours * HOUR), "merchant_id bigint, silent_since bigint", "append", "EventTime"
         )
-        .withColumn("silent_since", from_epoch_millis("silent_since"))
+        .where("merchant_id IS NOT NULL")
+        .withColumn("silent_since", from_timer_millis("silent_since"))
     )
     run.consume(silences.withColumn("alert_time", F.col("silent_since") + silent_hours * HOUR), alerts.append)
     return alerts.read()
