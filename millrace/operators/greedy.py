@@ -2,7 +2,7 @@
 
 Cooldowns, periods opened by an event, deduplication with expiry and non-overlapping pattern matches
 all have this shape. Whether a row is picked depends on earlier picks, which no window function can
-express, so one pass over Arrow batches does it.
+express, so one vectorised pass over Arrow batches does it.
 
 A large key is still processed block by block. Each block reports where it would leave off for every
 way in which it could be entered. Those reports form a much smaller problem of the same shape, whose
@@ -57,20 +57,35 @@ def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFr
 
 
 def _holds_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row points to the row that would be picked after it, and doubling those pointers finds all picks."""
     held = _FREE
     for batch in batches:
-        columns = (batch[name].to_numpy(False).tolist() for name in ("_opens", "_held", "_start", "_until"))
-        met = []
-        for opens, entered_with, start, until in zip(*columns):
-            if opens:
-                held = entered_with
-            met.append(held)
-            if start > held:
-                held = until
+        opens, entered, start, until = (batch[name].to_numpy(False) for name in ("_opens", "_held", "_start", "_until"))
+        rows = np.arange(len(start))
+        firsts = np.flatnonzero(opens | (rows == 0))
+        group, entered = np.searchsorted(firsts, rows, "right") - 1, np.where(opens[firsts], entered[firsts], held)
+        ends = np.append(firsts[1:], len(rows))
+        picked = np.zeros(len(rows) + 1, bool)
+        picked[_first_above(start, entered, firsts, ends)] = True
+        after = np.append(_first_above(start, until, rows + 1, ends[group]), len(rows))
+        while not picked[reached := after[picked]].all():
+            picked[reached], after = True, after[after]
+        last_pick = np.maximum.accumulate(np.where(picked[:-1], rows, -1))
+        left_with = np.where(last_pick >= firsts[group], until[last_pick], entered[group])
+        met, held = np.roll(left_with, 1), left_with[-1]
+        met[firsts] = entered
         place = batch.schema.get_field_index("_held")
         yield batch.set_column(place, batch.schema.field(place), pa.array(met, pa.int64()))
 
 
+def _first_above(values: np.ndarray, bars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """By binary search in each sorted range, the first place with a value above its bar; else `len(values)`."""
+    for bit in reversed(range(int((ends - starts).max()).bit_length())):
+        further = starts + (1 << bit)
+        starts = np.where((further <= ends) & (values.take(further - 1, mode="clip") <= bars), further, starts)
+    return np.where(starts < ends, starts, len(values))
+
+
 def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int) -> DataFrame:
     if blocks == 1:
         return _walk(rows.withColumn("_held", F.lit(_FREE)), keys, order)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null, quoted
 from millrace.functions.times import MICROSECOND, floor_time
-from millrace.operators.greedy import pick_greedily
 from millrace.operators.skew import (
     broadcast_if_small,
     deal_into_tiles,
@@ -155,5 +154,7 @@ def pair_with_timeout(line: Timeline, side: str, time: str, timeout: timedelta)
     fate = F.when(in_time & other_side, "matched").when(in_time, "replaced").otherwise("timeout")
     line = line.following(partner=row).assign(fate=fate).number("_turn")
     matched = F.col("fate") == "matched"
-    waited = pick_greedily(line, F.col("_turn"), F.col("_turn") + matched.cast("int")).where("picked")
-    return waited.rows.withColumn("partner", F.when(matched, F.col("partner"))).drop("_turn", "picked")
+    # In a run of rows that could each pair with the next, every second one is taken by the one before.
+    run_start = F.when(F.expr("_could_be_taken IS NOT TRUE"), F.col("_turn"))
+    waited = line.previous(_could_be_taken=matched).last_known(_run=run_start).where("(_turn - _run) % 2 = 0")
+    return waited.rows.withColumn("partner", F.when(matched, F.col("partner"))).drop("_turn", "_could_be_taken", "_run")

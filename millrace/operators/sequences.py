@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -106,19 +107,35 @@ def _point_to_greater(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def _find_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    visible: list[tuple[int, int]] = []
+    """Rows come latest first. A group that spans batches hands on its skyline: the rows that no nearer one hides."""
+    skyline = np.zeros((2, 0), np.int64)
     for batch in batches:
-        columns = (batch[name].to_numpy(False).tolist() for name in ("_closes", "_value", "position"))
-        targets = []
-        for closes, value, position in zip(*columns):
-            while visible and (closes or visible[-1][0] <= value):
-                visible.pop()
-            targets.append(visible[-1][1] if visible else 0)
-            visible.append((value, position))
+        closes, values, positions = (batch[name].to_numpy(False) for name in ("_closes", "_value", "position"))
+        group_start = np.maximum.accumulate(np.where(closes, np.arange(len(values)), -1))
+        nearest = _previous_greater(values)
+        targets = np.where(nearest >= np.maximum(group_start, 0), positions[nearest], 0)
+        beyond = (nearest < 0) & (group_start < 0)
+        targets[beyond] = np.append(skyline[1], 0)[np.searchsorted(skyline[0], values[beyond], "right")]
+
+        last_group = np.stack([values, positions])[:, max(group_start[-1], 0) :][:, ::-1]
+        skyline = np.hstack([last_group, skyline]) if group_start[-1] < 0 else last_group
+        skyline = skyline[:, np.append(True, skyline[0, 1:] > np.maximum.accumulate(skyline[0])[:-1])]
         place = batch.schema.get_field_index("_target")
         yield batch.set_column(place, batch.schema.field(place), pa.array(targets, pa.int64()))
 
 
+def _previous_greater(values: np.ndarray) -> np.ndarray:
+    """The place of the nearest earlier value that is greater, or -1. Stretches of halving length are skipped."""
+    highs = [values]
+    while (length := 1 << len(highs) - 1) < len(values):
+        highs.append(np.append(highs[-1][:length], np.maximum(highs[-1][length:], highs[-1][:-length])))
+    places = np.arange(len(values)) - 1
+    for level, high in reversed(list(enumerate(highs))):
+        fits = places + 1 >= 1 << level
+        places = np.where(fits & (high[places] <= values), places - (1 << level), places)
+    return places
+
+
 def _point_across_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Send each row still without a target to the first later block that holds a greater value.
 

@@ -232,7 +232,8 @@ class Timeline:
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join a table with at most one row per block; `find_hot_keys` bounds the number of those."""
-    return join_on_keys(rows, F.broadcast(materialize(summary)), keys)
+    # No broadcast can reach this limit. It keeps Spark's size estimate from squaring with every step of a timeline.
+    return join_on_keys(rows, F.broadcast(materialize(summary.limit(2**30))), keys)
 
 
 def with_count_at_most(rows: DataFrame, name: str, sorted_array: str, value: Column, longest: int) -> DataFrame:
