@@ -9,7 +9,8 @@ from millrace.functions.columns import not_null
 from millrace.functions.money import money
 from millrace.operators.greedy import pick_greedily
 from millrace.operators.patterns import Condition, Match, Pattern, match_pattern, skip_to_next_row, step
-from millrace.operators.runs import Repeat, collapse_runs, match_runs, segment_sum
+from millrace.operators.repeats import Repeat, match_runs
+from millrace.operators.runs import collapse_runs, segment_sum
 from millrace.operators.timeline import Timeline
 from millrace.sources.inputs import read_input
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,48 +12,6 @@ from millrace.functions.columns import as_column
 from millrace.operators.timeline import Timeline, Value
 
 
-@dataclass(frozen=True)
-class Repeat:
-    """All the adjacent rows that satisfy `condition`, at `least` so many of them; if `single`, just one."""
-
-    name: str
-    condition: Column
-    least: int = 1
-    single: bool = False
-
-
-def match_runs(line: Timeline, parts: Sequence[Repeat], columns: Sequence[str]) -> Timeline:
-    """Every row at which the `parts` match one directly after the other. A part never gives rows back.
-
-    Adds each row's `position` and, under each part's name, a struct of its `count` and of the `first` and
-    `last` of its rows (their position and `columns`). Matches overlap; `pick_greedily` applies a skip rule.
-    Parts are resolved from the last to the first, each row learning how the rest of the pattern fares
-    after the end of its run.
-    """
-    if not parts or min(part.least for part in parts) < 1:
-        raise ValueError("every part must match at least one row")
-    row, later = F.struct("position", *columns), []
-    line = line.number("position")
-    if any(not part.single for part in parts[:-1]):
-        line = line.previous(_before=F.struct(*columns))
-    for part in reversed(parts):
-        holds, last = part.condition.eqNullSafe(True), row
-        if later and part.single:
-            line = line.next_known(_rest=F.struct(*later))
-        elif later:
-            before = F.struct((F.col("position") - 1).alias("position"), "_before.*").alias("_last")
-            line, last = line.next_known(_rest=F.when(~holds, F.struct(before, *later))), F.col("_rest._last")
-        elif not part.single:
-            if_last = F.when(F.expr("_goes_on IS NOT TRUE"), row)
-            line, last = line.following(_goes_on=holds).next_known(_last=if_last), F.coalesce(if_last, "_last")
-        count = last["position"] - F.col("position") + 1
-        rest = {name: F.col("_rest")[name] for name in later}
-        matches = holds & (count >= part.least) & (rest[later[0]].isNotNull() if later else F.lit(True))
-        found = F.when(matches, F.struct(count.alias("count"), row.alias("first"), last.alias("last")))
-        line, later = line.assign(**{part.name: found}, **rest), [part.name, *later]
-    return line.where(F.isnotnull(later[0])).drop("_before", "_rest", "_goes_on", "_last")
-
-
 def run_before(
     line: Timeline,
     member: Column,

@@ -14,7 +14,6 @@ from millrace.operators.patterns import (
     skip_to_next_row,
     step,
 )
-from millrace.operators.runs import Repeat, match_runs
 from millrace.operators.sequences import Stage, followed_by, followed_by_any, next_greater
 from millrace.operators.timeline import Timeline
 from tests.support import assert_rows, at
@@ -105,21 +104,6 @@ def test_patterns_that_cannot_work_are_refused(spark):
         (A | B).times(1, 12)
 
 
-def test_unbounded_repeats_match_like_possessive_quantifiers(spark, any_blocks):
-    text = TEXT + "a" * 40 + "b" * 40 + "cab"
-    parts = [
-        Repeat("a", F.col("v") == "a"),
-        Repeat("b", F.col("v") == "b", least=2),
-        Repeat("any", F.lit(True), single=True),
-        Repeat("rest", F.nullif("v", F.lit("c")) > ""),
-    ]
-    found = match_runs(events(spark, text), parts, ["n"]).rows.select("n", "a.count", "b.last.n", "rest.count")
-    expected = [
-        (m.start(), len(m[1]), m.end(2) - 1, len(m[3])) for m in re.finditer("(?=(a++)(b{2,}+).([ab]++))", text)
-    ]
-    assert_rows(found, expected)
-
-
 def stage(name: str, seconds: int | None = None) -> Stage:
     return Stage(name, F.col("v") == name[0], seconds and seconds * SECOND)
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,9 +14,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.jobs.catalog import Job, equivalent_sql
+from millrace.session import work_dir
+from millrace.streaming.run import RunOptions
 
 START = datetime(2026, 3, 8, 2, 0)
 
@@ -39,7 +43,7 @@ def for_each_job(names: Iterable[str]):
             if not started:
                 selected = [item.callspec.params["name"] for item in request.session.items if item.function is test]
                 for other in selected:
-                    started[other] = pool.submit(check, spark.newSession(), tmp_path_factory.mktemp(other), other)
+                    started[other] = pool.submit(check, spark.newSession(), tmp_path_factory.mktemp("job"), other)
             started[name].result()
 
         return test
@@ -47,6 +51,20 @@ def for_each_job(names: Iterable[str]):
     return decorate
 
 
+def with_crash(
+    spark: SparkSession, job: Callable[[RunOptions], DataFrame], options: RunOptions = RunOptions(), batch_id: int = 0
+) -> DataFrame:
+    """Fail `job` when that batch is written but not yet recorded as done, and return what its restart gives."""
+    options = replace(options, output_dir=options.output_dir or work_dir(spark))
+
+    def crash(current: int) -> None:
+        assert current != batch_id, "planned crash"
+
+    with pytest.raises(StreamingQueryException, match="planned crash"):
+        job(replace(options, after_batch=crash))
+    return job(options)
+
+
 def at(seconds: float) -> datetime:
     """A time in an hour that the test session's time zone skips, so that a stray conversion shows."""
     return START + timedelta(seconds=seconds)
