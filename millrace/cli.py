@@ -18,6 +18,8 @@ import pandas as pd
 
 from millrace.jobs.catalog import Job, all_jobs
 from millrace.session import build_session
+from millrace.sources.sinks import catalog_table
+from millrace.sources.topics import KafkaTopic, Subscription, stream_kafka
 from millrace.streaming.run import Run, RunOptions
 
 
@@ -28,6 +30,15 @@ def duration(text: str) -> timedelta:
     return pd.Timedelta(text).to_pytimedelta()
 
 
+def destination(text: str) -> tuple[str, str]:
+    """An output and where it is to go, from `output=name`."""
+    output, name = text.split("=", 1)
+    return output, name
+
+
+_FINAL_HELP = """whether no input will come after this run. Assumed unless --max-delay or --follow is given. A final run
+fires all pending timeouts, so a job that has any cannot be resumed with more input"""
+
 _FROM_TEXT = {
     timedelta: duration,
     datetime: datetime.fromisoformat,
@@ -91,8 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--follow", action="store_true", help="keep waiting for new input")
     run.add_argument("--freshness", type=duration, default=RunOptions.freshness, help="time between micro-batches")
     run.add_argument("--max-delay", type=duration, help="how far out of order rows may be")
-    run.add_argument("--final", action=argparse.BooleanOptionalAction, help="whether no input will come after this run")
+    run.add_argument("--final", action=argparse.BooleanOptionalAction, help=_FINAL_HELP)
     run.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
+    run.add_argument("--state-partitions", type=int, help="the number of parts of the state, fixed at the first start")
+    run.add_argument("--brokers", help="the Kafka servers for --from-topic and --to-topic")
+    run.add_argument("--from-topic", action="append", default=[], help="a topic to read in place of topic_records")
+    for kind in ("table", "topic"):
+        described = {"metavar": f"OUTPUT={kind.upper()}", "help": f"write an output to an existing {kind} as well"}
+        run.add_argument(f"--to-{kind}", action="append", default=[], type=destination, **described)
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="change a setting of the job")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
     return parser
@@ -115,6 +132,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = job_settings(job, given.set)
     except ValueError as error:
         parser.error(str(error))
+    if (given.from_topic or given.to_topic) and not given.brokers:
+        parser.error("topics need --brokers")
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
+    spark = build_session(f"millrace {given.job}")
+    subscription = Subscription(given.from_topic)
+    sinks = {output: catalog_table(spark, name) for output, name in given.to_table}
     options = RunOptions(
         output_dir=given.output,
         checkpoint_dir=given.checkpoint,
@@ -123,11 +148,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         max_delay=given.max_delay,
         final=given.final,
         files_per_batch=given.files_per_batch,
+        state_partitions=given.state_partitions,
+        inputs={"topic_records": stream_kafka(spark, given.brokers, subscription)} if given.from_topic else {},
+        sinks=sinks | {output: KafkaTopic(given.brokers, name) for output, name in given.to_topic},
     )
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("millrace").setLevel(logging.INFO)
-    spark = build_session(f"millrace {given.job}")
     if "options" in inspect.signature(job).parameters:
         result = job(spark, given.input, options, **settings)
     else:

@@ -1,22 +1,23 @@
 """Strictly typed access to JSON text.
 
 `from_json` turns numbers into strings and tolerates trailing garbage. These helpers parse once to a
-VARIANT and give null for a field whose JSON type is not the declared one.
+VARIANT and give null for a field whose JSON type is not the declared one. Of an object's equal keys,
+the last wins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Follows the text inside an array; the parser only reaches it if the text is exactly one value.
-_END_MARK = "end of millrace document"
+from millrace.session import allow_repeated_json_keys
 
 
 def is_json_object(text: str) -> Column:
     """Whether a text column holds exactly one JSON object."""
+    allow_repeated_json_keys(SparkSession.active())
     return _is_whole_object(text, _parse_with_end_mark(text))
 
 
@@ -25,16 +26,18 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     It comes out of a generator so that Spark cannot copy the parse into each expression that uses a field.
     """
+    allow_repeated_json_keys(rows.sparkSession)
     parsed = rows.withColumn(name, F.explode(F.array(_parse_with_end_mark(text))))
     return parsed.withColumn(name, F.when(_is_whole_object(text, name), F.try_variant_get(name, "$[0]", "variant")))
 
 
 def _parse_with_end_mark(text: str) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    """An array of the text and its hash. No text can imitate that, so it comes second only after exactly one value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
 def _is_whole_object(text: str, parsed: Column | str) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK) & F.col(text).rlike(r"\A\s*\{")
+    return F.try_variant_get(parsed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text)) & F.col(text).rlike(r"\A\s*\{")
 
 
 def _path(name: str) -> str:

@@ -29,6 +29,11 @@ def micros(duration: timedelta) -> int:
     return duration // MICROSECOND
 
 
+def earlier_by(time: datetime | None, delay: timedelta) -> datetime:
+    """The watermark that trails `time`: the beginning of the calendar as long as there is none."""
+    return max(time or datetime.min, datetime.min + delay) - delay
+
+
 def instant(time: datetime) -> Column:
     """A literal for a naive UTC time."""
     return F.expr(f"TIMESTAMP_NTZ '{time.isoformat(' ')}'")

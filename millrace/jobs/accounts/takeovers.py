@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,57 +15,101 @@ from millrace.operators.patterns import Match, Pattern, match_pattern, step
 from millrace.operators.ranking import earliest_per_key
 from millrace.operators.sequences import Stage, followed_by
 from millrace.operators.timeline import Timeline
+from millrace.sources.table import Table
+from millrace.streaming.event_order import Release, in_event_order
+from millrace.streaming.merging import with_stored
 from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
 
 CONTACT_CHANGES = ("EMAIL_CHANGE", "PHONE_CHANGE")
 
 
+def account_events(logins: DataFrame, payments: DataFrame) -> DataFrame:
+    """The timed rows of both tables, or streams, as one. `is_login` and `id` identify a row."""
+    common = ["user_id", "event_time", "arrival_time"]
+    return union_all(
+        logins.selectExpr(*common, "true AS is_login", "login_id AS id", "event_type", "ip"),
+        payments.selectExpr(*common, "false AS is_login", "payment_id AS id", "amount"),
+    ).where(not_null("event_time"))
+
+
+def first_logins(events: DataFrame) -> DataFrame:
+    """Each user's first successful login from each address."""
+    successes = events.where(is_type("LOGIN_SUCCESS") & not_null("user_id", "ip"))
+    needed = successes.select("user_id", "ip", "event_time", "id")
+    firsts = earliest_per_key(needed, ["user_id", "ip"], ["event_time", "id"])
+    return firsts.selectExpr("*", "true AS is_login", "'LOGIN_SUCCESS' AS event_type")
+
+
+def remembered_first_logins(events: DataFrame, memory: Table, version: int) -> DataFrame:
+    """As `first_logins`, for the addresses in one stretch of a stream whose earlier ones are in `memory`."""
+    memory.upsert(first_logins(with_stored(memory, first_logins(events), version)), version)
+    return memory.written(version)
+
+
+@dataclass(frozen=True)
+class TakeoverRule:
+    """A login from a new address, then a new password, new contact details and a large payment, each in time."""
+
+    password_within: timedelta = 5 * MINUTE
+    contact_within: timedelta = 10 * MINUTE
+    payment_within: timedelta = DAY
+    payment_above: int = 1000
+
+    @property
+    def span(self) -> timedelta:
+        return self.password_within + self.contact_within + self.payment_within
+
+    def follows_login(self) -> Column:
+        return is_type("PASSWORD_CHANGE", *CONTACT_CHANGES) | (F.col("amount") > self.payment_above)
+
+    def matches(self, events: DataFrame, new_addresses: DataFrame) -> DataFrame:
+        steps = union_all(new_addresses, events.where(not_null("user_id") & self.follows_login()).drop("ip"))
+        # A payment sorts before the account events of the same instant, since it must come strictly later.
+        line = Timeline.of(steps, ["user_id"], ["event_time", "is_login", "id"], distinct=True)
+        stages = [
+            Stage("login", is_type("LOGIN_SUCCESS")),
+            Stage("password", is_type("PASSWORD_CHANGE"), self.password_within),
+            Stage("contact", is_type(*CONTACT_CHANGES), self.contact_within),
+            Stage("payment", ~F.col("is_login"), self.payment_within),
+        ]
+        complete = followed_by(line, stages, ["id", "amount"]).rows.where(not_null("payment"))
+        return complete.selectExpr(
+            "id AS login_id",
+            "user_id",
+            "ip",
+            "event_time AS login_time",
+            "password.event_time AS password_time",
+            "contact.event_time AS contact_time",
+            "payment.event_time AS payment_time",
+            "payment.id AS payment_id",
+            "payment.amount AS amount",
+        )
+
+
 def account_takeover_alerts(
-    spark: SparkSession,
-    input_dir: str,
-    options: RunOptions | None = None,
-    *,
-    password_within: timedelta = 5 * MINUTE,
-    contact_within: timedelta = 10 * MINUTE,
-    payment_within: timedelta = DAY,
-    payment_above: int = 1000,
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, rule: TakeoverRule = TakeoverRule()
 ) -> DataFrame:
     """Alert on a login from a new address, then a new password, new contact details and a large payment."""
     run = Run(spark, input_dir, options)
-    is_placed = not_null("user_id", "event_time")
-    logins = run.read("login_events").where(is_placed).selectExpr(
-        "user_id", "event_time", "true AS is_login", "login_id AS id", "event_type", "ip"
-    )
-    new_addresses = earliest_per_key(
-        logins.where(is_type("LOGIN_SUCCESS") & not_null("ip")), ["user_id", "ip"], ["event_time", "id"]
-    )
-    changes = logins.where(is_type("PASSWORD_CHANGE", *CONTACT_CHANGES)).drop("ip")
-    payments = run.read("payments").where(is_placed & (F.col("amount") > payment_above)).selectExpr(
-        "user_id", "event_time", "false AS is_login", "payment_id AS id", "amount"
-    )
-    # A payment sorts before the account events of the same instant, since it must come strictly later.
-    events = union_all(new_addresses, changes, payments)
-    line = Timeline.of(events, ["user_id"], ["event_time", "is_login", "id"], distinct=True)
-    stages = [
-        Stage("login", is_type("LOGIN_SUCCESS")),
-        Stage("password", is_type("PASSWORD_CHANGE"), password_within),
-        Stage("contact", is_type(*CONTACT_CHANGES), contact_within),
-        Stage("payment", ~F.col("is_login"), payment_within),
-    ]
-    complete = followed_by(line, stages, ["id", "amount"]).rows.where(not_null("payment"))
-    alerts = complete.selectExpr(
-        "id AS login_id",
-        "user_id",
-        "ip",
-        "event_time AS login_time",
-        "password.event_time AS password_time",
-        "contact.event_time AS contact_time",
-        "payment.event_time AS payment_time",
-        "payment.id AS payment_id",
-        "payment.amount AS amount",
-    )
-    return run.publish("alerts", alerts)
+    events = account_events(run.read("login_events"), run.read("payments"))
+    return run.publish("alerts", rule.matches(events, first_logins(events)))
+
+
+def live_takeover_alerts(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, rule: TakeoverRule = TakeoverRule()
+) -> DataFrame:
+    """Append each row of `account_takeover_alerts` as soon as event time has passed its payment."""
+    run = Run(spark, input_dir, options)
+    alerts, addresses = run.output("alerts"), run.state("addresses", ["user_id", "ip"])
+
+    def alert(release: Release) -> None:
+        found = rule.matches(release.rows, remembered_first_logins(release.rows, addresses, release.version))
+        alerts.append(found.where(release.covers("payment_time")), release.version)
+
+    events = account_events(run.stream("login_events"), run.stream("payments")).drop("arrival_time")
+    in_event_order(run, events.where(is_type("LOGIN_SUCCESS") | rule.follows_login()), alert, lookback=rule.span)
+    return alerts.read()
 
 
 def credential_change_paths(spark: SparkSession, input_dir: str, *, within: timedelta = 10 * MINUTE) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.functions.money import cents_to_dollars
 from millrace.operators.cdc import is_delete, usable_changes
 from millrace.operators.changelog import DELETE, INSERT, signed_sums
 from millrace.operators.ranking import latest_per_key
-from millrace.streaming.merging import add_into, merge_into, stored_for, with_stored
+from millrace.streaming.merging import add_into, stored_for, with_stored
 from millrace.streaming.run import Run, RunOptions
 
 ACTIVE_STATUSES = ("PENDING", "PROCESSING")
@@ -28,11 +28,10 @@ def cdc_soft_delete_orders(
 ) -> DataFrame:
     """Replicate the orders that count as sales, marking those deleted at the source instead of removing them."""
     run = Run(spark, input_dir, options)
-    last_seen, orders = run.state("last_changes", ["row_id"]), run.output("orders", ["row_id"])
+    orders = run.output("orders", ["row_id"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_into(last_seen, batch, batch_id, {"write": F.max("write"), "change": F.max("change")})
-        touched = last_seen.written(batch_id).select("row_id", "write.image", "change.deleted_at")
+    def apply(updates: DataFrame, batch_id: int) -> None:
+        touched = updates.select("row_id", "write.image", "change.deleted_at")
         fields = json_fields("parsed", {"amount": "bigint", "status": "string", "metadata": "string"})
         decoded = with_json_object(touched, "image", "parsed").select("row_id", "deleted_at", *fields)
         rows = with_json_object(decoded, "metadata", "details").select(
@@ -51,7 +50,8 @@ def cdc_soft_delete_orders(
         "if(image IS NULL, NULL, struct(lsn, image)) AS write",
         "struct(lsn, if(image IS NULL, commit_time, NULL) AS deleted_at) AS change",
     )
-    run.consume(stamped, apply)
+    latest = stamped.groupBy("row_id").agg(F.max("write").alias("write"), F.max("change").alias("change"))
+    run.consume(latest, apply, mode="update")
     return orders.read().drop("amount")
 
 

@@ -14,23 +14,25 @@ from millrace.operators.joins import as_of_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.windows import sessions
 from millrace.sources.inputs import read_input
+from millrace.streaming.merging import add_into
 from millrace.streaming.run import Run, RunOptions
 
 
 def user_category_counts(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Keep a counter per user and product category, taking the category that the product had at the time.
 
-    The product history is read when the job starts.
+    The join is made inside each micro-batch, where a very popular product can be dealt out over many tasks.
     """
     run = Run(spark, input_dir, options)
-    actions = (
-        run.stream("user_actions")
-        .where(not_null("user_id", "product_id"))
-        .select("user_id", "product_id", "event_time")
-    )
-    categorised = as_of_join(actions, run.read("product_versions"), ["product_id"], ["category"], how="inner")
-    counters = categorised.groupBy("user_id", "category").agg(F.count("*").alias("action_count"))
-    return run.maintain("category_counts", counters, ["user_id", "category"])
+    counters = run.output("category_counts", ["user_id", "category"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        categorised = as_of_join(batch, run.read("product_versions"), ["product_id"], ["category"], how="inner")
+        add_into(counters, categorised.selectExpr(*counters.keys, "1L AS action_count"), batch_id)
+
+    actions = run.stream("user_actions").where(not_null("user_id", "product_id"))
+    run.consume(actions.select("user_id", "product_id", "event_time"), count)
+    return counters.read()
 
 
 def actions_until_checkout(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,43 +2,30 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.ranking import latest_per_key
 from millrace.sources.inputs import read_input
 from millrace.sources.queue import QUEUE_FORMAT, QueueDataSource, read_committed
-from millrace.sources.topics import Subscription, keyed_messages
-from millrace.streaming.drills import with_crash_drill
+from millrace.sources.topics import KafkaTopic, Subscription, keyed_messages
 from millrace.streaming.run import Run, RunOptions
 
 PUBLISHED_PROFILE_FIELDS = ["user_name", "segment", "home_country"]
 
 
-def relay_records(records: DataFrame, run: Run) -> DataFrame:
-    """Copy a stream of broker records to the output `records`, where readers see each exactly once."""
-    copy = run.output("records")
-    run.consume(records, copy.append)
-    return copy.read()
-
-
 def exactly_once_relay(
     spark: SparkSession,
     input_dir: str,
     options: RunOptions | None = None,
     *,
     subscription: Subscription = Subscription(),
-    drill: bool = True,
 ) -> DataFrame:
-    """Copy the subscribed topics with their metadata. A `drill` proves recovery by crashing after the first batch."""
-
-    def relay(run_options: RunOptions | None) -> DataFrame:
-        run = Run(spark, input_dir, run_options)
-        return relay_records(subscription.select(run.stream("topic_records")), run)
-
-    return with_crash_drill(spark, relay, options) if drill else relay(options)
+    """Copy the subscribed topics with their metadata to an output in which readers see each record exactly once."""
+    run = Run(spark, input_dir, options)
+    copy = run.output("records")
+    run.consume(subscription.select(run.stream("topic_records")), copy.append)
+    return copy.read()
 
 
 def produce_ids(spark: SparkSession, count: int, ids_per_batch: int, options: RunOptions | None = None) -> DataFrame:
@@ -47,29 +34,24 @@ def produce_ids(spark: SparkSession, count: int, ids_per_batch: int, options: Ru
     sink = run.output("ids")
     generated = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", ids_per_batch).load()
     ids = generated.selectExpr("value + 1 AS id").where(F.col("id") <= count)
+    last_ids = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        last_id = batch.agg(F.max("id")).first()[0]
-        sink.append(batch.selectExpr("string(id) AS body"), batch_id, {"finished": last_id in (None, count)})
+        sink.append(batch.selectExpr("string(id) AS body"), batch_id)
+        last_ids.append(batch.agg(F.max("id")).first()[0])
 
     # This source offers one batch each time that it is started.
-    while not ((commit := sink.commit()) and commit.notes["finished"]):
+    while not last_ids or last_ids[-1] not in (None, count):
         run.consume(ids, write)
     return sink.read().selectExpr("bigint(body) AS id", "body")
 
 
 def sequential_id_feed(
-    spark: SparkSession,
-    input_dir: str,
-    options: RunOptions | None = None,
-    *,
-    most_ids_per_batch: int = 100_000_000,
-    drill: bool = True,
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, most_ids_per_batch: int = 100_000_000
 ) -> DataFrame:
-    """Produce a gapless sequence with one id per login event. A `drill` crashes and restarts the feed midway."""
+    """Produce a gapless sequence with one id per login event."""
     count = read_input(spark, input_dir, "login_events").count()
-    produce = partial(produce_ids, spark, count, min(most_ids_per_batch, count // 2 + 1))
-    return with_crash_drill(spark, produce, options) if drill else produce(options)
+    return produce_ids(spark, count, min(most_ids_per_batch, count // 2 + 1), options)
 
 
 def drain_queue(spark: SparkSession, queue_dir: str, options: RunOptions | None = None) -> DataFrame:
@@ -87,8 +69,13 @@ def drain_queue(spark: SparkSession, queue_dir: str, options: RunOptions | None
     )
 
 
-def upsert_topic_publish(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
-    """Publish every profile change as a keyed message, and return what remains once the topic is compacted."""
+def upsert_topic_publish(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, send_to: KafkaTopic | None = None
+) -> DataFrame:
+    """Publish every profile change as a keyed message, and return what remains once the topic is compacted.
+
+    The messages are stored and, given the topic `send_to`, sent there in order per key.
+    """
     run = Run(spark, input_dir, options)
     messages = keyed_messages(
         run.read("profile_versions"),
@@ -98,6 +85,8 @@ def upsert_topic_publish(spark: SparkSession, input_dir: str, options: RunOption
         F.col("is_deleted"),
     )
     topic = run.publish("messages", messages)
+    if send_to:
+        send_to.send(topic.repartition("key").sortWithinPartitions("key", "sequence"))
     profile = F.from_json("value", ", ".join(f"{name} string" for name in PUBLISHED_PROFILE_FIELDS))
     compacted = latest_per_key(topic, ["key"], ["sequence"]).withColumn("profile", profile)
     return compacted.selectExpr("key AS msg_key", "value IS NULL AS is_tombstone", "value AS msg_value", "profile.*")

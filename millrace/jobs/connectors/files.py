@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import not_null
 from millrace.functions.money import total_or_zero
 from millrace.functions.times import HOUR, SECOND, date_text, floor_time, hour_text
+from millrace.operators.skew import join_on_keys
 from millrace.session import concurrently
 from millrace.sources.catalog import Database
-from millrace.sources.compaction import PartitionedFolder
+from millrace.sources.compaction import compact, data_files
 from millrace.sources.formats import read_files, write_files
 from millrace.sources.inputs import stream_files
 from millrace.sources.schemas import SCHEMAS
+from millrace.sources.sinks import ParquetTable
 from millrace.sources.storage import Folder
 from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
@@ -49,19 +51,18 @@ def hourly_partition_commit(
     catalog.declare("actions", run.path("actions_table"), schema, HOUR_PARTITION)
     seen = run.state("hours")
 
+    def complete(hours: DataFrame) -> DataFrame:
+        watermark = hours.agg(F.max("newest") - delay).scalar()
+        return hours.where(watermark > floor_time("newest", HOUR) + HOUR + commit_after).select(HOUR_PARTITION)
+
     def mark(hours: DataFrame, batch_id: int) -> None:
         seen.overwrite(hours, batch_id)
-        hours = seen.read(batch_id)
-        watermark = hours.agg(F.max("newest") - delay).scalar()
-        due = hours.where(watermark > floor_time("newest", HOUR) + HOUR + commit_after).select(HOUR_PARTITION)
-        if (marked := committed.before(batch_id)) is not None:
-            due = due.exceptAll(marked)
+        due = complete(seen.read(batch_id))
+        if (earlier := seen.before(batch_id)) is not None:
+            due = due.exceptAll(complete(earlier))
         committed.append(due, batch_id)
-        names = {
-            f"event_date={row.event_date}/event_hour={row.event_hour}": row for row in committed.written(
-                batch_id
-            ).collect()
-        }
+        marked = committed.written(batch_id).collect()
+        names = {f"event_date={row.event_date}/event_hour={row.event_hour}": row for row in marked}
         concurrently(*[partial(folders.touch, f"{name}/_SUCCESS") for name in names])
         catalog.add_partitions("actions", {f"{folders.path}/{name}": row.asDict() for name, row in names.items()})
 
@@ -80,7 +81,7 @@ def hourly_partition_commit(
 
     contents = spark.read.schema(schema).parquet(folders.path).groupBy(*HOUR_PARTITION)
     totals = contents.agg(F.count("*").alias("row_count"), total_or_zero("amount").alias("total_amount"))
-    marked = committed.read_or_empty(totals.select(HOUR_PARTITION).schema)
+    marked = committed.read() if committed.has_batches() else totals.select(HOUR_PARTITION).limit(0)
     return totals.join(marked.withColumn("committed", F.lit(True)), HOUR_PARTITION, "left").fillna(False)
 
 
@@ -98,14 +99,13 @@ def consume_partitions(
     return run.maintain("daily_totals", totals, ["event_date"])
 
 
-def compact_actions(folder: PartitionedFolder, min_files: int = 5, target_bytes: int = 512 * 2**20) -> DataFrame:
-    """Compact a partitioned folder of actions, and report each partition's files and rows afterwards."""
-    plan = folder.compact(min_files, target_bytes)
-    files = folder.files().groupBy(folder.partition).agg(F.count("*").alias("files_after"))
-    rows = folder.read().groupBy(folder.partition).agg(
-        F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_count")
-    )
-    return plan.join(files, folder.partition).join(rows, folder.partition)
+def compact_actions(table: ParquetTable, min_files: int = 5, target_bytes: int = 512 * 2**20) -> DataFrame:
+    """Compact a partitioned table of actions, and report the files and rows that its readers get afterwards."""
+    keys = table.partition_by
+    plan = compact(table, min_files, target_bytes)
+    files = data_files(table).groupBy(*keys).agg(F.count("*").alias("files_after"))
+    counts = [F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_count")]
+    return join_on_keys(join_on_keys(plan, files, keys), table.read().groupBy(*keys).agg(*counts), keys)
 
 
 def file_format_conversion(

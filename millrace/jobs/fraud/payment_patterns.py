@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,23 +21,41 @@ from millrace.streaming.event_order import Release, in_event_order
 from millrace.streaming.run import Run, RunOptions
 
 
-def card_testing_alerts(
-    spark: SparkSession,
-    input_dir: str,
-    *,
-    small_below: int = 10,
-    large_above: int = 1000,
-    probes: int = 3,
-    within: timedelta = 10 * MINUTE,
-) -> DataFrame:
+@dataclass(frozen=True)
+class CardTestingRule:
+    """A large payment straight after at least `probes` small ones, all `within` that long of it."""
+
+    small_below: int = 10
+    large_above: int = 1000
+    probes: int = 3
+    within: timedelta = 10 * MINUTE
+
+    def matches(self, payments: DataFrame) -> DataFrame:
+        placed = payments.where(not_null("user_id", "event_time")).select("user_id", *PAYMENT_ORDER, "amount")
+        line = Timeline.of(placed, ["user_id"], PAYMENT_ORDER, distinct=True)
+        is_small, is_large = F.col("amount") < self.small_below, F.col("amount") > self.large_above
+        runs = run_before(line, is_small, is_large, [*PAYMENT_ORDER, "amount"], within=self.within)
+        described = ["event_time AS large_tx_time", "amount AS large_amount", "run_length AS small_tx_count"]
+        return runs.where(F.col("run_length") >= self.probes).selectExpr("payment_id", "user_id", *described)
+
+
+def card_testing_alerts(spark: SparkSession, input_dir: str, *, rule: CardTestingRule = CardTestingRule()) -> DataFrame:
     """Find large payments that come straight after a run of tiny ones, the way a stolen card is tried out."""
-    payments = read_input(spark, input_dir, "payments").where(not_null("user_id", "event_time"))
-    line = Timeline.of(payments.select("user_id", *PAYMENT_ORDER, "amount"), ["user_id"], PAYMENT_ORDER, distinct=True)
-    amount = F.col("amount")
-    runs = run_before(line, amount < small_below, amount > large_above, [*PAYMENT_ORDER, "amount"], within=within)
-    return runs.where(F.col("run_length") >= probes).selectExpr(
-        "payment_id", "user_id", "event_time AS large_tx_time", "amount AS large_amount", "run_length AS small_tx_count"
-    )
+    return rule.matches(read_input(spark, input_dir, "payments"))
+
+
+def live_card_testing_alerts(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, rule: CardTestingRule = CardTestingRule()
+) -> DataFrame:
+    """Append each row of `card_testing_alerts` as soon as event time has passed its large payment."""
+    run = Run(spark, input_dir, options)
+    alerts = run.output("alerts")
+
+    def alert(release: Release) -> None:
+        alerts.append(rule.matches(release.rows).where(release.covers("large_tx_time")), release.version)
+
+    in_event_order(run, run.stream("payments").select("user_id", *PAYMENT_ORDER, "amount"), alert, lookback=rule.within)
+    return alerts.read()
 
 
 def large_payment_pairs(

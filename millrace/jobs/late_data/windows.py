@@ -13,8 +13,8 @@ from millrace.functions.times import MINUTE, SECOND
 from millrace.operators.lateness import LATE, TOO_LATE, with_timeliness
 from millrace.operators.windows import tumble
 from millrace.session import cached, concurrently
-from millrace.streaming.arrivals import ArrivalLog
-from millrace.streaming.merging import add_into, continue_sums
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
+from millrace.streaming.merging import WINDOW_DATE, add_into, continue_sums, with_window_date
 from millrace.streaming.run import Run, RunOptions
 
 
@@ -29,22 +29,23 @@ def user_order_windows(
 ) -> DataFrame:
     """Keep each user's order count per window. A late order corrects its row; one too late is archived."""
     run = Run(spark, input_dir, options)
-    arrivals = ArrivalLog(run, "order_id")
-    counts, archive = run.output("order_counts", ["window_start", "window_end", "user_id"]), run.output("late_archive")
-    too_late = F.col("timeliness") == TOO_LATE
+    counts = run.output("order_counts", [WINDOW_DATE, "window_start", "window_end", "user_id"])
+    archive, too_late = run.output("late_archive"), F.col("timeliness") == TOO_LATE
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        timed = with_timeliness(arrivals.admit_with_high_water(batch, batch_id), size, delay, allowed_lateness)
+    def update(arrivals: Arrivals) -> None:
+        timed = with_timeliness(arrivals.with_high_water("order_id"), size, delay, allowed_lateness)
         with cached(timed.where(not_null("user_id"))) as orders:
             tally = orders.agg(F.count_if(~too_late).alias("accepted"), F.count_if(too_late).alias("archived")).first()
-            accepted = orders.where(~too_late).selectExpr(*counts.keys, "1L AS order_count")
+            accepted = with_window_date(orders.where(~too_late)).selectExpr(*counts.keys, "1L AS order_count")
             concurrently(
-                lambda: add_into(counts, accepted, batch_id), lambda: archive.append(orders.where(too_late), batch_id)
+                lambda: add_into(counts, accepted, arrivals.version),
+                lambda: archive.append(orders.where(too_late), arrivals.version),
             )
         run.report("orders", tally.asDict())
 
     timed_orders = run.stream("order_stream").where(not_null("event_time"))
-    run.consume(timed_orders.select("order_id", "user_id", "amount", "event_time", "arrival_time"), update)
+    timed_orders = timed_orders.select("order_id", "user_id", "amount", "event_time", "arrival_time")
+    in_arrival_order(run, timed_orders, update, ["order_id"], clocks=["event_time"])
     return counts.read().select("user_id", "window_start", "window_end", "order_count")
 
 
@@ -63,16 +64,13 @@ def late_window_firings(
     counted by minute of arrival.
     """
     run = Run(spark, input_dir, options)
-    arrivals = ArrivalLog(run, "payment_id")
     window = ["user_id", "window_start"]
-    firings, latest = (
-        run.output("firings", [*window, "firing"]),
-        run.output("latest_results", ["window_start", "user_id"]),
-    )
+    firings = run.output("firings", [*window, "firing"])
+    latest = run.output("latest_results", [WINDOW_DATE, "window_start", "user_id"])
     dropped, drop_counts = run.output("dropped"), run.output("dropped_per_minute", ["window_start", "window_end"])
     too_late = F.col("timeliness") == TOO_LATE
 
-    def fire(accepted: DataFrame, batch_id: int) -> None:
+    def fire(accepted: DataFrame, version: int) -> None:
         late_id = F.when(F.col("timeliness") == LATE, F.col("payment_id")).alias("late_payment_id")
         causes = accepted.groupBy(*window, late_id).agg(
             F.min("arrival_time").alias("arrival_time"),
@@ -82,8 +80,8 @@ def late_window_firings(
         )
         so_far = continue_sums(
             latest,
-            causes,
-            batch_id,
+            with_window_date(causes),
+            version,
             ["arrival_time", "payment_id"],
             payment_count=F.col("payments"),
             late_count=F.isnotnull("late_payment_id").cast("bigint"),
@@ -93,20 +91,20 @@ def late_window_firings(
         results = so_far.select(
             *window, firing, "late_payment_id", "payment_count", money("total_amount").alias("total_amount")
         )
-        firings.upsert(results, batch_id)
+        firings.upsert(results, version)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        timed = with_timeliness(arrivals.admit_with_high_water(batch, batch_id), size, delay, allowed_lateness)
+    def update(arrivals: Arrivals) -> None:
+        timed = with_timeliness(arrivals.with_high_water("payment_id"), size, delay, allowed_lateness)
         with cached(timed.where(not_null("user_id"))) as payments:
             lost = payments.where(too_late)
+            lost_per_minute = tumble(lost, "arrival_time", MINUTE, dropped_count=F.count("*"))
             concurrently(
-                lambda: fire(payments.where(~too_late), batch_id),
-                lambda: dropped.append(lost, batch_id),
-                lambda: add_into(
-                    drop_counts, tumble(lost, "arrival_time", MINUTE, dropped_count=F.count("*")), batch_id
-                ),
+                lambda: fire(payments.where(~too_late), arrivals.version),
+                lambda: dropped.append(lost, arrivals.version),
+                lambda: add_into(drop_counts, lost_per_minute, arrivals.version),
             )
 
     timed_payments = run.stream("payments").where(not_null("event_time"))
-    run.consume(timed_payments.select("payment_id", "user_id", "amount", "event_time", "arrival_time"), update)
+    timed_payments = timed_payments.select("payment_id", "user_id", "amount", "event_time", "arrival_time")
+    in_arrival_order(run, timed_payments, update, ["payment_id"], clocks=["event_time"])
     return firings.read()

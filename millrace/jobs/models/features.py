@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from millrace.functions.columns import named, not_null
 from millrace.functions.times import MINUTE, instant
 from millrace.operators.quantiles import exact_quantiles
+from millrace.operators.skew import join_on_keys
 from millrace.operators.windows import tumble
 from millrace.session import materialize
 from millrace.sources.inputs import read_input
+from millrace.streaming.merging import WINDOW_DATE, stored_for, with_window_date
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
 
 FEATURE_WINDOW = 5 * MINUTE
@@ -28,22 +30,43 @@ def behaviour() -> dict[str, Column]:
 
 
 def user_realtime_features(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
-    """Keep a feature table of what each user did in every five minutes."""
+    """Keep a feature table of what each user did in every five minutes.
+
+    The state is a few counters per user, window and product, so a robot's actions are spread over many tasks
+    and its list of products is put together only for the output.
+    """
     run = Run(spark, input_dir, options)
-    actions, measures = run.watermarked(run.stream("user_actions").where(not_null("user_id"))), behaviour()
-    products = F.sort_array(F.collect_list("product_id"))
-    features = tumble(
-        actions,
+    window = [WINDOW_DATE, "window_start", "user_id"]
+    counters = run.state("product_counters", [*window, "product_id"])
+    features = run.output("user_features", ["user_id", "window_start"])
+    repeated = F.when(not_null("product_id"), F.array_repeat("product_id", F.col("actions").cast("int")))
+
+    def refresh(updates: DataFrame, batch_id: int) -> None:
+        counters.upsert(updates, batch_id)
+        touched = counters.written(batch_id).select(updates.columns)
+        if (earlier := stored_for(counters, touched, batch_id, window)) is not None:
+            touched = touched.unionByName(join_on_keys(earlier, touched, counters.keys, "left_anti"))
+        rows = touched.groupBy(*features.keys).agg(
+            F.sum("views").alias("views_5min"),
+            F.count("product_id").alias("unique_products_5min"),
+            (F.sum("clicks") / F.sum("actions")).alias("ctr_5min"),
+            F.max("last_seen").alias("last_seen"),
+            F.flatten(F.sort_array(F.collect_list(repeated))).alias("recent_products"),
+        )
+        features.upsert(rows, batch_id)
+
+    per_product = tumble(
+        run.watermarked(run.stream("user_actions").where(not_null("user_id"))),
         EVENT_CLOCK,
         FEATURE_WINDOW,
-        ["user_id"],
-        views_5min=measures["views"],
-        unique_products_5min=F.size(F.array_distinct(products)).cast("bigint"),
-        ctr_5min=measures["click_share"],
+        ["user_id", "product_id"],
+        actions=F.count("*"),
+        views=behaviour()["views"],
+        clicks=F.count_if(F.col("event_type") == "click"),
         last_seen=F.max("event_time"),
-        recent_products=products,
     )
-    return run.maintain("user_features", features.drop("window_end"), ["user_id", "window_start"])
+    run.consume(with_window_date(per_product.drop("window_end")), refresh, mode="update")
+    return features.read()
 
 
 def cold_start_features(spark: SparkSession, input_dir: str, *, cutoff: datetime = datetime(2026, 3, 9)) -> DataFrame:

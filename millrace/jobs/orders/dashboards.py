@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
-from millrace.functions.money import money_or_zero, total, total_or_zero
-from millrace.functions.times import DAY, HOUR, MILLISECOND, MINUTE, MONDAY_OFFSET, NO_TIME, WEEK
-from millrace.operators.ranking import top_n
+from millrace.functions.money import money, money_or_zero, total
+from millrace.functions.times import DAY, HOUR, MILLISECOND, MINUTE, MONDAY_OFFSET, NO_TIME, WEEK, floor_time
 from millrace.operators.windows import cumulate, hop, tumble
+from millrace.session import cached
 from millrace.sources.inputs import read_input
+from millrace.streaming.event_order import Release, in_event_order
+from millrace.streaming.growing_windows import GrowingWindows
+from millrace.streaming.merging import WINDOW_DATE, add_into, stored_for, with_window_date
 from millrace.streaming.routing import union_all
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
 
@@ -34,30 +39,37 @@ def top_products_dashboard(
     size: timedelta = 5 * MINUTE,
     places: int = 3,
 ) -> DataFrame:
-    """Keep a dashboard table of each window's best-selling products beside its overall volume and sales."""
+    """Keep a dashboard table of each window's best-selling products beside its overall volume and sales.
+
+    A batch ranks the windows that it touches again, from one row per product.
+    """
     run = Run(spark, input_dir, options)
-    sales = run.output("product_sales", ["window_start", "product_id"])
+    sales = run.output("product_sales", [WINDOW_DATE, "window_start", "product_id"])
     dashboard = run.output("dashboard", ["window_start", "rank"])
+    best_first = Window.partitionBy("window_start").orderBy(F.isnull("product_id"), F.desc("gmv"), "product_id")
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    def rank_changed_windows(updates: DataFrame, batch_id: int) -> None:
-        sales.upsert(updates, batch_id)
-        current = sales.read(batch_id)
+    def rank_changed_windows(orders: DataFrame, batch_id: int) -> None:
+        with cached(orders) if batch_id else nullcontext():
+            add_into(sales, orders, batch_id)
+        current = sales.written(batch_id)
         if batch_id:
-            current = current.join(
-                sales.written(batch_id).select("window_start").distinct(), "window_start", "left_semi"
-            )
-        overall = current.groupBy("window_start").agg(
-            F.sum("order_count").alias("window_orders"), total("gmv").alias("window_gmv")
+            current = stored_for(sales, current, batch_id + 1, [WINDOW_DATE, "window_start"])
+        ranked = current.select(
+            "window_start",
+            F.row_number().over(best_first).cast("bigint").alias("rank"),
+            "product_id",
+            "order_count",
+            "gmv",
+            F.sum("order_count").over(whole).alias("window_orders"),
+            money(F.sum("gmv").over(whole)).alias("window_gmv"),
         )
-        best = top_n(current.where(not_null("product_id")), ["window_start"], [F.desc("gmv"), "product_id"], places)
-        ranking = best.select("window_start", "rank", "product_id", "order_count", "gmv")
-        dashboard.upsert(ranking.join(overall, "window_start"), batch_id)
+        dashboard.upsert(ranked.where(not_null("product_id") & (F.col("rank") <= places)), batch_id)
 
-    orders = _stream_once(run, "order_stream", "order_id", "product_id", "amount")
-    per_product = tumble(
-        orders, EVENT_CLOCK, size, ["product_id"], order_count=F.count("*"), gmv=total_or_zero("amount")
-    )
-    run.consume(per_product, rank_changed_windows, mode="update")
+    once = _stream_once(run, "order_stream", "order_id", "product_id", "amount")
+    windowed = with_window_date(once.withColumn("window_start", floor_time("event_time", size)))
+    increments = windowed.select(*sales.keys, F.expr("1L AS order_count"), money_or_zero("amount").alias("gmv"))
+    run.consume(increments, rank_changed_windows)
     return dashboard.read()
 
 
@@ -92,6 +104,28 @@ def cumulative_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     return union_all(*reports).withColumn("revenue", money_or_zero("revenue"))
 
 
+def live_cumulative_revenue(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
+    """Append each row of `cumulative_revenue` as soon as event time has passed the end of its window."""
+    run = Run(spark, input_dir, options)
+    revenue = run.output("cumulative_revenue")
+    periods = {
+        period: GrowingWindows(run.state(f"{period}_steps"), step, length, offset=offset)
+        for period, (step, length, offset) in PERIODS.items()
+    }
+
+    def report(release: Release) -> None:
+        orders = replace(release, rows=release.rows.distinct())
+        sums = {"order_count": F.lit(1), "revenue": F.col("amount")}
+        reports = [
+            windows.cumulate(orders, "event_time", **sums).select(F.lit(period).alias("period"), "*")
+            for period, windows in periods.items()
+        ]
+        revenue.append(union_all(*reports).withColumn("revenue", money_or_zero("revenue")), release.version)
+
+    in_event_order(run, run.stream("order_stream").select("order_id", "event_time", "amount"), report)
+    return revenue.read()
+
+
 def order_anomaly_alerts(
     spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, error_percent: int = 1
 ) -> DataFrame:

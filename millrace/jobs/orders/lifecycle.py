@@ -13,6 +13,7 @@ from millrace.functions.money import MONEY
 from millrace.functions.times import DAY
 from millrace.operators.ranking import latest_per_key
 from millrace.operators.timeline import Timeline
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.deduplication import ExpiringDeduplicator
 from millrace.streaming.merging import stored_for
 from millrace.streaming.routing import union_all
@@ -83,10 +84,10 @@ def order_lifecycle_events(
     requests = ExpiringDeduplicator(run.state("requests"), ["order_id", "request_id"], COMMAND_ORDER, retry_window)
     events, states = run.output("order_events"), run.output("order_states", ["order_id"])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        commands = requests.admit(batch, batch_id)
-        events.append(apply_commands(commands, stored_for(states, commands, batch_id)), batch_id)
-        states.upsert(replay_events(events.written(batch_id)), batch_id)
+    def process(arrivals: Arrivals) -> None:
+        commands, version = requests.admit(arrivals), arrivals.version
+        events.append(apply_commands(commands, stored_for(states, commands, version)), version)
+        states.upsert(replay_events(events.written(version)), version)
 
-    run.consume(decode_commands(run.stream("topic_records")), process)
+    in_arrival_order(run, decode_commands(run.stream("topic_records")), process, ["record_id"], arrival="record_time")
     return events.read().drop("record_time")

@@ -14,14 +14,20 @@ from millrace.functions.text import folder_name
 from millrace.functions.times import MINUTE, SECOND
 from millrace.operators.joins import as_of_join
 from millrace.operators.lateness import LATE, TOO_LATE, with_timeliness
+from millrace.operators.skew import lookup_join
 from millrace.session import concurrently, materialize
-from millrace.streaming.arrivals import ArrivalLog
-from millrace.streaming.merging import add_into, stored_for
+from millrace.sources.catalog import Database
+from millrace.sources.sinks import ParquetTable
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
+from millrace.streaming.merging import WINDOW_DATE, add_into, stored_for, with_window_date
 from millrace.streaming.routing import connect, fan_out, side
 from millrace.streaming.run import Run, RunOptions
 
 ORDER_COLUMNS = ["order_id", "user_id", "product_id", "quantity", "event_time"]
 PRODUCT_COLUMNS = ["product_name", "category", "price"]
+_FACTS = """
+    order_id bigint, user_id bigint, product_id bigint, quantity int, event_time timestamp_ntz, product_name string,
+    category string, price decimal(10,2), total decimal(18,2), order_date date, category_folder string"""
 
 
 def price_orders(orders: DataFrame, product_versions: DataFrame) -> DataFrame:
@@ -30,39 +36,46 @@ def price_orders(orders: DataFrame, product_versions: DataFrame) -> DataFrame:
     return priced.withColumn("total", money(F.expr("quantity * price")))
 
 
-def enriched_orders_table(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
+def enriched_orders_table(
+    spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, database: str | None = None
+) -> DataFrame:
     """Keep a fact table of priced orders, partitioned by date and category, and a flat mirror of it.
 
-    Orders and product versions may arrive in any order: a version that turns up late reprices just
-    those orders that it applies to. Every five small writes to a partition are compacted into one.
+    The fact table is `enriched_orders` in the catalog `database`, as plain Parquet. A batch rewrites the partitions
+    that it touches, so small files never pile up. Orders and product versions may arrive in any order: a version
+    that turns up late reprices just those orders that it applies to.
     """
     run = Run(spark, input_dir, options)
     order_log, version_log = run.state("orders"), run.state("product_versions")
-    facts = run.output("enriched_orders", ["order_id"], partition_by=["order_date", "category_folder"], fold_at=5)
-    mirror = run.output("enriched_orders_mirror", ["order_id"])
+    mirror = run.output("enriched_orders_mirror", ["order_date", "order_id"])
+    catalog, partitions = Database(spark, run.output_dir, database), ["order_date", "category_folder"]
+    facts = ParquetTable(spark, catalog.declare("enriched_orders", run.path("enriched_orders"), _FACTS, partitions))
+
+    def filed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("category_folder", folder_name(F.col("category")))
 
     def affected_orders(batch_id: int) -> DataFrame:
         orders, earlier = order_log.written(batch_id), order_log.before(batch_id)
-        if earlier is not None:
-            changed = version_log.written(batch_id).groupBy("product_id").agg(F.min("update_time").alias("since"))
-            orders = orders.unionByName(earlier.join(changed, "product_id").where("event_time >= since").drop("since"))
+        versions = version_log.written(batch_id)
+        if earlier is not None and (first_day := versions.agg(F.min("update_time").cast("date")).first()[0]):
+            changed = versions.groupBy("product_id").agg(F.min("update_time").alias("since"))
+            recent = lookup_join(earlier.where(F.col("order_date") >= first_day), changed, ["product_id"])
+            orders = orders.unionByName(recent.where("event_time >= since").drop("since"))
         return orders.distinct()
 
     def reprice(batch: DataFrame, batch_id: int) -> None:
         fan_out(batch, batch_id, {order_log: partial(side, name="sale"), version_log: partial(side, name="product")})
         orders = affected_orders(batch_id)
-        priced = price_orders(orders, version_log.read(batch_id)).select(
-            *ORDER_COLUMNS,
-            F.col("event_time").cast("date").alias("order_date"),
-            *PRODUCT_COLUMNS,
-            "total",
-        )
-        mirror.revise(stored_for(mirror, orders, batch_id), priced, batch_id)
-        facts.upsert(mirror.written(batch_id).withColumn("category_folder", folder_name(F.col("category"))), batch_id)
-
-    sales = run.stream("order_stream").where(not_null("product_id", "event_time")).select(ORDER_COLUMNS)
+        mirror.revise(stored_for(mirror, orders, batch_id), price_orders(orders, version_log.read(batch_id)), batch_id)
+        facts.upsert(filed(mirror.written(batch_id)), mirror.keys)
+
+    if mirror.commit() and facts.read().isEmpty():
+        # A catalog that lasts only for a session has forgotten the partitions.
+        facts.overwrite(filed(mirror.read()))
+    sales = run.stream("order_stream").where(not_null("product_id", "event_time"))
+    sales = sales.select(*ORDER_COLUMNS, F.col("event_time").cast("date").alias("order_date"))
     run.consume(connect(sale=sales, product=run.stream("product_versions").drop("avg_rating")), reprice)
-    return facts.read().drop("category_folder")
+    return facts.read().select(*sales.columns, *PRODUCT_COLUMNS, "total")
 
 
 def order_minute_metrics(
@@ -79,35 +92,41 @@ def order_minute_metrics(
     checks that no priced order was lost between the two.
     """
     run = Run(spark, input_dir, options)
-    arrivals = ArrivalLog(run, "order_id")
-    keys = ["window_start", "category"]
+    keys = [WINDOW_DATE, "window_start", "category"]
     lake, dashboard = run.output("minute_metrics", keys), run.output("dashboard", keys)
     archive = run.output("late_archive")
     too_late = F.col("timeliness") == TOO_LATE
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        timed = with_timeliness(arrivals.admit_with_high_water(batch, batch_id), MINUTE, delay, allowed_lateness)
-        priced = materialize(price_orders(timed, run.read("product_versions")))
-        increments = priced.groupBy(*keys).agg(
+    def update(arrivals: Arrivals) -> None:
+        timed = with_timeliness(arrivals.with_high_water("order_id"), MINUTE, delay, allowed_lateness)
+        priced = with_window_date(price_orders(timed, run.read("product_versions")))
+        # An order for the archive is a group of its own, so one pass over the priced orders serves all outputs.
+        archived = F.when(too_late, F.struct(*priced.drop(WINDOW_DATE).columns)).alias("archived")
+        groups = priced.groupBy(*keys, archived).agg(
+            F.count("*").alias("priced_count"),
             F.count_if(~too_late).alias("order_count"),
             total_or_zero(F.when(~too_late, F.col("total"))).alias("gmv"),
             F.count_if(F.col("timeliness") == LATE).alias("late_count"),
             F.count_if(too_late).alias("archived_count"),
         )
+        groups = materialize(groups)
+
+        def accept() -> None:
+            add_into(lake, groups.drop("archived", "priced_count"), arrivals.version)
+            dashboard.upsert(lake.written(arrivals.version), arrivals.version)
 
-        def accept() -> int:
-            add_into(lake, increments, batch_id)
-            dashboard.upsert(lake.written(batch_id), batch_id)
-            return increments.agg(F.sum("order_count")).first()[0] or 0
+        def set_aside() -> None:
+            archive.append(groups.where(not_null("archived")).select("archived.*"), arrivals.version)
 
-        def set_aside() -> int:
-            archive.append(priced.where(too_late), batch_id)
-            return archive.written(batch_id).count()
+        def check() -> None:
+            sums = groups.agg(F.sum("priced_count"), F.sum("order_count"), F.count("archived")).first()
+            counts = {name: value or 0 for name, value in zip(("priced", "accepted", "archived"), sums)}
+            if counts["priced"] != counts["accepted"] + counts["archived"]:
+                raise RuntimeError(f"the orders that arrived from {arrivals.since} on do not add up: {counts}")
+            run.report("orders", counts)
 
-        counts = dict(zip(("priced", "accepted", "archived"), concurrently(priced.count, accept, set_aside)))
-        if counts["priced"] != counts["accepted"] + counts["archived"]:
-            raise RuntimeError(f"the orders of batch {batch_id} do not add up: {counts}")
-        run.report("orders", counts)
+        concurrently(accept, set_aside, check)
 
-    run.consume(run.stream("order_stream").where(not_null("event_time")).select(*ORDER_COLUMNS, "arrival_time"), update)
-    return lake.read()
+    orders = run.stream("order_stream").where(not_null("event_time")).select(*ORDER_COLUMNS, "arrival_time")
+    in_arrival_order(run, orders, update, ["order_id"], clocks=["event_time"])
+    return lake.read().drop(WINDOW_DATE)

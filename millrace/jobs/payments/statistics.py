@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,9 @@ from millrace.operators.quantiles import exact_quantiles
 from millrace.operators.timeline import Timeline
 from millrace.operators.windows import early_firings
 from millrace.sources.inputs import read_input
+from millrace.streaming.event_order import Release, in_event_order
+from millrace.streaming.growing_windows import GrowingWindows
+from millrace.streaming.run import Run, RunOptions
 
 
 def hourly_amount_stats(
@@ -64,3 +68,25 @@ def early_window_firings(
         distinct, "event_time", size, every, ["merchant_id"], payment_count=F.lit(1), total_amount=F.col("amount")
     )
     return firings.withColumn("total_amount", money_or_zero("total_amount"))
+
+
+def live_window_firings(
+    spark: SparkSession,
+    input_dir: str,
+    options: RunOptions | None = None,
+    *,
+    size: timedelta = 5 * MINUTE,
+    every: timedelta = 30 * SECOND,
+) -> DataFrame:
+    """Append each row of `early_window_firings` as soon as event time has passed the moment at which it fires."""
+    run = Run(spark, input_dir, options)
+    firings, windows = run.output("firings"), GrowingWindows(run.state("slices"), every, size, ["merchant_id"])
+
+    def fire(release: Release) -> None:
+        distinct = replace(release, rows=release.rows.distinct())
+        due = windows.early_firings(distinct, "event_time", payment_count=F.lit(1), total_amount=F.col("amount"))
+        firings.append(due.withColumn("total_amount", money_or_zero("total_amount")), release.version)
+
+    payments = run.stream("payments").where(not_null("merchant_id"))
+    in_event_order(run, payments.select("payment_id", "merchant_id", "event_time", "amount"), fire)
+    return firings.read()

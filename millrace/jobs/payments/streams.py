@@ -10,7 +10,8 @@ from millrace.functions.money import money, money_or_zero
 from millrace.functions.times import HOUR
 from millrace.operators.changelog import retract_rows
 from millrace.operators.windows import tumble
-from millrace.streaming.arrivals import ArrivalLog
+from millrace.session import materialize
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.merging import continue_sums
 from millrace.streaming.routing import fan_out, union_all
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
@@ -48,20 +49,21 @@ def priority_routing(
 def spend_retract_stream(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Emit each user's running payment count and total as a changelog that withdraws every outdated result."""
     run = Run(spark, input_dir, options)
-    arrivals = ArrivalLog(run, "payment_id")
     totals, changelog = run.state("totals", ["user_id"]), run.output("changelog")
     new = F.struct("payment_count", money("total").alias("total"))
     before = F.struct(F.expr("payment_count - 1 AS payment_count"), money(F.expr("total - amount")).alias("total"))
     old = F.when(F.col("payment_count") > 1, before)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        payments, order = arrivals.admit(batch, batch_id), ["arrival_time", "payment_id"]
-        so_far = continue_sums(totals, payments, batch_id, order, payment_count=F.expr("1L"), total=F.col("amount"))
+    def emit(arrivals: Arrivals) -> None:
+        version, order = arrivals.version, ["arrival_time", "payment_id"]
+        payments = materialize(arrivals.rows.distinct())
+        so_far = continue_sums(totals, payments, version, order, payment_count=F.expr("1L"), total=F.col("amount"))
         changes = so_far.select("payment_id", "user_id", retract_rows(old, new))
-        changelog.append(changes.select("payment_id", "row_kind", "user_id", "payment_count", "total"), batch_id)
+        changelog.append(changes.select("payment_id", "row_kind", "user_id", "payment_count", "total"), version)
 
     payments = run.stream("payments").where(not_null("user_id"))
-    run.consume(payments.select("user_id", "payment_id", "arrival_time", money_or_zero("amount").alias("amount")), emit)
+    payments = payments.select("user_id", "payment_id", "arrival_time", money_or_zero("amount").alias("amount"))
+    in_arrival_order(run, payments, emit, ["payment_id"])
     return changelog.read()
 
 

@@ -14,6 +14,7 @@ from millrace.operators.skew import lookup_join, spread
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
 from millrace.session import materialize
+from millrace.streaming.merging import stored_for
 from millrace.streaming.run import Run, RunOptions
 
 TURN_ORDER = ["turn", "role", "text"]
@@ -38,8 +39,8 @@ def conversation_memory(
     memory = run.output("memory", ["conv_id", "seq"])
 
     def remember(turns: DataFrame, batch_id: int) -> None:
-        stored = memory.before(batch_id)
-        rows = with_history(turns, length) if stored is None else _extend(stored, turns, length)
+        stored = stored_for(memory, turns, batch_id, ["conv_id"])
+        rows = with_history(turns, length) if stored is None else _extend(materialize(stored), turns, length)
         memory.upsert(rows.select("conv_id", "seq", *TURN_ORDER, "history"), batch_id)
 
     run.consume(run.stream("conversations").where(not_null(*TURN_ORDER)), remember)

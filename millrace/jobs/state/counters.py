@@ -9,7 +9,8 @@ from millrace.functions.columns import not_null
 from millrace.functions.money import money, money_or_zero, total
 from millrace.functions.text import words
 from millrace.operators.skew import spread
-from millrace.streaming.arrivals import ArrivalLog
+from millrace.session import materialize
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.merging import continue_sums, merge_into, stored_for
 from millrace.streaming.run import Run, RunOptions
 from millrace.streaming.saved_state import read_aggregation_state
@@ -20,15 +21,15 @@ def keyed_line_counter(spark: SparkSession, input_dir: str, options: RunOptions
     run = Run(spark, input_dir, options)
     counts, lines = run.state("counts", ["line_key"]), run.output("counted_lines")
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        counted = continue_sums(counts, batch, batch_id, ["record_time", "record_id"], running_count=F.expr("1L"))
+    def count(arrivals: Arrivals) -> None:
+        order = ["record_time", "record_id"]
+        counted = continue_sums(counts, arrivals.rows, arrivals.version, order, running_count=F.expr("1L"))
         line = F.concat("body", F.lit(",count="), F.col("running_count").cast("string")).alias("line")
-        lines.append(counted.select("record_id", "line_key", "running_count", line), batch_id)
+        lines.append(counted.select("record_id", "line_key", "running_count", line), arrivals.version)
 
     records = run.stream("topic_records").where("topic = 'events-csv' AND body IS NOT NULL")
-    run.consume(
-        records.select("record_id", "record_time", "body", F.substring_index("body", ",", 1).alias("line_key")), count
-    )
+    keyed = records.select("record_id", "record_time", "body", F.substring_index("body", ",", 1).alias("line_key"))
+    in_arrival_order(run, keyed, count, ["record_id"], arrival="record_time")
     return lines.read()
 
 
@@ -70,7 +71,6 @@ def count_windows(
 ) -> DataFrame:
     """Emit a result at every `size`-th event of a user, for those events and for all of the user's so far."""
     run = Run(spark, input_dir, options)
-    arrivals = ArrivalLog(run, "event_id")
     totals, windows = run.state("totals", ["user_id"]), run.state("windows", ["user_id", "firing"])
     firings = run.output("firings")
     merged = {
@@ -81,10 +81,10 @@ def count_windows(
         "total_amount": F.max("total_amount"),
     }
 
-    def fire(batch: DataFrame, batch_id: int) -> None:
-        actions = arrivals.admit(batch, batch_id)
-        order = ["arrival_time", "event_id"]
-        so_far = continue_sums(totals, actions, batch_id, order, n=F.expr("1L"), spent=F.col("amount"))
+    def fire(arrivals: Arrivals) -> None:
+        version, order = arrivals.version, ["arrival_time", "event_id"]
+        actions = materialize(arrivals.rows.distinct())
+        so_far = continue_sums(totals, actions, version, order, n=F.expr("1L"), spent=F.col("amount"))
         opens, closes = F.expr(f"(n - 1) % {size} = 0"), F.expr(f"n % {size} = 0")
         parts = so_far.select(
             "user_id",
@@ -95,11 +95,12 @@ def count_windows(
             F.when(closes, F.col("n")).alias("total_count"),
             F.when(closes, money("spent")).alias("total_amount"),
         )
-        merge_into(windows, parts, batch_id, merged, delete_where=not_null("total_count"))
-        firings.append(windows.written(batch_id).where(not_null("total_count")).select(parts.columns), batch_id)
+        merge_into(windows, parts, version, merged, delete_where=not_null("total_count"))
+        firings.append(windows.written(version).where(not_null("total_count")).select(parts.columns), version)
 
     actions = run.stream("user_actions").where(not_null("user_id"))
-    run.consume(actions.select("user_id", "event_id", "arrival_time", money_or_zero("amount").alias("amount")), fire)
+    actions = actions.select("user_id", "event_id", "arrival_time", money_or_zero("amount").alias("amount"))
+    in_arrival_order(run, actions, fire, ["event_id"])
     return firings.read()
 
 

@@ -11,6 +11,7 @@ from millrace.functions.columns import not_null
 from millrace.functions.times import WEEK
 from millrace.operators.ranking import earliest_per_key
 from millrace.operators.sketches import BloomFilter
+from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.deduplication import ExpiringDeduplicator
 from millrace.streaming.merging import merge_into
 from millrace.streaming.run import Run, RunOptions
@@ -27,9 +28,11 @@ def dedup_messages_ttl(
     recent = ExpiringDeduplicator(run.state("recent_ids"), ["message_id", "anonymous_id"], ARRIVAL_ORDER, ttl)
     anonymous_id = F.when(F.isnull("message_id"), F.col("event_id")).alias("anonymous_id")
     actions = run.stream("user_actions").select("event_id", "message_id", "user_id", "arrival_time", anonymous_id)
-    run.consume(
-        actions, lambda batch, batch_id: passed.append(recent.admit(batch, batch_id).drop("anonymous_id"), batch_id)
-    )
+
+    def admit(arrivals: Arrivals) -> None:
+        passed.append(recent.admit(arrivals).drop("anonymous_id"), arrivals.version)
+
+    in_arrival_order(run, actions, admit, ["event_id"])
     return passed.read()
 
 
@@ -38,29 +41,35 @@ def approx_dedup_messages(
     input_dir: str,
     options: RunOptions | None = None,
     *,
-    expected_messages: int | None = None,
+    capacity: int = 1_000_000_000,
     error_rate: float = 0.001,
 ) -> DataFrame:
-    """Drop resent messages for ever with a fixed amount of memory, losing about `error_rate` of the new ones.
+    """Drop resent messages for ever with a fixed amount of memory, losing at most `error_rate` of the new ones.
 
-    The Bloom filter is sized at the first start, by default for as many messages as the input then has rows.
+    The Bloom filter takes up to two bytes for each of the `capacity` messages that it is made for; parts that
+    are still empty take none. The job fails rather than consult an overfull filter. Resume it with a larger
+    `capacity`, and the filter is rebuilt from the messages that have passed.
     """
     run = Run(spark, input_dir, options)
     seen, passed = run.state("bloom_filter", ["block"]), run.output("messages")
-    if saved := seen.commit():
-        bloom = BloomFilter(saved.notes["blocks"])
-    else:
-        bloom = BloomFilter.sized_for(expected_messages or run.read("user_actions").count(), error_rate)
+    bloom = BloomFilter.sized_for(capacity, error_rate)
 
-    def admit(batch: DataFrame, batch_id: int) -> None:
-        new = earliest_per_key(batch, ["message_id"], ARRIVAL_ORDER)
-        if (stored := seen.before(batch_id)) is not None:
-            new = bloom.unseen(new, "message_id", stored)
-        passed.append(new, batch_id)
-        entries = bloom.entries(passed.written(batch_id), "message_id")
-        merge_into(seen, entries, batch_id, bloom.merge(), notes={"blocks": bloom.blocks})
+    def admit(arrivals: Arrivals) -> None:
+        version = arrivals.version
+        notes = seen.notes_before(version) or {"blocks": bloom.blocks, "messages": 0}
+        if notes["messages"] > capacity:
+            raise RuntimeError(f"{notes['messages']} messages have passed; resume with a capacity above that")
+        is_resized = notes["blocks"] != bloom.blocks
+        stored = bloom.of(passed.before(version), "message_id") if is_resized else seen.before(version)
+        new = earliest_per_key(arrivals.rows, ["message_id"], ARRIVAL_ORDER)
+        passed.append(new if stored is None else bloom.unseen(new, "message_id", stored), version)
+        new = passed.written(version)
+        notes = {"blocks": bloom.blocks, "messages": notes["messages"] + new.count()}
+        if is_resized:
+            seen.overwrite(bloom.of(passed.read(), "message_id"), version, notes)
+        else:
+            merge_into(seen, bloom.entries(new, "message_id"), version, bloom.merge(), notes=notes)
 
-    run.consume(
-        run.stream("user_actions").where(not_null("message_id")).select("message_id", "event_id", "arrival_time"), admit
-    )
+    messages = run.stream("user_actions").where(not_null("message_id")).select("message_id", "event_id", "arrival_time")
+    in_arrival_order(run, messages, admit, ["event_id"])
     return passed.read()

@@ -36,7 +36,7 @@ def state_bootstrap(
     """Start a stream of per-user payment counts from a dump of what arrived before `cutover`, with no warm-up."""
     run = Run(spark, input_dir, options)
     is_history = F.col("arrival_time") < instant(cutover)
-    dump = run.output("history_dump")
+    dump = run.snapshot("history_dump")
     history = run.read("payments").where(not_null("user_id") & is_history).groupBy("user_id")
     write_once(dump, lambda: history.agg(F.count("*").alias("transactions"), F.max("event_time").alias("event_time")))
 
@@ -75,7 +75,7 @@ def state_migration(
         )
         return read_aggregation_state(spark, old_job, ["event_count"]).withColumn("last_updated", instant(cutover))
 
-    migrated = run.output("migrated_state")
+    migrated = run.snapshot("migrated_state")
     write_once(migrated, migrate)
     later = actions.where(~is_old).selectExpr(*keys, "1L AS event_count", "arrival_time AS last_updated")
     counters = starting_from(migrated, later).groupBy(*keys).agg(F.sum("event_count"), F.max("last_updated"))

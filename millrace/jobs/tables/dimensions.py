@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import first_phone_number
 from millrace.operators.ranking import latest_per_key
-from millrace.operators.versions import VERSION_ORDER, rows_as_of, stamp_fields, surviving_fields, validity_intervals
+from millrace.operators.versions import (
+    VERSION_ORDER,
+    row_changes,
+    rows_as_of,
+    stamp_fields,
+    surviving_fields,
+    validity_intervals,
+)
 from millrace.session import cached
 from millrace.sources.inputs import read_input
-from millrace.streaming.merging import merge_into
+from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
 
 PROFILE_FIELDS = ["user_name", "email", "segment", "home_country", "city"]
@@ -57,18 +64,20 @@ def snapshot_incremental_read(
     if keep_snapshots:
         run.report("expiry", {"unreferenced_folders": products.expire(keep_snapshots)})
     snapshot_date = F.date_add(F.lit(first_day), F.col("version").cast("int") - 1).alias("snapshot_date")
-    changes = products.changes(since=products.versions()[0])
+    oldest, *later = products.versions()
+    writes = {oldest: products.read(oldest)} | {number: products.written(number) for number in later}
+    history = union_all(*[rows.withColumn("version", F.lit(number)) for number, rows in writes.items()])
+    changes = row_changes(history, ["product_id"], ["version_id", "price"], "version", "is_deleted")
+    changes = changes.where(F.col("version") > oldest)
     return changes.select(snapshot_date, "product_id", "change_type", "version_id", "price")
 
 
 def profile_partial_merge(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Merge partial profile updates into one row per user, where a null never erases a known value."""
     run = Run(spark, input_dir, options)
-    profiles = run.output("profiles", ["user_id"])
     updates = stamp_fields(run.stream("profile_versions").select("*", "address.city"), ["user_id"], PROFILE_FIELDS)
-    newest = {name: F.max(name) for name in updates.columns if name != "user_id"}
-    run.consume(updates, lambda batch, batch_id: merge_into(profiles, batch, batch_id, newest))
-    return surviving_fields(profiles.read(), ["user_id"], PROFILE_FIELDS)
+    newest = updates.groupBy("user_id").agg(*[F.max(name).alias(name) for name in updates.drop("user_id").columns])
+    return surviving_fields(run.maintain("profiles", newest, ["user_id"]), ["user_id"], PROFILE_FIELDS)
 
 
 def profile_contact_fields(spark: SparkSession, input_dir: str, *, name_function: str = "upper") -> DataFrame:

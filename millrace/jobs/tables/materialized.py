@@ -12,11 +12,10 @@ from millrace.functions.money import money, total
 from millrace.functions.times import HOUR, MINUTE, now
 from millrace.operators.joins import as_of_join
 from millrace.operators.windows import merge_sessions, session_fragments, tumble
-from millrace.session import cached, concurrently
+from millrace.session import cached, materialize
 from millrace.sources.catalog import Database
 from millrace.sources.inputs import input_path, streamable_path
 from millrace.sources.schemas import SCHEMAS
-from millrace.streaming.merging import add_into, merge_into
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
 
 
@@ -36,21 +35,28 @@ def user_metrics_table(spark: SparkSession, input_dir: str, options: RunOptions
 def user_sessions_table(
     spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, gap: timedelta = 30 * MINUTE
 ) -> DataFrame:
-    """Keep a table of user sessions. An event, however late, extends or joins the sessions that it touches."""
+    """Keep a table of user sessions. An event, however late, extends or joins the sessions that it touches.
+
+    Sessions are filed by the date on which they end, so a batch skips those that ended before its earliest day.
+    """
     run = Run(spark, input_dir, options)
-    sessions = run.output("sessions", ["user_id", "session_start"])
+    sessions = run.output("sessions", ["end_date", "user_id", "session_start"])
 
     def merge(actions: DataFrame, batch_id: int) -> None:
         fragments = session_fragments(actions, "event_time", ["user_id"], gap)
         touched = None
         if (stored := sessions.before(batch_id)) is not None:
+            fragments = materialize(fragments)
+            first_day = fragments.agg(F.min("session_start").cast("date")).first()[0]
             reach = fragments.groupBy("user_id").agg(F.min("session_start").alias("earliest"))
-            touched = stored.join(reach, "user_id").where("session_end >= earliest").drop("earliest")
-            fragments = fragments.unionByName(touched)
-        sessions.revise(touched, merge_sessions(fragments, ["user_id"]), batch_id)
+            recent = stored.where(F.col("end_date") >= F.lit(first_day)).join(reach, "user_id")
+            touched = materialize(recent.where("session_end >= earliest"))
+            fragments = fragments.unionByName(touched.select(fragments.columns))
+        merged = merge_sessions(fragments, ["user_id"]).withColumn("end_date", F.col("session_end").cast("date"))
+        sessions.revise(touched, merged, batch_id)
 
     run.consume(run.stream("user_actions").where(not_null("user_id")).select("user_id", "event_time"), merge)
-    return sessions.read()
+    return sessions.read().drop("end_date")
 
 
 def orders_usd_table(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
@@ -122,18 +128,19 @@ def user_daily_summary(
         "user_totals": run.output("user_totals", ["user_id"]),
     }
 
-    def update(payments: DataFrame, batch_id: int) -> None:
-        per_day = payments.groupBy("user_id", "event_date").agg(
-            total("amount").alias("total_amount"), F.count("*").alias("tx_count")
-        )
-        with cached(per_day):
+    def update(totals: DataFrame, batch_id: int) -> None:
+        with cached(totals):
             for name, table in tables.items():
-                add_into(table, per_day.select(*table.keys, "total_amount", "tx_count"), batch_id)
+                own = totals.where(F.isnotnull("event_date") == ("event_date" in table.keys))
+                table.upsert(own.select(*table.keys, "total_amount", "tx_count"), batch_id)
                 catalog.expose(name, table)
 
     payments = catalog.stream("payments", run.options.files_per_batch)
     in_dollars = payments.where(not_null("user_id", "event_time") & (F.col("currency") == "USD"))
-    run.consume(in_dollars.selectExpr("user_id", "date(event_time) AS event_date", "amount"), update)
+    # Each payment counts once under its date and once, for the overall totals, under none.
+    twice = in_dollars.selectExpr("user_id", "explode(array(date(event_time), NULL)) AS event_date", "amount")
+    sums = [total("amount").alias("total_amount"), F.count("*").alias("tx_count")]
+    run.consume(twice.groupBy("user_id", "event_date").agg(*sums), update, mode="update")
     if not spark.catalog.tableExists(catalog.qualified("user_daily_totals")):
         # A session-only catalog forgets its names, and a resumed run may have had no batch to restore them.
         for name, table in tables.items():
@@ -145,39 +152,20 @@ def merchant_totals_merge(spark: SparkSession, input_dir: str, options: RunOptio
     """Merge each batch of payments into two merchant tables: one of aggregates and one of first payments."""
     run = Run(spark, input_dir, options)
     totals, firsts = run.output("merchant_totals", ["merchant_id"]), run.output("first_payments", ["merchant_id"])
-    aggregates = {
-        "payment_count": F.sum("payment_count"),
-        "amount_count": F.sum("amount_count"),
-        "total": F.sum("total"),
-        "max_amount": F.max("max_amount"),
-        "last_time": F.max("last_time"),
-    }
-
-    def merge(payments: DataFrame, batch_id: int) -> None:
-        as_totals = payments.selectExpr(
-            "merchant_id",
-            "1L AS payment_count",
-            "bigint(amount IS NOT NULL) AS amount_count",
-            "cast(amount AS decimal(18,2)) AS total",
-            "amount AS max_amount",
-            "event_time AS last_time",
-        )
-        as_firsts = payments.selectExpr("merchant_id", "struct(arrival_time, payment_id, amount) AS payment")
-        with cached(payments):
-            concurrently(
-                lambda: merge_into(totals, as_totals, batch_id, aggregates),
-                lambda: merge_into(firsts, as_firsts, batch_id, {"payment": F.min("payment")}),
-            )
-
-    payments = run.stream("payments").where(not_null("merchant_id"))
-    run.consume(payments.select("merchant_id", "payment_id", "amount", "event_time", "arrival_time"), merge)
-    return totals.read().join(firsts.read(), "merchant_id").selectExpr(
-        "merchant_id",
-        "payment_count",
-        "total",
-        "max_amount",
-        "try_divide(double(total), amount_count) AS mean_amount",
-        "last_time",
-        "payment.payment_id AS first_payment_id",
-        "payment.amount AS first_amount",
+    merged = run.stream("payments").where(not_null("merchant_id")).groupBy("merchant_id").agg(
+        F.count("*").alias("payment_count"),
+        total("amount").alias("total"),
+        F.max("amount").alias("max_amount"),
+        F.try_divide(F.sum("amount").cast("double"), F.count("amount")).alias("mean_amount"),
+        F.max("event_time").alias("last_time"),
+        F.min(F.struct("arrival_time", "payment_id", "amount")).alias("first"),
     )
+    first_payment = ["merchant_id", "first.payment_id AS first_payment_id", "first.amount AS first_amount"]
+
+    def store(updates: DataFrame, batch_id: int) -> None:
+        updates = materialize(updates)
+        totals.upsert(updates.drop("first"), batch_id)
+        firsts.upsert(updates.selectExpr(*first_payment), batch_id)
+
+    run.consume(merged, store, mode="update")
+    return totals.read().join(firsts.read(), "merchant_id")

@@ -20,10 +20,16 @@ LATE = "late"
 TOO_LATE = "too_late"
 
 
-def with_high_water(rows: DataFrame, time: str = "event_time", arrival: str = "arrival_time") -> DataFrame:
-    """Add `high_water`: the greatest event time of the row itself and all that arrived strictly earlier."""
+def with_high_water(
+    rows: DataFrame, time: str = "event_time", arrival: str = "arrival_time", distinct_by: str | None = None
+) -> DataFrame:
+    """Add `high_water`: the greatest event time of the row itself and all that arrived strictly earlier.
+
+    Rows that share the id `distinct_by` are copies and count once.
+    """
     # Rows of one instant are taken by rising event time, so they cannot raise each other's mark.
-    return Timeline.of(rows, [], [arrival, time]).running_max(high_water=time).rows
+    order = [arrival, time, distinct_by] if distinct_by else [arrival, time]
+    return Timeline.of(rows, [], order, distinct=bool(distinct_by)).running_max(high_water=time).rows
 
 
 def with_timeliness(

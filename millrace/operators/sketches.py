@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import named
+
 _MOST_BROADCAST_COUNTERS = 2_000_000
 
 
@@ -76,6 +78,10 @@ class BloomFilter:
     def merge() -> dict[str, Column]:
         return {word: F.bit_or(word) for word in _WORDS}
 
+    def of(self, rows: DataFrame, item: str) -> DataFrame:
+        """The filter that holds the items of `rows`."""
+        return self.entries(rows, item).groupBy("block").agg(*named(self.merge()))
+
     def unseen(self, rows: DataFrame, item: str, stored: DataFrame) -> DataFrame:
         """The rows whose item is certainly not in the filter `stored`."""
         a_bit_is_clear = " OR ".join(f"({word} & {bit}) = 0" for bit, word in zip(self._bits(item), _WORDS))

@@ -66,3 +66,16 @@ def surviving_fields(merged: DataFrame, keys: Sequence[str], columns: Sequence[s
 
     fields = [F.when(since_delete(f"{name}.stamp"), F.col(f"{name}.value")).alias(name) for name in columns]
     return merged.where(since_delete("last_change")).select(*keys, *fields, "last_change.update_time")
+
+
+def row_changes(writes: DataFrame, keys: Sequence[str], columns: Sequence[str], order: str, deleted: str) -> DataFrame:
+    """What each of some upserts did, as `order`, `change_type`, the keys and `columns`.
+
+    An insert or update shows the new row and a delete the removed one. Writing a row again unchanged, or
+    deleting nothing, is no change.
+    """
+    new = F.when(~F.col(deleted), F.struct(*columns))
+    steps = Timeline.of(writes.select(*keys, order, new.alias("new")), keys, [order]).previous(old="new").rows
+    kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    changed = steps.where(~F.equal_null("old", "new")).withColumn("shown", F.coalesce("new", "old"))
+    return changed.select(order, kind.alias("change_type"), *keys, "shown.*")

@@ -52,6 +52,8 @@ def _sums_so_far(
     sums: Mapping[str, Column],
 ) -> DataFrame:
     """For each step that has rows: the sums since `window_start`, and the `_next_end` of such a step."""
+    if rows.isStreaming:
+        raise ValueError("on a stream, use GrowingWindows from millrace.streaming.growing_windows")
     if size % step:
         raise ValueError("size must be a multiple of step")
     steps = tumble(rows, time, step, keys, offset % step, **{name: F.sum(value) for name, value in sums.items()})
@@ -88,13 +90,19 @@ def cumulate(
 
 
 def early_firings(
-    rows: DataFrame, time: str, size: timedelta, every: timedelta, keys: Sequence[str] = (), **sums: Column
+    rows: DataFrame,
+    time: str,
+    size: timedelta,
+    every: timedelta,
+    keys: Sequence[str] = (),
+    offset: timedelta = NO_TIME,
+    **sums: Column,
 ) -> DataFrame:
     """Tumbling sums as reported at each `fire_time`: after every slice that brought rows, and at the end."""
     closes = F.col("window_start") + size
     times = F.when(F.isnull("_next_end"), F.array("window_end", closes)).otherwise(F.array("window_end"))
     return (
-        _sums_so_far(rows, time, every, size, keys, NO_TIME, sums)
+        _sums_so_far(rows, time, every, size, keys, offset, sums)
         .withColumn("fire_time", F.explode(F.array_distinct(times)))
         .select(*keys, "window_start", "fire_time", (F.col("fire_time") == closes).alias("is_final"), *sums)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 SHARED_DIR = "spark.checkpoint.dir"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -37,13 +38,25 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a JSON object's equal keys win, unless the session has been told otherwise.
+
+    Spark reads this setting only when it plans a query, so it cannot be limited to a block.
+    """
+    if spark.conf.get(_REPEATED_KEYS, None) is None:
+        spark.conf.set(_REPEATED_KEYS, "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
     configured = spark.conf.get(SHARED_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_DIR} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return spark.sparkContext.getCheckpointDir()

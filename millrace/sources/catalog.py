@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted, sql_text
-from millrace.sources.table import BATCH, DELETED, Table
+from millrace.sources.sinks import DELETED
+from millrace.sources.table import BATCH, Table
 
 
 class Database:
@@ -51,8 +52,6 @@ class Database:
 
     def expose(self, name: str, table: Table) -> str:
         """Point the view `name` at the table's latest snapshot. Call it again after each commit."""
-        if table.partition_by:
-            raise ValueError("only tables without partitions of their own can be exposed")
         commit = table.commit()
         schema = StructType.fromJson(commit.schema).toNullable()
         batches = [folder.partition("=")[2] for folder in commit.folders]

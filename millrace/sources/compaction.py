@@ -1,95 +1,42 @@
-"""Merging the small files of a partitioned Parquet folder."""
+"""Merging the small files of a partitioned Parquet table."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.operators.skew import broadcast_if_small, join_on_keys
 from millrace.session import materialize
-from millrace.sources.storage import Folder
-from millrace.sources.table import Table
-from millrace.streaming.routing import union_all
-
-_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+from millrace.sources.sinks import ParquetTable, is_in, partitions_of
 
 
-@dataclass(frozen=True)
-class PartitionedFolder:
-    """Parquet files in `<partition>=<value>` sub-folders, to which other writers keep adding.
+def compact(table: ParquetTable, min_files: int = 5, target_bytes: int = 512 * 2**20) -> DataFrame:
+    """Rewrite each partition with at least `min_files` files under the target size.
 
-    Merged files are written beside them, under `_compaction`. One commit then records which files they
-    replace, so `read` sees either the old files or the new ones, never both or neither. Replaced files
-    are not deleted here; `replaced_files` lists them for the storage's own clean-up.
+    Readers of the table get the new files once they are complete, so an interrupted run is simply repeated.
+    Returns for every partition its `files_before` and whether it was `compacted`.
     """
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition: str
-
-    def replaced_files(self) -> DataFrame | None:
-        """The `path` of every replaced file and the `successor` folder that now has its rows, if any."""
-        log = self._log()
-        return log.read() if log.commit() else None
-
-    def files(self) -> DataFrame:
-        """The partition, `path`, `length` and `root` folder of each live file."""
-        replaced = self.replaced_files()
-        if replaced is None:
-            return self._list(self.path)
-        roots = [self.path, *(row.successor for row in replaced.select("successor").distinct().collect())]
-        return union_all(*map(self._list, roots)).join(replaced, "path", "left_anti")
-
-    def read(self) -> DataFrame:
-        return self._read(self.files())
-
-    def compact(self, min_files: int = 5, target_bytes: int = 512 * 2**20) -> DataFrame:
-        """Rewrite each partition with at least `min_files` files under the target size.
-
-        Returns for every partition its `files_before` and whether it was `compacted`.
-        """
-        files = materialize(self.files())
-        is_small = F.col("length") < target_bytes
-        plan = files.groupBy(self.partition).agg(
+    keys = table.partition_by
+    plan = materialize(
+        data_files(table)
+        .groupBy(*keys)
+        .agg(
             F.count("*").alias("files_before"),
-            (F.count_if(is_small) >= min_files).alias("compacted"),
-            F.ceil(F.sum(F.when(is_small, F.col("length"))) / target_bytes).alias("_pieces"),
+            (F.count_if(F.col("file_size") < target_bytes) >= min_files).alias("compacted"),
+            F.ceil(F.sum("file_size") / target_bytes).alias("_pieces"),
         )
-        chosen = plan.where("compacted").select(self.partition, "_pieces")
-        if pieces := chosen.agg(F.sum("_pieces")).first()[0]:
-            small = join_on_keys(files.where(is_small), chosen, [self.partition], "left_semi")
-            rows = join_on_keys(
-                self._read(small, "_metadata.row_index AS _row"), broadcast_if_small(chosen), [self.partition]
-            )
-            # Spare tasks make it rare for two pieces to share one.
-            merged = rows.repartition(4 * pieces, self.partition, F.pmod("_row", "_pieces")).select(self.schema.names)
-            folder = Folder(self.spark, f"{self.path}/_compaction")
-            successor = f"{folder.path}/{folder.reserve('merged')}"
-            merged.write.partitionBy(self.partition).parquet(successor)
-            self._log().append(small.select("path", F.lit(successor).alias("successor")).hint("rebalance"))
-        return plan.drop("_pieces")
-
-    def _log(self) -> Table:
-        return Table(self.spark, f"{self.path}/_compaction/log")
-
-    def _list(self, root: str) -> DataFrame:
-        schema = StructType.fromDDL(_LISTING).add(self.schema[self.partition])
-        if any(name.startswith(f"{self.partition}=") for name in Folder(self.spark, root).names()):
-            listing = self.spark.read.format("binaryFile").schema(schema).load(root)
-        else:
-            listing = self.spark.createDataFrame([], schema)
-        return listing.select(self.partition, "path", "length", F.lit(root).alias("root"))
-
-    def _read(self, files: DataFrame, *extra: str) -> DataFrame:
-        by_root = dict(files.groupBy("root").agg(F.collect_list("path")).collect())
-        if not by_root:
-            return self.spark.createDataFrame([], self.schema)
-        scans = [
-            self.spark.read.schema(self.schema).option("basePath", root).parquet(*paths).selectExpr("*", *extra)
-            for root, paths in by_root.items()
-        ]
-        return union_all(*scans)
+    )
+    chosen = plan.where("compacted").select(*keys, "_pieces")
+    if pieces := chosen.agg(F.sum("_pieces")).first()[0]:
+        rows = table.read().where(is_in(keys, partitions_of(chosen, keys)))
+        rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+        rows = join_on_keys(rows, broadcast_if_small(chosen), keys)
+        # Spare tasks make it rare for two pieces to share one.
+        table.replace(rows.repartition(4 * pieces, *keys, F.pmod("_lot", "_pieces")))
+    return plan.drop("_pieces")
+
+
+def data_files(table: ParquetTable) -> DataFrame:
+    """The partition, `file_path` and `file_size` of each file from which a reader of the table gets rows."""
+    first_rows = table.read().where("_metadata.row_index = 0")
+    return first_rows.select(*table.partition_by, "_metadata.file_path", "_metadata.file_size")

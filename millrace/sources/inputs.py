@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources.schemas import SCHEMAS
@@ -17,6 +18,13 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(input_dir, name))
 
 
+def conform(rows: DataFrame, name: str) -> DataFrame:
+    """A caller's table or stream in the schema of the input `name`. Columns that it lacks are null."""
+    given = {column: F.col(column) for column in rows.columns}
+    wanted = StructType.fromDDL(SCHEMAS[name])
+    return rows.select(*[given.get(one.name, F.lit(None)).cast(one.dataType).alias(one.name) for one in wanted])
+
+
 def stream_files(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -31,6 +31,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
 
+    def partition_folders(self, levels: int) -> list[str]:
+        """The sub-folders that are that many levels of `column=value` deep."""
+        found = self._fs.globStatus(self._at("/".join(["*=*"] * levels))) or []
+        return ["/".join(status.getPath().toString().split("/")[-levels:]) for status in found]
+
     def read(self, name: str) -> bytes:
         stream = self._fs.open(self._at(name))
         try:
@@ -57,6 +62,15 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
         self._made.add(name)
 
+    def move(self, source: str, target: str) -> None:
+        """Rename a folder, or finish doing so where a store that moves files one by one was interrupted."""
+        moves = [(source, target)]
+        if self.exists(target):
+            moves = [(f"{source}/{name}", f"{target}/{name}") for name in {*self.names(source)} - {*self.names(target)}]
+        for old, new in moves:
+            if not self._fs.rename(self._at(old), self._at(new)):
+                raise OSError(f"cannot move {self.path}/{old} to {new}")
+
     def reserve(self, prefix: str) -> str:
         """A new, unique name for something that the caller is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"

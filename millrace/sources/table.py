@@ -1,8 +1,9 @@
-"""Exactly-once outputs on plain Parquet.
+"""The fallback for keyed state and outputs where no table format is installed: numbered writes on plain Parquet.
 
 Each write goes to a new folder and then publishes a small commit file that lists the folders to
 read. A half-written batch is therefore invisible, and a batch replayed after a failure finds its
-commit and writes nothing. A table has one writer at a time.
+commit and writes nothing. A table has one writer at a time. Readers without this library get its
+rows through a sink, or through `Database.expose`.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import quoted
+from millrace.operators.skew import join_on_keys
+from millrace.sources.sinks import DELETED, Sink, evaluate
 from millrace.sources.storage import Folder
 
-DELETED = "_deleted"
 BATCH = "table_batch"
 _COMMITS = "_commits"
 
@@ -43,7 +45,8 @@ class Table:
 
     With `keys`, the latest row of a key wins: the one with the greatest `sequence` if that is given,
     else the one written last. Every `fold_at` folders of the same weight are merged into one, so a
-    reader opens a logarithmic number of them. Only the last `retain` snapshots stay readable.
+    reader opens a logarithmic number of them. Only the last `retain` snapshots stay readable. Upserts and
+    overwrites are passed on to `sink`, if there is one.
     """
 
     def __init__(
@@ -53,17 +56,17 @@ class Table:
         keys: Sequence[str] = (),
         *,
         sequence: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
         fold_at: int = 5,
         retain: int | None = 30,
+        sink: Sink | None = None,
     ):
         if fold_at < 2:
             raise ValueError("fold_at must be at least 2")
         self.spark = spark
         self.keys = list(keys)
         self.sequence = list(sequence)
-        self.partition_by = list(partition_by)
-        self._layout = {"keys": self.keys, "sequence": self.sequence, "partition_by": self.partition_by}
+        self._layout = {"keys": self.keys, "sequence": self.sequence}
+        self._sink = sink
         self.fold_at = fold_at
         self.retain = retain
         self._folder = Folder(spark, path)
@@ -71,7 +74,7 @@ class Table:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
-        """An existing table, with the keys, sequence and partitions that it was written with."""
+        """An existing table, with the keys and sequence that it was written with."""
         if (commit := cls(spark, path).commit()) is None:
             raise LookupError(f"there is no table at {path}")
         return cls(spark, path, **commit.layout)
@@ -103,7 +106,14 @@ class Table:
             raise ValueError(f"{self.path} is append-only and takes no updates or deletes")
         if delete_where is not None:
             rows = rows.withColumn(DELETED, delete_where)
-        self._commit(rows, version, notes, keep_earlier=True)
+        version = self._commit(rows, version, notes, keep_earlier=True)
+        if self._sink:
+            changes = self.written(version)
+            if self.sequence:
+                # A written row may have lost against a stored one.
+                winners = self.read(version, with_deleted=True)
+                changes = join_on_keys(winners, changes.select(self.keys), self.keys, "left_semi")
+            self._sink.upsert(changes, self.keys)
 
     def revise(self, stale: DataFrame | None, fresh: DataFrame, version: int | None = None) -> None:
         """Put `fresh` in the place of the stored rows `stale`, deleting the keys that have gone."""
@@ -114,11 +124,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
         """Replace the whole content. Readers see the old rows until the new ones are complete."""
-        self._commit(rows, version, notes, keep_earlier=False)
+        version = self._commit(rows, version, notes, keep_earlier=False)
+        if self._sink:
+            self._sink.overwrite(self.read(version))
 
-    def annotate(self, version: int, notes: Mapping) -> None:
-        """Commit the same rows again, with new notes."""
-        self._publish(replace(self.commit(), version=version, written=None, notes=dict(notes)))
+    def annotate(self, notes: Mapping) -> None:
+        """Commit the same rows again as the next version, with new notes."""
+        last = self.commit()
+        self._publish(replace(last, version=last.version + 1, written=None, notes=dict(notes)))
 
     def versions(self) -> list[int]:
         """The readable snapshots, oldest first."""
@@ -157,29 +170,6 @@ class Table:
         commit = self._load(version)
         return self._latest(commit.schema, [commit.written])
 
-    def changes(self, since: int) -> DataFrame:
-        """What each upsert after snapshot `since` did, as `version`, `change_type` and the row.
-
-        An insert or update shows the new row and a delete the removed one. Writing a row again
-        unchanged is no change.
-        """
-        if not self.keys or self.sequence:
-            raise ValueError("changes are defined for keyed tables in which the last write wins")
-        base = self.read(since, with_deleted=True)
-        columns = [name for name in base.columns if name != DELETED]
-        history = base.withColumn("version", F.lit(since).cast("bigint"))
-        later = [self._load(version) for version in self.versions() if version > since]
-        if folders := [commit.written for commit in later if commit.written]:
-            version = F.substring_index(BATCH, "-", 1).cast("bigint")
-            writes = self._scan(later[-1].schema, folders).withColumn("version", version)
-            history = history.unionByName(writes.select(history.columns))
-        new = F.when(~F.col(DELETED), F.struct(*columns))
-        by_key = Window.partitionBy(*self.keys).orderBy("version")
-        steps = history.select("version", new.alias("new"), F.lag(new).over(by_key).alias("old"))
-        kind = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
-        changed = steps.where((F.col("version") > since) & ~F.equal_null("old", "new"))
-        return changed.select("version", kind.alias("change_type"), F.inline(F.array(F.coalesce("new", "old"))))
-
     def expire(self, keep: int) -> list[str]:
         """Make all but the last `keep` snapshots unreadable.
 
@@ -206,16 +196,15 @@ class Table:
         notes: Mapping | None,
         keep_earlier: bool,
         forget: Column | None = None,
-    ) -> None:
+    ) -> int:
         versions = self.versions()
         if version is None:
             version = versions[-1] + 1 if versions else 0
         elif versions and version < versions[-1]:
             raise ValueError(f"{self.path} is at version {versions[-1]}, so it cannot take version {version}")
         elif version in versions:
-            # The replayed batch must still run, because that is what saves the state of the stream above it.
-            rows.write.format("noop").mode("append").save()
-            return
+            evaluate(rows)
+            return version
         earlier = self._check_layout(self._load(versions[-1])).folders if versions and keep_earlier else {}
         schema = rows.drop(DELETED).schema.jsonValue()
         written = self._write(rows, version)
@@ -225,6 +214,7 @@ class Table:
         self._publish(Commit(version, self._layout, schema, folders, written, dict(notes or {})))
         if self.retain and len(versions) >= 2 * self.retain:
             self.expire(self.retain)
+        return version
 
     def _check_layout(self, commit: Commit) -> Commit:
         if commit.layout != self._layout:
@@ -233,9 +223,7 @@ class Table:
 
     def _write(self, rows: DataFrame, version: int) -> str:
         name = self._folder.reserve(f"{BATCH}={version:012d}")
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{name}")
+        rows.write.parquet(f"{self.path}/{name}")
         return name
 
     def _is_due_to_fold(self, folders: dict[str, int]) -> bool:
@@ -270,8 +258,6 @@ class Table:
         stored = StructType.fromJson(schema).add(DELETED, "boolean").add(BATCH, "string")
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         rows = reader.parquet(*[f"{self.path}/{name}" for name in folders])
-        if self.partition_by:
-            rows = rows.select(stored.fieldNames())
         return rows.withColumn(DELETED, F.coalesce(DELETED, F.lit(False))) if self.keys else rows.drop(DELETED)
 
     def _latest(self, schema: dict, folders: Sequence[str]) -> DataFrame:

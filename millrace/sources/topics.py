@@ -1,4 +1,4 @@
-"""Broker topics, read from Kafka or from stored records of the same shape."""
+"""Broker topics: reading and writing Kafka, or stored records of the same shape."""
 
 from __future__ import annotations
 
@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import EPOCH, MILLISECOND, from_zoned, instant
 from millrace.operators.timeline import Timeline
+from millrace.sources.sinks import DELETED
+
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_PARTITION_BITS = 16
 
 # A time, or an offset for each partition of each topic.
 Position = datetime | Mapping[str, Mapping[int, int]]
@@ -63,8 +67,9 @@ def _has_reached(position: Position) -> Column:
 
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Rows of Spark's Kafka source in the shape of stored records."""
+    """Rows of Spark's Kafka source in the shape of stored records. A `record_id` is unique within its topic."""
     return records.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("record_id"),
         "topic",
         F.col("partition").alias("partition_no"),
         F.col("offset").alias("log_offset"),
@@ -81,6 +86,40 @@ def stream_kafka(spark: SparkSession, servers: str, subscription: Subscription)
     return subscription.select(from_kafka_columns(reader.options(**subscription.kafka_options()).load()))
 
 
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A sink that sends rows as JSON messages. This needs Spark's Kafka connector on the class path.
+
+    Delivery is at least once. Batches are sent one after the other, so each key's messages stay in order, and a
+    batch that is sent again leaves a compacted topic as it was.
+    """
+
+    servers: str
+    topic: str
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        self.send(json_messages(rows))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        self.send(json_messages(changes, keys))
+
+    def overwrite(self, rows: DataFrame) -> None:
+        raise ValueError(f"the topic {self.topic} cannot take an output that is replaced as a whole")
+
+    def send(self, messages: DataFrame) -> None:
+        producer = {"kafka.bootstrap.servers": self.servers, "kafka.enable.idempotence": "true", "kafka.acks": "all"}
+        messages.select("key", "value").write.save(format="kafka", mode="append", topic=self.topic, **producer)
+
+
+def json_messages(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Each row as a JSON `value`, under a JSON `key` if there are `keys`. A `_deleted` row becomes a tombstone."""
+    key = F.to_json(F.struct(*keys), JSON_OPTIONS) if keys else F.lit(None).cast("string")
+    value = F.to_json(F.struct(*rows.drop(DELETED).columns), JSON_OPTIONS)
+    if DELETED in rows.columns:
+        value = F.when(~F.col(DELETED), value)
+    return rows.select(key.alias("key"), value.alias("value"))
+
+
 def keyed_messages(
     changes: DataFrame, key: str, values: Sequence[str], order: Sequence[str], deleted: Column
 ) -> DataFrame:
@@ -88,7 +127,7 @@ def keyed_messages(
 
     `sequence` numbers each key's messages in the order in which they must be sent, and they come in that order.
     """
-    value = F.when(~deleted, F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
+    value = F.when(~deleted, F.to_json(F.struct(*values), JSON_OPTIONS))
     messages = changes.select(F.col(key).cast("string").alias("key"), value.alias("value"), *order)
     line = Timeline.of(messages, ["key"], order, distinct=True)
     return line.numbered_for_export("sequence").select("key", "value", "sequence")

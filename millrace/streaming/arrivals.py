@@ -1,62 +1,148 @@
-"""Processing a stream in the order in which its rows arrived."""
+"""Processing a stream in the order in which its rows arrived, however they were cut into files and batches."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant
+from millrace.functions.times import MICROSECOND, NO_TIME, instant
 from millrace.operators.lateness import with_high_water
+from millrace.streaming.event_order import Release
 from millrace.streaming.run import Run
 
+# Parquet readers skip files by a date, but not by a time without a zone.
+_DAY = "_arrival_date"
 
-class ArrivalLog:
-    """Lets each row of a stream through once, however often and however late it is delivered again.
 
-    A repeated row has the arrival time of the original, so only the part of the log from a batch's
-    earliest arrival on is read. New rows are expected to reach the job in order of arrival. A run
-    with a `max_delay` forgets the rows that arrived more than that before the current batch.
+@dataclass(frozen=True)
+class Arrivals(Release):
+    """The rows of a stretch of arrival time. The copies of a row share its arrival time, so they come together.
+
+    `earlier` has the greatest value that each clock showed before this stretch, and `latest` that at its end.
     """
 
-    def __init__(self, run: Run, id_column: str, arrival: str = "arrival_time"):
-        self._log = run.state("arrivals")
-        self._id = id_column
-        self._arrival = arrival
-        self._memory = run.options.max_delay
-
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of `batch` that have not been seen before."""
-        return self._record(batch, batch_id, self._earliest(batch, batch_id), {})
-
-    def admit_with_high_water(self, batch: DataFrame, batch_id: int, time: str = "event_time") -> DataFrame:
-        """As `admit`, with the `high_water` that each row has in the whole stream, whatever the batching.
-
-        Logged rows that arrived before the whole batch act through one saved mark, their greatest event
-        time. The others, which may tie with its rows, are taken along one by one.
-        """
-        earliest, notes = self._earliest(batch, batch_id), self._log.notes_before(batch_id)
-        if earliest is None:
-            return with_high_water(self._record(batch, batch_id, None, notes), time, self._arrival)
-        logged, is_older = self._log.before(batch_id), F.col(self._arrival) < instant(earliest)
-        mark = datetime.fromisoformat(notes["mark"]) if notes else datetime.min
-        mark = logged.where(is_older & (F.col(time) > instant(mark))).agg(F.max(time)).first()[0] or mark
-        new = self._record(batch, batch_id, earliest, {"mark": mark.isoformat()})
-        in_context = new.unionByName(logged.where(~is_older).select(self._arrival, time), allowMissingColumns=True)
-        marked = with_high_water(in_context, time, self._arrival).where(F.isnotnull(self._id))
-        return marked.withColumn("high_water", F.greatest("high_water", instant(mark)))
-
-    def _earliest(self, batch: DataFrame, batch_id: int) -> datetime | None:
-        """The batch's first arrival; None if it or the log is empty, so that there is nothing to compare."""
-        return batch.agg(F.min(self._arrival)).first()[0] if self._log.commit(batch_id - 1) else None
-
-    def _record(self, batch: DataFrame, batch_id: int, earliest: datetime | None, notes: dict) -> DataFrame:
-        new, forget, arrival = batch.distinct(), None, F.col(self._arrival)
-        if earliest is not None:
-            seen = self._log.before(batch_id).where(arrival >= instant(earliest))
-            new = new.join(seen.select(self._id), self._id, "left_anti")
-            if self._memory is not None:
-                forget = arrival < instant(earliest - self._memory)
-        self._log.append(new, batch_id, notes, forget=forget)
-        return self._log.written(batch_id)
+    earlier: Mapping[str, datetime]
+    latest: Mapping[str, datetime]
+
+    def with_high_water(self, id_column: str, clock: str = "event_time") -> DataFrame:
+        """The distinct rows that have a `clock`, each with the `high_water` that it has in the whole stream."""
+        marked = with_high_water(self.rows.where(F.isnotnull(clock)), clock, distinct_by=id_column)
+        return marked.withColumn("high_water", F.greatest("high_water", instant(self.earlier.get(clock, datetime.min))))
+
+
+def in_arrival_order(
+    run: Run,
+    stream: DataFrame,
+    step: Callable[[Arrivals], None],
+    identity: Sequence[str],
+    *,
+    arrival: str = "arrival_time",
+    clocks: Sequence[str] = (),
+    ends_for_good: bool = False,
+) -> None:
+    """Call `step` for each stretch of `arrival` time as it becomes complete.
+
+    A run without a `max_delay` that ends orders its whole backlog at once. Other runs release rows after each
+    micro-batch, but hold back the newest instant and `max_delay` before it. A final run releases everything; if the
+    step `ends_for_good` by settling what is pending, no rows may follow.
+
+    A new row behind what has been released is an error, unless the run has a `max_delay`: then it goes to the
+    output `late_rows`, as do late copies. `identity` names the columns by which a copy is recognised.
+
+    `clocks` names time columns whose greatest values the step needs. Where there are several, each belongs to a
+    feed of its own, and rows wait until all feeds have got past them.
+    """
+    _ArrivalBuffer(run, step, list(identity), arrival, clocks, ends_for_good).consume(stream)
+
+
+class _ArrivalBuffer:
+    """Each release is noted before the step runs and ticked off after it, so a restart repeats it unchanged."""
+
+    def __init__(
+        self, run: Run, step: Callable, identity: list[str], arrival: str, clocks: Sequence[str], ends_for_good: bool
+    ):
+        self._run, self._step, self._identity, self._clocks = run, step, identity, clocks
+        self._arrival, self._ends_for_good = F.col(arrival), ends_for_good
+        self._delay = run.options.max_delay
+        self._rows, self._late_rows = run.state("arrivals"), run.output("late_rows")
+
+    def consume(self, stream: DataFrame) -> None:
+        options = self._run.options
+
+        def admit(batch: DataFrame, batch_id: int) -> None:
+            self._admit(batch, batch_id)
+            if options.follow or self._delay is not None:
+                self._release(everything=False)
+
+        self._run_noted_step()
+        self._run.consume(stream, admit)
+        if self._rows.commit():
+            self._release(everything=options.is_final)
+
+    def _notes(self) -> dict:
+        return commit.notes if (commit := self._rows.commit()) else {}
+
+    def _from(self, moment: datetime | None) -> Column:
+        if moment is None:
+            return F.lit(True)
+        return (F.col(_DAY) >= instant(moment).cast("date")) & (self._arrival >= instant(moment))
+
+    def _admit(self, batch: DataFrame, batch_id: int) -> None:
+        notes = self._notes()
+        if notes.get("batch_id") == batch_id:
+            return
+        if notes.get("ended") and self._ends_for_good:
+            raise RuntimeError("new rows arrived after a final run had settled all results; start the job afresh")
+        batch, mark = batch.withColumn(_DAY, self._arrival.cast("date")), _time(notes.get("until"))
+        behind = batch.where(~self._from(mark))
+        if mark and (earliest := behind.agg(F.min(self._arrival)).first()[0]):
+            if self._delay is not None:
+                self._late_rows.append(behind.drop(_DAY), batch_id)
+            elif not behind.join(self._rows.read().where(self._from(earliest)), self._identity, "left_anti").isEmpty():
+                raise RuntimeError(
+                    f"new rows arrived before {mark}, up to which results are out; "
+                    "start the job afresh, or give it a max_delay to have such rows set aside"
+                )
+        forget = None if self._delay is None else ~self._from(mark)
+        self._rows.append(batch.where(self._from(mark)), notes=notes | {"batch_id": batch_id}, forget=forget)
+
+    def _release(self, everything: bool) -> None:
+        notes = self._notes()
+        since = _time(notes.get("until"))
+        waiting = self._rows.read().where(self._from(since))
+        feeds = [] if everything else [F.when(F.isnotnull(clock), self._arrival) for clock in self._clocks]
+        newest = waiting.agg(*map(F.max, feeds or [self._arrival])).first()
+        until = since or datetime.min
+        if None not in newest:
+            until = max(until, min(newest) + (MICROSECOND if everything else -(self._delay or NO_TIME)))
+        if until == since and not (everything and self._ends_for_good and not notes["ended"]):
+            return
+        earlier = notes.get("latest", {})
+        latest = dict(earlier)
+        if self._clocks:
+            shown = waiting.where(self._arrival < instant(until)).agg(*map(F.max, self._clocks)).first()
+            for clock, time in zip(self._clocks, shown):
+                if time:
+                    latest[clock] = max(time.isoformat(), earlier.get(clock, ""))
+        stretch = {"since": notes.get("until"), "until": until.isoformat(), "ended": everything}
+        self._rows.annotate(notes | stretch | {"earlier": earlier, "latest": latest, "is_due": True})
+        self._run_noted_step()
+
+    def _run_noted_step(self) -> None:
+        commit = self._rows.commit()
+        if not commit or not commit.notes.get("is_due"):
+            return
+        notes = commit.notes
+        since, until = _time(notes["since"]), _time(notes["until"])
+        rows = self._rows.read().where(self._from(since) & (self._arrival < instant(until))).drop(_DAY)
+        earlier, latest = ({clock: _time(text) for clock, text in notes[key].items()} for key in ("earlier", "latest"))
+        self._step(Arrivals(commit.version, rows, since, None if notes["ended"] else until, earlier, latest))
+        self._rows.annotate(notes | {"is_due": False})
+
+
+def _time(text: str | None) -> datetime | None:
+    return datetime.fromisoformat(text) if text else None

@@ -12,14 +12,16 @@ from millrace.functions.times import MICROSECOND, instant
 from millrace.operators.greedy import cooldown
 from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
+from millrace.session import cached
 from millrace.sources.table import Table
+from millrace.streaming.event_order import Release
 
 
 class ExpiringDeduplicator:
     """Passes a key's first row, and another only once `ttl` has elapsed since the last one that passed.
 
-    `order` starts with the time, in which the stream is expected to arrive. The passed rows are kept in
-    the table `memory` until they expire.
+    `order` starts with the time by which the stream is released. The passed rows are kept in the table
+    `memory` until they expire.
     """
 
     def __init__(self, memory: Table, keys: Sequence[str], order: Sequence[str], ttl: timedelta):
@@ -28,15 +30,24 @@ class ExpiringDeduplicator:
         self._order = order
         self._ttl = ttl
 
-    def admit(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The rows of `batch` that pass."""
-        time, has_expired = F.col(self._order[0]), None
-        remembered = self._memory.before(batch_id)
-        if remembered is not None and (oldest := batch.agg(F.min(time)).first()[0]):
-            has_expired = time <= instant(oldest - self._ttl)
+    def admit(self, release: Release) -> DataFrame:
+        """The rows of `release` that pass."""
+        rows, time, has_expired = release.rows, F.col(self._order[0]), None
+        if (remembered := self._memory.before(release.version)) is not None:
+            has_expired = time + self._ttl <= instant(release.since)
             holds = remembered.where(~has_expired).groupBy(*self._keys).agg((F.max(time) + self._ttl).alias("_expires"))
-            checked = lookup_join(batch, holds, self._keys, "left")
-            batch = checked.where(F.isnull("_expires") | (time >= F.col("_expires"))).drop("_expires")
-        line = Timeline.of(batch, self._keys, self._order, distinct=True)
-        self._memory.append(cooldown(line, self._order[0], self._ttl - MICROSECOND).rows, batch_id, forget=has_expired)
-        return self._memory.written(batch_id)
+            checked = lookup_join(rows, holds, self._keys, "left")
+            rows = checked.where(F.isnull("_expires") | (time >= F.col("_expires"))).drop("_expires")
+
+        # A key's first row passes and blocks those within its `ttl`. Only the rare rows beyond need to be walked.
+        place, is_first = F.struct(*self._order), F.col("_is_first")
+        line = Timeline.of(rows, self._keys, self._order, distinct=True).running_min(_first=place)
+        is_beyond = time >= F.col("_first")[self._order[0]] + self._ttl
+        contenders = line.rows.withColumn("_is_first", place == F.col("_first")).where(is_first | is_beyond)
+        with cached(contenders.drop("_first")) as contenders:
+            passed = contenders.where(is_first)
+            if contenders.where(~is_first).count():
+                beyond = Timeline.of(contenders.where(~is_first), self._keys, self._order)
+                passed = passed.unionByName(cooldown(beyond, self._order[0], self._ttl - MICROSECOND).rows)
+            self._memory.append(passed.drop("_is_first"), release.version, forget=has_expired)
+        return self._memory.written(release.version)

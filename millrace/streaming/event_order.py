@@ -97,7 +97,7 @@ def in_event_order(
     if run.options.is_final and (last := buffer.commit()):
         # Closing is recorded first, so that an interrupted last step is simply run again.
         if not last.notes.get("closed"):
-            buffer.annotate(last.version + 1, {**last.notes, "closed": True})
+            buffer.annotate({**last.notes, "closed": True})
         since = _watermark(last.notes)
         step(Release(buffer.commit().version, buffer.read().where(~is_spent(since)), since, None))
 

@@ -10,27 +10,34 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant
-from millrace.operators.skew import join_on_keys
+from millrace.operators.skew import broadcast_if_small, join_on_keys
 from millrace.operators.timeline import Timeline
 from millrace.session import materialize
 from millrace.sources.table import Table
 
+WINDOW_DATE = "window_date"
+
+
+def with_window_date(rows: DataFrame) -> DataFrame:
+    """Add the date of `window_start`. As a table's first key, it lets a batch skip the files of other days."""
+    return rows.withColumn(WINDOW_DATE, F.col("window_start").cast("date"))
+
 
 def stored_for(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame | None:
     """The stored rows that share `keys` (by default the table's) with `rows`; None before the first batch.
 
-    The range of the first key is pushed into the scan, so a table keyed by time is read only near its end.
+    The range of the first key is pushed into the scan, so a table keyed by date is read only near its end.
     """
     keys = keys or table.keys
     if (stored := table.before(batch_id)) is None:
         return None
-    touched = materialize(rows.select(*keys).distinct())
+    touched = broadcast_if_small(materialize(rows.select(*keys).distinct()))
     leading = F.col(keys[0])
-    low, high = touched.agg(F.min(leading), F.max(leading)).first()
-    literal = instant if low is not None and dict(touched.dtypes)[keys[0]] == "timestamp_ntz" else F.lit
-    in_range = stored.where(leading.isNull() | leading.between(literal(low), literal(high)))
-    return join_on_keys(in_range, touched, keys, "left_semi")
+    # Parquet readers cannot skip files by a time without a zone.
+    if dict(touched.dtypes)[keys[0]] != "timestamp_ntz":
+        low, high = touched.agg(F.min(leading), F.max(leading)).first()
+        stored = stored.where(leading.isNull() | leading.between(F.lit(low), F.lit(high)))
+    return join_on_keys(stored, touched, keys, "left_semi")
 
 
 def with_stored(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:

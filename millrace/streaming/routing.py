@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.session import cached, concurrently
+from millrace.sources.sinks import ParquetFolder
 from millrace.sources.table import Table
 
+View = Callable[[DataFrame], DataFrame]
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -26,11 +29,11 @@ def side(connected: DataFrame, name: str) -> DataFrame:
     return connected.where(F.isnotnull(name)).select(f"{name}.*")
 
 
-def fan_out(rows: DataFrame, version: int, outputs: Mapping[Table, Callable[[DataFrame], DataFrame]]) -> None:
+def fan_out(rows: DataFrame, version: int, outputs: Mapping[Table | ParquetFolder, View]) -> None:
     """Compute `rows` once and write to each table the view of them that its function selects."""
     with cached(rows):
         writes = [
-            partial(table.upsert if table.keys else table.append, select(rows), version)
+            partial(table.upsert if isinstance(table, Table) and table.keys else table.append, select(rows), version)
             for table, select in outputs.items()
         ]
         concurrently(*writes)

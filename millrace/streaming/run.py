@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from typing import Any
 
@@ -14,9 +14,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from millrace.functions.times import MILLISECOND, SECOND, to_zoned
-from millrace.session import scoped_settings, work_dir
-from millrace.sources.inputs import input_path, read_input, stream_files
+from millrace.session import allow_repeated_json_keys, is_local, scoped_settings, work_dir
+from millrace.sources.inputs import conform, input_path, read_input, stream_files
 from millrace.sources.schemas import SCHEMAS
+from millrace.sources.sinks import ParquetFolder, Sink
 from millrace.sources.storage import Folder
 from millrace.sources.table import Table
 
@@ -45,8 +46,12 @@ class RunOptions:
     max_delay: how far behind the newest event time a row may be. With a bound, results flow and state
         is released as the watermark moves. Without one no row is ever late.
     final: no input will come after this run, so jobs that wait for event time settle everything at its
-        end. By default that is assumed exactly when there is no `max_delay`.
+        end, and refuse to go on later. By default that is assumed exactly when there is no `max_delay`.
     files_per_batch: the most input files that one micro-batch takes.
+    state_partitions: how many parts Spark's state is kept in, which is fixed for good at the first start.
+        By default `spark.sql.shuffle.partitions`, or the number of cores in a local session that leaves it unset.
+    inputs: streams or tables of your own, by the name of the input that each takes the place of.
+    sinks: catalog tables or topics, by the name of the output whose writes each is to receive.
     after_batch: called with the batch id when its outputs are written, before Spark records it as done.
     on_metrics: called with a name and values whenever the job reports metrics, which are also logged.
     """
@@ -58,6 +63,9 @@ class RunOptions:
     max_delay: timedelta | None = None
     final: bool | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
+    inputs: Mapping[str, DataFrame] = field(default_factory=dict)
+    sinks: Mapping[str, Sink] = field(default_factory=dict)
     after_batch: Callable[[int], None] | None = None
     on_metrics: Callable[[str, dict[str, Any]], None] | None = None
 
@@ -76,6 +84,7 @@ class Run:
         self.output_dir = self.options.output_dir or work_dir(spark)
         self.checkpoint_dir = self.options.checkpoint_dir or f"{self.output_dir}/_restart"
         self._upstream: list[StreamingQuery] = []
+        allow_repeated_json_keys(spark)
 
     def bounded(self) -> Run:
         """This run for a step that has to end, even if the job goes on to follow its input."""
@@ -83,9 +92,13 @@ class Run:
 
     def read(self, name: str) -> DataFrame:
         """An input table as it is now."""
+        if name in self.options.inputs and not self.options.inputs[name].isStreaming:
+            return conform(self.options.inputs[name], name)
         return read_input(self.spark, self.input_dir, name)
 
     def stream(self, name: str) -> DataFrame:
+        if name in self.options.inputs:
+            return conform(self.options.inputs[name], name)
         path = input_path(self.input_dir, name)
         return stream_files(self.spark, path, SCHEMAS[name], self.options.files_per_batch)
 
@@ -99,8 +112,15 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.output_dir}/{name}"
 
-    def output(self, name: str, keys: Sequence[str] = (), **layout) -> Table:
-        return Table(self.spark, self.path(name), keys, **layout)
+    def output(self, name: str, keys: Sequence[str] = (), **layout) -> Table | ParquetFolder:
+        """An output that takes upserts by `keys`, or without any, a plain Parquet folder that takes appends."""
+        if not keys:
+            return ParquetFolder(self.spark, self.path(name), self.options.sinks.get(name))
+        return Table(self.spark, self.path(name), keys, sink=self.options.sinks.get(name), **layout)
+
+    def snapshot(self, name: str) -> Table:
+        """An output that is replaced as a whole."""
+        return Table(self.spark, self.path(name), sink=self.options.sinks.get(name))
 
     def state(self, name: str, keys: Sequence[str] = (), **layout) -> Table:
         """A table that only the job itself reads, kept beside its offsets."""
@@ -108,7 +128,7 @@ class Run:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace an output with `rows` and return them as stored."""
-        table = self.output(name)
+        table = self.snapshot(name)
         table.overwrite(rows)
         return table.read()
 
@@ -148,7 +168,7 @@ class Run:
     def start(
         self, writer: DataStreamWriter, name: str = "main", state_partitions: int | None = None
     ) -> StreamingQuery:
-        """Start a query from its checkpoint. State has one partition per core unless told otherwise."""
+        """Start a query from its checkpoint."""
         if self.options.follow:
             writer = writer.trigger(processingTime=f"{self.options.freshness // MILLISECOND} milliseconds")
         else:
@@ -181,9 +201,11 @@ class Run:
                 query.stop()
 
     def _launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> StreamingQuery:
-        defaults = {**STREAM_DEFAULTS, _PARTITIONS: str(self.spark.sparkContext.defaultParallelism)}
+        defaults = dict(STREAM_DEFAULTS)
+        if is_local(self.spark):
+            defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
         settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
-        if state_partitions:
+        if state_partitions := state_partitions or self.options.state_partitions:
             settings[_PARTITIONS] = str(state_partitions)
         checkpoint, started = self.query_checkpoint(name), Folder(self.spark, self.path("_started"))
         if started.exists(name) and not Folder(self.spark, checkpoint).exists():

@@ -26,8 +26,9 @@ def check(spark, expression, data_type: str, expected: dict) -> None:
 
 def test_only_one_whole_object_is_json(spark):
     # The broken documents are made up for this test.
-    whole = ["{}", ' {"a": [1]}\n']
+    whole = ["{}", ' {"a": [1]}\n', '{"a":1,"x":1,"x":2}']
     broken = [None, "", "[]", "7", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    broken += ['{"a":1},"end of millrace document"', '{"a":1},0]']
     for is_object in (is_json_object("v"), F.isnotnull("document")):
         check(spark, is_object, "string", {text: text in whole for text in whole + broken})
 

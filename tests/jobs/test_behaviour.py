@@ -32,9 +32,8 @@ from millrace.jobs.tables.dimensions import product_history, profile_contact_fie
 from millrace.jobs.tables.materialized import daily_revenue_refresh
 from millrace.operators.custom import Aggregator, register_function
 from millrace.sources.codecs import from_protobuf
-from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import Run, RunOptions
-from tests.support import assert_matches_sql, assert_rows, at, data_dir, deliver, tuples
+from tests.support import assert_matches_sql, assert_rows, at, data_dir, deliver, tuples, with_crash
 
 
 @pytest.fixture
@@ -104,9 +103,10 @@ def test_binary_events_decode_convert_and_are_set_aside(spark, tmp_path, run):
         result.selectExpr("user_id", "event_type", "second(event_time)", "property_count", "region"),
         [(7, "VIEW", 1, 1, "eu"), (-1, "CLICK", 0, 0, None), (0, "", 0, 0, None)],
     )
-    converted = run.output("avro_as_protobuf").read().select(from_protobuf("body_bytes", PROTOBUF_EVENT).alias("event"))
+    event = from_protobuf("body_bytes", PROTOBUF_EVENT).alias("event")
+    converted = run.snapshot("avro_as_protobuf").read().select(event)
     assert_rows(converted.select("event.*"), [(7, "VIEW", 1000, [("region", "eu")]), (-1, "CLICK", 0, [])])
-    assert_rows(run.output("undecodable").read().select("record_id"), [(2,), (3,), (5,), (6,)])
+    assert_rows(run.snapshot("undecodable").read().select("record_id"), [(2,), (3,), (5,), (6,)])
 
 
 def test_order_states_equal_a_replay_and_retries_expire_after_a_day(spark, tmp_path, run):
@@ -271,7 +271,7 @@ def test_processing_time_windows_count_every_event(spark, tmp_path, run):
 
 @pytest.mark.parametrize(("count", "crash_at"), [(0, 0), (6, 1), (7, 2)])
 def test_ids_are_gapless_wherever_the_crash_falls(spark, count, crash_at):
-    produced = with_crash_drill(spark, partial(produce_ids, spark, count, 3), batch_id=crash_at)
+    produced = with_crash(spark, partial(produce_ids, spark, count, 3), batch_id=crash_at)
     assert_rows(produced, [(n, str(n)) for n in range(1, count + 1)])
 
 

@@ -4,12 +4,12 @@ import math
 from bisect import bisect_left, bisect_right
 
 import pyarrow.parquet as pq
+import pytest
 
 from millrace.jobs.sketches.estimates import approx_amount_percentiles, approx_daily_users, approx_product_frequency
 from millrace.jobs.state.messages import approx_dedup_messages
-from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
-from tests.support import data_dir, deliver, duck, in_arrival_order, tuples
+from tests.support import data_dir, deliver, duck, in_arrival_order, tuples, with_crash
 
 
 def exact(sql: str) -> list[tuple]:
@@ -55,9 +55,24 @@ def test_bloom_deduplication_passes_no_repeat_and_loses_few_across_a_crash(spark
         """SELECT message_id, event_id, arrival_time FROM user_actions WHERE message_id IS NOT NULL
            QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY arrival_time, event_id) = 1"""
     )
-    result = with_crash_drill(
+    result = with_crash(
         spark, lambda options: approx_dedup_messages(spark, str(tmp_path), options), RunOptions(files_per_batch=1), 2
     )
     passed = tuples(result)
     assert len(passed) == len(set(passed)) and set(passed) <= set(firsts)
     assert len(passed) >= 0.999 * len(firsts)
+
+
+@pytest.mark.parametrize("first_capacity", [{}, {"capacity": 100}], ids=["default", "too small"])
+def test_bloom_deduplication_keeps_its_bound_or_fails_when_the_input_grows_tenfold(spark, tmp_path, first_capacity):
+    actions = pq.read_table(f"{data_dir('sf0.01')}/user_actions.parquet")
+    (first, *later), options = in_arrival_order(actions, 10), RunOptions(str(tmp_path / "output"))
+    deliver(tmp_path, "user_actions", first)
+    approx_dedup_messages(spark, str(tmp_path), options, **first_capacity)
+    for piece in later:
+        deliver(tmp_path, "user_actions", piece)
+    if first_capacity:
+        with pytest.raises(RuntimeError, match="resume with a capacity"):
+            approx_dedup_messages(spark, str(tmp_path), options, **first_capacity)
+    passed = [message for message, *_ in tuples(approx_dedup_messages(spark, str(tmp_path), options))]
+    assert len(passed) == len(set(passed)) >= 0.998 * len(actions["message_id"].drop_null().unique())

@@ -16,9 +16,8 @@ from millrace.jobs.search.products import (
 )
 from millrace.operators.inference import BatchModel
 from millrace.sources.table import Table
-from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
-from tests.support import assert_rows, at, data_dir, deliver, duck, tuples
+from tests.support import assert_rows, at, data_dir, deliver, duck, tuples, with_crash
 
 
 def directions(pairs) -> dict:
@@ -65,7 +64,7 @@ def test_the_same_words_get_the_same_products_after_a_crash(spark, tmp_path):
     for batch in ([(1, "red shoes")], [(1, "red shoes"), (2, " SHOES, red"), (3, "?")]):
         search = {"event_type": "search", "arrival_time": at(0), "source_partition": 0}
         deliver(tmp_path, "user_actions", [{**search, "event_id": n, "search_text": text} for n, text in batch])
-    found = with_crash_drill(
+    found = with_crash(
         spark, partial(semantic_product_search, spark, str(tmp_path)), RunOptions(files_per_batch=1), 1
     )
     assert found.count() == 20
@@ -116,3 +115,16 @@ def test_the_responder_gets_documents_and_history(spark, tmp_path):
     responder = BatchModel(QUOTING_RESPONDER.inputs, {"seen": "array<string>", "read": "array<string>"}, lambda: echo)
     prompts = support_agent_replies(spark, str(tmp_path), responder=responder).where("turn = 2")
     assert_rows(prompts.select("seen", "read"), [(["user: hello", "assistant: hi"], texts[:2])])
+
+
+def test_a_stored_index_is_reused_until_the_catalog_changes(spark, tmp_path):
+    catalog = spark.read.parquet(f"{data_dir('sf0.01')}/product_vectors.parquet")
+
+    def neighbours(condition, folder="output"):
+        options = RunOptions(str(tmp_path / folder), inputs={"product_vectors": catalog.where(condition)})
+        return nearest_products_indexed(spark, str(tmp_path), options)
+
+    for _ in range(2):
+        neighbours("product_id % 3 <> 0")
+    assert Table(spark, str(tmp_path / "output" / "product_index" / "cells")).versions() == [0]
+    assert_rows(neighbours("product_id % 3 <> 1"), neighbours("product_id % 3 <> 1", "fresh"))

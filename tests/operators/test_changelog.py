@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.changelog import signed_sums, to_append_form, to_retract_form, to_table, to_upsert_form
+from millrace.operators.versions import row_changes
 from tests.support import assert_rows
 
 SCHEMA = "seq int, row_kind string, key string, v int"
@@ -43,3 +44,10 @@ def test_append_only_destinations_take_inserts_only(spark):
     assert to_append_form(spark.createDataFrame(UPSERTS[:2], SCHEMA)).columns == ["seq", "key", "v"]
     with pytest.raises(ValueError, match="append-only"):
         to_append_form(spark.createDataFrame(UPSERTS, SCHEMA))
+
+
+def test_changes_skip_rewrites_and_deletes_of_nothing(spark):
+    writes = [(0, 1, 1), (0, 2, 2), (1, 1, 1), (1, 2, 3), (1, 3, None), (2, 1, None), (2, 3, 4)]
+    rows = spark.createDataFrame(writes, "n int, k int, v int").selectExpr("*", "v IS NULL AS gone")
+    changes = row_changes(rows, ["k"], ["v"], "n", "gone").where("n > 0")
+    assert_rows(changes, [(1, "update", 2, 3), (2, "delete", 1, 1), (2, "insert", 3, 4)])

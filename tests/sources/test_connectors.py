@@ -9,12 +9,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from millrace.jobs.connectors.brokers import drain_queue
-from millrace.sources.compaction import PartitionedFolder
 from millrace.sources.formats import FORMAT_OPTIONS, read_files, write_files
 from millrace.sources.jdbc import JdbcTable, embedded_database
 from millrace.sources.queue import StagingWriter, enqueue, read_committed
 from millrace.sources.schemas import SCHEMAS
-from millrace.sources.table import Table
 from millrace.sources.topics import Subscription, from_kafka_columns
 from millrace.streaming.run import RunOptions
 from tests.support import assert_rows, at
@@ -101,7 +99,7 @@ def test_kafka_options_and_columns(spark):
     kafka = spark.sql(
         "SELECT 'a' topic, 1 partition, 2L offset, timestamp_millis(1772935200000) timestamp, X'6b' key, X'ff' value"
     )
-    assert_rows(from_kafka_columns(kafka), [("a", 1, 2, at(0), "k", None, b"\xff")])
+    assert_rows(from_kafka_columns(kafka), [(2 * 65536 + 1, "a", 1, 2, at(0), "k", None, b"\xff")])
 
 
 def test_the_queue_source_resumes_each_split_and_finds_new_ones(spark, tmp_path):
@@ -128,26 +126,3 @@ def test_the_queue_sink_shows_a_batch_once_and_an_aborted_one_never(spark, tmp_p
     stage(3)
     assert_rows(read_committed(spark, str(tmp_path)).select("record_id"), [(1,)])
     assert len(list((tmp_path / "staged").iterdir())) == 2
-
-
-def test_compaction_keeps_every_row_through_interruptions_and_new_files(spark, tmp_path, monkeypatch):
-    def add(part, files):
-        rows = spark.range(0, 6 * files, numPartitions=files).selectExpr("id % 4 AS v", f"string({part}) AS part")
-        rows.write.mode("append").partitionBy("part").parquet(str(tmp_path))
-        return rows
-
-    def files_per_partition():
-        return dict(folder.files().groupBy("part").count().collect())
-
-    expected = add("'a b'", 6).union(add("'few'", 4)).union(add("NULL", 5))
-    folder = PartitionedFolder(spark, str(tmp_path), expected.schema, "part")
-    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(Table, "append", lambda *_: 1 / 0)
-        folder.compact()
-    assert files_per_partition() == {"a b": 6, "few": 4, None: 5}
-    folder.compact()
-    assert files_per_partition() == {"a b": 1, "few": 4, None: 1}
-    expected = expected.union(add("'a b'", 4))
-    assert_rows(folder.compact(), [("a b", 5, True), ("few", 4, False), (None, 1, False)])
-    assert files_per_partition() == {"a b": 1, "few": 4, None: 1}
-    assert_rows(folder.read(), expected)

@@ -1,11 +1,9 @@
 import random
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.sources.catalog import Database
-from millrace.sources.lakehouse import merge_statement, mirror_into
 from millrace.sources.storage import Folder
 from millrace.sources.table import Table
 from tests.support import assert_rows
@@ -70,21 +68,14 @@ def test_an_old_change_does_not_revive_a_deleted_key_even_after_a_fold(spark, tm
         Table(spark, str(tmp_path)).read()
 
 
-def test_five_writes_to_a_partition_become_one_file(spark, tmp_path):
-    table = Table(spark, str(tmp_path), partition_by=["k"])
+def test_five_writes_become_one_file(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
     for value in range(5):
         table.append(rows(spark, (1, value), (2, value)))
-    assert len(table.read().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [(key, value) for key in (1, 2) for value in range(5)])
 
 
-def test_changes_skip_rewrites_and_deletes_of_nothing(spark, tmp_path):
-    table = Table(spark, str(tmp_path), ["k"], fold_at=2)
-    for batch in ([(1, 1), (2, 2)], [(1, 1), (2, 3), (3, None)], [(1, None), (3, 4)]):
-        table.upsert(rows(spark, *batch), delete_where=F.isnull("v"))
-    assert_rows(table.changes(since=0), [(1, "update", 2, 3), (2, "delete", 1, 1), (2, "insert", 3, 4)])
-
-
 def test_expiry_removes_only_what_this_run_wrote(spark, tmp_path):
     Table(spark, str(tmp_path)).overwrite(rows(spark, (0, 0)))
     (inherited,) = folders_on_disk(tmp_path)
@@ -98,23 +89,6 @@ def test_expiry_removes_only_what_this_run_wrote(spark, tmp_path):
         table.read(1)
 
 
-def test_the_merge_for_a_lakehouse_mirror_is_valid_and_repeatable(spark, tmp_path):
-    with duckdb.connect() as database:
-        database.execute("CREATE TABLE mirror AS FROM (VALUES (1, 1), (2, 2), (NULL, 3)) t(k, v)")
-        changes = "(FROM (VALUES (1, 0, true), (NULL, 4, false), (5, 5, false), (6, 6, true)) t(k, v, _deleted))"
-        for _ in range(2):
-            database.execute(merge_statement("mirror", changes, ["k", "v"], ["k"]).replace("`", '"'))
-        assert set(database.sql("FROM mirror").fetchall()) == {(2, 2), (None, 4), (5, 5)}
-
-    # Spark resolves the whole statement, and only then finds that plain Parquet cannot merge.
-    output = Table(spark, str(tmp_path / "output"), ["k"])
-    output.upsert(rows(spark, (1, 1)))
-    target = Database(spark, str(tmp_path)).declare("mirror", str(tmp_path / "mirror"), "k int, v int")
-    (tmp_path / "mirror").mkdir()
-    with pytest.raises(Exception, match="MERGE INTO TABLE"):
-        mirror_into(target, output)(0)
-
-
 def test_each_kind_of_table_refuses_the_other_kind_of_write(spark, tmp_path):
     with pytest.raises(ValueError, match="append-only"):
         Table(spark, str(tmp_path)).upsert(rows(spark))

@@ -10,8 +10,6 @@ from millrace.jobs.connectors.files import hourly_partition_commit
 from millrace.jobs.fraud.spending import rapid_spending_alerts
 from millrace.jobs.models.features import user_realtime_features
 from millrace.operators.joins import band_join
-from millrace.sources.table import Table
-from millrace.streaming.arrivals import ArrivalLog
 from millrace.streaming.event_order import in_event_order
 from millrace.streaming.run import EVENT_CLOCK, STREAM_DEFAULTS, Run, RunOptions
 from tests.support import assert_rows, at, deliver, tuples
@@ -79,25 +77,6 @@ def test_a_watermark_frees_window_state_and_leaves_the_session_as_it_was(spark,
         user_realtime_features(spark, str(tmp_path), replace(options, checkpoint_dir=str(tmp_path / "elsewhere")))
 
 
-def test_many_small_batches_give_the_same_marks_while_the_log_forgets(spark, tmp_path):
-    arrivals = [(number, number // 3 * 10, number * 37 % 50 + number) for number in range(28)]
-    rows = [{"payment_id": number, "arrival_time": at(came), "event_time": at(sent)} for number, came, sent in arrivals]
-    for start in range(0, 28, 4):
-        deliver(tmp_path, "payments", rows[max(0, start - 1) : start + 4])
-    run = Run(spark, str(tmp_path), RunOptions(files_per_batch=1, max_delay=10 * SECOND))
-    log, marks = ArrivalLog(run, "payment_id"), []
-
-    def note_marks(batch, batch_id):
-        marks.extend(tuples(log.admit_with_high_water(batch, batch_id).select("payment_id", "high_water")))
-
-    run.consume(run.stream("payments"), note_marks)
-    assert sorted(marks) == [
-        (number, at(max([sent, *(other for _, earlier, other in arrivals if earlier < came)])))
-        for number, came, sent in arrivals
-    ]
-    assert run.state("arrivals").read().count() == 16
-
-
 def test_a_band_join_of_two_streams(spark, tmp_path):
     for batch in ([0, 21], [10, 20], [31, 500]):
         deliver(tmp_path, "user_actions", actions(*batch))
@@ -121,7 +100,7 @@ def test_a_following_job_commits_partitions_as_files_appear(spark, tmp_path):
     deliver(tmp_path, "user_actions", actions(0, 7205))
     batches = []
     options = RunOptions(str(tmp_path / "output"), follow=True, freshness=200 * MILLISECOND, after_batch=batches.append)
-    committed = Table(spark, str(tmp_path / "output" / "committed_partitions"))
+    committed = Run(spark, options=options).output("committed_partitions")
 
     def wait_for_batch(number):
         deadline = time.monotonic() + 120
