@@ -1,8 +1,10 @@
 """Every job whose result SQL can state gives that result, with whole keys and with split ones."""
 
+from pathlib import Path
+
 from millrace.jobs.catalog import all_jobs, equivalent_sql
 from millrace.operators.skew import MIN_BLOCK_ROWS
-from tests.support import assert_matches_sql, data_dir, for_each_job
+from tests.support import assert_matches_sql, data_dir, deliver, duck, for_each_job
 
 JOBS = {name: job for name, job in all_jobs().items() if equivalent_sql(job)}
 
@@ -44,3 +46,16 @@ def test_splitting_large_keys_changes_nothing(spark, tmp_path, name):
     spark.conf.set("spark.sql.shuffle.partitions", "24")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     assert_matches_sql(JOBS[name](spark, data_dir("sf0.01")), JOBS[name], data_dir("sf0.01"))
+
+
+@for_each_job(["dedup_messages_ttl", "live_active_users", "user_category_counts", "user_realtime_features"])
+def test_a_third_of_the_actions_on_one_user_product_and_message(spark, tmp_path, name):
+    skewed = """SELECT * REPLACE (
+        if(event_id % 3 = 0, 1, user_id) AS user_id, if(event_id % 3 = 0, 'one', message_id) AS message_id,
+        if(event_id % 3 = 1, (SELECT mode(product_id) FROM user_actions), product_id) AS product_id
+    ) FROM user_actions"""
+    deliver(tmp_path, "user_actions", duck(skewed, data_dir("sf0.01")))
+    (tmp_path / "product_versions.parquet").symlink_to(Path(data_dir("sf0.01")) / "product_versions.parquet")
+    spark.conf.set(MIN_BLOCK_ROWS, "200")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert assert_matches_sql(JOBS[name](spark, str(tmp_path)), JOBS[name], tmp_path)

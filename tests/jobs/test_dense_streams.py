@@ -5,10 +5,9 @@ from dataclasses import replace
 import pyarrow.compute as pc
 
 from millrace.jobs.catalog import all_jobs
-from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
 from tests.jobs.dense_inputs import MAX_DELAY, dense_tables
-from tests.support import assert_matches_sql, deliver, for_each_job, in_arrival_order
+from tests.support import assert_matches_sql, deliver, for_each_job, in_arrival_order, with_crash
 
 JOBS = all_jobs()
 TABLES = dense_tables()
@@ -19,6 +18,12 @@ STREAMS = {
     "coordinated_fraud_pairs": ["payments"],
     "inactivity_alerts": ["user_actions"],
     "late_window_firings": ["payments"],
+    "live_active_users": ["user_actions"],
+    "live_card_testing_alerts": ["payments"],
+    "live_cumulative_revenue": ["order_stream"],
+    "live_fraud_monitor": ["login_events", "payments"],
+    "live_takeover_alerts": ["login_events", "payments"],
+    "live_window_firings": ["payments"],
     "order_payment_pairing": ["order_stream", "payments"],
     "payments_within_hour": ["order_stream", "payments"],
     "periodic_user_counts": ["user_actions"],
@@ -27,6 +32,13 @@ STREAMS = {
     "user_risk_scores": ["order_stream"],
     "velocity_alerts": ["payments"],
 }
+# The batch job that each of these must end up equal to.
+BATCH_FORMS = {
+    "live_card_testing_alerts": "card_testing_alerts",
+    "live_cumulative_revenue": "cumulative_revenue",
+    "live_takeover_alerts": "account_takeover_alerts",
+    "live_window_firings": "early_window_firings",
+}
 BATCH_JOBS = [
     "account_takeover_alerts",
     "amount_jump_alerts",
@@ -71,4 +83,5 @@ def test_stream_emits_as_it_goes_and_survives_a_stop_and_a_crash(spark, tmp_path
     for table, parts in pieces.items():
         for part in parts[1:]:
             deliver(tmp_path, table, part)
-    assert_matches_sql(with_crash_drill(spark, run, replace(options, final=True), batch_id=1), JOBS[name], tmp_path)
+    result = with_crash(spark, run, replace(options, final=True), batch_id=1)
+    assert_matches_sql(result, JOBS[BATCH_FORMS.get(name, name)], tmp_path)

@@ -6,9 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from millrace.jobs.catalog import all_jobs
-from millrace.streaming.drills import with_crash_drill
 from millrace.streaming.run import RunOptions
-from tests.support import assert_matches_sql, data_dir, deliver, for_each_job, in_arrival_order, tuples
+from tests.support import assert_matches_sql, data_dir, deliver, for_each_job, in_arrival_order, tuples, with_crash
 
 JOBS = all_jobs()
 
@@ -32,17 +31,23 @@ STREAMS = {
     "key_count_milestones": ["user_actions"],
     "keyed_line_counter": ["topic_records"],
     "legacy_event_migration": ["topic_records"],
+    "live_active_users": ["user_actions"],
+    "live_fraud_monitor": ["login_events", "payments"],
     "merchant_silence_alerts": ["payments"],
     "merchant_totals_merge": ["payments"],
     "order_anomaly_alerts": ["order_stream", "payments"],
     "order_lifecycle_events": ["topic_records"],
     "order_minute_metrics": ["order_stream"],
+    "order_search_documents": ["db_changes"],
     "orders_usd_table": ["order_stream"],
     "priority_routing": ["payments"],
     "profile_partial_merge": ["profile_versions"],
     "sliding_revenue": ["order_stream"],
     "spend_retract_stream": ["payments"],
+    "support_message_triage": ["conversations"],
     "top_products_dashboard": ["order_stream"],
+    "user_balance_topic": ["topic_records"],
+    "user_category_counts": ["user_actions"],
     "user_daily_summary": ["payments"],
     "user_metrics_table": ["user_actions"],
     "user_realtime_features": ["user_actions"],
@@ -70,7 +75,7 @@ def run_in_pieces(spark, folder: Path, name: str, streams: list[str], options: R
     for table, (_, *later) in pieces.items():
         for piece in later:
             deliver(input_dir, table, piece)
-    result = with_crash_drill(spark, lambda resumed: JOBS[name](spark, str(input_dir), resumed), options, batch_id=1)
+    result = with_crash(spark, lambda resumed: JOBS[name](spark, str(input_dir), resumed), options, batch_id=1)
     assert_matches_sql(result, JOBS[name], input_dir)
     return early
 
