@@ -6,14 +6,16 @@ any reply header. Everything here is DataFrame operations.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import Scratch, join_groups
 from millrace.session import materialize
 
-# Consecutive non-blank lines behind the same quote marks, if any.
-_PARAGRAPH = r"(?dm)^((?:[ \t>]*>)?+)[ \t]*+[^\s>].*+(?:\n\1[ \t]*+[^\s>].*+)*+"
+# In a text without spaces: consecutive non-blank lines behind the same quote marks, if any.
+_PARAGRAPH = r"(?dm)^(>*+).++(?:\n\1[^>\n].*+)*+"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Kim wrote:" before a quote, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?dm)^(?=.*+(?<=:|: )\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió).*+"
@@ -36,7 +38,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     that share an id are one message, with the greatest text and role. A row without an id stands alone, with
     null ids. Other columns are ignored, and an empty table gives an empty one.
     """
-    text = F.regexp_replace(F.regexp_replace(F.coalesce("text", F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, "")
+    text = F.regexp_replace(_without(F.coalesce("text", F.lit("")), "\r"), _ATTRIBUTION, "")
     messages = messages.select(F.col("message_id").cast("long"), "role", text.alias("text"))
     numbered = messages.where("message_id IS NOT NULL")
     least, most = numbered.agg(F.min("message_id"), F.max("message_id")).first()
@@ -71,30 +73,33 @@ def as_chats(turns: DataFrame, turns_per_row: int = 512) -> DataFrame:
     return chats.agg(F.sort_array(F.collect_list(message)).alias("messages")).union(alone)
 
 
-def _level(paragraph: Column) -> Column:
-    return F.length(F.translate(F.regexp_extract(paragraph, r"^[ \t>]*", 0), " \t", ""))
-
-
-def _normalised(passage: Column) -> Column:
-    return F.lower(F.regexp_replace(passage, r"[\s\xA0>]+", ""))
+def _without(text: Column, characters: str) -> Column:
+    return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
 
 
 def _passages(messages: DataFrame) -> DataFrame:
     """The hash, quote level and length of each passage, and again of each paragraph with the quote nested in it."""
 
+    def measured(words: Column) -> Column:
+        return F.struct(F.xxhash64(words).alias("hash"), F.octet_length(words).alias("length"))
+
+    def described(paragraph: Column) -> Column:
+        level = F.octet_length(paragraph) - F.octet_length(F.ltrim(paragraph, F.lit(">")))
+        lines = F.when(paragraph.contains("\n"), F.split(_without(paragraph, ">"), "\n")).otherwise(F.array())
+        passages = F.array_prepend(lines, _without(paragraph, ">\n"))
+        return F.struct(level.alias("level"), F.transform(passages, measured).alias("passages"))
+
     def first_at(level: int) -> Column:
-        paragraph = F.get(F.filter("paragraphs", lambda paragraph: _level(paragraph) == level), 0)
-        return F.when(paragraph.isNotNull(), F.xxhash64(_normalised(paragraph)))
+        return F.get(F.filter("paragraphs", lambda paragraph: paragraph["level"] == level), 0)["passages"][0]["hash"]
 
-    parsed = messages.select("message_id", F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0).alias("paragraphs"))
-    parsed = parsed.withColumn("nested", F.array(first_at(1), first_at(2)))
-    paragraphs = parsed.select("message_id", "nested", F.explode("paragraphs").alias("paragraph"))
-    lines = F.when(F.col("paragraph").contains("\n"), F.split("paragraph", "\n")).otherwise(F.array())
+    paragraphs = F.regexp_extract_all(F.lower(_without(F.col("text"), " \t\xa0")), F.lit(_PARAGRAPH), 0)
+    # Coming out of a generator, the parse cannot be copied into each expression that uses it.
+    parsed = messages.select("message_id", F.explode(F.array(F.transform(paragraphs, described))).alias("paragraphs"))
     passages = (
-        paragraphs.withColumn("level", _level(F.col("paragraph")))
-        .select("*", F.posexplode(F.array_prepend(lines, F.col("paragraph"))).alias("line", "words"))
-        .withColumns({"words": _normalised(F.col("words")), "nested": F.expr("if(line = 0, get(nested, level), NULL)")})
-        .select("message_id", "level", "nested", F.xxhash64("words").alias("hash"), F.length("words").alias("length"))
+        parsed.withColumn("nested", F.array(first_at(1), first_at(2)))
+        .select("message_id", "nested", F.inline("paragraphs"))
+        .select("message_id", "level", "nested", F.posexplode("passages").alias("line", "own"))
+        .selectExpr("message_id", "level", "own.*", "if(line = 0, get(nested, level), NULL) AS nested")
     )
     hashes = F.expr("if(nested IS NULL, array(hash), array(hash, xxhash64(hash, nested)))")
     return passages.select("message_id", "level", "length", F.posexplode(hashes).alias("with_nested", "passage"))
@@ -110,8 +115,8 @@ def _replies(passages: DataFrame, slot: Column) -> DataFrame:
     original = F.when(F.col("level") == 0, F.col("message_id"))
     slots = passages.groupBy("passage", "slot").agg(F.max(original).alias("latest"), F.max("level").alias("deepest"))
     earlier_slots = Window.partitionBy("passage").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    handed = slots.withColumn("message_id", F.max("latest").over(earlier_slots))
-    handed = handed.where("deepest > 0 AND message_id IS NOT NULL").selectExpr("passage", "slot", "message_id", "0 level")
+    handed = slots.withColumn("message_id", F.max("latest").over(earlier_slots)).where("deepest > 0")
+    handed = handed.where("message_id IS NOT NULL").selectExpr("passage", "slot", "message_id", "0 AS level")
     in_slot = Window.partitionBy("passage", "slot").orderBy("message_id", F.desc("level"))
     sourced = passages.unionByName(handed, allowMissingColumns=True).withColumn("source", F.max(original).over(in_slot))
     votes = sourced.where("level > 0 AND source IS NOT NULL").groupBy("message_id", "level", "source")
