@@ -26,8 +26,8 @@ def fit_block_labeller(
     pages: DataFrame,
     sample_pages: int = 200,
     sample_page_bytes: int = 200_000,
-    layouts: int = 1600,
-    updates: int = 250,
+    layouts: int = 3000,
+    updates: int = 500,
     seed: int = 0,
 ) -> lstm.Weights:
     """Train on at most `sample_pages` distinct pages, chosen by hash among those of at most `sample_page_bytes`.

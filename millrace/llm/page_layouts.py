@@ -1,7 +1,7 @@
 """Training pages for the block labeller: a crawl's own prose, set in random layouts whose article is known.
 
 A crawl has no labels, and the pages whose markup gives them away are the easy ones. These layouts range from
-semantic tags through class names to bare `div`s, so that the labeller also learns to judge by context.
+semantic tags through class names to bare `div`s and tables, so that the labeller also learns to judge by context.
 """
 
 from __future__ import annotations
@@ -33,16 +33,20 @@ class PageComposer:
         words = words or "|".join(_PHRASES.values()).replace("|", " ").split()
         self._words = [html.escape(word.replace(ARTICLE_MARK, "")) for word in words]
         self._random = random.Random(seed)
-        self._semantic = self._hinted = 1.0
+        self._semantic, self._hinted, self._tabular = 1.0, 1.0, False
 
     def page(self) -> str:
-        self._semantic, self._hinted = self._random.choice([0, 0.6, 1]), self._random.choice([0, 0.6, 0.9, 1])
-        article = self._article() if self._chance(0.96) else ""
+        self._tabular, self._hinted = self._chance(0.1), self._random.choice([0, 0.6, 0.9, 1])
+        self._semantic = 0 if self._tabular else self._random.choice([0, 0.6, 1])
+        if self._chance(0.2):
+            return self._article(notes=0.7) if self._chance(0.6) else self._note()
+        article = self._article(notes=0.15) if self._chance(0.96) else ""
         column = self._some(0.1, "menu advert notice") + article + self._some(0.3, "details sidebar advert form")
         column = self._wrap(column + self._some(0.5, "comments"))
         middle = self._wrap(self._some(0.2, "sidebar menu") + column + self._some(0.4, "sidebar"))
         top = self._some(0.65, "header menu") + self._some(0.3, "notice advert form")
-        return self._wrap(top + middle + self._some(0.85, "footer") + self._some(0.2, "notice hidden"))
+        rows = [top, middle, self._some(0.85, "footer") + self._some(0.2, "notice hidden")]
+        return self._wrap(f"<table><tr>{'<tr>'.join(rows)}</table>" if self._tabular else "".join(rows))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -66,8 +70,10 @@ class PageComposer:
         return f'<a href="/">{self._prose(most_words, role)}</a> '
 
     def _links(self, most_words: int, role: str) -> str:
-        if self._chance(0.35):
-            return self._tag("div p", self._several(lambda: self._link(most_words, role) + "| ", 6))
+        if self._chance(0.7 if self._tabular else 0.35):
+            separator = self._random.choice(["| ", "<br>"])
+            line = self._several(lambda: self._link(most_words, role) + separator, 6)
+            return self._tag("div p", line) if self._chance(0.5) else line
         return self._tag("ul ul ol", self._several(lambda: self._tag("li", self._link(most_words, role)), 6))
 
     def _content_name(self, probability: float) -> str:
@@ -75,6 +81,8 @@ class PageComposer:
 
     def _wrap(self, inner: str) -> str:
         """Containers around the article. Some carry a misleading hint, such as `with-sidebar`."""
+        if self._tabular:
+            return inner
         if self._chance(0.04):
             return self._box(self._random.choice(["sidebar", "form", "advert", "menu", "comments"]), inner)
         if self._chance(0.05):
@@ -87,7 +95,8 @@ class PageComposer:
         if tags and self._chance(self._semantic * 0.8):
             return self._tag(tags.split()[0], inner)
         name = self._random.choice(names.split()) * (role == "hidden" or self._chance(self._hinted))
-        return self._tag("div div div section", inner, name and f"{self._content_name(0.15)} {name}")
+        tags = "td" if self._tabular else "div div div section"
+        return self._tag(tags, inner, name and f"{self._content_name(0.15)} {name}")
 
     def _some(self, probability: float, roles: str) -> str:
         chosen = [role for role in roles.split() if self._chance(probability)]
@@ -124,7 +133,20 @@ class PageComposer:
         entry = self._entry(self._tag("div p h4", author) * self._chance(0.7))
         return self._box("comments", entry) if self._chance(0.4) else entry
 
-    def _article(self) -> str:
+    def _article(self, notes: float) -> str:
+        tags = "td" if self._tabular else "article article main" if self._chance(self._semantic) else "div"
+        in_cell, self._tabular = self._tabular, False
+        inner = self._note() if self._chance(notes) else self._story()
+        self._tabular = in_cell
+        return self._tag(tags, inner, self._content_name(0.7))
+
+    def _note(self) -> str:
+        """An article of a single block, from one word to a whole text that only line breaks divide."""
+        text = ARTICLE_MARK + self._prose(self._random.choice([3, 30, 400]))
+        title = self._tag("h1", ARTICLE_MARK + self._prose(10)) * self._chance(0.5)
+        return title + (self._tag("p", text) if self._chance(0.5) else text)
+
+    def _story(self) -> str:
         def marked(tags: str, most_words: int) -> str:
             link = f" {self._link(4)}{self._prose(most_words)}" * self._chance(0.15)
             return self._tag(tags, ARTICLE_MARK + self._prose(most_words) + link, self._content_name(0.05))
@@ -152,6 +174,4 @@ class PageComposer:
         body = self._tag("div", body, self._content_name(0.8)) if self._chance(0.3) else body
         title = marked("h1 h1 h1 h1 h2", 12) * self._chance(0.9) + self._some(0.25, "details")
         title = self._box("header", title) if self._chance(0.2) else title
-        inner = title + body + self._some(0.08, "details footer sidebar comments")
-        tags = "article article main" if self._chance(self._semantic) else "div"
-        return self._tag(tags, inner, self._content_name(0.7))
+        return title + body + self._some(0.08, "details footer sidebar comments")

@@ -36,6 +36,10 @@ LAYOUTS = {
         <article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}<div class="ad-slot">Boots at half price, this week only.</div>
         <p>{PARAGRAPHS[1]}<script>show("</p>")</script><p>{PARAGRAPHS[2]}
         <form><label>Your email</label><input><button>Subscribe</button></form></article>""",
+    "table cells": f"""
+        <table><tr><td><a href="/">Home</a> | <a href="/n">News</a>
+        <tr><td><a href="/a">Sport</a><br><a href="/b">Weather</a><td><h1>{TITLE}</h1>{"<br>".join(PARAGRAPHS)}
+        <tr><td>&copy; Valley Post</table>""",
     "no hints": f"""
         <div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><a href="/a">Privacy policy</a> | <a href="/b">Terms of use</a></div>""",
