@@ -155,14 +155,18 @@ class Memo:
 
     def look_up(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """A table of values, and the row of each word in it."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
-        self._words, self._values = coded.dictionary, values
+        coded = words.cast(pa.string()).dictionary_encode()
+        asked_as = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(coded.dictionary), -1)
+        rows[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = coded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        values = pa.concat_arrays([self._values, self._compute(new)])
+        self._words, self._values = pa.concat_arrays([self._words, new]), values
         while len(self._words) and self._words.nbytes + self._values.nbytes > self._most_bytes:
             kept = len(self._words) * 7 // 8
             self._words, self._values = self._words[:kept], self._values[:kept]
-        return values, coded.indices[known:].to_numpy()
+        return values, rows[coded.indices.to_numpy()]
 
     def joined(self, words: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the values are lists: the items of all words in order, and the offsets of each text's items."""

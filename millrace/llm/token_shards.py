@@ -8,12 +8,14 @@ those of the attempts that counted. A lost executor can thus leave an unlisted f
 from __future__ import annotations
 
 import itertools
+import string
 import uuid
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tokenizers import Tokenizer
 from millrace.llm.batches import (
     SLICE_BYTES,
     Memo,
+    bytes_of,
     flatten,
     lists_of,
     offsets_of,
@@ -53,7 +56,7 @@ def write_token_shards(
 
     Returns the manifest: each shard's file, start (the ids before it) and n_tokens. `folder` is a path or URI that
     both Spark and Arrow can open, and must hold no manifest yet. Set `word_by_word` for a tokenizer that drops
-    white space: each distinct word is then encoded only once, with the same result.
+    white space and parts words from punctuation: each distinct word is then encoded only once, with the same result.
 
     A null or empty text is just the end id. Null doc_ids come first, rows that share one follow in an order
     fixed by their texts, and repeated rows are all written. An empty table gives an empty manifest. Other
@@ -90,7 +93,9 @@ def write_token_shards(
     order = [F.col("doc_id"), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty("text").alias("text"))
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    shards = in_order.mapInArrow(write, "file string, number long, n_tokens long").withColumn("task", F.spark_partition_id())
+    shards = in_order.mapInArrow(write, "file string, number long, n_tokens long")
+    shards = shards.withColumn("task", F.spark_partition_id())
+    # This window has one row per shard.
     start = F.sum("n_tokens").over(Window.orderBy("task", "number")) - F.col("n_tokens")
     shards.select("file", start.alias("start"), "n_tokens").write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
@@ -114,7 +119,8 @@ def read_token_shards(spark: SparkSession, folder: str, packed: bool = False) ->
 
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartitionByRange(max(1, manifest.count()), "start")
-    return one_each.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    ids_type = "binary" if packed else "array<int>"
+    return one_each.mapInArrow(read, f"doc_id long, start long, n_tokens long, ids {ids_type}")
 
 
 def _documents(reader: PlaneReader, shard_start: int, packed: bool) -> Iterator[pa.RecordBatch]:
@@ -140,21 +146,46 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._tokenizer.get_vocab()
+        self._word_ends = np.array([vocabulary[token] for token in vocabulary if token.endswith(suffix)], np.int32)
+        special = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in string.punctuation if mark not in special])
         self._words = Memo(self._encode_words) if word_by_word else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets."""
         if self._words:
-            return self._words.joined(*split_words(texts))
-        encoded = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        ids, offsets = flatten(pa.array(encoded, pa.list_(pa.int32())))
+            return self._words.joined(*split_words(self._with_marks_apart(texts)))
+        ids, offsets = flatten(pa.array(map(self._ids_of, texts.to_pylist()), pa.list_(pa.int32())))
         return ids.to_numpy(), offsets
 
+    def _with_marks_apart(self, texts: pa.Array) -> pa.Array:
+        """Put a space between a letter and the punctuation after it, so that `word,` is no new word."""
+        data, offsets = bytes_of(texts)
+        marks = np.flatnonzero(self._is_mark[data])
+        marks = marks[(data[marks - 1] >= ord("a")) & (data[marks - 1] <= ord("z"))]
+        return strings_of(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets)).view(pa.string())
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, sizes = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            sizes += np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)).tolist()
-        return lists_of(np.array(ids, np.int32), offsets_of(sizes))
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        calls = [
+            (rows, self._encode_some(words.take(rows).to_pylist(), plain))
+            for plain in (True, False)
+            for rows in np.array_split(np.flatnonzero(is_plain == plain), len(words) // _WORDS_PER_CALL + 1)
+        ]
+        rows, encoded = zip(*calls)
+        return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(rows)))
+
+    def _encode_some(self, words: list[str], only_letters: bool) -> pa.Array:
+        """The library is twice as fast on one joined text, which will do if its ids show where each word ends."""
+        if only_letters and len(self._word_ends):
+            ids = self._ids_of(" ".join(words))
+            if len(ends := np.flatnonzero(np.isin(ids, self._word_ends))) == len(words):
+                return lists_of(ids, np.append(0, ends + 1))
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return lists_of(np.array(encoding.ids, np.int32), offsets_of(sizes))
