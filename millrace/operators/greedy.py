@@ -11,7 +11,7 @@ solution tells each block how it is in fact entered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -21,11 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_micros, micros
+from millrace.operators.skew import join_on_keys
 from millrace.operators.timeline import BLOCK, Timeline, join_summary
 from millrace.session import materialize
 
 _FREE = -(2**63)
 _BLOCKS_MERGED_PER_LEVEL = 32
+_MOST_BLOCK_ROWS = 1_000_000
 
 
 def pick_greedily(line: Timeline, start: Column, until: Column) -> Timeline:
@@ -38,7 +40,7 @@ def pick_greedily(line: Timeline, start: Column, until: Column) -> Timeline:
     light = _walk(line.light.withColumn("_held", F.lit(_FREE)), line.keys, line.order)
     heavy = line.heavy
     if heavy is not None:
-        heavy = _walk_blocks(heavy, line.keys, line.order, line.blocks)
+        heavy = _walk_heavy(line)
     walked = replace(line, light=light, heavy=heavy)
     return walked.assign(picked=F.expr("_start > _held")).drop("_start", "_until", "_held")
 
@@ -86,12 +88,25 @@ def _first_above(values: np.ndarray, bars: np.ndarray, starts: np.ndarray, ends:
     return np.where(starts < ends, starts, len(values))
 
 
-def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int) -> DataFrame:
+def _walk_heavy(line: Timeline) -> DataFrame:
+    """A timeline's blocks grow with its input, so those too large for a Python worker are first cut into parts."""
+    # Blocks are cut by a sample, so one may be a few times as large as planned.
+    parts = -(-4 * line.block_rows // _MOST_BLOCK_ROWS)
+    if parts <= 1:
+        return _walk_blocks(line.heavy, line.keys, line.order, line.blocks, join_summary)
+    part = F.ntile(parts).over(Window.partitionBy(*line.keys, BLOCK).orderBy(*line.order)) - 1
+    finer = line.heavy.withColumn(BLOCK, F.col(BLOCK) * parts + part)
+    # The parts are too many to promise a small broadcast, but all small, so a plain join on them has no hot key.
+    walked = _walk_blocks(finer, line.keys, line.order, line.blocks * parts, join_on_keys)
+    return walked.withColumn(BLOCK, F.expr(f"int({BLOCK} div {parts})"))
+
+
+def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: int, join: Callable) -> DataFrame:
     if blocks == 1:
         return _walk(rows.withColumn("_held", F.lit(_FREE)), keys, order)
     rows, block = materialize(rows), [*keys, BLOCK]
     spans = rows.select(*block, "_start", "_until", F.struct(*order).alias("_place"))
-    spans = join_summary(spans, _hold_bounds(rows, keys), block)
+    spans = join(spans, _hold_bounds(rows, keys), block)
     crossings = spans.groupBy(*block).applyInArrow(_crossings, spans.schema)
     coarser = crossings.select(
         *keys,
@@ -101,9 +116,9 @@ def _walk_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blo
         F.expr(f"int({BLOCK} div {_BLOCKS_MERGED_PER_LEVEL})").alias(BLOCK),
     )
     fewer_blocks = -(-blocks // _BLOCKS_MERGED_PER_LEVEL)
-    solved = _walk_blocks(coarser, keys, ["_part", "_start"], fewer_blocks)
+    solved = _walk_blocks(coarser, keys, ["_part", "_start"], fewer_blocks, join)
     entered_with = solved.groupBy(*keys, F.col("_part").alias(BLOCK)).agg(F.min("_held").alias("_held"))
-    return _walk(join_summary(rows, entered_with, block), block, order)
+    return _walk(join(rows, entered_with, block), block, order)
 
 
 def _hold_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,6 +6,7 @@ Samples and size estimates here decide only how work is divided, never what come
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted
+from millrace.session import cached
 
 MIN_BLOCK_ROWS = "spark.millrace.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = 50_000
@@ -95,12 +97,14 @@ def _sorted_sample(
     """
     lot = F.rand(0) if has_copies else F.shiftrightunsigned(F.xxhash64(*keys, place), 11) / 2**53
     described = rows.select(F.xxhash64(*keys).alias("hash"), place.alias("place"), lot.alias("lot"))
-    while True:
-        sampled = described.where(F.col("lot") < rate)
-        sample = sampled.limit(_MOST_SAMPLES + 1).orderBy("hash", "place").toArrow()
-        if len(sample) <= _MOST_SAMPLES:
-            return sample, rate
-        rate *= 0.9 * _MOST_SAMPLES / sampled.count()
+    sampled = described.where(F.col("lot") < rate)
+    # A sample that may have to be thinned is kept, so that the source is evaluated only once.
+    may_be_large = estimated_bytes(rows) > _MOST_SAMPLES / rate * _LEAST_BYTES_PER_ROW
+    with cached(sampled) if may_be_large else nullcontext():
+        while len(sample := sampled.limit(_MOST_SAMPLES + 1).orderBy("hash", "place").toArrow()) > _MOST_SAMPLES:
+            rate *= 0.9 * _MOST_SAMPLES / sampled.count()
+            sampled = sampled.where(F.col("lot") < rate)
+    return sample, rate
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -87,6 +87,8 @@ def test_runs_collapse_with_null_as_a_label(spark, any_blocks):
 @pytest.mark.parametrize("holds", [[4], [0, 1, 2, 30], [150], [10_000]], ids=str)
 def test_greedy_picks_match_a_plain_loop(spark, any_blocks, monkeypatch, holds):
     monkeypatch.setattr(greedy, "_BLOCKS_MERGED_PER_LEVEL", 6)
+    if len(holds) > 1:
+        monkeypatch.setattr(greedy, "_MOST_BLOCK_ROWS", 10)
     chance, rows, expected = random.Random(2), [], []
     for key, count in [(1, 400), (None, 90), (2, 1)]:
         held = None
