@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
@@ -184,14 +184,14 @@ class ParquetTable:
         concurrently(*[partial(self._spark.sql, f"ALTER TABLE {self._name} {action}") for action in actions])
 
 
-def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
-    """The distinct values of partition columns, which are no more than a catalog is meant to hold."""
-    return [tuple(json.loads(values)) for (values,) in rows.select(_as_json(columns)).distinct().collect()]
+def partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, str]:
+    """The distinct values of partition columns, also as JSON. They are no more than a catalog is meant to hold."""
+    return {tuple(json.loads(values)): values for (values,) in rows.select(_as_json(columns)).distinct().collect()}
 
 
-def is_in(columns: Sequence[str], partitions: Iterable[Partition]) -> Column:
+def is_in(columns: Sequence[str], partitions: Mapping[Partition, str]) -> Column:
     """A filter that lets a scan skip all other partitions."""
-    return _as_json(columns).isin([F.to_json(F.lit(list(values)).cast("array<string>")) for values in partitions])
+    return _as_json(columns).isin(list(partitions.values()))
 
 
 def _as_json(columns: Sequence[str]) -> Column:

@@ -82,8 +82,8 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, subscription: Subscription) -> DataFrame:
     """Stream the subscribed records from a broker. This needs Spark's Kafka connector on the class path."""
-    reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-    return subscription.select(from_kafka_columns(reader.options(**subscription.kafka_options()).load()))
+    options = {"kafka.bootstrap.servers": servers, **subscription.kafka_options()}
+    return subscription.select(from_kafka_columns(spark.readStream.load(format="kafka", **options)))
 
 
 @dataclass(frozen=True)

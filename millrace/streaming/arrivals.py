@@ -115,7 +115,7 @@ class _ArrivalBuffer:
         since = _time(notes.get("until"))
         waiting = self._rows.read().where(self._from(since))
         feeds = [] if everything else [F.when(F.isnotnull(clock), self._arrival) for clock in self._clocks]
-        newest = waiting.agg(*map(F.max, feeds or [self._arrival])).first()
+        newest = list(waiting.agg(*map(F.max, feeds or [self._arrival])).first())
         until = since or datetime.min
         if None not in newest:
             until = max(until, min(newest) + (MICROSECOND if everything else -(self._delay or NO_TIME)))

@@ -39,6 +39,8 @@ BATCH_FORMS = {
     "live_takeover_alerts": "account_takeover_alerts",
     "live_window_firings": "early_window_firings",
 }
+# Takeovers are rare, so these jobs get input that has one in its first third.
+EARLY_TAKEOVER = dict.fromkeys(["live_fraud_monitor", "live_takeover_alerts"], dense_tables(seed=17))
 BATCH_JOBS = [
     "account_takeover_alerts",
     "amount_jump_alerts",
@@ -66,11 +68,11 @@ def test_batch_job(spark, tmp_path, name):
 
 @for_each_job(STREAMS)
 def test_stream_emits_as_it_goes_and_survives_a_stop_and_a_crash(spark, tmp_path, name):
-    leading, *others = STREAMS[name]
-    pieces = {leading: in_arrival_order(TABLES[leading], 3)}
+    (leading, *others), tables = STREAMS[name], EARLY_TAKEOVER.get(name, TABLES)
+    pieces = {leading: in_arrival_order(tables[leading], 3)}
     for table in others:
         second, third = (pc.field("arrival_time") >= piece["arrival_time"][0] for piece in pieces[leading][1:])
-        pieces[table] = [TABLES[table].filter(part) for part in (~second, second & ~third, third)]
+        pieces[table] = [tables[table].filter(part) for part in (~second, second & ~third, third)]
     deliver(tmp_path, "profile_versions", TABLES["profile_versions"])
     options = RunOptions(str(tmp_path / "output"), files_per_batch=1, max_delay=MAX_DELAY)
 

@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from millrace.functions.times import DAY
 from millrace.jobs.catalog import all_jobs
 from millrace.streaming.run import RunOptions
 from tests.support import assert_matches_sql, data_dir, deliver, for_each_job, in_arrival_order, tuples, with_crash
 
 JOBS = all_jobs()
 
-# The jobs that never wait for a watermark, with the tables that each reads as streams.
+# The jobs, with the tables that each reads as streams.
 STREAMS = {
     "active_orders_per_customer": ["db_changes"],
     "cdc_replicate_tables": ["db_changes"],
@@ -83,4 +84,7 @@ def run_in_pieces(spark, folder: Path, name: str, streams: list[str], options: R
 @for_each_job(STREAMS)
 def test_job_resumes_without_loss_or_duplicates(spark, tmp_path, name):
     options = RunOptions(str(tmp_path / "output"), files_per_batch=1)
+    if name == "merchant_silence_alerts":
+        # Its timers fire before the end of the input only under a watermark.
+        options = replace(options, max_delay=2 * DAY, final=True)
     assert run_in_pieces(spark, tmp_path, name, STREAMS[name], options)

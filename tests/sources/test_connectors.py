@@ -7,13 +7,14 @@ import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.jobs.connectors.brokers import drain_queue
 from millrace.sources.formats import FORMAT_OPTIONS, read_files, write_files
 from millrace.sources.jdbc import JdbcTable, embedded_database
 from millrace.sources.queue import StagingWriter, enqueue, read_committed
 from millrace.sources.schemas import SCHEMAS
-from millrace.sources.topics import Subscription, from_kafka_columns
+from millrace.sources.topics import Subscription, from_kafka_columns, stream_kafka
 from millrace.streaming.run import RunOptions
 from tests.support import assert_rows, at
 
@@ -102,6 +103,16 @@ def test_kafka_options_and_columns(spark):
     assert_rows(from_kafka_columns(kafka), [(2 * 65536 + 1, "a", 1, 2, at(0), "k", None, b"\xff")])
 
 
+def test_a_broker_is_asked_for_the_subscription_and_read_up_to_its_end(spark, monkeypatch):
+    columns = ["'a' topic", "0 partition", "id offset", "now() timestamp", "X'' key", "X'' value"]
+    asked, served = {}, spark.range(4).selectExpr(*columns)
+    monkeypatch.setattr(DataStreamReader, "load", lambda reader, **options: asked.update(options) or served)
+    read = stream_kafka(spark, "nowhere:1", Subscription(["a"], end={"a": {0: 2}}))
+    assert asked.items() >= {"format": "kafka", "kafka.bootstrap.servers": "nowhere:1", "subscribe": "a"}.items()
+    assert read.dtypes == records(spark).dtypes
+    assert_rows(read.select("log_offset"), [(0,), (1,)])
+
+
 def test_the_queue_source_resumes_each_split_and_finds_new_ones(spark, tmp_path):
     queue, options = str(tmp_path / "queue"), RunOptions(str(tmp_path / "output"))
     enqueue(records(spark, ("a/é", 0, -5), ("a/é", 0, 70), ("a/é", 0, 70), ("", 1, 0)), queue)
