@@ -7,12 +7,13 @@ scan of the pre-token. A megabyte without a space therefore takes seconds instea
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
+from collections.abc import Iterator
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +25,19 @@ from millrace.llm.batches import (
     flatten,
     lists_of,
     map_texts,
+    offsets_of,
     per_worker,
     slices,
     strings_of,
+    text_slices,
 )
 from millrace.llm.vocabulary import read_ranks
 
 # The published split pattern of the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LAST_WHITE_SPACE = 0x3000
+_BYTES_MERGED_AT_ONCE = 16 << 10
+_NONE = -1
 
 
 class BytePairCodec:
@@ -63,91 +68,113 @@ class BytePairCodec:
 
 
 class RankQueue:
-    """Positions by rank. `pop` gives the leftmost position of the lowest rank."""
+    """Positions in one bucket per rank, under a tree of 64-bit words that says which buckets are occupied."""
 
     def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = defaultdict(list)
+        self._buckets: list[list[int]] = [[] for _ in range(ranks)]
         self._levels: list[list[int]] = []
+        self._lowest = 0
         while ranks > 1 or not self._levels:
             ranks = (ranks + 63) >> 6
             self._levels.append([0] * ranks)
 
-    def __bool__(self) -> bool:
-        return self._levels[-1][0] != 0
-
     def push(self, rank: int, position: int) -> None:
-        heapq.heappush(self._buckets[rank], position)
+        if not (bucket := self._buckets[rank]):
+            self._mark(rank)
+        heappush(bucket, position)
+
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Give an empty bucket some positions, in ascending order."""
+        self._mark(rank)
+        self._buckets[rank] = positions
+
+    def drain(self) -> Iterator[tuple[int, int]]:
+        """Always the leftmost position of the lowest rank, also of those that are pushed meanwhile."""
+        while self._levels[-1][0]:
+            rank = 0
+            for words in reversed(self._levels):
+                rank = rank << 6 | (words[rank] & -words[rank]).bit_length() - 1
+            self._lowest, bucket = rank, self._buckets[rank]
+            while bucket and self._lowest == rank:
+                yield rank, heappop(bucket)
+            if not bucket:
+                self._clear(rank)
+
+    def _mark(self, rank: int) -> None:
+        self._lowest = min(self._lowest, rank)
         for words in self._levels:
-            before = words[rank >> 6]
-            words[rank >> 6] = before | 1 << (rank & 63)
-            if before:
-                break
+            words[rank >> 6] |= 1 << (rank & 63)
             rank >>= 6
 
-    def pop(self) -> tuple[int, int]:
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heapq.heappop(bucket)
-        if not bucket:
-            index = rank
-            for words in self._levels:
-                index >>= 6
-                words[index] &= words[index] - 1
-                if words[index]:
-                    break
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. The queue must be empty, and is left so."""
-    if piece in ranks:
-        return [ranks[piece]]
-    end = len(piece)
-    following, preceding = list(range(1, end + 2)), list(range(-1, end))
-    # The rank of merging the part at each position with the next. A queued entry that differs is stale.
-    offered: list[int | None] = [None] * end
-
-    def offer(start: int) -> None:
-        stop = following[following[start]]
-        rank = offered[start] = ranks.get(piece[start:stop]) if stop <= end else None
-        if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(end - 1):
-        offer(start)
-    while queue:
-        rank, start = queue.pop()
-        if offered[start] != rank:
-            continue
-        absorbed = following[start]
-        offered[absorbed] = None
-        following[start] = following[absorbed]
-        preceding[following[start]] = start
-        offer(start)
-        if start:
-            offer(preceding[start])
-
-    ids, start = [], 0
-    while start < end:
-        ids.append(ranks[piece[start : following[start]]])
-        start = following[start]
-    return ids
+    def _clear(self, rank: int) -> None:
+        for words in self._levels:
+            words[rank >> 6] &= ~(1 << (rank & 63))
+            if words[rank := rank >> 6]:
+                break
+
+
+class Merger:
+    """Merges many pre-tokens at once. They lie end to end and share one queue, so each rank is found only once."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._ranks, self._queue = ranks, RankQueue(max(ranks.values()) + 1)
+        self._of_byte = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._of_two_bytes = np.array([ranks.get(pair.to_bytes(2), _NONE) for pair in range(1 << 16)], np.int32)
+
+    def __call__(self, pre_tokens: pa.Array) -> pa.Array:
+        """The ids of each pre-token. One that is a token as it stands is not merged."""
+        pieces = pre_tokens.cast(pa.binary())
+        merged = pa.concat_arrays([self._merge(pieces[part]) for part in text_slices(pieces, _BYTES_MERGED_AT_ONCE)])
+        whole = pa.array(map(self._ranks.get, pieces.to_numpy(zero_copy_only=False)), pa.int32())
+        return pc.if_else(whole.is_valid(), lists_of(whole, np.arange(len(whole) + 1)), merged)
+
+    def _merge(self, pieces: pa.Array) -> pa.Array:
+        data, offsets = bytes_of(pieces)
+        text, end, rank_of, push = data.tobytes(), len(data), self._ranks.get, self._queue.push
+        is_border = np.isin(np.arange(end + 1), offsets).tolist()
+        following, preceding, ids = list(range(1, end + 2)), list(range(-1, end)), self._of_byte[data].tolist()
+        # The rank of merging the part at each position with the next. A queued entry that differs is stale.
+        offered = self._offer_pairs(data, offsets)
+        for rank, start in self._queue.drain():
+            if offered[start] != rank:
+                continue
+            absorbed = following[start]
+            after = following[start] = following[absorbed]
+            preceding[after], ids[start] = start, rank
+            ids[absorbed] = offered[absorbed] = offered[start] = _NONE
+            if not is_border[after]:
+                rank = offered[start] = rank_of(text[start : following[after]], _NONE)
+                if rank != _NONE:
+                    push(rank, start)
+            if not is_border[start]:
+                before = preceding[start]
+                rank = offered[before] = rank_of(text[before:after], _NONE)
+                if rank != _NONE:
+                    push(rank, before)
+        ids = np.array(ids, np.int32)
+        return lists_of(ids[ids != _NONE], offsets_of(ids != _NONE)[offsets])
+
+    def _offer_pairs(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        offered = self._of_two_bytes[data.astype(np.intp) << 8 | np.roll(data, -1)]
+        offered[offsets[1:] - 1] = _NONE
+        order = np.argsort(offered, kind="stable")
+        ranks, firsts = (values.tolist() for values in np.unique(offered[order], return_index=True))
+        positions = order.tolist()
+        for rank, first, last in zip(ranks, firsts, [*firsts[1:], None]):
+            if rank != _NONE:
+                self._queue.fill(rank, positions[first:last])
+        return offered.tolist()
 
 
 class _Encoder:
     """Cuts texts into words, splits the new words into pre-tokens, and merges the new pre-tokens."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        self._queue = RankQueue(max(ranks.values()) + 1)
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._may_end_space = np.zeros(256, bool)
         spaces = regex.findall(r"\s", "".join(map(chr, range(_LAST_WHITE_SPACE + 1))))
         self._may_end_space[[space.encode()[-1] for space in spaces]] = True
-        self._pre_tokens = Memo(self._merge)
+        self._pre_tokens = Memo(Merger(ranks))
         self._words = Memo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -161,13 +188,9 @@ class _Encoder:
         return lists_of(*self._words.joined(strings_of(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        pre_tokens = pa.array(map(self._split, words.to_pylist()), pa.list_(pa.string()))
+        pre_tokens = pa.array(map(self._split, words.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
         return lists_of(*self._pre_tokens.joined(*flatten(pre_tokens)))
 
-    def _merge(self, pre_tokens: pa.Array) -> pa.Array:
-        pieces = pre_tokens.cast(pa.binary()).to_pylist()
-        return pa.array([merge_bytes(piece, self._ranks, self._queue) for piece in pieces], pa.list_(pa.int32()))
-
 
 def _tokens_by_rank(ranks: dict[bytes, int]) -> pa.Array:
     tokens = {rank: token for token, rank in ranks.items()}

@@ -20,16 +20,17 @@ def library_encoder(name):
     return tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-@given(st.lists(st.none() | st.tuples(st.sampled_from([0, 1, 63, 64, 4095, 4096, 49_999]), st.integers(0, 9))))
+@given(st.lists(st.none() | st.tuples(st.sampled_from([0, 1, 63, 64, 4095, 4096, 4999]), st.integers(0, 9))))
 def test_the_rank_queue_behaves_like_a_heap(steps):
-    queue, heap = RankQueue(50_000), []
-    for entry in [*steps, *[None] * len(steps)]:
+    queue, heap = RankQueue(5000), []
+    drained = queue.drain()
+    for entry in steps:
         if entry:
             queue.push(*entry)
             heapq.heappush(heap, entry)
         elif heap:
-            assert queue.pop() == heapq.heappop(heap)
-        assert bool(queue) == bool(heap)
+            assert next(drained) == heapq.heappop(heap)
+    assert list(drained) == sorted(heap)
 
 
 @pytest.mark.parametrize("name", [MULTILINGUAL_RANKS, "byte_bpe_50k.tiktoken"])
