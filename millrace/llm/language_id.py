@@ -7,6 +7,7 @@ Training is expectation-maximisation over the word counts of all labelled docume
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -33,7 +34,8 @@ from millrace.llm.vocabulary import read_ranks
 
 UNDETERMINED = "und"
 # Longer runs of letters, as in scripts without spaces, are read as several words.
-_WORD = r"\p{L}[\p{L}\p{M}]{0,63}"
+_LONGEST_WORD = 64
+_WORD = rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{_LONGEST_WORD - 1}}}"
 # Smoothing weighs as much as this many pieces, or this share of a language's own if that is more.
 _SMOOTHING_PIECES, _SMOOTHING_SHARE = 2500, 0.02
 _RAREST_BYTE = 1e-4
@@ -177,9 +179,13 @@ class Lattice:
 
 def _letter_words(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words in runs of text, each after a space as in the vocabulary, and the run of each."""
-    find = regex.compile(_WORD).findall
-    words, offsets = flatten(pa.array([find(run.lower()) for run in runs.to_pylist()], pa.list_(pa.string())))
-    return pc.binary_join_element_wise("", words, " "), np.repeat(np.arange(len(runs)), np.diff(offsets))
+    runs = pc.utf8_lower(pc.ascii_trim(runs.cast(pa.string()), string.punctuation))
+    is_word = pc.and_(pc.utf8_is_alpha(runs), pc.less_equal(pc.utf8_length(runs), _LONGEST_WORD))
+    plain, mixed = (np.flatnonzero(is_word.to_numpy(zero_copy_only=False) == wanted) for wanted in (True, False))
+    found = map(regex.compile(_WORD).findall, runs.take(mixed).to_pylist())
+    words, offsets = flatten(pa.array(found, pa.list_(pa.string())))
+    words = pc.binary_join_element_wise("", pa.concat_arrays([runs.take(plain), words]), " ")
+    return words, np.append(plain, np.repeat(mixed, np.diff(offsets)))
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
