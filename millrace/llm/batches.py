@@ -19,6 +19,7 @@ T = TypeVar("T")
 
 SLICE_BYTES = 4 << 20
 _MEMO_BYTES = 32 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(column: Column | str) -> Column:
@@ -26,11 +27,26 @@ def text_or_empty(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(as_column(column).cast("string")), F.lit(""))
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python one slice at a time, unless the session has been told otherwise.
+
+    A batch is held several times over outside the JVM's heap. Spark reads this setting only when a query runs.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
+def release_memory() -> None:
+    """Arrow's allocator would otherwise keep its peak for as long as the worker lives, also while it is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *data: Any) -> Callable[[], T]:
     """A function for tasks that returns `build(*data)`, made once in each Python worker.
 
     `data` is broadcast, so it must be of bounded size, and of built-in or NumPy types.
     """
+    prefer_small_batches(spark)
     shared = spark.sparkContext.broadcast({"data": data})
 
     def get() -> T:
@@ -48,7 +64,9 @@ def map_texts(
     """The column of `apply`, which is given a few megabytes of whole texts at a time and never a null."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([apply(texts[part]) for part in text_slices(texts, slice_bytes)])
+        results = pa.concat_arrays([apply(texts[part]) for part in text_slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     return F.arrow_udf(on_batch, returns)(text_or_empty(column))
 
@@ -69,6 +87,7 @@ def map_groups(
                 yield from apply(batch[:last_group])
         for batch in held:
             yield from apply(batch)
+        release_memory()
 
     return rows.repartition(key).sortWithinPartitions(key, order).mapInArrow(on_partition, returns)
 

@@ -25,6 +25,7 @@ from millrace.llm.batches import (
     flatten,
     map_texts,
     per_worker,
+    release_memory,
     split_words,
     text_or_empty,
     text_slices,
@@ -41,7 +42,7 @@ _SMOOTHING_PIECES, _SMOOTHING_SHARE = 2500, 0.02
 _RAREST_BYTE = 1e-4
 _PRIOR_OF_NO_LANGUAGE = 0.001
 _LATTICE_CELLS = 1 << 20
-_MOST_PENDING_COUNTS = 1_000_000
+_MOST_PENDING_COUNTS = 750_000
 
 
 @dataclass(frozen=True)
@@ -212,6 +213,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pending = []
     if pending:
         yield from totals(pending)
+    release_memory()
 
 
 def _expected_uses(counts: DataFrame, trie: Callable[[], PieceTrie], log_pieces: np.ndarray) -> np.ndarray:
