@@ -42,7 +42,7 @@ _WORD_BITS |= dict.fromkeys(ARTICLE_WORDS.split(), _BIT["content"])
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 
 _WORD_BUCKETS = 128
-_MEASURES = 14
+_MEASURES = 15
 FEATURES = 2 * len(ROLES) + len(FURNITURE) + _MEASURES + _WORD_BUCKETS
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -169,6 +169,7 @@ class Blocks:
             np.minimum(np.log1p(length), 7) / 2 - 2,
             1 - prose / length.clip(1),
             ends_sentence.to_numpy(zero_copy_only=False),
+            pc.match_substring(self.texts, "©").to_numpy(zero_copy_only=False),
             np.minimum(self._depth, 12) / 6,
             *steps,
             *self._in_containers(prose) / (page_prose + 1),

@@ -119,6 +119,8 @@ class PageComposer:
             return heading + self._several(self._comment, 5) + self._some(0.3, "form")
         if role == "form":
             return heading + text * self._chance(0.6) + self._tag("button", self._prose(2, role))
+        if role == "footer" and self._chance(0.4):
+            return f"© {self._prose(8)}"
         if role == "details":
             return self._prose(4, role) + self._link(2) * self._chance(0.7)
         return text + self._links(2, role) * self._chance(0.4 if role == "footer" else 0.1)
