@@ -66,8 +66,8 @@ class VectorIndex:
         """Cluster `items` by spherical k-means, by default into the square root of their number, and store them.
 
         Passes over all items go on until one more would raise the mean similarity by less than `tolerance`. By
-        default, `probes` is four times the square root of the number of cells, which finds about 95% of the true
-        neighbours even among a million vectors of 32 numbers without any clusters.
+        default, `probes` is four times the square root of the number of cells. `probes_for_recall` measures
+        how many your own queries need.
         """
         spark = items.sparkSession
         with cached(items.select("item_id", "vector")) as items:
