@@ -33,7 +33,7 @@ class TextClassifier:
         label: str,
         output: str,
         word_pairs: bool = False,
-        buckets: int = 1 << 18,
+        buckets: int = 1 << 15,
         penalty: float = 0.002,
     ) -> TextClassifier:
         """Fit to the boolean SQL expression `label`.
