@@ -127,7 +127,7 @@ def test_a_replica_gains_late_announced_columns_and_quarantines_bad_changes(spar
     customers = Table.open(spark, str(tmp_path / "lake" / "customers")).read()
     assert_rows(customers.select("name", "locale"), [("a", "en"), ("b", "fr")])
     assert_rows(
-        Table.open(spark, str(tmp_path / "lake" / "quarantine")).read().select("lsn", "problem"),
+        spark.read.parquet(str(tmp_path / "lake" / "quarantine")).select("lsn", "problem"),
         [(8, "unreadable_image")],
     )
 

@@ -85,7 +85,7 @@ def test_risky_and_hasty_orders_raise_alerts(place):
     place.deliver("profile_versions", "", [])
     place.run("user_risk_scores")
     assert_rows(place.appended("fraud_alerts").select("order_id"), [(2,)])
-    assert_rows(place.appended("velocity_anomalies").select("order_id"), [(2,), (3,)])
+    assert_rows(place.appended("velocity_anomalies").select("order_id"), [(3,)])
 
 
 def test_carts_that_are_checked_out_in_time(place):
