@@ -1,9 +1,9 @@
 """Finding test items in training documents, also where they were edited: seed with rare n-grams, then align.
 
-A first scan counts in how many documents each n-gram of the benchmark occurs. The rare ones become seeds. A
-second scan joins every document with the seeds and aligns the passage around each hit with the seed's item by
-Smith-Waterman. The benchmark is the broadcast side of that join, so no text is shuffled; one that is too large
-to broadcast is taken in parts.
+A first scan counts in how many documents each n-gram of the benchmark occurs. A second scan joins every document
+with the n-grams and aligns the passage around each hit with the n-gram's item by Smith-Waterman: at once for a
+rare seed, and for a common one unless the passage provably scores too low. The benchmark is the broadcast side of
+that join, so no text is shuffled; one that is too large to broadcast is taken in parts.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +24,7 @@ from millrace.session import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 _GRAM_BASE = 0x2545F4914F6CDD1D
 _WORDS_ALIGNED_AT_ONCE = 200_000
+_HITS_AT_ONCE = 200_000
 _LEAKS = "array<struct<score: long, similarity: double, item_id: long, start_word: long, end_word: long>>"
 
 _Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -32,14 +32,14 @@ _Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When an alignment is a leak, and which n-grams of `seed_words` words are seeds.
+    """When an alignment is a leak, and which n-grams of `seed_words` words are rare.
 
     An alignment must score as much as an exact copy of `share` of the item would. That demand is at least
     `least_words` (or the whole item, if shorter) and at most `enough_words`.
 
-    An n-gram is rare if it occurs in at most `rare_share` of the documents, or in at most `rare_documents`. The
-    rarest n-gram within any `least_words` words is a seed however common it is, so an exact copy is always
-    found, even of an item that has leaked into much of the corpus.
+    An n-gram is rare if it occurs in at most `rare_share` of the documents, or in at most `rare_documents`. That
+    decides how a passage is examined and never changes a result: a copy that keeps one n-gram of the item is
+    found, even if it has leaked into much of the corpus.
     """
 
     seed_words: int = 3
@@ -120,6 +120,11 @@ class _ItemIndex:
         self.grams, self._gram_at = np.unique(hashes, return_inverse=True)
         self._sieve = np.zeros(32 << len(self.grams).bit_length(), bool)
         self._sieve[self.grams & len(self._sieve) - 1] = True
+        self._has_word = np.zeros(16 << len(self._words).bit_length(), bool)
+        self._has_word[self._word_slots(np.repeat(np.arange(len(texts)), np.diff(self._offsets)), self._words)] = True
+
+    def _word_slots(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
+        return (items * _GRAM_BASE + words) & len(self._has_word) - 1
 
     def _hashed_grams(self, words: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = None) -> _Hits:
         """The text, place and hash of each n-gram, or of those whose low bits are marked in `sieve`."""
@@ -139,19 +144,14 @@ class _ItemIndex:
         return rows[is_gram], places[is_gram], grams[is_gram]
 
     def seeds(self, frequencies: np.ndarray, documents: int, rule: LeakRule) -> np.ndarray:
-        """Two rows, sorted by the first: the n-gram and the item of each seed."""
-        frequency = frequencies[self._gram_at]
-        is_seed = frequency <= max(rule.rare_documents, rule.rare_share * documents)
-        for start, count in zip(*np.unique(self._items, return_index=True, return_counts=True)[1:]):
-            span = min(count, max(1, rule.least_words - self._width + 1))
-            windows = sliding_window_view(frequency[start : start + count], span)
-            is_seed[start + np.arange(len(windows)) + windows.argmin(axis=1)] = True
-        return np.ascontiguousarray(np.unique(np.stack([self._gram_at[is_seed], self._items[is_seed]]), axis=1))
+        """Three rows, sorted by the first: the item and the n-gram of each seed, and whether it is rare."""
+        items, grams = np.unique(np.stack([self._items, self._gram_at]), axis=1)
+        return np.stack([items, grams, frequencies[grams] <= max(rule.rare_documents, rule.rare_share * documents)])
 
     def leaks(self, texts: pa.Array, seeds: np.ndarray, item_ids: list[int | None], rule: LeakRule) -> pa.Array:
         """For each text, a list with its best alignment to each item that it leaks."""
         words, offsets = self.encode(texts)
-        rows, items, starts, ends = self._passages(words, offsets, seeds)
+        rows, items, starts, ends = np.concatenate(list(self._candidates(words, offsets, seeds, rule)), axis=1)
         sizes = np.diff(self._offsets)[items]
         aligned = [
             smith_waterman(words, starts[part], ends[part], self._words, self._offsets[items[part]], sizes[part])
@@ -170,19 +170,51 @@ class _ItemIndex:
         }
         return lists_of(pa.record_batch(described).to_struct_array(), rows[best].searchsorted(np.arange(len(offsets))))
 
-    def _passages(self, words: np.ndarray, offsets: np.ndarray, seeds: np.ndarray) -> list[np.ndarray]:
-        """The text, item, start and end of each stretch that could hold an alignment through a seed."""
+    def _candidates(
+        self, words: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, rule: LeakRule
+    ) -> Iterator[np.ndarray]:
+        """The passages to align, for a few items at a time, since thousands of items may share a common n-gram."""
         rows, places, grams = self.occurrences(words, offsets)
-        first = np.searchsorted(seeds[0], grams, "left")
-        hits, matched = ranges(first, np.searchsorted(seeds[0], grams, "right") - first)
-        order = np.lexsort((places[hits], seeds[1][matched]))
-        rows, places, items = rows[hits[order]], places[hits[order]], seeds[1][matched[order]]
+        by_gram, counts = np.argsort(grams), np.bincount(grams, minlength=len(self.grams))
+        firsts, seeds = offsets_of(counts), seeds[:, counts[seeds[1]] > 0]
+        borders = np.append(np.unique(seeds[0], return_index=True)[1], seeds.shape[1])
+        for part in slices(np.diff(offsets_of(counts[seeds[1]])[borders]), _HITS_AT_ONCE):
+            items, wanted, is_rare = seeds[:, borders[part.start] : borders[part.stop]]
+            matched, hits = ranges(firsts[wanted], counts[wanted])
+            order = np.lexsort((places[by_gram[hits]], items[matched]))
+            matched, hits = matched[order], by_gram[hits[order]]
+            passages, owners = self._passages(offsets, rows[hits], places[hits], items[matched])
+            is_kept = np.bincount(owners, is_rare[matched]) > 0
+            doubtful = np.flatnonzero(~is_kept)
+            for some in slices((passages[3] - passages[2])[doubtful], _WORDS_ALIGNED_AT_ONCE):
+                is_kept[doubtful[some]] = self._could_leak(words, *passages[1:, doubtful[some]], rule)
+            yield passages[:, is_kept]
+
+    def _passages(
+        self, offsets: np.ndarray, rows: np.ndarray, places: np.ndarray, items: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The text, item, start and end of each stretch around hits sorted by item and place; each hit's stretch."""
         # An alignment any longer than this has paid more for gaps than the whole item can earn.
         reach = np.diff(self._offsets)[items] * (1 - MATCH // GAP)
         starts, ends = np.maximum(places - reach, offsets[rows]), np.minimum(places + reach, offsets[rows + 1])
         opens = np.ones(len(rows), bool)
         opens[1:] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
-        return [rows[opens], items[opens], starts[opens], ends[np.roll(opens, -1)]]
+        return np.stack([rows[opens], items[opens], starts[opens], ends[np.roll(opens, -1)]]), np.cumsum(opens) - 1
+
+    def _could_leak(
+        self, words: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, rule: LeakRule
+    ) -> np.ndarray:
+        """Whether a run of each passage would reach the least score if every word that its item has were a match.
+
+        No alignment scores more than that, and words that share a slot only raise the bound, so no leak is lost.
+        """
+        sizes = np.diff(self._offsets)[items]
+        owners, places = ranges(starts, ends - starts)
+        gains = np.where(self._has_word[self._word_slots(items[owners], words[places])], MATCH, max(MISMATCH, GAP))
+        # Each passage starts below all sums before it, so no run crosses from one into the next.
+        sums = np.cumsum(gains) - owners * MATCH * len(gains)
+        runs = sums - np.minimum.accumulate(sums - gains)
+        return np.maximum.reduceat(runs, offsets_of(ends - starts)[:-1]) >= rule.least_scores(sizes)
 
 
 def smith_waterman(

@@ -6,6 +6,7 @@ import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from millrace.llm import decontamination
 from millrace.llm.batches import offsets_of
 from millrace.llm.decontamination import GAP, MATCH, MISMATCH, LeakRule, drop_leaks, find_leaks, smith_waterman
 from millrace.llm.folded_words import FoldedWords
@@ -76,6 +77,29 @@ def test_an_item_in_a_third_of_the_corpus_is_still_found_with_the_benchmark_in_p
     assert_rows(found.select("doc_id", "leaks.item_id"), [(number, [0] * (number % 3 == 0)) for number in range(300)])
 
 
+def test_an_edited_item_that_hundreds_of_documents_share_is_found(spark):
+    # Made-up leaks: item n with every n-th word replaced.
+    copies = {n: " ".join(word if at % n else "x" for at, word in enumerate(ITEMS[n].split(), 1)) for n in (5, 6, 7, 8)}
+    rows = [(number, embedded(copies[5 + number % 4], number)) for number in range(800)]
+    found = find_leaks(documents(spark, rows), benchmark(spark))
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(number, [5 + number % 4]) for number in range(800)])
+
+
+def test_common_seeds_find_what_rare_ones_do_also_a_few_hits_at_a_time(monkeypatch):
+    items = [prose(seed, 3 + seed, 12) for seed in range(30)]
+    texts = pa.array([prose(100 + seed, seed, 12 + seed % 20) for seed in range(300)])
+    index, rule = decontamination._ItemIndex(items, 3), LeakRule()
+
+    def leaks(frequency):
+        seeds = index.seeds(np.full(len(index.grams), frequency), len(texts), rule)
+        return index.leaks(texts, seeds, list(range(len(items))), rule).to_pylist()
+
+    expected = leaks(1)
+    assert any(expected) and leaks(300) == expected
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    assert leaks(300) == expected
+
+
 def test_dropping_copes_with_null_and_repeated_rows_on_both_sides(spark):
     items = [(None, ITEMS[0]), (1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (4, "word")]
     kept = [(1, "word"), (1, "word"), (None, "word"), (2, None), (3, "")]
