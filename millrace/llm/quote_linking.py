@@ -19,6 +19,9 @@ _PARAGRAPH = r"(?dm)^(>*+).++(?:\n\1[^>\n].*+)*+"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
 # A line such as "On Monday, Kim wrote:" before a quote, in English, German, French or Spanish.
 _ATTRIBUTION = r"(?dm)^(?=.*+(?<=:|: )\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió).*+"
+_SENTENCE_END = r"""[.!?…]["'”“’»)\]]*+(?=[\s\xa0])|[。！？]"""
+# Sentences shorter than this together, such as "Thanks.", recur by chance.
+_TELLING_BYTES = 16
 _SLOTS = 4096
 _DEPTHS_PER_BAND = 64
 
@@ -29,10 +32,11 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     Returns conversation_id (the id of its first message), turn, message_id, reply_to, role, and the text without
     quotes and their attribution lines. Turns count from 0 by distance from the first message, then by id.
 
-    A passage is a paragraph or a line, without case, white space and `>`, so quotes may be partial or wrapped
-    anew. A quoted passage points to the latest earlier message that has it as its own text. A message replies
-    to the one that its shallowest matched quote level points to; among several, to one that also quotes what is
-    nested in the quote, then to that of which most is quoted, then to the latest.
+    A passage is a paragraph, a line or a sentence, without case, white space and `>`, so a quote may be trimmed
+    and wrapped anew as long as one passage stays whole. A quoted passage points to the latest earlier message
+    that has it as its own text; a stock sentence amid a quote that is otherwise unknown is no match. A message
+    replies to the one that its shallowest matched quote level points to; among several, to one that also quotes
+    what is nested in the quote, then to that of which most is quoted, in all and in one piece, then to the latest.
 
     A null text is empty, and a null role stays null. A message with no matched quote starts a conversation. Rows
     that share an id are one message, with the greatest text and role. A row without an id stands alone, with
@@ -78,31 +82,41 @@ def _without(text: Column, characters: str) -> Column:
 
 
 def _passages(messages: DataFrame) -> DataFrame:
-    """The hash, quote level and length of each passage, and again of each paragraph with the quote nested in it."""
+    """The hash, quote level and length of each passage, and again of each paragraph with the quote nested in it.
+
+    A sentence counts as a match only once the `needed` length of its source is quoted.
+    """
 
     def measured(words: Column) -> Column:
         return F.struct(F.xxhash64(words).alias("hash"), F.octet_length(words).alias("length"))
 
     def described(paragraph: Column) -> Column:
         level = F.octet_length(paragraph) - F.octet_length(F.ltrim(paragraph, F.lit(">")))
-        lines = F.when(paragraph.contains("\n"), F.split(_without(paragraph, ">"), "\n")).otherwise(F.array())
-        passages = F.array_prepend(lines, _without(paragraph, ">\n"))
-        return F.struct(level.alias("level"), F.transform(passages, measured).alias("passages"))
+        lines = F.split(_without(paragraph, ">\r"), "\n")
+        wholes = F.array_distinct(F.array_prepend(lines, _without(paragraph, ">\r\n")))
+        sentences = F.array_remove(F.split(_without(paragraph, ">\n"), "\r"), "")
+        passages = F.transform(F.array_union(wholes, sentences), measured)
+        return F.struct(level.alias("level"), F.size(wholes).alias("wholes"), passages.alias("passages"))
 
     def first_at(level: int) -> Column:
         return F.get(F.filter("paragraphs", lambda paragraph: paragraph["level"] == level), 0)["passages"][0]["hash"]
 
-    paragraphs = F.regexp_extract_all(F.lower(_without(F.col("text"), " \t\xa0")), F.lit(_PARAGRAPH), 0)
+    # The texts have no carriage returns left, so one can mark the end of each sentence before the spaces go.
+    marked = F.regexp_replace("text", _SENTENCE_END, "$0\r")
+    paragraphs = F.regexp_extract_all(F.lower(_without(marked, " \t\xa0")), F.lit(_PARAGRAPH), 0)
     # Coming out of a generator, the parse cannot be copied into each expression that uses it.
     parsed = messages.select("message_id", F.explode(F.array(F.transform(paragraphs, described))).alias("paragraphs"))
     passages = (
         parsed.withColumn("nested", F.array(first_at(1), first_at(2)))
         .select("message_id", "nested", F.inline("paragraphs"))
-        .select("message_id", "level", "nested", F.posexplode("passages").alias("line", "own"))
-        .selectExpr("message_id", "level", "own.*", "if(line = 0, get(nested, level), NULL) AS nested")
+        .withColumn("needed", F.expr(f"least({_TELLING_BYTES}, passages[0].length div 2)"))
+        .select("message_id", "level", "nested", "wholes", "needed", F.posexplode("passages").alias("line", "own"))
+        .withColumn("needed", F.expr("if(line < wholes, 0, needed)"))
+        .selectExpr("message_id", "level", "needed", "own.*", "if(line = 0, get(nested, level), NULL) AS nested")
     )
     hashes = F.expr("if(nested IS NULL, array(hash), array(hash, xxhash64(hash, nested)))")
-    return passages.select("message_id", "level", "length", F.posexplode(hashes).alias("with_nested", "passage"))
+    hashed = F.posexplode(hashes).alias("with_nested", "passage")
+    return passages.select("message_id", "level", "length", "needed", hashed)
 
 
 def _replies(passages: DataFrame, slot: Column) -> DataFrame:
@@ -120,8 +134,9 @@ def _replies(passages: DataFrame, slot: Column) -> DataFrame:
     in_slot = Window.partitionBy("passage", "slot").orderBy("message_id", F.desc("level"))
     sourced = passages.unionByName(handed, allowMissingColumns=True).withColumn("source", F.max(original).over(in_slot))
     votes = sourced.where("level > 0 AND source IS NOT NULL").groupBy("message_id", "level", "source")
-    votes = votes.agg(F.max("with_nested").alias("with_nested"), F.sum("length").alias("length"))
-    best = F.max(F.struct((-F.col("level")).alias("shallowness"), "with_nested", "length", "source"))
+    lengths = [F.sum("length").alias("length"), F.max("length").alias("longest"), F.min("needed").alias("needed")]
+    votes = votes.agg(F.max("with_nested").alias("with_nested"), *lengths).where("length >= needed")
+    best = F.max(F.struct((-F.col("level")).alias("shallowness"), "with_nested", "length", "longest", "source"))
     return votes.groupBy("message_id").agg(best["source"].alias("reply_to"))
 
 

@@ -41,6 +41,22 @@ def test_nested_partial_and_rewrapped_quotes(spark):
     )
 
 
+def test_single_sentences_and_quotes_both_trimmed_and_rewrapped(spark):
+    replies = [
+        ("Hello. The wheel turns again. We oiled\nthe axle on Friday! Come and see it.", None),
+        ("> The wheel turns again.\nGood news", 0),
+        ("> again. We oiled the\n> axle on Friday! Come\nWith what", 0),
+        ("> Hello. This is from a message that the archive lacks.\nWho is that", None),
+        ("Bring flour. Bring eggs.", None),
+        ("Bring flour. Bring eggs. Bring milk.", None),
+        ("> Bring flour. Bring eggs.\nI will", 4),
+        ("水车修好了。欢迎参观。", None),
+        ("> 欢迎参观。\n好", 7),
+    ]
+    linked = link_quotations(archive(spark, [(number, "user", text) for number, (text, _) in enumerate(replies)]))
+    assert_rows(linked.select("message_id", "reply_to"), enumerate(parent for _, parent in replies))
+
+
 def test_a_common_answer_is_told_apart_by_the_quote_nested_in_it(spark):
     texts = ["Tea?", "Coffee?", "> Tea?\nYes.", "> Coffee?\nYes.", ">> Tea?\n> Yes.\nMilk?", "> Yes.\nGood."]
     linked = link_quotations(archive(spark, [(number, "user", text) for number, text in enumerate(texts)]))
