@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.fs
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ def build_url_index(rules: DataFrame, max_bytes: int = 8 << 30, digest_bits: int
 
     Of rules with the same host and path, block wins. A malformed rule is an error, and so is an index that
     would take more than `max_bytes` of each executor's disk. Fewer `digest_bits` only cause more collisions.
+    Tasks write the shards themselves, so Arrow must be able to open the session's shared folder.
     """
     spark = rules.sparkSession
     rules = rules.select(_ascii_lower(F.col("host")).alias("host"), text_or_empty("path").alias("path"), "verdict")
@@ -65,11 +67,12 @@ def build_url_index(rules: DataFrame, max_bytes: int = 8 << 30, digest_bits: int
     count = math.ceil((size or 1) / _SHARD_BYTES)
     by_shard = entries.withColumn("shard", F.pmod("digest", F.lit(count)).cast("int")).repartitionById(count, "shard")
 
-    folder, names = Folder(spark, work_dir(spark)), [""] * count
-    for shard, content in by_shard.groupBy("shard").applyInArrow(_pack, "shard int, content binary").toLocalIterator():
-        names[shard] = f"url-rules-{uuid.uuid4().hex}.arrow"
-        folder.publish(names[shard], content)
-    return UrlIndex(folder.path, tuple(names), most_labels or 0, digest_bits)
+    folder, names = work_dir(spark), [""] * count
+    uri = Folder(spark, folder).uri()
+    written = by_shard.groupBy("shard").applyInArrow(lambda shard: _write(shard, uri), "shard int, name string")
+    for shard, name in written.collect():
+        names[shard] = name
+    return UrlIndex(folder, tuple(names), most_labels or 0, digest_bits)
 
 
 def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> DataFrame:
@@ -94,13 +97,18 @@ def _ascii_lower(text: Column) -> Column:
     return F.translate(text, _UPPER, _UPPER.lower())
 
 
-def _pack(entries: pa.Table) -> pa.Table:
-    """One shard as an uncompressed Arrow file with a single batch, which can be searched where it lies."""
+def _write(entries: pa.Table, uri: str) -> pa.Table:
+    """Store one shard as an uncompressed Arrow file with a single batch, which can be searched where it lies.
+
+    Each attempt takes a new name, so one that fails can leave an unlisted file, but never a broken shard.
+    """
     ordered = entries.drop_columns("shard").sort_by("digest").combine_chunks()
-    content = pa.BufferOutputStream()
-    with pa.ipc.new_file(content, ordered.schema) as writer:
+    files, root = pyarrow.fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    files.create_dir(root)
+    name = f"url-rules-{uuid.uuid4().hex}.arrow"
+    with files.open_output_stream(f"{root}/{name}") as stream, pa.ipc.new_file(stream, ordered.schema) as writer:
         writer.write_table(ordered)
-    return pa.table({"shard": entries["shard"][:1], "content": [content.getvalue().to_pybytes()]})
+    return pa.table({"shard": entries["shard"][:1], "name": [name]})
 
 
 class _MappedIndex:

@@ -19,6 +19,10 @@ class Folder:
     def _at(self, name: str = ""):
         return self._path_class(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, which names the same place outside Hadoop."""
+        return self._fs.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._at(name))
 

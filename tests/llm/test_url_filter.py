@@ -64,6 +64,23 @@ def test_many_shards_and_colliding_digests_match_brute_force(spark, monkeypatch,
     assert_rows(judge_urls(pages(spark, [row[0] for row in expected]), index, default="block"), expected)
 
 
+def test_only_the_names_of_shards_leave_the_tasks(spark, monkeypatch):
+    frame, fetched = type(spark.range(0)), []
+
+    def recording(fetch):
+        def record(*arguments):
+            fetched.append(list(fetch(*arguments)))
+            return fetched[-1]
+
+        return record
+
+    for method in ("collect", "toLocalIterator"):
+        monkeypatch.setattr(frame, method, recording(getattr(frame, method)))
+    index = index_of(spark, [(f"host{number}.example", "/", "block") for number in range(2000)])
+    assert len(repr(fetched)) < 1000
+    assert_rows(judge_urls(pages(spark, ["x://host7.example/"]), index).select("verdict"), [("block",)])
+
+
 def test_block_wins_a_tie(spark):
     index = index_of(spark, [("A.org", None, "allow"), ("a.org", "", "block"), ("a.org", "", "allow")])
     assert_rows(judge_urls(pages(spark, ["x://a.org"]), index), [("x://a.org", "a.org", "", "a.org", "block")])
