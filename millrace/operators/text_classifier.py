@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import materialize
+from millrace.session import concurrently, materialize
 from millrace.sources.storage import Folder
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+', 0)"
 _PAIRS = "transform(_words, (word, place) -> concat_ws(' ', get(_words, place - 1), word))"
 _POINTER = "current"
+_VALIDATED_ONE_IN = 5
 
 
 @dataclass(frozen=True)
@@ -33,35 +36,29 @@ class TextClassifier:
         label: str,
         output: str,
         word_pairs: bool = False,
-        buckets: int = 1 << 15,
-        penalty: float = 0.002,
+        buckets: int = 1 << 18,
+        penalties: Sequence[float] = (2e-3, 2e-4, 2e-5),
     ) -> TextClassifier:
         """Fit to the boolean SQL expression `label`.
 
         Every word, and with `word_pairs` every two neighbours, is hashed into one of `buckets` features. Part of
-        the `penalty` is L1, which sets the weight of words that tell nothing to zero.
+        the penalty is L1, which sets the weight of words that tell nothing to zero, but if too strong that of rare
+        words too. So a fifth of the examples picks the best of `penalties`, with which all of them are then fitted.
         """
         terms = f"concat(_words, {_PAIRS})" if word_pairs else "_words"
         stages = [
             SQLTransformer(statement=f"SELECT *, {terms} AS _terms FROM (SELECT *, {_WORDS} AS _words FROM __THIS__)"),
             HashingTF(inputCol="_terms", outputCol="_features", numFeatures=buckets, binary=True),
         ]
+        rows = examples.selectExpr(f"double({label}) AS label", "text")
+        # Split by text, so that no copy of a validation row is fitted.
+        rows = rows.withColumn("_validates", F.expr(f"pmod(xxhash64(text), {_VALIDATED_ONE_IN}) = 0"))
         # One empty example of each class is a prior that keeps the fit finite on any input.
-        prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "''")
-        rows = examples.selectExpr(f"double({label}) AS label", "text").union(prior)
-        hashed = Pipeline(stages=stages).fit(rows).transform(rows).select("label", "_features")
-        learner = LogisticRegression(
-            featuresCol="_features",
-            probabilityCol="_chances",
-            predictionCol="",
-            rawPredictionCol="",
-            regParam=penalty,
-            elasticNetParam=0.9,
-            standardization=False,
-            maxIter=40,
-            tol=1e-3,
-        )
-        return cls(PipelineModel([*stages, learner.fit(materialize(hashed.hint("rebalance")))]), output)
+        rows = rows.union(examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "''", "false"))
+        hashed = Pipeline(stages=stages).fit(rows).transform(rows).select("label", "_features", "_validates")
+        hashed = materialize(hashed.hint("rebalance"))
+        losses = concurrently(*[partial(_validation_loss, hashed, penalty) for penalty in penalties])
+        return cls(PipelineModel([*stages, _fit(hashed, penalties[losses.index(min(losses))])]), output)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the output column, a probability that is never null."""
@@ -82,3 +79,25 @@ class TextClassifier:
     @classmethod
     def load(cls, spark: SparkSession, path: str, output: str) -> TextClassifier:
         return cls(PipelineModel.load(f"{path}/{Folder(spark, path).read(_POINTER).decode()}"), output)
+
+
+def _fit(hashed: DataFrame, penalty: float) -> LogisticRegressionModel:
+    learner = LogisticRegression(
+        featuresCol="_features",
+        probabilityCol="_chances",
+        predictionCol="",
+        rawPredictionCol="",
+        regParam=penalty,
+        elasticNetParam=0.9,
+        standardization=False,
+        maxIter=40,
+        tol=1e-3,
+    )
+    return learner.fit(hashed)
+
+
+def _validation_loss(hashed: DataFrame, penalty: float) -> float:
+    """The log loss on the validation rows of a fit to the others; zero if there are none."""
+    scored = _fit(hashed.where("NOT _validates"), penalty).transform(hashed.where("_validates"))
+    chance = vector_to_array(F.col("_chances"))[F.col("label").cast("int")]
+    return scored.agg(F.avg(-F.log(F.greatest(chance, F.lit(1e-15))))).first()[0] or 0.0

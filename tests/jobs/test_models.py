@@ -53,6 +53,14 @@ def test_moderation(spark):
     assert (pd.cut(scored.toxic_score, [-1, 0.3, 0.7, 1], labels=["OK", "REVIEW", "BLOCK"]) == scored.decision).all()
 
 
+def test_most_toxic_texts_are_caught_in_the_rarer_languages_too(spark):
+    toxic = duck("SELECT doc_id, lang FROM documents JOIN labels USING (doc_id) WHERE toxic = 1", data_dir("sf0.1"))
+    scored = content_moderation(spark, data_dir("sf0.1")).where("held_out").toPandas()
+    judged = scored.assign(flagged=scored.decision != "OK").merge(toxic.to_pandas())
+    assert judged.flagged.mean() > 0.75 and judged[judged.lang != "en"].flagged.mean() > 0.6
+    assert (scored[~scored.doc_id.isin(judged.doc_id)].decision != "OK").mean() < 0.02
+
+
 def test_the_cascade_escalates_few_texts(spark):
     scored = moderation_cascade(spark, data_dir("sf0.1")).toPandas()
     assert (scored.escalated == scored.cheap_score.between(0.15, 0.85)).all() and 0 < scored.escalated.mean() < 0.2
