@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +13,16 @@ from millrace.llm.exact_dedup import group_equal_texts
 from millrace.llm.html_extraction import extract_main_text, fit_block_labeller
 from millrace.llm.language_id import fit_languages, predict_languages
 from millrace.llm.near_dedup import group_near_duplicates
+from millrace.llm.product_codes import encode_vectors, fit_codebooks
 from millrace.llm.secret_scan import BASE_RULES, find_secrets
+from millrace.llm.simhash import group_by_simhash
 from millrace.llm.token_shards import read_token_shards, write_token_shards
 from millrace.llm.url_filter import build_url_index, judge_urls
+from millrace.llm.vectors import is_finite_vector, to_integers
 from millrace.llm.vocabulary import MULTILINGUAL_RANKS, tokenizer_file
-from millrace.session import work_dir
+from millrace.llm.whitening import fit_whitening, identity_error, whiten
+from millrace.operators.skew import lookup_join
+from millrace.session import materialize, work_dir
 from millrace.sources.inputs import input_path
 
 # The host, path and verdict of each rule.
@@ -114,3 +121,60 @@ def token_file_round_trip(
     write_token_shards(read_table(spark, input_dir, "documents"), folder, tokenizer, end_id=2, word_by_word=True)
     stored = read_token_shards(spark, folder, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One row for each finite embedding and each of the 16 leading components, with its whitened value.
+
+    Entries are put on an integer grid far from zero, and each distinct vector is fitted once. `deviation` is the
+    exact squared distance from the mean times n squared, or null if that needs more than 64 bits. A vector that
+    cannot be whitened, such as one of an unusual length, gives no rows.
+    """
+    finite = read_table(spark, input_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = finite.select("vec_id", to_integers("embedding", 64, shift=1_000_000).alias("x"))
+    distinct = materialize(vectors.select("x").distinct())
+    model = fit_whitening(distinct, "x", components=16)
+
+    entries = distinct.where(is_finite_vector("x") & (F.size("x") == len(model.origin))).select(F.posexplode("x"))
+    totals = sorted(entries.groupBy("pos").agg(F.count("*"), F.sum(F.col("col").cast("decimal(20,0)"))).collect())
+    n = totals[0][1] if totals else 0
+    # Taking the whole part of the mean off first keeps n * x - S in range wherever its square is.
+    means = ", ".join("named_struct('whole', {}L, 'rest', {}L)".format(*divmod(int(total), n)) for *_, total in totals)
+    spread = f"try_subtract(try_multiply({n}L, entry - mean.whole), mean.rest)"
+    spreads = f"zip_with(x, cast(array({means}) AS array<struct<whole: long, rest: long>>), (entry, mean) -> {spread})"
+    deviation = F.expr(f"aggregate({spreads}, 0L, (total, one) -> try_add(total, try_multiply(one, one)))")
+
+    whitened = whiten(vectors.withColumn("deviation", deviation), model, "x")
+    # An inner explode would add a filter that projects every vector a second time.
+    values = whitened.select("vec_id", "deviation", F.posexplode_outer("whitened")).where("pos IS NOT NULL")
+    return values.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+        F.lit(identity_error(distinct, model, "x")).alias("identity_error"),
+    )
+
+
+def embedding_codes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each finite embedding as a code of 16 bytes, with its error, that of its label, and a digest of the codebooks.
+
+    A vector that cannot be encoded, such as one of an unusual length, has a null code and error.
+    """
+    finite = read_table(spark, input_dir, "embeddings").where(is_finite_vector("embedding"))
+    vectors = materialize(finite.select("vec_id", "label", to_integers("embedding", 256).alias("x")))
+    codebooks = fit_codebooks(vectors, "x", "vec_id", parts=16, entries=64, rounds=2)
+    codes = materialize(encode_vectors(vectors, codebooks, "x").drop("x"))
+    by_label = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup_join(codes, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def simhash_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's SimHash over shingles of four words, and its group by links of at most four differing bits."""
+    groups = group_by_simhash(read_table(spark, input_dir, "documents"), shingle_words=4, radius=4)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
