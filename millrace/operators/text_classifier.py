@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.session import concurrently, materialize
+from millrace.session import concurrently, materialize, work_dir
 from millrace.sources.storage import Folder
 
 _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+', 0)"
@@ -82,6 +82,7 @@ class TextClassifier:
 
 
 def _fit(hashed: DataFrame, penalty: float) -> LogisticRegressionModel:
+    """A fresh model holds its session, which tasks cannot always be sent. One that is saved and loaded does not."""
     learner = LogisticRegression(
         featuresCol="_features",
         probabilityCol="_chances",
@@ -93,7 +94,9 @@ def _fit(hashed: DataFrame, penalty: float) -> LogisticRegressionModel:
         maxIter=40,
         tol=1e-3,
     )
-    return learner.fit(hashed)
+    path = work_dir(hashed.sparkSession)
+    learner.fit(hashed).save(path)
+    return LogisticRegressionModel.load(path)
 
 
 def _validation_loss(hashed: DataFrame, penalty: float) -> float:

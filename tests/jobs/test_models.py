@@ -5,6 +5,8 @@ from collections import defaultdict
 import pandas as pd
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from millrace.jobs.models.fraud_scores import fraud_model_ab_split, fraud_model_alerts
 from millrace.jobs.models.moderation import content_moderation, moderation_cascade
@@ -68,7 +70,8 @@ def test_the_cascade_escalates_few_texts(spark):
     assert area_under_curve(scored[scored.held_out], "final_score", LABELS) > 0.85
 
 
-def test_moderation_without_usable_labels_or_text(spark, tmp_path):
+def test_moderation_without_usable_labels_or_text_in_a_session_that_has_observed_metrics(spark, tmp_path):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     deliver(tmp_path, "documents", [{"doc_id": n, "text": text} for n, text in enumerate([None, "", "hello", "hello"])])
     deliver(tmp_path, "labels", [{"doc_id": 2, "toxic": None}, {"doc_id": 77, "toxic": 1}])
     scores = dict(tuples(content_moderation(spark, str(tmp_path)).select("doc_id", "toxic_score")))
