@@ -16,7 +16,7 @@ from pyspark.sql.streaming.stateful_processor import (
 
 from millrace.functions.times import HOUR, MILLISECOND
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
-from millrace.streaming.timers import from_timer_millis, timed_stream
+from millrace.streaming.timers import EventClock, from_timer_millis
 
 
 class SilenceDetector(StatefulProcessor):
@@ -57,9 +57,10 @@ def merchant_silence_alerts(
     costs no more there than a quiet one.
     """
     run = Run(spark, input_dir, options)
-    alerts = run.output("alerts")
+    alerts, clock = run.output("alerts"), EventClock(run)
+    payments = run.stream("payments").where("merchant_id IS NOT NULL").select("merchant_id", "event_time")
     silences = (
-        timed_stream(run, "payments", "merchant_id")
+        clock.attach(payments, "event_time")
         .groupBy("merchant_id", F.window(EVENT_CLOCK, "1 hour"))
         .count()
         .select("merchant_id", F.unix_millis("window.end").alias("hour_end"))
@@ -67,8 +68,8 @@ def merchant_silence_alerts(
         .transformWithState(
             SilenceDetector(silent_hours * HOUR), "merchant_id bigint, silent_since bigint", "append", "EventTime"
         )
-        .where("merchant_id IS NOT NULL")
         .withColumn("silent_since", from_timer_millis("silent_since"))
+        .withColumn("alert_time", F.col("silent_since") + silent_hours * HOUR)
     )
-    run.consume(silences.withColumn("alert_time", F.col("silent_since") + silent_hours * HOUR), alerts.append)
+    clock.consume(silences, alerts.append, stops_at_newest=True)
     return alerts.read()

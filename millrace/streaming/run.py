@@ -32,7 +32,15 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default way of renaming a checkpoint file starts several shell commands each time.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 _PARTITIONS = "spark.sql.shuffle.partitions"
+# With this, timers and expiry wait for the next batch that has input.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 
 @dataclass(frozen=True)
@@ -148,6 +156,7 @@ class Run:
         mode: str = "append",
         name: str = "main",
         state_partitions: int | None = None,
+        settings: Mapping[str, str] | None = None,
     ) -> None:
         """Pass each micro-batch and its id to `handle`, until the input ends or the query is stopped."""
 
@@ -157,7 +166,9 @@ class Run:
                 self.options.after_batch(batch_id)
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle_and_notify)
-        self.wait(self.start(writer, name, state_partitions))
+        with scoped_settings(self.spark, settings or {}):
+            query = self.start(writer, name, state_partitions)
+        self.wait(query)
 
     def maintain(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep an output table equal to a streaming aggregate, and return its rows."""
@@ -173,13 +184,13 @@ class Run:
             writer = writer.trigger(processingTime=f"{self.options.freshness // MILLISECOND} milliseconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return self._launch(writer, name, state_partitions)
+        return self.launch(writer, name, state_partitions)
 
     def drain(self, writer: DataStreamWriter, name: str = "main") -> None:
         """Run a query whose source cannot say in advance where its available input ends."""
         if self.options.follow:
             return self.wait(self.start(writer, name))
-        query = self._launch(writer, name)
+        query = self.launch(writer, name)
         try:
             query.processAllAvailable()
         finally:
@@ -200,10 +211,13 @@ class Run:
             for query in queries:
                 query.stop()
 
-    def _launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> StreamingQuery:
+    def launch(self, writer: DataStreamWriter, name: str, state_partitions: int | None = None) -> StreamingQuery:
+        """Start a query from its checkpoint with the trigger that it has."""
         defaults = dict(STREAM_DEFAULTS)
         if is_local(self.spark):
             defaults[_PARTITIONS] = str(self.spark.sparkContext.defaultParallelism)
+            if Folder(self.spark, self.checkpoint_dir).uri().startswith("file:"):
+                defaults |= _LOCAL_DISK_DEFAULTS
         settings = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         if state_partitions := state_partitions or self.options.state_partitions:
             settings[_PARTITIONS] = str(state_partitions)

@@ -1,44 +1,103 @@
-"""A clock for Spark's event-time timers that keeps the promises of `RunOptions`.
+"""A clock for Spark's event-time state that keeps the promises of `RunOptions`.
 
-Timers need a watermark, which Spark starts at 1970 and never moves at the end of the input. Here time counts from
-before the year 1, a run without a `max_delay` trails by the whole calendar, and a final run adds one last row
-that carries the watermark up to the newest event.
+Timers and outer joins need a watermark, which Spark starts at 1970 and never moves at the end of the input. Here
+time counts from a whole calendar before the year 1, and a run without a `max_delay` trails by that much. A final
+run first drains its input, and then starts once more to read one closing row, which moves the watermark on.
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import datetime
+import json
+from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import as_column, not_null
-from millrace.functions.times import DAY, EPOCH, MILLISECOND, from_epoch_micros, to_zoned
+from millrace.functions.columns import as_column
+from millrace.functions.times import DAY, EPOCH, MILLISECOND, epoch_micros, from_epoch_micros, micros
 from millrace.sources.inputs import stream_files
 from millrace.sources.storage import Folder
-from millrace.streaming.run import EVENT_CLOCK, Run
+from millrace.streaming.run import EVENT_CLOCK, NO_IDLE_BATCHES, Run
+
+Handler = Callable[[DataFrame, int], None]
 
-_HEAD_START = EPOCH - datetime.min + DAY
 _WHOLE_CALENDAR = datetime.max.toordinal() * DAY + DAY
+_HEAD_START = EPOCH - datetime.min + _WHOLE_CALENDAR
+_END_OF_TIME = 3 * _WHOLE_CALENDAR // MILLISECOND
+_CLOSED = "_closed"
+_IDLE_BATCHES = dict.fromkeys(NO_IDLE_BATCHES, "true")
+
+
+class EventClock:
+    """The event time of a run's query. `default_delay` stands in for a `max_delay` that the run does not have."""
+
+    def __init__(self, run: Run, default_delay: timedelta | None = None):
+        self._run = run
+        delay = next(bound for bound in (run.options.max_delay, default_delay, _WHOLE_CALENDAR) if bound is not None)
+        # To Spark a row right at the watermark is late, but one that is just `max_delay` behind must not be.
+        self._delay_millis = delay // MILLISECOND + 1
+        self._closing = Folder(run.spark, f"{run.checkpoint_dir}/closing_rows")
+        self._closing.touch("_exists")
+
+    def attach(self, stream: DataFrame, time: str, name: str = EVENT_CLOCK) -> DataFrame:
+        """The rows that have a `time`, with this clock's watermarked reading as the column `name`.
+
+        Filter before this call: Spark would push a later filter under the watermark, and onto the closing row.
+        """
+        if self._closing.exists(_CLOSED):
+            refusal = "new rows arrived after a final run had settled all results; start the job afresh"
+            stream = stream.where(F.when(F.isnotnull(time), F.raise_error(refusal)).isNull())
+        reading = F.timestamp_micros(epoch_micros(time) + micros(_HEAD_START))
+        closing = stream_files(self._run.spark, self._closing.path, "_closes_at long")
+        rows = stream.where(F.isnotnull(time)).withColumn(name, reading)
+        rows = rows.unionByName(closing.withColumn(name, F.timestamp_millis("_closes_at")), allowMissingColumns=True)
+        rows = rows.withWatermark(name, f"{self._delay_millis} milliseconds")
+        # Naming the clock keeps this filter above the watermark.
+        return rows.where(F.isnull("_closes_at") | F.isnull(name)).drop("_closes_at")
 
+    def consume(self, results: DataFrame, handle: Handler, stops_at_newest: bool = False) -> None:
+        """Run the query. A final run then ends time for good: all of it passes, or that up to the newest row."""
+        if not self._run.options.is_final or self._closing.exists(_CLOSED):
+            return self._run.consume(results, handle)
+        self._run.consume(results, handle, settings=NO_IDLE_BATCHES)
+        if not self._closing.exists("_SUCCESS"):
+            self._move_to(self._watermark() + self._delay_millis if stops_at_newest else _END_OF_TIME)
+        self._run.consume(results, handle, settings=_IDLE_BATCHES)
+        self._closing.touch(_CLOSED)
 
-def timed_stream(run: Run, name: str, key: str, time: str = "event_time") -> DataFrame:
-    """The `key` and watermarked `event_clock` of an input's rows that have both. The closing row's key is null."""
-    delay = _WHOLE_CALENDAR if run.options.max_delay is None else run.options.max_delay // MILLISECOND * MILLISECOND
-    closing = Folder(run.spark, f"{run.checkpoint_dir}/closing_rows")
-    closing.touch("_exists")
-    if run.options.is_final:
-        newest = run.read(name).where(not_null(key)).agg((F.max(time) + delay).alias(time))
-        newest.where(not_null(time)).write.mode("append").parquet(closing.path)
-        # The closing row must not come in an earlier batch than any other.
-        run = Run(run.spark, run.input_dir, replace(run.options, files_per_batch=None))
-    rows = run.stream(name).where(not_null(key, time)).select(key, time)
-    rows = rows.unionByName(stream_files(run.spark, closing.path, f"{time} timestamp_ntz"), allowMissingColumns=True)
-    clocked = rows.select(key, to_zoned(F.col(time) + _HEAD_START).alias(EVENT_CLOCK))
-    return clocked.withWatermark(EVENT_CLOCK, f"{delay // MILLISECOND} milliseconds")
+    def catch_up(self, results: DataFrame, handle: Handler, until: Callable[[], datetime | None]) -> None:
+        """Run the query. A final run then moves time on to what `until` returns, from where a later run can go on."""
+        if not self._run.options.is_final:
+            return self._run.consume(results, handle)
+        self._run.consume(results, handle, settings=NO_IDLE_BATCHES)
+        if time := until():
+            self._move_to(reading_at(time))
+            self._run.consume(results, handle, settings=_IDLE_BATCHES)
+
+    def _move_to(self, reading: int) -> None:
+        closing = self._run.spark.range(1, numPartitions=1).selectExpr(f"{reading + self._delay_millis}L AS _closes_at")
+        closing.write.mode("append").parquet(self._closing.path)
+
+    def _watermark(self) -> int:
+        """As the query's last commit has it, which also covers earlier runs and streams that cannot be read again."""
+        commits = Folder(self._run.spark, f"{self._run.query_checkpoint()}/commits")
+        if (last := max(map(int, filter(str.isdigit, commits.names())), default=None)) is None:
+            return 0
+        return json.loads(commits.read(str(last)).splitlines()[1])["nextBatchWatermarkMs"]
 
 
 def from_timer_millis(millis: Column | str) -> Column:
     """The UTC time that a reading of this clock stands for."""
-    return from_epoch_micros(as_column(millis) * 1000) - _HEAD_START
+    return from_epoch_micros(as_column(millis) * 1000 - micros(_HEAD_START))
+
+
+def reading_at(time: datetime) -> int:
+    """The first reading of this clock that is not before `time`."""
+    return -((EPOCH - time - _HEAD_START) // MILLISECOND)
+
+
+def time_at(reading: int) -> datetime | None:
+    """The time of a reading: None before the calendar begins, and its last instant once it has ended."""
+    elapsed = reading * MILLISECOND - _WHOLE_CALENDAR
+    return None if elapsed.days < 0 else datetime.min + min(elapsed, datetime.max - datetime.min)

@@ -10,8 +10,11 @@ from millrace.session import build_session, scoped_settings
 def spark():
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny queries never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        # Thousands of tiny queries never repay the optimising compiler, and Hadoop starts a process for every file.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            " -Djdk.lang.Process.launchMechanism=vfork"
+        ),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving time, because no result may depend on it.

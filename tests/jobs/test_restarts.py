@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 
 from millrace.functions.times import DAY
 from millrace.jobs.catalog import all_jobs
+from millrace.sources.inputs import stream_files
+from millrace.sources.schemas import SCHEMAS
 from millrace.streaming.run import RunOptions
 from tests.support import assert_matches_sql, data_dir, deliver, for_each_job, in_arrival_order, tuples, with_crash
 
@@ -76,7 +78,7 @@ def run_in_pieces(spark, folder: Path, name: str, streams: list[str], options: R
     for table, (_, *later) in pieces.items():
         for piece in later:
             deliver(input_dir, table, piece)
-    result = with_crash(spark, lambda resumed: JOBS[name](spark, str(input_dir), resumed), options, batch_id=1)
+    result = with_crash(spark, lambda resumed: JOBS[name](spark, str(input_dir), resumed), options, batch_id=None)
     assert_matches_sql(result, JOBS[name], input_dir)
     return early
 
@@ -88,3 +90,14 @@ def test_job_resumes_without_loss_or_duplicates(spark, tmp_path, name):
         # Its timers fire before the end of the input only under a watermark.
         options = replace(options, max_delay=2 * DAY, final=True)
     assert run_in_pieces(spark, tmp_path, name, STREAMS[name], options)
+
+
+def test_a_final_run_with_timers_takes_the_callers_stream_file_by_file(spark, tmp_path):
+    for piece in in_arrival_order(pq.read_table(f"{data_dir('sf0.001')}/payments.parquet"), 3):
+        deliver(tmp_path, "payments", piece)
+    payments = stream_files(spark, str(tmp_path / "payments.parquet"), SCHEMAS["payments"], files_per_batch=1)
+    batches, job = [], JOBS["merchant_silence_alerts"]
+    options = RunOptions(inputs={"payments": payments}, state_partitions=2, after_batch=batches.append)
+    assert assert_matches_sql(job(spark, "no such folder", options), job, tmp_path)
+    # One for each file, one for the closing row, and one in which the timers fire.
+    assert batches == [0, 1, 2, 3, 4]

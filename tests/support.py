@@ -28,6 +28,10 @@ def data_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def records(table: str, scale: str = "sf0.01") -> list[dict]:
+    return pq.read_table(f"{data_dir(scale)}/{table}.parquet").to_pylist()
+
+
 def for_each_job(names: Iterable[str]):
     """Make one test per name from `check(spark, tmp_path, name)`.
 
@@ -51,14 +55,30 @@ def for_each_job(names: Iterable[str]):
     return decorate
 
 
+class Scenarios:
+    """Collects functions of `(spark, tmp_path)`, to run them side by side as one test each."""
+
+    def __init__(self):
+        self._checks = {}
+
+    def __call__(self, check: Callable[[SparkSession, Path], None]) -> None:
+        self._checks[check.__name__] = check
+
+    def as_tests(self):
+        return for_each_job(self._checks)(lambda spark, tmp_path, name: self._checks[name](spark, tmp_path))
+
+
 def with_crash(
-    spark: SparkSession, job: Callable[[RunOptions], DataFrame], options: RunOptions = RunOptions(), batch_id: int = 0
+    spark: SparkSession,
+    job: Callable[[RunOptions], DataFrame],
+    options: RunOptions = RunOptions(),
+    batch_id: int | None = 0,
 ) -> DataFrame:
-    """Fail `job` when that batch is written but not yet recorded as done, and return what its restart gives."""
+    """Fail `job` once that batch (None: its next) is written but not recorded as done, and return its restart."""
     options = replace(options, output_dir=options.output_dir or work_dir(spark))
 
     def crash(current: int) -> None:
-        assert current != batch_id, "planned crash"
+        assert batch_id not in (current, None), "planned crash"
 
     with pytest.raises(StreamingQueryException, match="planned crash"):
         job(replace(options, after_batch=crash))
