@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.functions.times import date_text, hour_text, micros_between
-from millrace.operators.custom import RowExpander, expand_rows
+from millrace.operators.table_functions import RowExpander, expand_rows
 from millrace.operators.joins import as_of_join
 from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline

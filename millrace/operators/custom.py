@@ -1,20 +1,24 @@
-"""Running a user's own Python functions on the executors: per value, per row and per group."""
+"""Running a user's own Python functions on the executors: per value and per group. See also `table_functions`."""
 
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import starmap
 from typing import Any
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-RowExpander = Callable[..., Iterable[tuple]]
+from millrace.functions.columns import quoted
+from millrace.functions.tuples import arrow_schema
+
+ACCUMULATOR = "accumulator"
 
 
 def register_function(
@@ -24,12 +28,6 @@ def register_function(
     spark.udf.register(name, F.pandas_udf(function, returns) if vectorized else F.udf(function, returns, useArrow=True))
 
 
-def expand_rows(rows: DataFrame, columns: Sequence[str], expand: RowExpander, schema: str) -> DataFrame:
-    """Join each row with the tuples of `schema` that `expand` yields for its values of `columns`."""
-    listed = F.udf(lambda *values: list(expand(*values)), f"array<struct<{schema}>>", useArrow=True)
-    return rows.select("*", F.inline(listed(*columns)))
-
-
 @dataclass(frozen=True)
 class Aggregator:
     """A user's own aggregate, in a form that never needs all of a group's rows in one place.
@@ -44,23 +42,52 @@ class Aggregator:
     finish: Callable[[Any], Any]
     returns: str
 
+    @classmethod
+    def row_by_row(
+        cls, create: Callable[[], Any], add: Callable[[Any, Any], Any], merge: Callable, finish: Callable, returns: str
+    ) -> Aggregator:
+        """From a function that creates an empty accumulator and one that returns it with a `Row` added."""
+        return cls(lambda frame: reduce(add, _named_rows(frame), create()), merge, finish, returns)
+
 
 def aggregate_with(rows: DataFrame, keys: Sequence[str], aggregator: Aggregator, name: str) -> DataFrame:
     """Per key, the aggregator's result as column `name`. Only accumulators are shuffled, not rows."""
     keys = list(keys)
+    key_schema = rows.select(*keys).schema.toNullable().toDDL()
+    result_type = arrow_schema(f"result {aggregator.returns}").field(0).type
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-            groups, frame = numbered.group_by(keys).aggregate([("_row", "list")]), batch.to_pandas()
-            parts = [pickle.dumps(aggregator.summarize(frame.iloc[part])) for part in groups["_row_list"].to_pylist()]
-            yield from groups.select(keys).append_column("_part", [pa.array(parts, pa.binary())]).to_batches()
+            groups, frames = frames_by_key(batch, keys)
+            parts = pa.array([pickle.dumps(aggregator.summarize(frame)) for frame in frames], pa.binary())
+            yield from groups.append_column("_part", [parts]).to_batches()
 
-    @F.pandas_udf(aggregator.returns)
-    def combine(parts: pd.Series) -> Any:
-        return aggregator.finish(reduce(aggregator.merge, map(pickle.loads, parts)))
+    def combine(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (pickle.loads(part) for batch in batches for part in batch["_part"].to_pylist())
+        result = pa.array([aggregator.finish(reduce(aggregator.merge, parts))], result_type, from_pandas=True)
+        yield pa.record_batch([*[pa.repeat(value, 1) for value in key], result], names=[*keys, name])
 
-    schema = rows.select(*keys).schema.toNullable().add("_part", "binary")
     # Sorted, a key fills whole batches, so even the largest leaves one accumulator per batch of its rows.
-    parts = rows.sortWithinPartitions(*keys).mapInArrow(summarize, schema)
-    return parts.groupBy(*keys).agg(combine("_part").alias(name))
+    parts = rows.sortWithinPartitions(*keys).mapInArrow(summarize, f"{key_schema}, _part binary")
+    return parts.groupBy(*keys).applyInArrow(combine, f"{key_schema}, {quoted(name)} {aggregator.returns}")
+
+
+def merge_accumulators(rows: DataFrame, keys: Sequence[str], aggregator: Aggregator, name: str) -> DataFrame:
+    """Per key, the result over the column `accumulator`, which holds pickles and so must be the job's own output."""
+
+    def merge_stored(frame: pd.DataFrame) -> Any:
+        return reduce(aggregator.merge, map(pickle.loads, frame[ACCUMULATOR]))
+
+    return aggregate_with(rows.select(*keys, ACCUMULATOR), keys, replace(aggregator, summarize=merge_stored), name)
+
+
+def frames_by_key(batch: pa.RecordBatch, keys: Sequence[str]) -> tuple[pa.Table, Iterator[pd.DataFrame]]:
+    """The distinct keys of a batch, and the rows of each."""
+    keys = list(keys)
+    numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
+    groups, frame = numbered.group_by(keys).aggregate([("_row", "list")]), batch.to_pandas()
+    return groups.select(keys), (frame.iloc[part] for part in groups["_row_list"].to_pylist())
+
+
+def _named_rows(frame: pd.DataFrame) -> Iterator[Row]:
+    return starmap(Row(*frame.columns), frame.to_numpy(object).tolist())
