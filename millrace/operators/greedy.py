@@ -68,8 +68,8 @@ def _holds_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, entered = np.searchsorted(firsts, rows, "right") - 1, np.where(opens[firsts], entered[firsts], held)
         ends = np.append(firsts[1:], len(rows))
         picked = np.zeros(len(rows) + 1, bool)
-        picked[_first_above(start, entered, firsts, ends)] = True
-        after = np.append(_first_above(start, until, rows + 1, ends[group]), len(rows))
+        picked[first_above(start, entered, firsts, ends)] = True
+        after = np.append(first_above(start, until, rows + 1, ends[group]), len(rows))
         while not picked[reached := after[picked]].all():
             picked[reached], after = True, after[after]
         last_pick = np.maximum.accumulate(np.where(picked[:-1], rows, -1))
@@ -80,7 +80,7 @@ def _holds_met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.set_column(place, batch.schema.field(place), pa.array(met, pa.int64()))
 
 
-def _first_above(values: np.ndarray, bars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def first_above(values: np.ndarray, bars: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """By binary search in each sorted range, the first place with a value above its bar; else `len(values)`."""
     for bit in reversed(range(int((ends - starts).max()).bit_length())):
         further = starts + (1 << bit)

@@ -7,7 +7,8 @@ way is an ordinary column expression over the next few rows, so Spark tests ever
     pattern = fail.times(2, 3).then(step("next"))
     match_pattern(logins, pattern, lambda match: {"failures": match.count("fail")}, within=MINUTE)
 
-For repeats without a bound see `runs`, and for steps with other rows between them see `sequences`.
+For repeats without a bound see `repeats`, `regular` and `crossings`, and for steps with other rows between them
+see `sequences` and `chains`.
 """
 
 from __future__ import annotations

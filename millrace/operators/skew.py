@@ -13,7 +13,7 @@ from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted
@@ -56,18 +56,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def least_block_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
+
+
 def find_hot_keys(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), *, has_copies: bool = True
 ) -> HotKeys | None:
     """The keys with a large part of one shuffle partition's fair share of `rows`, if there are any."""
     spark = rows.sparkSession
-    least_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-    if estimated_bytes(rows) < _BLOCKS_THAT_MAKE_A_KEY_HOT * least_block_rows * _LEAST_BYTES_PER_ROW:
+    least_rows = least_block_rows(spark)
+    if estimated_bytes(rows) < _BLOCKS_THAT_MAKE_A_KEY_HOT * least_rows * _LEAST_BYTES_PER_ROW:
         return None
 
-    least_step = min(_SAMPLES_PER_BLOCK, least_block_rows)
+    least_step = min(_SAMPLES_PER_BLOCK, least_rows)
     place = F.struct(*order) if order else F.lit(0)
-    sample, rate = _sorted_sample(rows, keys, place, least_step / least_block_rows, has_copies)
+    sample, rate = _sorted_sample(rows, keys, place, least_step / least_rows, has_copies)
     wanted_blocks = _BLOCKS_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     step = max(least_step, len(sample) // wanted_blocks)
     hashes, starts, counts = np.unique(sample["hash"].to_numpy(), return_index=True, return_counts=True)
