@@ -71,3 +71,14 @@ def json_field(document: Column | str, name: str, data_type: str) -> Column:
 def json_fields(document: Column | str, schema: Mapping[str, str]) -> list[Column]:
     """One column for each declared field, from its name and type."""
     return [json_field(document, name, data_type).alias(name) for name, data_type in schema.items()]
+
+
+def field_types(document: Column | str) -> Column:
+    """An array of each `field` of the object with its `json_type`: null, boolean, number, string, array or object."""
+
+    def typed(entry: Column) -> Column:
+        kind = F.lower(F.substring_index(F.schema_of_variant(entry["value"]), "<", 1))
+        named = F.when(kind.isin("boolean", "string", "array", "object"), kind).when(kind != "void", "number")
+        return F.struct(entry["key"].alias("field"), named.otherwise("null").alias("json_type"))
+
+    return F.transform(F.map_entries(F.try_variant_get(document, "$", "map<string, variant>")), typed)
