@@ -20,6 +20,7 @@ from millrace.sources.storage import Folder
 DELETED = "_deleted"
 BATCH_ID = "batch_id"
 _REWRITES = "/_rewrites/"
+_SMALL_FILE_BYTES = 64 << 20
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 # The values of one partition, as text.
@@ -129,13 +130,14 @@ def merge_statement(target: str, source: str, columns: Sequence[str], keys: Sequ
 class ParquetTable:
     """A plain Parquet table in the catalog, with one writer at a time.
 
-    The partitions that a write touches are written whole to a new folder, and the catalog is then pointed at
-    them. Readers see each partition before or after, and no file is deleted. A table without partition columns
-    is a single partition, which suits only a small one.
+    A partition that only gains rows gets one more file. One that loses or changes a row, or would reach `compact_at`
+    small files, is written whole to a new folder, and the catalog is then pointed at that. Readers see each partition
+    before or after, and no file is deleted. A table without partition columns is a single partition, which is always
+    written whole and so suits only a small one.
     """
 
-    def __init__(self, spark: SparkSession, name: str):
-        self._spark, self._name = spark, name
+    def __init__(self, spark: SparkSession, name: str, compact_at: int = 5):
+        self._spark, self._name, self._compact_at = spark, name, compact_at
         self._rewrites = Folder(spark, _described(spark, name)["location"].partition(_REWRITES)[0] + _REWRITES)
         self.partition_by = [column.name for column in spark.catalog.listColumns(name) if column.isPartition]
 
@@ -146,22 +148,29 @@ class ParquetTable:
         self.upsert(rows.withColumns({BATCH_ID: F.lit(version), DELETED: F.lit(False)}), [BATCH_ID])
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Unless the keys include all partition columns, a row may move, so its key is first looked for."""
-        fresh, touched = changes.where(~F.col(DELETED)), changes
-        if (fixed := [name for name in self.partition_by if name in keys]) != self.partition_by:
-            nearby = self.read().where(is_in(fixed, partitions_of(changes, fixed)))
-            touched = join_on_keys(nearby, changes.select(*keys), keys, "left_semi")
-            touched = touched.select(self.partition_by).union(fresh.select(self.partition_by))
-        partitions = partitions_of(touched, self.partition_by)
-        stored = self.read().where(is_in(self.partition_by, partitions))
+        """Only the keys are read to find the stored rows that change, in the partitions that the keys allow."""
+        fresh, fixed = changes.where(~F.col(DELETED)), [name for name in self.partition_by if name in keys]
+        nearby = self.read().where(is_in(fixed, partitions_of(changes, fixed)))
+        outdated = partitions_of(join_on_keys(nearby, changes.select(*keys), keys, "left_semi"), self.partition_by)
+        touched = partitions_of(fresh, self.partition_by) | outdated
+        growing = self._with_room({values: text for values, text in touched.items() if values not in outdated})
+        rewritten = {values: text for values, text in touched.items() if values not in growing}
+        stored = self.read().where(is_in(self.partition_by, rewritten))
         kept = join_on_keys(stored, changes.select(*keys).distinct(), keys, "left_anti")
-        self.replace(kept.union(fresh.select(kept.columns)).hint("rebalance", *self.partition_by), partitions)
+        if touched:
+            rows = kept.union(fresh.select(kept.columns)).hint("rebalance", *self.partition_by)
+            self.replace(rows, rewritten, growing)
 
     def overwrite(self, rows: DataFrame) -> None:
         self.replace(rows.hint("rebalance", *self.partition_by), partitions_of(self.read(), self.partition_by))
 
-    def replace(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
-        """Make `rows` the whole content of their partitions. Those of `partitions` that get no rows are emptied."""
+    def replace(
+        self, rows: DataFrame, partitions: Iterable[Partition] = (), growing: Mapping[Partition, str] | None = None
+    ) -> None:
+        """Make `rows` the whole content of their partitions. Those of `partitions` that get no rows are emptied.
+
+        The rows of `growing` partitions are added to the folders given for them instead.
+        """
         staged = Folder(self._spark, f"{self._rewrites.path}/{self._rewrites.reserve('rows')}")
         columns = [F.col(quoted(field.name)).cast(field.dataType) for field in self.read().schema]
         rows.select(columns).write.partitionBy(*self.partition_by).parquet(staged.path)
@@ -171,6 +180,9 @@ class ParquetTable:
         staged.touch("empty/_SUCCESS")
         folders = dict.fromkeys(partitions, "empty")
         folders |= {_values_in(name): name for name in staged.partition_folders(len(self.partition_by))}
+        for values, folder in (growing or {}).items():
+            staged.hand_over(folders.pop(values), folder)
+        self._spark.catalog.refreshTable(self._name)
         known = {_values_in(name) for (name,) in self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()}
 
         def placed(values: Partition, keyword: str) -> str:
@@ -183,6 +195,20 @@ class ParquetTable:
             actions.append(f"ADD {' '.join(added)}")
         concurrently(*[partial(self._spark.sql, f"ALTER TABLE {self._name} {action}") for action in actions])
 
+    def _with_room(self, partitions: Mapping[Partition, str]) -> dict[Partition, str]:
+        """The folders of those partitions that have rows and can take another small file."""
+        if not (self.partition_by and partitions):
+            return {}
+        stored = self.read().where(is_in(self.partition_by, partitions))
+        files = stored.select(_as_json(self.partition_by).alias("part"), "_metadata.file_path", "_metadata.file_size")
+        small = F.count_if(F.col("file_size") < _SMALL_FILE_BYTES)
+        found = files.distinct().groupBy("part").agg(small, F.max("file_path")).collect()
+        return {
+            tuple(json.loads(values)): unquote(path.rpartition("/")[0])
+            for values, count, path in found
+            if count + 1 < self._compact_at
+        }
+
 
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, str]:
     """The distinct values of partition columns, also as JSON. They are no more than a catalog is meant to hold."""

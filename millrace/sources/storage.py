@@ -75,6 +75,12 @@ class Folder:
             if not self._fs.rename(self._at(old), self._at(new)):
                 raise OSError(f"cannot move {self.path}/{old} to {new}")
 
+    def hand_over(self, source: str, folder: str) -> None:
+        """Move the files of a sub-folder into another folder of the same file system."""
+        for name in self.names(source):
+            if not self._fs.rename(self._at(f"{source}/{name}"), self._path_class(f"{folder}/{name}")):
+                raise OSError(f"cannot move {self.path}/{source}/{name} to {folder}")
+
     def reserve(self, prefix: str) -> str:
         """A new, unique name for something that the caller is about to write."""
         name = f"{prefix}-{uuid.uuid4().hex[:12]}"

@@ -119,3 +119,13 @@ def test_any_reader_opens_one_file_after_compaction_even_an_interrupted_one(spar
     assert_rows(compact(table), [("a b", 5, True), ("few", 4, False), (None, 1, False)])
     assert files_opened() == {"a b": 1, "few": 4, None: 1}
     assert_rows(spark.table(name), expected)
+
+
+def test_new_rows_are_appended_until_a_partition_has_too_many_small_files(spark, tmp_path):
+    spark.sql(f"CREATE TABLE growing (id long, kind string) USING parquet PARTITIONED BY (kind) LOCATION '{tmp_path}'")
+    table, files = ParquetTable(spark, "growing", compact_at=3), []
+    for number in (1, 2, 3, 4, 4):
+        table.upsert(spark.sql(f"SELECT {number}L AS id, 'a b/c%' AS kind, false AS _deleted"), ["id"])
+        assert_rows(table.read(), [(stored + 1, "a b/c%") for stored in range(number)])
+        files.append({path for (path,) in table.read().select("_metadata.file_path").collect()})
+    assert list(map(len, files)) == [1, 2, 1, 2, 1] and files[0] < files[1]
