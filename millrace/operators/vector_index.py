@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import from_matrix, to_matrix, unit_rows
-from millrace.session import cached
+from millrace.session import cached, materialize
 from millrace.sources.table import Table
 
 # The centroids go to every task, so their size is checked against this.
@@ -76,32 +76,61 @@ class VectorIndex:
             if cell_count * dimension > _MOST_CENTROID_VALUES:
                 raise ValueError(f"{cell_count} centroids are too many to broadcast; ask for fewer cells")
             centroids = _settle(items, _seeds(items, cell_count), tolerance * count) if count else np.empty((0, 1))
-            members = Table(spark, f"{path}/members")
-            members.overwrite(_assign(items, centroids).hint("rebalance", "cell").sortWithinPartitions("cell"))
+            members, assigned = Table(spark, f"{path}/members"), _assign(items, centroids)
+            members.overwrite(_by_cell(assigned, revision=0))
 
         listed = spark.createDataFrame(
             pa.table({"cell": np.arange(len(centroids)), "centroid": from_matrix(centroids)})
         )
-        extents = members.read().groupBy("cell").agg(
-            F.count("*").alias("size"),
-            F.acos(F.least(F.min("similarity"), F.lit(1.0))).alias("radius"),
-            F.min("length").alias("shortest"),
-            F.max("length").alias("longest"),
-        )
         probes = probes or math.ceil(4 * math.sqrt(len(centroids)))
         notes = {"members": members.commit().version, "fingerprint": fingerprint, "probes": probes}
-        Table(spark, f"{path}/cells").overwrite(extents.join(listed, "cell"), notes=notes)
+        Table(spark, f"{path}/cells").overwrite(_extents(members.read()).join(listed, "cell"), notes=notes)
         return cls.load(spark, path)
 
     @classmethod
-    def of(cls, items: DataFrame, path: str, probes: int | None = None) -> VectorIndex:
-        """The index stored at `path` if it holds exactly these `items`, and otherwise a new one in its place."""
-        stored = Table(items.sparkSession, f"{path}/cells").commit()
-        if stored is None or stored.notes["fingerprint"] != _measure(items)[2]:
+    def of(cls, items: DataFrame, path: str, probes: int | None = None, drift: float = 0.2) -> VectorIndex:
+        """The index stored at `path`, brought up to date with these `items`.
+
+        A new or changed item joins the nearest stored cell, and only the cells that gain or lose one are written
+        again. All items are clustered anew once a share `drift` of them has changed since that was last done, or
+        the outdated copies of cells outweigh the index.
+        """
+        if (stored := Table(items.sparkSession, f"{path}/cells").commit()) is None:
             return cls.build(items, path, probes=probes)
+        with cached(items.select("item_id", "vector")) as items:
+            _, dimension, fingerprint = _measure(items)
+            if stored.notes["fingerprint"] != fingerprint:
+                outdated = cls.load(items.sparkSession, path)
+                fits = dimension == outdated.cells.centroids.shape[1]
+                if not (fits and outdated._revise(items, path, stored.notes | {"fingerprint": fingerprint}, drift)):
+                    return cls.build(items, path, probes=probes)
         index = cls.load(items.sparkSession, path)
         return replace(index, probes=probes or index.probes)
 
+    def _revise(self, items: DataFrame, path: str, notes: dict, drift: float) -> bool:
+        """Store the cells that change under a new revision. Returns False if it is time to cluster anew instead."""
+        spark, size = items.sparkSession, self.cells.sizes.sum()
+        members, mark = Table(spark, f"{path}/members"), F.xxhash64("vector").alias("mark")
+        wanted = items.select("item_id", mark, F.lit(True).alias("is_wanted"))
+        compared = wanted.join(self.members.select("item_id", mark, "cell"), ["item_id", "mark"], "full")
+        changes = materialize(compared.where("is_wanted IS NULL OR cell IS NULL"))
+        changed = notes.get("changed", 0) + changes.select("item_id").distinct().count()
+        was_interrupted = members.commit().version != notes["members"]
+        if changed > drift * size or notes.get("outdated", 0) > size or was_interrupted:
+            return False
+
+        added = materialize(_assign(items.join(changes, "item_id", "left_semi"), self.cells.centroids))
+        touched = materialize(changes.select("cell").union(added.select("cell")).dropna().distinct())
+        staying = self.members.join(touched, "cell", "left_semi").join(changes, "item_id", "left_anti")
+        revision = notes["members"] + 1
+        members.append(_by_cell(added.unionByName(staying), revision), revision)
+        cells = Table(spark, f"{path}/cells")
+        revised = _extents(members.written(revision)).join(self.centroids, "cell")
+        outdated = notes.get("outdated", 0) + int(self.cells.sizes[touched.toArrow()["cell"].to_numpy()].sum())
+        notes = notes | {"members": revision, "changed": changed, "outdated": outdated}
+        cells.overwrite(revised.unionByName(cells.read().join(touched, "cell", "left_anti")), notes=notes)
+        return True
+
     def restricted_to(self, members: DataFrame) -> VectorIndex:
         """The same cells with only some of their members."""
         counts, sizes = members.groupBy("cell").count().toArrow(), np.zeros_like(self.cells.sizes)
@@ -122,14 +151,31 @@ class VectorIndex:
 
         centroids = to_matrix(table["centroid"]) if len(table) else np.empty((0, 1))
         extents = (by_cell(table[name].to_numpy()) for name in ("size", "radius", "shortest", "longest"))
+        members = Table(spark, f"{path}/members").read(notes["members"])
+        if notes.get("outdated"):
+            current = members.join(F.broadcast(stored.select("cell", "revision")), ["cell", "revision"], "left_semi")
+            members = current.select(members.columns)
         return cls(
-            Table(spark, f"{path}/members").read(notes["members"]),
+            members.drop("revision"),
             stored.select("cell", "centroid"),
             Cells(by_cell(centroids), *extents),
             notes["probes"],
         )
 
 
+def _by_cell(members: DataFrame, revision: int) -> DataFrame:
+    return members.withColumn("revision", F.lit(revision)).hint("rebalance", "cell").sortWithinPartitions("cell")
+
+
+def _extents(members: DataFrame) -> DataFrame:
+    return members.groupBy("cell", "revision").agg(
+        F.count("*").alias("size"),
+        F.acos(F.least(F.min("similarity"), F.lit(1.0))).alias("radius"),
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+    )
+
+
 def _nearest_cells(directions: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     chunks = row_chunks(len(directions), len(centroids))
     return np.concatenate([(directions[rows] @ centroids.T).argmax(axis=1) for rows in chunks])
@@ -194,10 +240,12 @@ def _assign(items: DataFrame, centroids: np.ndarray) -> DataFrame:
     shared = items.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A stored cell that has lost all its members has no centroid.
+        occupied = np.flatnonzero(shared.value.any(axis=1))
         for batch in batches:
             vectors = to_matrix(batch["vector"])
             directions = unit_rows(vectors)
-            cells = _nearest_cells(directions, shared.value)
+            cells = occupied[_nearest_cells(directions, shared.value[occupied])]
             added = [np.linalg.norm(vectors, axis=1), cells, (directions * shared.value[cells]).sum(axis=1)]
             yield pa.record_batch([*batch.columns, *added], names=[*batch.column_names, "length", "cell", "similarity"])
 

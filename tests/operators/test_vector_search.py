@@ -5,6 +5,7 @@ from millrace.operators import vector_search
 from millrace.operators.vector_index import VectorIndex
 from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2
 from millrace.operators.vector_search import nearest, probes_for_recall, search
+from millrace.sources.table import Table
 from tests.support import assert_rows, tuples
 
 METRICS = [COSINE, DOT_PRODUCT, L2]
@@ -80,3 +81,22 @@ def test_a_crowded_cell_is_thinned_without_losing_answers(spark, tmp_path, monke
     assert_rows(
         search(index, frame(spark, queries, "query_id"), 7, probes=None), brute_force(queries, items, 7, [COSINE])
     )
+
+
+def test_a_change_rewrites_only_its_cells_until_the_index_has_drifted(spark, tmp_path):
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(400, 6)).tolist()))
+    members = Table(spark, f"{tmp_path}/members")
+
+    def indexed(**settings):
+        items = spark.createDataFrame(list(vectors.items()), "item_id long, vector array<double>")
+        return VectorIndex.of(items, str(tmp_path), **settings)
+
+    centroids = indexed().cells.centroids
+    vectors[400], vectors[1] = vectors.pop(0), [-value for value in vectors[1]]
+    index = indexed()
+    nearest_cells = {item: int((centroids @ vector).argmax()) for item, vector in vectors.items()}
+    assert_rows(index.members.select("item_id", "cell"), nearest_cells.items())
+    assert index.cells.sizes.tolist() == np.bincount(list(nearest_cells.values())).tolist()
+    assert members.written(1).select("cell").distinct().count() <= 3
+    del vectors[2]
+    assert indexed(drift=0.009).members.count() == members.read().count() == 399
