@@ -11,7 +11,8 @@ from millrace.functions.money import cents_to_dollars
 from millrace.operators.cdc import is_delete, usable_changes
 from millrace.operators.changelog import DELETE, INSERT, signed_sums
 from millrace.operators.ranking import latest_per_key
-from millrace.streaming.merging import add_into, stored_for, with_stored
+from millrace.streaming.keyed_state import KeyedState
+from millrace.streaming.merging import add_into, stored_for
 from millrace.streaming.run import Run, RunOptions
 
 ACTIVE_STATUSES = ("PENDING", "PROCESSING")
@@ -62,7 +63,8 @@ def active_orders_per_customer(spark: SparkSession, input_dir: str, options: Run
     other orders are never aggregated again.
     """
     run = Run(spark, input_dir, options)
-    orders, customers = run.state("orders", ["row_id"]), run.output("active_orders", ["customer_id"])
+    published = run.output("active_orders", ["customer_id"])
+    orders, customers = KeyedState(run, "orders", ["row_id"]), KeyedState(run, "customers", published.keys, published)
     contributions = {
         "active_count": F.lit(1),
         "priced_count": F.isnotnull("amount").cast("int"),
@@ -70,16 +72,19 @@ def active_orders_per_customer(spark: SparkSession, input_dir: str, options: Run
     }
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        orders.upsert(latest_per_key(with_stored(orders, batch, batch_id), ["row_id"], ["lsn"]), batch_id)
+        replaced = stored_for(orders, batch, batch_id)
+        versions = batch if replaced is None else batch.unionByName(replaced)
+        orders.upsert(latest_per_key(versions, ["row_id"], ["lsn"]), batch_id)
         changelog = orders.written(batch_id).select(*batch.columns, F.lit(INSERT).alias("row_kind"))
-        if (replaced := stored_for(orders, changelog, batch_id)) is not None:
+        if replaced is not None:
             changelog = changelog.unionByName(replaced.withColumn("row_kind", F.lit(DELETE)))
         active = changelog.where(not_null("customer_id") & F.col("status").isin(*ACTIVE_STATUSES))
         net = signed_sums(active, ["customer_id"], contributions)
         add_into(customers, net, batch_id, delete_where=F.col("active_count") == 0)
 
     fields = json_fields("parsed", {"customer_id": "bigint", "amount": "bigint", "status": "string"})
-    run.consume(with_json_object(_order_changes(run), "image", "parsed").select("row_id", "lsn", *fields), apply)
-    return customers.read().selectExpr(
+    with orders, customers:
+        run.consume(with_json_object(_order_changes(run), "image", "parsed").select("row_id", "lsn", *fields), apply)
+    return published.read().selectExpr(
         "customer_id", "active_count", "if(priced_count > 0, total_active, NULL) AS total_active"
     )

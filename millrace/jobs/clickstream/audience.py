@@ -60,7 +60,7 @@ def live_active_users(
 
     actions = run.stream("user_actions").where(not_null("event_time"))
     actions = actions.select("event_id", "user_id", "event_time", "arrival_time")
-    in_arrival_order(run, actions, fire, ["event_id"], clocks=["event_time"], ends_for_good=True)
+    in_arrival_order(run, actions, fire, ["event_id"], clocks=["event_time"], ends_for_good=True, is_live=True)
     return results.read()
 
 

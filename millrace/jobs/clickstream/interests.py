@@ -13,7 +13,9 @@ from millrace.jobs.clickstream.carts import ACTION_ORDER
 from millrace.operators.joins import as_of_join
 from millrace.operators.timeline import Timeline
 from millrace.operators.windows import sessions
+from millrace.session import materialize
 from millrace.sources.inputs import read_input
+from millrace.streaming.keyed_state import KeyedState
 from millrace.streaming.merging import add_into
 from millrace.streaming.run import Run, RunOptions
 
@@ -24,15 +26,18 @@ def user_category_counts(spark: SparkSession, input_dir: str, options: RunOption
     The join is made inside each micro-batch, where a very popular product can be dealt out over many tasks.
     """
     run = Run(spark, input_dir, options)
-    counters = run.output("category_counts", ["user_id", "category"])
+    published = run.output("category_counts", ["user_id", "category"])
+    counters = KeyedState(run, "counters", published.keys, published)
 
     def count(batch: DataFrame, batch_id: int) -> None:
         categorised = as_of_join(batch, run.read("product_versions"), ["product_id"], ["category"], how="inner")
-        add_into(counters, categorised.selectExpr(*counters.keys, "1L AS action_count"), batch_id)
+        counts = categorised.groupBy(*counters.keys).agg(F.count("*").alias("action_count"))
+        add_into(counters, materialize(counts), batch_id)
 
     actions = run.stream("user_actions").where(not_null("user_id", "product_id"))
-    run.consume(actions.select("user_id", "product_id", "event_time"), count)
-    return counters.read()
+    with counters:
+        run.consume(actions.select("user_id", "product_id", "event_time"), count)
+    return published.read()
 
 
 def actions_until_checkout(spark: SparkSession, input_dir: str) -> DataFrame:

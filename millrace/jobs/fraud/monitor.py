@@ -81,6 +81,6 @@ def live_fraud_monitor(
 
     events = account_events(run.stream("login_events"), run.stream("payments"))
     events = events.withColumns({clock: F.expr(time) for clock, time in _CLOCKS.items()})
-    in_arrival_order(run, events, watch, ["is_login", "id"], clocks=list(_CLOCKS), ends_for_good=True)
+    in_arrival_order(run, events, watch, ["is_login", "id"], clocks=list(_CLOCKS), ends_for_good=True, is_live=True)
     judged = union_all(alerts.read(), corrections.read()).groupBy(*ALERT)
     return judged.agg(F.coalesce(F.max("outcome"), F.lit("confirmed")).alias("outcome"))

@@ -15,6 +15,7 @@ from millrace.operators.ranking import latest_per_key
 from millrace.operators.timeline import Timeline
 from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.deduplication import ExpiringDeduplicator
+from millrace.streaming.keyed_state import KeyedState
 from millrace.streaming.merging import stored_for
 from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
@@ -82,12 +83,15 @@ def order_lifecycle_events(
     """Turn order commands into an event log and a table of current states, ignoring retried requests."""
     run = Run(spark, input_dir, options)
     requests = ExpiringDeduplicator(run.state("requests"), ["order_id", "request_id"], COMMAND_ORDER, retry_window)
-    events, states = run.output("order_events"), run.output("order_states", ["order_id"])
+    events = run.output("order_events")
+    states = KeyedState(run, "orders", ["order_id"], run.output("order_states", ["order_id"]))
 
     def process(arrivals: Arrivals) -> None:
         commands, version = requests.admit(arrivals), arrivals.version
         events.append(apply_commands(commands, stored_for(states, commands, version)), version)
         states.upsert(replay_events(events.written(version)), version)
 
-    in_arrival_order(run, decode_commands(run.stream("topic_records")), process, ["record_id"], arrival="record_time")
+    with states:
+        decoded = decode_commands(run.stream("topic_records"))
+        in_arrival_order(run, decoded, process, ["record_id"], arrival="record_time")
     return events.read().drop("record_time")

@@ -89,7 +89,7 @@ def order_minute_metrics(
     """Keep order counts and sales per minute and category, in a lake table and a dashboard table.
 
     A late order corrects its minute. One that is too late goes to an archive instead, and every batch
-    checks that no priced order was lost between the two.
+    checks in what it has written that no priced order was lost between the two.
     """
     run = Run(spark, input_dir, options)
     keys = [WINDOW_DATE, "window_start", "category"]
@@ -111,22 +111,27 @@ def order_minute_metrics(
         )
         groups = materialize(groups)
 
-        def accept() -> None:
+        def accept() -> int:
             add_into(lake, groups.drop("archived", "priced_count"), arrivals.version)
-            dashboard.upsert(lake.written(arrivals.version), arrivals.version)
+            written = lake.written(arrivals.version)
+            publish = partial(dashboard.upsert, written, arrivals.version)
+            _, stored = concurrently(publish, partial(_sum_of, written, "order_count"))
+            return stored - _sum_of(stored_for(lake, written, arrivals.version), "order_count")
 
-        def set_aside() -> None:
+        def set_aside() -> int:
             archive.append(groups.where(not_null("archived")).select("archived.*"), arrivals.version)
+            return archive.written(arrivals.version).count()
 
-        def check() -> None:
-            sums = groups.agg(F.sum("priced_count"), F.sum("order_count"), F.count("archived")).first()
-            counts = {name: value or 0 for name, value in zip(("priced", "accepted", "archived"), sums)}
-            if counts["priced"] != counts["accepted"] + counts["archived"]:
-                raise RuntimeError(f"the orders that arrived from {arrivals.since} on do not add up: {counts}")
-            run.report("orders", counts)
-
-        concurrently(accept, set_aside, check)
+        totals = concurrently(partial(_sum_of, groups, "priced_count"), accept, set_aside)
+        counts = dict(zip(("priced", "accepted", "archived"), totals))
+        if counts["priced"] != counts["accepted"] + counts["archived"]:
+            raise RuntimeError(f"the orders that arrived from {arrivals.since} on do not add up: {counts}")
+        run.report("orders", counts)
 
     orders = run.stream("order_stream").where(not_null("event_time")).select(*ORDER_COLUMNS, "arrival_time")
     in_arrival_order(run, orders, update, ["order_id"], clocks=["event_time"])
     return lake.read().drop(WINDOW_DATE)
+
+
+def _sum_of(rows: DataFrame | None, column: str) -> int:
+    return 0 if rows is None else rows.agg(F.sum(column)).first()[0] or 0

@@ -12,6 +12,7 @@ from millrace.operators.changelog import retract_rows
 from millrace.operators.windows import tumble
 from millrace.session import materialize
 from millrace.streaming.arrivals import Arrivals, in_arrival_order
+from millrace.streaming.keyed_state import KeyedState
 from millrace.streaming.merging import continue_sums
 from millrace.streaming.routing import fan_out, union_all
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
@@ -49,7 +50,7 @@ def priority_routing(
 def spend_retract_stream(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Emit each user's running payment count and total as a changelog that withdraws every outdated result."""
     run = Run(spark, input_dir, options)
-    totals, changelog = run.state("totals", ["user_id"]), run.output("changelog")
+    totals, changelog = KeyedState(run, "totals", ["user_id"]), run.output("changelog")
     new = F.struct("payment_count", money("total").alias("total"))
     before = F.struct(F.expr("payment_count - 1 AS payment_count"), money(F.expr("total - amount")).alias("total"))
     old = F.when(F.col("payment_count") > 1, before)
@@ -63,7 +64,8 @@ def spend_retract_stream(spark: SparkSession, input_dir: str, options: RunOption
 
     payments = run.stream("payments").where(not_null("user_id"))
     payments = payments.select("user_id", "payment_id", "arrival_time", money_or_zero("amount").alias("amount"))
-    in_arrival_order(run, payments, emit, ["payment_id"])
+    with totals:
+        in_arrival_order(run, payments, emit, ["payment_id"])
     return changelog.read()
 
 

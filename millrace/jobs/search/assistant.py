@@ -14,6 +14,8 @@ from millrace.operators.skew import lookup_join, spread
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
 from millrace.session import materialize
+from millrace.sources.table import Table
+from millrace.streaming.keyed_state import KeyedState
 from millrace.streaming.merging import stored_for
 from millrace.streaming.run import Run, RunOptions
 
@@ -34,25 +36,53 @@ def with_history(turns: DataFrame, length: int) -> DataFrame:
 def conversation_memory(
     spark: SparkSession, input_dir: str, options: RunOptions | None = None, *, length: int = 10
 ) -> DataFrame:
-    """Keep every turn of a conversation together with the turns before it. Turns may arrive in any order."""
+    """Keep every turn of a conversation together with the turns before it. Turns may arrive in any order.
+
+    A conversation goes on from its last turns, which are keyed state. The stored turns are read only for one that
+    gets a turn from before its last.
+    """
     run = Run(spark, input_dir, options)
-    memory = run.output("memory", ["conv_id", "seq"])
+    memory, endings = run.output("memory", ["conv_id", "seq"]), KeyedState(run, "endings", ["conv_id"])
 
     def remember(turns: DataFrame, batch_id: int) -> None:
-        stored = stored_for(memory, turns, batch_id, ["conv_id"])
-        rows = with_history(turns, length) if stored is None else _extend(materialize(stored), turns, length)
+        stored = _turns_to_continue(endings, memory, turns, batch_id)
+        rows = with_history(turns, length) if stored is None else _extend(stored, turns, length)
         memory.upsert(rows.select("conv_id", "seq", *TURN_ORDER, "history"), batch_id)
+        endings.upsert(_endings(memory.written(batch_id), stored, length + 1), batch_id)
 
-    run.consume(run.stream("conversations").where(not_null(*TURN_ORDER)), remember)
+    with endings:
+        run.consume(run.stream("conversations").where(not_null(*TURN_ORDER)), remember)
     return memory.read().drop("text")
 
 
+def _turns_to_continue(endings: KeyedState, memory: Table, turns: DataFrame, batch_id: int) -> DataFrame | None:
+    if (known := stored_for(endings, turns, batch_id)) is None:
+        return None
+    earliest = turns.groupBy("conv_id").agg(F.min(F.struct(*TURN_ORDER)).alias("earliest"))
+    last = F.struct(*[F.array_max("ending")[name].alias(name) for name in TURN_ORDER])
+    known = materialize(lookup_join(known, earliest, ["conv_id"]).withColumn("goes_back", F.col("earliest") < last))
+    stored = known.where("NOT goes_back").select("conv_id", F.inline("ending"))
+    if not (revised := known.where("goes_back")).isEmpty():
+        stored = stored.union(stored_for(memory, revised, batch_id, ["conv_id"]).select(stored.columns))
+    return materialize(stored)
+
+
+def _endings(written: DataFrame, stored: DataFrame | None, size: int) -> DataFrame:
+    """The last turns of each conversation. A turn that was renumbered has its new, greater `seq`."""
+    turns = written if stored is None else written.select(stored.columns).union(stored)
+    numbered = turns.groupBy("conv_id", *TURN_ORDER).agg(F.max("seq").alias("seq"))
+    last_turns = numbered.withColumn("age", F.expr("row_number() OVER (PARTITION BY conv_id ORDER BY seq DESC)"))
+    ending = F.collect_list(F.struct("seq", *TURN_ORDER)).alias("ending")
+    return last_turns.where(F.col("age") <= size).groupBy("conv_id").agg(ending)
+
+
 def _extend(memory: DataFrame, turns: DataFrame, length: int) -> DataFrame:
     """Each touched conversation from its earliest new turn on, worked out with `length` stored turns before that."""
     place = F.struct(*TURN_ORDER)
     earliest = turns.groupBy("conv_id").agg(F.min(place).alias("earliest"))
     stored = lookup_join(memory, earliest, ["conv_id"])
-    intact = materialize(stored.groupBy("conv_id").agg(F.count_if(place < F.col("earliest")).alias("intact")))
+    last_intact = F.max(F.when(place < F.col("earliest"), F.col("seq")).otherwise(0))
+    intact = materialize(stored.groupBy("conv_id").agg(last_intact.alias("intact")))
     needed = lookup_join(memory, intact, ["conv_id"]).where(F.col("seq") > F.col("intact") - length)
     renumbered = with_history(turns.unionByName(needed.select(turns.columns)), length)
     return (

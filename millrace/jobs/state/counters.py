@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import not_null
+from millrace.functions.columns import named, not_null
 from millrace.functions.money import money, money_or_zero, total
 from millrace.functions.text import words
+from millrace.operators.ranking import latest_per_key
 from millrace.operators.skew import spread
 from millrace.session import materialize
 from millrace.streaming.arrivals import Arrivals, in_arrival_order
-from millrace.streaming.merging import continue_sums, merge_into, stored_for
+from millrace.streaming.keyed_state import KeyedState
+from millrace.streaming.merging import continue_sums, stored_for, with_stored
 from millrace.streaming.run import Run, RunOptions
 from millrace.streaming.saved_state import read_aggregation_state
 
@@ -19,7 +21,7 @@ from millrace.streaming.saved_state import read_aggregation_state
 def keyed_line_counter(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Append to each comma-separated line how many lines with the same first field there have been so far."""
     run = Run(spark, input_dir, options)
-    counts, lines = run.state("counts", ["line_key"]), run.output("counted_lines")
+    counts, lines = KeyedState(run, "counts", ["line_key"]), run.output("counted_lines")
 
     def count(arrivals: Arrivals) -> None:
         order = ["record_time", "record_id"]
@@ -29,7 +31,8 @@ def keyed_line_counter(spark: SparkSession, input_dir: str, options: RunOptions
 
     records = run.stream("topic_records").where("topic = 'events-csv' AND body IS NOT NULL")
     keyed = records.select("record_id", "record_time", "body", F.substring_index("body", ",", 1).alias("line_key"))
-    in_arrival_order(run, keyed, count, ["record_id"], arrival="record_time")
+    with counts:
+        in_arrival_order(run, keyed, count, ["record_id"], arrival="record_time")
     return lines.read()
 
 
@@ -71,7 +74,7 @@ def count_windows(
 ) -> DataFrame:
     """Emit a result at every `size`-th event of a user, for those events and for all of the user's so far."""
     run = Run(spark, input_dir, options)
-    totals, windows = run.state("totals", ["user_id"]), run.state("windows", ["user_id", "firing"])
+    totals, open_windows = KeyedState(run, "totals", ["user_id"]), KeyedState(run, "open_windows", ["user_id"])
     firings = run.output("firings")
     merged = {
         "first_event_id": F.max("first_event_id"),
@@ -95,12 +98,15 @@ def count_windows(
             F.when(closes, F.col("n")).alias("total_count"),
             F.when(closes, money("spent")).alias("total_amount"),
         )
-        merge_into(windows, parts, version, merged, delete_where=not_null("total_count"))
-        firings.append(windows.written(version).where(not_null("total_count")).select(parts.columns), version)
+        windows = with_stored(open_windows, parts, version).groupBy("user_id", "firing").agg(*named(merged))
+        windows, is_full = materialize(windows), not_null("total_count")
+        open_windows.upsert(latest_per_key(windows, ["user_id"], ["firing"]), version, delete_where=is_full)
+        firings.append(windows.where(is_full), version)
 
     actions = run.stream("user_actions").where(not_null("user_id"))
     actions = actions.select("user_id", "event_id", "arrival_time", money_or_zero("amount").alias("amount"))
-    in_arrival_order(run, actions, fire, ["event_id"])
+    with totals, open_windows:
+        in_arrival_order(run, actions, fire, ["event_id"])
     return firings.read()
 
 

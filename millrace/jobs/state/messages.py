@@ -30,7 +30,11 @@ def dedup_messages_ttl(
     actions = run.stream("user_actions").select("event_id", "message_id", "user_id", "arrival_time", anonymous_id)
 
     def admit(arrivals: Arrivals) -> None:
-        passed.append(recent.admit(arrivals).drop("anonymous_id"), arrivals.version)
+        def publish(rows: DataFrame) -> DataFrame:
+            passed.append(rows.drop("anonymous_id"), arrivals.version)
+            return passed.written(arrivals.version).select("*", anonymous_id)
+
+        recent.admit(arrivals, publish)
 
     in_arrival_order(run, actions, admit, ["event_id"])
     return passed.read()
@@ -43,12 +47,14 @@ def approx_dedup_messages(
     *,
     capacity: int = 1_000_000_000,
     error_rate: float = 0.001,
+    longest_stretch: timedelta = WEEK,
 ) -> DataFrame:
     """Drop resent messages for ever with a fixed amount of memory, losing at most `error_rate` of the new ones.
 
     The Bloom filter takes up to two bytes for each of the `capacity` messages that it is made for; parts that
     are still empty take none. The job fails rather than consult an overfull filter. Resume it with a larger
-    `capacity`, and the filter is rebuilt from the messages that have passed.
+    `capacity`, and the filter is rebuilt from the messages that have passed. A backlog meets the filter in
+    parts of at most `longest_stretch` of arrival time.
     """
     run = Run(spark, input_dir, options)
     seen, passed = run.state("bloom_filter", ["block"]), run.output("messages")
@@ -71,5 +77,5 @@ def approx_dedup_messages(
             merge_into(seen, bloom.entries(new, "message_id"), version, bloom.merge(), notes=notes)
 
     messages = run.stream("user_actions").where(not_null("message_id")).select("message_id", "event_id", "arrival_time")
-    in_arrival_order(run, messages, admit, ["event_id"])
+    in_arrival_order(run, messages, admit, ["event_id"], longest_stretch=longest_stretch)
     return passed.read()

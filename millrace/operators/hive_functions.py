@@ -24,7 +24,10 @@ def register_hive_functions(spark: SparkSession, classes: Mapping[str, str], arc
 
 
 def _register_without_hive_support(spark: SparkSession, name: str, class_name: str) -> None:
-    """Such a session refuses the SQL statement but can run the functions, so it borrows Spark's Hive wrappers."""
+    """Such a session refuses the SQL statement but can run the functions, so it borrows Spark's Hive wrappers.
+
+    Those are not public; this is tested with Spark 4.1.2.
+    """
     sql, nothing = spark._jvm.org.apache.spark.sql, spark._jvm.scala.Option.empty()
     identifier = sql.catalyst.FunctionIdentifier(name)
     function = sql.catalyst.catalog.CatalogFunction(identifier, class_name, nothing.toList())

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MICROSECOND, NO_TIME, instant
+from millrace.functions.times import HOUR, MICROSECOND, NO_TIME, earlier_by, instant
 from millrace.operators.lateness import with_high_water
 from millrace.streaming.event_order import Release
 from millrace.streaming.run import Run
 
 # Parquet readers skip files by a date, but not by a time without a zone.
 _DAY = "_arrival_date"
+# For how much arrival time a released row is kept, to tell its copies from new rows.
+_RECALL = HOUR
 
 
 @dataclass(frozen=True)
@@ -23,10 +25,12 @@ class Arrivals(Release):
     """The rows of a stretch of arrival time. The copies of a row share its arrival time, so they come together.
 
     `earlier` has the greatest value that each clock showed before this stretch, and `latest` that at its end.
+    `reached` is where the stretch ends, also if it is the last.
     """
 
     earlier: Mapping[str, datetime]
     latest: Mapping[str, datetime]
+    reached: datetime
 
     def with_high_water(self, id_column: str, clock: str = "event_time") -> DataFrame:
         """The distinct rows that have a `clock`, each with the `high_water` that it has in the whole stream."""
@@ -43,39 +47,49 @@ def in_arrival_order(
     arrival: str = "arrival_time",
     clocks: Sequence[str] = (),
     ends_for_good: bool = False,
+    is_live: bool = False,
+    longest_stretch: timedelta | None = None,
 ) -> None:
     """Call `step` for each stretch of `arrival` time as it becomes complete.
 
-    A run without a `max_delay` that ends orders its whole backlog at once. Other runs release rows after each
-    micro-batch, but hold back the newest instant and `max_delay` before it. A final run releases everything; if the
-    step `ends_for_good` by settling what is pending, no rows may follow.
+    A run without a `max_delay` that ends orders its whole backlog at once, unless the job `is_live`. Other runs
+    release rows after each micro-batch, but hold back the newest instant and `max_delay` before it. A final run
+    releases everything; if the step `ends_for_good` by settling what is pending, no rows may follow. A backlog is
+    released in parts of at most `longest_stretch`, and released rows are forgotten.
 
-    A new row behind what has been released is an error, unless the run has a `max_delay`: then it goes to the
-    output `late_rows`, as do late copies. `identity` names the columns by which a copy is recognised.
+    A row behind what has been released is an error, unless it repeats the `identity` of one from the last hour of
+    that. In a run with a `max_delay`, all such rows go to the output `late_rows` instead.
 
     `clocks` names time columns whose greatest values the step needs. Where there are several, each belongs to a
     feed of its own, and rows wait until all feeds have got past them.
     """
-    _ArrivalBuffer(run, step, list(identity), arrival, clocks, ends_for_good).consume(stream)
+    _ArrivalBuffer(run, step, list(identity), arrival, clocks, ends_for_good, longest_stretch).consume(stream, is_live)
 
 
 class _ArrivalBuffer:
     """Each release is noted before the step runs and ticked off after it, so a restart repeats it unchanged."""
 
     def __init__(
-        self, run: Run, step: Callable, identity: list[str], arrival: str, clocks: Sequence[str], ends_for_good: bool
+        self,
+        run: Run,
+        step: Callable,
+        identity: list[str],
+        arrival: str,
+        clocks: Sequence[str],
+        ends_for_good: bool,
+        longest_stretch: timedelta | None,
     ):
         self._run, self._step, self._identity, self._clocks = run, step, identity, clocks
         self._arrival, self._ends_for_good = F.col(arrival), ends_for_good
-        self._delay = run.options.max_delay
+        self._delay, self._longest_stretch = run.options.max_delay, longest_stretch
         self._rows, self._late_rows = run.state("arrivals"), run.output("late_rows")
 
-    def consume(self, stream: DataFrame) -> None:
+    def consume(self, stream: DataFrame, is_live: bool) -> None:
         options = self._run.options
 
         def admit(batch: DataFrame, batch_id: int) -> None:
             self._admit(batch, batch_id)
-            if options.follow or self._delay is not None:
+            if is_live or options.follow or self._delay is not None:
                 self._release(everything=False)
 
         self._run_noted_step()
@@ -111,26 +125,43 @@ class _ArrivalBuffer:
         self._rows.append(batch.where(self._from(mark)), notes=notes | {"batch_id": batch_id}, forget=forget)
 
     def _release(self, everything: bool) -> None:
+        released = self._notes().get("until")
+        while self._release_stretch(everything):
+            continue
+        notes = self._notes()
+        # With a max_delay the buffer is large, and forgets as its folders are merged.
+        if self._delay is None and notes["until"] != released:
+            recent = self._rows.read().where(self._from(earlier_by(_time(notes["until"]), _RECALL)))
+            self._rows.overwrite(recent, notes=notes)
+            self._rows.expire(keep=1)
+
+    def _release_stretch(self, everything: bool) -> bool:
+        """Returns whether more is ready."""
         notes = self._notes()
         since = _time(notes.get("until"))
         waiting = self._rows.read().where(self._from(since))
         feeds = [] if everything else [F.when(F.isnotnull(clock), self._arrival) for clock in self._clocks]
-        newest = list(waiting.agg(*map(F.max, feeds or [self._arrival])).first())
+        greatest = [F.max(clock) for clock in self._clocks]
+        extent = [F.min(self._arrival), F.array(*map(F.max, feeds or [self._arrival]))]
+        oldest, newest, *shown = waiting.agg(*extent, *greatest).first()
         until = since or datetime.min
         if None not in newest:
             until = max(until, min(newest) + (MICROSECOND if everything else -(self._delay or NO_TIME)))
         if until == since and not (everything and self._ends_for_good and not notes["ended"]):
-            return
+            return False
+        if is_cut := bool(self._longest_stretch and oldest and until - oldest > self._longest_stretch):
+            until, everything = oldest + self._longest_stretch, False
+        if self._clocks and not everything:
+            shown = waiting.where(self._arrival < instant(until)).agg(*greatest).first()
         earlier = notes.get("latest", {})
         latest = dict(earlier)
-        if self._clocks:
-            shown = waiting.where(self._arrival < instant(until)).agg(*map(F.max, self._clocks)).first()
-            for clock, time in zip(self._clocks, shown):
-                if time:
-                    latest[clock] = max(time.isoformat(), earlier.get(clock, ""))
+        for clock, time in zip(self._clocks, shown):
+            if time:
+                latest[clock] = max(time.isoformat(), earlier.get(clock, ""))
         stretch = {"since": notes.get("until"), "until": until.isoformat(), "ended": everything}
         self._rows.annotate(notes | stretch | {"earlier": earlier, "latest": latest, "is_due": True})
         self._run_noted_step()
+        return is_cut
 
     def _run_noted_step(self) -> None:
         commit = self._rows.commit()
@@ -140,7 +171,7 @@ class _ArrivalBuffer:
         since, until = _time(notes["since"]), _time(notes["until"])
         rows = self._rows.read().where(self._from(since) & (self._arrival < instant(until))).drop(_DAY)
         earlier, latest = ({clock: _time(text) for clock, text in notes[key].items()} for key in ("earlier", "latest"))
-        self._step(Arrivals(commit.version, rows, since, None if notes["ended"] else until, earlier, latest))
+        self._step(Arrivals(commit.version, rows, since, None if notes["ended"] else until, earlier, latest, until))
         self._rows.annotate(notes | {"is_due": False})
 
 

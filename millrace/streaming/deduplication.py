@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +12,18 @@ from millrace.functions.times import MICROSECOND, instant
 from millrace.operators.greedy import cooldown
 from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
-from millrace.session import cached
+from millrace.session import cached, materialize
 from millrace.sources.table import Table
-from millrace.streaming.event_order import Release
+from millrace.streaming.arrivals import Arrivals
+
+_SWEEPS_PER_TTL = 4
 
 
 class ExpiringDeduplicator:
     """Passes a key's first row, and another only once `ttl` has elapsed since the last one that passed.
 
-    `order` starts with the time by which the stream is released. The passed rows are kept in the table
-    `memory` until they expire.
+    `order` starts with the time by which the stream is released. The key and time of each passed row are kept in the
+    table `memory`, which is swept so that it holds at most a quarter more than `ttl`.
     """
 
     def __init__(self, memory: Table, keys: Sequence[str], order: Sequence[str], ttl: timedelta):
@@ -30,9 +32,9 @@ class ExpiringDeduplicator:
         self._order = order
         self._ttl = ttl
 
-    def admit(self, release: Release) -> DataFrame:
-        """The rows of `release` that pass."""
-        rows, time, has_expired = release.rows, F.col(self._order[0]), None
+    def admit(self, release: Arrivals, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+        """The rows of `release` that pass, as `keep` has stored them."""
+        rows, time = release.rows, F.col(self._order[0])
         if (remembered := self._memory.before(release.version)) is not None:
             has_expired = time + self._ttl <= instant(release.since)
             holds = remembered.where(~has_expired).groupBy(*self._keys).agg((F.max(time) + self._ttl).alias("_expires"))
@@ -49,5 +51,14 @@ class ExpiringDeduplicator:
             if contenders.where(~is_first).count():
                 beyond = Timeline.of(contenders.where(~is_first), self._keys, self._order)
                 passed = passed.unionByName(cooldown(beyond, self._order[0], self._ttl - MICROSECOND).rows)
-            self._memory.append(passed.drop("_is_first"), release.version, forget=has_expired)
-        return self._memory.written(release.version)
+            passed = keep(passed.drop("_is_first"))
+        self._remember(passed.select(*self._keys, time), remembered, release)
+        return passed
+
+    def _remember(self, passed: DataFrame, remembered: DataFrame | None, release: Arrivals) -> None:
+        is_alive = F.col(self._order[0]) + self._ttl > instant(release.reached)
+        moments = (release.since or release.reached, release.reached)
+        if len({(moment - datetime.min) * _SWEEPS_PER_TTL // self._ttl for moment in moments}) == 1:
+            self._memory.append(passed.where(is_alive), release.version)
+        else:
+            self._memory.overwrite(passed.union(remembered.select(passed.columns)).where(is_alive), release.version)

@@ -1,6 +1,7 @@
-"""Carrying aggregates from one micro-batch to the next in a keyed table.
+"""Carrying aggregates from one micro-batch to the next in keyed state.
 
-Each function reads the table as it was before the batch, so a replayed batch counts once.
+State keyed by time can be a `Table`, of which a batch reads only the newest days. Any other belongs in a
+`KeyedState`. Each function reads the state as it was before the batch, so a replayed batch counts once.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ from millrace.operators.skew import broadcast_if_small, join_on_keys
 from millrace.operators.timeline import Timeline
 from millrace.session import materialize
 from millrace.sources.table import Table
+from millrace.streaming.keyed_state import KeyedState
+
+State = Table | KeyedState
 
 WINDOW_DATE = "window_date"
 
@@ -23,11 +27,14 @@ def with_window_date(rows: DataFrame) -> DataFrame:
     return rows.withColumn(WINDOW_DATE, F.col("window_start").cast("date"))
 
 
-def stored_for(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame | None:
+def stored_for(table: State, rows: DataFrame, batch_id: int, keys: Sequence[str] | None = None) -> DataFrame | None:
     """The stored rows that share `keys` (by default the table's) with `rows`; None before the first batch.
 
-    The range of the first key is pushed into the scan, so a table keyed by date is read only near its end.
+    The range of the first key is pushed into the scan, so a table keyed by date is read only near its end. A
+    `KeyedState` is not scanned, and is asked by all its keys.
     """
+    if isinstance(table, KeyedState):
+        return table.look_up(rows, batch_id)
     keys = keys or table.keys
     if (stored := table.before(batch_id)) is None:
         return None
@@ -40,14 +47,14 @@ def stored_for(table: Table, rows: DataFrame, batch_id: int, keys: Sequence[str]
     return join_on_keys(stored, touched, keys, "left_semi")
 
 
-def with_stored(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+def with_stored(table: State, rows: DataFrame, batch_id: int) -> DataFrame:
     """`rows` together with the stored rows of their keys. Columns that either side lacks are null."""
     stored = stored_for(table, rows, batch_id)
     return rows if stored is None else rows.unionByName(stored, allowMissingColumns=True)
 
 
 def merge_into(
-    table: Table,
+    table: State,
     rows: DataFrame,
     batch_id: int,
     aggregates: Mapping[str, Column],
@@ -59,25 +66,27 @@ def merge_into(
 
     Every column keeps the type that it has in `rows`, so the schema is the same after each batch.
     """
-    merged = [
-        aggregate.cast(rows.schema[name].dataType.simpleString()).alias(name) for name, aggregate in aggregates.items()
-    ]
-    combined = with_stored(table, rows, batch_id).groupBy(*table.keys).agg(*merged)
+    combined = with_stored(table, rows, batch_id).groupBy(*table.keys).agg(*_typed_like(rows, aggregates))
     table.upsert(combined, batch_id, notes, delete_where=delete_where)
 
 
-def add_into(table: Table, rows: DataFrame, batch_id: int, *, delete_where: Column | None = None) -> None:
+def add_into(table: State, rows: DataFrame, batch_id: int, *, delete_where: Column | None = None) -> None:
     """Add every non-key column of `rows` to the stored sums."""
     sums = {name: F.sum(name) for name in rows.columns if name not in table.keys}
     merge_into(table, rows, batch_id, sums, delete_where=delete_where)
 
 
-def continue_sums(totals: Table, rows: DataFrame, batch_id: int, order: Sequence[str], **values: Column) -> DataFrame:
+def continue_sums(totals: State, rows: DataFrame, batch_id: int, order: Sequence[str], **values: Column) -> DataFrame:
     """Add running sums per key that go on from the stored `totals`, and bring those up to date.
 
     The `order` columns must not be null: a stored total has nulls there and so sorts first.
     """
     rows = rows.withColumns(values)
-    add_into(totals, rows.select(*totals.keys, *values), batch_id)
-    line = Timeline.of(with_stored(totals, rows, batch_id), totals.keys, order)
+    continued, sums = with_stored(totals, rows, batch_id), _typed_like(rows, {name: F.sum(name) for name in values})
+    totals.upsert(continued.groupBy(*totals.keys).agg(*sums), batch_id)
+    line = Timeline.of(continued, totals.keys, order)
     return line.running_sum(**{name: name for name in values}).rows.where(F.isnotnull(order[-1]))
+
+
+def _typed_like(rows: DataFrame, aggregates: Mapping[str, Column]) -> list[Column]:
+    return [value.cast(rows.schema[name].dataType.simpleString()).alias(name) for name, value in aggregates.items()]
