@@ -30,18 +30,16 @@ from millrace.llm.batches import (
     text_or_empty,
     text_slices,
 )
+from millrace.llm.lattices import PieceTrie
 from millrace.llm.tables import Scratch
 from millrace.llm.vocabulary import read_ranks
 
 UNDETERMINED = "und"
-# Longer runs of letters, as in scripts without spaces, are read as several words.
-_LONGEST_WORD = 64
-_WORD = rf"\p{{L}}[\p{{L}}\p{{M}}]{{0,{_LONGEST_WORD - 1}}}"
+_WORD = r"\p{L}[\p{L}\p{M}]*"
 # Smoothing weighs as much as this many pieces, or this share of a language's own if that is more.
 _SMOOTHING_PIECES, _SMOOTHING_SHARE = 2500, 0.02
 _RAREST_BYTE = 1e-4
 _PRIOR_OF_NO_LANGUAGE = 0.001
-_LATTICE_CELLS = 1 << 20
 _MOST_PENDING_COUNTS = 750_000
 
 
@@ -90,7 +88,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only letters are evidence, in any case. A text that is null or has no letter gets `und` and 0, as do all
     texts if the model knows no language. A tie goes to the first language by name. Rows are judged alone
-    and none is dropped; columns with the names of the new ones are replaced.
+    and none is dropped, so an empty table stays empty; columns with the names of the new ones are replaced.
     """
     predicted = _prediction(docs.sparkSession, model)
     return docs.withColumns({"lang_pred": predicted["language"], "score": predicted["score"]})
@@ -110,78 +108,10 @@ def keep_languages(
     return docs.where(wanted & (predicted["score"] >= min_score))
 
 
-class PieceTrie:
-    """Finds every piece at every byte of many words at once."""
-
-    def __init__(self, pieces: Sequence[bytes]):
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        keys = np.array([nodes[prefix[:-1]] << 8 | prefix[-1] for prefix in prefixes[1:]])
-        self._children = np.argsort(keys) + 1
-        self._keys = keys[self._children - 1]
-        self._pieces = np.full(len(prefixes), -1)
-        self._pieces[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
-
-    def lattice(self, words: pa.Array) -> Lattice:
-        data, offsets = bytes_of(words)
-        owners = np.repeat(np.arange(len(words)), np.diff(offsets))
-        starts, nodes, size, edges = np.arange(len(data)), np.zeros(len(data), np.int64), 0, []
-        while len(starts):
-            keys = nodes << 8 | data[starts + size]
-            slots = np.searchsorted(self._keys, keys).clip(max=len(self._keys) - 1)
-            exists = self._keys[slots] == keys
-            starts, nodes, size = starts[exists], self._children[slots[exists]], size + 1
-            is_piece = self._pieces[nodes] >= 0
-            edges.append([starts[is_piece], np.full(is_piece.sum(), size), self._pieces[nodes[is_piece]]])
-            has_more = starts + size < offsets[owners[starts] + 1]
-            starts, nodes = starts[has_more], nodes[has_more]
-        starts, sizes, pieces = np.concatenate([np.zeros((3, 0), np.int64), *edges], axis=1)
-        return Lattice(offsets, owners[starts], starts, sizes, pieces)
-
-
-class Lattice:
-    """All segmentations of some words: a vertex at each byte boundary, and an edge for each piece that fits."""
-
-    def __init__(
-        self, offsets: np.ndarray, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, pieces: np.ndarray
-    ):
-        vertices = offsets + np.arange(len(offsets))
-        self._firsts, self._lasts, self._vertices = vertices[:-1], vertices[1:] - 1, vertices[-1]
-        # Edges of one size at one place of different words share no vertex, so they can be taken in one step.
-        step = (starts - offsets[words]) * (sizes.max(initial=0) + 1) + sizes
-        order = np.argsort(step, kind="stable")
-        self._words, self._pieces, self._sources = words[order], pieces[order], (starts + words)[order]
-        self._targets = self._sources + sizes[order]
-        cuts = (np.flatnonzero(np.diff(step[order])) + 1).tolist()
-        self._steps = [slice(*ends) for ends in zip([0, *cuts], [*cuts, len(order)])]
-
-    def log_probabilities(self, log_pieces: np.ndarray) -> np.ndarray:
-        """Of each word, summed over its segmentations; a column for each column of `log_pieces`."""
-        return self._sweep(log_pieces, self._firsts, self._sources, self._targets, self._steps)[self._lasts]
-
-    def expected_pieces(self, log_pieces: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often one language is expected to use each piece in spelling each word `counts` times."""
-        forward = self._sweep(log_pieces, self._firsts, self._sources, self._targets, self._steps)
-        backward = self._sweep(log_pieces, self._lasts, self._targets, self._sources, self._steps[::-1])
-        through = forward[self._sources] + log_pieces[self._pieces] + backward[self._targets]
-        shares = np.exp(through - forward[self._lasts][self._words])
-        return np.bincount(self._pieces, shares * counts[self._words], len(log_pieces))
-
-    def _sweep(
-        self, log_pieces: np.ndarray, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, steps: list[slice]
-    ) -> np.ndarray:
-        reached = np.full((self._vertices, *log_pieces.shape[1:]), -np.inf, np.float32)
-        reached[origins] = 0
-        for step in steps:
-            arriving = reached[sources[step]] + log_pieces[self._pieces[step]]
-            reached[targets[step]] = np.logaddexp(reached[targets[step]], arriving)
-        return reached
-
-
 def _letter_words(runs: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased words in runs of text, each after a space as in the vocabulary, and the run of each."""
     runs = pc.utf8_lower(pc.ascii_trim(runs.cast(pa.string()), string.punctuation))
-    is_word = pc.and_(pc.utf8_is_alpha(runs), pc.less_equal(pc.utf8_length(runs), _LONGEST_WORD))
+    is_word = pc.utf8_is_alpha(runs)
     plain, mixed = (np.flatnonzero(is_word.to_numpy(zero_copy_only=False) == wanted) for wanted in (True, False))
     found = map(regex.compile(_WORD).findall, runs.take(mixed).to_pylist())
     words, offsets = flatten(pa.array(found, pa.list_(pa.string())))
@@ -225,8 +155,8 @@ def _expected_uses(counts: DataFrame, trie: Callable[[], PieceTrie], log_pieces:
         for batch in batches:
             for language in batch["language"].unique().to_pylist():
                 own = batch.filter(pc.equal(batch["language"], language))
-                lattice = trie().lattice(own["word"])
-                uses[:, language] += lattice.expected_pieces(current.value[:, language], own["count"].to_numpy())
+                own_model = current.value[:, language]
+                uses[:, language] += trie().expected_pieces(own["word"], own_model, own["count"].to_numpy())
         cells = np.flatnonzero(uses)
         yield pa.record_batch({"cell": cells, "uses": uses.ravel()[cells]})
 
@@ -270,8 +200,7 @@ class _Scorer:
         languages = len(self._log_priors)
         words, owners = _letter_words(runs)
         scores = np.zeros((len(runs), languages + 1), np.float32)
-        for part in text_slices(words, _LATTICE_CELLS // (languages + 4)):
-            np.add.at(scores[:, :-1], owners[part], self._trie.lattice(words[part]).log_probabilities(self._log_pieces))
+        np.add.at(scores[:, :-1], owners, self._trie.log_probabilities(words, self._log_pieces).astype(np.float32))
         scores[:, -1] = np.bincount(owners, minlength=len(runs))
         return pa.FixedSizeListArray.from_arrays(scores.ravel(), languages + 1)
 

@@ -6,7 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from millrace.llm.language_id import PieceTrie, fit_languages, keep_languages, predict_languages
+from millrace.llm import lattices
+from millrace.llm.language_id import LanguageModel, fit_languages, keep_languages, predict_languages
+from millrace.llm.lattices import PieceTrie
 from millrace.llm.queries import document_languages
 from millrace.llm.vocabulary import MULTILINGUAL_RANKS, tokenizer_file
 from tests.llm.corpus import documents, stored, with_clashing_columns
@@ -57,6 +59,47 @@ def test_the_lattice_sums_over_every_segmentation():
     np.testing.assert_allclose(lattice.expected_pieces(np.log(chances), counts), uses, rtol=1e-4)
 
 
+def by_forward_algorithm(word, log_chances):
+    forward = [0.0]
+    for end in range(1, len(word) + 1):
+        ways = [forward[start] + log_chances.get(word[start:end], -np.inf) for start in range(max(end - 40, 0), end)]
+        forward.append(np.logaddexp.reduce(ways))
+    return forward[-1]
+
+
+@pytest.mark.parametrize("chunk_bytes, cells", [(256, 1 << 20), (4, 6), (5, 100)])
+def test_long_words_score_and_train_as_on_an_uncut_lattice(monkeypatch, chunk_bytes, cells):
+    monkeypatch.setattr(lattices, "_CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(lattices, "_LATTICE_CELLS", cells)
+    draw, trie = np.random.default_rng(0), PieceTrie(PIECES)
+    models = np.log(draw.dirichlet(np.ones(len(PIECES)), 2))
+    words = ["".join(draw.choice(["a", "b"], size)) for size in (3, 6, 8, 10, 256, 257, 512, 1000)]
+    expected = [[by_forward_algorithm(word.encode(), dict(zip(PIECES, one))) for one in models] for word in words]
+    np.testing.assert_allclose(trie.log_probabilities(pa.array(words), models.T), expected, rtol=1e-5)
+    counts = np.arange(1, len(words) + 1)
+    uncut = trie.lattice(pa.array(words)).expected_pieces(models[0], counts)
+    np.testing.assert_allclose(trie.expected_pieces(pa.array(words), models[0], counts), uncut, rtol=1e-3)
+
+
+def test_predictions_equal_a_plain_forward_algorithm(spark, model):
+    texts, expected = ["der the", "Und, and; что", "ein", "so", "xq zv", "zwischen" * 125 + " the"], []
+    tables = [dict(zip(model.pieces, column.tolist())) for column in model.log_pieces.T]
+    tables.append(dict.fromkeys(model.pieces, -math.log(len(model.pieces))))
+    for text in texts:
+        words = [f" {word.strip(',;')}".encode() for word in text.lower().split()]
+        joint = np.append(model.log_priors, math.log(0.001))
+        joint += [sum(by_forward_algorithm(word, table) for word in words) for table in tables]
+        score = math.exp(joint[:-1].max() - np.logaddexp.reduce(joint))
+        expected.append((model.languages[joint[:-1].argmax()], pytest.approx(score, rel=1e-4)))
+    found = predict_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score) for row in found] == expected
+
+
+def test_a_tie_goes_to_the_first_language(spark):
+    twins = LanguageModel([b" ", b"a"], ["first", "second"], np.log([0.5, 0.5]), np.log(np.full((2, 2), 0.5)))
+    assert_rows(predict_languages(documents(spark, [(1, "aa")]), twins).select("lang_pred"), [("first",)])
+
+
 def test_odd_texts_and_a_long_one_that_only_starts_in_another_language(spark, model):
     cases = [
         (None, "und"),
