@@ -27,28 +27,36 @@ FURNITURE = {
     "hidden": ("svg canvas object video audio", "hidden"),
 }
 ARTICLE_WORDS = "article content main post entry story text body prose"
+# Those of the words above that also name parts of articles, as in "side-effects" or "legal-background".
+VAGUE_WORDS = "legal side rail related popular paywall form search response discussion social share".split()
 _LAYOUT_TAGS = (
     "article", "main", "section", "div center details summary address hgroup", "p", "h1", "h2", "h3 h4 h5 h6",
     "ul ol dl", "li dt dd", "blockquote", "pre", "table tr", "td th", "figure figcaption caption",
 )
-ROLES = [*FURNITURE, "content", *(tags.split()[0] for tags in _LAYOUT_TAGS)]
+_HINTS = [*FURNITURE, "vague", "content"]
+ROLES = [*_HINTS, "inline", *(tags.split()[0] for tags in _LAYOUT_TAGS)]
 _BIT = {role: 1 << number for number, role in enumerate(ROLES)}
 _FURNITURE_BITS = (1 << len(FURNITURE)) - 1
 _TAG_BITS = {tag: _BIT[tags.split()[0]] for tags in _LAYOUT_TAGS for tag in tags.split()}
 _TAG_BITS |= {tag: _BIT[role] for role, (tags, _) in FURNITURE.items() for tag in tags.split()}
+_BLOCK_TAGS = {*_TAG_BITS, "hr"}
 _WORD_BITS = {word: _BIT[role] for role, (_, words) in FURNITURE.items() for word in words.split()}
 _WORD_BITS |= dict.fromkeys(ARTICLE_WORDS.split(), _BIT["content"])
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
+# Elements that hold nothing or everything, so that a hint on them marks no part of the page.
+_NO_PART = set("area base body col embed head html img input link meta param source track wbr".split())
 
 _WORD_BUCKETS = 128
 _MEASURES = 15
-FEATURES = 2 * len(ROLES) + len(FURNITURE) + _MEASURES + _WORD_BUCKETS
+FEATURES = 2 * len(ROLES) + len(_HINTS) + _MEASURES + _WORD_BUCKETS
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
-    rf"|(script|style|title|textarea|noscript|iframe|template)(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
+    # A script never closes itself, whatever its tag ends with.
+    rf"|(script|(?:style|title|textarea|noscript|iframe|template)(?!{_ATTRIBUTES}(?<=/)>))"
+    rf"(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
@@ -58,7 +66,7 @@ _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden=["']?t
 
 
 class _Element:
-    """A block-level element, with the roles that it and its `path` hint at and the blocks `first` to `end` in it."""
+    """An element, with the roles that it and its `path` hint at and the blocks `first` to `end` in it."""
 
     __slots__ = ("depth", "end", "first", "furniture", "parent", "path", "roles", "tag")
 
@@ -71,8 +79,9 @@ class _Element:
 class Blocks:
     """The non-empty runs of text between block-level tags in some pages, with `offsets` to each page's.
 
-    Scripts, styles, comments and titles are no text. Character references are decoded and white space is
-    collapsed. Tags that are never closed, or never opened, are mended much as a browser would.
+    Any other element is a block too if its attributes hint at furniture. Scripts, styles, comments and titles are no
+    text. Character references are decoded and white space is collapsed. Tags that are never closed, or never
+    opened, are mended much as a browser would.
     """
 
     def __init__(self, pages: Iterable[str]):
@@ -95,39 +104,57 @@ class Blocks:
         texts = self._texts
         current, open_tags = _Element("", 0, None, len(texts)), Counter()
         pieces, linked, in_link, shared_depth = [], 0, False, 0
+        plain_inside = Counter()
         tokens = iter([*_MARKUP.split(page), None, "", "hr", ""])
         for text, _, is_end, tag, attributes in zip(tokens, tokens, tokens, tokens, tokens):
             if text:
                 pieces.append(unescape(text))
                 linked += in_link * len(text)
             tag = tag and tag.lower()
-            if tag == "a":
-                in_link = not is_end
-            elif tag == "br":
+            if tag and "-" in tag:
+                # A custom element is named for what it is.
+                attributes = f" class={tag} {attributes}"
+            if tag == "br":
                 pieces.append(" ")
-            elif tag in _TAG_BITS or tag == "hr":
+            elif tag in _BLOCK_TAGS or tag and self._bounds_part(tag, is_end, attributes, open_tags, plain_inside):
                 if pieces and (words := "".join(pieces).split()):
                     texts.append(" ".join(words))
                     self._places.append((current, shared_depth, linked))
                     shared_depth = current.depth
                 pieces, linked = [], 0
                 wanted = open_tags[tag] - 1
-                while open_tags[tag] > wanted >= 0 if is_end else current.tag in ("p", *_ENDS.get(tag, "").split()):
+                ended = ("p", *_ENDS.get(tag, "").split()) if tag in _BLOCK_TAGS else ()
+                while open_tags[tag] > wanted >= 0 if is_end else current.tag in ended:
                     open_tags[current.tag] -= 1
                     current.end, current = len(texts), current.parent
                     shared_depth, in_link = min(shared_depth, current.depth), False
                 if not is_end and tag != "hr" and not attributes.endswith("/"):
                     open_tags[tag] += 1
-                    current = _Element(tag, _TAG_BITS[tag] | self._hinted_roles(attributes), current, len(texts))
+                    roles = _TAG_BITS.get(tag, _BIT["inline"]) | self._hinted_roles(attributes)
+                    current = _Element(tag, roles, current, len(texts))
+            if tag == "a":
+                in_link = not is_end
         for _ in range(current.depth + 1):
             current.end, current = len(texts), current.parent
         return len(texts)
 
+    def _bounds_part(self, tag: str, is_end: str, attributes: str, open_tags: Counter, plain_inside: Counter) -> bool:
+        """Whether an inline tag opens or closes an element with a hint, and not a plain one inside it."""
+        if not is_end and self._hinted_roles(attributes) & _FURNITURE_BITS:
+            return tag not in _NO_PART and not open_tags["pre"]
+        if is_end and not plain_inside[tag]:
+            return open_tags[tag] > 0
+        plain_inside[tag] += -1 if is_end else open_tags[tag] > 0
+        return False
+
     def _hinted_roles(self, attributes: str) -> int:
         if attributes not in self._hints:
             words = [word.lower() for word in _NAME_WORDS.findall(" ".join(_NAMES.findall(attributes)))]
-            roles = {_WORD_BITS.get(word) or _WORD_BITS.get(word.removesuffix("s"), 0) for word in words}
-            self._hints[attributes] = sum(roles) | _BIT["hidden"] * bool(_HIDDEN.search(attributes))
+            words = {word if word in _WORD_BITS else word.removesuffix("s") for word in words}
+            words |= {"hidden"} if _HIDDEN.search(attributes) else set()
+            roles, clear = (sum({_WORD_BITS.get(word, 0) for word in some}) for some in (words, words - {*VAGUE_WORDS}))
+            is_vague = roles & _FURNITURE_BITS and not clear & _FURNITURE_BITS
+            self._hints[attributes] = roles | _BIT["vague"] * bool(is_vague)
         return self._hints[attributes]
 
     def _within(self, role: str) -> np.ndarray:
@@ -142,14 +169,14 @@ class Blocks:
         """1 where markup alone shows a block to be article text, 0 where it shows that it is not, else NaN."""
         is_article = self._within("article") & (self._furniture == 0) & (self._within("p") | self._within("h1"))
         is_furniture = (self._furniture > 0) & (self._in_containers(self._within("h1"))[2] == 0)
-        return np.select([is_article, is_furniture], [1, 0], np.nan)
+        return np.select([is_article, is_furniture & (self._furniture & _BIT["vague"] == 0)], [1, 0], np.nan)
 
     def vectors(self, hasher: WordHasher, at_once: int = 8192) -> Iterable[np.ndarray]:
         """A row of `FEATURES` numbers for each block, in several matrices."""
         measures = self._measures()
         for start in range(0, len(self.texts), at_once):
             part = slice(start, start + at_once)
-            masks = (self._path, len(ROLES)), (self._roles, len(ROLES)), (self._furniture, len(FURNITURE))
+            masks = (self._path, len(ROLES)), (self._roles, len(ROLES)), (self._furniture, len(_HINTS))
             tag_path = [mask[part, None] >> np.arange(bits) & 1 for mask, bits in masks]
             words, offsets = hasher(self.texts[part])
             sizes = np.diff(offsets)

@@ -19,7 +19,6 @@ from millrace.llm.html_blocks import Blocks
 from millrace.llm.page_layouts import ARTICLE_MARK, PageComposer
 
 _PAGE_BYTES_AT_ONCE = 2 << 20
-_FILLER_WORDS = 100_000
 
 
 def fit_block_labeller(
@@ -39,7 +38,7 @@ def fit_block_labeller(
     drawn = pages.where((F.octet_length("html") <= sample_page_bytes) & (lot * pages.count() < 2 * sample_pages))
     sample = drawn.select(text_or_empty("html").alias("html")).distinct().orderBy(lot).limit(sample_pages)
     crawled = Blocks(row.html for row in sample.collect())
-    composer = PageComposer(split_words(crawled.texts)[0][:_FILLER_WORDS].to_pylist(), seed)
+    composer = PageComposer(split_words(crawled.texts)[0], seed)
     composed = Blocks(composer.page() for _ in range(layouts))
     in_article = pc.starts_with(composed.texts, ARTICLE_MARK).to_numpy(zero_copy_only=False)
     composed.texts = pc.replace_substring(composed.texts, ARTICLE_MARK, "")
@@ -54,7 +53,7 @@ def extract_main_text(pages: DataFrame, labeller: lstm.Weights) -> DataFrame:
     """Add `text`: the blocks of the whole `html` that belong to the article, in page order, joined by one space.
 
     It is empty for a page that is null, empty or has no article. Broken markup is no error. Rows are handled
-    alone and none is dropped; a column `text` is replaced.
+    alone and none is dropped, so an empty table stays empty; a column `text` is replaced.
     """
     hasher = per_worker(pages.sparkSession, WordHasher)
     text = map_texts("html", lambda batch: main_texts(batch, labeller, hasher()), "string", _PAGE_BYTES_AT_ONCE)

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import html
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from millrace.llm.html_blocks import ARTICLE_WORDS, FURNITURE
+import pyarrow as pa
+
+from millrace.llm.html_blocks import ARTICLE_WORDS, FURNITURE, VAGUE_WORDS
 
 # A private-use character that starts each block of the article.
 ARTICLE_MARK = chr(0xE000)
@@ -29,9 +31,8 @@ _PHRASES = {
 
 
 class PageComposer:
-    def __init__(self, words: Sequence[str], seed: int):
-        words = words or "|".join(_PHRASES.values()).replace("|", " ").split()
-        self._words = [html.escape(word.replace(ARTICLE_MARK, "")) for word in words]
+    def __init__(self, words: pa.Array, seed: int):
+        self._words = words if len(words) else pa.array("|".join(_PHRASES.values()).replace("|", " ").split())
         self._random = random.Random(seed)
         self._semantic, self._hinted, self._tabular = 1.0, 1.0, False
 
@@ -61,7 +62,8 @@ class PageComposer:
     def _prose(self, most_words: int, role: str = "") -> str:
         count = self._random.randint(1, self._random.choice([most_words, most_words, most_words // 4 + 1]))
         start = self._random.randrange(len(self._words))
-        text = " ".join(self._words[start : start + count]) + "." * (most_words > 12 and self._chance(0.8))
+        words = " ".join(self._words[start : start + count].to_numpy(zero_copy_only=False))
+        text = html.escape(words.replace(ARTICLE_MARK, "")) + "." * (most_words > 12 and self._chance(0.8))
         if role in _PHRASES and self._chance(0.3):
             return self._random.choice(_PHRASES[role].split("|")) + f" {text}" * self._chance(0.5)
         return text
@@ -95,9 +97,19 @@ class PageComposer:
         if tags and self._chance(self._semantic * 0.8):
             return self._tag(tags.split()[0], inner)
         name = self._random.choice(names.split()) * (role == "hidden" or self._chance(self._hinted))
-        tags = "td" if self._tabular else "div div div section"
+        tags = "td" if self._tabular else "div div div section" + " span" * bool(name)
         return self._tag(tags, inner, name and f"{self._content_name(0.15)} {name}")
 
+    def _vague_name(self, probability: float) -> str:
+        """A name for a part of the article that could be taken for a hint at furniture."""
+        return f" {self._random.choice(VAGUE_WORDS)}" * self._chance(probability)
+
+    def _interruption(self) -> str:
+        """Furniture in the middle of a paragraph."""
+        role = self._random.choice(["advert", "advert", "hidden", "hidden", "notice"])
+        names = [name for name in FURNITURE[role][1].split() if name not in VAGUE_WORDS]
+        return self._tag("span", self._prose(14, role), self._random.choice(names))
+
     def _some(self, probability: float, roles: str) -> str:
         chosen = [role for role in roles.split() if self._chance(probability)]
         self._random.shuffle(chosen)
@@ -151,7 +163,10 @@ class PageComposer:
     def _story(self) -> str:
         def marked(tags: str, most_words: int) -> str:
             link = f" {self._link(4)}{self._prose(most_words)}" * self._chance(0.15)
-            return self._tag(tags, ARTICLE_MARK + self._prose(most_words) + link, self._content_name(0.05))
+            text = ARTICLE_MARK + self._prose(most_words) + link
+            if self._chance(0.04):
+                text += self._interruption() + (ARTICLE_MARK + self._prose(most_words)) * self._chance(0.7)
+            return self._tag(tags, text, self._content_name(0.05) + self._vague_name(0.1 * tags.startswith("h2")))
 
         def passage() -> str:
             extra = self._random.choice(
@@ -170,10 +185,11 @@ class PageComposer:
 
         paragraph, longest = self._random.choice(["p"] * 6 + ["div"]), self._random.choice([15, 60, 120, 200])
         sections = [self._several(passage, 6) for _ in range(self._random.choice([1, 1, 2, 3]))]
-        if self._chance(0.2):
-            sections = [self._tag("section div", marked("h2", 8) * self._chance(0.6) + part) for part in sections]
+        for number in range(self._random.randint(0, 1), len(sections)) if self._chance(0.4) else ():
+            headed = marked("h2", 8) * self._chance(0.7) + sections[number]
+            sections[number] = self._tag("section section div", headed, self._vague_name(0.5))
         body = "".join(sections)
-        body = self._tag("div", body, self._content_name(0.8)) if self._chance(0.3) else body
+        body = self._tag("div", body, self._content_name(0.8) + self._vague_name(0.3)) if self._chance(0.3) else body
         title = marked("h1 h1 h1 h1 h2", 12) * self._chance(0.9) + self._some(0.25, "details")
         title = self._box("header", title) if self._chance(0.2) else title
         return title + body + self._some(0.08, "details footer sidebar comments")

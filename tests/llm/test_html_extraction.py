@@ -40,6 +40,21 @@ LAYOUTS = {
         <table><tr><td><a href="/">Home</a> | <a href="/n">News</a>
         <tr><td><a href="/a">Sport</a><br><a href="/b">Weather</a><td><h1>{TITLE}</h1>{"<br>".join(PARAGRAPHS)}
         <tr><td>&copy; Valley Post</table>""",
+    "inline furniture": f"""
+        <cookie-banner class="cookie-banner">We use cookies to count our readers.</cookie-banner>
+        <article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]} <span class="advert">Boots at <span>half</span> price.</span></p>
+        <ins class="adsbygoogle">Win a holiday by the sea.</ins><script src=/js/>track("reader")</script>
+        <p>{PARAGRAPHS[1]} <span hidden>Words for search engines only.</span> {PARAGRAPHS[2]}</p></article>""",
+    "a custom element": f"""
+        <article><h1>{TITLE}</h1>{BODY}<cookie-banner>We use cookies to count our readers.</cookie-banner></article>""",
+    "a body behind a paywall": f"""
+        <nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1><div class="article-body paywall">{BODY}</div></article>""",
+    **{
+        f"a section called {name}": f"""
+        <nav><ul>{LINKS}</ul></nav><article><h1>{TITLE}</h1><p>{PARAGRAPHS[0]}</p>
+        <section id="{name}"><p>{PARAGRAPHS[1]}</p><p>{PARAGRAPHS[2]}</p></section></article><footer>Imprint</footer>"""
+        for name in ("legal-background", "side-effects", "discussion")
+    },
     "no hints": f"""
         <div><ul>{LINKS}</ul></div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><a href="/a">Privacy policy</a> | <a href="/b">Terms of use</a></div>""",
@@ -64,6 +79,8 @@ def pages(spark, rows):
         ("</div><ul><li>a<li>b</ul>c<div>d<div>e</div>f", ["a", "b", "c", "d", "e", "f"]),
         ("<p>a<script>never closed", ["a"]),
         ("<p> </p><div", []),
+        ("<script src=/js/>code</script><svg><title/></svg>a", ["a"]),
+        ("<p>a<b class=ad>b<b>c</b>d</b>e<img class=ad>f<pre>g<i class=comment>h</i></pre>", ["a", "bcd", "ef", "gh"]),
     ],
 )
 def test_pages_are_cut_into_leaf_blocks(page, texts):
