@@ -14,6 +14,7 @@ from millrace.llm.html_extraction import extract_main_text, fit_block_labeller
 from millrace.llm.language_id import fit_languages, predict_languages
 from millrace.llm.near_dedup import group_near_duplicates
 from millrace.llm.product_codes import encode_vectors, fit_codebooks
+from millrace.llm.quote_linking import as_chats, link_quotations
 from millrace.llm.secret_scan import BASE_RULES, find_secrets
 from millrace.llm.simhash import group_by_simhash
 from millrace.llm.token_shards import read_token_shards, write_token_shards
@@ -63,7 +64,10 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each document, whether it holds an item of the benchmark, how many, and the best-aligned one."""
+    """For each document, whether it holds an item of the benchmark, how many, and the best-aligned one.
+
+    Of leaks with equal scores, the best is the more complete copy, and then that of the greater item_id.
+    """
     judged = find_leaks(read_table(spark, input_dir, "documents"), read_table(spark, input_dir, "benchmark"))
     counted = judged.selectExpr("doc_id", "bigint(size(leaks)) AS n_items", "array_max(leaks) AS best")
     return counted.selectExpr("doc_id", "n_items > 0 AS contaminated", "n_items", "best.*")
@@ -123,6 +127,11 @@ def token_file_round_trip(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def message_chats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The table `messages`, in which replies quote what they answer, as conversations without the quotes."""
+    return as_chats(link_quotations(read_table(spark, input_dir, "messages")))
+
+
 def whitened_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row for each finite embedding and each of the 16 leading components, with its whitened value.
 

@@ -16,9 +16,14 @@ from millrace.session import materialize
 
 # In a text without spaces: consecutive non-blank lines behind the same quote marks, if any.
 _PARAGRAPH = r"(?dm)^(>*+).++(?:\n\1[^>\n].*+)*+"
-_QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
-# A line such as "On Monday, Kim wrote:" before a quote, in English, German, French or Spanish.
-_ATTRIBUTION = r"(?dm)^(?=.*+(?<=:|: )\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió).*+"
+_QUOTED_LINE = r"^[ \t]*+>.*+\n?"
+_CODE = r"^```.*+\n(?:(?!```).*+\n)*+```"
+_CODE_WITHOUT_MARKS = r"^```.*+\n(?:(?!```|[ \t]*+>).*+\n)*+```"
+# A line such as "On Monday, Kim wrote:" before a quote, in English, German, French or Spanish: at most a time, a
+# name or address, and the verb. German may put the name after it.
+_WHEN = r"(?:(?:On|Am|Le|El) .{0,60}\d\S*+(?: [AaPp]\.?[Mm]\.?,?)? |(?:\S++ )?\S+, )?"
+_WHO = r"(?:(?:[^\p{Ll}\s]\S*+ |(?:van|von|de|der) ){0,6}|\S++ )"
+_ATTRIBUTION = rf"^(?=.*+(?<=:|: )\n\s*+>){_WHEN}{_WHO}(?:wrote|writes|schrieb(?: .{{1,80}})?|a écrit|escribió) ?: ?$"
 _SENTENCE_END = r"""[.!?…]["'”“’»)\]]*+(?=[\s\xa0])|[。！？]"""
 # Sentences shorter than this together, such as "Thanks.", recur by chance.
 _TELLING_BYTES = 16
@@ -30,7 +35,8 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Arrange messages (`message_id`, which grows with time, `role` and `text`) into conversations.
 
     Returns conversation_id (the id of its first message), turn, message_id, reply_to, role, and the text without
-    quotes and their attribution lines. Turns count from 0 by distance from the first message, then by id.
+    quotes and their attribution lines. Turns count from 0 by distance from the first message, then by id. Fenced
+    code is kept as it is, and no line of it is a quote.
 
     A passage is a paragraph, a line or a sentence, without case, white space and `>`, so a quote may be trimmed
     and wrapped anew as long as one passage stays whole. A quoted passage points to the latest earlier message
@@ -42,7 +48,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     that share an id are one message, with the greatest text and role. A row without an id stands alone, with
     null ids. Other columns are ignored, and an empty table gives an empty one.
     """
-    text = F.regexp_replace(_without(F.coalesce("text", F.lit("")), "\r"), _ATTRIBUTION, "")
+    text = _remove_outside(_CODE, _without(F.coalesce("text", F.lit("")), "\r"), _ATTRIBUTION)
     messages = messages.select(F.col("message_id").cast("long"), "role", text.alias("text"))
     numbered = messages.where("message_id IS NOT NULL")
     least, most = numbered.agg(F.min("message_id"), F.max("message_id")).first()
@@ -51,7 +57,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         replies = scratch.save(_replies(scratch.save(_passages(numbered)), slot))
         turns = materialize(_number_turns(_climb_to_roots(replies, scratch).withColumn("slot", slot), scratch))
 
-    own_text = F.regexp_replace(F.regexp_replace("text", _QUOTED_LINE, ""), r"\n{3,}", "\n\n")
+    own_text = _remove_outside(_CODE, _remove_outside(_CODE, "text", _QUOTED_LINE), r"(?<=\n\n)\n++")
     said = F.struct(F.btrim(own_text, F.lit(" \t\n")).alias("text"), "role")
     placed = numbered.groupBy("message_id").agg(F.max(said).alias("said")).join(turns, "message_id", "left")
     alone = messages.where("message_id IS NULL").select(said.alias("said"))
@@ -81,6 +87,11 @@ def _without(text: Column, characters: str) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
 
 
+def _remove_outside(kept: str, text: Column | str, pattern: str) -> Column:
+    """Remove the matches of `pattern` that are not inside one of `kept`."""
+    return F.regexp_replace(text, f"(?dm)({kept})|{pattern}", "$1")
+
+
 def _passages(messages: DataFrame) -> DataFrame:
     """The hash, quote level and length of each passage, and again of each paragraph with the quote nested in it.
 
@@ -102,7 +113,7 @@ def _passages(messages: DataFrame) -> DataFrame:
         return F.get(F.filter("paragraphs", lambda paragraph: paragraph["level"] == level), 0)["passages"][0]["hash"]
 
     # The texts have no carriage returns left, so one can mark the end of each sentence before the spaces go.
-    marked = F.regexp_replace("text", _SENTENCE_END, "$0\r")
+    marked = F.regexp_replace(_remove_outside(_CODE_WITHOUT_MARKS, "text", _CODE), _SENTENCE_END, "$0\r")
     paragraphs = F.regexp_extract_all(F.lower(_without(marked, " \t\xa0")), F.lit(_PARAGRAPH), 0)
     # Coming out of a generator, the parse cannot be copied into each expression that uses it.
     parsed = messages.select("message_id", F.explode(F.array(F.transform(paragraphs, described))).alias("paragraphs"))

@@ -2,6 +2,7 @@
 
 import random
 
+from millrace.llm.queries import message_chats
 from millrace.llm.quote_linking import as_chats, link_quotations
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import assert_rows
@@ -57,6 +58,36 @@ def test_single_sentences_and_quotes_both_trimmed_and_rewrapped(spark):
     assert_rows(linked.select("message_id", "reply_to"), enumerate(parent for _, parent in replies))
 
 
+def test_only_attributions_and_quotes_are_removed(spark):
+    attributions = [
+        "On Tue, 3 Mar 2026 at 10:15 pm, Kim van Dam <kim@example.org> wrote:",
+        "Am 3. März 2026 um 10:15 schrieb Kim Roth <kim@example.org>:",
+        "Le 3 mars 2026 à 10:15, Kim a écrit :",
+        "kim42 writes: ",
+    ]
+    objection = "I disagree strongly, and the board agrees with me, despite what Kim wrote:"
+    code = "Try this:\n```python\n>>> print(1)\n\n\n\n> Close the mill.\n```\nIt works."
+    texts = ["Close the mill.", code, *(f"{line}\n> Close the mill.\nNo." for line in [objection, *attributions])]
+    linked = link_quotations(archive(spark, [(number, "user", text) for number, text in enumerate(texts)]))
+    expected = [(None, texts[0]), (None, code), (0, f"{objection}\nNo."), *[(0, "No.")] * len(attributions)]
+    assert_rows(linked.select("reply_to", "text"), expected)
+
+
+def test_a_table_of_messages_is_linked_as_by_searching_all_earlier_ones(spark, tmp_path):
+    draw = random.Random(0)
+    said = [prose(draw.randrange(25), 8) for _ in range(80)]
+    quoted = [prose(draw.randrange(30), 8) for _ in said]
+    rows = [(number, "user", f"> {quote}\n{own}") for number, (quote, own) in enumerate(zip(quoted, said))]
+    archive(spark, rows).write.parquet(str(tmp_path / "messages.parquet"))
+    roots, expected = {}, []
+    for number, quote in enumerate(quoted):
+        parent = max((earlier for earlier in range(number) if said[earlier] == quote), default=None)
+        roots[number] = roots.get(parent, number)
+        expected.append((roots[number], number, parent, said[number]))
+    turns = message_chats(spark, str(tmp_path)).selectExpr("conversation_id", "inline(messages)")
+    assert_rows(turns.drop("turn", "role"), expected)
+
+
 def test_a_common_answer_is_told_apart_by_the_quote_nested_in_it(spark):
     texts = ["Tea?", "Coffee?", "> Tea?\nYes.", "> Coffee?\nYes.", ">> Tea?\n> Yes.\nMilk?", "> Yes.\nGood."]
     linked = link_quotations(archive(spark, [(number, "user", text) for number, text in enumerate(texts)]))
