@@ -62,7 +62,8 @@ def find_leaks(
     end_word of the passage. Words are compared without case, punctuation or Unicode variants. A null or empty
     text has no words and no leaks; an item with fewer words than a seed is no evidence. A repeated item counts
     once, and a null item_id is carried like another. Every row stays, repeated ones too, and a column `leaks` is
-    replaced. Each `part_bytes` of benchmark text cost two scans of the documents, and all but the first a copy.
+    replaced. An empty table stays empty, and an empty benchmark gives no leaks. Each `part_bytes` of benchmark text
+    cost two scans of the documents, and all but the first a copy.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
     parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / part_bytes)

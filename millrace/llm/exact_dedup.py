@@ -28,7 +28,8 @@ def group_equal_texts(
 
     `keep_id` is the largest doc_id among the rows with the very same text, and `group_size` counts those
     rows. A null text equals the empty one. A null doc_id is smaller than any other. Rows that repeat both
-    id and text are all counted and get the same answer. Other columns are ignored, whatever their names.
+    id and text are all counted and get the same answer. Other columns are ignored, whatever their names. An empty
+    table gives no rows.
     """
     row = F.struct("doc_id", *named(carry or {})).alias("row")
     text = F.coalesce("text", F.lit("")).cast("binary")

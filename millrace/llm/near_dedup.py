@@ -47,7 +47,7 @@ def group_near_duplicates(
 
     A null text or one without words is linked with nothing. So is a row with a null doc_id, which is kept
     and has a null component. Rows that share a doc_id are one document, linked through any of its texts, and
-    all get its answer. Other columns are ignored, whatever their names.
+    all get its answer. Other columns are ignored, whatever their names. An empty table gives no rows.
     """
     spark = docs.sparkSession
     forest = Forest(similarity, recall, leaf_size)

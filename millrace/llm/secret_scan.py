@@ -56,7 +56,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
     """Add `secrets`: the kind, start and end of each match in the whole `text`, by start and then by rule.
 
     Positions count code points from 0, and the end is exclusive. Matches of different rules may overlap. A
-    null or empty text has none. Rows are scanned alone and none is dropped; a column `secrets` is replaced.
+    null or empty text has none. Rows are scanned alone and none is dropped, so an empty table stays empty; a column
+    `secrets` is replaced.
     """
     patterns = [rule.pattern for rule in rules]
     finder = compile_start_finder(patterns)

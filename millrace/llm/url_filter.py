@@ -81,7 +81,8 @@ def judge_urls(pages: DataFrame, index: UrlIndex, default: str = "allow") -> Dat
     The host runs from the first `://` to `/`, `?` or `#`, with A-Z lower-cased, and the path from there to `?`
     or `#`. Both are empty for a null URL or one without `://`. A rule fits its host and all subdomains if the
     path starts with the rule's. The longest rule wins, and of equally long ones that with the longer host.
-    Rows are judged alone and none is dropped; columns with the names of the new ones are replaced.
+    Rows are judged alone and none is dropped, so an empty table stays empty; columns with the names of the new ones
+    are replaced.
     """
     spark = pages.sparkSession
     for name in filter(None, index.shards):

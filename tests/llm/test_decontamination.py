@@ -12,7 +12,7 @@ from millrace.llm.decontamination import GAP, MATCH, MISMATCH, LeakRule, drop_le
 from millrace.llm.folded_words import FoldedWords
 from millrace.llm.queries import benchmark_leaks
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, stored, with_clashing_columns
-from tests.support import assert_rows, data_dir
+from tests.support import assert_rows, data_dir, deliver
 
 ITEMS = {number: prose(1000 + number, 40) for number in range(12)}
 FOLDED_WORDS = FoldedWords()
@@ -108,6 +108,24 @@ def test_dropping_copes_with_null_and_repeated_rows_on_both_sides(spark):
     assert_rows(drop_leaks(docs, benchmark(spark, items)), with_clashing_columns(documents(spark, kept)))
 
 
+def test_the_query_equals_aligning_every_document_with_every_item_that_seeds_it(spark, tmp_path):
+    items = [prose(seed, 6 + 2 * seed, 14).split() for seed in (*range(12), 3)]
+    texts = [prose(100 + seed, seed, 14 + seed % 9).split() for seed in range(90)] + [items[3]]
+    deliver(tmp_path, "benchmark", [{"item_id": number, "text": " ".join(item)} for number, item in enumerate(items)])
+    deliver(tmp_path, "documents", [{"doc_id": number, "text": " ".join(text)} for number, text in enumerate(texts)])
+
+    def leaks(text):
+        for number, item in enumerate(items):
+            is_seeded = {*zip(text, text[1:], text[2:])} & {*zip(item, item[1:], item[2:])}
+            if is_seeded and (score := best_score(text, item)) >= MATCH * min(len(item), max(len(item) / 2, 8), 13):
+                yield score, score / (MATCH * len(item)), number
+
+    found = [list(leaks(text)) for text in texts]
+    expected = [(number, len(own), *max(own, default=[None] * 3)) for number, own in enumerate(found)]
+    assert expected[-1][-1] == 12
+    assert_rows(benchmark_leaks(spark, str(tmp_path)).drop("contaminated", "start_word", "end_word"), expected)
+
+
 def test_empty_tables(spark):
     assert_rows(drop_leaks(documents(spark, []), benchmark(spark)), [])
     assert_rows(drop_leaks(documents(spark, [(1, ITEMS[0])]), benchmark(spark, [])), [(1, ITEMS[0])])

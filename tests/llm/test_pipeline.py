@@ -1,15 +1,19 @@
+import random
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, stored, with_clashing_columns
-from tests.support import deliver
+from tests.support import assert_rows, deliver
 
 
 def test_each_stage_removes_what_it_is_there_for(spark, tmp_path):
     item = stored("benchmark")[0]
     texts = {doc["text"][:40]: doc for doc in stored("documents") if 300 < len(doc["text"].split()) < 600}
     clean = [doc | {"doc_id": 100 + number} for number, doc in enumerate(list(texts.values())[:60])]
+    very_long = " ".join(random.Random(0).choices(clean[-1]["text"].split(), k=150_000))
+    clean.append(clean[-1] | {"doc_id": 500, "text": very_long})
     planted = {
         "language_id": [{"doc_id": 1, "text": None, "lang": "en"}, {"doc_id": 2, "text": "404 - 500"}],
         "exact_dedup": [clean[0] | {"doc_id": 3}, clean[1]],
@@ -38,5 +42,8 @@ def test_unusual_tables_pass_through(spark, tmp_path, texts):
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     deliver(tmp_path, "benchmark", stored("benchmark"))
-    with_letters = {text for text in texts if text and any(map(str.isalpha, text))}
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(with_letters)
+    # Nothing like the accented or the Chinese text is labelled, so they are in no known language.
+    unknown = {text for text in texts if text and text.startswith(("Ünïcödé", "汉字"))}
+    last_copies = {text: number for number, text in enumerate(texts) if text and any(map(str.isalpha, text))}
+    kept = [(number,) for text, number in last_copies.items() if text not in unknown]
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id"), kept)
