@@ -2,7 +2,7 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables, and works on all that
 the stage before it kept. All but the last return rows of `docs` unchanged, whatever other columns they have. An
-empty table passes through every stage as an empty one.
+empty table passes through every stage as an empty one, and a text is always read whole, however long.
 """
 
 from __future__ import annotations
@@ -21,7 +21,8 @@ from millrace.session import work_dir
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are more likely than not in one of the languages of the labelled ones.
 
-    Texts that are null or have no letter go. A document's own label, null or not, does not decide its fate.
+    Texts that are null or have no letter go, and so do those whose script or spelling is unlike all that is labelled.
+    A document's own label, null or not, does not decide its fate. Repeated rows stay or go together.
     """
     return keep_languages(docs, fit_languages(docs, tokenizer_file(MULTILINGUAL_RANKS)), min_score=0.5)
 
@@ -32,17 +33,26 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the smallest doc_id. Rows without words or without an id stay."""
+    """Of each group of near duplicates, by shingles of five words, keep the smallest doc_id with all its rows.
+
+    Rows without words or without an id stay.
+    """
     return drop_near_duplicates(docs, shingle_words=5, similarity=0.8)
 
 
 def remove_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold an exact or edited copy of an item of the table `benchmark`. Empty texts stay."""
+    """Drop documents that hold an exact or edited copy of an item of the table `benchmark`.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's doc_id and token ids, with digests of the ids and of their decoding. A null text has no ids."""
+    """Each row's doc_id and token ids, with digests of the ids and of their decoding.
+
+    A null text has no ids, and a repeated row is encoded each time.
+    """
     return with_token_ids(docs)
 
 
