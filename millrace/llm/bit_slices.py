@@ -59,7 +59,9 @@ def _lanes_within(
     counters = [np.full(len(blocks), -(head_start >> digit & 1)) for digit in range(digits)]
     survivors = np.arange(len(blocks))
     for first in range(0, 64, 1 << digits):
-        carries = [planes[bit].take(blocks) ^ (queries << 63 - bit >> 63) for bit in range(first, first + (1 << digits))]
+        bits = range(first, first + (1 << digits))
+        # The two shifts copy one bit of each query into all lanes.
+        carries = [planes[bit].take(blocks) ^ ((queries << (63 - bit)) >> 63) for bit in bits]
         for counter in counters:
             carries = [_carry_save(counter, one, other) for one, other in zip(carries[::2], carries[1::2])]
         alive = alive & ~carries[0]

@@ -16,7 +16,7 @@ _MOST_STEPS = 200
 
 @dataclass
 class Spectrum:
-    """The number and mean of some points, and the eigenvalues (ascending) and eigenvectors (columns) of their scatter."""
+    """The number and mean of some points, and their scatter's eigenvalues (ascending) and eigenvectors (columns)."""
 
     count: int
     mean: np.ndarray

@@ -89,7 +89,7 @@ def whiten(rows: DataFrame, model: Whitening, vector: str = "embedding", output:
 
 
 def identity_error(rows: DataFrame, model: Whitening, vector: str = "embedding") -> float:
-    """The largest entry by which the covariance of the whitened rows differs from the identity; 0 without components."""
+    """The largest difference between the covariance of the whitened rows and the identity; 0 without components."""
     length, width = model.components.shape
     if not width:
         return 0.0

@@ -26,7 +26,8 @@ def fingerprint(text):
 
 def by_brute_force(rows, shown=lambda mark: mark - (mark >> 63 << 64)):
     marks = {doc_id: fingerprint(text) for doc_id, text in rows}
-    roots = smallest_reachable(marks, [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= 4])
+    links = [(a, b) for a, b in combinations(marks, 2) if (marks[a] ^ marks[b]).bit_count() <= 4]
+    roots = smallest_reachable(marks, links)
     return [(doc_id, shown(marks[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
 
 
