@@ -1,7 +1,8 @@
 """Many regular expressions as one minimal deterministic automaton over bytes, held in NumPy arrays.
 
 Patterns use Python's syntax for literals, classes, groups, alternatives, repeats and `(?i:...)`, with ASCII
-meaning. Anchors, look-around and back-references have no such automaton and are refused.
+meaning. Anchors, look-around and back-references have no such automaton and are refused. Patterns are parsed by the
+private modules of `re`, as tested with Python 3.13.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ class Automaton:
         """The state after each byte.
 
         The bytes are cut into lanes that advance together, each from the start state. The true state is then
-        carried into each lane until it falls in with that guess, which usually takes a few bytes.
+        carried into each lane until it falls in with that guess, which usually takes a few bytes. The few states that
+        outlast a whole lane are followed one after the other, so that no byte is visited again and again.
         """
         table = self.transitions.astype(np.int32).ravel() << 8
         lanes = np.pad(data, (0, -len(data) % _LANE_BYTES)).reshape(-1, _LANE_BYTES).T.copy()
@@ -38,11 +40,17 @@ class Automaton:
             current = states[step] = table.take(current + column)
         states = states.T.ravel()[: len(data)]
         doubtful = np.arange(_LANE_BYTES, len(data), _LANE_BYTES)
-        while len(doubtful):
+        for _ in range(_LANE_BYTES):
+            if not len(doubtful):
+                break
             carried = table[states[doubtful - 1] + data[doubtful]]
             differs = carried != states[doubtful]
             states[doubtful] = carried
             doubtful = doubtful[differs & (doubtful + 1 < len(data))] + 1
+        moves, known, text = table.data, states.data, np.ascontiguousarray(data).data
+        for place in doubtful.tolist():
+            while place < len(text) and (state := moves[known[place - 1] + text[place]]) != known[place]:
+                known[place], place = state, place + 1
         return states >> 8
 
 

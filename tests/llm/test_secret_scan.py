@@ -47,6 +47,13 @@ def test_the_automata_agree_with_backtracking(text):
     assert FINDER.accepts[FINDER.run(data[::-1])[::-1]].tolist() == [bits(re.match, text[start:]) for start in places]
 
 
+def test_states_that_outlast_many_lanes():
+    data, states = np.frombuffer((b"xac" + b"d" * 70_000 + b"a" + b"cd" * 3000 + b"a") * 2, np.uint8)[::-1], [0]
+    for byte in data:
+        states.append(FINDER.transitions[states[-1], byte])
+    assert FINDER.run(data).tolist() == states[1:]
+
+
 def test_equivalent_patterns_minimise_to_the_same_automaton():
     plain, padded = compile_matcher(["(a|b)*abb"]), compile_matcher(["(a*b*)*(abb|aabb)"])
     assert len(plain.accepts) == 5
