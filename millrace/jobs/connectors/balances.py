@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.functions.json_fields import json_fields, with_json_object
+from millrace.operators.skew import lookup_join
+from millrace.session import materialize
 from millrace.sources.sinks import catalog_table
 from millrace.sources.topics import JSON_OPTIONS, KafkaTopic, Subscription, json_messages, stream_kafka
+from millrace.streaming.keyed_state import KeyedState
 from millrace.streaming.merging import stored_for
 from millrace.streaming.run import Run, RunOptions
 
@@ -37,18 +40,19 @@ def user_balance_topic(
     last message.
     """
     run = Run(spark, input_dir, options)
-    events, balances = run.state("events", list(EVENT_FIELDS)), run.output("balances", ["user_id"])
-    messages = run.output("messages")
+    events, messages = KeyedState(run, "events", list(EVENT_FIELDS)), run.output("messages")
+    balances = KeyedState(run, "balances", ["user_id"], run.output("balances", ["user_id"]))
     sinks = [sink for sink in (send_to, table and catalog_table(spark, table)) if sink]
 
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        events.upsert(updates, batch_id)
-        touched = events.written(batch_id)
-        history = stored_for(events, touched, batch_id + 1, ["user_id"]) if batch_id else touched
-        totals = history.groupBy("user_id").agg(
-            F.sum("amount").cast("decimal(15,2)").alias("balance"), F.max("event_time").alias("last_update")
+    def publish(records: DataFrame, batch_id: int) -> None:
+        news = _new_or_earlier(records, events, batch_id)
+        events.upsert(news.drop("is_new"), batch_id)
+        parts = news.selectExpr("user_id", "if(is_new, amount, 0) AS balance", "event_time AS last_update")
+        if (published := stored_for(balances, news, batch_id)) is not None:
+            parts = parts.unionByName(_carried_over(published, news.where("NOT is_new"), events), True)
+        totals = parts.groupBy("user_id").agg(
+            F.sum("balance").cast("decimal(15,2)").alias("balance"), F.max("last_update").alias("last_update")
         )
-        published = stored_for(balances, touched, batch_id)
         balances.upsert(totals if published is None else totals.subtract(published), batch_id)
         changes = balances.written(batch_id)
         messages.append(json_messages(changes, ["user_id"]).withColumn("sequence", F.lit(batch_id)), batch_id)
@@ -59,9 +63,29 @@ def user_balance_topic(
     parsed = with_json_object(records.where(F.coalesce("topic", F.lit(topic)) == topic), "body", "event")
     valid = parsed.select("record_time", *json_fields("event", EVENT_FIELDS))
     valid = valid.where(not_null("user_id", "event_id") & (F.abs("amount") <= _LARGEST_AMOUNT))
-    copies = valid.groupBy("user_id", "event_id", F.col("amount").cast("decimal(10,2)").alias("amount"))
-    run.consume(copies.agg(F.min("record_time").alias("event_time")), publish, mode="update")
+    with events, balances:
+        run.consume(valid.withColumn("amount", F.col("amount").cast("decimal(10,2)")), publish)
 
     last = messages.read().groupBy("key").agg(F.max_by("value", "sequence").alias("value"))
     decoded = last.withColumn("decoded", F.from_json("value", BALANCE_FIELDS, JSON_OPTIONS))
     return decoded.selectExpr("decoded.*", "key AS msg_key", "value AS msg_value")
+
+
+def _new_or_earlier(records: DataFrame, events: KeyedState, batch_id: int) -> DataFrame:
+    """The events of which a record `is_new`, or is older than the one known."""
+    arrived = materialize(records.groupBy(*events.keys).agg(F.min("record_time").alias("event_time")))
+    if (known := stored_for(events, arrived, batch_id)) is None:
+        return arrived.withColumn("is_new", F.lit(True))
+    compared = arrived.join(known.withColumnRenamed("event_time", "known_time"), events.keys, "left")
+    news = compared.withColumn("is_new", F.isnull("known_time")).where("is_new OR event_time < known_time")
+    return materialize(news.drop("known_time"))
+
+
+def _carried_over(published: DataFrame, moved: DataFrame, events: KeyedState) -> DataFrame:
+    """An event that has `moved` back may have been its user's latest. Only then are the user's others read."""
+    if moved.isEmpty():
+        return published
+    users = moved.select("user_id").distinct()
+    others = lookup_join(events.scan(), users, ["user_id"], "left_semi").join(moved, events.keys, "left_anti")
+    times = published.join(users, "user_id", "left_anti").drop("balance").union(others.select("user_id", "event_time"))
+    return published.drop("last_update").unionByName(times, allowMissingColumns=True)

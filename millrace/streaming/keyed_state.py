@@ -20,6 +20,7 @@ from millrace.sources.sinks import DELETED
 from millrace.sources.storage import Folder
 from millrace.sources.table import Table
 from millrace.streaming.run import Run
+from millrace.streaming.saved_state import read_aggregation_state
 
 
 class KeyedState:
@@ -30,7 +31,7 @@ class KeyedState:
 
     def __init__(self, run: Run, name: str, keys: Sequence[str], output: Table | None = None):
         self.keys = list(keys)
-        self._run, self._name, self._output = run, name, output
+        self._run, self._name, self._output = run, f"{name}_state", output
         self._folder = Folder(run.spark, f"{run.checkpoint_dir}/exchange/{name}")
         self._query: StreamingQuery | None = None
         self._made: dict[str, int] = {}
@@ -70,6 +71,11 @@ class KeyedState:
         asked = reader.parquet(requested).where("_asked").select(*self.keys)
         return join_on_keys(answers, asked, self.keys, "left_semi").select(*self.keys, "_row.*")
 
+    def scan(self) -> DataFrame:
+        """All rows as the last look-up found them, for the rare step that cannot name the keys it needs."""
+        stored = read_aggregation_state(self._run.spark, self._run.query_checkpoint(self._name), ["_row", None])
+        return stored.where("_row IS NOT NULL").select(*self.keys, "_row.*")
+
     def upsert(
         self, rows: DataFrame, version: int, notes: Mapping | None = None, *, delete_where: Column | None = None
     ) -> None:
@@ -90,7 +96,7 @@ class KeyedState:
         latest = requests.groupBy(*self.keys).agg(F.max_by("_row", "_version").alias("_row"))
         writer = latest.writeStream.outputMode("update").trigger(processingTime="50 milliseconds")
         answering = writer.foreachBatch(lambda rows, _: rows.write.mode("append").parquet(self._answers))
-        return self._run.launch(answering, f"{self._name}_state")
+        return self._run.launch(answering, self._name)
 
     def _upserts(self) -> dict[int, str]:
         names = [name for name in self._folder.names() if name.startswith("upsert-")]
