@@ -1,4 +1,4 @@
-"""Operators that turn raw pages, documents and messages into training data for language models.
+"""Operators that turn raw pages, documents, messages and embeddings into training data for language models.
 
 Nothing else in the library imports this package. See README.md in this folder.
 """
