@@ -2,85 +2,125 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.columns import not_null
 from millrace.functions.json_fields import json_fields, with_json_object
 from millrace.operators.cdc import is_delete, usable_changes
 from millrace.operators.skew import lookup_join
-from millrace.session import materialize
-from millrace.streaming.merging import stored_for
+from millrace.session import concurrently, materialize
+from millrace.sources.sinks import DELETED
+from millrace.streaming.keyed_index import KeyedIndex
+from millrace.streaming.keyed_state import KeyedState
+from millrace.streaming.merging import with_stored
 from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
 
 ORDERS, ITEMS, CUSTOMERS, PRODUCTS = "public.orders", "public.order_items", "public.customers", "public.products"
-# What a document needs of each source table.
+# What a document needs of each source table. An order or item is a member of the document `order_id`, and shows the
+# name of the row that `named_source` and `named_id` point at.
 SHOWN = {
-    ORDERS: ["row_id AS order_id", "status", "customer_id"],
-    ITEMS: ["row_id AS item_id", "order_id", "product_id", "quantity"],
-    CUSTOMERS: ["row_id AS customer_id", "name AS customer_name"],
-    PRODUCTS: ["row_id AS product_id", "name AS product_name"],
+    "order_id": {ORDERS: "row_id", ITEMS: "order_id"},
+    "status": {ORDERS: "status"},
+    "quantity": {ITEMS: "quantity"},
+    "named_source": {ORDERS: f"'{CUSTOMERS}'", ITEMS: f"'{PRODUCTS}'"},
+    "named_id": {ORDERS: "customer_id", ITEMS: "product_id"},
+    "name": {CUSTOMERS: "name", PRODUCTS: "name"},
 }
 FIELDS = dict.fromkeys(["status", "name"], "string")
 FIELDS |= dict.fromkeys(["customer_id", "order_id", "product_id", "quantity"], "bigint")
+_ROW, _NAMED = ["source", "row_id"], ["named_source", "named_id"]
 
 
 def order_search_documents(spark: SparkSession, input_dir: str, options: RunOptions | None = None) -> DataFrame:
     """Keep one document per order with its customer, items and products, current as any of them changes.
 
     A batch rebuilds only the documents that show something it changed, so a product's stock count may change
-    all day without touching any.
+    all day without touching any. It finds them and their members by key in Spark's state store, without a scan,
+    and reports how many they were as the metric `rebuilt`.
     """
     run = Run(spark, input_dir, options)
-    sources, documents = run.state("source_rows", ["source", "row_id"]), run.output("documents", ["order_id"])
-
-    def refresh(updates: DataFrame, batch_id: int) -> None:
-        sources.upsert(updates, batch_id, delete_where=F.col("removed"))
-        current, written = sources.read(batch_id), sources.written(batch_id).select(updates.columns)
-        orders, items, affected = _rows_of(current, ORDERS), _rows_of(current, ITEMS), None
-        if (replaced := stored_for(sources, written, batch_id)) is not None:
-            both = replaced.union(written.where("NOT removed"))
-            changed = materialize(both.groupBy(both.columns).count().where("count = 1"))
-            affected = materialize(_orders_showing(changed, orders, items))
-            orders, items = (rows.join(affected, "order_id", "left_semi") for rows in (orders, items))
-        documents.revise(affected, _assemble(orders, items, current), batch_id)
+    documents = run.output("documents", ["order_id"])
+    sources, contents = KeyedState(run, "sources", _ROW), KeyedState(run, "contents", ["order_id"])
+    mentions = KeyedIndex(run, "mentions", _NAMED, "order_id")
+
+    def refresh(changes: DataFrame, batch_id: int) -> None:
+        rows = _before_and_after(changes, sources, batch_id)
+        _, affected = concurrently(
+            lambda: sources.upsert(rows.where("is_updated").select(*_ROW, "lsn", "shown"), batch_id),
+            lambda: materialize(_affected_orders(rows.where("is_changed"), mentions, batch_id)),
+        )
+        members = _members(rows, contents.look_up(affected, batch_id))
+        contents.upsert(affected.join(members, "order_id", "left"), batch_id, delete_where=F.isnull("members"))
+        documents.upsert(_assemble(contents.written(batch_id)), batch_id)
+        run.report("rebuilt", {"batch_id": batch_id, "documents": affected.count()})
 
     source = F.when(F.col("source_table").startswith(ORDERS), ORDERS).otherwise(F.col("source_table"))
-    changes = usable_changes(run.stream("db_changes").withColumn("source", source).where(F.col("source").isin(*SHOWN)))
-    state = F.struct("lsn", is_delete().alias("removed"), *json_fields("image", FIELDS))
-    latest = with_json_object(changes, "after_row", "image").groupBy(*sources.keys).agg(F.max(state).alias("state"))
-    run.consume(latest.select(*sources.keys, "state.*").drop("lsn"), refresh, mode="update")
+    captured = run.stream("db_changes").withColumn("source", source)
+    changes = usable_changes(captured.where(F.col("source").isin(ORDERS, ITEMS, CUSTOMERS, PRODUCTS)))
+    images = with_json_object(changes, "after_row", "image")
+    decoded = images.select(*_ROW, "lsn", is_delete().alias("removed"), *json_fields("image", FIELDS))
+    with sources, contents, mentions:
+        run.consume(decoded.select(*_ROW, "lsn", _shown().alias("shown")), refresh)
     return documents.read()
 
 
-def _rows_of(rows: DataFrame, source: str) -> DataFrame:
-    return rows.where(F.col("source") == source).selectExpr(*SHOWN[source])
-
-
-def _orders_showing(changed: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
-    """`changed` has both the old and the new state of a row, so an item that moves affects two orders."""
-    return union_all(
-        _rows_of(changed, ORDERS),
-        _rows_of(changed, ITEMS),
-        orders.join(_rows_of(changed, CUSTOMERS), "customer_id", "left_semi"),
-        items.join(_rows_of(changed, PRODUCTS), "product_id", "left_semi"),
-    ).select("order_id").where("order_id IS NOT NULL").distinct()
-
-
-def _assemble(orders: DataFrame, items: DataFrame, current: DataFrame) -> DataFrame:
-    named = lookup_join(items.where("order_id IS NOT NULL"), _rows_of(current, PRODUCTS), ["product_id"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("item_id", "quantity", "product_name")))
-    return (
-        lookup_join(orders, _rows_of(current, CUSTOMERS), ["customer_id"], "left")
-        .join(named.groupBy("order_id").agg(in_order.alias("items")), "order_id", "left")
-        .withColumn("items", F.coalesce("items", F.array()))
-        .selectExpr(
-            "order_id",
-            "status",
-            "customer_id",
-            "customer_name",
-            "items.item_id AS item_ids",
-            "items.quantity AS quantities",
-            "items.product_name AS product_names",
-        )
+def _shown() -> Column:
+    """All fields of a removed row are null, so it is in no document and has no name."""
+
+    def field(by_source: dict[str, str]) -> Column:
+        cases = " ".join(f"WHEN source = '{source}' THEN {value}" for source, value in by_source.items())
+        return F.expr(f"CASE WHEN removed THEN NULL {cases} END")
+
+    return F.struct(*[field(by_source).alias(name) for name, by_source in SHOWN.items()])
+
+
+def _before_and_after(changes: DataFrame, sources: KeyedState, batch_id: int) -> DataFrame:
+    """What is `shown` of the rows that `changes` touch or point at, and what `was` shown before the batch."""
+    latest = [F.max("lsn").alias("lsn"), F.max_by("shown", "lsn").alias("shown")]
+    updates = materialize(changes.groupBy(*_ROW).agg(*latest, F.lit(True).alias("is_updated")))
+    named = updates.select("shown.*").select(*_NAMED).where(not_null(*_NAMED)).toDF(*_ROW)
+    was = F.first(F.when(F.isnull("is_updated"), F.col("shown")), ignorenulls=True)
+    by_row = with_stored(sources, union_all(updates, named), batch_id).groupBy(*_ROW)
+    rows = by_row.agg(*latest, was.alias("was"), F.max("is_updated").alias("is_updated"))
+    return materialize(rows.where(not_null("lsn")).withColumn("is_changed", F.expr("NOT shown <=> was")))
+
+
+def _affected_orders(changed: DataFrame, mentions: KeyedIndex, batch_id: int) -> DataFrame:
+    """The documents that a changed row is or was in, and those that have ever shown a changed name."""
+    relinked = changed.where("NOT (shown.order_id <=> was.order_id AND shown.named_id <=> was.named_id)")
+    links = relinked.select("shown.*").where(not_null("named_id")).select(*_NAMED, "order_id").distinct()
+    renamed = changed.where("NOT shown.name <=> was.name").select(*_ROW).toDF(*_NAMED)
+    own = changed.selectExpr("explode(array(shown.order_id, was.order_id)) AS order_id")
+    orders = own.union(mentions.exchange(links, renamed, batch_id).select("order_id"))
+    return orders.where(not_null("order_id")).distinct()
+
+
+def _members(rows: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Each document's order and items with their current names, from the batch's `rows` and its `stored` members."""
+    changed = rows.where("is_changed")
+    members = changed.select(*_ROW, "shown.*").where(not_null("order_id"))
+    if stored is not None:
+        earlier = stored.selectExpr("order_id", "inline(members)")
+        members = members.unionByName(earlier.join(changed.select(*_ROW), _ROW, "left_anti"))
+    names = rows.where(F.col("source").isin(CUSTOMERS, PRODUCTS)).select(*_ROW, F.struct("shown.name"))
+    named = lookup_join(members, names.toDF(*_NAMED, "latest"), _NAMED, "left")
+    named = named.withColumn("name", F.expr("if(latest IS NULL, name, latest.name)"))
+    member = F.struct(*members.drop("order_id").columns)
+    return named.groupBy("order_id").agg(F.sort_array(F.collect_list(member)).alias("members"))
+
+
+def _assemble(contents: DataFrame) -> DataFrame:
+    """The documents of `contents`. Items without their order are a document to delete."""
+    header, items = (f"filter(members, member -> member.source = '{source}')" for source in (ORDERS, ITEMS))
+    return contents.selectExpr("order_id", f"get({header}, 0) AS header", f"{items} AS items").selectExpr(
+        "order_id",
+        "header.status",
+        "header.named_id AS customer_id",
+        "header.name AS customer_name",
+        "items.row_id AS item_ids",
+        "items.quantity AS quantities",
+        "items.name AS product_names",
+        f"header IS NULL AS {DELETED}",
     )
