@@ -8,17 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
-from millrace.functions.times import HOUR, SECOND, earlier_by
-from millrace.jobs.accounts.takeovers import TakeoverRule, account_events, first_logins, remembered_first_logins
+from millrace.functions.times import HOUR, NO_TIME, SECOND, earlier_by, instant
+from millrace.jobs.accounts.failed_logins import is_type
+from millrace.jobs.accounts.takeovers import TakeoverRule, account_events
 from millrace.jobs.fraud.payment_patterns import CardTestingRule
-from millrace.session import materialize
+from millrace.operators.skew import lookup_join
+from millrace.session import concurrently, materialize
+from millrace.sources.sinks import DELETED
 from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.event_order import Release
-from millrace.streaming.routing import fan_out, union_all
+from millrace.streaming.keyed_state import KeyedState
+from millrace.streaming.merging import with_stored
+from millrace.streaming.routing import union_all
 from millrace.streaming.run import Run, RunOptions
 
 ALERT = ["pattern", "payment_id", "user_id", "event_time", "amount"]
 _CLOCKS = {"login_time": "if(is_login, event_time, NULL)", "payment_time": "if(is_login, NULL, event_time)"}
+# As a table's first key, this lets a correction skip the files of earlier days.
+_DAY = "event_date"
 
 
 def live_fraud_monitor(
@@ -35,13 +42,17 @@ def live_fraud_monitor(
 
     An event is late if it is more than `delay` behind the newest earlier arrival of its table. Live `alerts`
     ignore such events, which go to `late_events`. Once in every `correct_every` of event time, and when the input
-    ends, the users with late events are matched again on their whole history, and the differences replace the
-    output `corrections`.
+    ends, the payments that new late events can affect are matched again, and the differences are upserted into the
+    output `corrections`. That reads only the days around those events, however old the stream is, and reports the
+    number of events that it took as the metric `rematched`.
     """
     run = Run(spark, input_dir, options)
-    alerts, late_events, corrections = run.output("alerts"), run.output("late_events"), run.snapshot("corrections")
-    history, recent, addresses = run.state("history"), run.state("recent"), run.state("addresses", ["user_id", "ip"])
-    is_late = F.col("event_time") < F.col("high_water") - delay
+    alerts, late_events = run.output("alerts"), run.output("late_events")
+    corrections = run.output("corrections", [_DAY, "pattern", "payment_id"])
+    issued, recent, doubts = run.state("issued", corrections.keys), run.state("recent"), run.state("doubts")
+    history, first_logins = run.state("history", [_DAY, "is_login", "id"]), run.state("first_logins", [_DAY, "id"])
+    addresses = KeyedState(run, "addresses", ["user_id", "ip"])
+    reach = max(takeover.span, card_testing.within)
 
     def matches(events: DataFrame, new_addresses: DataFrame, is_due: Column) -> DataFrame:
         probed = card_testing.matches(events.where("NOT is_login").withColumnRenamed("id", "payment_id"))
@@ -50,37 +61,101 @@ def live_fraud_monitor(
         taken = taken.selectExpr("'takeover'", "payment_id", "user_id", "payment_time", "amount")
         return probed.union(taken).toDF(*ALERT).where(is_due).distinct()
 
-    def alert(stretch: Release) -> None:
-        events = stretch.resume(recent, stretch.rows)
-        new_addresses = remembered_first_logins(events, addresses, stretch.version)
+    def alert(stretch: Release, events: DataFrame, new_addresses: DataFrame) -> None:
         alerts.append(matches(events, new_addresses, stretch.covers("event_time")), stretch.version)
+        issued.upsert(_dated(alerts.written(stretch.version)), stretch.version)
         in_takeover = F.when(F.col("is_login") | (F.col("amount") > takeover.payment_above), F.lit(takeover.span))
         needed_until = F.col("event_time") + F.greatest(in_takeover, F.lit(card_testing.within))
         stretch.carry(recent, events.where(stretch.is_pending(needed_until)))
 
-    def correct(stretch: Release) -> None:
-        users = late_events.read().select("user_id").distinct()
-        events = materialize(history.read().join(users, "user_id", "left_semi").unionByName(late_events.read()))
-        complete = matches(events, first_logins(events), ~stretch.is_pending("event_time"))
-        live = alerts.read().join(users, "user_id", "left_semi").withColumn("outcome", F.lit("withdrawn"))
+    def correct(stretch: Release, spans: DataFrame) -> None:
+        first_day = earlier_by(spans.agg(F.min("since")).first()[0] or datetime.max, reach).date()
+
+        def in_doubt(rows: DataFrame, lookback: timedelta = NO_TIME) -> DataFrame:
+            near = lookup_join(rows.where(F.col(_DAY) >= first_day), spans, ["user_id"])
+            is_inside = F.col("event_time").between(F.col("since") - lookback, F.col("until"))
+            return near.where(is_inside).drop("since", "until")
+
+        events, logins = (materialize(in_doubt(table.read(), reach)) for table in (history, first_logins))
+        complete = in_doubt(materialize(_dated(matches(events, logins, ~stretch.is_pending("event_time")))))
+        live = in_doubt(issued.read()).withColumn("outcome", F.lit("withdrawn"))
         both = live.unionByName(complete.withColumn("outcome", F.lit("recovered")))
-        compared = both.groupBy(*ALERT).agg(F.max("outcome").alias("outcome"), F.count("*").alias("sides"))
-        corrections.overwrite(compared.where("sides = 1").drop("sides"), stretch.version)
+        compared = both.groupBy(_DAY, *ALERT).agg(F.max("outcome").alias("outcome"), F.count("*").alias("sides"))
+        earlier = corrections.before(stretch.version)
+        stale = None if earlier is None else in_doubt(earlier)
+        corrections.revise(stale, compared.where("sides = 1").drop("sides"), stretch.version)
+        run.report("rematched", {"events": events.count()})
 
     def watch(arrivals: Arrivals) -> None:
-        marked = union_all(*[arrivals.with_high_water("id", clock) for clock in _CLOCKS])
-        split = {late_events: lambda rows: rows.where(is_late), history: lambda rows: rows.where(~is_late)}
-        fan_out(marked.where(not_null("user_id")).drop(*_CLOCKS), arrivals.version, split)
+        version, marked = arrivals.version, union_all(*[arrivals.with_high_water("id", clock) for clock in _CLOCKS])
+        marked = marked.withColumn("is_late", F.col("event_time") < F.col("high_water") - delay)
+        history.upsert(_dated(marked.where(not_null("user_id")).drop(*_CLOCKS)), version)
+        arrived = history.written(version).drop(_DAY, DELETED)
         since = min(earlier_by(arrivals.earlier.get(clock), delay) for clock in _CLOCKS)
         until = min(earlier_by(arrivals.latest.get(clock), delay) for clock in _CLOCKS)
-        stretch = Release(arrivals.version, history.written(arrivals.version), since, arrivals.until and until)
-        alert(stretch)
+        stretch = Release(version, arrived.where("NOT is_late"), since, arrivals.until and until)
+        on_time, late = stretch.resume(recent, stretch.rows), arrived.where("is_late")
+        known = _track_addresses(on_time.unionByName(late), addresses, version)
+        displaced = _logins(known, "displaced").withColumn(DELETED, F.lit(True))
+        moved = union_all(_logins(known.where("is_changed"), "first"), displaced)
+        concurrently(
+            lambda: alert(stretch, on_time, _logins(known, "first_on_time")),
+            lambda: late_events.append(late.drop("is_late"), version),
+            lambda: first_logins.upsert(_dated(moved), version),
+        )
+
+        by_user = stretch.resume(doubts, _spans_in_doubt(late, known, reach)).groupBy("user_id")
+        spans = by_user.agg(F.min("since").alias("since"), F.max("until").alias("until"))
         periods = [(moment - datetime.min) // correct_every for moment in (since, until)]
         if arrivals.since is None or arrivals.until is None or periods[0] < periods[1]:
-            correct(stretch)
+            correct(stretch, spans := materialize(spans))
+            spans = spans.where(stretch.is_pending("until")).withColumn("since", F.greatest("since", instant(until)))
+        stretch.carry(doubts, spans)
 
     events = account_events(run.stream("login_events"), run.stream("payments"))
     events = events.withColumns({clock: F.expr(time) for clock, time in _CLOCKS.items()})
-    in_arrival_order(run, events, watch, ["is_login", "id"], clocks=list(_CLOCKS), ends_for_good=True, is_live=True)
+    with addresses:
+        in_arrival_order(run, events, watch, ["is_login", "id"], clocks=list(_CLOCKS), ends_for_good=True, is_live=True)
     judged = union_all(alerts.read(), corrections.read()).groupBy(*ALERT)
     return judged.agg(F.coalesce(F.max("outcome"), F.lit("confirmed")).alias("outcome"))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_DAY, F.col("event_time").cast("date"))
+
+
+def _track_addresses(events: DataFrame, addresses: KeyedState, version: int) -> DataFrame:
+    """For each user and address in `events`, the stream's `first` successful login and the `first_on_time` one.
+
+    `is_changed` says that `events` brought either, and `displaced` is the login that was the first until then.
+    """
+    login = F.struct("event_time", "id")
+    firsts = {"first": login, "first_on_time": F.when(~F.col("is_late"), login)}
+    successes = events.where(is_type("LOGIN_SUCCESS") & not_null("ip")).withColumns(firsts | {"is_new": F.lit(True)})
+    both = with_stored(addresses, successes.select(*addresses.keys, *firsts, "is_new"), version)
+    first, on_time = (F.min(name) for name in firsts)
+    stored_first, stored_on_time = (F.min(F.when(F.isnull("is_new"), F.col(name))) for name in firsts)
+    tracked = both.groupBy(*addresses.keys).agg(
+        first.alias("first"),
+        on_time.alias("first_on_time"),
+        (~(first.eqNullSafe(stored_first) & on_time.eqNullSafe(stored_on_time))).alias("is_changed"),
+        F.when(first != stored_first, stored_first).alias("displaced"),
+    )
+    addresses.upsert(tracked, version)
+    return addresses.written(version)
+
+
+def _logins(addresses: DataFrame, which: str) -> DataFrame:
+    """One of the tracked logins of each address, as an event."""
+    event = ["user_id", "ip", f"{which}.*", "true AS is_login", "'LOGIN_SUCCESS' AS event_type"]
+    return addresses.where(not_null(which)).selectExpr(*event)
+
+
+def _spans_in_doubt(late: DataFrame, addresses: DataFrame, reach: timedelta) -> DataFrame:
+    """When a user's alerts may be wrong: after a late event, and after a login that one shows not to be the first."""
+    causes = union_all(
+        late,
+        _logins(addresses, "displaced"),
+        _logins(addresses.where("is_changed AND first <> first_on_time"), "first_on_time"),
+    )
+    return causes.select("user_id", F.col("event_time").alias("since"), (F.col("event_time") + reach).alias("until"))
