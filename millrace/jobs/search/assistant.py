@@ -103,11 +103,13 @@ def _retrieve(run: Run, k: int, embedder: BatchModel) -> tuple[DataFrame, DataFr
     texts = questions.selectExpr("query_id", "question AS text").distinct()
     documents = run.read("documents").select("doc_id", "text")
     items = predict(spread(documents).withColumnRenamed("doc_id", "item_id"), embedder).where(not_null("vector"))
-    found = nearest(predict(texts, embedder).where(not_null("vector")), items, k)
+    scored = run.spark.sparkContext.accumulator(0)
+    found = nearest(predict(texts, embedder).where(not_null("vector")), items, k, scored=scored)
     ranked = lookup_join(questions, found, ["query_id"]).selectExpr(
         *QUESTION, "rank", "item_id AS doc_id", "score AS similarity"
     )
     matches = run.publish("matches", ranked)
+    run.report("search", {"pairs_scored": scored.value, "all_pairs": texts.count() * documents.count()})
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
     contexts = lookup_join(matches, documents, ["doc_id"]).groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
     return matches, run.publish("contexts", contexts)

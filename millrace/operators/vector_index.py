@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import from_matrix, to_matrix, unit_rows
@@ -22,6 +22,7 @@ from millrace.sources.table import Table
 _MOST_CENTROID_VALUES = 32_000_000
 _MOST_SCORES_AT_ONCE = 2_000_000
 _MOST_PASSES = 100
+_MOST_RINGS = 32
 
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
@@ -32,10 +33,11 @@ def row_chunks(rows: int, columns: int) -> Iterator[slice]:
 
 @dataclass(frozen=True)
 class Cells:
-    """For each cell: its unit centroid, its size, its widest angle to a member and the range of their lengths."""
+    """For each cell: its unit centroid, its size, and the ranges of its members' angles to it and lengths."""
 
     centroids: np.ndarray
     sizes: np.ndarray
+    inner_radii: np.ndarray
     radii: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
@@ -137,42 +139,68 @@ class VectorIndex:
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return replace(self, members=members, cells=replace(self.cells, sizes=sizes))
 
+    def in_rings(self, ring_rows: int) -> VectorIndex:
+        """The index with each cell cut into rings of about `ring_rows` members, by their angle to its centroid.
+
+        A few outliers make a cell so wide that no query can rule it out. Its rings are cells of their own, so a query
+        far from the centroid skips the dense core, and one near it skips the outliers. Meant for exact searches.
+        """
+        spark, most = self.members.sparkSession, min(_MOST_RINGS, _MOST_CENTROID_VALUES // self.cells.centroids.size)
+        shares = F.lit([step / most for step in range(1, most + 1)])
+        spread = self.members.groupBy("cell").agg(F.percentile_approx("similarity", shares, 200)).toArrow()
+        counts = np.clip(-(-self.cells.sizes // ring_rows), 1, most)
+        firsts = counts.cumsum() - counts
+        cuts = [
+            (cell, int(firsts[cell]), [marks[ring * most // counts[cell] - 1] for ring in range(1, counts[cell])])
+            for cell, marks in zip(*spread.to_pydict().values())
+        ]
+        listed = F.broadcast(spark.createDataFrame(cuts, "cell bigint, first bigint, cuts array<double>"))
+        ring = F.expr("first + size(filter(cuts, cut -> cut < similarity))")
+        members = materialize(self.members.join(listed, "cell").withColumn("cell", ring).select(self.members.columns))
+
+        inner = F.acos(F.least(F.max("similarity"), F.lit(1.0))).alias("inner_radius")
+        extents = _extents(members.withColumn("revision", F.lit(0)), inner).toArrow()
+        centroids = self.cells.centroids.repeat(counts, axis=0)[extents["cell"].to_numpy()]
+        rings = extents.append_column("centroid", from_matrix(centroids))
+        listed = spark.createDataFrame(rings.select(["cell", "centroid"]))
+        return VectorIndex(members, listed, _in_memory(rings), probes=len(rings))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
         cells = Table(spark, f"{path}/cells")
         stored, notes = cells.read(), cells.commit().notes
-        table = stored.toArrow()
-        numbers = table["cell"].to_numpy()
-
-        def by_cell(values: np.ndarray) -> np.ndarray:
-            dense = np.zeros((numbers.max(initial=-1) + 1, *values.shape[1:]), values.dtype)
-            dense[numbers] = values
-            return dense
-
-        centroids = to_matrix(table["centroid"]) if len(table) else np.empty((0, 1))
-        extents = (by_cell(table[name].to_numpy()) for name in ("size", "radius", "shortest", "longest"))
         members = Table(spark, f"{path}/members").read(notes["members"])
         if notes.get("outdated"):
             current = members.join(F.broadcast(stored.select("cell", "revision")), ["cell", "revision"], "left_semi")
             members = current.select(members.columns)
-        return cls(
-            members.drop("revision"),
-            stored.select("cell", "centroid"),
-            Cells(by_cell(centroids), *extents),
-            notes["probes"],
-        )
+        extents = _in_memory(stored.withColumn("inner_radius", F.lit(0.0)).toArrow())
+        return cls(members.drop("revision"), stored.select("cell", "centroid"), extents, notes["probes"])
+
+
+def _in_memory(occupied: pa.Table) -> Cells:
+    numbers = occupied["cell"].to_numpy()
+
+    def by_cell(values: np.ndarray) -> np.ndarray:
+        dense = np.zeros((numbers.max(initial=-1) + 1, *values.shape[1:]), values.dtype)
+        dense[numbers] = values
+        return dense
+
+    centroids = to_matrix(occupied["centroid"]) if len(occupied) else np.empty((0, 1))
+    extents = ("size", "inner_radius", "radius", "shortest", "longest")
+    return Cells(by_cell(centroids), *(by_cell(occupied[name].to_numpy()) for name in extents))
 
 
 def _by_cell(members: DataFrame, revision: int) -> DataFrame:
     return members.withColumn("revision", F.lit(revision)).hint("rebalance", "cell").sortWithinPartitions("cell")
 
 
-def _extents(members: DataFrame) -> DataFrame:
+def _extents(members: DataFrame, *more: Column) -> DataFrame:
     return members.groupBy("cell", "revision").agg(
         F.count("*").alias("size"),
         F.acos(F.least(F.min("similarity"), F.lit(1.0))).alias("radius"),
         F.min("length").alias("shortest"),
         F.max("length").alias("longest"),
+        *more,
     )
 
 

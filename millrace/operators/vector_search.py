@@ -13,10 +13,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.vectors import to_matrix
+from millrace.functions.vectors import to_matrix, unit_rows
 from millrace.operators.ranking import top_n
 from millrace.operators.skew import deal_into_tiles, estimated_bytes, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
@@ -26,6 +27,7 @@ from millrace.session import materialize, work_dir
 # Items that are counted to hold at most this many numbers (64 MB) travel to the queries instead of being joined.
 _MOST_BROADCAST_VALUES = 8_000_000
 _TILE_ROWS = 4096
+_RINGS_PER_CELL = 4
 _QUERY_BYTES_PER_TASK = 4 << 20
 _MOST_WAVES = 16
 _ANSWER = "metric string, rank bigint, item_id bigint, score double, unrounded double"
@@ -34,11 +36,13 @@ _ANSWER = "metric string, rank bigint, item_id bigint, score double, unrounded d
 _Router = Callable[[Cells, pa.Table], np.ndarray]
 
 
-def nearest(queries: DataFrame, items: DataFrame, k: int, metrics: Sequence[str] = (COSINE,)) -> DataFrame:
+def nearest(
+    queries: DataFrame, items: DataFrame, k: int, metrics: Sequence[str] = (COSINE,), scored: Accumulator | None = None
+) -> DataFrame:
     """Exactly the `k` nearest items by each metric.
 
-    Items too many to broadcast are put in a cell index, and each query goes only to the cells that could
-    hold one of its answers.
+    Items too many to broadcast are put in a cell index, and each query goes only to those rings of the cells that
+    could hold one of its answers. Tasks add the number of pairs that they score to `scored`.
     """
     if unknown := set(metrics) - {COSINE, DOT_PRODUCT, L2}:
         raise ValueError(f"unknown metrics: {sorted(unknown)}")
@@ -48,14 +52,17 @@ def nearest(queries: DataFrame, items: DataFrame, k: int, metrics: Sequence[str]
     if not count:
         return spark.createDataFrame([], _found_schema(asked))
     if values > _MOST_BROADCAST_VALUES:
-        index = VectorIndex.build(items, work_dir(spark), max(2, min(math.isqrt(count), count // _TILE_ROWS)))
-        return _ranked(_search_by_joins(index, asked, k, probes=None), k)
+        cell_count = max(2, min(math.isqrt(count), count // (_RINGS_PER_CELL * _TILE_ROWS)))
+        index = VectorIndex.build(items, work_dir(spark), cell_count).in_rings(_TILE_ROWS)
+        return _ranked(_search_by_joins(index, asked, k, None, scored), k)
 
     table = items.toArrow()
     shared = spark.sparkContext.broadcast((table["item_id"].to_numpy(), to_matrix(table["vector"])))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if scored is not None:
+                scored.add(len(batch) * count)
             yield from best_items(pa.table(batch), *shared.value, k).to_batches()
 
     return asked.mapInArrow(scan, _found_schema(asked))
@@ -137,10 +144,19 @@ def _by_closeness(cells: Cells, asked: pa.Table) -> np.ndarray:
     return np.argsort(-(to_matrix(asked["vector"]) @ cells.centroids.T), axis=1)
 
 
+def _least_angles(cells: Cells, queries: np.ndarray) -> np.ndarray:
+    """By the triangle inequality, no member of a cell is at a smaller angle to a query."""
+    angles = np.arccos(np.clip(unit_rows(queries) @ cells.centroids.T, -1, 1))
+    return np.maximum(np.maximum(angles - cells.radii, cells.inner_radii - angles) - ROUNDING_SLACK, 0)
+
+
 def _home_cell(cells: Cells, asked: pa.Table, k: int) -> np.ndarray:
     """The closest cell with enough items to set a bar."""
-    is_large = cells.sizes >= min(k, cells.sizes.max())
-    closeness = np.where(is_large, to_matrix(asked["vector"]) @ cells.centroids.T, -np.inf)
+    queries, is_large = to_matrix(asked["vector"]), cells.sizes >= min(k, cells.sizes.max())
+    closeness = np.where(is_large, unit_rows(queries) @ cells.centroids.T, -np.inf)
+    if cells.inner_radii.any():
+        # Of the rings around one centroid, the one that the query lies in.
+        closeness -= ROUNDING_SLACK * _least_angles(cells, queries)
     return np.arange(len(is_large)) == closeness.argmax(axis=1, keepdims=True)
 
 
@@ -152,8 +168,7 @@ def _promising_cells(cells: Cells, asked: pa.Table, k: int, probes: int | None)
         asked["bar"].to_numpy()[:, None],
     )
     lengths = np.linalg.norm(queries, axis=1, keepdims=True)
-    angles = np.arccos(np.clip(queries / lengths @ cells.centroids.T, -1, 1))
-    cosine = np.cos(np.maximum(angles - cells.radii - ROUNDING_SLACK, 0))
+    cosine = np.cos(_least_angles(cells, queries))
     product = lengths * cosine * np.where(cosine > 0, cells.longest, cells.shortest)
     closest = np.clip(lengths * cosine, cells.shortest, cells.longest)
     distance = np.sqrt(np.maximum(lengths**2 + closest**2 - 2 * lengths * closest * cosine, 0))
@@ -194,12 +209,20 @@ def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: i
     return asked.mapInArrow(look_up, _found_schema(asked))
 
 
-def _search_by_joins(index: VectorIndex, asked: DataFrame, k: int, probes: int | None) -> DataFrame:
+def _search_by_joins(
+    index: VectorIndex, asked: DataFrame, k: int, probes: int | None, scored: Accumulator | None = None
+) -> DataFrame:
     """The same candidates for an index of any size, by bringing queries and items together per cell."""
+
+    def counted(compare: Callable, rows: pa.Table, ids: np.ndarray, items: np.ndarray) -> pa.Table:
+        if scored is not None:
+            scored.add(len(rows) * len(ids))
+        return compare(rows, ids, items, k)
+
     bar_schema = asked.schema.toNullable().toDDL()
-    barred = _visit(index, asked, partial(_home_cell, k=k), partial(with_bars, k=k), bar_schema, one_tile=True)
+    barred = _visit(index, asked, partial(_home_cell, k=k), partial(counted, with_bars), bar_schema, one_tile=True)
     router = partial(_promising_cells, k=k, probes=probes)
-    return _visit(index, barred, router, partial(best_items, k=k), _found_schema(asked))
+    return _visit(index, barred, router, partial(counted, best_items), _found_schema(asked))
 
 
 def _visit(

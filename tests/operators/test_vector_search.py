@@ -100,3 +100,20 @@ def test_a_change_rewrites_only_its_cells_until_the_index_has_drifted(spark, tmp
     assert members.written(1).select("cell").distinct().count() <= 3
     del vectors[2]
     assert indexed(drift=0.009).members.count() == members.read().count() == 399
+
+
+def test_the_share_of_pairs_scored_falls_as_items_with_outliers_grow(spark, monkeypatch):
+    def scattered(count: int, seed: int, least_noise: float) -> np.ndarray:
+        chance = np.random.default_rng(seed)
+        noise = chance.normal(size=(count, 8)) * (least_noise + chance.uniform(size=(count, 1)) ** 4)
+        return np.eye(8)[chance.integers(4, size=count)] + noise
+
+    def share(count: int) -> float:
+        queries, items, scored = scattered(60, 1, 0.3), scattered(count, 2, 0.02), spark.sparkContext.accumulator(0)
+        found = nearest(frame(spark, queries, "query_id"), frame(spark, items, "item_id"), 5, scored=scored)
+        assert_rows(found, brute_force(queries, items, 5, [COSINE]))
+        return scored.value / (len(queries) * count)
+
+    monkeypatch.setattr(vector_search, "_TILE_ROWS", 100)
+    small, large = share(1000), share(10_000)
+    assert small == large == 1 if vector_search._MOST_BROADCAST_VALUES else large < min(0.5, 0.7 * small)
