@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import quoted, sql_text
-from millrace.operators.skew import join_on_keys
-from millrace.session import concurrently
+from millrace.operators.skew import broadcast_if_small, join_on_keys
+from millrace.session import concurrently, materialize
 from millrace.sources.storage import Folder
 
 DELETED = "_deleted"
 BATCH_ID = "batch_id"
+SEGMENT = "table_segment"
 _REWRITES = "/_rewrites/"
 _SMALL_FILE_BYTES = 64 << 20
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -87,7 +88,9 @@ class ParquetFolder:
 
 def catalog_table(spark: SparkSession, name: str) -> Sink:
     """The sink for an existing table. One that is to take appends needs a column `batch_id`."""
-    return (ParquetTable if _described(spark, name).get("provider") == "parquet" else MergeTable)(spark, name)
+    if _described(spark, name).get("provider") != "parquet":
+        return MergeTable(spark, name)
+    return (SegmentedTable if SEGMENT in spark.table(name).columns else ParquetTable)(spark, name)
 
 
 def _described(spark: SparkSession, name: str) -> dict[str, str]:
@@ -210,6 +213,39 @@ class ParquetTable:
         }
 
 
+class SegmentedTable(ParquetTable):
+    """A `ParquetTable` whose last partition column is an integer `table_segment`, which it fills in itself.
+
+    New and changed rows go to the newest segment of their partition, and after `segment_rows` rows the next one is
+    begun. Compaction rewrites only that segment, and a change only the one that held the row, so what a batch
+    writes does not grow with the partition.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, compact_at: int = 5, segment_rows: int = 5_000_000):
+        super().__init__(spark, name, compact_at)
+        if self.partition_by[-1:] != [SEGMENT]:
+            raise ValueError(f"the last partition column of {name} must be {SEGMENT}")
+        self._segment_rows = segment_rows
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        outer = self.partition_by[:-1]
+        super().upsert(self._placed(changes, self.read().where(is_in(outer, partitions_of(changes, outer)))), keys)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        super().overwrite(self._placed(rows, self.read().limit(0)))
+
+    def _placed(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """Give `rows` the first segment that `stored` has not filled. Too many for one are dealt over several."""
+        part, size = _as_json(self.partition_by[:-1]).alias("_part"), F.count("*")
+        is_full = stored.groupBy(part, SEGMENT).agg((size >= self._segment_rows).cast("int").alias("_is_full"))
+        firsts = is_full.groupBy("_part").agg(F.max(F.col(SEGMENT) + F.col("_is_full")).alias("_first"))
+        needed = rows.groupBy(part).agg(F.ceil(size / self._segment_rows).alias("_needed"))
+        plan = broadcast_if_small(materialize(needed.join(firsts, "_part", "left").fillna(0)))
+        content = F.to_json(F.struct(*map(quoted, rows.columns)))
+        segment = F.col("_first") + F.when(F.col("_needed") > 1, F.pmod(F.xxhash64(content), "_needed")).otherwise(0)
+        return rows.select("*", part).join(plan, "_part").withColumn(SEGMENT, segment).drop(*plan.columns)
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> dict[Partition, str]:
     """The distinct values of partition columns, also as JSON. They are no more than a catalog is meant to hold."""
     return {tuple(json.loads(values)): values for (values,) in rows.select(_as_json(columns)).distinct().collect()}

@@ -1,12 +1,21 @@
 import json
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from millrace.sources.catalog import Database
 from millrace.sources.compaction import compact
-from millrace.sources.sinks import MergeTable, ParquetFolder, ParquetTable, catalog_table, merge_statement
+from millrace.sources.sinks import (
+    SEGMENT,
+    MergeTable,
+    ParquetFolder,
+    ParquetTable,
+    SegmentedTable,
+    catalog_table,
+    merge_statement,
+)
 from millrace.sources.storage import Folder
 from millrace.sources.table import Table
 from millrace.sources.topics import KafkaTopic
@@ -129,3 +138,25 @@ def test_new_rows_are_appended_until_a_partition_has_too_many_small_files(spark,
         assert_rows(table.read(), [(stored + 1, "a b/c%") for stored in range(number)])
         files.append({path for (path,) in table.read().select("_metadata.file_path").collect()})
     assert list(map(len, files)) == [1, 2, 1, 2, 1] and files[0] < files[1]
+
+
+@pytest.mark.parametrize("outer", [["kind"], []])
+def test_rows_written_to_a_segmented_table_follow_the_changes(spark, tmp_path, outer):
+    name = declared(spark, tmp_path, f"id long, price long, kind string, {SEGMENT} int", [*outer, SEGMENT])
+    assert isinstance(catalog_table(spark, name), SegmentedTable)
+    table, prices = SegmentedTable(spark, name, compact_at=2, segment_rows=200), {}
+
+    def rows_on_disk() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    def written_by(changes: dict) -> int:
+        before = rows_on_disk()
+        listed = spark.createDataFrame(list(changes.items()), "id long, price long")
+        table.upsert(listed.selectExpr("*", "string(NULL) AS kind", "price IS NULL AS _deleted"), ["id"])
+        prices.update(changes)
+        return rows_on_disk() - before
+
+    assert written_by(dict.fromkeys(range(2000), 1)) == 2000
+    for changes in ({2000: 1}, {7: 2, 8: None}, {7: 2, 8: None}):
+        assert written_by(changes) < 250 * (len(changes) + 1)
+    assert_rows(table.read().select("id", "price"), [row for row in prices.items() if row[1]])
