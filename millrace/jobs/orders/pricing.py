@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 from functools import partial
 
@@ -12,12 +13,12 @@ from millrace.functions.columns import not_null
 from millrace.functions.money import money, total_or_zero
 from millrace.functions.text import folder_name
 from millrace.functions.times import MINUTE, SECOND
-from millrace.operators.joins import as_of_join
+from millrace.operators.joins import PackedVersions, as_of_join
 from millrace.operators.lateness import LATE, TOO_LATE, with_timeliness
 from millrace.operators.skew import lookup_join
-from millrace.session import concurrently, materialize
+from millrace.session import concurrently, materialize, meanwhile
 from millrace.sources.catalog import Database
-from millrace.sources.sinks import ParquetTable
+from millrace.sources.sinks import SEGMENT, catalog_table
 from millrace.streaming.arrivals import Arrivals, in_arrival_order
 from millrace.streaming.merging import WINDOW_DATE, add_into, stored_for, with_window_date
 from millrace.streaming.routing import connect, fan_out, side
@@ -25,14 +26,18 @@ from millrace.streaming.run import Run, RunOptions
 
 ORDER_COLUMNS = ["order_id", "user_id", "product_id", "quantity", "event_time"]
 PRODUCT_COLUMNS = ["product_name", "category", "price"]
-_FACTS = """
+_FACTS = f"""
     order_id bigint, user_id bigint, product_id bigint, quantity int, event_time timestamp_ntz, product_name string,
-    category string, price decimal(10,2), total decimal(18,2), order_date date, category_folder string"""
+    category string, price decimal(10,2), total decimal(18,2), order_date date, category_folder string,
+    {SEGMENT} int"""
 
 
 def price_orders(orders: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Add the product as of order time and the order's `total`. Orders for unlisted products are left out."""
-    priced = as_of_join(orders, product_versions, ["product_id"], PRODUCT_COLUMNS, how="inner")
+    return _with_total(as_of_join(orders, product_versions, ["product_id"], PRODUCT_COLUMNS, how="inner"))
+
+
+def _with_total(priced: DataFrame) -> DataFrame:
     return priced.withColumn("total", money(F.expr("quantity * price")))
 
 
@@ -41,15 +46,15 @@ def enriched_orders_table(
 ) -> DataFrame:
     """Keep a fact table of priced orders, partitioned by date and category, and a flat mirror of it.
 
-    The fact table is `enriched_orders` in the catalog `database`, as plain Parquet. A batch rewrites the partitions
-    that it touches, so small files never pile up. Orders and product versions may arrive in any order: a version
-    that turns up late reprices just those orders that it applies to.
+    The fact table is `enriched_orders` in the catalog `database`, as plain Parquet. New orders are appended, and
+    compaction and repricing rewrite only a bounded segment of a partition. Orders and product versions may arrive in
+    any order: a version that turns up late reprices just those orders that it applies to.
     """
     run = Run(spark, input_dir, options)
     order_log, version_log = run.state("orders"), run.state("product_versions")
     mirror = run.output("enriched_orders_mirror", ["order_date", "order_id"])
-    catalog, partitions = Database(spark, run.output_dir, database), ["order_date", "category_folder"]
-    facts = ParquetTable(spark, catalog.declare("enriched_orders", run.path("enriched_orders"), _FACTS, partitions))
+    catalog, partitions = Database(spark, run.output_dir, database), ["order_date", "category_folder", SEGMENT]
+    facts = catalog_table(spark, catalog.declare("enriched_orders", run.path("enriched_orders"), _FACTS, partitions))
 
     def filed(rows: DataFrame) -> DataFrame:
         return rows.withColumn("category_folder", folder_name(F.col("category")))
@@ -89,7 +94,8 @@ def order_minute_metrics(
     """Keep order counts and sales per minute and category, in a lake table and a dashboard table.
 
     A late order corrects its minute. One that is too late goes to an archive instead, and every batch
-    checks in what it has written that no priced order was lost between the two.
+    checks in what it has written that no priced order was lost between the two. A run that ends packs the product
+    versions once, while its stream starts; one that follows its input reads them anew for each batch.
     """
     run = Run(spark, input_dir, options)
     keys = [WINDOW_DATE, "window_start", "category"]
@@ -97,9 +103,17 @@ def order_minute_metrics(
     archive = run.output("late_archive")
     too_late = F.col("timeliness") == TOO_LATE
 
+    def pack_prices() -> PackedVersions:
+        return PackedVersions.of(run.read("product_versions"), ["product_id"], PRODUCT_COLUMNS).stored()
+
+    def price(orders: DataFrame) -> DataFrame:
+        if run.options.follow:
+            return price_orders(orders, run.read("product_versions"))
+        return _with_total(packed_prices().join(orders, how="inner"))
+
     def update(arrivals: Arrivals) -> None:
         timed = with_timeliness(arrivals.with_high_water("order_id"), MINUTE, delay, allowed_lateness)
-        priced = with_window_date(price_orders(timed, run.read("product_versions")))
+        priced = with_window_date(price(timed))
         # An order for the archive is a group of its own, so one pass over the priced orders serves all outputs.
         archived = F.when(too_late, F.struct(*priced.drop(WINDOW_DATE).columns)).alias("archived")
         groups = priced.groupBy(*keys, archived).agg(
@@ -129,7 +143,8 @@ def order_minute_metrics(
         run.report("orders", counts)
 
     orders = run.stream("order_stream").where(not_null("event_time")).select(*ORDER_COLUMNS, "arrival_time")
-    in_arrival_order(run, orders, update, ["order_id"], clocks=["event_time"])
+    with nullcontext() if run.options.follow else meanwhile(pack_prices) as packed_prices:
+        in_arrival_order(run, orders, update, ["order_id"], clocks=["event_time"])
     return lake.read().drop(WINDOW_DATE)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -44,39 +45,79 @@ def as_of_join(
 
     That is the version with the greatest `version_time` at or before it, ties going to the greater
     `tiebreak`. A fact without one, or whose version is `deleted`, gets nulls or, in an inner join, is
-    left out. The facts may be a stream.
+    left out. The facts may be a stream. To join many batches with the same versions, use `PackedVersions`.
+    """
+    needed_bytes = estimated_bytes(versions.select(*keys, version_time, *columns))
+    if not facts.isStreaming and needed_bytes > _FAR_LARGER * estimated_bytes(facts):
+        # A micro-batch needs few of a large dimension's keys, so the others are not packed at all.
+        versions = versions.join(facts.select(*keys).distinct(), list(keys), "left_semi")
+    layout = {"version_time": version_time, "tiebreak": tiebreak, "deleted": deleted, "page_size": page_size}
+    return PackedVersions.of(versions, keys, columns, **layout).join(facts, time, how)
+
+
+@dataclass(frozen=True)
+class PackedVersions:
+    """A version history made ready for `as_of_join`, which explains the arguments.
 
     A key's versions are packed in order into pages. A fact is equi-joined with one page and finds its
     version there by binary search, so facts are neither sorted by time nor multiplied. Where a key has
-    several pages, the right one is found first in the same way, from a list of their start times.
+    several pages, the right one is found first in the same way, from the `directory` of their start times.
     """
-    if how not in ("left", "inner"):
-        raise ValueError("an as-of join is 'left' or 'inner'")
-    row = F.when(~F.col(deleted) if deleted else F.lit(True), F.struct(*columns))
-    entries = versions.where(not_null(*keys, version_time)).select(
-        *keys, F.col(version_time).alias("_at"), F.expr(tiebreak or "0").alias("_tie"), row.alias("_row")
-    )
-    if not facts.isStreaming and estimated_bytes(entries) > _FAR_LARGER * estimated_bytes(facts):
-        # A micro-batch needs few of a large dimension's keys, so the others are not packed at all.
-        entries = entries.join(facts.select(*keys).distinct(), list(keys), "left_semi")
-    longest = entries.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
-    page_size = page_size or max(_LEAST_PAGE_SIZE, math.isqrt(longest))
-    asking, page = facts, list(keys)
-    if longest > page_size:
-        numbered = Timeline.of(entries, keys, ["_at", "_tie"], distinct=True).number("_page").rows
-        entries = materialize(numbered.withColumn("_page", F.expr(f"int((_page - 1) div {page_size} + 1)")))
-        starts = entries.groupBy(*keys, "_page").agg(F.min("_at").alias("_at"))
-        directory = materialize(starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_starts")))
-        asking = lookup_join(facts, directory, keys, how)
-        asking = with_count_at_most(asking, "_page", "_starts", F.col(time), longest // page_size + 1).drop("_starts")
-        page, longest = [*keys, "_page"], page_size
-    pages = entries.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("_at", "_tie", "_row"))).alias("_all"))
-    asking = lookup_join(asking, pages.selectExpr(*page, "_all._at AS _times", "_all._row AS _rows"), page, how)
-    found = with_count_at_most(asking, "_count", "_times", F.col(time), longest)
-    # A generator drops the facts without a version; a filter would be pushed into every step of the search.
-    unpack = "inline" if how == "inner" else "inline_outer"
-    in_force = found.withColumn("_row", F.expr("get(_rows, _count - 1)"))
-    return in_force.selectExpr(*map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))")
+
+    keys: Sequence[str]
+    pages: DataFrame
+    directory: DataFrame | None
+    longest: int
+    page_size: int
+
+    @classmethod
+    def of(
+        cls,
+        versions: DataFrame,
+        keys: Sequence[str],
+        columns: Sequence[str],
+        *,
+        version_time: str = "update_time",
+        tiebreak: str | None = "version_id",
+        deleted: str | None = "is_deleted",
+        page_size: int | None = None,
+    ) -> PackedVersions:
+        row = F.when(~F.col(deleted) if deleted else F.lit(True), F.struct(*columns))
+        entries = versions.where(not_null(*keys, version_time)).select(
+            *keys, F.col(version_time).alias("_at"), F.expr(tiebreak or "0").alias("_tie"), row.alias("_row")
+        )
+        longest = entries.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        page_size = page_size or max(_LEAST_PAGE_SIZE, math.isqrt(longest))
+        page, directory = list(keys), None
+        if longest > page_size:
+            numbered = Timeline.of(entries, keys, ["_at", "_tie"], distinct=True).number("_page").rows
+            entries = materialize(numbered.withColumn("_page", F.expr(f"int((_page - 1) div {page_size} + 1)")))
+            starts = entries.groupBy(*keys, "_page").agg(F.min("_at").alias("_at"))
+            directory = materialize(starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_starts")))
+            page.append("_page")
+        pages = entries.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("_at", "_tie", "_row"))).alias("_all"))
+        pages = pages.selectExpr(*page, "_all._at AS _times", "_all._row AS _rows")
+        return cls(keys, pages, directory, longest, page_size)
+
+    def stored(self) -> PackedVersions:
+        """The same with its pages computed once, in the shared space."""
+        return replace(self, pages=materialize(self.pages))
+
+    def join(self, facts: DataFrame, time: str = "event_time", how: str = "left") -> DataFrame:
+        if how not in ("left", "inner"):
+            raise ValueError("an as-of join is 'left' or 'inner'")
+        asking, page = facts, list(self.keys)
+        if self.directory is not None:
+            asking = lookup_join(facts, self.directory, self.keys, how)
+            most_pages = self.longest // self.page_size + 1
+            asking = with_count_at_most(asking, "_page", "_starts", F.col(time), most_pages).drop("_starts")
+            page.append("_page")
+        asking = lookup_join(asking, self.pages, page, how)
+        found = with_count_at_most(asking, "_count", "_times", F.col(time), min(self.longest, self.page_size))
+        # A generator drops the facts without a version; a filter would be pushed into every step of the search.
+        unpack = "inline" if how == "inner" else "inline_outer"
+        in_force = found.withColumn("_row", F.expr("get(_rows, _count - 1)"))
+        return in_force.selectExpr(*map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))")
 
 
 def band_join(

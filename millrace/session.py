@@ -109,3 +109,10 @@ def concurrently(*actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=8) as pool:
         futures = [pool.submit(with_job_properties(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def meanwhile(action: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run `action` once beside the block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        yield pool.submit(inheritable_thread_target(SparkSession.active())(action)).result
