@@ -17,8 +17,8 @@ from millrace.session import cached
 from millrace.sources.inputs import read_input
 from millrace.streaming.event_order import Release, in_event_order
 from millrace.streaming.growing_windows import GrowingWindows
-from millrace.streaming.merging import WINDOW_DATE, add_into, stored_for, with_window_date
-from millrace.streaming.routing import union_all
+from millrace.streaming.merging import WINDOW_DATE, stored_for, with_window_date
+from millrace.streaming.routing import fan_out, union_all
 from millrace.streaming.run import EVENT_CLOCK, Run, RunOptions
 
 # Step, length and offset from the epoch of each period that revenue accumulates over.
@@ -51,10 +51,13 @@ def top_products_dashboard(
 
     def rank_changed_windows(orders: DataFrame, batch_id: int) -> None:
         with cached(orders) if batch_id else nullcontext():
-            add_into(sales, orders, batch_id)
-        current = sales.written(batch_id)
-        if batch_id:
-            current = stored_for(sales, current, batch_id + 1, [WINDOW_DATE, "window_start"])
+            stored = stored_for(sales, orders, batch_id, [WINDOW_DATE, "window_start"])
+            by_product = (orders if stored is None else union_all(orders, stored)).groupBy(*sales.keys)
+            sums = [F.sum("order_count").alias("order_count"), total("gmv").alias("gmv")]
+            merged = by_product.agg(*sums, F.max("is_new").alias("is_new"))
+            fan_out(merged, batch_id, {sales: lambda rows: rows.where("is_new").drop("is_new"), dashboard: best})
+
+    def best(current: DataFrame) -> DataFrame:
         ranked = current.select(
             "window_start",
             F.row_number().over(best_first).cast("bigint").alias("rank"),
@@ -64,12 +67,12 @@ def top_products_dashboard(
             F.sum("order_count").over(whole).alias("window_orders"),
             money(F.sum("gmv").over(whole)).alias("window_gmv"),
         )
-        dashboard.upsert(ranked.where(not_null("product_id") & (F.col("rank") <= places)), batch_id)
+        return ranked.where(not_null("product_id") & (F.col("rank") <= places))
 
     once = _stream_once(run, "order_stream", "order_id", "product_id", "amount")
     windowed = with_window_date(once.withColumn("window_start", floor_time("event_time", size)))
     increments = windowed.select(*sales.keys, F.expr("1L AS order_count"), money_or_zero("amount").alias("gmv"))
-    run.consume(increments, rank_changed_windows)
+    run.consume(increments.withColumn("is_new", F.lit(True)), rank_changed_windows)
     return dashboard.read()
 
 
