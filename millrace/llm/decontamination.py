@@ -2,8 +2,9 @@
 
 A first scan counts in how many documents each n-gram of the benchmark occurs. A second scan joins every document
 with the n-grams and aligns the passage around each hit with the n-gram's item by Smith-Waterman: at once for a
-rare seed, and for a common one unless the passage provably scores too low. The benchmark is the broadcast side of
-that join, so no text is shuffled; one that is too large to broadcast is taken in parts.
+rare seed, and for a common one unless the passage provably scores too low. The join probes an index of the
+benchmark's hashed n-grams, so neither texts nor candidate pairs are shuffled. A small index is broadcast. A large
+one is built by many tasks and memory-mapped in parts, all of which are probed in the same two scans.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 
 from millrace.llm.batches import lists_of, map_texts, offsets_of, per_worker, ranges, slices, text_or_empty, text_slices
 from millrace.llm.folded_words import FoldedWords
+from millrace.llm.shared_parts import Parts, share_parts
 from millrace.session import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 _GRAM_BASE = 0x2545F4914F6CDD1D
 _WORDS_ALIGNED_AT_ONCE = 200_000
 _HITS_AT_ONCE = 200_000
+_BITS_PER_MARK = 32
 _LEAKS = "array<struct<score: long, similarity: double, item_id: long, start_word: long, end_word: long>>"
-
-_Hits = tuple[np.ndarray, np.ndarray, np.ndarray]
+_LEAK = pa.schema(
+    {"score": "int64", "similarity": "double", "item_id": "int64", "start_word": "int64", "end_word": "int64"}
+)
 
 
 @dataclass(frozen=True)
@@ -54,27 +58,38 @@ class LeakRule:
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), part_bytes: int = 8 << 20
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    part_bytes: int = 8 << 20,
+    round_bytes: int = 2 << 30,
 ) -> DataFrame:
     """Add `leaks`: the best alignment of the whole `text` with each item (`item_id`, `text`) that it leaks.
 
     A leak has a score, a similarity (the score as a share of a perfect one), the item_id, and the start_word and
-    end_word of the passage. Words are compared without case, punctuation or Unicode variants. A null or empty
-    text has no words and no leaks; an item with fewer words than a seed is no evidence. A repeated item counts
-    once, and a null item_id is carried like another. Every row stays, repeated ones too, and a column `leaks` is
-    replaced. An empty table stays empty, and an empty benchmark gives no leaks. Each `part_bytes` of benchmark text
-    cost two scans of the documents, and all but the first a copy.
+    end_word of the passage; the list falls by these. Words are compared without case, punctuation or Unicode
+    variants. A null or empty text has no words and no leaks; an item with fewer words than a seed is no evidence.
+    A repeated item counts once, and a null item_id is carried like another. Every row stays, repeated ones too, and
+    a column `leaks` is replaced. An empty table stays empty, and an empty benchmark gives no leaks.
+
+    The sizes divide work and never change a result. One task indexes `part_bytes` of benchmark text, and no more
+    than that is ever broadcast. Up to `round_bytes`, whose index takes about five times as much of each executor's
+    disk, the documents are scanned twice and never copied. Each further round costs two more scans and a copy.
     """
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty("text").alias("text")).distinct()
-    parts = math.ceil((items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1) / part_bytes)
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
+    rounds = math.ceil(size / round_bytes)
+    parts = math.ceil(size / rounds / part_bytes)
+    slot = F.pmod(F.xxhash64("item_id", "text"), F.lit(rounds * parts)).cast("int")
 
-    def leaks_of(part: int) -> Column:
-        return _leaks_of(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow(), docs, rule)
+    def leaks_of(number: int) -> Column:
+        own = items.where(F.floor(slot / parts) == number).withColumn("part", slot % parts)
+        return _leaks_of(own, parts, docs, rule)
 
     found = docs.withColumn("leaks", leaks_of(0))
-    for part in range(1, parts):
-        found = materialize(found).withColumn("leaks", F.concat("leaks", leaks_of(part)))
-    return found
+    for number in range(1, rounds):
+        found = materialize(found).withColumn("leaks", F.concat("leaks", leaks_of(number)))
+    return found.withColumn("leaks", F.sort_array("leaks", asc=False))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -83,112 +98,157 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     return judged.where("size(leaks) = 0").select("row.*")
 
 
-def _leaks_of(items: pa.Table, docs: DataFrame, rule: LeakRule) -> Column:
-    spark, item_texts = docs.sparkSession, items["text"].to_pylist()
-    index = per_worker(spark, _ItemIndex, item_texts, rule.seed_words)
-    own_index = _ItemIndex(item_texts, rule.seed_words)
-    frequencies, documents = _document_frequencies(docs, index, len(own_index.grams))
-    shared = spark.sparkContext.broadcast((own_index.seeds(frequencies, documents, rule), items["item_id"].to_pylist()))
-    return map_texts("text", lambda texts: index().leaks(texts, *shared.value, rule), _LEAKS)
+def _leaks_of(items: DataFrame, parts: int, docs: DataFrame, rule: LeakRule) -> Column:
+    fold = per_worker(docs.sparkSession, FoldedWords)
+
+    def hashed(texts: pa.Array) -> _Texts:
+        return _Texts(*fold()(texts), rule.seed_words)
+
+    indexes = share_parts(items, parts, lambda part: vars(_ItemIndex.of(hashed(part["text"]), part["item_id"])))
+    frequent = _common_grams(docs, hashed, indexes, rule)
+    common = share_parts(frequent, parts, lambda part: {"common": np.sort(part["gram"].to_numpy())})
 
+    def leaks(batch: pa.Array) -> pa.Array:
+        texts = hashed(batch)
+        found = [(np.zeros(0, np.int64), pa.RecordBatch.from_pylist([], _LEAK))]
+        found += [_ItemIndex(**index).leaks(texts, rule, **common().get(part, {})) for part, index in indexes().items()]
+        rows = np.concatenate([rows for rows, _ in found])
+        described = pa.concat_batches([described for _, described in found]).take(np.argsort(rows))
+        return lists_of(described.to_struct_array(), offsets_of(np.bincount(rows, minlength=len(batch))))
 
-def _document_frequencies(docs: DataFrame, index: Callable[[], _ItemIndex], grams: int) -> tuple[np.ndarray, int]:
-    """In how many documents each n-gram of the items occurs, and the number of documents."""
+    return map_texts("text", leaks, _LEAKS)
+
+
+def _common_grams(docs: DataFrame, hashed: Callable[[pa.Array], _Texts], indexes: Parts, rule: LeakRule) -> DataFrame:
+    """The `part` and `gram` of each n-gram of the items that too many documents hold for it to be rare."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(grams + 1, np.int64)
         for batch in batches:
-            counts[grams] += len(batch)
-            for part in text_slices(batch["text"]):
-                rows, _, found = index().occurrences(*index().encode(batch["text"][part]))
-                np.add.at(counts, np.unique(rows * len(counts) + found) % len(counts), 1)
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "documents": counts[counts > 0]})
+            # A part before the first counts all documents, which saves a scan.
+            yield pa.record_batch({"part": [-1], "gram": [0], "documents": [len(batch)]})
+            for some in text_slices(batch["text"]):
+                texts = hashed(batch["text"][some])
+                for part, index in indexes().items():
+                    grams, documents = _ItemIndex(**index).frequencies(texts)
+                    yield pa.record_batch({"part": np.full(len(grams), part), "gram": grams, "documents": documents})
+
+    partial = docs.select(text_or_empty("text").alias("text")).mapInArrow(count, "part long, gram long, documents long")
+    counts = materialize(partial.groupBy("part", "gram").agg(F.sum("documents").alias("documents")))
+    documents = counts.where("part < 0").agg(F.sum("documents")).first()[0] or 0
+    is_common = F.col("documents") > max(rule.rare_documents, rule.rare_share * documents)
+    return counts.where("part >= 0").where(is_common).select(F.col("part").cast("int"), "gram")
 
-    partial = docs.select(text_or_empty("text").alias("text")).mapInArrow(count, "gram long, documents long")
-    summed = partial.groupBy("gram").agg(F.sum("documents").alias("documents")).toArrow()
-    counts = np.zeros(grams + 1, np.int64)
-    counts[summed["gram"].to_numpy()] = summed["documents"].to_numpy()
-    return counts[:grams], int(counts[grams])
 
+class _Texts:
+    """The hashed words of some texts, laid end to end, and the hash of the `width` words from each place on."""
 
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, width: int):
+        self.words, self.offsets, self._width = words, offsets, width
+        self.grams = np.zeros(max(len(words) - width + 1, 0), np.int64)
+        for step in range(width):
+            self.grams = self.grams * _GRAM_BASE + words[step : step + len(self.grams)]
+
+    def located(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the place of those n-grams that do not reach into the next text."""
+        rows = np.searchsorted(self.offsets, places, "right") - 1
+        fits = places + self._width <= self.offsets[rows + 1]
+        return rows[fits], places[fits]
+
+
+@dataclass(frozen=True)
 class _ItemIndex:
-    """The items as hashed words, laid end to end, and their n-grams."""
-
-    def __init__(self, texts: list[str], width: int):
-        self.encode, self._width = FoldedWords(), width
-        self._words, self._offsets = self.encode(pa.array(texts, pa.string()))
-        self._items, _, hashes = self._hashed_grams(self._words, self._offsets)
-        self.grams, self._gram_at = np.unique(hashes, return_inverse=True)
-        self._sieve = np.zeros(32 << len(self.grams).bit_length(), bool)
-        self._sieve[self.grams & len(self._sieve) - 1] = True
-        self._has_word = np.zeros(16 << len(self._words).bit_length(), bool)
-        self._has_word[self._word_slots(np.repeat(np.arange(len(texts)), np.diff(self._offsets)), self._words)] = True
-
-    def _word_slots(self, items: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return (items * _GRAM_BASE + words) & len(self._has_word) - 1
-
-    def _hashed_grams(self, words: np.ndarray, offsets: np.ndarray, sieve: np.ndarray | None = None) -> _Hits:
-        """The text, place and hash of each n-gram, or of those whose low bits are marked in `sieve`."""
-        hashes = np.zeros(max(len(words) - self._width + 1, 0), np.int64)
-        for step in range(self._width):
-            hashes = hashes * _GRAM_BASE + words[step : step + len(hashes)]
-        places = np.arange(len(hashes)) if sieve is None else np.flatnonzero(sieve[hashes & len(sieve) - 1])
-        rows = np.searchsorted(offsets, places, "right") - 1
-        fits = places + self._width <= offsets[rows + 1]
-        return rows[fits], places[fits], hashes[places[fits]]
-
-    def occurrences(self, words: np.ndarray, offsets: np.ndarray) -> _Hits:
-        """The text, place and number of each n-gram that the texts share with the items."""
-        rows, places, hashes = self._hashed_grams(words, offsets, self._sieve)
-        grams = np.searchsorted(self.grams, hashes).clip(max=len(self.grams) - 1)
-        is_gram = self.grams[grams] == hashes
-        return rows[is_gram], places[is_gram], grams[is_gram]
-
-    def seeds(self, frequencies: np.ndarray, documents: int, rule: LeakRule) -> np.ndarray:
-        """Three rows, sorted by the first: the item and the n-gram of each seed, and whether it is rare."""
-        items, grams = np.unique(np.stack([self._items, self._gram_at]), axis=1)
-        return np.stack([items, grams, frequencies[grams] <= max(rule.rare_documents, rule.rare_share * documents)])
-
-    def leaks(self, texts: pa.Array, seeds: np.ndarray, item_ids: list[int | None], rule: LeakRule) -> pa.Array:
-        """For each text, a list with its best alignment to each item that it leaks."""
-        words, offsets = self.encode(texts)
-        rows, items, starts, ends = np.concatenate(list(self._candidates(words, offsets, seeds, rule)), axis=1)
-        sizes = np.diff(self._offsets)[items]
+    """Items as hashed words, laid end to end, and their seeds: each n-gram beside each item that has it, in order.
+
+    Nothing that is asked of it reads a whole array, so a mapped index is paged in only where the texts hit it.
+    """
+
+    ids: np.ndarray
+    lacks_id: np.ndarray
+    words: np.ndarray
+    offsets: np.ndarray
+    word_marks: np.ndarray
+    seed_grams: np.ndarray
+    seed_items: np.ndarray
+    seed_marks: np.ndarray
+
+    @classmethod
+    def of(cls, texts: _Texts, ids: pa.Array | pa.ChunkedArray) -> _ItemIndex:
+        items, places = texts.located(np.arange(len(texts.grams)))
+        order = np.argsort(texts.grams[places], kind="stable")
+        grams, items = texts.grams[places[order]], items[order]
+        is_first = np.ones(len(grams), bool)
+        is_first[1:] = (grams[1:] != grams[:-1]) | (items[1:] != items[:-1])
+        owners = np.repeat(np.arange(len(ids)), np.diff(texts.offsets))
+        return cls(
+            ids=np.asarray(ids.fill_null(0)),
+            lacks_id=np.asarray(ids.is_null().cast(pa.uint8())),
+            words=texts.words,
+            offsets=texts.offsets,
+            word_marks=_marks(owners * _GRAM_BASE + texts.words),
+            seed_grams=grams[is_first],
+            seed_items=items[is_first].astype(np.int32),
+            seed_marks=_marks(grams),
+        )
+
+    def frequencies(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
+        """The n-grams that the texts share with the items, and how many texts have each."""
+        rows, _, seeds = self._occurrences(texts)
+        once_per_text = np.unique(seeds * len(texts.offsets) + rows) // len(texts.offsets)
+        seeds, counts = np.unique(once_per_text, return_counts=True)
+        return self.seed_grams[seeds], counts
+
+    def leaks(
+        self, texts: _Texts, rule: LeakRule, common: np.ndarray = np.zeros(0, np.int64)
+    ) -> tuple[np.ndarray, pa.RecordBatch]:
+        """The text and the best alignment of each pair of a text and an item that it leaks; `common` is sorted."""
+        rows, items, starts, ends = np.concatenate(list(self._candidates(texts, common, rule)), axis=1)
+        sizes = self._sizes(items)
         aligned = [
-            smith_waterman(words, starts[part], ends[part], self._words, self._offsets[items[part]], sizes[part])
-            for part in slices(ends - starts, _WORDS_ALIGNED_AT_ONCE)
+            smith_waterman(texts.words, starts[some], ends[some], self.words, self.offsets[items[some]], sizes[some])
+            for some in slices(ends - starts, _WORDS_ALIGNED_AT_ONCE)
         ]
         scores, firsts, lasts = np.concatenate(aligned, axis=1)
         leaks = np.flatnonzero(scores >= rule.least_scores(sizes))
         leaks = leaks[np.argsort(-scores[leaks], kind="stable")]
-        best = leaks[np.unique((rows * len(self._offsets) + items)[leaks], return_index=True)[1]]
+        best = leaks[np.unique((rows * len(self.offsets) + items)[leaks], return_index=True)[1]]
         described = {
             "score": scores[best],
             "similarity": scores[best] / (MATCH * sizes[best]),
-            "item_id": pa.array([item_ids[item] for item in items[best]], pa.int64()),
-            "start_word": firsts[best] - offsets[rows[best]],
-            "end_word": lasts[best] - offsets[rows[best]],
+            "item_id": pa.array(self.ids[items[best]], mask=self.lacks_id[items[best]] > 0),
+            "start_word": firsts[best] - texts.offsets[rows[best]],
+            "end_word": lasts[best] - texts.offsets[rows[best]],
         }
-        return lists_of(pa.record_batch(described).to_struct_array(), rows[best].searchsorted(np.arange(len(offsets))))
+        return rows[best], pa.record_batch(described, _LEAK)
+
+    def _sizes(self, items: np.ndarray) -> np.ndarray:
+        return self.offsets[items + 1] - self.offsets[items]
 
-    def _candidates(
-        self, words: np.ndarray, offsets: np.ndarray, seeds: np.ndarray, rule: LeakRule
-    ) -> Iterator[np.ndarray]:
+    def _occurrences(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The text, the place and the first seed of each n-gram that the texts share with the items."""
+        rows, places = texts.located(np.flatnonzero(_is_marked(self.seed_marks, texts.grams)))
+        seeds, counts = _runs(self.seed_grams, texts.grams[places])
+        return rows[counts > 0], places[counts > 0], seeds[counts > 0]
+
+    def _candidates(self, texts: _Texts, common: np.ndarray, rule: LeakRule) -> Iterator[np.ndarray]:
         """The passages to align, for a few items at a time, since thousands of items may share a common n-gram."""
-        rows, places, grams = self.occurrences(words, offsets)
-        by_gram, counts = np.argsort(grams), np.bincount(grams, minlength=len(self.grams))
-        firsts, seeds = offsets_of(counts), seeds[:, counts[seeds[1]] > 0]
-        borders = np.append(np.unique(seeds[0], return_index=True)[1], seeds.shape[1])
-        for part in slices(np.diff(offsets_of(counts[seeds[1]])[borders]), _HITS_AT_ONCE):
-            items, wanted, is_rare = seeds[:, borders[part.start] : borders[part.stop]]
-            matched, hits = ranges(firsts[wanted], counts[wanted])
-            order = np.lexsort((places[by_gram[hits]], items[matched]))
-            matched, hits = matched[order], by_gram[hits[order]]
-            passages, owners = self._passages(offsets, rows[hits], places[hits], items[matched])
-            is_kept = np.bincount(owners, is_rare[matched]) > 0
+        rows, places, first_seeds = self._occurrences(texts)
+        by_gram = np.argsort(first_seeds)
+        grams, firsts, counts = np.unique(texts.grams[places[by_gram]], return_index=True, return_counts=True)
+        is_rare = _runs(common, grams)[1] == 0
+        wanted, seeds = ranges(*_runs(self.seed_grams, grams))
+        by_item = np.argsort(self.seed_items[seeds])
+        wanted, items = wanted[by_item], self.seed_items[seeds[by_item]].astype(np.int64)
+        borders = np.append(np.unique(items, return_index=True)[1], len(items))
+        for few in slices(np.diff(offsets_of(counts[wanted])[borders]), _HITS_AT_ONCE):
+            own = slice(borders[few.start], borders[few.stop])
+            matched, hits = ranges(firsts[wanted[own]], counts[wanted[own]])
+            order = np.lexsort((places[by_gram[hits]], items[own][matched]))
+            matched, hits = own.start + matched[order], by_gram[hits[order]]
+            passages, owners = self._passages(texts.offsets, rows[hits], places[hits], items[matched])
+            is_kept = np.bincount(owners, is_rare[wanted[matched]]) > 0
             doubtful = np.flatnonzero(~is_kept)
             for some in slices((passages[3] - passages[2])[doubtful], _WORDS_ALIGNED_AT_ONCE):
-                is_kept[doubtful[some]] = self._could_leak(words, *passages[1:, doubtful[some]], rule)
+                is_kept[doubtful[some]] = self._could_leak(texts.words, *passages[1:, doubtful[some]], rule)
             yield passages[:, is_kept]
 
     def _passages(
@@ -196,7 +256,7 @@ class _ItemIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """The text, item, start and end of each stretch around hits sorted by item and place; each hit's stretch."""
         # An alignment any longer than this has paid more for gaps than the whole item can earn.
-        reach = np.diff(self._offsets)[items] * (1 - MATCH // GAP)
+        reach = self._sizes(items) * (1 - MATCH // GAP)
         starts, ends = np.maximum(places - reach, offsets[rows]), np.minimum(places + reach, offsets[rows + 1])
         opens = np.ones(len(rows), bool)
         opens[1:] = (items[1:] != items[:-1]) | (starts[1:] >= ends[:-1])
@@ -207,15 +267,32 @@ class _ItemIndex:
     ) -> np.ndarray:
         """Whether a run of each passage would reach the least score if every word that its item has were a match.
 
-        No alignment scores more than that, and words that share a slot only raise the bound, so no leak is lost.
+        No alignment scores more than that, and words that share a mark only raise the bound, so no leak is lost.
         """
-        sizes = np.diff(self._offsets)[items]
         owners, places = ranges(starts, ends - starts)
-        gains = np.where(self._has_word[self._word_slots(items[owners], words[places])], MATCH, max(MISMATCH, GAP))
+        has_word = _is_marked(self.word_marks, items[owners] * _GRAM_BASE + words[places])
+        gains = np.where(has_word, MATCH, max(MISMATCH, GAP))
         # Each passage starts below all sums before it, so no run crosses from one into the next.
         sums = np.cumsum(gains) - owners * MATCH * len(gains)
         runs = sums - np.minimum.accumulate(sums - gains)
-        return np.maximum.reduceat(runs, offsets_of(ends - starts)[:-1]) >= rule.least_scores(sizes)
+        return np.maximum.reduceat(runs, offsets_of(ends - starts)[:-1]) >= rule.least_scores(self._sizes(items))
+
+
+def _runs(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value starts in a sorted array, and how often it is there."""
+    starts = ordered.searchsorted(values)
+    return starts, ordered.searchsorted(values, "right") - starts
+
+
+def _marks(hashes: np.ndarray) -> np.ndarray:
+    """A sparse bitmap, in which each hash sets the bit that its low bits name."""
+    bits = np.zeros(_BITS_PER_MARK << len(hashes).bit_length(), bool)
+    bits[hashes & len(bits) - 1] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def _is_marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return (marks.take(hashes >> 3 & len(marks) - 1) >> (hashes.astype(np.uint8) & 7) & 1).view(bool)
 
 
 def smith_waterman(

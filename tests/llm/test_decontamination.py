@@ -87,17 +87,42 @@ def test_an_edited_item_that_hundreds_of_documents_share_is_found(spark):
 
 def test_common_seeds_find_what_rare_ones_do_also_a_few_hits_at_a_time(monkeypatch):
     items = [prose(seed, 3 + seed, 12) for seed in range(30)]
-    texts = pa.array([prose(100 + seed, seed, 12 + seed % 20) for seed in range(300)])
-    index, rule = decontamination._ItemIndex(items, 3), LeakRule()
+    texts = [prose(100 + seed, seed, 12 + seed % 20) for seed in range(300)]
+    items, texts = (decontamination._Texts(*FOLDED_WORDS(pa.array(own)), 3) for own in (items, texts))
+    index = decontamination._ItemIndex.of(items, pa.array(range(30)))
 
-    def leaks(frequency):
-        seeds = index.seeds(np.full(len(index.grams), frequency), len(texts), rule)
-        return index.leaks(texts, seeds, list(range(len(items))), rule).to_pylist()
+    def leaks(common):
+        rows, described = index.leaks(texts, LeakRule(), common)
+        return list(zip(rows, described.to_pylist()))
 
-    expected = leaks(1)
-    assert any(expected) and leaks(300) == expected
+    expected = leaks(index.seed_grams[:0])
+    assert expected and leaks(index.seed_grams) == expected
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
-    assert leaks(300) == expected
+    assert leaks(index.seed_grams) == expected
+
+
+def test_a_benchmark_of_many_parts_costs_two_scans_of_the_documents(spark):
+    texts_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            texts_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, [(number, embedded(ITEMS.get(number, ""), number)) for number in range(40)])
+    found = find_leaks(docs.mapInArrow(counted, docs.schema), benchmark(spark), part_bytes=400)
+    assert_rows(found.select("doc_id", "leaks.item_id"), [(number, [number] * (number < 12)) for number in range(40)])
+    assert texts_read.value == 2 * 40
+
+
+def test_parts_and_rounds_change_no_leak(spark):
+    items = [(seed or None, prose(seed, 6 + 2 * seed, 14)) for seed in range(12)] + [(20, None), (21, ""), (22, "a b")]
+    texts = [prose(100 + seed, seed, 14 + seed % 9) for seed in range(90)] + [items[0][1], *ODD_TEXTS]
+    texts.append(" ".join(text for _, text in items[:12]))
+    docs, items, rule = documents(spark, enumerate(texts)), benchmark(spark, items * 2), LeakRule(rare_documents=1)
+    whole = find_leaks(docs, items, rule).toArrow()
+    assert max(map(len, whole["leaks"].to_pylist())) == 12 and whole["leaks"][90][0]["item_id"].as_py() is None
+    assert_rows(find_leaks(docs, items, rule, part_bytes=100, round_bytes=500), whole)
 
 
 def test_dropping_copes_with_null_and_repeated_rows_on_both_sides(spark):
