@@ -20,6 +20,7 @@ DECIMALS = 6
 ROUNDING_SLACK = 2e-6
 _SINGLE_ERROR = float(np.finfo(np.float32).eps)
 _MERITS_AT_ONCE = 4_000_000
+_STANDING = pa.schema({"asker": "int64", "rank": "int64", "item_id": "int64", "score": "double", "unrounded": "double"})
 
 
 def best_items(asked: pa.Table, ids: np.ndarray, items: np.ndarray, k: int) -> pa.Table:
@@ -31,11 +32,54 @@ def best_items(asked: pa.Table, ids: np.ndarray, items: np.ndarray, k: int) -> p
 def with_bars(asked: pa.Table, ids: np.ndarray, items: np.ndarray, k: int) -> pa.Table:
     """The asking rows with their bars raised to the score of their `k`-th best among these items."""
     asker, answers = _answers(asked, ids, items, k)
-    bars, is_last = asked["bar"].to_numpy().copy(), answers["rank"] == k
-    bars[asker[is_last]] = answers["score"][is_last]
+    is_last = answers["rank"] == k
+    return _raised(asked, asker[is_last], answers["score"][is_last])
+
+
+class Standings:
+    """The `k` best items so far for each `asked` row. Its bar rises as better items are offered."""
+
+    def __init__(self, asked: pa.Table, k: int):
+        self.asked, self._k = asked, k
+        self._signs = np.where(asked["metric"].to_numpy() == L2, 1, -1)
+        self._found, self._unranked = [_STANDING.empty_table()], 0
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, items: np.ndarray) -> None:
+        """Compare these items with the asking rows at the positions `rows`."""
+        asker, answers = _answers(self.asked.select(["metric", "vector", "bar"]).take(rows), ids, items, self._k)
+        self._found.append(pa.table({"asker": rows[asker]} | answers, _STANDING))
+        self._unranked += len(asker)
+        if self._unranked > max(len(self._found[0]), len(self.asked)):
+            self._rank()
+
+    def best_items(self) -> pa.Table:
+        self._rank()
+        found = self._found[0]
+        askers = {name: self.asked[name].take(found["asker"]) for name in ("query_id", "metric")}
+        return pa.table(askers | {name: found[name] for name in _STANDING.names[1:]}).combine_chunks()
+
+    def _rank(self) -> None:
+        found = pa.concat_tables(self._found)
+        asker, item_id, score = (found[name].to_numpy() for name in ("asker", "item_id", "score"))
+        kept, rank = _leading(asker, item_id, self._signs[asker] * score, self._k)
+        last = kept[rank == self._k]
+        self.asked = _raised(self.asked, asker[last], score[last])
+        self._found, self._unranked = [found.take(kept).set_column(1, "rank", pa.array(rank))], 0
+
+
+def _raised(asked: pa.Table, rows: np.ndarray, scores: np.ndarray) -> pa.Table:
+    bars = asked["bar"].to_numpy().copy()
+    bars[rows] = scores
     return asked.set_column(asked.column_names.index("bar"), "bar", pa.array(bars)).combine_chunks()
 
 
+def _leading(asker: np.ndarray, item_id: np.ndarray, cost: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and ranks of each asker's `k` answers of least cost."""
+    order = np.lexsort((item_id, cost, asker))
+    rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
+    return order[rank <= k], rank[rank <= k]
+
+
 def _answers(asked: pa.Table, ids: np.ndarray, items: np.ndarray, k: int) -> tuple[np.ndarray, dict]:
     """The row that each answer belongs to, and the answers by column."""
     vectors, metrics, bars = to_matrix(asked["vector"]), asked["metric"].to_numpy(), asked["bar"].to_numpy()
@@ -50,11 +94,9 @@ def _answers(asked: pa.Table, ids: np.ndarray, items: np.ndarray, k: int) -> tup
         exact = np.linalg.norm(left - right, axis=1) if metric == L2 else np.einsum("ij,ij->i", left, right)
         parts.append((rows[asker], ids[item], exact, exact if metric == L2 else -exact))
     asker, item_id, exact, cost = map(np.concatenate, zip(*parts))
-    order = np.lexsort((item_id, cost.round(DECIMALS), asker))
-    rank = np.arange(1, len(order) + 1) - np.searchsorted(asker[order], asker[order])
-    kept = order[rank <= k]
+    kept, rank = _leading(asker, item_id, cost.round(DECIMALS), k)
     score = exact[kept].round(DECIMALS) + 0.0
-    return asker[kept], {"rank": rank[rank <= k], "item_id": item_id[kept], "score": score, "unrounded": exact[kept]}
+    return asker[kept], {"rank": rank, "item_id": item_id[kept], "score": score, "unrounded": exact[kept]}
 
 
 def _shortlist(

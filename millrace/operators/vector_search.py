@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +17,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.vectors import to_matrix, unit_rows
+from millrace.operators.blocks import meet_in_blocks
 from millrace.operators.ranking import top_n
 from millrace.operators.skew import deal_into_tiles, estimated_bytes, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
-from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2, ROUNDING_SLACK, best_items, with_bars
+from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2, ROUNDING_SLACK, Standings, best_items, with_bars
 from millrace.session import materialize, work_dir
 
 # Items that are counted to hold at most this many numbers (64 MB) travel to the queries instead of being joined.
 _MOST_BROADCAST_VALUES = 8_000_000
 _TILE_ROWS = 4096
+_BLOCK_VALUES = 1 << 20
+# A closeness that is worked out again in another task may differ by this much.
+_CLOSENESS_SLACK = 1e-13
+# Choosing cells holds several matrices at once, each with a number for every query and cell.
+_MATRICES_PER_CHOICE = 4
 _RINGS_PER_CELL = 4
 _QUERY_BYTES_PER_TASK = 4 << 20
 _MOST_WAVES = 16
 _ANSWER = "metric string, rank bigint, item_id bigint, score double, unrounded double"
 
-# For some asking rows, a matrix that says which cells each must visit.
-_Router = Callable[[Cells, pa.Table], np.ndarray]
-
 
 def nearest(
     queries: DataFrame, items: DataFrame, k: int, metrics: Sequence[str] = (COSINE,), scored: Accumulator | None = None
@@ -140,6 +142,10 @@ def _contenders(items: DataFrame, k: int) -> DataFrame:
     return top_n(items, ["vector"], ["item_id"], k).drop("rank")
 
 
+def _closeness(cells: Cells, asked: pa.Table) -> np.ndarray:
+    return unit_rows(to_matrix(asked["vector"])) @ cells.centroids.T
+
+
 def _by_closeness(cells: Cells, asked: pa.Table) -> np.ndarray:
     return np.argsort(-(to_matrix(asked["vector"]) @ cells.centroids.T), axis=1)
 
@@ -157,11 +163,28 @@ def _home_cell(cells: Cells, asked: pa.Table, k: int) -> np.ndarray:
     if cells.inner_radii.any():
         # Of the rings around one centroid, the one that the query lies in.
         closeness -= ROUNDING_SLACK * _least_angles(cells, queries)
-    return np.arange(len(is_large)) == closeness.argmax(axis=1, keepdims=True)
+    return closeness.argmax(axis=1)
 
 
-def _promising_cells(cells: Cells, asked: pa.Table, k: int, probes: int | None) -> np.ndarray:
-    """Those of the `probes` closest cells in which, by the triangle inequality, an item could reach the bar."""
+def _routed(cells: Cells, asked: pa.Table, k: int, probes: int | None) -> pa.Table:
+    """Add each row's home `cell`, and its `horizon`: the closeness of the last cell that it probes.
+
+    It probes further than `probes` cells if those hold fewer than `k` items.
+    """
+    horizon = np.full(len(asked), -np.inf)
+    if probes is not None:
+        closeness, rows = _closeness(cells, asked), np.arange(len(asked))
+        order = np.argsort(-closeness, axis=1)
+        sizes = cells.sizes[order]
+        probed = np.maximum((sizes.cumsum(axis=1) - sizes < k).sum(axis=1), min(probes, len(cells.sizes)))
+        horizon = closeness[rows, order[rows, probed - 1]] - _CLOSENESS_SLACK
+    home = _home_cell(cells, asked, k)
+    return asked.append_column("cell", pa.array(home)).append_column("horizon", pa.array(horizon))
+
+
+def _promising_cells(cells: Cells, numbers: np.ndarray, asked: pa.Table) -> np.ndarray:
+    """Which of these cells each routed row probes and could, by the triangle inequality, reach its bar in."""
+    cells = Cells(**{name: values[numbers] for name, values in vars(cells).items()})
     queries, metric, bar = (
         to_matrix(asked["vector"]),
         asked["metric"].to_numpy()[:, None],
@@ -174,13 +197,8 @@ def _promising_cells(cells: Cells, asked: pa.Table, k: int, probes: int | None)
     distance = np.sqrt(np.maximum(lengths**2 + closest**2 - 2 * lengths * closest * cosine, 0))
     shortfall = np.select([metric == COSINE, metric == DOT_PRODUCT], [bar - cosine, bar - product], distance - bar)
     wanted = ~(shortfall > ROUNDING_SLACK * (1 + np.abs(bar))) & (cells.sizes > 0)
-    if probes is None:
-        return wanted
-    order = _by_closeness(cells, asked)
-    sizes, is_close = cells.sizes[order], np.empty(order.shape, bool)
-    too_few_yet = sizes.cumsum(axis=1) - sizes < k
-    np.put_along_axis(is_close, order, (np.arange(order.shape[1]) < probes) | too_few_yet, axis=1)
-    return wanted & (is_close | _home_cell(cells, asked, k))
+    is_close = _closeness(cells, asked) >= asked["horizon"].to_numpy()[:, None]
+    return wanted & (is_close | (numbers == asked["cell"].to_numpy()[:, None]))
 
 
 def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: int | None) -> DataFrame:
@@ -192,7 +210,7 @@ def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: i
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, (ids, vectors) = Cells(**shared.value[0]), shared.value[1:]
-        ends = cells.sizes.cumsum()
+        ends, numbers = cells.sizes.cumsum(), np.arange(len(cells.sizes))
 
         def visit(rows: pa.Table, wanted: np.ndarray, compare: Callable) -> Iterator[pa.Table]:
             for cell in np.flatnonzero(wanted.any(axis=0)):
@@ -201,9 +219,10 @@ def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: i
 
         for batch in batches:
             for chunk in row_chunks(batch.num_rows, len(ends)):
-                rows = pa.table(batch[chunk])
-                rows = pa.concat_tables(visit(rows, _home_cell(cells, rows, k), with_bars)).combine_chunks()
-                for found in visit(rows, _promising_cells(cells, rows, k, probes), best_items):
+                rows = _routed(cells, pa.table(batch[chunk]), k, probes)
+                at_home = numbers == rows["cell"].to_numpy()[:, None]
+                rows = pa.concat_tables(visit(rows, at_home, with_bars)).combine_chunks()
+                for found in visit(rows, _promising_cells(cells, numbers, rows), best_items):
                     yield from found.to_batches()
 
     return asked.mapInArrow(look_up, _found_schema(asked))
@@ -212,56 +231,75 @@ def _search_by_broadcast(index: VectorIndex, asked: DataFrame, k: int, probes: i
 def _search_by_joins(
     index: VectorIndex, asked: DataFrame, k: int, probes: int | None, scored: Accumulator | None = None
 ) -> DataFrame:
-    """The same candidates for an index of any size, by bringing queries and items together per cell."""
-
-    def counted(compare: Callable, rows: pa.Table, ids: np.ndarray, items: np.ndarray) -> pa.Table:
-        if scored is not None:
-            scored.add(len(rows) * len(ids))
-        return compare(rows, ids, items, k)
-
-    bar_schema = asked.schema.toNullable().toDDL()
-    barred = _visit(index, asked, partial(_home_cell, k=k), partial(counted, with_bars), bar_schema, one_tile=True)
-    router = partial(_promising_cells, k=k, probes=probes)
-    return _visit(index, barred, router, partial(counted, best_items), _found_schema(asked))
-
+    """The same answers for an index of any size, by passing blocks of cells by blocks of queries.
 
-def _visit(
-    index: VectorIndex, asked: DataFrame, router: _Router, compare: Callable, schema: str, one_tile: bool = False
-) -> DataFrame:
-    """`compare` each asking row with the items of the cells that it is routed to, or with `one_tile` of each.
-
-    A cell with many members or many visitors is cut into tiles, so no task holds more than a few
-    thousand of either.
+    A query is shuffled the same few times however many cells it visits, and reports only its best from each task.
     """
-    spark = asked.sparkSession
+    spark, dimension = asked.sparkSession, index.cells.centroids.shape[1]
     shared = spark.sparkContext.broadcast(vars(index.cells))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = Cells(**shared.value)
         for batch in batches:
             for chunk in row_chunks(batch.num_rows, len(cells.sizes)):
-                wanted = router(cells, pa.table(batch[chunk]))
-                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-                yield batch[chunk].append_column(
-                    "cells", pa.ListArray.from_arrays(offsets, np.nonzero(wanted)[1].copy())
-                )
+                yield from _routed(cells, pa.table(batch[chunk]), k, probes).to_batches()
+
+    def answer(queries: pa.Table, blocks: Iterator[pa.Table]) -> pa.Table:
+        cells, standings = Cells(**shared.value), Standings(queries, k)
+        for members in blocks:
+            members = members.sort_by("cell")
+            ids, vectors = members["item_id"].to_numpy(), to_matrix(members["vector"])
+            numbers, starts, sizes = np.unique(members["cell"].to_numpy(), return_index=True, return_counts=True)
+            for chunk in row_chunks(len(numbers), len(queries) * _MATRICES_PER_CHOICE):
+                wanted = _promising_cells(cells, numbers[chunk], standings.asked)
+                for visits, start, size in zip(wanted.T, starts[chunk], sizes[chunk]):
+                    if visits.any():
+                        standings.offer(np.flatnonzero(visits), ids[start:][:size], vectors[start:][:size])
+                if scored is not None:
+                    scored.add(int(wanted.sum(axis=0) @ sizes[chunk]))
+        return standings.best_items()
+
+    routed = materialize(asked.mapInArrow(route, f"{asked.schema.toNullable().toDDL()}, cell bigint, horizon double"))
+    query_blocks = routed.count() * max(dimension, k) // _BLOCK_VALUES + 1
+    barred = _with_home_bars(index, routed, k, scored).repartition(query_blocks, "query_id", "metric")
+    return meet_in_blocks(barred, _in_blocks(index), answer, _found_schema(asked))
+
+
+def _cell_places(index: VectorIndex) -> DataFrame:
+    """Each cell's `size`, and its `start` if all members were listed by cell. The index has checked them to be few."""
+    sizes = index.cells.sizes
+    places = pa.table({"cell": np.arange(len(sizes)), "size": sizes, "start": sizes.cumsum() - sizes})
+    return index.members.sparkSession.createDataFrame(places)
+
+
+def _in_blocks(index: VectorIndex) -> DataFrame:
+    """The members in partitions of equal size, each with consecutive cells or a part of a large one."""
+    count = int(index.cells.sizes.sum())
+    blocks = count * index.cells.centroids.shape[1] // _BLOCK_VALUES + 1
+    block = F.expr(f"int((start + pmod(xxhash64(item_id, vector), size)) div {math.ceil(count / blocks)})")
+    placed = index.members.join(F.broadcast(_cell_places(index)), "cell")
+    return placed.repartitionById(blocks, block).select("cell", "item_id", "vector")
+
+
+def _with_home_bars(index: VectorIndex, routed: DataFrame, k: int, scored: Accumulator | None) -> DataFrame:
+    """The routed rows with the bars that their home cells set.
+
+    A cell with many members or many visitors is cut into tiles, so no task holds more than a few
+    thousand of either. One tile of the members is enough for a bar.
+    """
+    columns = routed.columns
 
-    def compare_tile(visitors: pa.Table, members: pa.Table) -> pa.Table:
+    def set_bars(visitors: pa.Table, members: pa.Table) -> pa.Table:
         if not len(visitors) or not len(members):
-            return visitors.select(columns) if one_tile else pa.table({})
-        return compare(visitors.select(columns), members["item_id"].to_numpy(), to_matrix(members["vector"]))
-
-    columns = asked.columns
-    routed = materialize(asked.mapInArrow(route, f"{asked.schema.toNullable().toDDL()}, cells array<bigint>"))
-    visits = routed.select(*columns, F.explode("cells").alias("cell"))
-    sizes = spark.createDataFrame(pa.table({"cell": np.arange(len(index.cells.sizes)), "size": index.cells.sizes}))
-    demand = visits.groupBy("cell").count().join(sizes, "cell")
-    # One row per cell, which the index has checked to be few.
+            return visitors.select(columns)
+        if scored is not None:
+            scored.add(len(visitors) * len(members))
+        return with_bars(visitors.select(columns), members["item_id"].to_numpy(), to_matrix(members["vector"]), k)
+
+    demand = routed.groupBy("cell").count().join(_cell_places(index), "cell")
     grid = F.broadcast(demand.select("cell", *grid_size("count", "size", _TILE_ROWS)))
-    left, right = deal_into_tiles(
-        visits.join(grid, "cell"), index.members.select("item_id", "vector", "cell").join(grid, "cell")
+    sides = deal_into_tiles(
+        routed.join(grid, "cell"), index.members.select("item_id", "vector", "cell").join(grid, "cell")
     )
-    if one_tile:
-        left, right = left.where("_y = 0"), right.where("_y = 0")
-    tile = ["cell", "_x", "_y"]
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(compare_tile, schema)
+    left, right = (side.where("_y = 0").groupBy("cell", "_x") for side in sides)
+    return left.cogroup(right).applyInArrow(set_bars, routed.schema)

@@ -6,7 +6,7 @@ from millrace.operators.vector_index import VectorIndex
 from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2
 from millrace.operators.vector_search import nearest, probes_for_recall, search
 from millrace.sources.table import Table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, largest_shuffle, tuples
 
 METRICS = [COSINE, DOT_PRODUCT, L2]
 
@@ -117,3 +117,17 @@ def test_the_share_of_pairs_scored_falls_as_items_with_outliers_grow(spark, monk
     monkeypatch.setattr(vector_search, "_TILE_ROWS", 100)
     small, large = share(1000), share(10_000)
     assert small == large == 1 if vector_search._MOST_BROADCAST_VALUES else large < min(0.5, 0.7 * small)
+
+
+def test_a_query_is_not_shuffled_to_each_cell_that_it_probes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vector_search, "_BLOCK_VALUES", 2000)
+    queries, items = (np.random.default_rng(seed).normal(size=(count, 16)) for seed, count in [(1, 200), (2, 900)])
+    index = VectorIndex.build(frame(spark, items, "item_id"), str(tmp_path))
+    cells, expected = (items @ index.cells.centroids.T).argmax(axis=1), []
+    for number, query in enumerate(queries):
+        probed = np.flatnonzero(np.isin(cells, np.argsort(-index.cells.centroids @ query)[:20]))
+        best = brute_force(query[None], items[probed], 2, [COSINE])
+        expected += [(number, metric, rank, int(probed[item]), *scores) for _, metric, rank, item, *scores in best]
+    found = search(index, frame(spark, queries, "query_id"), 2, probes=20)
+    assert_rows(found, expected)
+    assert 0 < largest_shuffle(found) <= 8 * len(queries)

@@ -104,6 +104,22 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute `rows`, and return the most records that one of their shuffles wrote."""
+
+    def largest(plan) -> int:
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return largest(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return largest(plan.plan())
+        written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        below = [largest(children.apply(place)) for place in range(children.size())]
+        return max([written.get().value() if written.isDefined() else 0, *below])
+
+    rows.collect()
+    return largest(rows._jdf.queryExecution().executedPlan())
+
+
 def _sort_key(row: tuple) -> tuple:
     def is_inexact(value) -> bool:
         return isinstance(value, float) or isinstance(value, list) and any(map(is_inexact, value))
