@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import broadcast_if_small, join_on_keys
-from millrace.session import materialize
+from millrace.session import materialize, scoped_settings
 from millrace.sources.sinks import ParquetTable, is_in, partitions_of
 
+_MOST_OPEN_FILES = 16
+
 
 def compact(table: ParquetTable, min_files: int = 5, target_bytes: int = 512 * 2**20) -> DataFrame:
     """Rewrite each partition with at least `min_files` files under the target size.
@@ -31,11 +35,20 @@ def compact(table: ParquetTable, min_files: int = 5, target_bytes: int = 512 * 2
         rows = table.read().where(is_in(keys, partitions_of(chosen, keys)))
         rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
         rows = join_on_keys(rows, broadcast_if_small(chosen), keys)
-        # Spare tasks make it rare for two pieces to share one.
-        table.replace(rows.repartition(4 * pieces, *keys, F.pmod("_lot", "_pieces")))
+        with unsorted_writes(rows.sparkSession):
+            # Spare tasks make it rare for two pieces to share one.
+            table.replace(rows.repartition(4 * pieces, *keys, F.pmod("_lot", "_pieces")))
     return plan.drop("_pieces")
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task that writes to a few partitions keeps a file open for each and streams its rows there.
+
+    Otherwise it first sorts all its rows by partition, uncompressed, which takes many times the size of its files.
+    """
+    return scoped_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)})
+
+
 def data_files(table: ParquetTable) -> DataFrame:
     """The partition, `file_path` and `file_size` of each file from which a reader of the table gets rows."""
     first_rows = table.read().where("_metadata.row_index = 0")

@@ -130,6 +130,22 @@ def test_any_reader_opens_one_file_after_compaction_even_an_interrupted_one(spar
     assert_rows(spark.table(name), expected)
 
 
+def test_compaction_streams_rows_to_their_files_without_sorting_them(spark, tmp_path, monkeypatch):
+    name = declared(spark, tmp_path, "v bigint, part string", ["part"])
+    rows = spark.range(0, 600, numPartitions=6).selectExpr("id % 50 AS v", "string(id % 3) AS part")
+    rows.write.insertInto(name)
+    replace, plans = ParquetTable.replace, []
+
+    def explained(table, pieces):
+        plans.append(spark.sql(f"EXPLAIN INSERT INTO {name} SELECT v, part FROM {{pieces}}", pieces=pieces).first()[0])
+        replace(table, pieces)
+
+    monkeypatch.setattr(ParquetTable, "replace", explained)
+    assert_rows(compact(ParquetTable(spark, name)), [(part, 6, True) for part in "012"])
+    assert [("WriteFiles" in plan, "Sort [" in plan) for plan in plans] == [(True, False)]
+    assert_rows(spark.table(name), rows)
+
+
 def test_new_rows_are_appended_until_a_partition_has_too_many_small_files(spark, tmp_path):
     spark.sql(f"CREATE TABLE growing (id long, kind string) USING parquet PARTITIONED BY (kind) LOCATION '{tmp_path}'")
     table, files = ParquetTable(spark, "growing", compact_at=3), []
