@@ -10,9 +10,8 @@ from millrace.jobs.models.features import FEATURE_WINDOW, behaviour
 from millrace.jobs.models.store import saved_model
 from millrace.jobs.search.products import similar_products
 from millrace.operators.classifier import Classifier, Features
-from millrace.operators.joins import as_of_join
+from millrace.operators.joins import LOT, as_of_join, linked_as_of_join
 from millrace.operators.ranking import top_n
-from millrace.operators.skew import lookup_join, spread
 from millrace.operators.windows import tumble
 from millrace.session import concurrently
 from millrace.streaming.run import Run, RunOptions
@@ -50,18 +49,14 @@ def product_recommendations(
     feature window that had ended by then.
     """
     run = Run(spark, input_dir, options)
-
-    def with_product_features(rows: DataFrame) -> DataFrame:
-        versions = run.read("product_versions")
-        return as_of_join(rows, versions, ["product_id"], list(PRODUCT_FEATURES.inputs), how="inner")
+    versions, product_columns = run.read("product_versions"), list(PRODUCT_FEATURES.inputs)
 
     def learn() -> tuple[DataFrame, Classifier]:
         interactions = run.publish("interactions", _interactions(run.read("user_actions")))
 
         def train(output: str) -> Classifier:
-            return Classifier.train(
-                with_product_features(interactions), "is_click", PRODUCT_FEATURES + USER_FEATURES, output
-            )
+            examples = as_of_join(interactions, versions, ["product_id"], product_columns, how="inner")
+            return Classifier.train(examples, "is_click", PRODUCT_FEATURES + USER_FEATURES, output)
 
         return interactions.where("NOT is_click"), saved_model(run, "ranking", "score", train)
 
@@ -71,15 +66,11 @@ def product_recommendations(
         return run.publish("candidates", similar.where(F.col("similarity") > similar_above))
 
     (views, model), neighbours = concurrently(learn, retrieve)
-    offers = (
-        lookup_join(spread(views), neighbours, ["product_id"])
-        .drop("product_id")
-        .withColumnRenamed("neighbour_id", "product_id")
-    )
-    scored = model.score(with_product_features(offers)).selectExpr(
-        "event_id", "user_id", "product_id AS recommended_id", "similarity", "score"
-    )
-    best = top_n(scored, ["event_id"], [F.desc("score"), "recommended_id"], shown)
+    offers = linked_as_of_join(views, neighbours, versions, "product_id", "neighbour_id", product_columns)
+    # A view has one product and one lot. Naming them lets its offers be ranked where they are made.
+    view = ["event_id", "product_id", LOT]
+    scored = model.score(offers).selectExpr(*view, "user_id", "neighbour_id AS recommended_id", "similarity", "score")
+    best = top_n(scored, view, [F.desc("score"), "recommended_id"], shown)
     return run.publish(
         "recommendations", best.select("event_id", "rank", "user_id", "recommended_id", "similarity", "score")
     )

@@ -19,13 +19,21 @@ from millrace.operators.skew import (
     grid_size,
     join_on_keys,
     lookup_join,
+    row_hash,
 )
 from millrace.operators.timeline import Timeline, with_count_at_most
 from millrace.session import materialize
 
+LOT = "lot"
+
 _LEAST_PAGE_SIZE = 1023
 _FAR_LARGER = 10
 _MOST_TASKS_PER_CORE = 8
+_MOST_EXCEPTIONS_BROADCAST = 100_000
+_MOST_VERSIONS_CARRIED = 31
+# A task can sort this many narrow pairs in memory.
+_PAIRS_PER_TASK = 2_000_000
+_PAIRS_PER_LOT = 200_000
 
 
 def as_of_join(
@@ -55,6 +63,19 @@ def as_of_join(
     return PackedVersions.of(versions, keys, columns, **layout).join(facts, time, how)
 
 
+class _Exceptions:
+    """Rows about the keys that need special care. If a count shows them to be few, no fact is shuffled to meet them."""
+
+    def __init__(self, rows: DataFrame):
+        self._rows = materialize(rows)
+        self._are_few = self._rows.count() <= _MOST_EXCEPTIONS_BROADCAST
+
+    def look_up(self, facts: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        if self._are_few:
+            return join_on_keys(facts, F.broadcast(self._rows), keys, how)
+        return lookup_join(facts, self._rows, keys, how)
+
+
 @dataclass(frozen=True)
 class PackedVersions:
     """A version history made ready for `as_of_join`, which explains the arguments.
@@ -66,7 +87,7 @@ class PackedVersions:
 
     keys: Sequence[str]
     pages: DataFrame
-    directory: DataFrame | None
+    directory: _Exceptions | None
     longest: int
     page_size: int
 
@@ -93,7 +114,8 @@ class PackedVersions:
             numbered = Timeline.of(entries, keys, ["_at", "_tie"], distinct=True).number("_page").rows
             entries = materialize(numbered.withColumn("_page", F.expr(f"int((_page - 1) div {page_size} + 1)")))
             starts = entries.groupBy(*keys, "_page").agg(F.min("_at").alias("_at"))
-            directory = materialize(starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_starts")))
+            starts = starts.groupBy(*keys).agg(F.sort_array(F.collect_list("_at")).alias("_starts"))
+            directory = _Exceptions(starts.where("size(_starts) > 1"))
             page.append("_page")
         pages = entries.groupBy(*page).agg(F.sort_array(F.collect_list(F.struct("_at", "_tie", "_row"))).alias("_all"))
         pages = pages.selectExpr(*page, "_all._at AS _times", "_all._row AS _rows")
@@ -108,16 +130,84 @@ class PackedVersions:
             raise ValueError("an as-of join is 'left' or 'inner'")
         asking, page = facts, list(self.keys)
         if self.directory is not None:
-            asking = lookup_join(facts, self.directory, self.keys, how)
+            asking = self.directory.look_up(facts, self.keys, "left")
             most_pages = self.longest // self.page_size + 1
             asking = with_count_at_most(asking, "_page", "_starts", F.col(time), most_pages).drop("_starts")
+            asking = asking.withColumn("_page", F.greatest("_page", F.lit(1)))
             page.append("_page")
         asking = lookup_join(asking, self.pages, page, how)
-        found = with_count_at_most(asking, "_count", "_times", F.col(time), min(self.longest, self.page_size))
-        # A generator drops the facts without a version; a filter would be pushed into every step of the search.
-        unpack = "inline" if how == "inner" else "inline_outer"
-        in_force = found.withColumn("_row", F.expr("get(_rows, _count - 1)"))
-        return in_force.selectExpr(*map(quoted, facts.columns), f"{unpack}(if(_row IS NULL, NULL, array(_row)))")
+        return _in_force(asking, facts.columns, time, min(self.longest, self.page_size), how)
+
+
+def _in_force(paged: DataFrame, kept: Sequence[str], time: str, longest: int, how: str) -> DataFrame:
+    """The `kept` columns of each row, with those of the version on its page that was in force at its `time`."""
+    found = with_count_at_most(paged, "_count", "_times", F.col(time), longest)
+    # A generator drops the facts without a version; a filter would be pushed into every step of the search.
+    unpack = "inline" if how == "inner" else "inline_outer"
+    in_force = found.withColumn("_row", F.expr("get(_rows, _count - 1)"))
+    return in_force.selectExpr(*map(quoted, kept), f"{unpack}(if(_row IS NULL, NULL, array(_row)))")
+
+
+def linked_as_of_join(
+    facts: DataFrame,
+    links: DataFrame,
+    versions: DataFrame,
+    key: str,
+    target: str,
+    columns: Sequence[str],
+    *,
+    time: str = "event_time",
+) -> DataFrame:
+    """Pair each fact with the few `links` of its `key`, and add `columns` as an inner `as_of_join` on `target` would.
+
+    A link's `target` is a `key` of the versions. The pairs far outnumber the facts, so they are made after the last
+    shuffle: a fact is joined with one list of its links, each of which carries its target's history. Only the pairs
+    whose target has a long history are looked up one by one.
+
+    The result has a further column `lot` and is partitioned by `key` and `lot`, in which the pairs of a fact agree.
+    A window or grouping that includes both needs no shuffle. Facts and links are read several times.
+    """
+    demand = materialize(facts.groupBy(key).agg(F.count("*").alias("_facts"), F.min(time).alias("_since")))
+    fact_count = demand.agg(F.sum("_facts")).first()[0] or 0
+    link_count, fan_out = links.groupBy(key).count().agg(F.sum("count"), F.max("count")).first()
+    pairs = fact_count * (fan_out or 0) + (link_count or 0)
+    tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(pairs / _PAIRS_PER_TASK))
+    lots = F.ceil(F.col("_facts") * (fan_out or 0) / _PAIRS_PER_LOT).alias("_lots")
+    hot = broadcast_if_small(demand.select(key, lots).where("_lots > 1"))
+
+    history = versions.withColumnRenamed(key, target)
+    busy = history.groupBy(target).count().where(F.col("count") > _MOST_VERSIONS_CARRIED).select(target)
+    busy = broadcast_if_small(materialize(busy))
+    own = [name for name in links.columns if name != key]
+
+    pages = PackedVersions.of(history.join(busy, target, "left_anti"), [target], columns).pages
+    # Versions that were replaced before the earliest fact stay behind.
+    first = "greatest(size(filter(_times, start -> start <= _since)), 1)"
+    pages = pages.crossJoin(F.broadcast(demand.agg(F.min("_since").alias("_since")))).select(
+        target, *[F.slice(name, F.expr(first), _MOST_VERSIONS_CARRIED).alias(name) for name in ("_times", "_rows")]
+    )
+    carried = (
+        lookup_join(links, pages, [target])
+        .join(hot, key, "left")
+        .withColumn(LOT, F.expr("explode(sequence(0L, coalesce(_lots, 1) - 1))"))
+        .repartition(tasks, key, LOT)
+        .groupBy(key, LOT)
+        .agg(F.collect_list(F.struct(*own, "_times", "_rows")).alias("_carried"))
+    )
+
+    rest = _Exceptions(links.where(not_null(key)).join(busy, target, "left_semi")).look_up(facts, [key], "inner")
+    rest = as_of_join(rest, history.join(busy, target, "left_semi"), [target], columns, time=time, how="inner")
+    single = F.struct(*own, F.array(time).alias("_times"), F.array(F.struct(*columns)).alias("_rows"))
+    asking = (
+        facts.unionByName(rest.select(*facts.columns, F.array(single).alias("_looked_up")), allowMissingColumns=True)
+        .join(hot, key, "left")
+        .withColumn(LOT, F.pmod(row_hash(facts), F.coalesce("_lots", F.lit(1))))
+        .repartition(tasks, key, LOT)
+    )
+    paired = asking.join(carried, [key, LOT], "left").select(
+        *facts.columns, LOT, F.inline(F.coalesce("_looked_up", "_carried"))
+    )
+    return _in_force(paired, [*facts.columns, LOT, *own], time, _MOST_VERSIONS_CARRIED, "inner")
 
 
 def band_join(

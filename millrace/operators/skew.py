@@ -131,7 +131,7 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how
     if facts.isStreaming or estimated_bytes(dimension) <= threshold or not (hot := find_hot_keys(facts, keys)):
         return join_on_keys(facts, dimension, keys, how)
     salts = F.coalesce("_blocks", F.lit(1))
-    salted = hot.attach(facts, "_blocks", "left").withColumn("_salt", F.pmod(_row_hash(facts), salts))
+    salted = hot.attach(facts, "_blocks", "left").withColumn("_salt", F.pmod(row_hash(facts), salts))
     alike = dimension.withColumns({key: F.col(key).cast(dict(facts.dtypes)[key]) for key in keys})
     copied = hot.attach(alike, "_blocks", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on_keys(salted.drop("_blocks"), copied.drop("_blocks"), [*keys, "_salt"], how).drop("_salt")
@@ -151,7 +151,7 @@ def deal_into_tiles(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataF
     def deal(rows: DataFrame, own: tuple[str, str], other: tuple[str, str]) -> DataFrame:
         (own_axis, own_size), (other_axis, other_size) = own, other
         return (
-            rows.withColumn(own_axis, F.pmod(_row_hash(rows), F.coalesce(own_size, F.lit(1))))
+            rows.withColumn(own_axis, F.pmod(row_hash(rows), F.coalesce(own_size, F.lit(1))))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.coalesce(other_size, F.lit(1)) - 1)))
             .drop(own_size, other_size)
         )
@@ -160,7 +160,7 @@ def deal_into_tiles(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataF
     return deal(left, x, y), deal(right, y, x)
 
 
-def _row_hash(rows: DataFrame) -> Column:
+def row_hash(rows: DataFrame) -> Column:
     """Unlike a random number, this sends a row the same way when a lost task is run again."""
     return F.xxhash64(*[quoted(name) for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind])
 

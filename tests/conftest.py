@@ -4,6 +4,7 @@ import pytest
 
 from millrace.operators.skew import MIN_BLOCK_ROWS
 from millrace.session import build_session, scoped_settings
+from millrace.streaming.run import Run
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,16 @@ def small_blocks(spark):
 def any_blocks(request):
     if request.param == "split keys":
         request.getfixturevalue("small_blocks")
+
+
+@pytest.fixture
+def published(monkeypatch):
+    """By output name, the query that a job last published there."""
+    queries, publish = {}, Run.publish
+
+    def record(run, name, rows):
+        queries[name] = rows
+        return publish(run, name, rows)
+
+    monkeypatch.setattr(Run, "publish", record)
+    return queries

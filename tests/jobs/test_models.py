@@ -13,7 +13,7 @@ from millrace.jobs.models.moderation import content_moderation, moderation_casca
 from millrace.jobs.models.recommendations import product_recommendations
 from millrace.sources.table import Table
 from millrace.streaming.run import RunOptions
-from tests.support import assert_rows, data_dir, deliver, duck, tuples
+from tests.support import assert_rows, data_dir, deliver, duck, largest_shuffle, tuples
 
 UNSEEN_PAYMENTS = """SELECT DISTINCT payment_id, is_fraud AS label FROM payments
     WHERE is_fraud IS NOT NULL AND arrival_time >= '2026-03-09'"""
@@ -117,3 +117,8 @@ def test_recommendations_rank_true_candidates_and_never_look_ahead(spark, tmp_pa
         deliver(tmp_path, table, rows.filter(pc.field(time) < cutoff) if time else rows)
     early = spark.read.parquet(str(tmp_path / "user_actions.parquet"))
     assert_rows(product_recommendations(spark, str(tmp_path), options), result.join(early, "event_id", "left_semi"))
+
+
+def test_the_offers_of_a_view_are_never_shuffled(spark, published):
+    shown = product_recommendations(spark, data_dir("sf0.01")).count()
+    assert 0 < largest_shuffle(published["recommendations"]) < shown / 2

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.times import SECOND
-from millrace.operators.joins import as_of_join, band_join, match_rules, pair_with_timeout
+from millrace.operators import joins
+from millrace.operators.joins import LOT, as_of_join, band_join, linked_as_of_join, match_rules, pair_with_timeout
 from millrace.operators.skew import lookup_join
 from millrace.operators.timeline import Timeline
 from millrace.session import scoped_settings
@@ -133,3 +134,31 @@ def test_pairing_consumes_both_rows_and_includes_the_bound(spark, any_blocks):
             (39, "timeout", None),
         ],
     )
+
+
+def test_links_find_their_versions_in_short_and_long_histories(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_PAIRS_PER_LOT", 50)
+    pick = random.Random(0).choice
+    versions = [
+        (key, n, at(pick(range(0, 100, 5))), pick([False, False, True]), pick([None, "a", "b"]))
+        for n, key in enumerate([1] * 60 + [2] * 31 + [3] * 32 + [4, None])
+    ]
+    links = [(1, 2), (1, 3), (1, 4), (1, 4), (1, 9), (2, 1), (3, None), (4, 2), (None, 1), (None, 2)]
+    facts = [(n, pick([1, 1, 1, 2, 3, 4, 5, None]), pick([None, *map(at, range(20, 110, 5))])) for n in range(100)] * 2
+
+    expected = []
+    for number, key, time in facts:
+        for target in [target for source, target in links if key and target and time and source == key]:
+            earlier = [(v[2], v[1], v[3], v[4]) for v in versions if v[0] == target and v[2] <= time]
+            *_, is_deleted, value = max(earlier, default=(True, None))
+            expected += [] if is_deleted else [(number, key, time, target, value)]
+    version = "key int, version_id int, update_time timestamp_ntz, is_deleted boolean, v string"
+    joined = linked_as_of_join(
+        spark.createDataFrame(facts, "id int, key int, event_time timestamp_ntz"),
+        spark.createDataFrame(links, "key int, target int"),
+        spark.createDataFrame(versions, version),
+        "key",
+        "target",
+        ["v"],
+    )
+    assert_rows(joined.drop(LOT), expected)
