@@ -15,3 +15,7 @@ def check_without_broadcast(spark, monkeypatch, published, job) -> None:
 
 def test_a_question_is_not_shuffled_to_each_ring_of_documents(spark, monkeypatch, published):
     check_without_broadcast(spark, monkeypatch, published, retrieve_context)
+
+
+def test_replies_from_a_large_corpus_cost_no_more_copies_of_a_question(spark, monkeypatch, published):
+    check_without_broadcast(spark, monkeypatch, published, support_agent_replies)
