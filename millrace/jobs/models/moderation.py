@@ -17,17 +17,20 @@ from millrace.streaming.run import Run, RunOptions
 _HELD_OUT_ONE_IN = 5
 
 
-def _labelled_documents(run: Run) -> DataFrame:
-    """All documents, with `toxic` where it is known and whether they are `held_out`."""
+def _documents(run: Run) -> DataFrame:
+    return spread(run.read("documents").select("doc_id", "text"))
+
+
+def _with_labels(run: Run, documents: DataFrame) -> DataFrame:
+    """Add `toxic` where it is known and whether a document is `held_out`. Scoring comes first, to move less text."""
     labels = run.read("labels").where("toxic IN (0, 1)").select("doc_id", "toxic")
-    documents = spread(run.read("documents").select("doc_id", "text")).join(labels, "doc_id", "left")
-    return documents.withColumn(
+    return documents.join(labels, "doc_id", "left").withColumn(
         "held_out", F.expr(f"toxic IS NOT NULL AND pmod(xxhash64(doc_id), {_HELD_OUT_ONE_IN}) = 0")
     )
 
 
 def _toxicity_model(run: Run, documents: DataFrame, output: str, word_pairs: bool = False) -> TextClassifier:
-    examples = documents.where("toxic IS NOT NULL AND NOT held_out")
+    examples = _with_labels(run, documents).where("toxic IS NOT NULL AND NOT held_out")
     train = partial(TextClassifier.train, examples, "toxic = 1", word_pairs=word_pairs)
     return saved_model(run, output, output, train, TextClassifier)
 
@@ -42,9 +45,10 @@ def content_moderation(
 ) -> DataFrame:
     """Score every document for toxicity and decide to block it, have it reviewed or let it pass."""
     run = Run(spark, input_dir, options)
-    documents = _labelled_documents(run)
+    documents = _documents(run)
     model = _toxicity_model(run, documents, "toxic_score")
-    scored = model.score(documents).selectExpr("doc_id", "held_out", "if(text <> '', toxic_score, 0D) AS toxic_score")
+    scored = model.score(documents).selectExpr("doc_id", "if(text <> '', toxic_score, 0D) AS toxic_score")
+    scored = _with_labels(run, scored).select("doc_id", "held_out", "toxic_score")
     score = F.col("toxic_score")
     decision = F.when(score > block_above, "BLOCK").when(score > review_above, "REVIEW").otherwise("OK")
     return run.publish("moderated", scored.withColumn("decision", decision))
@@ -60,19 +64,16 @@ def moderation_cascade(
 ) -> DataFrame:
     """Score all documents by their words, and only the doubtful ones with a model that also reads word pairs."""
     run = Run(spark, input_dir, options)
-    documents = _labelled_documents(run)
+    documents = _documents(run)
     cheap, costly = concurrently(
         partial(_toxicity_model, run, documents, "cheap_score"),
         partial(_toxicity_model, run, documents, "costly_score", word_pairs=True),
     )
     is_unsure = F.col("cheap_score").between(unsure_from, unsure_to)
-    first_pass = cheap.score(documents).select(
-        "doc_id",
-        "held_out",
-        "cheap_score",
-        is_unsure.alias("escalated"),
-        F.when(is_unsure, F.col("text")).alias("text"),
+    scored = cheap.score(documents).select(
+        "doc_id", "cheap_score", is_unsure.alias("escalated"), F.when(is_unsure, F.col("text")).alias("text")
     )
+    first_pass = _with_labels(run, scored).select("doc_id", "held_out", "cheap_score", "escalated", "text")
     triaged = run.publish("first_pass", first_pass)
     settled = triaged.where("NOT escalated").withColumn("final_score", F.col("cheap_score"))
     escalated = costly.score(triaged.where("escalated")).withColumnRenamed("costly_score", "final_score")

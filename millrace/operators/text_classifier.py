@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,8 @@ _WORDS = r"regexp_extract_all(lower(coalesce(text, '')), '\\p{L}+', 0)"
 _PAIRS = "transform(_words, (word, place) -> concat_ws(' ', get(_words, place - 1), word))"
 _POINTER = "current"
 _VALIDATED_ONE_IN = 5
+# In every step of every fit, each task sends a gradient over all buckets. Only this many terms repay that.
+_TERMS_PER_TASK = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -55,8 +58,10 @@ class TextClassifier:
         rows = rows.withColumn("_validates", F.expr(f"pmod(xxhash64(text), {_VALIDATED_ONE_IN}) = 0"))
         # One empty example of each class is a prior that keeps the fit finite on any input.
         rows = rows.union(examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", "''", "false"))
-        hashed = Pipeline(stages=stages).fit(rows).transform(rows).select("label", "_features", "_validates")
-        hashed = materialize(hashed.hint("rebalance"))
+        hashed = Pipeline(stages=stages).fit(rows).transform(rows)
+        hashed = materialize(hashed.select("label", "_features", "_validates", F.size("_terms").alias("_size")))
+        term_count = hashed.agg(F.sum("_size")).first()[0]
+        hashed = hashed.coalesce(max(1, math.ceil(term_count / _TERMS_PER_TASK)))
         losses = concurrently(*[partial(_validation_loss, hashed, penalty) for penalty in penalties])
         return cls(PipelineModel([*stages, _fit(hashed, penalties[losses.index(min(losses))])]), output)
 
