@@ -7,10 +7,13 @@ from itertools import islice
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _BATCH_ROWS = 4_096
+# As Python objects, values take many times the room that they do in Arrow.
+_BYTES_AT_ONCE = 256 << 10
 
 
 def arrow_schema(schema: StructType | str) -> pa.Schema:
@@ -19,9 +22,11 @@ def arrow_schema(schema: StructType | str) -> pa.Schema:
 
 
 def tuples_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """A struct becomes a tuple, an array a list and a map a dict."""
+    """A struct becomes a tuple, an array a list and a map a dict. A batch is converted a small slice at a time."""
     for batch in batches:
-        yield from zip(*map(_values, batch.columns))
+        step = max(1, batch.num_rows * _BYTES_AT_ONCE // max(1, batch.nbytes))
+        for start in range(0, batch.num_rows, step):
+            yield from zip(*map(_values, batch.slice(start, step).columns))
 
 
 def chunks_of(items: Iterable, size: int = _BATCH_ROWS) -> Iterator[list]:
@@ -38,8 +43,17 @@ def batches_of(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def _values(column: pa.Array) -> list:
-    values = column.to_pylist()
-    return [_nested(value, column.type) for value in values] if pa.types.is_nested(column.type) else values
+    """Structs and arrays are converted by column, which spares a dict for every struct."""
+    kind = column.type
+    if pa.types.is_struct(kind) and kind.num_fields:
+        values = zip(*map(_values, column.flatten()))
+    elif pa.types.is_list(kind):
+        items = iter(_values(pc.list_flatten(column)))
+        values = (list(islice(items, length or 0)) for length in pc.list_value_length(column).to_pylist())
+    else:
+        values = column.to_pylist()
+        return [_nested(value, kind) for value in values] if pa.types.is_nested(kind) else values
+    return [value if is_valid else None for value, is_valid in zip(values, column.is_valid().to_numpy(False))]
 
 
 def _nested(value: Any, kind: pa.DataType) -> Any:
