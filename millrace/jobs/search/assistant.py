@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import not_null
 from millrace.operators.inference import HASHED_EMBEDDER, BatchModel, predict
-from millrace.operators.skew import lookup_join, spread
+from millrace.operators.skew import lookup_join, sieve, spread
 from millrace.operators.timeline import Timeline
 from millrace.operators.vector_search import nearest
 from millrace.session import materialize
@@ -111,7 +111,8 @@ def _retrieve(run: Run, k: int, embedder: BatchModel) -> tuple[DataFrame, DataFr
     matches = run.publish("matches", ranked)
     run.report("search", {"pairs_scored": scored.value, "all_pairs": texts.count() * documents.count()})
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "text")))["text"]
-    contexts = lookup_join(matches, documents, ["doc_id"]).groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
+    cited = sieve(documents, matches, ["doc_id"])
+    contexts = lookup_join(matches, cited, ["doc_id"]).groupBy(*QUESTION).agg(in_rank_order.alias("documents"))
     return matches, run.publish("contexts", contexts)
 
 

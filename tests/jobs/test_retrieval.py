@@ -2,6 +2,8 @@
 
 from millrace.jobs.search.assistant import retrieve_context, support_agent_replies
 from millrace.operators import vector_search
+from millrace.session import scoped_settings
+from millrace.streaming.run import RunOptions
 from tests.support import assert_rows, data_dir, largest_shuffle
 
 
@@ -19,3 +21,13 @@ def test_a_question_is_not_shuffled_to_each_ring_of_documents(spark, monkeypatch
 
 def test_replies_from_a_large_corpus_cost_no_more_copies_of_a_question(spark, monkeypatch, published):
     check_without_broadcast(spark, monkeypatch, published, support_agent_replies)
+
+
+def test_documents_that_no_question_retrieves_are_not_shuffled(spark, published):
+    # These documents and chat turns are made up for the test.
+    documents = spark.range(2000).selectExpr("id AS doc_id", "concat('topic', id) AS text")
+    turns = spark.range(10).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "concat('topic', id) AS text")
+    with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        retrieve_context(spark, None, RunOptions(inputs={"documents": documents, "conversations": turns}), k=1)
+        assert_rows(published["contexts"], [(n, 0, f"topic{n}", [f"topic{n}"]) for n in range(10)])
+        assert 0 < largest_shuffle(published["contexts"]) <= 10

@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.functions.times import SECOND
-from millrace.operators import joins
+from millrace.operators import joins, skew
 from millrace.operators.joins import LOT, as_of_join, band_join, linked_as_of_join, match_rules, pair_with_timeout
-from millrace.operators.skew import lookup_join
+from millrace.operators.skew import lookup_join, sieve
 from millrace.operators.timeline import Timeline
 from millrace.session import scoped_settings
 from tests.support import assert_rows, at
@@ -87,6 +87,17 @@ def test_lookup_join_salts_hot_keys_without_changing_rows(spark, small_blocks, h
             assert joined.where("key = 7").select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(1, 2000), (1000, 60)])
+def test_a_sieve_passes_every_row_with_a_partner_however_full_it_is(spark, monkeypatch, words, most_passing):
+    monkeypatch.setattr(skew, "_SIEVE_WORDS", words)
+    rows = spark.range(2000).selectExpr("if(id = 0, 5000000000, nullif(id % 1000 - 500, 1)) AS key", "id")
+    wanted = spark.range(60).selectExpr("int(nullif(id % 20 * 7 - 70, 0)) AS key")
+    passing = sieve(rows, wanted, ["key"])
+    assert_rows(lookup_join(wanted, passing, ["key"]), lookup_join(wanted, rows, ["key"]))
+    assert 40 <= passing.count() <= most_passing
+    assert sieve(rows, wanted.limit(0), ["key"]).isEmpty()
+
+
 def test_a_null_rule_field_means_any_and_a_null_event_field_fails_a_set_one(spark):
     events = spark.createDataFrame(
         [(1, "EUR", "DE"), (2, None, "DE"), (3, "eur", None)], "id int, currency string, country string"
