@@ -23,6 +23,7 @@ _MOST_CENTROID_VALUES = 32_000_000
 _MOST_SCORES_AT_ONCE = 2_000_000
 _MOST_PASSES = 100
 _MOST_RINGS = 32
+_TOLERANCE = 0.02
 
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:
@@ -62,7 +63,7 @@ class VectorIndex:
         items: DataFrame,
         path: str,
         cell_count: int | None = None,
-        tolerance: float = 0.02,
+        tolerance: float = _TOLERANCE,
         probes: int | None = None,
     ) -> VectorIndex:
         """Cluster `items` by spherical k-means, by default into the square root of their number, and store them.
@@ -74,10 +75,7 @@ class VectorIndex:
         spark = items.sparkSession
         with cached(items.select("item_id", "vector")) as items:
             count, dimension, fingerprint = _measure(items)
-            cell_count = cell_count or math.ceil(math.sqrt(count))
-            if cell_count * dimension > _MOST_CENTROID_VALUES:
-                raise ValueError(f"{cell_count} centroids are too many to broadcast; ask for fewer cells")
-            centroids = _settle(items, _seeds(items, cell_count), tolerance * count) if count else np.empty((0, 1))
+            centroids = _cluster(items, count, dimension, cell_count or math.ceil(math.sqrt(count)), tolerance)
             members, assigned = Table(spark, f"{path}/members"), _assign(items, centroids)
             members.overwrite(_by_cell(assigned, revision=0))
 
@@ -139,31 +137,37 @@ class VectorIndex:
         sizes[counts["cell"].to_numpy()] = counts["count"].to_numpy()
         return replace(self, members=members, cells=replace(self.cells, sizes=sizes))
 
-    def in_rings(self, ring_rows: int) -> VectorIndex:
-        """The index with each cell cut into rings of about `ring_rows` members, by their angle to its centroid.
+    @classmethod
+    def in_rings(cls, items: DataFrame, cell_count: int, ring_rows: int) -> VectorIndex:
+        """Cluster like `build`, and cut each cell into rings of about `ring_rows` members, by angle to its centroid.
 
         A few outliers make a cell so wide that no query can rule it out. Its rings are cells of their own, so a query
-        far from the centroid skips the dense core, and one near it skips the outliers. Meant for exact searches.
+        far from the centroid skips the dense core, and one near it skips the outliers. Meant for one exact search, so
+        the members stay in their partitions. `items` must not be empty, and are read several times.
         """
-        spark, most = self.members.sparkSession, min(_MOST_RINGS, _MOST_CENTROID_VALUES // self.cells.centroids.size)
+        spark, (count, dimension, _) = items.sparkSession, _measure(items)
+        centroids = _cluster(items, count, dimension, cell_count, _TOLERANCE)
+        assigned = _assign(items.select("item_id", "vector"), centroids)
+
+        most = min(_MOST_RINGS, _MOST_CENTROID_VALUES // centroids.size)
         shares = F.lit([step / most for step in range(1, most + 1)])
-        spread = self.members.groupBy("cell").agg(F.percentile_approx("similarity", shares, 200)).toArrow()
-        counts = np.clip(-(-self.cells.sizes // ring_rows), 1, most)
-        firsts = counts.cumsum() - counts
-        cuts = [
-            (cell, int(firsts[cell]), [marks[ring * most // counts[cell] - 1] for ring in range(1, counts[cell])])
-            for cell, marks in zip(*spread.to_pydict().values())
-        ]
-        listed = F.broadcast(spark.createDataFrame(cuts, "cell bigint, first bigint, cuts array<double>"))
+        spread = assigned.groupBy("cell").agg(F.count("*"), F.percentile_approx("similarity", shares, 200)).toArrow()
+        cuts = [[] for _ in centroids]
+        for cell, size, marks in zip(*spread.to_pydict().values()):
+            parts = min(most, math.ceil(size / ring_rows))
+            cuts[cell] = [marks[ring * most // parts - 1] for ring in range(1, parts)]
+        counts = np.array([len(own) + 1 for own in cuts])
+        by_cell = list(zip(range(len(cuts)), (counts.cumsum() - counts).tolist(), cuts))
+        listed = F.broadcast(spark.createDataFrame(by_cell, "cell bigint, first bigint, cuts array<double>"))
         ring = F.expr("first + size(filter(cuts, cut -> cut < similarity))")
-        members = materialize(self.members.join(listed, "cell").withColumn("cell", ring).select(self.members.columns))
+        members = materialize(assigned.join(listed, "cell").withColumn("cell", ring).select(assigned.columns))
 
         inner = F.acos(F.least(F.max("similarity"), F.lit(1.0))).alias("inner_radius")
         extents = _extents(members.withColumn("revision", F.lit(0)), inner).toArrow()
-        centroids = self.cells.centroids.repeat(counts, axis=0)[extents["cell"].to_numpy()]
+        centroids = centroids.repeat(counts, axis=0)[extents["cell"].to_numpy()]
         rings = extents.append_column("centroid", from_matrix(centroids))
         listed = spark.createDataFrame(rings.select(["cell", "centroid"]))
-        return VectorIndex(members, listed, _in_memory(rings), probes=len(rings))
+        return cls(members, listed, _in_memory(rings), probes=len(rings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> VectorIndex:
@@ -218,8 +222,17 @@ def _moved(centroids: np.ndarray, sums: np.ndarray) -> np.ndarray:
     return np.where(sums.any(axis=1, keepdims=True), unit_rows(sums), centroids)
 
 
+def _cluster(items: DataFrame, count: int, dimension: int, cell_count: int, tolerance: float) -> np.ndarray:
+    if cell_count * dimension > _MOST_CENTROID_VALUES:
+        raise ValueError(f"{cell_count} centroids are too many to broadcast; ask for fewer cells")
+    return _settle(items, _seeds(items, cell_count), tolerance * count) if count else np.empty((0, 1))
+
+
 def _seeds(items: DataFrame, cell_count: int) -> np.ndarray:
-    sample = items.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cell_count).toArrow()
+    """The distinct vectors that hash lowest. Of all others, only the hashes are shuffled."""
+    hashed = items.select("vector", F.xxhash64("vector").alias("hash"))
+    (last,) = hashed.select("hash").distinct().orderBy("hash").limit(cell_count).agg(F.max("hash")).first()
+    sample = hashed.where(F.col("hash") <= last).distinct().orderBy("hash").limit(cell_count).toArrow()
     return unit_rows(to_matrix(sample["vector"]))
 
 

@@ -22,7 +22,7 @@ from millrace.operators.ranking import top_n
 from millrace.operators.skew import deal_into_tiles, estimated_bytes, grid_size
 from millrace.operators.vector_index import Cells, VectorIndex, row_chunks
 from millrace.operators.vector_scoring import COSINE, DOT_PRODUCT, L2, ROUNDING_SLACK, Standings, best_items, with_bars
-from millrace.session import materialize, work_dir
+from millrace.session import materialize
 
 # Items that are counted to hold at most this many numbers (64 MB) travel to the queries instead of being joined.
 _MOST_BROADCAST_VALUES = 8_000_000
@@ -55,7 +55,7 @@ def nearest(
         return spark.createDataFrame([], _found_schema(asked))
     if values > _MOST_BROADCAST_VALUES:
         cell_count = max(2, min(math.isqrt(count), count // (_RINGS_PER_CELL * _TILE_ROWS)))
-        index = VectorIndex.build(items, work_dir(spark), cell_count).in_rings(_TILE_ROWS)
+        index = VectorIndex.in_rings(items, cell_count, _TILE_ROWS)
         return _ranked(_search_by_joins(index, asked, k, None, scored), k)
 
     table = items.toArrow()

@@ -3,6 +3,7 @@
 from millrace.jobs.search.assistant import retrieve_context, support_agent_replies
 from millrace.operators import vector_search
 from millrace.session import scoped_settings
+from millrace.sources.table import Table
 from millrace.streaming.run import RunOptions
 from tests.support import assert_rows, data_dir, largest_shuffle
 
@@ -23,11 +24,30 @@ def test_replies_from_a_large_corpus_cost_no_more_copies_of_a_question(spark, mo
     check_without_broadcast(spark, monkeypatch, published, support_agent_replies)
 
 
-def test_documents_that_no_question_retrieves_are_not_shuffled(spark, published):
+def few_questions_on_many_topics(spark) -> RunOptions:
     # These documents and chat turns are made up for the test.
     documents = spark.range(2000).selectExpr("id AS doc_id", "concat('topic', id) AS text")
     turns = spark.range(10).selectExpr("id AS conv_id", "0 AS turn", "'user' AS role", "concat('topic', id) AS text")
+    return RunOptions(inputs={"documents": documents, "conversations": turns})
+
+
+def test_documents_that_no_question_retrieves_are_not_shuffled(spark, published):
     with scoped_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        retrieve_context(spark, None, RunOptions(inputs={"documents": documents, "conversations": turns}), k=1)
+        retrieve_context(spark, None, few_questions_on_many_topics(spark), k=1)
         assert_rows(published["contexts"], [(n, 0, f"topic{n}", [f"topic{n}"]) for n in range(10)])
         assert 0 < largest_shuffle(published["contexts"]) <= 10
+
+
+def test_replies_from_a_large_corpus_write_no_tables_but_their_outputs(spark, monkeypatch):
+    written, overwrite = [], Table.overwrite
+
+    def record(table, *arguments, **named):
+        written.append(table.path.rpartition("/")[2])
+        overwrite(table, *arguments, **named)
+
+    monkeypatch.setattr(Table, "overwrite", record)
+    monkeypatch.setattr(vector_search, "_MOST_BROADCAST_VALUES", 0)
+    monkeypatch.setattr(vector_search, "_TILE_ROWS", 100)
+    replies = support_agent_replies(spark, None, few_questions_on_many_topics(spark))
+    assert_rows(replies.select("conv_id", "reply"), [(n, f"topic{n}") for n in range(10)])
+    assert written == ["matches", "contexts", "replies"]
